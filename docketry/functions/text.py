@@ -111,6 +111,11 @@ def occurrence_window(stretches: Column, term: str, number: Column, length: int,
     return F.concat(F.right(lead_in, F.lit(before)), F.left(F.concat(F.lit(term), follow_up), F.lit(length)))
 
 
+def gram_pattern(size: int, characters: str = ".") -> str:
+    """A pattern that advances one code point per match, with the run of ``size`` that starts there as group 1."""
+    return f"(?s)(?=({characters}{{{size}}}))."
+
+
 def character_grams(text: Column | str, size: int, characters: str = ".") -> Column:
     """All overlapping runs of ``size`` code points, in order, that match the character class ``characters``."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({characters}{{{size}}}))."), 1)
+    return F.regexp_extract_all(text, F.lit(gram_pattern(size, characters)), 1)

@@ -3,14 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from docketry.jobs.common import JobResult
 from docketry.plans.exporting import clean_preview, stamp
 from docketry.schema import STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv, write_csv
 from docketry.sources.inputs import read_case_cells
-from docketry.sources.storage import observed
 
 
 def export_cases(
@@ -31,6 +29,6 @@ def export_cases(
     cells = read_case_cells(spark, preview, "preview (run the parse job first)", term)
     cases = stamp(clean_preview(cells, keep_snippet, keep_file_names), run_time or datetime.now())
     names = headers(tuple(cases.columns), term)
-    cases, observation = observed(cases, n_cases=F.count("*"))
     write_csv(cases, output, names)
-    return JobResult(read_text_csv(spark, output, names), observation.get)
+    written = read_text_csv(spark, output, names)
+    return JobResult(written, {"n_cases": written.count()})

@@ -84,7 +84,7 @@ def settle(worklist: DataFrame, responses: DataFrame, tries: int = 3, skip_exist
     fetched, failed = F.col("status") == FETCHED, F.col("status") == FAILED
     return tried.withColumn("status", first_rule(rules, FAILED)).select(
         *worklist.columns,
-        first_rule([(fetched, F.col("success.try_no")), (failed, F.col("n_tries"))], 0).alias("tries"),
+        F.coalesce(F.when(fetched, F.col("success.try_no")), F.when(failed, F.col("n_tries")), F.lit(0)).alias("tries"),
         F.when(fetched, F.col("success.response_id")).alias("response_id"),
     )
 

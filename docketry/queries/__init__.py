@@ -3,3 +3,22 @@
 Queries that run a job or a stream write its outputs to a fresh scratch folder; call the job itself to keep them.
 The ``*_sql`` modules state the same results in DuckDB's SQL, as an independent check.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("lists", "fetch", "pages", "decisions", "cases", "statistics", "review", "streams", "models")
+
+
+def catalog(*areas: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of the given areas, or of all, by name."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in areas or AREAS)
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,7 +1,8 @@
 """A Parquet table that is updated by key, for clusters without a table format that offers MERGE."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from docketry.sources.storage import MissingInput, finished_folders, write_table
 VERSION, REMOVED = "_version", "_removed"
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key, kept as a full copy plus a folder of changed rows for each later update.
@@ -27,10 +32,13 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType | None = None
     max_changes: int = 32
+    up_to_version: int | None = None
 
     def _current_folders(self) -> list[str]:
         """The newest full copy, followed by the changes since."""
         names = finished_folders(self.spark, self.path, "[0-9]*-{changes,full}")
+        if self.up_to_version is not None:
+            names = [name for name in names if _version_of(name) <= self.up_to_version]
         start = max((place for place, name in enumerate(names) if name.endswith("full")), default=0)
         return names[start:]
 
@@ -44,7 +52,7 @@ class KeyedTable:
     def version(self) -> int | None:
         """The number of the last completed update; None if the table has never been written."""
         folders = self._current_folders()
-        return int(folders[-1].partition("-")[0]) if folders else None
+        return _version_of(folders[-1]) if folders else None
 
     def read(self, only: DataFrame | None = None, with_version: bool = False) -> DataFrame:
         """The current rows, or just those whose keys occur in ``only``.
@@ -67,6 +75,15 @@ class KeyedTable:
         rows = rows.where(~F.col(REMOVED)).drop(REMOVED)
         return rows if with_version else rows.drop(VERSION)
 
+    def as_of(self, version: int) -> Self:
+        """The table as it stood after that update, for reading."""
+        return replace(self, up_to_version=version)
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one update inserted or replaced."""
+        own_folder = finished_folders(self.spark, self.path, f"{version:012d}-*")[:1]
+        return self._scan(own_folder).where(~F.col(REMOVED)).drop(REMOVED, VERSION)
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Insert or replace the rows, which hold each key once, and return the update's number.
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -83,16 +83,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """The rows, set up so that writing them also takes these aggregates, without a second pass."""
-    observation = Observation()
-    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
-
-
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
-    """``write_table``, also returning the aggregates."""
-    rows, observation = observed(rows, **measures)
-    return write_table(rows, path), observation.get
+    """``write_table``, also returning aggregates over the written table, of which they read only their own columns."""
+    written = write_table(rows, path)
+    return written, written.agg(*(measure.alias(name) for name, measure in measures.items())).collect()[0].asDict()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

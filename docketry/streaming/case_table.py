@@ -23,9 +23,9 @@ def upsert_cases(preview_rows: DataFrame, output: str, *, interval: str | None =
     newest = last_per_key(keyed, ["source_file", "failed_at"], ["parsed_at"]).drop("failed_at")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.append(batch.where(parse_failed()), batch_id)
-            table.upsert(clean_cells(batch.where(~parse_failed()), CELLS).select(columns), batch_id)
+        with cached(batch) as rows:
+            quarantine.append(rows.where(parse_failed()), batch_id)
+            table.upsert(clean_cells(rows.where(~parse_failed()), CELLS).select(columns), batch_id)
 
     return RunningStream(start(newest, output, unless_written(table, write_batch), interval), table.read)
 
@@ -42,15 +42,13 @@ def track_win_rates(case_rows: DataFrame, output: str, *, interval: str | None =
     table = KeyedTable(spark, f"{output}/table", ["province"], schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            added = batch.groupBy("province").agg(*score_counts())
-            replaced = files.read(only=batch).groupBy("province").agg(*score_counts())
-            taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
-            totals = added_counts(table, added.unionByName(taken_back))
-            derived = {"win_rate": F.try_divide("score_sum", "n_scored"), REMOVED: F.col("n_cases") == 0}
-            # The totals go first: after a stop between the two writes, the files still show what to take back.
-            table.upsert(totals.withColumns(derived), batch_id)
-            files.upsert(batch, batch_id)
-
-    query = start(newest, output, unless_written(files, write_batch), interval)
+        files.upsert(batch, batch_id)
+        changed = files.written_by(batch_id)
+        added = changed.groupBy("province").agg(*score_counts())
+        replaced = files.as_of(batch_id - 1).read(only=changed).groupBy("province").agg(*score_counts())
+        taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
+        derived = {"win_rate": F.try_divide("score_sum", "n_scored"), REMOVED: F.col("n_cases") == 0}
+        table.upsert(added_counts(table, added.unionByName(taken_back)).withColumns(derived), batch_id)
+
+    query = start(newest, output, unless_written(table, write_batch), interval)
     return RunningStream(query, lambda: table.read().drop("score_sum"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from docketry.operators.groups import computed_once
 from docketry.sources.keyed_table import KeyedTable
 from docketry.sources.storage import exists, finished_at, write_table
 
@@ -59,13 +60,14 @@ def start(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a batch only once while it is written to several outputs."""
-    batch.persist()
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch, computed only once while it is written to several outputs."""
+    # An aggregate's batch may claim a sort order by columns that it no longer has, on which Spark's cache fails.
+    rows = computed_once(batch).persist()
     try:
-        yield
+        yield rows
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def _consume(batch: DataFrame) -> None:
