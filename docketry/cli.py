@@ -132,6 +132,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("docketry").setLevel(logging.INFO)
     try:
         return arguments.pop("run")(SparkSession.getActiveSession() or session_builder().getOrCreate(), **arguments)
-    except MissingInput as error:
+    except (MissingInput, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1

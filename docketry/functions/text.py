@@ -1,6 +1,5 @@
 """Trimming, literal search and keyword windows. Positions and lengths count code points, from 1."""
 
-import math
 import operator
 import re
 from collections.abc import Iterable, Sequence
@@ -18,6 +17,8 @@ WHITE_SPACE = (
 # The common Chinese characters, as a character class.
 HAN = r"[\x{4E00}-\x{9FFF}]"
 
+_BLOCK = 256
+
 
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; null becomes ''."""
@@ -92,12 +93,17 @@ def split_at(text: Column, term: str) -> Column:
 
 def occurrence_starts(stretches: Column, term: str) -> Column:
     """The position of every occurrence of the term, given the result of ``split_at``."""
-    starts = F.aggregate(
-        stretches,
-        F.array(F.lit(1 - len(term))),
-        lambda found, stretch: F.array_append(found, F.element_at(found, -1) + len(term) + F.length(stretch)),
-    )
-    return F.slice(starts, 2, F.size(stretches) - 1)
+
+    def add_stretch(starts: Column, stretch: Column) -> Column:
+        return F.array_append(starts, F.element_at(starts, -1) + len(term) + F.length(stretch))
+
+    # Appending copies the array, so the positions are gathered in short blocks, which are then appended whole.
+    def add_block(starts: Column, first: Column) -> Column:
+        block = F.aggregate(F.slice(stretches, first, _BLOCK), F.array(F.element_at(starts, -1)), add_stretch)
+        return F.concat(starts, F.slice(block, 2, _BLOCK))
+
+    blocks = F.sequence(F.lit(1), F.size(stretches), F.lit(_BLOCK))
+    return F.slice(F.aggregate(blocks, F.array(F.lit(1 - len(term))), add_block), 2, F.size(stretches) - 1)
 
 
 def occurrence_window(stretches: Column, term: str, number: Column, length: int, before: int) -> Column:
@@ -105,9 +111,12 @@ def occurrence_window(stretches: Column, term: str, number: Column, length: int,
 
     Only neighbouring stretches are joined again, so a long text is not walked from its start for every occurrence.
     """
-    reach_back = F.least(number, F.lit(math.ceil(before / len(term)) + 1))
-    lead_in = F.array_join(F.slice(stretches, number - reach_back + 1, reach_back), term)
-    follow_up = F.array_join(F.slice(stretches, number + 1, math.ceil(length / len(term))), term)
+
+    def joined(first: Column, last: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(first, last), lambda place: F.get(stretches, place)), term)
+
+    lead_in = joined(number - 2 - before // len(term), number - 1)
+    follow_up = joined(number, number + length // len(term))
     return F.concat(F.right(lead_in, F.lit(before)), F.left(F.concat(F.lit(term), follow_up), F.lit(length)))
 
 

@@ -22,6 +22,11 @@ def merged_cases(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/cases", ["source_file"], schema)
 
 
+def merge_quarantine(spark: SparkSession, output: str) -> KeyedTable:
+    """The rows with a parse error that ``upsert_cases`` has set aside in an output folder."""
+    return KeyedTable(spark, f"{output}/quarantine", ["source_file", "parsed_at"])
+
+
 def upsert_cases(spark: SparkSession, preview_rows: str, output: str, *, case_rows: str | None = None) -> JobResult:
     """Merge newly parsed rows into one case table by file, without letting stale or failed rows overwrite.
 
@@ -29,7 +34,7 @@ def upsert_cases(spark: SparkSession, preview_rows: str, output: str, *, case_ro
     only the rows that it changes, and counts only once it is complete. Rows with a parse error go to ``quarantine``.
     """
     incoming, table = read_table(spark, preview_rows, "preview_rows"), merged_cases(spark, output)
-    quarantine = KeyedTable(spark, f"{output}/quarantine", ["source_file", "parsed_at"])
+    quarantine = merge_quarantine(spark, output)
 
     def merge() -> int:
         if case_rows and table.version() is None:

@@ -13,7 +13,7 @@ from docketry.schema import SEARCH_PAGE, TABLE_SCHEMAS
 from docketry.sources.files import write_tab_separated
 from docketry.sources.inputs import read_lists, read_pages
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import materialize, materialize_measured, write_measured, write_table
+from docketry.sources.storage import exists, materialize, materialize_measured, write_measured, write_table
 from docketry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def page_store(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _report_verdicts(files: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    verdicts = worklist.with_verdict(files).select("list_id", "list_path", "verdict")
+    verdicts = worklist.with_verdict(files).select("list_id", "list_path", "verdict").distinct()
     verdicts, figures = write_measured(verdicts, path, n_unusable_lists=F.count_if(F.col("verdict") != worklist.USABLE))
     if figures["n_unusable_lists"]:
         log.warning("%d list files are not JSON arrays and were passed over; see %s", figures["n_unusable_lists"], path)
@@ -45,11 +45,12 @@ def plan_fetch(
 ) -> JobResult:
     """Give every list entry its address and file name, and list the pages that have yet to be fetched.
 
-    ``max_items`` overrides each list's own limit; 0 means all entries. Replaces three tables in the output folder:
-    ``entries`` with every status, ``worklist`` with the pending entries, and ``list_verdicts``.
+    ``pages`` need not exist before the first fetch. ``max_items`` overrides each list's own limit; 0 means all entries.
+    Replaces three tables in the output folder: ``entries`` with every status, ``worklist`` with the pending entries,
+    and ``list_verdicts``.
     """
     files = read_lists(spark, lists)
-    landed = read_pages(spark, pages) if skip_existing else None
+    landed = read_pages(spark, pages) if skip_existing and exists(spark, pages) else None
     planned = worklist.worklist(worklist.wanted_entries(files, base_url, max_items), landed)
     statuses = (worklist.PENDING, worklist.SKIPPED, worklist.NO_LINK)
     counts = {f"n_{status}": F.count_if(F.col("status") == status) for status in statuses}

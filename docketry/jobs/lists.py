@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketry.jobs.common import JobResult, publish
 from docketry.plans import listing, worklist
 from docketry.schema import SITE
-from docketry.sources.files import write_json_lists
+from docketry.sources.files import write_list_files, write_packed_lists
 from docketry.sources.inputs import read_lists
 from docketry.sources.storage import write_measured, write_table
 from docketry.sources.tables import read_table
@@ -19,18 +19,21 @@ def consolidate_lists(
     *,
     crawl_runs: str | None = None,
     max_pages: int | None = None,
+    folder_per_crawl: bool = False,
     site: str = SITE,
 ) -> JobResult:
     """Turn each crawl's scraped result pages into one ordered list without repeats.
 
     Pages count up to ``max_pages`` if given, else up to each crawl's setting in ``crawl_runs``, else all. Replaces
-    the table ``entries`` in the output folder, and ``lists``, the JSON files that the fetch jobs take.
+    the table ``entries`` in the output folder, and ``lists``, the JSON that the fetch jobs take. That holds many
+    lists to a file, so that millions of crawls do not make millions of files, unless ``folder_per_crawl`` is set.
     """
     scraped = read_table(spark, listing_rows, "listing_rows")
     crawls = read_table(spark, crawl_runs, "crawl_runs") if crawl_runs else None
     kept = listing.consolidate(listing.within_page_limit(scraped, crawls, max_pages), site)
     entries, figures = write_measured(kept, f"{output}/entries", n_kept=F.count("*"))
-    write_json_lists(entries, f"{output}/lists")
+    write_lists = write_list_files if folder_per_crawl else write_packed_lists
+    write_lists(entries, f"{output}/lists")
     return JobResult(entries.drop("n_entries"), figures)
 
 

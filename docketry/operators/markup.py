@@ -6,9 +6,8 @@ workers, over Arrow batches, with a single pass per page. Decoding before it and
 
 import re
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -27,100 +26,99 @@ COURT_HEADING_CLASS, COURT_LABEL = "clearfix", "审理法院"
 WHOLE_DOCUMENT = "document"
 PARTS = ("container", "main_text", "marked_case_no", "cause", "court", "doc_title", "parse_error")
 
-_VOID_TAGS = frozenset("area base br col embed frame hr img input keygen link meta param source track wbr".split())
+# Stands in for the tag of markup that holds no text: comments, declarations, scripts and styles.
+_NO_TAG = "!"
+_EMPTY_TAGS = frozenset([_NO_TAG, *"area base br col embed hr img input link meta param source track wbr".split()])
+
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_TOKEN = re.compile(
-    rf"""(?P<text>(?:[^<]++|<(?![a-z/!?]))++)
-       | <!--.*?(?:-->|\Z)
-       | <(?P<hidden>script|style)(?=[\s/>]){_TAG_REST}.*?(?:</(?P=hidden)\s*>|\Z)
-       | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_TAG_REST})(?:>|\Z)
-       | <[^>]*+>?""",
+_MARKUP = re.compile(
+    rf"""<(?: (?P<hidden>script|style)(?=[\s/>]){_TAG_REST}.*?(?:</(?P=hidden)\s*>|\Z)
+            | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_TAG_REST})>?
+            | !--.*?(?:-->|\Z)
+            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
-@dataclass(eq=False)
-class _Element:
-    """Children are elements, texts, and None for markup that is neither, such as comments and scripts."""
-
-    tag: str
-    attributes: str = ""
-    parent: "_Element | None" = None
-    children: list = field(default_factory=list)
-
-    def attribute(self, name: str) -> str:
-        values = ("".join(value) for key, *value in _ATTRIBUTE.findall(self.attributes) if key.lower() == name)
-        return unescape(next(values, ""))
-
-    def descendants(self) -> Iterator:
-        waiting = self.children[::-1]
-        while waiting:
-            yield (node := waiting.pop())
-            if isinstance(node, _Element):
-                waiting += reversed(node.children)
-
-    def first(self, tag: str) -> "_Element | None":
-        return next((node for node in self.descendants() if isinstance(node, _Element) and node.tag == tag), None)
-
-    def only_text(self) -> str:
-        node = self
-        while isinstance(node, _Element) and len(node.children) == 1:
-            node = node.children[0]
-        return node if isinstance(node, str) else ""
-
-
-def _elements(html: str) -> list[_Element]:
-    """The document and all its elements in order. An end tag closes the nearest open element of its name."""
-    current = _Element("")
-    elements, open_tags = [current], Counter()
-    for text, _, slash, tag, attributes in _TOKEN.findall(html):
-        tag = tag.lower()
-        if not tag:
-            current.children.append(unescape(text) if text else None)
-        elif not slash:
-            elements.append(element := _Element(tag, attributes, current))
-            current.children.append(element)
-            if tag not in _VOID_TAGS:
-                open_tags[tag] += 1
-                current = element
-        elif depth := open_tags[tag]:
-            while open_tags[tag] == depth:
-                open_tags[current.tag] -= 1
-                current = current.parent
-    return elements
-
-
-def _select(elements: list[_Element], selector: str) -> _Element | None:
-    kind, name = selector[0], selector[1:]
-    if kind == ".":
-        found = (each for each in elements if name in each.attributes and name in each.attribute("class").split())
-    elif kind == "#":
-        found = (each for each in elements if name in each.attributes and name == each.attribute("id"))
-    else:
-        found = (each for each in elements if each.tag == selector.lower())
-    return next(found, None)
-
-
-def _text(element: _Element | None, separator: str = "") -> str:
-    if element is None:
-        return ""
-    pieces = (node.strip(WHITE_SPACE) for node in element.descendants() if isinstance(node, str))
-    return separator.join(filter(None, pieces))
-
-
-def _cause_in_table(elements: list[_Element]) -> str:
-    """Older layouts give the cause in the table cell after its label."""
-    label = next((each for each in elements if each.tag == "td" and CAUSE_LABEL.search(each.only_text())), None)
-    later = elements[elements.index(label) + 1 :] if label else ()
-    return _text(next((each for each in later if each.tag == "td" and each.parent is label.parent), None))
-
-
-def _court(elements: list[_Element]) -> str:
-    headings = (each for each in elements if each.tag == "h4" and COURT_HEADING_CLASS in each.attribute("class"))
-    heading = next((each for each in headings if COURT_LABEL in _text(each.first("span"))), None)
-    link = heading and heading.first("a")
-    return _text(link) if link else _text(heading, " ")
+class _Page:
+    """A page as parallel lists with one entry per tag. An element is the index of its start tag; 0 is the document.
+
+    ``texts[i]`` follows tag ``i`` and belongs to the element ``owners[i]``. Element ``i`` ends at tag ``ends[i]``.
+    """
+
+    def __init__(self, html: str):
+        parts = _MARKUP.split(html)
+        self.texts, self.attributes = parts[::4], [None, *parts[3::4]]
+        self.tags = tags = [WHOLE_DOCUMENT, *(tag.lower() if tag else _NO_TAG for tag in parts[2::4])]
+        self.owners, self.ends = owners, ends = [0] * len(tags), [len(tags)] * len(tags)
+        current, n_open = 0, defaultdict(int)
+        for place, tag in enumerate(tags[1:], start=1):
+            if tag[0] == "/":
+                # An end tag closes the nearest open element of its name and all inside it; a stray one, nothing.
+                name, closed = tag[1:], None
+                while closed != name and n_open[name]:
+                    closed, ends[current], current = tags[current], place, owners[current - 1]
+                    n_open[closed] -= 1
+            elif tag in _EMPTY_TAGS:
+                ends[place] = place
+            else:
+                n_open[tag] += 1
+                current = place
+            owners[place] = current
+
+    def attribute(self, element: int, name: str) -> str:
+        pairs = _ATTRIBUTE.findall(self.attributes[element]) if self.tags[element][0] != "/" else ()
+        return next(("".join(value) for key, *value in pairs if key.lower() == name), "")
+
+    def select(self, selector: str) -> int | None:
+        kind, name = selector[0], selector[1:]
+        if kind not in ".#":
+            return self.first_inside(0, selector.lower())
+        for element, written in enumerate(self.attributes):
+            if written and name in written:
+                if name in (self.attribute(element, "class").split() if kind == "." else [self.attribute(element, "id")]):
+                    return element
+        return None
+
+    def first_inside(self, element: int, tag: str) -> int | None:
+        try:
+            return self.tags.index(tag, element + 1, self.ends[element])
+        except ValueError:
+            return None
+
+    def text(self, element: int | None, separator: str = "") -> str:
+        pieces = () if element is None else self.texts[element : self.ends[element]]
+        return separator.join(filter(None, [unescape(piece).strip(WHITE_SPACE) for piece in pieces if piece]))
+
+
+def _cause_in_table(page: _Page) -> str:
+    """Older layouts give the cause in the table cell after the one that holds nothing but its label."""
+    labels = [page.owners[place] for place, text in enumerate(page.texts) if CAUSE_LABEL.search(unescape(text))]
+    n_children = Counter(owner for owner, text in zip(page.owners, page.texts) if text)
+    n_children.update(owner for owner, tag in zip(page.owners, page.tags[1:]) if tag[0] != "/")
+    for element in labels:
+        label_cell = None
+        while element and n_children[element] == 1:
+            label_cell, element = element if page.tags[element] == "td" else label_cell, page.owners[element - 1]
+        if label_cell:
+            row, later = page.owners[label_cell - 1], range(label_cell + 1, len(page.tags))
+            return page.text(next((at for at in later if page.tags[at] == "td" and page.owners[at - 1] == row), None))
+    return ""
+
+
+def _court(page: _Page) -> str:
+    """The link in the heading whose first span is the court's label, or else that whole heading."""
+    headings = []
+    for place, tag in enumerate(page.tags):
+        if tag == "h4" and COURT_HEADING_CLASS in page.attribute(place, "class"):
+            headings.append(place)
+        elif tag == "span" and headings:
+            heading, headings = next((each for each in headings if page.ends[each] > place), None), []
+            if heading and COURT_LABEL in page.text(place):
+                link = page.first_inside(heading, "a")
+                return page.text(link) if link else page.text(heading, " ")
+    return ""
 
 
 def _read_page(html: str | None, containers: Sequence[str]) -> tuple:
@@ -128,11 +126,11 @@ def _read_page(html: str | None, containers: Sequence[str]) -> tuple:
     try:
         if html is None:
             raise ValueError("the file is unreadable")
-        elements = _elements(html)
-        boxes = ((selector.lstrip(".#"), _select(elements, selector)) for selector in containers)
-        container, box = next((found for found in boxes if found[1]), (WHOLE_DOCUMENT, elements[0]))
-        case_no, cause, title = (_text(_select(elements, selector)) for selector in (CASE_NUMBER, CAUSE, TITLE))
-        return container, _text(box, "\n"), case_no, cause or _cause_in_table(elements), _court(elements), title, None
+        page = _Page(html)
+        boxes = ((selector.lstrip(".#"), page.select(selector)) for selector in containers)
+        container, box = next((found for found in boxes if found[1]), (WHOLE_DOCUMENT, 0))
+        case_no, cause, title = (page.text(page.select(selector)) for selector in (CASE_NUMBER, CAUSE, TITLE))
+        return container, page.text(box, "\n"), case_no, cause or _cause_in_table(page), _court(page), title, None
     except Exception as error:
         return (None,) * (len(PARTS) - 1) + (f"{type(error).__name__}: {error}",)
 

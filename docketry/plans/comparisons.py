@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import comparable_case_number
 from docketry.functions.cells import category, claim_segment_no, present, to_days, to_money, win_score
-from docketry.functions.text import or_blank, trim
+from docketry.functions.text import trim
 from docketry.operators.groups import lookup, top_per_key
 from docketry.operators.quantiles import quantile, rank_values
 from docketry.plans.cases import latest_exports
@@ -28,14 +28,17 @@ def _score():
 def cause_province_cube(cases: DataFrame) -> DataFrame:
     """Counts and win rates per cause and province, per cause, per province and in total. Every row counts."""
     pairs = cases.select(*_categories("cause", "province"), _score()).groupBy("cause", "province").agg(*score_counts())
-    grain = F.lit(["pair", "cause", "province", "total"])[F.grouping_id().cast("int")]
-    cube = pairs.cube("cause", "province").agg(
-        grain.alias("grain"),
-        F.sum("n_cases").alias("n_cases"),
-        F.sum("n_scored").alias("n_scored"),
+    figures = (
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_cases", "n_scored")),
         F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("win_rate"),
     )
-    return cube.select("grain", *(or_blank(name).alias(name) for name in ("cause", "province")), "n_cases", "n_scored", "win_rate")
+    grain = F.lit(["pair", "cause", "province"])[F.grouping_id().cast("int")]
+    parts = pairs.groupingSets([["cause", "province"], ["cause"], ["province"]], "cause", "province")
+    # The total is taken on its own, since a cube would have none for an empty table.
+    cube = parts.agg(grain.alias("grain"), *figures).unionByName(
+        pairs.agg(F.lit("total").alias("grain"), *figures), allowMissingColumns=True
+    )
+    return cube.fillna("").select("grain", "cause", "province", "n_cases", "n_scored", "win_rate")
 
 
 def top_causes_by_province(cases: DataFrame, limit: int = 10) -> DataFrame:

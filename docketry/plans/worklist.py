@@ -47,20 +47,18 @@ def list_entries(lists: DataFrame, item_limit: Column | None = None) -> DataFram
     """One row per object in each list file's array, with its position ``list_index`` and the five fields.
 
     Other elements keep their positions but give no row, and files that are no JSON array give none at all. Entries
-    beyond a positive ``item_limit`` are left out.
+    beyond a positive ``item_limit`` are left out. A list may come in several rows, each with its ``first_index``.
     """
+    first_index = F.col("first_index") if "first_index" in lists.columns else F.lit(1)
     limit = F.lit(0) if item_limit is None else F.coalesce(item_limit, F.lit(0))
-    elements = lists.select(
-        "list_id",
-        "written_at",
-        limit.alias("_limit"),
-        F.posexplode(array_elements(F.col("content"))).alias("_offset", "_element"),
+    elements = lists.select("*", F.posexplode(array_elements(F.col("content"))).alias("_offset", "_element"))
+    wanted = elements.withColumn("list_index", first_index + F.col("_offset")).where(
+        is_object(F.col("_element")) & ((limit <= 0) | (F.col("list_index") <= limit))
     )
-    wanted = is_object(F.col("_element")) & ((F.col("_limit") <= 0) | (F.col("_offset") < F.col("_limit")))
     # One file may hold a large share of all entries, so they are dealt out before the work on each begins.
-    entries = elements.where(wanted).repartition("list_id", "_offset").withColumn("_entry", F.from_json("_element", _ENTRY))
+    entries = wanted.repartition("list_id", "list_index").withColumn("_entry", F.from_json("_element", _ENTRY))
     fields = (or_blank(F.col("_entry")[member]).alias(name) for name, member in LIST_MEMBERS.items())
-    return computed_once(entries.select("list_id", (F.col("_offset") + 1).alias("list_index"), *fields, "written_at"))
+    return computed_once(entries.select("list_id", "list_index", *fields, "written_at"))
 
 
 def with_url(entries: DataFrame, base_url: str = SEARCH_PAGE) -> DataFrame:

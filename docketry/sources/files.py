@@ -5,17 +5,17 @@ Every cell survives writing and reading back: white space, quotes, backslashes,
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from docketry.functions.csv_text import BYTE_ORDER_MARK
 from docketry.schema import LIST_MEMBERS
-from docketry.sources.storage import MARK_SUCCESS
+from docketry.sources.storage import replacing
 
 # A CSV file with quoted line breaks cannot be split between tasks, and a JSON array is parsed whole.
 RECORDS_PER_CSV_FILE = 250_000
-ENTRIES_PER_LIST_FILE = 50_000
+ENTRIES_PER_ARRAY = 10_000
 
 _CSV_DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _CSV_WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -37,8 +37,8 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
     """
     rows = _under_headers(rows, headers)
     first, *others = rows.columns
-    options = {"header": True, "maxRecordsPerFile": RECORDS_PER_CSV_FILE} | _CSV_DIALECT | _CSV_WRITING | MARK_SUCCESS
-    rows.toDF(BYTE_ORDER_MARK + first, *others).write.mode("overwrite").options(**options).csv(path)
+    options = {"header": True, "maxRecordsPerFile": RECORDS_PER_CSV_FILE} | _CSV_DIALECT | _CSV_WRITING
+    replacing(rows.toDF(BYTE_ORDER_MARK + first, *others), path).options(**options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def read_text_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) ->
 
 def write_json(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
     """Replace the JSON table at the path: one object per line, keyed by the headers, non-ASCII text unescaped."""
-    _under_headers(rows, headers).write.mode("overwrite").options(ignoreNullFields=False, **MARK_SUCCESS).json(path)
+    replacing(_under_headers(rows, headers), path).options(ignoreNullFields=False).json(path)
 
 
 def read_text_json(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
@@ -64,24 +64,42 @@ def read_text_json(spark: SparkSession, path: str, headers: Mapping[str, str]) -
 
 def write_tab_separated(rows: DataFrame, path: str, append: bool = False) -> None:
     """Write tab-separated text: a table with a header, or more lines of a log. Cells are quoted only where needed."""
-    options = {"sep": "\t", "extension": "tsv", "header": not append} | _CSV_DIALECT | _CSV_WRITING | MARK_SUCCESS
-    rows.write.mode("append" if append else "overwrite").options(**options).csv(path)
+    options = {"sep": "\t", "extension": "tsv", "header": not append} | _CSV_DIALECT | _CSV_WRITING
+    (rows.write.mode("append") if append else replacing(rows, path)).options(**options).csv(path)
 
 
-def write_json_lists(entries: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_LIST_FILE) -> None:
-    """Replace the list files at the path: a folder per crawl, with its entries as a JSON array in list order.
+def _list_entry() -> Column:
+    return F.struct(*(F.col(name).alias(member) for name, member in LIST_MEMBERS.items()))
 
-    A long list continues in further files, each an array of its own. The arrays are written line by line, so no list
-    is ever gathered into one value.
+
+def write_packed_lists(entries: DataFrame, path: str, entries_per_array: int = ENTRIES_PER_ARRAY) -> None:
+    """Replace the lists at the path, many to a file: each JSON line has a ``crawl_id`` and its ``entries`` in order.
+
+    A long list continues in further lines, whose ``first_index`` is the position of their first entry.
+    """
+    index = F.col("list_index")
+    in_order = F.sort_array(F.collect_list(F.struct(index, _list_entry().alias("entry"))))["entry"]
+    arrays = entries.groupBy("crawl_id", (index - (index - 1) % entries_per_array).alias("first_index"))
+    replacing(arrays.agg(in_order.alias("entries")), path).json(path)
+
+
+def read_packed_lists(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of ``write_packed_lists``, with each array as JSON text in ``entries``."""
+    return spark.read.schema("crawl_id BIGINT, first_index INT, entries STRING").json(path, mode="FAILFAST")
+
+
+def write_list_files(entries: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_ARRAY) -> None:
+    """Replace the lists at the path, a folder per crawl, whose file is a JSON array of its entries in order.
+
+    A long list continues in further files, each an array of its own. The arrays are written line by line.
     """
     index = F.col("list_index")
     opening = F.when((index - 1) % entries_per_file == 0, "[").otherwise(" ")
-    entry = F.to_json(F.struct(*(F.col(name).alias(member) for name, member in LIST_MEMBERS.items())))
     closing = F.when((index % entries_per_file == 0) | (index == F.col("n_entries")), "]").otherwise(",")
     lines = (
         entries.repartitionByRange("crawl_id", F.floor((index - 1) / entries_per_file))
         .sortWithinPartitions("crawl_id", index)
-        .select("crawl_id", F.concat(opening, entry, closing).alias("line"))
+        .select("crawl_id", F.concat(opening, F.to_json(_list_entry()), closing).alias("line"))
     )
-    writer = lines.write.mode("overwrite").partitionBy("crawl_id")
-    writer.options(maxRecordsPerFile=entries_per_file, partitionOverwriteMode="static", **MARK_SUCCESS).text(path)
+    writer = replacing(lines, path).partitionBy("crawl_id")
+    writer.options(maxRecordsPerFile=entries_per_file, partitionOverwriteMode="static").text(path)

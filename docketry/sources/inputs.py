@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from docketry.plans.exporting import scan_csv_files
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
-from docketry.sources.files import read_csv
+from docketry.sources.files import read_csv, read_packed_lists
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import finished_at, is_parquet, require
+from docketry.sources.storage import file_format, finished_at, require
 from docketry.sources.tables import read_table, spread
 
 
@@ -42,7 +42,7 @@ def read_pages(spark: SparkSession, path: str, for_parsing: bool = False) -> Dat
     store = KeyedTable(spark, path, ["source_file"])
     if store.version() is not None:
         return store.read()
-    if is_parquet(spark, path):
+    if file_format(spark, path) == "parquet":
         pages = read_table(spark, path, "raw_pages")
         return spread(pages) if for_parsing else pages
     files = _read_files(spark, path, recursive=False)
@@ -50,10 +50,19 @@ def read_pages(spark: SparkSession, path: str, for_parsing: bool = False) -> Dat
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
-    """List files, from their table or from one JSON file or a folder of them. ``list_path`` names loose files."""
+    """Lists from their table, from the list job's output, or from loose JSON files, which ``list_path`` then names."""
     require(spark, path, "list files")
-    if is_parquet(spark, path):
+    if file_format(spark, path) == "parquet":
         return read_table(spark, path, "list_files").withColumn("list_path", F.lit(None).cast("string"))
+    if file_format(spark, path) == "json" and finished_at(spark, path) is not None:
+        return read_packed_lists(spark, path).select(
+            F.col("crawl_id").alias("list_id"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+            F.lit(0).alias("max_items"),
+            F.col("entries").alias("content"),
+            F.lit(None).cast("string").alias("list_path"),
+            "first_index",
+        )
     return _read_files(spark, path, recursive=True).select(
         F.col("file_no").alias("list_id"),
         F.col("modified_at").alias("written_at"),
@@ -79,7 +88,7 @@ def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDI
     kept = KeyedTable(spark, path, ["source_file"])
     if kept.version() is not None:
         return _known_columns_as_text(kept.read(), known)
-    if is_parquet(spark, path):
+    if file_format(spark, path) == "parquet":
         rows = spark.read.parquet(path)
         return scan_csv_files(rows.select("content"), known) if "content" in rows.columns else _known_columns_as_text(rows, known)
     if finished_at(spark, path) is not None:

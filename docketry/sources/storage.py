@@ -3,12 +3,12 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 # Finished outputs are recognised by their marker, so it is requested even where a cluster switches it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class MissingInput(FileNotFoundError):
@@ -44,17 +44,18 @@ def finished_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a Parquet table, going by its name or by that of its first data file."""
+def file_format(spark: SparkSession, path: str) -> str:
+    """The suffix of the first data file at or under the path, such as "parquet"; '' if there is none."""
     if path.rstrip("/").endswith(".parquet"):
-        return True
+        return "parquet"
     file_system, location = _locate(spark, path)
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
         if not name.startswith(("_", ".")):
-            return name.endswith(".parquet")
-    return False
+            return name.rpartition(".")[2] if entry.isFile() else file_format(spark, f"{path}/{name}")
+    return ""
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -77,9 +78,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier run's output at the path. It refuses a path that holds anything else."""
+    file_system, location = _locate(rows.sparkSession, path)
+    if file_system.exists(location) and finished_at(rows.sparkSession, path) is None:
+        for entry in file_system.listStatus(location):
+            name = entry.getPath().getName()
+            if not (name.startswith(("part-", "_", ".")) or "=" in name):
+                raise FileExistsError(f"{path} is not an earlier output: it holds {name}. Choose another path.")
+    return rows.write.mode("overwrite").options(**_MARK_SUCCESS)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a Parquet table, replacing an earlier run's, and return the written table."""
-    rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.functions.cells import category, win_score
-from docketry.operators.groups import last_per_key
 from docketry.plans.cases import CELLS, latest_exports
 from docketry.plans.exporting import clean_cells, parse_failed
 from docketry.plans.reports import score_counts
 from docketry.sources.keyed_table import REMOVED, KeyedTable
-from docketry.streaming.runner import BatchLog, RunningStream, added_counts, cached, start, unless_written
+from docketry.streaming.runner import (
+    BatchLog,
+    RunningStream,
+    added_counts,
+    aggregate_noting_new,
+    cached,
+    start,
+    unless_written,
+)
 
 
 def upsert_cases(preview_rows: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
@@ -20,11 +27,12 @@ def upsert_cases(preview_rows: DataFrame, output: str, *, interval: str | None =
     quarantine = BatchLog(spark, f"{output}/quarantine", preview_rows.schema)
     # Each failed parse is a group of its own, so it neither displaces a good row nor is lost behind one.
     keyed = preview_rows.withColumn("failed_at", F.when(parse_failed(), F.col("parsed_at")))
-    newest = last_per_key(keyed, ["source_file", "failed_at"], ["parsed_at"]).drop("failed_at")
+    newest_row = F.max_by(F.struct(*preview_rows.columns), "parsed_at").alias("row")
+    newest = aggregate_noting_new(keyed, ["source_file", "failed_at"], newest_row).select("row.*", "is_new")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            quarantine.append(rows.where(parse_failed()), batch_id)
+            quarantine.append(rows.where(parse_failed() & F.col("is_new")).drop("is_new"), batch_id)
             table.upsert(clean_cells(rows.where(~parse_failed()), CELLS).select(columns), batch_id)
 
     return RunningStream(start(newest, output, unless_written(table, write_batch), interval), table.read)

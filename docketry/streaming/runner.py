@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -126,15 +126,15 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*paths).drop("batch")
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
+def aggregate_noting_new(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A streaming aggregation with ``is_new``, true in the batch in which a key first arrives."""
+    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return arrivals.agg(*aggregates, (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the shuffle, and
-    a row is new as long as it has been seen in a single batch only.
-    """
-    arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    seen = arrivals.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once. Unlike ``dropDuplicates``, this merges the copies of a row before they are shuffled."""
+    return aggregate_noting_new(stream, stream.columns).where("is_new").drop("is_new")
 
 
 def added_counts(table: KeyedTable, increments: DataFrame) -> DataFrame:

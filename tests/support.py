@@ -97,3 +97,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and describe the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
