@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.jobs import analysis, case_table, export, fetch, lists, parse, training, workflow
+from docketry.jobs import analysis, case_table, export, fetch, lists, parse, search, training, workflow
 from docketry.queries import catalog
 from docketry.session import session_builder
 from docketry.sources.storage import MissingInput, write_table
@@ -20,6 +20,7 @@ from docketry.streaming import case_table as case_streams
 from docketry.streaming import collection, fetch_monitor
 
 JOBS = (
+    search.search_decisions,
     lists.consolidate_lists,
     lists.build_master_list,
     lists.check_lists,
@@ -85,7 +86,9 @@ def _run_job(spark: SparkSession, job: Callable, arguments: dict) -> int:
 
 
 def _run_stream(spark: SparkSession, stream: Callable, arguments: dict) -> int:
-    followed, *fixed = (name for name, each in inspect.signature(stream).parameters.items() if DataFrame in _types(each))
+    followed, *fixed = (
+        name for name, each in inspect.signature(stream).parameters.items() if DataFrame in _types(each)
+    )
     tables = {name: read_table(spark, arguments[name], name) for name in fixed if arguments[name]}
     tables[followed] = read_stream(spark, arguments[followed], followed)
     stream(**arguments | tables).query.awaitTermination()

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docketry.functions.text import first_rule, keyword_window, non_blank, or_blank
+from docketry.functions.text import first_match, first_rule, keyword_window, or_blank
 
 # A positive number. The look-ahead demands a digit other than zero, which passes over "0元" and a bare "，元".
 # The look-behind and the possessive quantifiers keep the search linear on long runs of digits.
@@ -24,23 +24,23 @@ _TWO_DECIMALS = "0.00"
 
 
 def _read_number(written: Column) -> Column:
-    return F.translate(non_blank(written), "０１２３４５６７８９，,", "0123456789").cast("double")
+    return F.translate(written, "０１２３４５６７８９，,", "0123456789").cast("double")
 
 
 def read_amount_with_unit(written: Column) -> Column:
     """The value in yuan of one match of ``AMOUNT_WITH_UNIT``."""
-    number = _read_number(F.regexp_extract(written, AMOUNT_WITH_UNIT, 1))
+    number = _read_number(first_match(written, AMOUNT_WITH_UNIT, 1))
     return number * F.when(written.contains("万"), 10_000.0).otherwise(1.0)
 
 
 def first_amount(text: Column) -> Column:
     """The first positive sum written in plain yuan, or null."""
-    return _read_number(F.regexp_extract(text, AMOUNT, 1))
+    return _read_number(first_match(text, AMOUNT, 1))
 
 
 def first_amount_with_unit(text: Column) -> Column:
     """The first positive sum, also reading those written in units of ten thousand, or null."""
-    return read_amount_with_unit(F.regexp_extract(text, AMOUNT_WITH_UNIT, 0))
+    return read_amount_with_unit(first_match(text, f"({AMOUNT_WITH_UNIT})", 1))
 
 
 def count_amounts(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Cleaning and typing of the case table's cells, which are text and may have been edited by hand."""
+"""Reading the case table's cells, which are text and may have been edited by hand."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,6 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Whole cells that the export blanks before trimming, and those that it blanks after.
-BLANKED_AS_WRITTEN = ("nan", "NaN", "None")
-BLANKED_WHEN_TRIMMED = ("nan", "NaT")
-
 # What each definite outcome counts for in a win rate.
 WIN_SCORES = {WON: 1.0, PARTLY_WON: 0.5, LOST: 0.0}
 
@@ -25,15 +21,14 @@ CLAIM_SEGMENTS = {"0–1万": 0, "1–5万": 10_000, "5–10万": 50_000, "10–
 _DECIMAL = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 
-def clean_cell(cell: Column) -> Column:
-    """A cell as the export writes it: trimmed, never null, and blank where it only spelled out a null."""
-    trimmed = trim(F.when(~cell.isin(*BLANKED_AS_WRITTEN), cell))
-    return F.when(trimmed.isin(*BLANKED_WHEN_TRIMMED), "").otherwise(trimmed)
+def is_missing(cell: Column) -> Column:
+    """Whether the cell is blank or a missing marker; null for null."""
+    return cell.isin("", *MISSING_MARKERS)
 
 
 def present(cell: Column) -> Column:
     """The cell unchanged, or null if it is blank or a missing marker."""
-    return F.when(~cell.isin("", *MISSING_MARKERS), cell)
+    return F.when(~is_missing(cell), cell)
 
 
 def category(cell: Column) -> Column:

@@ -3,19 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docketry.functions.text import contains_any
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The opening quote of a string that is an array element and whose text starts with a brace.
 _STRING_POSING_AS_OBJECT = r'([\[,]\s*+")(?=\{|\\u007[bB])'
 
 
-def _parse_whole(text: Column, value_type: str) -> Column:
+def _parse_whole(text: Column, seal: Column, value_type: str) -> Column:
     """Parse one JSON value; null unless it has the type and fills the whole text.
 
     ``from_json`` ignores whatever follows the first value. So the text is placed in an object, ahead of a seal that
-    it cannot contain itself, its own hash. Only if nothing else follows the value are those the two members.
+    it cannot contain itself, such as its hash. Only if nothing else follows the value are those the two members.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = seal.cast("string")
     sealed = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":null}'))
     members = F.from_json(sealed, f"map<string, {value_type}>", _STRICT)
 
@@ -27,7 +29,7 @@ def _parse_whole(text: Column, value_type: str) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value."""
-    return _parse_whole(text, "string").isNotNull()
+    return _parse_whole(text, F.xxhash64(text), "string").isNotNull()
 
 
 def array_elements(text: Column) -> Column:
@@ -36,7 +38,9 @@ def array_elements(text: Column) -> Column:
     Exactly the objects among them start with a brace: Spark strips the quotes from strings, so those that would
     pass for an object get a space in front.
     """
-    return _parse_whole(F.regexp_replace(text, _STRING_POSING_AS_OBJECT, "$1 "), "array<string>")["value"]
+    suspect = contains_any(text, ('"{', r'"\u007'))
+    marked = F.when(suspect, F.regexp_replace(text, _STRING_POSING_AS_OBJECT, "$1 ")).otherwise(text)
+    return _parse_whole(marked, F.xxhash64(text), "array<string>")["value"]
 
 
 def is_object(element: Column) -> Column:

@@ -22,7 +22,9 @@ from docketry.schema import LAWYER, LAY_AGENT, LOST, NO, NO_AGENT, PARTLY_WON, U
 # Keywords that lead up to the claimed and the awarded sum, in order of trust, each with the length of the window
 # that is searched from it. All are literal text, also the one that looks like a pattern.
 CLAIM_WINDOWS = {"诉讼请求": 1200, "诉请": 1200, "要求被告": 1200, "请求判令": 1200, "请求法院": 1200}
-JUDGMENT_WINDOWS = {"判决如下": 1200, "判令": 1200, "支持原告": 1200, "支持.*诉讼请求": 1200, "驳回原告": 1200, "给付": 600}
+JUDGMENT_WINDOWS = {
+    "判决如下": 1200, "判令": 1200, "支持原告": 1200, "支持.*诉讼请求": 1200, "驳回原告": 1200, "给付": 600
+}
 
 # Where the evidence snippet starts, and how long it may be.
 SNIPPET_KEYWORD, SNIPPET_LENGTH = "诉讼请求", 200
@@ -34,9 +36,8 @@ RULE_OUTCOMES = (LOST, LOST, WON, PARTLY_WON, LOST, UNDETERMINED)
 FILING_DATE = r"(?U)立案日期[：:]\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 JUDGMENT_DATE = r"(?U)(?:裁判日期|判决日期)[：:]\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
-# The defendant named within one clause of words for staying away or for appearing.
-DEFENDANT_AWAY = "被告[^。;；]{0,50}(?:缺席|未到庭)"
-DEFENDANT_PRESENT = "被告[^。;；]{0,50}到庭"
+# What may stand ahead of a word for it to be said of the defendant: their name, within the same clause.
+OF_DEFENDANT = "被告[^。;；]{0,50}?"
 
 # The passage around a mention of the studied term, and the words that show the court's stance in it.
 PASSAGE_BEFORE, PASSAGE_LENGTH = 30, 80
@@ -100,8 +101,12 @@ def trial_days(body: Column) -> Column:
 
 def defendant_absent(body: Column) -> Column:
     """Whether the defendant stayed away. Signs of absence outrank signs of presence."""
-    away = body.contains("缺席判决") | body.rlike(DEFENDANT_AWAY)
-    appeared = body.contains("未缺席") | body.rlike(DEFENDANT_PRESENT)
+
+    def said_of_defendant(*words: str) -> Column:
+        return contains_any(body, words) & body.rlike(f"{OF_DEFENDANT}(?:{'|'.join(words)})")
+
+    away = body.contains("缺席判决") | said_of_defendant("缺席", "未到庭")
+    appeared = body.contains("未缺席") | said_of_defendant("到庭")
     return first_rule([(away, YES), (appeared, NO)], UNDETERMINED)
 
 
@@ -127,7 +132,7 @@ def term_passage(body: Column, term: str) -> Column:
 
 def stance(passage: Column) -> Column:
     """Whether a passage's words have the term ``denied``, ``upheld`` or leave it ``neutral``."""
-    rules = [(passage.rlike("|".join(DENYING_WORDS)), "denied"), (passage.rlike("|".join(UPHOLDING_WORDS)), "upheld")]
+    rules = [(contains_any(passage, DENYING_WORDS), "denied"), (contains_any(passage, UPHOLDING_WORDS), "upheld")]
     return first_rule(rules, "neutral")
 
 

@@ -35,6 +35,14 @@ def non_blank(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def first_match(text: Column, pattern: str, group: int) -> Column:
+    """A group of the pattern's first match, or null.
+
+    ``regexp_extract`` gives '' instead, and turning that into null inside a condition would run the search twice.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(f"{pattern}(?s:.*+)"), group), 0)
+
+
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     """Whether at least one of the literal phrases occurs."""
     return reduce(operator.or_, (text.contains(phrase) for phrase in phrases))
@@ -67,7 +75,9 @@ def keyword_window(text: Column, keyword: str, length: int, before: int = 0) ->
     """
     position = F.instr(text, keyword)
     if before:
-        window = F.substring(text, F.greatest(position - before, F.lit(1)), F.least(position - 1, F.lit(before)) + length)
+        window = F.substring(
+            text, F.greatest(position - before, F.lit(1)), F.least(position - 1, F.lit(before)) + length
+        )
     else:
         window = F.substring(text, position, F.lit(length))
     return F.when(text.contains(keyword), window)

@@ -44,7 +44,9 @@ def upsert_cases(spark: SparkSession, preview_rows: str, output: str, *, case_ro
 
     version, _ = concurrently(spark, merge, lambda: quarantine.upsert(incoming.where(parse_failed()).distinct()))
     action = F.when(F.col(VERSION) == version, F.col("merge_action")).otherwise("kept")
-    return JobResult(table.read(with_version=True).withColumn("merge_action", action).drop(VERSION), {"version": version})
+    return JobResult(
+        table.read(with_version=True).withColumn("merge_action", action).drop(VERSION), {"version": version}
+    )
 
 
 def write_current_cases(spark: SparkSession, case_rows: str, output: str) -> JobResult:
@@ -62,7 +64,9 @@ def validate_cases(spark: SparkSession, case_rows: str, provinces: str, output:
 
     The result lists the failing cells.
     """
-    checked = case_plans.with_failing_fields(read_table(spark, case_rows, "case_rows"), read_table(spark, provinces, "provinces"))
+    checked = case_plans.with_failing_fields(
+        read_table(spark, case_rows, "case_rows"), read_table(spark, provinces, "provinces")
+    )
     spoiled = F.size("failing_fields") > 0
     checked, figures = materialize_measured(checked, n_clean=F.count_if(~spoiled), n_quarantined=F.count_if(spoiled))
     _, quarantined = concurrently(

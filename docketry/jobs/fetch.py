@@ -101,7 +101,9 @@ def land_pages(
         planned = worklist.worklist(entries, store.read() if skip_existing else None)
         return write_table(fetching.settle(planned, recorded, tries, skip_existing), f"{output}/outcomes")
 
-    outcomes, (verdicts, list_figures) = concurrently(spark, settle, lambda: _report_verdicts(files, f"{output}/list_verdicts"))
+    outcomes, (verdicts, list_figures) = concurrently(
+        spark, settle, lambda: _report_verdicts(files, f"{output}/list_verdicts")
+    )
     failures = outcomes.where(F.col("status") == fetching.FAILED).select("url", "list_title")
     concurrently(
         spark,

@@ -50,6 +50,8 @@ def check_lists(spark: SparkSession, lists: str, output: str) -> JobResult:
     files = read_lists(spark, lists)
     unusable = F.col("verdict") != worklist.USABLE
     checked = worklist.check_lists(files).select("list_id", "verdict", "n_elements", "n_objects", "n_no_link")
-    verdicts, figures = write_measured(checked, f"{output}/verdicts", n_files=F.count("*"), n_unusable=F.count_if(unusable))
+    verdicts, figures = write_measured(
+        checked, f"{output}/verdicts", n_files=F.count("*"), n_unusable=F.count_if(unusable)
+    )
     write_table(files.join(verdicts.where(unusable).select("list_id", "verdict"), "list_id"), f"{output}/set_aside")
     return JobResult(verdicts, figures)

@@ -15,11 +15,11 @@ from docketry.sources.tables import read_table, spread
 
 
 def write_preview(preview: DataFrame, csv_output: str, json_output: str, term: str = STUDIED_TERM) -> None:
-    """Replace the preview's two files: CSV in order of ``source_file``, and JSON lines. Nulls are written as ''."""
+    """Replace the preview's two files: CSV and JSON lines. Nulls are written as ''."""
     cells, names = preview.select(*PREVIEW_COLUMNS).fillna(""), headers(PREVIEW_COLUMNS, term)
     concurrently(
         preview.sparkSession,
-        lambda: write_csv(cells.orderBy("source_file"), csv_output, names),
+        lambda: write_csv(cells, csv_output, names),
         lambda: write_json(cells, json_output, names),
     )
 
@@ -51,7 +51,7 @@ def parse_pages(
     preview, figures = materialize_measured(parsed, n_pages=F.count("*"), n_errors=F.count("parse_error"))
     if not figures["n_pages"]:
         raise MissingInput(f"There is no HTML file in {pages}.")
-    write_preview(preview, csv_output, json_output, term)
+    write_preview(preview.orderBy("source_file"), csv_output, json_output, term)
     written = read_text_csv(spark, csv_output, headers(PREVIEW_COLUMNS, term))
     return JobResult(written.withColumn("parse_error", non_blank("parse_error")), figures)
 

@@ -52,7 +52,9 @@ def train_cause_model(spark: SparkSession, decisions: str, output: str) -> JobRe
 
 def train_claim_model(spark: SparkSession, decisions: str, reviews: str, output: str) -> JobResult:
     """Learn which of a decision's sums is its main claim."""
-    return _save(spark, fit_claim_amounts(_texts(spark, decisions), read_table(spark, reviews, "review_labels")), output)
+    return _save(
+        spark, fit_claim_amounts(_texts(spark, decisions), read_table(spark, reviews, "review_labels")), output
+    )
 
 
 def train_trial_days_model(

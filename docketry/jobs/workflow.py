@@ -57,7 +57,9 @@ class Workspace:
         """The case table with ``fetched``: whether a file was landed by this workspace's fetch stage."""
         stored = page_store(self.spark, f"{self.path}/fetch").read()
         origins = stored.select("source_file", F.col("response_id").isNotNull().alias("fetched"))
-        return self.output_of("export").join(origins, "source_file").select(*FIELDS, "source_file", "doc_title", "fetched")
+        return (
+            self.output_of("export").join(origins, "source_file").select(*FIELDS, "source_file", "doc_title", "fetched")
+        )
 
 
 def run_stages(

@@ -5,7 +5,7 @@ one is chosen, so the answer is always a sum that the decision states.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from docketry.functions.rules import CLAIM_WINDOWS
 from docketry.functions.text import character_grams, contains_any
 from docketry.models.common import Fitted, training_rows, with_held_out
 from docketry.plans.review import SAME_AMOUNT, latest_labels
-from docketry.sources.storage import materialize_measured
+from docketry.sources.storage import materialize, materialize_measured
 
 # How many code points before and after a sum describe it.
 _BEFORE, _AFTER = 14, 6
@@ -47,7 +47,9 @@ def _candidates(decisions: DataFrame) -> DataFrame:
         *others,
         "place",
         read_amount_with_unit(F.col("written")).alias("amount"),
-        F.when(F.col("written").isNull(), F.array()).otherwise(F.concat(traits, character_grams("before", 2))).alias("clues"),
+        F.when(F.col("written").isNull(), F.array())
+        .otherwise(F.concat(traits, character_grams("before", 2)))
+        .alias("clues"),
     )
 
 
@@ -60,21 +62,22 @@ def _train(training: DataFrame) -> PipelineModel | None:
     if not seen["both_kinds"]:
         return None
     hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=2**15, binary=True)
-    classifier = LogisticRegression(labelCol="is_claim", regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, classifier]).fit(examples)
+    return Pipeline(stages=[hasher, NaiveBayes(labelCol="is_claim", smoothing=0.1)]).fit(examples)
 
 
 def predict_claims(model: PipelineModel | None, decisions: DataFrame) -> DataFrame:
     """Each decision's ``predicted`` main claim, null if its text has no sum. Without a model, the first sum."""
     candidates = _candidates(decisions.select("doc_id", "body"))
-    rated = model.transform(candidates) if model else candidates
-    rating = vector_to_array(F.col("rawPrediction"))[1] if model else F.lit(0.0)
-    return rated.groupBy("doc_id").agg(F.max_by("amount", F.struct(rating, -F.col("place"))).alias("predicted"))
+    log_odds = F.lit(0.0)
+    if model is not None:
+        candidates = model.transform(candidates).withColumn("scores", vector_to_array(F.col("rawPrediction")))
+        log_odds = F.col("scores")[1] - F.col("scores")[0]
+    return candidates.groupBy("doc_id").agg(F.max_by("amount", F.struct(log_odds, -F.col("place"))).alias("predicted"))
 
 
 def fit_claim_amounts(decisions: DataFrame, reviews: DataFrame) -> Fitted:
     """Learn from the claims noted by hand, and predict the claim of every decision."""
-    labels = latest_labels(reviews, "claim_amount")
+    labels = materialize(latest_labels(reviews, "claim_amount"))
     model = _train(training_rows(with_held_out(decisions.select("doc_id", "body").join(labels, "doc_id"))))
     predictions = with_held_out(predict_claims(model, decisions).join(labels, "doc_id", "left"))
     accuracy = F.abs(F.col("predicted") - F.col("label")) <= SAME_AMOUNT

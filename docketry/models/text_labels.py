@@ -10,12 +10,11 @@ from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransform
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.text import HAN, gram_pattern, non_blank, trim
-from docketry.models.common import Fitted, training_rows, with_held_out
+from docketry.functions.text import HAN, gram_pattern
+from docketry.models.common import Fitted, stated_cause, training_rows, with_held_out, without_reposts
 from docketry.models.phrases import PHRASE_LENGTH, typical_phrases
 from docketry.operators.groups import top_per_key
 from docketry.plans.review import latest_labels
-from docketry.schema import PLACEHOLDER_CAUSE
 from docketry.sources.storage import materialize
 
 # The size of a model: how many labels it tells apart, most frequent first, and how many phrases it keeps for each.
@@ -45,7 +44,7 @@ def _train(training: DataFrame, classifier: Estimator) -> PipelineModel | None:
 
 def _fit(labelled: DataFrame, classifier: Estimator) -> Fitted:
     rows = with_held_out(labelled)
-    model = _train(training_rows(rows), classifier)
+    model = _train(without_reposts(training_rows(rows)), classifier)
     predicted = model.transform(rows) if model else rows.withColumn("predicted", F.lit(None).cast("string"))
     accuracy = F.col("predicted").eqNullSafe(F.col("label"))
     return Fitted(model, predicted.select("doc_id", "label", "held_out", "predicted"), {"accuracy": accuracy})
@@ -53,7 +52,8 @@ def _fit(labelled: DataFrame, classifier: Estimator) -> Fitted:
 
 def fit_outcomes(decisions: DataFrame, reviews: DataFrame) -> Fitted:
     """Learn the outcome from the decisions labelled by hand, and predict it for all."""
-    labelled = decisions.select("doc_id", "body").join(latest_labels(reviews, "outcome"), "doc_id", "left")
+    labels = materialize(latest_labels(reviews, "outcome"))
+    labelled = decisions.select("doc_id", "body").join(labels, "doc_id", "left")
     return _fit(labelled, LogisticRegression(regParam=0.005, standardization=False, maxIter=30, tol=1e-4))
 
 
@@ -62,5 +62,4 @@ def fit_causes(decisions: DataFrame) -> Fitted:
 
     There are hundreds of causes, which naive Bayes learns in a single pass.
     """
-    label = F.nullif(non_blank(trim("cause")), F.lit(PLACEHOLDER_CAUSE))
-    return _fit(decisions.select("doc_id", "body", label.alias("label")), NaiveBayes(smoothing=0.1))
+    return _fit(decisions.select("doc_id", "body", stated_cause().alias("label")), NaiveBayes(smoothing=0.1))

@@ -18,6 +18,7 @@ from docketry.schema import STUDIED_TERM
 from docketry.sources.storage import materialize, materialize_measured
 
 _COUNTS = ("n_passages", "n_upheld", "n_denied")
+_ROWS_PER_THEME = 50
 
 
 def _wordings(decisions: DataFrame, term: str) -> DataFrame:
@@ -33,30 +34,47 @@ def _wordings(decisions: DataFrame, term: str) -> DataFrame:
             F.count("*").alias("n_passages"),
             F.count_if(F.col("stance") == "upheld").alias("n_upheld"),
             F.count_if(F.col("stance") == "denied").alias("n_denied"),
-            F.min(F.struct("doc_id", "mention_no", F.concat(before, F.lit(term), after).alias("sentence"), "passage")).alias("first"),
+            F.min(
+                F.struct("doc_id", "mention_no", F.concat(before, F.lit(term), after).alias("sentence"), "passage")
+            ).alias("first"),
         )
     )
 
 
 def themed_wordings(decisions: DataFrame, term: str = STUDIED_TERM, n_themes: int = 12) -> DataFrame:
     """Every distinct wording around the term, with its ``phrases`` and the ``theme`` it belongs to."""
-    wordings, seen = materialize_measured(_wordings(decisions, term).withColumn("phrases", phrases_of("wording")), n=F.count("*"))
-    if seen["n"] < 2 or n_themes < 2:
+    wordings, seen = materialize_measured(
+        _wordings(decisions, term).withColumn("phrases", phrases_of("wording")),
+        n_wordings=F.count("*"),
+        n_passages=F.sum("n_passages"),
+    )
+    if seen["n_wordings"] < 2 or n_themes < 2:
         return wordings.withColumn("theme", F.lit(0))
     hashed = HashingTF(inputCol="phrases", outputCol="held", numFeatures=2**13, binary=True).transform(wordings)
     vectors = Normalizer(inputCol="held", outputCol="features").transform(hashed)
-    clusters = KMeans(k=n_themes, weightCol="n_passages", predictionCol="theme", seed=1).fit(vectors)
+    # k-means draws its first centres without regard to weight, so frequent wordings enter as several lighter rows.
+    n_rows = F.ceil(F.col("n_passages") * (_ROWS_PER_THEME * n_themes) / seen["n_passages"])
+    points = vectors.select(
+        "features", (F.col("n_passages") / n_rows).alias("weight"), F.explode(F.sequence(F.lit(1), n_rows))
+    )
+    clusters = KMeans(k=n_themes, weightCol="weight", predictionCol="theme", seed=1).fit(points)
     return materialize(clusters.transform(vectors).drop("held", "features"))
 
 
-def passage_themes(decisions: DataFrame, term: str = STUDIED_TERM, n_themes: int = 12, n_examples: int = 3) -> DataFrame:
+def passage_themes(
+    decisions: DataFrame, term: str = STUDIED_TERM, n_themes: int = 12, n_examples: int = 3
+) -> DataFrame:
     """The themes, numbered from the most frequent, each with its counts and its most typical different examples.
 
     An example's ``typicality`` is the mean cosine similarity of its phrases to those of all passages of the theme.
     """
     wordings = themed_wordings(decisions, term, n_themes)
     weights = wordings.select(
-        "theme", "wording", "n_passages", F.try_divide(F.lit(1), F.sqrt(F.size("phrases"))).alias("weight"), F.explode("phrases").alias("phrase")
+        "theme",
+        "wording",
+        "n_passages",
+        F.try_divide(F.lit(1), F.sqrt(F.size("phrases"))).alias("weight"),
+        F.explode("phrases").alias("phrase"),
     )
     centres = weights.groupBy("theme", "phrase").agg(F.sum(F.col("weight") * F.col("n_passages")).alias("centre"))
     closeness = lookup(weights, centres, ["theme", "phrase"], "inner").groupBy("wording").agg(
@@ -66,7 +84,11 @@ def passage_themes(decisions: DataFrame, term: str = STUDIED_TERM, n_themes: int
     examples = top_per_key(rated, ["theme"], [F.desc("closeness"), "wording"], n_examples, "example_no")
 
     # One row per theme, so at most n_themes.
-    themes = wordings.groupBy("theme").agg(*(F.sum(name).alias(name) for name in _COUNTS), F.min("wording").alias("least"))
+    themes = wordings.groupBy("theme").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), F.min("wording").alias("least")
+    )
     numbered = themes.withColumn("theme_no", F.row_number().over(Window.orderBy(F.desc("n_passages"), "least")))
     typicality = (F.col("closeness") / F.col("n_passages")).alias("typicality")
-    return examples.join(F.broadcast(numbered), "theme").select("theme_no", *_COUNTS, "example_no", "first.*", typicality)
+    return examples.join(F.broadcast(numbered), "theme").select(
+        "theme_no", *_COUNTS, "example_no", "first.*", typicality
+    )

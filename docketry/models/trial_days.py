@@ -7,16 +7,16 @@ logarithm. Its estimate is near the median of like cases, and unseen courts and
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.cells import category, claim_segment_no, to_days, to_money
+from docketry.functions.cells import to_days, to_money
 from docketry.functions.text import trim
 from docketry.models.common import Fitted, training_rows
 from docketry.plans.cases import latest_exports
-from docketry.sources.storage import materialize_measured
+from docketry.sources.storage import materialize
 
 # Rows exported from this day on are held out, so that the model is measured on cases later than those it learned from.
 HOLD_OUT_FROM = date(2026, 9, 10)
@@ -24,39 +24,46 @@ HOLD_OUT_FROM = date(2026, 9, 10)
 _CATEGORIES = ("cause", "court", "province", "outcome", "defendant_absent", "plaintiff_agent", "public_notice")
 
 
-def _traits() -> dict[str, Column]:
-    derived = {
+def _with_traits(cases: DataFrame) -> DataFrame:
+    """Add the ``traits`` that the model sees, such as "public_notice=是"."""
+    traits = {name: trim(name) for name in _CATEGORIES} | {
         "court_level": F.regexp_extract("court", "最高|高级|中级", 0),
         "procedure": F.regexp_extract("case_no", r"(\p{IsHan})[0-9]+号", 1),
-        "claim_segment": claim_segment_no(to_money(F.col("claim_amount"))).cast("string"),
+        "claim_size": F.floor(F.log10(to_money(F.col("claim_amount")))),
     }
-    return {f"trait_{name}": category(cell) for name, cell in ({name: trim(name) for name in _CATEGORIES} | derived).items()}
+    return cases.withColumn(
+        "traits", F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
+    )
+
+
+def _predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
+    if model is None:
+        return described.withColumn("predicted_days", F.lit(None).cast("double"))
+    return model.transform(described).withColumn(
+        "predicted_days", F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 1)
+    )
 
 
 def predict_trial_days(model: PipelineModel | None, cases: DataFrame) -> DataFrame:
     """Add ``predicted_days`` to rows of the case table; null without a model."""
-    if model is None:
-        return cases.withColumn("predicted_days", F.lit(None).cast("double"))
-    days = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 1)
-    return model.transform(cases.withColumns(_traits())).select(*cases.columns, days.alias("predicted_days"))
+    return _predict(model, _with_traits(cases)).select(*cases.columns, "predicted_days")
 
 
 def fit_trial_days(cases: DataFrame, hold_out_from: date = HOLD_OUT_FROM) -> Fitted:
     """Learn from the current rows that give their trial days, and estimate them for every file."""
-    label = F.col("label")
-    current = latest_exports(cases, *_CATEGORIES, "case_no", "claim_amount", to_days(F.col("trial_days")).alias("label"))
-    files, seen = materialize_measured(
-        current.withColumn("held_out", label.isNotNull() & (F.to_date("exported_at") >= hold_out_from)),
-        n_training=F.count_if(label.isNotNull() & ~F.col("held_out")),
+    label, columns = F.col("label"), ("source_file", "label", "held_out")
+    current = latest_exports(
+        cases, *_CATEGORIES, "case_no", "claim_amount", to_days(F.col("trial_days")).alias("label")
     )
-    model = None
-    if seen["n_training"]:
-        traits = _traits()
-        hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=2**15)
+    split = current.withColumn("held_out", label.isNotNull() & (F.to_date("exported_at") >= hold_out_from))
+    files = materialize(_with_traits(split).select(*columns, "traits"))
+    examples, model = training_rows(files).withColumn("log_days", F.log1p(label)), None
+    if n_examples := examples.count():
+        hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**15)
         # The penalty weighs as much as ten rows, which holds back the estimates of courts with few cases.
-        penalty = 10 / seen["n_training"]
-        regression = LinearRegression(labelCol="log_days", regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
-        examples = training_rows(files).withColumns(traits | {"log_days": F.log1p(label)})
-        model = Pipeline(stages=[hasher, regression]).fit(examples)
-    predictions = predict_trial_days(model, files).select("source_file", "label", "held_out", "predicted_days")
+        ridge = LinearRegression(
+            labelCol="log_days", regParam=10 / n_examples, standardization=False, maxIter=50, tol=1e-4
+        )
+        model = Pipeline(stages=[hasher, ridge]).fit(examples)
+    predictions = _predict(model, files).select(*columns, "predicted_days")
     return Fitted(model, predictions, {"mean_absolute_error": F.abs(F.col("predicted_days") - label)})

@@ -43,7 +43,9 @@ class TermFinder:
         others = [name for name in rows.columns if name != text]
         if self._few is not None:
             contained = F.filter(F.lit(self._few).cast("array<string>"), lambda term: F.col(text).contains(term))
-            hits = F.transform(contained, lambda term: F.struct(term.alias("term"), F.instr(text, term).alias("first_at")))
+            hits = F.transform(
+                contained, lambda term: F.struct(term.alias("term"), F.instr(text, term).alias("first_at"))
+            )
             return rows.select(*others, F.inline(hits))
 
         empty = F.array(F.left(text, F.lit(0)))

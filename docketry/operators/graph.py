@@ -1,9 +1,8 @@
 """Graph algorithms as repeated joins. Each pass is written to shared storage, so a lost executor repeats only that."""
 
-import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketry.operators.groups import lookup
@@ -33,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = lookup(edges, merged.withColumnRenamed("node", end), [end], "inner")
             edges = edges.drop(end).withColumnRenamed("component", end)
         between = edges.where(F.col("source") != F.col("target"))
-        undirected = between.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        undirected = between.select(
+            F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+        )
         edges, measured = materialize_measured(undirected.distinct(), n_edges=F.count("*"))
         if not measured["n_edges"]:
             break
@@ -41,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merged in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(merged, later, ["component"]).select("node", F.coalesce("final", "component").alias("component"))
+        labels = lookup(merged, later, ["component"]).select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
     return labels
 
 
@@ -92,59 +95,58 @@ def page_rank(
     are at most ``max_paths`` it squares M, which doubles the terms summed. Otherwise it adds a single term.
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    links, measured = materialize_measured(lookup(edges, degrees, ["source"], "inner"), n_links=F.count("*"))
+    links = materialize(lookup(edges, degrees, ["source"], "inner"))
+    # One table holds the links and, in rows without a source, the weight that is moving (``share``) or has settled at
+    # each target. Throughout, the series equals 1 + settled + (I + links + links² + ...)·moving.
+    moving = links.groupBy("target").agg(F.sum("share").alias("share"), F.lit(0.0).alias("settled"))
+    table, decay, is_link = _union(links, moving), damping, F.col("source").isNotNull()
+    sizes = _flow_sizes(table)
+    allowed_error = tolerance * sizes.weight
     if max_paths is None:
-        max_paths = max(2 * measured["n_links"], _AFFORDABLE_PATHS)
-
-    # Throughout, the series equals 1 + settled + (I + links + links² + ...)·moving.
-    state = links.groupBy(F.col("target").alias("node")).agg(F.lit(0.0).alias("settled"), F.sum("share").alias("moving"))
-    decay = damping
-    for pass_no in itertools.count():
-        state, measured = _pass_along(state, links)
-        if pass_no == 0:
-            allowed_error = tolerance * measured["moving"]
-        if not measured["n_paths"] or measured["arriving"] * decay / (1 - decay) <= allowed_error:
-            break
-        if measured["n_paths"] <= max_paths:
-            links, decay = materialize(_two_step_links(_live_links(state, links).drop("moving"))), decay**2
-            state = state.select("node", "settled", (F.col("moving") + F.col("arriving")).alias("moving"))
-        else:
-            settled = (F.col("settled") + F.col("moving")).alias("settled")
-            state = state.select("node", settled, F.col("arriving").alias("moving"))
+        max_paths = max(2 * sizes.n_links, _AFFORDABLE_PATHS)
 
-    received = state.select("node", (F.col("settled") + F.col("moving") + F.col("arriving")).alias("received"))
-    total = nodes.count() + measured["settled"] + measured["moving"] + measured["arriving"]
-    score = (1 + F.coalesce("received", F.lit(0.0))) / total
+    while sizes.moving_on > allowed_error * (1 - decay):
+        links, moving = table.where(is_link), table.where(~is_link)
+        if sizes.n_paths <= max_paths:
+            parts, decay = [moving, _one_link_further(table, links)], decay**2
+        else:
+            settled = moving.withColumns({"settled": F.col("settled") + F.col("share"), "share": F.lit(0.0)})
+            # A node that has run dry never receives weight again, so its links can go.
+            senders = moving.where(F.col("share") > 0).select(F.col("target").alias("source"))
+            parts = [settled, _one_link_further(moving, links), lookup(links, senders, ["source"], "left_semi")]
+        table = materialize(_union(*parts).groupBy("source", "target").agg(*_totals(share="share", settled="settled")))
+        sizes = _flow_sizes(table)
+
+    received = table.where(~is_link).withColumnRenamed("target", "node")
+    score = (1 + F.coalesce(F.col("settled") + F.col("share"), F.lit(0.0))) / (nodes.count() + sizes.weight)
     return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
 
 
-def _live_links(state: DataFrame, links: DataFrame) -> DataFrame:
-    """The links that still carry weight. A node that has run dry never receives any again."""
-    senders = state.where(F.col("moving") > 0).select(F.col("node").alias("source"), "moving")
-    return lookup(links, senders, ["source"], "inner")
+def _totals(**values: Column | str) -> list[Column]:
+    return [F.coalesce(F.sum(value), F.lit(0.0)).alias(name) for name, value in values.items()]
 
 
-def _pass_along(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict]:
-    """Add the weight ``arriving`` at each node over one link; also measure all weights and the two-step paths."""
-
-    def link_end(node: str, arriving, n_in: int):
-        columns = {"node": F.col(node), "arriving": arriving, "n_in": F.lit(n_in), "n_out": F.lit(1 - n_in)}
-        return F.struct(*(column.alias(name) for name, column in columns.items()))
-
-    def total(column):
-        return F.coalesce(F.sum(column), F.lit(0.0))
-
-    ends = F.array(link_end("target", F.col("moving") * F.col("share"), 1), link_end("source", F.lit(0.0), 0))
-    flows = _union(state, _live_links(state, links).select(F.inline(ends)))
-    weights = ("settled", "moving", "arriving")
-    summed = flows.groupBy("node").agg(*(total(name).alias(name) for name in (*weights, "n_in", "n_out")))
-    return materialize_measured(
-        summed, n_paths=total(F.col("n_in") * F.col("n_out")), **{name: total(name) for name in weights}
+def _flow_sizes(table: DataFrame) -> Row:
+    """The numbers of links and two-step paths, the weight so far, and the weight that one more step would add."""
+    ends = table.select("*", F.posexplode(F.array("source", "target")).alias("end", "node"))
+    leaves, is_link = F.col("end") == 0, F.col("source").isNotNull()
+    at_node = _totals(
+        n_out=F.when(is_link & leaves, 1.0),
+        n_in=F.when(is_link & ~leaves, 1.0),
+        passed_on=F.when(is_link & leaves, F.col("share")),
+        moving=F.when(~is_link & ~leaves, F.col("share")),
+        settled=F.when(~leaves, F.col("settled")),
+    )
+    overall = _totals(
+        n_links="n_out",
+        n_paths=F.col("n_in") * F.col("n_out"),
+        weight=F.col("settled") + F.col("moving"),
+        moving_on=F.col("moving") * F.col("passed_on"),
     )
+    return ends.groupBy("node").agg(*at_node).agg(*overall).collect()[0]
 
 
-def _two_step_links(links: DataFrame) -> DataFrame:
-    first = links.select("source", F.col("target").alias("via"), "share")
-    second = links.select(F.col("source").alias("via"), "target", F.col("share").alias("onward"))
-    paths = first.join(second, "via")
-    return paths.groupBy("source", "target").agg(F.sum(F.col("share") * F.col("onward")).alias("share"))
+def _one_link_further(paths: DataFrame, links: DataFrame) -> DataFrame:
+    onward = links.select(F.col("source").alias("via"), "target", F.col("share").alias("onward"))
+    joined = paths.withColumnRenamed("target", "via").join(onward, "via")
+    return joined.select("source", "target", (F.col("share") * F.col("onward")).alias("share"))

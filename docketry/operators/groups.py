@@ -5,12 +5,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
 _TOP_K_SALTS = 256
 
 
+def hash_first(*keys: Column | str) -> list:
+    """The keys, led by their hash, for groupings that Spark carries out by sorting.
+
+    Sorting compares eight leading bytes in place and fetches the rows only on a tie. Case numbers, file names and
+    addresses nearly all begin alike; their hashes do not.
+    """
+    return [F.xxhash64(*keys).alias(KEY_HASH), *keys]
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+    chosen = rows.groupBy(*hash_first(*keys)).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(rows.columns)
 
 
@@ -32,7 +43,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
 
     def keep_first(candidates: DataFrame, *partition: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(*hash_first(*partition)).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= k)
 
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
@@ -46,9 +57,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle, which a
     table just grouped by the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn(KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

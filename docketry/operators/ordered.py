@@ -13,8 +13,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from docketry.operators.groups import KEY_HASH
 from docketry.session import limit
-from docketry.sources.storage import materialize, materialize_measured
+from docketry.sources.storage import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
 
@@ -64,11 +65,32 @@ def following(value: Column) -> Measure:
 
 def _large_group_hashes(rows: DataFrame, keys: Sequence[str], max_rows: int) -> list[int]:
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(F.struct(*keys)).alias("hash")).count()
     largest = sizes.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count")).limit(_MAX_SLICED_GROUPS)
     return [group.hash for group in largest.collect()]
 
 
+def _split_by_size(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of the small groups and those of the large ones; None where there are known to be none."""
+    max_rows = limit(rows.sparkSession, "spark.docketry.maxGroupRows")
+    if sized_by is None:
+        rows = sized_by = materialize(rows)
+        if rows.count() <= max_rows:
+            return rows, None
+    if not keys:
+        return None, rows
+    if hashes := _large_group_hashes(sized_by, keys, max_rows):
+        is_large = F.col(KEY_HASH).isin(hashes)
+        return rows.where(~is_large), rows.where(is_large)
+    return rows, None
+
+
+def _whole_group(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(KEY_HASH, _GROUP).orderBy(*order)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, each with an order in which no two rows tie."""
@@ -78,36 +100,37 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None) -> Self:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sized_by: DataFrame | None = None,
+        drop_copies: bool = False,
+    ) -> Self:
         """Group the rows by ``keys``, or all together without any, in ascending ``order``.
 
         ``sized_by`` is a table that is cheap to scan and has at least as many rows per key. Without one, the rows
-        are materialized so that sizing the groups does not compute them twice.
+        are materialized so that sizing the groups does not compute them twice. With ``drop_copies``, rows that tie
+        in the order are copies and count once; for small groups that costs no shuffle of its own.
         """
-        max_rows = limit(rows.sparkSession, "spark.docketry.maxGroupRows")
-        rows = rows.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0))
-        if sized_by is None:
-            rows, measured = materialize_measured(rows, n_rows=F.count("*"))
-            if measured["n_rows"] <= max_rows:
-                return cls(order, rows, None)
-            sized_by = rows
-
-        whole = None
-        if keys:
-            hashes = _large_group_hashes(sized_by, keys, max_rows)
-            if not hashes:
-                return cls(order, rows, None)
-            is_large = F.xxhash64(*keys).isin(hashes)
-            whole, rows = rows.where(~is_large), rows.where(is_large)
+        rows = rows.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0)).withColumn(KEY_HASH, F.xxhash64(_GROUP))
+        whole, large = _split_by_size(rows, keys, sized_by)
+        if whole is not None and drop_copies:
+            place = F.struct(*order)
+            is_copy = place.eqNullSafe(F.lag(place).over(_whole_group(order)))
+            whole = whole.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        if large is None:
+            return cls(order, whole, None)
+        ranges = (large.distinct() if drop_copies else large).repartitionByRange(KEY_HASH, *order)
         # Range bounds come from a sample, so the slices are written down before anything refers to them twice.
-        ranges = rows.repartitionByRange(_GROUP, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(order, whole, materialize(ranges))
+        return cls(order, whole, materialize(ranges.withColumn(_SLICE, F.spark_partition_id())))
 
     def measure(self, **measures: Measure) -> Self:
         """Add one column for each of the measures."""
 
         def measure_whole(rows: DataFrame) -> DataFrame:
-            window = Window.partitionBy(_GROUP).orderBy(*self.order)
+            window = _whole_group(self.order)
             return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
         def measure_sliced(rows: DataFrame) -> DataFrame:
@@ -119,7 +142,9 @@ class OrderedGroups:
             carried = F.struct(*(m.over(F.col(name), across).alias(name) for name, m in measures.items()))
             # At most one row per shuffle partition plus one per sliced group.
             carries = F.broadcast(summaries.select(_GROUP, _SLICE, carried.alias("_carried")))
-            columns = {name: m.combine(m.over(m.value, within), F.col("_carried")[name]) for name, m in measures.items()}
+            columns = {
+                name: m.combine(m.over(m.value, within), F.col("_carried")[name]) for name, m in measures.items()
+            }
             return rows.join(carries, [_GROUP, _SLICE]).withColumns(columns).drop("_carried")
 
         return self._map(measure_whole, measure_sliced)
@@ -130,7 +155,7 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """All rows with the measures added so far."""
-        parts = [part.drop(_GROUP, _SLICE) for part in (self.whole, self.sliced) if part is not None]
+        parts = [part.drop(KEY_HASH, _GROUP, _SLICE) for part in (self.whole, self.sliced) if part is not None]
         return reduce(DataFrame.unionByName, parts)
 
     def _map(self, on_whole: Callable, on_sliced: Callable) -> Self:
@@ -141,9 +166,7 @@ class OrderedGroups:
         )
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Number each group's rows from 1, without gaps. The arguments are those of ``OrderedGroups.of``."""
-    counted = OrderedGroups.of(rows, keys, order, sized_by).measure(**{name: sum_before(F.lit(1))}).rows()
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, **options) -> DataFrame:
+    """Number each group's rows from 1, without gaps. The options are those of ``OrderedGroups.of``."""
+    counted = OrderedGroups.of(rows, keys, order, **options).measure(**{name: sum_before(F.lit(1))}).rows()
     return counted.withColumn(name, F.col(name) + 1)

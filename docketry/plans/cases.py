@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import comparable_case_number
-from docketry.functions.cells import category, present, to_money, to_number, win_score
+from docketry.functions.cells import category, is_missing, present, to_money, to_number, win_score
 from docketry.functions.text import first_rule, or_blank, trim
 from docketry.operators.dictionary import best_entries
-from docketry.operators.groups import last_per_key, lookup
+from docketry.operators.groups import KEY_HASH, first_per_key, hash_first, last_per_key, lookup
 from docketry.operators.ordered import OrderedGroups, following, group_sum, previous, sum_before
 from docketry.plans.exporting import clean_cells, parse_failed
 from docketry.schema import FIELDS, LAWYER, LAY_AGENT, LOST, NO, NO_AGENT, PARTLY_WON, UNDETERMINED, WON, YES
@@ -59,23 +59,24 @@ def latest_parses(preview: DataFrame, columns: Sequence[str] = CELLS) -> DataFra
 
 
 def current_cases(cases: DataFrame) -> DataFrame:
-    """The newest row of each case, over all files and spellings of its number. A row without one stands for its file."""
+    """The newest row of each case, over all files and spellings of its number, or else of each file."""
     key = F.coalesce(comparable_case_number(F.col("case_no")), F.concat(F.lit("file:"), "source_file"))
     rows = cases.select(key.alias("case_key"), *FIELDS, "source_file", "doc_title", "exported_at")
-    per_file = last_per_key(rows, ["case_key", "source_file"], ["exported_at"])
     age = F.expr("TIMESTAMP_NTZ'1970-01-01'") - F.col("exported_at")
     newest = F.min_by(F.struct(*rows.columns[1:]), F.struct(age, "source_file"))
-    per_case = per_file.groupBy("case_key").agg(newest.alias("row"), F.count("*").alias("n_files"))
-    return per_case.select("case_key", "row.*", "n_files")
+    # Counted apart, so that only the names take the second shuffle that a distinct count needs.
+    by_case = rows.groupBy(*hash_first("case_key"))
+    files = by_case.agg(F.count_distinct("source_file").alias("n_files"))
+    return by_case.agg(newest.alias("row")).join(files, [KEY_HASH, "case_key"]).select("case_key", "row.*", "n_files")
 
 
 def history(cases: DataFrame) -> DataFrame:
     """One row per stretch of a file's exports in which its 13 fields stayed the same, with the time it was valid."""
     fields, one = F.col("fields"), F.lit(1)
-    cells = cases.select("source_file", "exported_at", *(or_blank(name).alias(name) for name in FIELDS)).distinct()
-    exports = cells.select("source_file", "exported_at", F.struct(*FIELDS).alias("fields"))
+    cells = F.struct(*(or_blank(name).alias(name) for name in FIELDS))
+    exports = cases.select("source_file", "exported_at", cells.alias("fields"))
     versions = (
-        OrderedGroups.of(exports, ["source_file"], ["exported_at"], sized_by=cases)
+        OrderedGroups.of(exports, ["source_file"], ["exported_at"], sized_by=cases, drop_copies=True)
         .measure(fields_before=previous(fields), exports_before=sum_before(one), all_exports=group_sum(one))
         .where(~fields.eqNullSafe(F.col("fields_before")))
         .measure(versions_before=sum_before(one), next=following(F.struct("exported_at", "exports_before")))
@@ -96,7 +97,9 @@ def merge_changes(stored: DataFrame, preview: DataFrame) -> DataFrame:
     incoming = latest_parses(preview).withColumnRenamed("parsed_at", "as_of")
     known = stored.select("source_file", F.col("as_of").alias("stored_as_of"))
     rules = [(F.col("stored_as_of").isNull(), "inserted"), (F.col("as_of") > F.col("stored_as_of"), "updated")]
-    judged = incoming.join(known, "source_file", "left").select(*incoming.columns, first_rule(rules).alias("merge_action"))
+    judged = incoming.join(known, "source_file", "left").select(
+        *incoming.columns, first_rule(rules).alias("merge_action")
+    )
     return judged.where(F.col("merge_action").isNotNull())
 
 
@@ -114,7 +117,7 @@ def reparse_diff(cases: DataFrame, preview: DataFrame) -> DataFrame:
     """Per field, in how many stored files a parser run would leave, fill, empty or change the cell."""
 
     def changes(field: str) -> dict[str, Column]:
-        old, new = F.col(f"old.{field}"), F.col(f"new.{field}")
+        old, new = F.col(field), F.col("new")[field]
         differs = old != new
         return {
             "n_same": ~differs,
@@ -123,8 +126,8 @@ def reparse_diff(cases: DataFrame, preview: DataFrame) -> DataFrame:
             "n_changed": differs & (old != "") & (new != ""),
         }
 
-    stored = clean_cells(latest_exports(cases, *FIELDS), FIELDS)
-    pairs = stored.alias("old").join(latest_parses(preview, FIELDS).alias("new"), "source_file")
+    parsed = latest_parses(preview, FIELDS).select("source_file", F.struct(*FIELDS).alias("new"))
+    pairs = clean_cells(latest_exports(cases, *FIELDS).join(parsed, "source_file"), FIELDS)
     return pairs.agg(_counts_per_field(changes).alias("fields")).select(F.inline("fields"))
 
 
@@ -132,7 +135,7 @@ def completeness(cases: DataFrame) -> DataFrame:
     """Per export day and field, how many cells stayed missing or undetermined, and the share that is known."""
 
     def gaps(field: str) -> dict[str, Column]:
-        return {"n_missing": present(F.col(field)).isNull(), "n_undetermined": F.col(field) == UNDETERMINED}
+        return {"n_missing": is_missing(F.col(field)), "n_undetermined": F.col(field) == UNDETERMINED}
 
     cells = cases.select(F.to_date("exported_at").alias("export_date"), *(trim(name).alias(name) for name in FIELDS))
     days = cells.groupBy("export_date").agg(F.count("*").alias("n_rows"), _counts_per_field(gaps).alias("fields"))
@@ -145,15 +148,20 @@ def completeness(cases: DataFrame) -> DataFrame:
 def with_failing_fields(cases: DataFrame, provinces: DataFrame) -> DataFrame:
     """The distinct rows, each with the ``failing_fields`` whose cells the parser cannot have produced."""
     checked = (*VALID_PATTERNS, *VALID_LABELS, "province")
-    rows = cases.distinct().withColumns({f"_{name}": trim(name) for name in checked})
-    rows = lookup(rows, provinces.select(F.col("province").alias("_province"), F.lit(True).alias("_known")).distinct(), ["_province"])
+    once = first_per_key(cases, ["source_file", "exported_at"], ["exported_at"])
+    rows = once.withColumns({f"_{name}": trim(name) for name in checked})
+    rows = lookup(
+        rows,
+        provinces.select(F.col("province").alias("_province"), F.lit(True).alias("_known")).distinct(),
+        ["_province"],
+    )
     valid = (
         {name: F.col(f"_{name}").rlike(rf"\A(?:{pattern})\z") for name, pattern in VALID_PATTERNS.items()}
         | {name: F.col(f"_{name}").isin(*labels) for name, labels in VALID_LABELS.items()}
         | {"province": F.col("_known").isNotNull()}
     )
-    failing = (F.when(present(F.col(f"_{name}")).isNotNull() & ~valid[name], name) for name in FIELDS if name in valid)
-    return rows.select(*cases.columns, F.array_compact(F.array(*failing)).alias("failing_fields"))
+    names = (F.when(is_missing(F.col(f"_{name}")) | valid[name], "").otherwise(name) for name in checked)
+    return rows.select(*cases.columns, F.array_remove(F.array(*names), "").alias("failing_fields"))
 
 
 def failing_cells(quarantined: DataFrame) -> DataFrame:
@@ -165,7 +173,7 @@ def failing_cells(quarantined: DataFrame) -> DataFrame:
 
 def province_repairs(cases: DataFrame, places: DataFrame) -> DataFrame:
     """For each court whose rows lack a province, the best-ranked place in its name and the province it lies in."""
-    lacking = cases.where(present(trim("province")).isNull()).groupBy(present(trim("court")).alias("court"))
+    lacking = cases.where(is_missing(trim("province"))).groupBy(present(trim("court")).alias("court"))
     courts = materialize(lacking.agg(F.count("*").alias("n_rows")).where(F.col("court").isNotNull()))
     found = best_entries(courts, "court", places.withColumnRenamed("place", "term"))
     return courts.join(found, "court", "left").select("court", F.col("term").alias("place"), "province", "n_rows")

@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.functions import rules
 from docketry.functions.case_numbers import (
     appealed_case_number,
     distinct_case_numbers,
     first_case_number,
     with_wide_brackets,
 )
-from docketry.functions.text import non_blank
+from docketry.functions.cells import win_score
+from docketry.functions.text import non_blank, trim
 from docketry.operators.graph import follow_to_roots, page_rank
 from docketry.operators.groups import computed_once, lookup, top_per_key
+from docketry.schema import BLANK_CATEGORY
 from docketry.sources.storage import materialize
 
 
-def appeal_chains(decisions: DataFrame) -> DataFrame:
-    """Each decision's ``parent_id``, the one it appeals against, and the ``root_id`` and ``depth`` of that chain.
+def appealed_decisions(decisions: DataFrame) -> DataFrame:
+    """Each decision's ``parent_id``: the one it appeals against, or null.
 
-    Of several decisions with the appealed number, the parent is the one with the least id other than its own. Root
-    and depth are null if the chain runs into a circle.
+    Of several decisions with the appealed number, that is the one with the least id other than its own.
     """
     body = F.col("body")
     numbers = materialize(
@@ -34,14 +36,40 @@ def appeal_chains(decisions: DataFrame) -> DataFrame:
         F.min("doc_id").alias("least"), F.max("doc_id").alias("second")
     )
     parent = F.coalesce(F.nullif("least", "doc_id"), F.nullif("second", "doc_id"))
-    nodes = lookup(numbers, holders, ["appealed"]).select(F.col("doc_id").alias("node"), parent.alias("parent"))
+    return lookup(numbers, holders, ["appealed"]).select("doc_id", parent.alias("parent_id"))
+
+
+def appeal_chains(decisions: DataFrame) -> DataFrame:
+    """Each decision's ``parent_id``, and the ``root_id`` and ``depth`` of that chain, null if it runs into a circle."""
+    nodes = appealed_decisions(decisions).toDF("node", "parent")
     return follow_to_roots(nodes).toDF("doc_id", "parent_id", "root_id", "depth")
 
 
+def appeal_rates(decisions: DataFrame) -> DataFrame:
+    """Per court, how many of its decisions were appealed, and in how many of those an appeal ended differently.
+
+    Outcomes are compared only where the rules settle both.
+    """
+    court = F.coalesce(non_blank(trim("court")), F.lit(BLANK_CATEGORY)).alias("court")
+    rulings = materialize(decisions.select("doc_id", court, win_score(rules.outcome(F.col("body"))).alias("score")))
+    appeals = appealed_decisions(decisions).dropna().join(rulings, "doc_id").groupBy(F.col("parent_id").alias("doc_id"))
+    ended = appeals.agg(F.count("*").alias("n_appeals"), F.min("score").alias("worst"), F.max("score").alias("best"))
+    changed = (F.col("worst") != F.col("score")) | (F.col("best") != F.col("score"))
+    courts = rulings.join(ended, "doc_id", "left").groupBy("court").agg(
+        F.count("*").alias("n_decisions"),
+        F.count("n_appeals").alias("n_appealed"),
+        F.count(changed).alias("n_compared"),
+        F.count_if(changed).alias("n_changed"),
+    )
+    return courts.withColumn("changed_share", F.try_divide("n_changed", "n_compared"))
+
+
 def citation_rank(decisions: DataFrame) -> DataFrame:
     """Every case number's PageRank ``score`` and how many cases cite it. A text's first number cites its others."""
     numbers = computed_once(decisions.select(distinct_case_numbers(F.col("body")).alias("numbers")))
-    mentions = materialize(numbers.select(F.get("numbers", 0).alias("source"), F.explode("numbers").alias("target")).distinct())
+    mentions = materialize(
+        numbers.select(F.get("numbers", 0).alias("source"), F.explode("numbers").alias("target")).distinct()
+    )
     cites = F.col("source") != F.col("target")
     cases = mentions.groupBy(F.col("target").alias("node")).agg(F.count_if(cites).alias("n_citing"))
     return page_rank(cases, mentions.where(cites)).withColumnRenamed("node", "case_no")

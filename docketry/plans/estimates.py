@@ -28,11 +28,13 @@ def rate_quantiles(cases: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def daily_sketches(cases: DataFrame) -> DataFrame:
     """Per export day, its number of rows and a HyperLogLog ``sketch`` of its case numbers."""
     sketch = F.hll_sketch_agg(comparable_case_number(F.col("case_no")), SKETCH_BITS)
-    return cases.groupBy(F.to_date("exported_at").alias("export_date")).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+    return cases.groupBy(F.to_date("exported_at").alias("export_date")).agg(
+        F.count("*").alias("n_rows"), sketch.alias("sketch")
+    )
 
 
 def collection_growth(sketches: DataFrame) -> DataFrame:
-    """From ``daily_sketches``, the distinct cases of each day and of all days so far. The window spans a row per day."""
+    """From ``daily_sketches``, the distinct cases of each day and of all days so far, in a window over days."""
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("export_date"))
     return sketches.select(
         "export_date",

@@ -1,16 +1,20 @@
 """From the parser's preview to the rows of the case table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.cells import clean_cell
 from docketry.functions.csv_text import csv_cells, csv_records, unquote
-from docketry.functions.text import or_blank
+from docketry.functions.text import or_blank, trim
+from docketry.operators.groups import computed_once
 from docketry.schema import FIELDS
 
+# Whole cells that only spell out a null: those that the export blanks before trimming, and those it blanks after.
+BLANKED_AS_WRITTEN = ("nan", "NaN", "None")
+BLANKED_WHEN_TRIMMED = ("nan", "NaT")
+
 EXPORT_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
@@ -23,21 +27,25 @@ def scan_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     records = F.col("_records")
     split = files.select(*others, csv_records(F.col("content")).alias("_records"))
     with_header = split.withColumn("_header", F.transform(csv_cells(F.get(records, 0)), unquote))
-    places = F.array(*(F.array_position("_header", header).cast("int") - 1 for header in headers.values()))
-    body = F.slice(records, 2, F.greatest(F.size(records), F.lit(0)))
+    places = F.transform(F.lit(list(headers.values())), lambda header: F.array_position("_header", header).cast("int"))
+    body = F.slice(records, 2, F.size(records))
     rows = with_header.withColumn("_places", places).select(*others, "_places", F.explode(body).alias("_record"))
+    cells = computed_once(
+        rows.select(*others, "_places", F.transform(csv_cells(F.col("_record")), unquote).alias("_cells"))
+    )
+    picked = F.transform("_places", lambda place: F.when(place > 0, or_blank(F.get("_cells", place - 1))))
+    columns = (F.col("_picked")[number].alias(name) for number, name in enumerate(headers))
+    return cells.withColumn("_picked", picked).select(*others, *columns)
 
-    def cell(number: int) -> Column:
-        place = F.col("_places")[number]
-        return F.when(place >= 0, or_blank(unquote(F.get("_cells", place))))
 
-    cells = rows.withColumn("_cells", csv_cells(F.col("_record")))
-    return cells.select(*others, *(cell(number).alias(name) for number, name in enumerate(headers)))
+def clean_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Make the columns' cells what the export writes: trimmed, never null, and blank where they spelled out a null."""
 
+    def blanked(name: str, spellings: Sequence[str]) -> Column:
+        return F.when(~F.col(name).isin(*spellings), F.col(name)).otherwise("")
 
-def clean_cells(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Clean the cells of the given columns as the export does."""
-    return rows.withColumns({name: clean_cell(F.col(name)) for name in columns})
+    trimmed = rows.withColumns({name: trim(blanked(name, BLANKED_AS_WRITTEN)) for name in columns})
+    return trimmed.withColumns({name: blanked(name, BLANKED_WHEN_TRIMMED) for name in columns})
 
 
 def clean_preview(preview: DataFrame, keep_snippet: bool = False, keep_file_names: bool = False) -> DataFrame:

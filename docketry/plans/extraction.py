@@ -24,21 +24,28 @@ def with_amounts(decisions: DataFrame) -> DataFrame:
     """Add the sums claimed and awarded, and their quotient with two decimals as ``rate_text`` and ``support_rate``."""
     body = F.col("body")
     return (
-        decisions.withColumns({"claim_amount": rules.claim_amount(body), "judgment_amount": rules.judgment_amount(body)})
+        decisions.withColumns(
+            {"claim_amount": rules.claim_amount(body), "judgment_amount": rules.judgment_amount(body)}
+        )
         .withColumn("rate_text", rate_text(F.col("judgment_amount"), F.col("claim_amount")))
         .withColumn("support_rate", non_blank("rate_text").try_cast("double"))
     )
 
 
+def with_term_verdict(decisions: DataFrame, term: str = STUDIED_TERM) -> DataFrame:
+    """Add the ``passage`` around the term's first mention, and ``term_efficacy``: whether it upholds the term."""
+    passages = decisions.withColumn("passage", rules.term_passage(F.col("body"), term))
+    return passages.withColumn("term_efficacy", rules.term_efficacy(F.col("passage")))
+
+
 def with_rule_fields(decisions: DataFrame, term: str = STUDIED_TERM) -> DataFrame:
     """Add, typed, the nine fields that come from the text alone."""
     body = F.col("body")
-    return with_amounts(decisions).withColumns(
+    return with_term_verdict(with_amounts(decisions), term).withColumns(
         {
             "outcome": rules.outcome(body),
             "trial_days": rules.trial_days(body),
             "defendant_absent": rules.defendant_absent(body),
-            "term_efficacy": rules.term_efficacy(rules.term_passage(body, term)),
             "plaintiff_agent": rules.plaintiff_agent(body),
             "public_notice": rules.public_notice(body),
         }

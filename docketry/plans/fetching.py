@@ -34,8 +34,8 @@ def response_verdict(n_chars: Column) -> Column:
 
 def response_quality(responses: DataFrame) -> DataFrame:
     """Each response's length and verdict, and which try at its address it was within its list."""
-    measured = responses.select(*_ADDRESS, *_TRY_ORDER, F.length("html").alias("n_chars")).distinct()
-    return number_rows(measured, _ADDRESS, _TRY_ORDER, "try_no", sized_by=responses).select(
+    measured = responses.select(*_ADDRESS, *_TRY_ORDER, F.length("html").alias("n_chars"))
+    return number_rows(measured, _ADDRESS, _TRY_ORDER, "try_no", sized_by=responses, drop_copies=True).select(
         "response_id", F.col("try_no").cast("int"), "n_chars", response_verdict(F.col("n_chars")).alias("verdict")
     )
 
@@ -126,7 +126,9 @@ def failure_bursts(failures: DataFrame) -> DataFrame:
     since_year_one = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'0001-01-01'"), tried_at)
     slotted = failures.withColumn("slot", F.floor(since_year_one / BURST_GAP_SECONDS))
     in_time = Window.partitionBy("list_id").orderBy("slot")
-    follows_pause = F.min(tried_at) - F.lag(F.max(tried_at)).over(in_time) > F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS))
+    follows_pause = F.min(tried_at) - F.lag(F.max(tried_at)).over(in_time) > F.make_dt_interval(
+        secs=F.lit(BURST_GAP_SECONDS)
+    )
     slots = slotted.groupBy("list_id", "slot").agg(follows_pause.alias("follows_pause"))
     numbered = slots.select("list_id", "slot", F.count_if("follows_pause").over(in_time).alias("burst_no"))
     bursts = lookup(slotted, numbered, ["list_id", "slot"], "inner").groupBy("list_id", "burst_no").agg(

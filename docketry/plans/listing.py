@@ -53,7 +53,9 @@ def keyed_entries(listing: DataFrame, site: str = SITE) -> DataFrame:
     key = case_key()
     # The leading space keeps this apart from all case keys, which are trimmed.
     all_fields = F.concat(F.lit(" "), F.to_json(F.array(*LIST_FIELDS)))
-    return with_list_fields(listing, site).select(*PLACE, *LIST_FIELDS, F.coalesce(non_blank(key), all_fields).alias("dedupe_key"))
+    return with_list_fields(listing, site).select(
+        *PLACE, *LIST_FIELDS, F.coalesce(non_blank(key), all_fields).alias("dedupe_key")
+    )
 
 
 def within_page_limit(listing: DataFrame, crawls: DataFrame | None = None, max_pages: int | None = None) -> DataFrame:
@@ -70,14 +72,18 @@ def within_page_limit(listing: DataFrame, crawls: DataFrame | None = None, max_p
 
 
 def _first_sightings(listing: DataFrame, site: str) -> DataFrame:
-    return first_per_key(keyed_entries(listing, site), ["crawl_id", "dedupe_key"], ["page_no", "pos"]).drop("dedupe_key")
+    return first_per_key(
+        keyed_entries(listing, site), ["crawl_id", "dedupe_key"], ["page_no", "pos"]
+    ).drop("dedupe_key")
 
 
 def consolidate(listing: DataFrame, site: str = SITE) -> DataFrame:
     """Each crawl's first row per case, numbered by ``list_index`` in page order, with the list's ``n_entries``."""
     lists = OrderedGroups.of(_first_sightings(listing, site), ["crawl_id"], ["page_no", "pos"], sized_by=listing)
     counted = lists.measure(n_before=sum_before(F.lit(1)), n_entries=group_sum(F.lit(1))).rows()
-    return counted.select("crawl_id", (F.col("n_before") + 1).alias("list_index"), "page_no", "pos", *LIST_FIELDS, "n_entries")
+    return counted.select(
+        "crawl_id", (F.col("n_before") + 1).alias("list_index"), "page_no", "pos", *LIST_FIELDS, "n_entries"
+    )
 
 
 def preview(listing: DataFrame, length: int = 50, site: str = SITE) -> DataFrame:
@@ -165,4 +171,6 @@ def identity_groups(listing: DataFrame) -> DataFrame:
     pairs = rows.select(F.coalesce("number", "token").alias("source"), F.coalesce("token", "number").alias("target"))
     members = materialize(connected_components(materialize(pairs.dropna().distinct())))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["component"], "inner").select(F.col("node").alias("identifier"), "group_id", "group_size")
+    return lookup(members, groups, ["component"], "inner").select(
+        F.col("node").alias("identifier"), "group_id", "group_size"
+    )

@@ -59,7 +59,9 @@ def top_counts(counts: DataFrame, dimension: str, limit: int = 10) -> DataFrame:
     order = (F.desc("n_cases"), dimension)
     top = counts.select(dimension, "n_cases").orderBy(*order).limit(limit)
     ranked = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("n_cases"), dimension, "n_cases"))).alias("top"))
-    return ranked.select(F.posexplode("top")).select(f"col.{dimension}", "col.n_cases", (F.col("pos") + 1).alias("rank_no"))
+    return ranked.select(F.posexplode("top")).select(
+        f"col.{dimension}", "col.n_cases", (F.col("pos") + 1).alias("rank_no")
+    )
 
 
 def ranked_counts(counts: DataFrame, dimension: str) -> DataFrame:
@@ -135,7 +137,9 @@ def histogram(counts: DataFrame, dimension: str) -> DataFrame:
         n_values=F.coalesce(F.sum(F.when(value.isNotNull(), F.col("n_cases"))), F.lit(0)),
     )
     if extent["n_values"] < 2:
-        return counts.sparkSession.createDataFrame([], "bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE, n_cases BIGINT")
+        return counts.sparkSession.createDataFrame(
+            [], "bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE, n_cases BIGINT"
+        )
 
     n_bins = min(HISTOGRAM_BINS, extent["n_values"])
     edges = _bin_edges(extent["least"], extent["greatest"], n_bins)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import rules
-from docketry.functions.amounts import amount_after_keyword
+from docketry.functions.amounts import amount_after_keyword, keyword_before_amount
 from docketry.functions.cells import WIN_SCORES, category, to_money, to_number
 from docketry.functions.text import HAN, character_grams, trim
 from docketry.operators.groups import computed_once, last_per_key, lookup, top_per_key
 from docketry.plans.cases import latest_exports
 from docketry.plans.exporting import parse_failed
-from docketry.schema import LOST, UNDETERMINED
+from docketry.schema import BLANK_CATEGORY, LOST, UNDETERMINED
 from docketry.sources.storage import materialize
 
 # Two sums are the same if they differ by less than half a fen.
@@ -44,7 +44,9 @@ def stratified_sample(cases: DataFrame, per_stratum: int = 5) -> DataFrame:
     Files are drawn by the hash of their name, so every run draws the same ones.
     """
     stratum = ["province", "outcome"]
-    files = materialize(latest_exports(cases, *(category(F.col(name)).alias(name) for name in stratum)).drop("exported_at"))
+    files = materialize(
+        latest_exports(cases, *(category(F.col(name)).alias(name) for name in stratum)).drop("exported_at")
+    )
     weights = files.groupBy(*stratum).agg((F.count("*") / F.least(F.count("*"), F.lit(per_stratum))).alias("weight"))
     drawn = top_per_key(files.withColumn("lot", F.sha2("source_file", 256)), stratum, ["lot"], per_stratum, "draw_no")
     return drawn.join(weights, stratum).select("source_file", *stratum, "draw_no", "weight")
@@ -65,6 +67,23 @@ def rule_confusion(decisions: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def claim_rule_accuracy(decisions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each claim keyword, how often the sum it led to was the one noted by hand, and how often less or more.
+
+    Decisions in which the rule found no sum stand under the blank category.
+    """
+    body, excess = F.col("body"), F.col("found") - F.col("label")
+    keyword = F.coalesce(keyword_before_amount(body, rules.CLAIM_WINDOWS), F.lit(BLANK_CATEGORY))
+    ruled = decisions.select("doc_id", keyword.alias("keyword"), rules.claim_amount(body).alias("found"))
+    counts = ruled.join(latest_labels(reviews, "claim_amount"), "doc_id").groupBy("keyword").agg(
+        F.count("*").alias("n_decisions"),
+        F.count_if(F.abs(excess) < SAME_AMOUNT).alias("n_right"),
+        F.count_if(excess <= -SAME_AMOUNT).alias("n_too_low"),
+        F.count_if(excess >= SAME_AMOUNT).alias("n_too_high"),
+    )
+    return counts.withColumn("accuracy", F.col("n_right") / F.col("n_decisions"))
+
+
 def claim_unit_audit(decisions: DataFrame) -> DataFrame:
     """The decisions whose claimed sum would come out differently if the rule read sums in units of ten thousand."""
     body, by_rule, with_unit = F.col("body"), F.col("rule_amount"), F.col("unit_amount")
@@ -73,7 +92,9 @@ def claim_unit_audit(decisions: DataFrame) -> DataFrame:
         rules.claim_amount(body).alias("rule_amount"),
         amount_after_keyword(body, rules.CLAIM_WINDOWS, with_unit=True).alias("unit_amount"),
     )
-    return computed_once(amounts).where(with_unit.isNotNull() & (by_rule.isNull() | (F.abs(with_unit - by_rule) >= SAME_AMOUNT)))
+    return computed_once(amounts).where(
+        with_unit.isNotNull() & (by_rule.isNull() | (F.abs(with_unit - by_rule) >= SAME_AMOUNT))
+    )
 
 
 def phrase_candidates(
@@ -82,8 +103,13 @@ def phrase_candidates(
     """Phrases that go with one outcome in labelled decisions which the rules leave undetermined."""
     undetermined = decisions.select("doc_id", "body").where(rules.outcome(F.col("body")) == UNDETERMINED)
     labelled = undetermined.join(latest_labels(reviews, "outcome"), "doc_id")
-    phrases = labelled.select("label", F.explode(F.array_distinct(character_grams("body", length, HAN))).alias("phrase"))
-    votes = (F.struct(F.count_if(F.col("label") == name).alias("n_agree"), F.lit(name).alias("outcome")) for name in WIN_SCORES)
+    phrases = labelled.select(
+        "label", F.explode(F.array_distinct(character_grams("body", length, HAN))).alias("phrase")
+    )
+    votes = (
+        F.struct(F.count_if(F.col("label") == name).alias("n_agree"), F.lit(name).alias("outcome"))
+        for name in WIN_SCORES
+    )
     counted = phrases.groupBy("phrase").agg(F.count("*").alias("n_decisions"), F.greatest(*votes).alias("best"))
     n_agree = F.col("n_agree")
     return counted.select("phrase", "best.outcome", "n_decisions", "best.n_agree").where(

@@ -50,7 +50,9 @@ def keyword_hits(decisions: DataFrame, keyword: str = STUDIED_TERM) -> DataFrame
 
 def saved_searches(crawls: DataFrame, defaults: Search = DEFAULT_SEARCH) -> DataFrame:
     """Each crawl's settings, with the defaults in place of nulls."""
-    return crawls.select("crawl_id", *(F.coalesce(name, F.lit(value)).alias(name) for name, value in asdict(defaults).items()))
+    return crawls.select(
+        "crawl_id", *(F.coalesce(name, F.lit(value)).alias(name) for name, value in asdict(defaults).items())
+    )
 
 
 def keyword_finder(searches: DataFrame) -> TermFinder:
@@ -87,7 +89,9 @@ def saved_search_hits(crawls: DataFrame, decisions: DataFrame, defaults: Search
     first_day = F.when(simple, _NO_DAY).otherwise(F.unix_date("date_start"))
     last_day = F.when(simple, _LAST_DAY).otherwise(F.unix_date("date_end"))
     ends = searches.select(
-        "crawl_id", _scope(simple).alias("scope"), F.posexplode(F.array(first_day - 1, last_day)).alias("is_last", "day")
+        "crawl_id",
+        _scope(simple).alias("scope"),
+        F.posexplode(F.array(first_day - 1, last_day)).alias("is_last", "day"),
     )
 
     days = _hits_per_day(searches, decisions).unionByName(ends.select("scope", "day"), allowMissingColumns=True)

@@ -7,18 +7,12 @@ from docketry.functions import rules
 from docketry.functions.cells import win_score
 from docketry.functions.text import non_blank, occurrence_starts, occurrence_window, split_at, trim
 from docketry.operators.quantiles import quantile, rank_values
-from docketry.plans.extraction import with_amounts, with_province
+from docketry.plans.extraction import with_amounts, with_province, with_term_verdict
 from docketry.plans.reports import score_counts
 from docketry.plans.search import DEFAULT_SEARCH, Search, find
 from docketry.schema import BLANK_CATEGORY, STUDIED_TERM, YES
 
 
-def with_verdict(decisions: DataFrame, term: str = STUDIED_TERM) -> DataFrame:
-    """Add the ``passage`` around the term's first mention, and ``term_efficacy``: whether it upholds the term."""
-    passages = decisions.withColumn("passage", rules.term_passage(F.col("body"), term))
-    return passages.withColumn("term_efficacy", rules.term_efficacy(F.col("passage")))
-
-
 def concordance(decisions: DataFrame, term: str = STUDIED_TERM) -> DataFrame:
     """Every mention of the term with its position, the passage around it and that passage's stance."""
     stretches = F.col("stretches")
@@ -27,14 +21,17 @@ def concordance(decisions: DataFrame, term: str = STUDIED_TERM) -> DataFrame:
         passage = occurrence_window(stretches, term, offset + 1, rules.PASSAGE_LENGTH, rules.PASSAGE_BEFORE)
         return F.struct((offset + 1).alias("mention_no"), start.alias("start_at"), passage.alias("passage"))
 
-    split = decisions.where(F.col("body").contains(term)).select("doc_id", split_at(F.col("body"), term).alias("stretches"))
+    split = decisions.where(F.col("body").contains(term)).select(
+        "doc_id", split_at(F.col("body"), term).alias("stretches")
+    )
     mentions = split.select("doc_id", F.inline(F.transform(occurrence_starts(stretches, term), mention)))
     return mentions.withColumn("stance", rules.stance(F.col("passage")))
 
 
 def efficacy_trend(decisions: DataFrame, provinces: DataFrame | None = None, term: str = STUDIED_TERM) -> DataFrame:
     """Per year of judgment (0 if unknown) and province, how many decisions mention the term and how many uphold it."""
-    courts = with_verdict(decisions, term).groupBy(F.coalesce(F.year("judge_date"), F.lit(0)).alias("judge_year"), "court").agg(
+    judge_year = F.coalesce(F.year("judge_date"), F.lit(0)).alias("judge_year")
+    courts = with_term_verdict(decisions, term).groupBy(judge_year, "court").agg(
         F.count("*").alias("n_decisions"),
         F.count("passage").alias("n_mentions"),
         F.count_if(F.col("term_efficacy") == YES).alias("n_upheld"),
@@ -50,7 +47,7 @@ def efficacy_trend(decisions: DataFrame, provinces: DataFrame | None = None, ter
 def outcome_study(decisions: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Among a search's hits, win rate and median support rate per cause, by whether its keyword was upheld."""
     group = ["cause", "term_efficacy"]
-    hits = with_amounts(with_verdict(find(decisions, search), search.keyword)).select(
+    hits = with_amounts(with_term_verdict(find(decisions, search), search.keyword)).select(
         F.coalesce(non_blank(trim("cause")), F.lit(BLANK_CATEGORY)).alias("cause"),
         "term_efficacy",
         "support_rate",

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from docketry.functions.case_numbers import comparable_case_number
 from docketry.functions.json_arrays import array_elements, is_json, is_object
 from docketry.functions.text import first_rule, non_blank, or_blank, trim
 from docketry.functions.urls import landing_name, resolve_url
 from docketry.operators.groups import computed_once, lookup
-from docketry.plans.pages import inventory
+from docketry.plans.pages import inventory, is_complete, page_parts, with_size
 from docketry.schema import LIST_MEMBERS, SEARCH_PAGE
 
 PENDING, SKIPPED, NO_LINK = "pending", "skipped", "no_link"
@@ -40,7 +41,11 @@ def check_lists(lists: DataFrame) -> DataFrame:
         "n_objects": F.array_size("_objects"),
         "n_no_link": F.array_size(F.filter("_objects", lacks_link)),
     }
-    return parsed.withColumn("_objects", F.filter("_elements", is_object)).withColumns(counts).drop("_elements", "_objects")
+    return (
+        parsed.withColumn("_objects", F.filter("_elements", is_object))
+        .withColumns(counts)
+        .drop("_elements", "_objects")
+    )
 
 
 def list_entries(lists: DataFrame, item_limit: Column | None = None) -> DataFrame:
@@ -128,3 +133,24 @@ def refetched(lists: DataFrame, pages: DataFrame, base_url: str = SEARCH_PAGE) -
         F.col("newest.source_file").alias("keep_file"),
         (F.col("n_bytes") - F.col("newest.n_bytes")).alias("spare_bytes"),
     )
+
+
+def wrong_pages(lists: DataFrame, pages: DataFrame, base_url: str = SEARCH_PAGE) -> DataFrame:
+    """The entries whose page counts as landed, and so is never fetched again, although it is the wrong one.
+
+    The ``problem`` is no_decision for a page with neither case number nor court, such as a long access check, and
+    other_case for one whose case number is not the entry's.
+    """
+    landed = with_size(pages).where(is_complete(F.col("n_bytes"))).select("source_file", "content")
+    shown = page_parts(landed).select(
+        "source_file", F.col("case_no").alias("page_case_no"), (F.concat("case_no", "court") == "").alias("is_blank")
+    )
+    entries = with_target(list_entries(lists), base_url).select(
+        "list_id", "list_index", "url", "source_file", "case_no"
+    )
+    differs = comparable_case_number(F.col("case_no")) != comparable_case_number(F.col("page_case_no"))
+    problem = first_rule([(F.col("is_blank"), "no_decision"), (differs, "other_case")])
+    judged = lookup(entries, shown, ["source_file"], "inner").select(
+        *entries.columns, "page_case_no", problem.alias("problem")
+    )
+    return judged.where(F.col("problem").isNotNull())

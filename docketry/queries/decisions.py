@@ -86,7 +86,7 @@ def procedure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each decision upholds the studied term, by the passage around its first mention."""
-    return study.with_verdict(_decisions(spark, data_dir)).select("doc_id", "passage", "term_efficacy")
+    return extraction.with_term_verdict(_decisions(spark, data_dir)).select("doc_id", "passage", "term_efficacy")
 
 
 def extract_case_number(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +131,11 @@ def appeal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.appeal_chains(_decisions(spark, data_dir))
 
 
+def appeal_rates_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per court, how often its decisions were appealed and how often an appeal changed the outcome."""
+    return citations.appeal_rates(_decisions(spark, data_dir))
+
+
 def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases scored by the weight of the decisions that cite them."""
     return citations.citation_rank(_decisions(spark, data_dir))

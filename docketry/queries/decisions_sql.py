@@ -1,6 +1,6 @@
 """The queries on the decisions' texts, stated in DuckDB SQL."""
 
-from docketry.queries.common_sql import score, trim
+from docketry.queries.common_sql import score, trim, wide
 
 CLAIM_KEYWORDS = "['诉讼请求', '诉请', '要求被告', '请求判令', '请求法院']"
 _JUDGMENT_KEYWORDS = "['判决如下', '判令', '支持原告', '支持.*诉讼请求', '驳回原告', '给付']"
@@ -81,7 +81,8 @@ FROM ({EXTRACT_CLAIM}) JOIN ({EXTRACT_JUDGMENT}) USING (doc_id)
 OUTCOME_LABEL = f"""
 SELECT doc_id,
     CASE WHEN contains(body, '驳回原告') AND contains(body, '全部诉讼请求') THEN 1
-        WHEN contains(body, '驳回诉讼请求') AND contains({_around("strpos(body, '驳回诉讼请求')", 20, 40)}, '全部') THEN 2
+        WHEN contains(body, '驳回诉讼请求')
+            AND contains({_around("strpos(body, '驳回诉讼请求')", 20, 40)}, '全部') THEN 2
         WHEN regexp_matches(body, '全部支持|全额支持') THEN 3
         WHEN regexp_matches(body, '部分支持|部分予以支持|部分诉请') THEN 4
         WHEN contains(body, '驳回') AND contains(body, '诉讼请求') THEN 5
@@ -113,13 +114,16 @@ FROM decision_texts
 """
 
 TERM_VERDICT = f"""
-SELECT doc_id, CASE WHEN contains(body, '岚契电子签') THEN {_around("strpos(body, '岚契电子签')", 30, 80)} END AS passage,
+SELECT doc_id,
+    CASE WHEN contains(body, '岚契电子签') THEN {_around("strpos(body, '岚契电子签')", 30, 80)} END AS passage,
     if({_stance("passage")} = 'upheld', '是', '否') AS term_efficacy
 FROM decision_texts
 """
 
-EXTRACT_CASE_NUMBER = r"""
-SELECT doc_id, regexp_extract(coalesce(body, ''), '[（(]\p{Nd}{4}[）)][^。\n]{0,40}?号') AS case_no FROM decision_texts
+_CASE_NUMBER = r"[（(]\p{Nd}{4}[）)][^。\n]{0,40}?号"
+
+EXTRACT_CASE_NUMBER = f"""
+SELECT doc_id, regexp_extract(coalesce(body, ''), '{_CASE_NUMBER}') AS case_no FROM decision_texts
 """
 
 CLAIM_SNIPPET = """
@@ -168,3 +172,21 @@ FROM ({SEARCH_FILTER}) JOIN ({TERM_VERDICT}) USING (doc_id) JOIN ({OUTCOME_LABEL
     JOIN ({EXTRACT_SUPPORT_RATE}) USING (doc_id)
 GROUP BY 1, 2
 """
+
+APPEAL_RATES_BY_COURT = f"""
+WITH rulings AS (
+    SELECT doc_id, coalesce(nullif({trim("court")}, ''), '(空)') AS court, {score()} AS score, {wide("case_no")} AS own,
+        regexp_extract(regexp_extract({wide("body")}, '(?s)不服.{{0,78}}'), '{_CASE_NUMBER}') AS appealed
+    FROM decision_texts JOIN ({EXTRACT_CASE_NUMBER}) USING (doc_id) JOIN ({OUTCOME_LABEL}) USING (doc_id)
+),
+appeals AS (
+    SELECT min(earlier.doc_id) AS doc_id, appeal.score AS on_appeal
+    FROM rulings appeal JOIN rulings earlier ON earlier.own = appeal.appealed AND earlier.doc_id <> appeal.doc_id
+    WHERE earlier.own <> '' GROUP BY appeal.doc_id, appeal.score
+)
+SELECT court, count(DISTINCT rulings.doc_id) AS n_decisions, count(DISTINCT appeals.doc_id) AS n_appealed,
+    count(DISTINCT appeals.doc_id) FILTER (score + on_appeal IS NOT NULL) AS n_compared,
+    count(DISTINCT appeals.doc_id) FILTER (score <> on_appeal) AS n_changed,
+    n_changed / nullif(n_compared, 0) AS changed_share
+FROM rulings LEFT JOIN appeals ON rulings.doc_id = appeals.doc_id GROUP BY court
+"""

@@ -6,7 +6,7 @@ from docketry.jobs.fetch import land_pages, plan_fetch, write_retry_backlog
 from docketry.jobs.lists import check_lists
 from docketry.plans import fetching, pages, worklist
 from docketry.sources.storage import scratch_path
-from docketry.sources.tables import load, table_path
+from docketry.sources.tables import load, spread, table_path
 
 
 def list_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,8 @@ def landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that were saved under several file names, and the bytes that wastes."""
     return worklist.refetched(load(spark, data_dir, "list_files"), load(spark, data_dir, "raw_pages"))
+
+
+def wrong_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list entries whose landed page holds no decision, or that of another case."""
+    return worklist.wrong_pages(load(spark, data_dir, "list_files"), spread(load(spark, data_dir, "raw_pages")))

@@ -23,6 +23,11 @@ def rule_review_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.rule_confusion(load(spark, data_dir, "decision_texts"), load(spark, data_dir, "review_labels"))
 
 
+def claim_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim rule against the sums noted by hand, to see which keywords can be trusted."""
+    return review.claim_rule_accuracy(load(spark, data_dir, "decision_texts"), load(spark, data_dir, "review_labels"))
+
+
 def claim_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions whose claim is wrong or absent because it was written in units of ten thousand."""
     return review.claim_unit_audit(load(spark, data_dir, "decision_texts"))

@@ -32,6 +32,17 @@ SELECT rule_no, label AS reviewed_outcome, outcome AS rule_outcome, count(*) AS
 FROM ({OUTCOME_LABEL}) JOIN {_LABELS} USING (doc_id) GROUP BY 1, 2, 3
 """
 
+CLAIM_RULE_ACCURACY = f"""
+SELECT coalesce(keyword, '(空)') AS keyword, count(*) AS n_decisions,
+    count(*) FILTER (abs(amount - noted) < 0.005) AS n_right, count(*) FILTER (noted - amount >= 0.005) AS n_too_low,
+    count(*) FILTER (amount - noted >= 0.005) AS n_too_high, n_right / n_decisions AS accuracy
+FROM {amount_in_windows(CLAIM_KEYWORDS)} JOIN (
+    SELECT doc_id, last(claim_amount ORDER BY reviewed_at, review_id) AS noted
+    FROM review_labels WHERE claim_amount IS NOT NULL GROUP BY doc_id
+) USING (doc_id)
+GROUP BY 1
+"""
+
 CLAIM_UNIT_AUDIT = f"""
 SELECT doc_id, plain.amount AS rule_amount, with_unit.amount AS unit_amount
 FROM {amount_in_windows(CLAIM_KEYWORDS)} plain JOIN {amount_in_windows(CLAIM_KEYWORDS, "万?")} with_unit USING (doc_id)

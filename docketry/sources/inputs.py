@@ -74,7 +74,9 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
 
 def _known_columns_as_text(rows: DataFrame, known: Mapping[str, str]) -> DataFrame:
     rows = rows.withColumnsRenamed({header: name for name, header in known.items()})
-    return rows.select(*((F.col(name) if name in rows.columns else F.lit(None)).cast("string").alias(name) for name in known))
+    return rows.select(
+        *((F.col(name) if name in rows.columns else F.lit(None)).cast("string").alias(name) for name in known)
+    )
 
 
 def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDIED_TERM) -> DataFrame:
@@ -90,7 +92,9 @@ def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDI
         return _known_columns_as_text(kept.read(), known)
     if file_format(spark, path) == "parquet":
         rows = spark.read.parquet(path)
-        return scan_csv_files(rows.select("content"), known) if "content" in rows.columns else _known_columns_as_text(rows, known)
+        return scan_csv_files(
+            rows.select("content"), known
+        ) if "content" in rows.columns else _known_columns_as_text(rows, known)
     if finished_at(spark, path) is not None:
         return _known_columns_as_text(read_csv(spark, path), known)
     return scan_csv_files(spark.read.text(path, wholetext=True).toDF("content"), known)

@@ -95,7 +95,9 @@ class KeyedTable:
             version = 0 if last is None else last + 1
         elif last is not None and version <= last:
             return version
-        self._write(rows.withColumn(VERSION, F.lit(version).cast("long")), version, "full" if last is None else "changes")
+        self._write(
+            rows.withColumn(VERSION, F.lit(version).cast("long")), version, "full" if last is None else "changes"
+        )
         if len(self._current_folders()) > self.max_changes:
             self._write(self.read(with_version=True), version, "full")
         return version

@@ -44,7 +44,9 @@ def track_win_rates(case_rows: DataFrame, output: str, *, interval: str | None =
     The table ``files`` remembers what each file contributes, which is taken back when it is exported again.
     """
     spark = case_rows.sparkSession
-    newest = latest_exports(case_rows, category(F.col("province")).alias("province"), win_score(F.col("outcome")).alias("win_score"))
+    newest = latest_exports(
+        case_rows, category(F.col("province")).alias("province"), win_score(F.col("outcome")).alias("win_score")
+    )
     files = KeyedTable(spark, f"{output}/files", ["source_file"], newest.schema)
     schema = StructType.fromDDL("province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE, win_rate DOUBLE")
     table = KeyedTable(spark, f"{output}/table", ["province"], schema)

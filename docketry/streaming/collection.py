@@ -13,7 +13,9 @@ from docketry.sources.tables import spread
 from docketry.streaming.runner import BatchLog, RunningStream, keep_by_key, start
 
 
-def consolidate_lists(listing_rows: DataFrame, output: str, *, site: str = SITE, interval: str | None = None) -> RunningStream:
+def consolidate_lists(
+    listing_rows: DataFrame, output: str, *, site: str = SITE, interval: str | None = None
+) -> RunningStream:
     """Keep each crawl's first row per case, by page and position. A late row displaces one placed after it."""
     keys = ["crawl_id", "dedupe_key"]
     firsts = first_per_key(listing.keyed_entries(listing_rows, site), keys, ["page_no", "pos"])
@@ -21,7 +23,12 @@ def consolidate_lists(listing_rows: DataFrame, output: str, *, site: str = SITE,
 
 
 def queue_fetches(
-    list_files: DataFrame, raw_pages: DataFrame, output: str, *, base_url: str = SEARCH_PAGE, interval: str | None = None
+    list_files: DataFrame,
+    raw_pages: DataFrame,
+    output: str,
+    *,
+    base_url: str = SEARCH_PAGE,
+    interval: str | None = None,
 ) -> RunningStream:
     """Keep a queue with one row per listed page that had not landed when the stream started."""
     landed = materialize(worklist.landed_files(raw_pages))
@@ -29,7 +36,9 @@ def queue_fetches(
     wanted = entries.groupBy("source_file").agg(
         F.min("url").alias("url"), F.min("written_at").alias("first_listed_at"), F.count("*").alias("n_entries")
     )
-    return keep_by_key(wanted, ["source_file"], output, interval, lambda batch: batch.join(landed, "source_file", "left_anti"))
+    return keep_by_key(
+        wanted, ["source_file"], output, interval, lambda batch: batch.join(landed, "source_file", "left_anti")
+    )
 
 
 def extract_pages(
@@ -41,7 +50,9 @@ def extract_pages(
     interval: str | None = None,
 ) -> RunningStream:
     """Parse pages into the 13 fields as they land, appending each to a table exactly once."""
-    schema = StructType.fromDDL(f"source_file STRING, landed_at TIMESTAMP_NTZ, {text_columns(*CELLS)}, unreadable BOOLEAN")
+    schema = StructType.fromDDL(
+        f"source_file STRING, landed_at TIMESTAMP_NTZ, {text_columns(*CELLS)}, unreadable BOOLEAN"
+    )
     table = BatchLog(raw_pages.sparkSession, f"{output}/table", schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +63,12 @@ def extract_pages(
 
 
 def alert_on_keywords(
-    decision_texts: DataFrame, crawl_runs: DataFrame, output: str, *, term: str = STUDIED_TERM, interval: str | None = None
+    decision_texts: DataFrame,
+    crawl_runs: DataFrame,
+    output: str,
+    *,
+    term: str = STUDIED_TERM,
+    interval: str | None = None,
 ) -> RunningStream:
     """Append an alert for each newly published decision and each crawl keyword that it holds.
 

@@ -75,7 +75,9 @@ def _consume(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def unless_written(table: KeyedTable, write_batch: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def unless_written(
+    table: KeyedTable, write_batch: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
     """Wrap a batch writer whose last step updates the table, so that it passes over batches the table already has."""
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
@@ -142,4 +144,6 @@ def added_counts(table: KeyedTable, increments: DataFrame) -> DataFrame:
     stored = table.read().select(increments.columns)
     both = stored.withColumn("_touched", F.lit(False)).unionByName(increments.withColumn("_touched", F.lit(True)))
     sums = (F.sum(name).alias(name) for name in stored.columns if name not in table.keys)
-    return both.groupBy(*table.keys).agg(*sums, F.bool_or("_touched").alias("_touched")).where("_touched").drop("_touched")
+    return (
+        both.groupBy(*table.keys).agg(*sums, F.bool_or("_touched").alias("_touched")).where("_touched").drop("_touched")
+    )

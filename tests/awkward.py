@@ -19,17 +19,27 @@ START = datetime(2026, 3, 8, 1, 50)
 
 BLANKS = [None, "", " ", "\N{IDEOGRAPHIC SPACE}", "nan", " nan ", "None", " None", "NaT", "NaN", "N/A", "#N/A", "null"]
 CASE_NUMBERS = [f"{left}2024{right}测01民初{n}号" for n in range(14) for left, right in ("（）", "()")]
-COURTS = ["青海省海南州中级人民法院", "海南省甲县人民法院", "乙市甲县法院", "𠮷区人民法院", "北京市乙区法院", "外地法院"]
-CAUSES = ["借款纠纷", "租赁纠纷", "a", "B", "𠮷纠纷", "～纠纷", "展开查看详情", '带"引号",逗号', "两\n行", *"子丑寅卯辰"]
+COURTS = [
+    "青海省海南州中级人民法院", "海南省甲县人民法院", "乙市甲县法院", "𠮷区人民法院", "北京市乙区法院", "外地法院"
+]
+CAUSES = [
+    "借款纠纷", "租赁纠纷", "a", "B", "𠮷纠纷", "～纠纷", "展开查看详情", '带"引号",逗号', "两\n行", *"子丑寅卯辰"
+]
+PLACES = [(5, "乙市甲县", "北京"), (3, "甲县", "青海"), (4, "甲县", "海南"), (9, "𠮷区", "海南")]
 OUTCOMES = ["原告胜诉", "部分胜诉", "败诉", "无法判断", "胜"]
-NUMBERS = "0 -0 0.00 0.5 0.50 1.00 2.67 12. .5 +5 -800 1e5 1e999 9999.99 10000 50000 500,000 0,75 inf 12d 1_0 0x10 3万 １２"
+NUMBERS = "0 -0 0.00 0.5 0.50 1.00 2.67 12. .5 +5 -800 1e5 9999.99 10000 50000 500,000 0,75"
+NOT_NUMBERS = "1e999 inf 12d 1_0 0x10 3万 １２"
 
 BODY_PIECES = [
     *"诉讼请求 诉请 要求被告 请求判令 请求法院 判决如下 判令 支持原告 支持.*诉讼请求 驳回原告 给付".split(),
-    *"全部诉讼请求 驳回诉讼请求 全部 全额支持 部分予以支持 部分诉请 驳回 被告 被告 缺席 未到庭 到庭 未缺席 缺席判决".split(),
-    *"原告 原告 律师 公民代理 无诉讼代理人 公告送达 岚契电子签 岚契电子签 岚契电子签 有效 无效 认可 不认可 不服 不服".split(),
-    *"9,066元 ，元 0元 0.00元 ,.5元 12.元 7．5元 １２，３００元 1.2.3元 2万元 1.15万元 535元 200元 1元 8元 3元 0 1 , . 元".split(),
-    *"立案日期：2025-01-31 立案日期:2023-02-29 立案日期：0000-01-01 裁判日期：2024-02-29 判决日期： 2025-03-01 (附 100%".split(),
+    *"全部诉讼请求 驳回诉讼请求 全部 全额支持 部分予以支持 部分诉请 驳回".split(),
+    *"被告 被告 缺席 未到庭 到庭 未缺席 缺席判决".split(),
+    *"原告 原告 律师 公民代理 无诉讼代理人 公告送达".split(),
+    *"岚契电子签 岚契电子签 岚契电子签 有效 无效 认可 不认可 不服 不服".split(),
+    *"9,066元 ，元 0元 0.00元 ,.5元 12.元 7．5元 １２，３００元 1.2.3元 2万元 1.15万元".split(),
+    *"535元 200元 1元 8元 3元 0 1 , . 元".split(),
+    *"立案日期：2025-01-31 立案日期:2023-02-29 立案日期：0000-01-01".split(),
+    *"裁判日期：2024-02-29 判决日期： 2025-03-01 (附 100%".split(),
     *["。", "；", "\n", "\n", "\r", "\N{LINE SEPARATOR}", " ", "\xa0", "\N{IDEOGRAPHIC SPACE}", "（２０２４）", "号"],
     *["😀" * 14, "甲" * 18, "𠮷" * 28, "乙" * 48, "丙" * 73, "丁" * 190, "戊" * 590],
 ]
@@ -46,7 +56,8 @@ HTML_PIECES = [
 
 LINKS = [
     *"../view/i.html?docId=a+b ../view/i.html?docId=%E6%96%87%zz% ./v.html?x=1&docId=&docId=c#top v/1.html".split(),
-    *"?docId=d ? #docId=e //mirror.example/a/../b //mirror.example /a/./b/.. ../../../../../x/./y/../z . .. a//b".split(),
+    *"?docId=d ? #docId=e //mirror.example/a/../b //mirror.example".split(),
+    *"/a/./b/.. ../../../../../x/./y/../z . .. a//b".split(),
     *"httpdocs/1.html HTTP://Host/a/../b javascript:void(0) x?docid=f x?mydocId=g&docId=h=i x?next=../a ...".split(),
     *[" ../view/i.html?docId=a+b\N{IDEOGRAPHIC SPACE}", "𠮷/../文?docId=😀", "", " ", None],
 ]
@@ -97,7 +108,9 @@ class _Maker(random.Random):
 
     def listing_row(self) -> dict:
         dates = ["2024-02-30", "裁判 2023-01-15 2020-01-01", "2023-12-31", "2024-01-01", "２０２４-01-01", "0000-01-01"]
-        cells = [*CASE_NUMBERS[:9], *COURTS, *dates * 2, "（2020）", "第3号", "号", "法院" + "𠮷" * 117, "法院" + "甲" * 118]
+        cells = [
+            *CASE_NUMBERS[:9], *COURTS, *dates * 2, "（2020）", "第3号", "号", "法院" + "𠮷" * 117, "法院" + "甲" * 118
+        ]
         serial = self.randrange(60)
         return {
             "crawl_id": self.key(34),
@@ -120,7 +133,9 @@ class _Maker(random.Random):
         return json.dumps(elements, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
 
     def page(self) -> str:
-        return "".join(self.choice(self.choice([HTML_PIECES] * 2 + [BODY_PIECES[:-2]])) for _ in range(self.randint(0, 70)))
+        return "".join(
+            self.choice(self.choice([HTML_PIECES] * 2 + [BODY_PIECES[:-2]])) for _ in range(self.randint(0, 70))
+        )
 
     def page_bytes(self) -> bytes | None:
         page = self.page().encode()
@@ -143,7 +158,7 @@ class _Maker(random.Random):
         }
 
     def case_cells(self) -> dict:
-        numbers, flags = NUMBERS.split(), ["是", "否", "无法判断", "Y"]
+        numbers, flags = NUMBERS.split() + NOT_NUMBERS.split(), ["是", "否", "无法判断", "Y"]
         values = {
             "case_no": CASE_NUMBERS,
             "cause": CAUSES,
@@ -182,20 +197,28 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     make = _Maker(seed)
     entry = '{"链接": "x"}'
     broken = [None, "", " ", "null", "7", '"[]"', entry, "[]", f" [{entry}]\n", f"[{entry}", f"[{entry},]", "[NaN]"]
-    broken += [f"[{entry}] x", f"[{entry}]]", f"[{entry}]}}", f"[{entry}],[]", '[],"value":[]', "[{'链接': 'x'}]", "[01]"]
+    broken += [
+        f"[{entry}] x", f"[{entry}]]", f"[{entry}]}}", f"[{entry}],[]", '[],"value":[]', "[{'链接': 'x'}]", "[01]"
+    ]
     broken += [f"\N{BYTE ORDER MARK}[{entry}]", '["a\tb"]', '["' + chr(92) + 'u007b}"]', "{]", "{} {}"]
     lists = [
-        {"list_id": n, "written_at": make.time(9, 60), "max_items": make.choice([None, 0, -1, 4]) if n else 0, "content": content}
+        {
+            "list_id": n,
+            "written_at": make.time(9, 60),
+            "max_items": make.choice([None, 0, -1, 4]) if n else 0,
+            "content": content,
+        }
         for n, content in enumerate([make.list_file(90), *(make.list_file(12) for _ in range(14)), *broken])
     ]
     targets = [entry for entry in brute_force.list_entries(lists) if entry["url"]]
     names = sorted({entry["source_file"] for entry in targets})
     names = make.sample(names, len(names) // 2) + [f"saved {n}.html" for n in range(150)]
     names += [" padded.html", "a.HTML", "b.html.part", "old/c.html"]
+    unlisted = [{"list_id": 1, "url": f"gone/{n % 9}"} for n in range(12)]
     responses = [
         {"response_id": n, "list_id": target["list_id"], "url": target["url"], "tried_at": make.time(60, 30)}
         | {"html": make.response_html(), "error": make.choice([None, "", "timed\tout"])}
-        for n, target in enumerate(make.choices(targets, k=330) + [{"list_id": 1, "url": f"gone/{n % 9}"} for n in range(12)])
+        for n, target in enumerate(make.choices(targets, k=330) + unlisted)
     ]
     versions = [make.case_cells() for _ in range(120)]
     exports = [
@@ -204,7 +227,10 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     ]
     reviews = [
         {"review_id": n, "doc_id": make.key(420), "reviewed_at": make.time(2, 60)}
-        | {"outcome": make.choice([None, *OUTCOMES, *["败诉"] * 16]), "claim_amount": make.choice([None, 535.0, 20000.0])}
+        | {
+            "outcome": make.choice([None, *OUTCOMES, *["败诉"] * 16]),
+            "claim_amount": make.choice([None, 535.0, 20000.0]),
+        }
         for n in range(900)
     ]
     tables = {
@@ -212,18 +238,25 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         "listing_rows": make.delivered([make.listing_row() for _ in range(700)], "crawl_id", "page_no", "pos"),
         "list_files": lists,
         "fetch_responses": make.delivered(responses, "response_id"),
-        "raw_pages": [{"source_file": name, "content": make.page_bytes(), "landed_at": make.time(3, 86400)} for name in names],
+        "raw_pages": [
+            {"source_file": name, "content": make.page_bytes(), "landed_at": make.time(3, 86400)} for name in names
+        ],
         "decision_texts": [make.decision(n) for n in range(-5, 400)],
         "review_labels": reviews,
-        "preview_files": [{"file_id": n, "content": text} for n, text in enumerate([None, "", *(make.preview_file() for _ in range(40))])],
+        "preview_files": [
+            {"file_id": n, "content": text}
+            for n, text in enumerate([None, "", *(make.preview_file() for _ in range(40))])
+        ],
         "preview_rows": make.delivered(
-            [make.preview_cells() | {"parsed_at": make.time(30, 3 * 3600)} for _ in range(300)], "source_file", "parsed_at"
+            [make.preview_cells() | {"parsed_at": make.time(30, 3 * 3600)} for _ in range(300)],
+            "source_file",
+            "parsed_at",
         ),
         "case_rows": make.delivered(exports, "source_file", "exported_at"),
         "provinces": [{"priority": n, "province": name} for n, name in ((29, "青海"), (1, "北京"), (21, "海南"))],
         "place_names": [
             {"priority": n, "place": place, "province": province}
-            for n, place, province in ((5, "乙市甲县", "北京"), (3, "甲县", "青海"), (4, "甲县", "海南"), (9, "𠮷区", "海南"))
+            for n, place, province in PLACES
         ],
     }
     for name, rows in tables.items():

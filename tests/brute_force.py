@@ -61,7 +61,11 @@ def _file_name(entry: dict) -> str:
     parameters = (part.partition("=") for part in url.partition("#")[0].partition("?")[2].split("&"))
     stems = [
         "".join("_" if char in '\t\r\n\\/:*?"<>|' else char for char in entry["case_no"].strip()[:180]),
-        *("doc_" + digest(f"{index}:{unquote_plus(value)}") for name, _, value in parameters if name == "docId" and value),
+        *(
+            "doc_" + digest(f"{index}:{unquote_plus(value)}")
+            for name, _, value in parameters
+            if name == "docId" and value
+        ),
         f"item_{index:04}_{digest(url)}",
     ]
     return next(filter(None, stems)) + ".html"
@@ -73,7 +77,9 @@ def list_entries(lists: list[dict]) -> list[dict]:
     for file in sorted(lists, key=lambda file: file["list_id"]):
         for index, element in enumerate(list_verdict(file["content"])[1], start=1):
             if isinstance(element, dict):
-                fields = {name: "" if element.get(key) is None else str(element[key]) for name, key in LIST_MEMBERS.items()}
+                fields = {
+                    name: "" if element.get(key) is None else str(element[key]) for name, key in LIST_MEMBERS.items()
+                }
                 link = fields["link"].strip()
                 entry = file | fields | {"list_index": index, "url": resolve(link) if link else None}
                 entries.append(entry | {"source_file": _file_name(entry) if link else None})
@@ -83,7 +89,9 @@ def list_entries(lists: list[dict]) -> list[dict]:
 def worklist(lists: list[dict], pages: list[dict]) -> list[dict]:
     landed = {page["source_file"] for page in pages if len(page["content"] or b"") > 500}
     return [
-        entry | {"status": "no_link" if not entry["url"] else "skipped" if entry["source_file"] in landed else "pending"}
+        entry | {
+            "status": "no_link" if not entry["url"] else "skipped" if entry["source_file"] in landed else "pending"
+        }
         for entry in list_entries(lists)
         if not 0 < (entry["max_items"] or 0) < entry["list_index"]
     ]
@@ -104,7 +112,9 @@ def fetch_queue(entries: list[dict]) -> list[dict]:
 def land(lists: list[dict], pages: list[dict], responses: list[dict]) -> tuple[list[dict], dict[str, bytes | None]]:
     """Each entry's outcome, and the page store at the end."""
     store = {page["source_file"]: page["content"] for page in pages}
-    recorded = sorted({(row["tried_at"], row["response_id"], row["list_id"], row["url"], row["html"] or "") for row in responses})
+    recorded = sorted(
+        {(row["tried_at"], row["response_id"], row["list_id"], row["url"], row["html"] or "") for row in responses}
+    )
     outcomes = [entry | {"tries": 0, "response_id": None} for entry in worklist(lists, pages)]
     for entry in (entry for entry in outcomes if entry["status"] == "pending"):
         tries = [row for row in recorded if row[2:4] == (entry["list_id"], entry["url"])][:3]
@@ -124,7 +134,9 @@ def csv_records(files: list[dict]) -> list[dict]:
     for file in files:
         text = (file["content"] or "").removeprefix("\N{BYTE ORDER MARK}")
         for record in csv.DictReader(io.StringIO(text, newline=""), restval=""):
-            rows.append({"file_id": file["file_id"]} | {name: record.get(key) for name, key in headers(PREVIEW_COLUMNS).items()})
+            rows.append(
+                {"file_id": file["file_id"]} | {name: record.get(key) for name, key in headers(PREVIEW_COLUMNS).items()}
+            )
     return rows
 
 
@@ -232,7 +244,11 @@ def preview(pages: list[dict], provinces: list[dict]) -> list[dict]:
     for fields in run_sql(sql, decision_texts=read, provinces=provinces):
         if fields["support_rate"] is not None:
             fields["support_rate"] = f"{fields['support_rate']:.2f}"
-        cells = {name: "" if value is None else str(value).removesuffix(".0") for name, value in fields.items() if name in FIELDS}
+        cells = {
+            name: "" if value is None else str(value).removesuffix(".0")
+            for name, value in fields.items()
+            if name in FIELDS
+        }
         rows.append(fields | cells | read[fields["doc_id"]] | {"parse_error": None})
     blank = dict.fromkeys(PREVIEW_COLUMNS, "") | {"parse_error": "ValueError: the file is unreadable"}
     return rows + [blank | page for page in html_files(pages) if page["content"] is None]

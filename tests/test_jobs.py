@@ -41,7 +41,9 @@ def csv_rows(folder, **dialect) -> list[dict]:
 
 def scraped(crawl_id, page_no, pos, serial):
     cells = [f"（2025）测{serial}号", "某法院"]
-    return {"crawl_id": crawl_id, "page_no": page_no, "pos": pos, "cells": cells, "href": f"/{serial}", "scraped_at": NOON}
+    return {
+        "crawl_id": crawl_id, "page_no": page_no, "pos": pos, "cells": cells, "href": f"/{serial}", "scraped_at": NOON
+    }
 
 
 def stop(*args, **kwargs):
@@ -50,7 +52,9 @@ def stop(*args, **kwargs):
 
 @pytest.mark.parametrize("folder_per_crawl", [False, True])
 def test_lists_are_written_as_json_that_the_fetch_plan_reads(spark, tmp_path, folder_per_crawl):
-    rows = write_rows(tmp_path, "listing_rows", [scraped(1, 2, 1, 3), scraped(1, 1, 2, 1), scraped(1, 1, 1, 2), scraped(1, 2, 2, 2)])
+    rows = write_rows(
+        tmp_path, "listing_rows", [scraped(1, 2, 1, 3), scraped(1, 1, 2, 1), scraped(1, 1, 1, 2), scraped(1, 2, 2, 2)]
+    )
     result = lists.consolidate_lists(spark, rows, f"{tmp_path}/out", folder_per_crawl=folder_per_crawl)
 
     assert result.figures == {"n_kept": 3}
@@ -65,7 +69,9 @@ def test_lists_are_written_as_json_that_the_fetch_plan_reads(spark, tmp_path, fo
     (tmp_path / "raw/（2025）测1号.html").write_bytes(b"x" * 501)
     (tmp_path / "raw/（2025）测2号.html").write_bytes(b"x" * 500)
     inputs = f"{tmp_path}/out/lists", f"{tmp_path}/raw", f"{tmp_path}/plan"
-    assert fetch.plan_fetch(spark, *inputs).figures == {"n_pending": 2, "n_skipped": 1, "n_no_link": 0, "n_unusable_lists": 0}
+    assert fetch.plan_fetch(spark, *inputs).figures == {
+        "n_pending": 2, "n_skipped": 1, "n_no_link": 0, "n_unusable_lists": 0
+    }
     pending = {row.list_index: row.url for row in spark.read.parquet(f"{tmp_path}/plan/worklist").collect()}
     assert pending == {1: "https://decisions.example/2", 3: "https://decisions.example/3"}
     assert fetch.plan_fetch(spark, *inputs, max_items=2, skip_existing=False).figures["n_skipped"] == 0
@@ -99,15 +105,23 @@ def test_broken_list_files_are_set_aside_and_the_rest_planned(spark, tmp_path, c
 
     assert lists.check_lists(spark, str(folder), f"{tmp_path}/check").figures == {"n_files": 3, "n_unusable": 2}
     set_aside = spark.read.parquet(f"{tmp_path}/check/set_aside").collect()
-    assert {(row.list_id, row.verdict, row.content) for row in set_aside} == {(2, "malformed", ""), (3, "not_array", "{}")}
-
-    plan = fetch.plan_fetch(spark, str(folder), f"{tmp_path}/no pages yet", f"{tmp_path}/plan", base_url="http://h.example/d/i")
-    assert {(row.url, row.status) for row in plan.rows.collect()} == {("http://h.example/d/x", "pending"), (None, "no_link")}
+    assert {
+        (row.list_id, row.verdict, row.content) for row in set_aside
+    } == {(2, "malformed", ""), (3, "not_array", "{}")}
+
+    plan = fetch.plan_fetch(
+        spark, str(folder), f"{tmp_path}/no pages yet", f"{tmp_path}/plan", base_url="http://h.example/d/i"
+    )
+    assert {(row.url, row.status) for row in plan.rows.collect()} == {
+        ("http://h.example/d/x", "pending"), (None, "no_link")
+    }
     assert "2 list files are not JSON arrays" in caplog.text
 
 
 def test_landing_logs_failures_and_a_restart_ends_with_the_same_store(spark, awkward_dir, tmp_path, monkeypatch):
-    outcomes, store = brute_force.land(*(read_rows(awkward_dir, name) for name in ("list_files", "raw_pages", "fetch_responses")))
+    outcomes, store = brute_force.land(
+        *(read_rows(awkward_dir, name) for name in ("list_files", "raw_pages", "fetch_responses"))
+    )
     by_status = brute_force.grouped(outcomes, "status")
 
     def land():
@@ -140,7 +154,9 @@ def test_landing_takes_the_number_of_tries_and_pages_saved_later_by_hand(spark,
         return [(row.status, row.tries) for row in result.rows.orderBy("list_index").collect()]
 
     assert statuses(fetch.land_pages(spark, *inputs, tries=0)) == [("failed", 1), ("failed", 0)]
-    by_hand = write_rows(tmp_path, "raw_pages", [{"source_file": "b.html", "content": PAGE.encode(), "landed_at": NOON}])
+    by_hand = write_rows(
+        tmp_path, "raw_pages", [{"source_file": "b.html", "content": PAGE.encode(), "landed_at": NOON}]
+    )
     result = fetch.land_pages(spark, *inputs, tries=4, pages=by_hand)
     assert statuses(result) == [("fetched", 4), ("skipped", 0)]
     assert not result.failed
@@ -204,13 +220,17 @@ def test_reports_are_written_in_order_and_empty_ones_with_a_header(spark, tmp_pa
     assert written["outcome_share"] == [("y", "3", "60.0"), ("x", "2", "40.0")]
     assert written["cause_top10"] == [("(空)", "5", "1")]
     assert [row[::2] for row in written["claim_segments"]] == [(str(n), "0") for n in range(1, 6)]
-    assert written["support_rate_summary"] == [("有效条数", "0.0"), ("均值", ""), ("中位数", ""), ("最小", ""), ("最大", "")]
+    assert written["support_rate_summary"] == [
+        ("有效条数", "0.0"), ("均值", ""), ("中位数", ""), ("最小", ""), ("最大", "")
+    ]
     for name in ("win_rate_by_cause", "support_rate_histogram"):
         assert written[name] == []
         assert "n_cases" in parts(tmp_path / "out" / name)[0].read_text("utf-8")
 
 
-@pytest.mark.parametrize("job", [export.export_cases, analysis.analyze_cases, lists.check_lists, lists.consolidate_lists])
+@pytest.mark.parametrize(
+    "job", [export.export_cases, analysis.analyze_cases, lists.check_lists, lists.consolidate_lists]
+)
 def test_a_missing_input_is_named(spark, tmp_path, job):
     with pytest.raises(MissingInput, match="nowhere"):
         job(spark, f"{tmp_path}/nowhere", f"{tmp_path}/out")
@@ -245,7 +265,9 @@ def test_stages_resume_where_they_stopped(spark, tiny_dir, tmp_path, monkeypatch
     assert run("stopped", start="parse", stop="parse") == ["parse"]
     assert run("stopped", stop="export") == ["export"]
 
-    straight, stopped = (workflow.Workspace(spark, f"{tmp_path}/{name}").cases_with_origin() for name in ("straight", "stopped"))
+    straight, stopped = (
+        workflow.Workspace(spark, f"{tmp_path}/{name}").cases_with_origin() for name in ("straight", "stopped")
+    )
     assert straight.where("fetched").count() > 0
     assert_same_rows(stopped, rows_of(straight))
 
@@ -259,7 +281,9 @@ def test_a_stage_without_input_names_the_one_to_run_first(spark, tmp_path, start
 def test_merging_the_same_rows_again_changes_nothing(spark, awkward_dir, tmp_path):
     def merge():
         stored = f"{awkward_dir}/case_rows.parquet"
-        return rows_of(case_table.upsert_cases(spark, f"{awkward_dir}/preview_rows.parquet", str(tmp_path), case_rows=stored).rows)
+        return rows_of(
+            case_table.upsert_cases(spark, f"{awkward_dir}/preview_rows.parquet", str(tmp_path), case_rows=stored).rows
+        )
 
     first = merge()
     assert {row["merge_action"] for row in first} == {"inserted", "updated", "kept"}
@@ -269,7 +293,9 @@ def test_merging_the_same_rows_again_changes_nothing(spark, awkward_dir, tmp_pat
 
 
 def test_each_distinct_row_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
-    result = case_table.validate_cases(spark, f"{awkward_dir}/case_rows.parquet", f"{awkward_dir}/provinces.parquet", str(tmp_path))
+    result = case_table.validate_cases(
+        spark, f"{awkward_dir}/case_rows.parquet", f"{awkward_dir}/provinces.parquet", str(tmp_path)
+    )
     clean, quarantined = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
     distinct = {tuple(row.items()) for row in read_rows(awkward_dir, "case_rows")}
     assert_same_rows(clean.unionByName(quarantined.drop("failing_fields")), [dict(row) for row in distinct])

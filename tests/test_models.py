@@ -60,7 +60,9 @@ def test_cause_model_ignores_held_out_labels(spark, sample_dir):
 @pytest.mark.parametrize("labels", [[], ["败诉"], ["败诉", "胜", ""]])
 def test_outcomes_with_next_to_nothing_to_learn_from(spark, labels):
     decisions = frame(spark, "decision_texts", [{"doc_id": n, "body": [None, "", "正文"][n % 3]} for n in range(1, 7)])
-    reviews = [{"review_id": n, "doc_id": n, "outcome": label} for n, label in [*enumerate(labels, start=1), (5, "留出")]]
+    reviews = [
+        {"review_id": n, "doc_id": n, "outcome": label} for n, label in [*enumerate(labels, start=1), (5, "留出")]
+    ]
     predictions = text_labels.fit_outcomes(decisions, frame(spark, "review_labels", reviews)).predictions.collect()
     assert len(predictions) == 6 and {row.predicted for row in predictions} <= set(labels or [None])
 
@@ -80,7 +82,9 @@ def test_claim_model_picks_a_stated_sum(spark, data_dir, sample_dir, tmp_path):
     if data_dir == sample_dir:
         judged = [row for row in rows if row["held_out"] and row["predicted"]]
         assert statistics.mean(abs(row["predicted"] - row["label"]) <= 0.005 for row in judged) >= 0.85
-        later = claim_amounts.predict_claims(PipelineModel.load(f"{tmp_path}/model"), load(spark, data_dir, "decision_texts"))
+        later = claim_amounts.predict_claims(
+            PipelineModel.load(f"{tmp_path}/model"), load(spark, data_dir, "decision_texts")
+        )
         assert dict(later.collect()) == {row["doc_id"]: row["predicted"] for row in rows}
 
 
@@ -117,7 +121,9 @@ def test_win_odds_minimise_the_penalised_loss(spark, data_dir):
     latest = run_sql(f"SELECT * FROM {common_sql.LATEST_EXPORTS}", data_dir)
     cases = [row for row in latest if (row["outcome"] or "").strip() in ("原告胜诉", "部分胜诉", "败诉")]
     won = np.array([row["outcome"].strip() != "败诉" for row in cases])
-    inputs = np.array([[1, *((row[name] or "").strip() == on for name, on in win_factors.INPUTS.items())] for row in cases])
+    inputs = np.array(
+        [[1, *((row[name] or "").strip() == on for name, on in win_factors.INPUTS.items())] for row in cases]
+    )
 
     result = {row.factor: row for row in models.win_factor_model(spark, data_dir).collect()}
     ordered = [result[name] for name in ("intercept", *win_factors.INPUTS)]
@@ -136,8 +142,13 @@ def test_themes_recover_planted_lines_of_reasoning(spark):
     lines = ["经核验{}签名真实故合同有效", "因{}账号遭冒用该签署无效", "通知短信由{}平台发出"]
     draw = random.Random(0)
     chosen = draw.choices(range(3), weights=[5, 3, 1], k=120)
-    bodies = [f"另案第{n}段。{draw.choice('甲乙丙丁')}方{lines[line].format('岚契电子签')}。余略" for n, line in enumerate(chosen)]
-    decisions = frame(spark, "decision_texts", [{"doc_id": n, "body": body} for n, body in enumerate([*bodies, None, "无关"])])
+    bodies = [
+        f"另案第{n}段。{draw.choice('甲乙丙丁')}方{lines[line].format('岚契电子签')}。余略"
+        for n, line in enumerate(chosen)
+    ]
+    decisions = frame(
+        spark, "decision_texts", [{"doc_id": n, "body": body} for n, body in enumerate([*bodies, None, "无关"])]
+    )
 
     found = grouped(rows_of(themes.passage_themes(decisions, n_themes=3)), "theme_no")
     for line in range(3):
@@ -183,4 +194,6 @@ def test_similar_decisions_are_about_the_same_kind_of_dispute(spark, sample_dir)
     assert all(own["body"] != other["body"] for own, other in pairs)
     causes = [row["cause"] for row in decisions.values()]
     by_chance = statistics.mean(causes.count(cause) / len(causes) for cause in causes)
-    assert statistics.mean(own["cause"] == other["cause"] for own, other in pairs if own["doc_id"] % 2 == 0) > 4 * by_chance
+    assert statistics.mean(
+        own["cause"] == other["cause"] for own, other in pairs if own["doc_id"] % 2 == 0
+    ) > 4 * by_chance

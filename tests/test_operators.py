@@ -25,9 +25,14 @@ def either_path(request):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_measures_along_groups(spark, either_path, keys):
     draw = random.Random(1)
-    rows = [{"key": draw.choice(["hot", None, str(draw.randrange(60))]), "at": at, "n": draw.randrange(9)} for at in range(200)]
+    rows = [
+        {"key": draw.choice(["hot", None, str(draw.randrange(60))]), "at": at, "n": draw.randrange(9)}
+        for at in range(200)
+    ]
     n = F.col("n")
-    groups = OrderedGroups.of(spark.createDataFrame(draw.sample(rows, len(rows)), "key string, at int, n int"), keys, ["at"])
+    groups = OrderedGroups.of(
+        spark.createDataFrame(draw.sample(rows, len(rows)), "key string, at int, n int"), keys, ["at"]
+    )
     measured = groups.measure(before=sum_before(n), total=group_sum(n), last=previous(n), next=following(n))
 
     expected = []
@@ -40,7 +45,9 @@ def test_measures_along_groups(spark, either_path, keys):
 
 def test_only_the_large_group_is_sliced_and_evenly(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 500))
-    with settings(spark, {"spark.docketry.maxGroupRows": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.docketry.maxGroupRows": "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         groups = OrderedGroups.of(rows, ["key"], ["id"], sized_by=rows)
     sizes = [row["count"] for row in groups.sliced.groupBy("_slice").count().collect()]
     assert sum(sizes) == 10_000 and max(sizes) < 2000
@@ -48,10 +55,14 @@ def test_only_the_large_group_is_sliced_and_evenly(spark):
 
 def test_quantiles_equal_numpy(spark, either_path):
     draw = random.Random(2)
-    counts = [(key, float(value), draw.randint(1, 4)) for key in range(1, 12) for value in draw.sample(range(-50, 50), key)]
+    counts = [
+        (key, float(value), draw.randint(1, 4)) for key in range(1, 12) for value in draw.sample(range(-50, 50), key)
+    ]
     table = spark.createDataFrame([*counts, (1, None, 7), (0, None, 2)], "key int, value double, n long")
     shares = (0.0, 0.25, 0.5, 0.9, 1.0)
-    result = rank_values(table, ["key"], "value", "n").groupBy("key").agg(*(quantile("value", share) for share in shares))
+    result = (
+        rank_values(table, ["key"], "value", "n").groupBy("key").agg(*(quantile("value", share) for share in shares))
+    )
     for key, *found in result.collect():
         values = [value for own, value, n in counts if own == key for _ in range(n)]
         assert found == (pytest.approx(np.quantile(values, shares).tolist()) if values else [None] * len(shares))
@@ -65,7 +76,9 @@ def test_top_rows_are_cut_before_the_shuffle_for_any_k(spark):
 
 
 def test_lookup_splits_a_frequent_key_where_a_plain_join_does_not(spark):
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(60_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
     table = rows.groupBy("key").count()
     small_partitions = {
         "spark.sql.shuffle.partitions": "40",
@@ -94,18 +107,24 @@ def test_terms_are_found_wherever_they_first_occur(spark, either_path):
         for term in terms
         if text is not None and term in text
     ]
-    assert_same_rows(finder.find(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text"), expected)
+    assert_same_rows(
+        finder.find(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text"), expected
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 200)] + [(1000, 1000), (1001, 1002), (1002, 1001)]
+    edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 200)] + [
+        (1000, 1000), (1001, 1002), (1002, 1001)
+    ]
     labelled = graph.connected_components(spark.createDataFrame(edges, "source int, target int"))
     found = {frozenset(row[1]) for row in labelled.groupBy("component").agg(F.collect_list("node")).collect()}
     assert found == set(brute_force.components(edges).values())
 
 
 def test_roots_of_a_deep_chain_and_of_paths_into_circles(spark):
-    parents = {n: n - 1 if n else None for n in range(130)} | {200: 201, 201: 202, 202: 200, 203: 202, 204: 203, 300: None}
+    parents = {n: n - 1 if n else None for n in range(130)} | {
+        200: 201, 201: 202, 202: 200, 203: 202, 204: 203, 300: None
+    }
     result = graph.follow_to_roots(spark.createDataFrame(list(parents.items()), "node int, parent int"))
     assert {row.node: (row.root, row.depth) for row in result.collect()} == {
         node: brute_force.walk_to_root(node, parents) for node in parents

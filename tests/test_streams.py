@@ -76,13 +76,17 @@ def test_alerts(spark, run_roughly, awkward_dir):
 
 
 def test_case_upsert_and_its_quarantine(spark, run_roughly, awkward_dir, tmp_path):
-    assert_same_rows(run_roughly("preview_rows", case_table.upsert_cases), run_sql(streams_sql.STREAM_CASE_UPSERT, awkward_dir))
+    assert_same_rows(
+        run_roughly("preview_rows", case_table.upsert_cases), run_sql(streams_sql.STREAM_CASE_UPSERT, awkward_dir)
+    )
     failed = run_sql("SELECT DISTINCT * FROM preview_rows WHERE parse_error <> ''", awkward_dir)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").drop("batch"), failed)
 
 
 def test_win_rates(run_roughly, awkward_dir):
-    assert_same_rows(run_roughly("case_rows", case_table.track_win_rates), run_sql(streams_sql.STREAM_WIN_RATES, awkward_dir))
+    assert_same_rows(
+        run_roughly("case_rows", case_table.track_win_rates), run_sql(streams_sql.STREAM_WIN_RATES, awkward_dir)
+    )
 
 
 def test_fetch_health(run_roughly, awkward_dir):
@@ -99,11 +103,16 @@ def test_a_late_failure_joins_two_bursts_or_completes_one(spark, tmp_path):
     noon = datetime(2026, 7, 1, 12)
 
     def deliver(*seconds):
-        rows = [{"response_id": n, "list_id": 1, "url": f"u{n % 7}", "tried_at": noon + timedelta(seconds=n)} for n in seconds]
+        rows = [
+            {"response_id": n, "list_id": 1, "url": f"u{n % 7}", "tried_at": noon + timedelta(seconds=n)}
+            for n in seconds
+        ]
         write_rows(tmp_path / "in", "fetch_responses", rows, f"from{seconds[0]}")
         responses = read_stream(spark, f"{tmp_path}/in", "fetch_responses")
         bursts = rows_of(fetch_monitor.detect_failure_bursts(responses, f"{tmp_path}/out").finish())
-        return sorted(((row["first_at"] - noon).seconds, (row["last_at"] - noon).seconds, row["n_failures"]) for row in bursts)
+        return sorted(
+            ((row["first_at"] - noon).seconds, (row["last_at"] - noon).seconds, row["n_failures"]) for row in bursts
+        )
 
     assert deliver(0, 60, 120, 180, 300, 310, 320, 1000, 1060) == [(0, 180, 4), (300, 320, 3)]
     assert deliver(1120) == [(0, 180, 4), (300, 320, 3), (1000, 1120, 3)]
