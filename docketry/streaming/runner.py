@@ -4,6 +4,7 @@ Rows may arrive days late and must still count, so no stream has a watermark. St
 aggregated row per key, and in RocksDB rather than on the executors' heaps.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,20 @@ class RunningStream:
         return self.read()
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the user has not made, just long enough for a starting stream to copy them."""
+    with _STARTING:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def start(
     stream: DataFrame, output: str, write_batch: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
@@ -47,16 +63,8 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
-    # A stream copies the session's settings when it starts. Those that the user has made are left alone.
-    settings = stream.sparkSession.conf
-    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, _STATE_SETTINGS[name])
-    try:
+    with _state_settings(stream.sparkSession):
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
-    finally:
-        for name in unset:
-            settings.unset(name)
 
 
 @contextmanager

@@ -1,17 +1,22 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
+from docketry.queries import catalog
+from docketry.schema import TABLE_SCHEMAS
 from docketry.session import session_builder
 from tests.awkward import write_awkward_tables
-from tests.support import settings
+from tests.support import rows_of, settings, write_rows
 
 # With these, small tables take the paths meant for large ones.
 AS_IF_LARGE = {
     "spark.docketry.maxGroupRows": "4",
     "spark.docketry.maxInlineTerms": "2",
+    "spark.sql.shuffle.partitions": "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -49,6 +54,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=int(os.environ.get("AWKWARD_SEED", "1")))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLE_SCHEMAS:
+        write_rows(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
@@ -61,3 +74,22 @@ def data_dir(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The rows of the queries that a module's selected tests ``name``, on the sample, awkward or empty tables.
+
+    Small queries mostly wait, so several run at a time.
+    """
+    data_dir, queries = request.getfixturevalue(f"{request.param}_dir"), catalog()
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    names = [params["name"] for params in selected if params["results"] == request.param]
+
+    def run(name: str) -> list[dict]:
+        return rows_of(queries[name](spark, data_dir))
+
+    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
+        started = {name: pool.submit(run, name) for name in names}
+        yield SimpleNamespace(data_dir=data_dir, rows=lambda name: started[name].result())
+        pool.shutdown(cancel_futures=True)
