@@ -11,10 +11,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.errors import UsageError
 from docketry.jobs import analysis, case_table, export, fetch, lists, parse, search, training, workflow
 from docketry.queries import catalog
 from docketry.session import session_builder
-from docketry.sources.storage import MissingInput, write_table
+from docketry.sources.storage import write_table
 from docketry.sources.tables import read_stream, read_table
 from docketry.streaming import case_table as case_streams
 from docketry.streaming import collection, fetch_monitor
@@ -63,7 +64,7 @@ def _types(parameter: inspect.Parameter) -> tuple:
     return typing.get_args(parameter.annotation) or (parameter.annotation,)
 
 
-def _add_command(commands, name: str, function: Callable, run: Callable) -> None:
+def _add_command(commands, name: str, function: Callable, run: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name.replace("_", "-"), help=description.splitlines()[0], description=description)
     command.set_defaults(run=lambda spark, **arguments: run(spark, function, arguments))
@@ -77,6 +78,7 @@ def _add_command(commands, name: str, function: Callable, run: Callable) -> None
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _CONVERTERS.get(kind)}
             shown = None if parameter.default is None else "default: %(default)s"
             command.add_argument(option, default=parameter.default, help=shown, **reading)
+    return command
 
 
 def _run_job(spark: SparkSession, job: Callable, arguments: dict) -> int:
@@ -90,7 +92,7 @@ def _run_stream(spark: SparkSession, stream: Callable, arguments: dict) -> int:
         name for name, each in inspect.signature(stream).parameters.items() if DataFrame in _types(each)
     )
     tables = {name: read_table(spark, arguments[name], name) for name in fixed if arguments[name]}
-    tables[followed] = read_stream(spark, arguments[followed], followed)
+    tables[followed] = read_stream(spark, arguments[followed], followed, arguments.pop("files_per_batch"))
     stream(**arguments | tables).query.awaitTermination()
     return 0
 
@@ -111,7 +113,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         _add_command(commands, job.__name__, job, _run_job)
     for stream in STREAMS:
-        _add_command(commands, f"stream_{stream.__name__}", stream, _run_stream)
+        command = _add_command(commands, f"stream_{stream.__name__}", stream, _run_stream)
+        command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
 
     queries = catalog()
     query = commands.add_parser(
@@ -129,12 +132,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if its input is missing or the job counts as failed."""
+    """Run one command. The exit code is 1 if it cannot run as called or the job counts as failed."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("docketry").setLevel(logging.INFO)
     try:
         return arguments.pop("run")(SparkSession.getActiveSession() or session_builder().getOrCreate(), **arguments)
-    except (MissingInput, FileExistsError) as error:
+    except UsageError as error:
         print(error, file=sys.stderr)
         return 1

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docketry.errors import BadSetting
+
 # Every character with the Unicode White_Space property. Spark's plain trim removes only U+0020.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -97,7 +99,7 @@ def count_occurrences(text: Column, term: str) -> Column:
 def split_at(text: Column, term: str) -> Column:
     """The stretches of text before, between and after the occurrences of a literal term."""
     if not term:
-        raise ValueError("The term must not be empty.")
+        raise BadSetting("The term must not be empty.")
     return F.split(text, re.escape(term))
 
 

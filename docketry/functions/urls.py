@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docketry.errors import BadSetting
 from docketry.functions.text import first_rule, non_blank, trim
 
 # The query parameter that identifies a document on the site.
@@ -34,7 +35,7 @@ def resolve_url(link: Column, base_url: str) -> Column:
     """
     base = urlsplit(base_url)
     if not (base.scheme and base.netloc):
-        raise ValueError(f"The base URL must be absolute: {base_url!r}")
+        raise BadSetting(f"The base URL must be absolute: {base_url!r}")
     origin = f"{base.scheme}://{base.netloc}"
     folder = base.path.rpartition("/")[0] + "/"
 

@@ -25,8 +25,8 @@ def export_cases(
     """Complete and order the preview's columns, clean every cell, stamp the time and write the case table as CSV.
 
     ``run_time`` defaults to now. ``keep_snippet`` keeps the evidence for the claimed sum, and ``keep_file_names``
-    exempts ``source_file`` from cleaning, so that it still matches the page store. Rows are in no order, and need no
-    shuffle, unless ``sort_by_file`` is set.
+    exempts ``source_file`` from cleaning, so that it still matches the page store. Rows are in no particular order
+    unless ``sort_by_file`` is set.
     """
     cells = read_case_cells(spark, preview, "preview (run the parse job first)", term)
     cases = stamp(clean_preview(cells, keep_snippet, keep_file_names), run_time or datetime.now())

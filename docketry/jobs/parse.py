@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.errors import MissingInput
 from docketry.functions.text import non_blank
 from docketry.jobs.common import JobResult, concurrently, publish
 from docketry.plans import extraction
@@ -10,16 +11,18 @@ from docketry.plans import pages as page_plans
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv, read_text_json, write_csv, write_json
 from docketry.sources.inputs import read_pages, read_provinces
-from docketry.sources.storage import MissingInput, materialize_measured
+from docketry.sources.storage import materialize_measured
 from docketry.sources.tables import read_table, spread
 
 
-def write_preview(preview: DataFrame, csv_output: str, json_output: str, term: str = STUDIED_TERM) -> None:
-    """Replace the preview's two files: CSV and JSON lines. Nulls are written as ''."""
+def write_preview(
+    preview: DataFrame, csv_output: str, json_output: str, term: str = STUDIED_TERM, sort_csv: bool = False
+) -> None:
+    """Replace the preview as CSV, if wanted in order of ``source_file``, and as JSON lines. Nulls become ''."""
     cells, names = preview.select(*PREVIEW_COLUMNS).fillna(""), headers(PREVIEW_COLUMNS, term)
     concurrently(
         preview.sparkSession,
-        lambda: write_csv(cells, csv_output, names),
+        lambda: write_csv(cells.orderBy("source_file") if sort_csv else cells, csv_output, names),
         lambda: write_json(cells, json_output, names),
     )
 
@@ -51,7 +54,7 @@ def parse_pages(
     preview, figures = materialize_measured(parsed, n_pages=F.count("*"), n_errors=F.count("parse_error"))
     if not figures["n_pages"]:
         raise MissingInput(f"There is no HTML file in {pages}.")
-    write_preview(preview.orderBy("source_file"), csv_output, json_output, term)
+    write_preview(preview, csv_output, json_output, term, sort_csv=True)
     written = read_text_csv(spark, csv_output, headers(PREVIEW_COLUMNS, term))
     return JobResult(written.withColumn("parse_error", non_blank("parse_error")), figures)
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.errors import BadSetting, MissingInput
 from docketry.jobs.analysis import analyze_cases
 from docketry.jobs.common import JobResult
 from docketry.jobs.export import export_cases
@@ -14,7 +15,7 @@ from docketry.jobs.parse import parse_pages
 from docketry.plans.reports import REPORTS
 from docketry.schema import FIELDS, PREVIEW_COLUMNS, SEARCH_PAGE, STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv
-from docketry.sources.storage import MissingInput, exists, finished_at
+from docketry.sources.storage import exists, finished_at
 
 # The stages in order, each with the outputs that show it finished. Outputs in one tuple are written side by side.
 STAGES = {
@@ -84,7 +85,7 @@ def run_stages(
     """
     folder, names = Workspace(spark, workspace, term), list(STAGES)
     if stop not in names or start not in (None, *names[: names.index(stop) + 1]):
-        raise ValueError(f"start and stop must be among {', '.join(names)}, in that order.")
+        raise BadSetting(f"start and stop must be among {', '.join(names)}, in that order.")
     fetches = bool(lists) or "fetch" in (start, stop) or exists(spark, f"{workspace}/fetch")
     stages = names[0 if fetches else 1 : names.index(stop) + 1]
     if start is None:

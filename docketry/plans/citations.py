@@ -36,7 +36,9 @@ def appealed_decisions(decisions: DataFrame) -> DataFrame:
         F.min("doc_id").alias("least"), F.max("doc_id").alias("second")
     )
     parent = F.coalesce(F.nullif("least", "doc_id"), F.nullif("second", "doc_id"))
-    return lookup(numbers, holders, ["appealed"]).select("doc_id", parent.alias("parent_id"))
+    is_appeal = F.col("appealed").isNotNull()
+    appeals = lookup(numbers.where(is_appeal), holders, ["appealed"]).select("doc_id", parent.alias("parent_id"))
+    return appeals.unionByName(numbers.where(~is_appeal).select("doc_id"), allowMissingColumns=True)
 
 
 def appeal_chains(decisions: DataFrame) -> DataFrame:

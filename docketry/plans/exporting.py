@@ -29,7 +29,12 @@ def scan_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     with_header = split.withColumn("_header", F.transform(csv_cells(F.get(records, 0)), unquote))
     places = F.transform(F.lit(list(headers.values())), lambda header: F.array_position("_header", header).cast("int"))
     body = F.slice(records, 2, F.size(records))
-    rows = with_header.withColumn("_places", places).select(*others, "_places", F.explode(body).alias("_record"))
+    rows = (
+        with_header.withColumn("_places", places)
+        .select(*others, "_places", F.posexplode(body).alias("_offset", "_record"))
+        # One file may hold a large share of all records, so they are dealt out before the work on each begins.
+        .repartition("_offset", "_record")
+    )
     cells = computed_once(
         rows.select(*others, "_places", F.transform(csv_cells(F.col("_record")), unquote).alias("_cells"))
     )

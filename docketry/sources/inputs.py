@@ -11,7 +11,7 @@ from docketry.plans.exporting import scan_csv_files
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.files import read_csv, read_packed_lists
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import file_format, finished_at, require
+from docketry.sources.storage import file_format, finished_at, matching_names, require, require_unicode_names
 from docketry.sources.tables import read_table, spread
 
 
@@ -20,6 +20,7 @@ def _read_files(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
 
     Spark's scan passes over empty and unreadable files, so its rows are matched against its listing.
     """
+    require_unicode_names(spark, path)
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=recursive, ignoreCorruptFiles=True)
     scan = reader.load(path).withColumn("uri", F.col("_metadata.file_path"))
     uris = sorted((uri.replace(":///", ":/", 1) for uri in scan.inputFiles()), key=unquote)
@@ -46,7 +47,10 @@ def read_pages(spark: SparkSession, path: str, for_parsing: bool = False) -> Dat
         pages = read_table(spark, path, "raw_pages")
         return spread(pages) if for_parsing else pages
     files = _read_files(spark, path, recursive=False)
-    return files.select(F.col("file_name").alias("source_file"), "content", F.col("modified_at").alias("landed_at"))
+    pages = files.select(F.col("file_name").alias("source_file"), "content", F.col("modified_at").alias("landed_at"))
+    # Spark will not open a file whose name starts like this. Such a page is reported as unreadable, not left out.
+    hidden = pa.table({"source_file": pa.array(matching_names(spark, path, "[_.]*.html"), pa.string())})
+    return pages.unionByName(spark.createDataFrame(hidden), allowMissingColumns=True)
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:

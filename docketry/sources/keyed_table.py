@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docketry.errors import MissingInput
 from docketry.operators.groups import last_per_key
-from docketry.sources.storage import MissingInput, finished_folders, write_table
+from docketry.sources.storage import finished_folders, write_table
 
 VERSION, REMOVED = "_version", "_removed"
 

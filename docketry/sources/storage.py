@@ -1,20 +1,19 @@
 """Paths on the cluster's shared storage, and scratch tables that cut a plan's lineage."""
 
+import codecs
 import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
+from docketry.errors import BadSetting, MissingInput, OccupiedOutput
+
+_SUCCESS_MARKER = "_SUCCESS"
 
 # Finished outputs are recognised by their marker, so it is requested even where a cluster switches it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class MissingInput(FileNotFoundError):
-    """A job's input does not exist or holds nothing to work on."""
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -32,15 +31,30 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInput(f"Cannot find the {what} at {path}.")
 
 
+def require_unicode_names(spark: SparkSession, path: str) -> None:
+    """Fail if listing the path would silently leave out files with Chinese names, as Java does in an ASCII locale."""
+    file_system, _ = _locate(spark, path)
+    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+    if file_system.getScheme() == "file" and codecs.lookup(encoding).name == "ascii":
+        raise BadSetting(f"Cannot list {path} in an ASCII locale. Start Spark with LC_ALL=C.UTF-8.")
+
+
+def matching_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The names in the folder that match a glob pattern."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [entry.getPath().getName() for entry in entries]
+
+
 def finished_at(spark: SparkSession, path: str) -> int | None:
     """When a write to this folder was completed, in epoch milliseconds; None if none was."""
-    file_system, marker = _locate(spark, f"{path}/{SUCCESS_MARKER}")
+    file_system, marker = _locate(spark, f"{path}/{_SUCCESS_MARKER}")
     return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
 
 
 def finished_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """The sorted names of the completely written folders under the path that match a glob pattern."""
-    file_system, markers = _locate(spark, f"{path}/{pattern}/{SUCCESS_MARKER}")
+    file_system, markers = _locate(spark, f"{path}/{pattern}/{_SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
@@ -64,7 +78,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        raise BadSetting("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="docketry-"))
     return context.getCheckpointDir()
 
@@ -85,7 +99,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
         for entry in file_system.listStatus(location):
             name = entry.getPath().getName()
             if not (name.startswith(("part-", "_", ".")) or "=" in name):
-                raise FileExistsError(f"{path} is not an earlier output: it holds {name}. Choose another path.")
+                raise OccupiedOutput(f"{path} is not an earlier output: it holds {name}. Choose another path.")
     return rows.write.mode("overwrite").options(**_MARK_SUCCESS)
 
 

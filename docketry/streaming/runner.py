@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from docketry.errors import OccupiedOutput
 from docketry.operators.groups import computed_once
 from docketry.sources.keyed_table import KeyedTable
 from docketry.sources.storage import exists, finished_at, write_table
@@ -95,7 +96,7 @@ def unless_written(
         elif written == batch_id:
             _consume(batch)
         else:
-            raise RuntimeError(f"{table.path} is ahead of the stream's saved progress. Use a new output folder.")
+            raise OccupiedOutput(f"{table.path} is ahead of the stream's saved progress. Use a new output folder.")
 
     return write_once
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from docketry.errors import BadSetting, MissingInput
 from docketry.jobs import analysis, case_table, export, fetch, lists, parse, workflow
 from docketry.plans.listing import consolidate
 from docketry.plans.reports import REPORTS
@@ -14,7 +15,6 @@ from docketry.plans.worklist import list_entries
 from docketry.schema import FIELDS, LIST_MEMBERS, PREVIEW_COLUMNS, headers
 from docketry.sources.files import write_list_files, write_packed_lists
 from docketry.sources.inputs import read_lists
-from docketry.sources.storage import MissingInput
 from tests import brute_force
 from tests.support import assert_same_rows, frame, read_rows, rows_of, write_rows
 
@@ -166,7 +166,7 @@ def test_landing_takes_the_number_of_tries_and_pages_saved_later_by_hand(spark,
 def test_a_folder_of_pages_becomes_csv_and_json(spark, tmp_path):
     folder = tmp_path / "raw pages"
     (folder / "old").mkdir(parents=True)
-    for name in ("另存 (1) #2 100%+[x].html", "b.html", "c.HTML", "old/d.html"):
+    for name in ("另存 (1) #2 100%+[x].html", "b.html", "_hidden.html", "c.HTML", "old/d.html"):
         (folder / name).write_text(PAGE, "utf-8")
     (folder / "empty.html").touch()
     (folder / "hostile.html").write_text("&#" + "9" * 5000 + ";")
@@ -174,9 +174,10 @@ def test_a_folder_of_pages_becomes_csv_and_json(spark, tmp_path):
     for _ in range(2):
         result = parse.parse_pages(spark, str(folder), f"{tmp_path}/csv", f"{tmp_path}/json", term="甲签")
 
-    assert result.figures == {"n_pages": 4, "n_errors": 1}
+    assert result.figures == {"n_pages": 5, "n_errors": 2}
     assert all(part.read_bytes().startswith(b"\xef\xbb\xbf") for part in parts(tmp_path / "csv"))
-    rows = csv_rows(tmp_path / "csv")
+    hidden, *rows = csv_rows(tmp_path / "csv")
+    assert hidden["source_file"] == "_hidden.html" and hidden["parse_error"]
     assert list(rows[0]) == list(headers(PREVIEW_COLUMNS, "甲签").values())
     assert [row["source_file"] for row in rows] == ["b.html", "empty.html", "hostile.html", "另存 (1) #2 100%+[x].html"]
     expected = "（2025）测01民初7号,借款纠纷,1000,250,0.25,部分胜诉,青海省海南州法院,海南,,无法判断,是,无法判断,否"
@@ -185,7 +186,7 @@ def test_a_folder_of_pages_becomes_csv_and_json(spark, tmp_path):
     assert rows[2]["是否胜诉"] == "" and rows[2]["parse_error"]
     lines = [line for part in parts(tmp_path / "json") for line in part.read_text("utf-8").splitlines()]
     assert "案号" in lines[0]
-    assert_same_rows([json.loads(line) for line in lines], rows)
+    assert_same_rows([json.loads(line) for line in lines], [hidden, *rows])
 
 
 def test_parsing_a_folder_without_html_fails_and_writes_nothing(spark, tmp_path):
@@ -195,6 +196,16 @@ def test_parsing_a_folder_without_html_fails_and_writes_nothing(spark, tmp_path)
     assert not (tmp_path / "csv").exists()
 
 
+def test_a_locale_that_would_hide_chinese_file_names_is_refused(spark, tmp_path):
+    properties = spark._jvm.java.lang.System
+    before = properties.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
+    try:
+        with pytest.raises(BadSetting, match="LC_ALL"):
+            parse.parse_pages(spark, str(tmp_path), f"{tmp_path}/csv", f"{tmp_path}/json")
+    finally:
+        properties.setProperty("sun.jnu.encoding", before)
+
+
 def test_loose_csv_files_with_their_own_headers_are_exported(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_bytes('案由,案号,raw_标的片段\r\n" 甲\r\n乙 ",nan,证据\r\n'.encode("utf-8-sig"))
