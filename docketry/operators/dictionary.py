@@ -32,8 +32,9 @@ class TermFinder:
     def __init__(self, terms: DataFrame):
         self._few = _terms_if_few(terms)
         if self._few is None:
-            self._terms, measured = materialize_measured(terms.select("term"), lengths=_joined_lengths())
-            self._lengths = [int(length) for length in measured["lengths"].split(",")]
+            lengths = F.collect_set(F.length("term"))
+            self._terms, measured = materialize_measured(terms.select("term"), lengths=lengths)
+            self._lengths = measured["lengths"]
 
     def find(self, rows: DataFrame, text: str) -> DataFrame:
         """One row per input row and term in its text, with ``term`` and its position ``first_at`` in place of the text.
@@ -57,10 +58,6 @@ class TermFinder:
         return hits.groupBy(*others, "term").agg((F.min("_offset") + 1).alias("first_at"))
 
 
-def _joined_lengths() -> Column:
-    return F.array_join(F.collect_set(F.length("term").cast("string")), ",")
-
-
 def best_entries(texts: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
     """For each distinct text that holds a term, the entry with the lowest ``priority`` whose ``term`` occurs in it."""
     entries = first_per_key(dictionary, ["term"], ["priority"])

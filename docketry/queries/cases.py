@@ -9,6 +9,7 @@ from docketry.jobs.export import export_cases
 from docketry.jobs.parse import read_preview, write_preview
 from docketry.plans import cases, exporting
 from docketry.schema import PREVIEW_COLUMNS, headers
+from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.storage import scratch_path
 from docketry.sources.tables import load, table_path
 
@@ -18,7 +19,7 @@ EXPORT_TIME = datetime(2026, 10, 1, 8)
 
 def preview_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of preview CSV files with differing headers, as one table of text columns."""
-    return exporting.scan_csv_files(load(spark, data_dir, "preview_files"), headers(PREVIEW_COLUMNS))
+    return scan_csv_files(load(spark, data_dir, "preview_files"), headers(PREVIEW_COLUMNS))
 
 
 def preview_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def stream_case_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and win rates per province, kept current as exports arrive."""
-    return case_table.track_win_rates(_follow(spark, data_dir, "case_rows"), scratch_path(spark, "win_rates")).finish()
+    exports = _follow(spark, data_dir, "case_rows")
+    return case_table.track_win_rates(exports, scratch_path(spark, "win_rates")).finish().drop("score_sum")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

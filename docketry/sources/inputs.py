@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.plans.exporting import scan_csv_files
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
+from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.files import read_csv, read_packed_lists
 from docketry.sources.keyed_table import KeyedTable
 from docketry.sources.storage import file_format, finished_at, matching_names, require, require_unicode_names
@@ -77,10 +77,9 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _known_columns_as_text(rows: DataFrame, known: Mapping[str, str]) -> DataFrame:
-    rows = rows.withColumnsRenamed({header: name for name, header in known.items()})
-    return rows.select(
-        *((F.col(name) if name in rows.columns else F.lit(None)).cast("string").alias(name) for name in known)
-    )
+    named = rows.withColumnsRenamed({header: name for name, header in known.items()})
+    absent = [F.lit(None).alias(name) for name in known if name not in named.columns]
+    return named.select("*", *absent).select(*(F.col(name).cast("string") for name in known))
 
 
 def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDIED_TERM) -> DataFrame:
@@ -96,9 +95,9 @@ def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDI
         return _known_columns_as_text(kept.read(), known)
     if file_format(spark, path) == "parquet":
         rows = spark.read.parquet(path)
-        return scan_csv_files(
-            rows.select("content"), known
-        ) if "content" in rows.columns else _known_columns_as_text(rows, known)
+        if "content" in rows.columns:
+            return scan_csv_files(rows.select("content"), known)
+        return _known_columns_as_text(rows, known)
     if finished_at(spark, path) is not None:
         return _known_columns_as_text(read_csv(spark, path), known)
     return scan_csv_files(spark.read.text(path, wholetext=True).toDF("content"), known)

@@ -85,6 +85,14 @@ class KeyedTable:
         own_folder = finished_folders(self.spark, self.path, f"{version:012d}-*")[:1]
         return self._scan(own_folder).where(~F.col(REMOVED)).drop(REMOVED, VERSION)
 
+    def plus(self, increments: DataFrame) -> DataFrame:
+        """For each key in ``increments``, the sums of its stored and its new values, ready to be upserted."""
+        stored = self.read().select(increments.columns).withColumn("_touched", F.lit(False))
+        both = stored.unionByName(increments.withColumn("_touched", F.lit(True)))
+        sums = (F.sum(name).alias(name) for name in increments.columns if name not in self.keys)
+        totals = both.groupBy(*self.keys).agg(*sums, F.bool_or("_touched").alias("_touched"))
+        return totals.where("_touched").drop("_touched")
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Insert or replace the rows, which hold each key once, and return the update's number.
 
@@ -96,9 +104,8 @@ class KeyedTable:
             version = 0 if last is None else last + 1
         elif last is not None and version <= last:
             return version
-        self._write(
-            rows.withColumn(VERSION, F.lit(version).cast("long")), version, "full" if last is None else "changes"
-        )
+        numbered = rows.withColumn(VERSION, F.lit(version).cast("long"))
+        self._write(numbered, version, "full" if last is None else "changes")
         if len(self._current_folders()) > self.max_changes:
             self._write(self.read(with_version=True), version, "full")
         return version

@@ -5,19 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.functions.cells import category, win_score
+from docketry.operators.groups import computed_once, hash_first
 from docketry.plans.cases import CELLS, latest_exports
 from docketry.plans.exporting import clean_cells, parse_failed
 from docketry.plans.reports import score_counts
+from docketry.sources.batch_log import BatchLog
 from docketry.sources.keyed_table import REMOVED, KeyedTable
-from docketry.streaming.runner import (
-    BatchLog,
-    RunningStream,
-    added_counts,
-    aggregate_noting_new,
-    cached,
-    start,
-    unless_written,
-)
+from docketry.streaming.runner import RunningStream, aggregate_noting_new, start
+
+WIN_RATES = "province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE, win_rate DOUBLE"
 
 
 def upsert_cases(preview_rows: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
@@ -28,14 +24,18 @@ def upsert_cases(preview_rows: DataFrame, output: str, *, interval: str | None =
     # Each failed parse is a group of its own, so it neither displaces a good row nor is lost behind one.
     keyed = preview_rows.withColumn("failed_at", F.when(parse_failed(), F.col("parsed_at")))
     newest_row = F.max_by(F.struct(*preview_rows.columns), "parsed_at").alias("row")
-    newest = aggregate_noting_new(keyed, ["source_file", "failed_at"], newest_row).select("row.*", "is_new")
+    newest = aggregate_noting_new(keyed, hash_first("source_file", "failed_at"), newest_row).select("row.*", "is_new")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            quarantine.append(rows.where(parse_failed() & F.col("is_new")).drop("is_new"), batch_id)
+        # The batch itself claims a sort order by columns that it no longer has, on which Spark's cache fails.
+        rows = computed_once(batch).persist()
+        try:
+            quarantine.append(rows.where(parse_failed() & F.col("is_new")), batch_id)
             table.upsert(clean_cells(rows.where(~parse_failed()), CELLS).select(columns), batch_id)
+        finally:
+            rows.unpersist()
 
-    return RunningStream(start(newest, output, unless_written(table, write_batch), interval), table.read)
+    return start(newest, write_batch, [quarantine, table], output, interval)
 
 
 def track_win_rates(case_rows: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
@@ -43,13 +43,10 @@ def track_win_rates(case_rows: DataFrame, output: str, *, interval: str | None =
 
     The table ``files`` remembers what each file contributes, which is taken back when it is exported again.
     """
-    spark = case_rows.sparkSession
-    newest = latest_exports(
-        case_rows, category(F.col("province")).alias("province"), win_score(F.col("outcome")).alias("win_score")
-    )
-    files = KeyedTable(spark, f"{output}/files", ["source_file"], newest.schema)
-    schema = StructType.fromDDL("province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE, win_rate DOUBLE")
-    table = KeyedTable(spark, f"{output}/table", ["province"], schema)
+    province, score = category(F.col("province")).alias("province"), win_score(F.col("outcome")).alias("win_score")
+    newest = latest_exports(case_rows, province, score)
+    files = KeyedTable(case_rows.sparkSession, f"{output}/files", ["source_file"], newest.schema)
+    table = KeyedTable(case_rows.sparkSession, f"{output}/table", ["province"], StructType.fromDDL(WIN_RATES))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files.upsert(batch, batch_id)
@@ -58,7 +55,6 @@ def track_win_rates(case_rows: DataFrame, output: str, *, interval: str | None =
         replaced = files.as_of(batch_id - 1).read(only=changed).groupBy("province").agg(*score_counts())
         taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
         derived = {"win_rate": F.try_divide("score_sum", "n_scored"), REMOVED: F.col("n_cases") == 0}
-        table.upsert(added_counts(table, added.unionByName(taken_back)).withColumns(derived), batch_id)
+        table.upsert(table.plus(added.unionByName(taken_back)).withColumns(derived), batch_id)
 
-    query = start(newest, output, unless_written(table, write_batch), interval)
-    return RunningStream(query, lambda: table.read().drop("score_sum"))
+    return start(newest, write_batch, [files, table], output, interval)

@@ -8,9 +8,14 @@ from docketry.operators.groups import first_per_key
 from docketry.plans import listing, pages, search, worklist
 from docketry.plans.cases import CELLS
 from docketry.schema import SEARCH_PAGE, SITE, STUDIED_TERM, text_columns
+from docketry.sources.batch_log import BatchLog
+from docketry.sources.keyed_table import KeyedTable
 from docketry.sources.storage import materialize
 from docketry.sources.tables import spread
-from docketry.streaming.runner import BatchLog, RunningStream, keep_by_key, start
+from docketry.streaming.runner import RunningStream, start
+
+PARSED_PAGES = f"source_file STRING, landed_at TIMESTAMP_NTZ, {text_columns(*CELLS)}, unreadable BOOLEAN"
+ALERTS = "doc_id BIGINT, keyword STRING, first_at INT, published_at TIMESTAMP_NTZ"
 
 
 def consolidate_lists(
@@ -19,7 +24,8 @@ def consolidate_lists(
     """Keep each crawl's first row per case, by page and position. A late row displaces one placed after it."""
     keys = ["crawl_id", "dedupe_key"]
     firsts = first_per_key(listing.keyed_entries(listing_rows, site), keys, ["page_no", "pos"])
-    return keep_by_key(firsts, keys, output, interval)
+    table = KeyedTable(listing_rows.sparkSession, f"{output}/table", keys, firsts.schema)
+    return start(firsts, table.upsert, [table], output, interval)
 
 
 def queue_fetches(
@@ -36,9 +42,12 @@ def queue_fetches(
     wanted = entries.groupBy("source_file").agg(
         F.min("url").alias("url"), F.min("written_at").alias("first_listed_at"), F.count("*").alias("n_entries")
     )
-    return keep_by_key(
-        wanted, ["source_file"], output, interval, lambda batch: batch.join(landed, "source_file", "left_anti")
-    )
+    table = KeyedTable(list_files.sparkSession, f"{output}/table", ["source_file"], wanted.schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.join(landed, "source_file", "left_anti"), batch_id)
+
+    return start(wanted, write_batch, [table], output, interval)
 
 
 def extract_pages(
@@ -50,16 +59,13 @@ def extract_pages(
     interval: str | None = None,
 ) -> RunningStream:
     """Parse pages into the 13 fields as they land, appending each to a table exactly once."""
-    schema = StructType.fromDDL(
-        f"source_file STRING, landed_at TIMESTAMP_NTZ, {text_columns(*CELLS)}, unreadable BOOLEAN"
-    )
-    table = BatchLog(raw_pages.sparkSession, f"{output}/table", schema)
+    table = BatchLog(raw_pages.sparkSession, f"{output}/table", StructType.fromDDL(PARSED_PAGES))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = pages.parse_pages(spread(batch), provinces, term)
-        table.append(parsed.withColumn("unreadable", F.col("parse_error").isNotNull()).select(schema.names), batch_id)
+        table.append(parsed.withColumn("unreadable", F.col("parse_error").isNotNull()), batch_id)
 
-    return RunningStream(start(raw_pages, output, write_batch, interval), table.read)
+    return start(raw_pages, write_batch, [table], output, interval)
 
 
 def alert_on_keywords(
@@ -76,11 +82,9 @@ def alert_on_keywords(
     """
     searches = search.saved_searches(crawl_runs, search.Search(term))
     finder = search.keyword_finder(searches.where(F.col("keyword") != ""))
-    schema = StructType.fromDDL("doc_id BIGINT, keyword STRING, first_at INT, published_at TIMESTAMP_NTZ")
-    table = BatchLog(decision_texts.sparkSession, f"{output}/table", schema)
+    table = BatchLog(decision_texts.sparkSession, f"{output}/table", StructType.fromDDL(ALERTS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(finder.find(batch, "body").withColumnRenamed("term", "keyword").select(schema.names), batch_id)
+        table.append(finder.find(batch, "body").withColumnRenamed("term", "keyword"), batch_id)
 
-    texts = decision_texts.select("doc_id", "published_at", "body")
-    return RunningStream(start(texts, output, write_batch, interval), table.read)
+    return start(decision_texts.select("doc_id", "published_at", "body"), write_batch, [table], output, interval)

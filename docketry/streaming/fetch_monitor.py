@@ -6,17 +6,18 @@ from pyspark.sql.types import StructType
 
 from docketry.operators.groups import first_per_key, lookup
 from docketry.plans import fetching
+from docketry.sources.batch_log import BatchLog
 from docketry.sources.keyed_table import REMOVED, KeyedTable
-from docketry.streaming.runner import BatchLog, RunningStream, added_counts, first_deliveries, start, unless_written
+from docketry.streaming.runner import RunningStream, first_deliveries, start
+
+HOURS = "hour_start TIMESTAMP_NTZ, n_tries BIGINT, n_good BIGINT, n_short BIGINT, n_no_page BIGINT"
+BURSTS = "list_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, n_failures BIGINT, n_urls BIGINT"
 
 
 def track_fetch_health(fetch_responses: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
     """Keep hourly counts of good pages, short pages and tries that returned nothing, each response once."""
     verdicts = {"n_good": fetching.GOOD, "n_short": fetching.TOO_SHORT, "n_no_page": fetching.NO_PAGE}
-    schema = StructType.fromDDL(
-        "hour_start TIMESTAMP_NTZ, n_tries BIGINT, n_good BIGINT, n_short BIGINT, n_no_page BIGINT"
-    )
-    table = KeyedTable(fetch_responses.sparkSession, f"{output}/table", ["hour_start"], schema)
+    table = KeyedTable(fetch_responses.sparkSession, f"{output}/table", ["hour_start"], StructType.fromDDL(HOURS))
     # date_trunc would pass through the session's time zone, in which some clock hours may not exist.
     hour_start = F.to_date("tried_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("tried_at"))
     judged = fetch_responses.select(
@@ -25,33 +26,25 @@ def track_fetch_health(fetch_responses: DataFrame, output: str, *, interval: str
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (F.count_if(F.col("verdict") == verdict).alias(name) for name, verdict in verdicts.items())
-        table.upsert(
-            added_counts(table, batch.groupBy("hour_start").agg(F.count("*").alias("n_tries"), *counts)), batch_id
-        )
+        table.upsert(table.plus(batch.groupBy("hour_start").agg(F.count("*").alias("n_tries"), *counts)), batch_id)
 
-    return RunningStream(
-        start(first_deliveries(judged), output, unless_written(table, write_batch), interval), table.read
-    )
+    return start(first_deliveries(judged), write_batch, [table], output, interval)
 
 
 def _burst_changes(new_failures: DataFrame, all_failures: DataFrame, bursts: DataFrame) -> DataFrame:
     """The bursts from each list's earliest new failure on, and the removal of those that were merged into them."""
+
+    def from_then_on(rows: DataFrame, time: str, starts: DataFrame) -> DataFrame:
+        return lookup(rows, starts, ["list_id"], "inner").where(F.col(time) >= F.col("since"))
+
     # How far back a run of failures can begin that is too short to be stored, yet near enough to join a new one.
     reach = F.make_dt_interval(secs=F.lit(fetching.BURST_GAP_SECONDS * (fetching.BURST_MIN_FAILURES - 1)))
     touched = new_failures.groupBy("list_id").agg((F.min("tried_at") - reach).alias("since"))
-    outdated = (
-        lookup(bursts, touched, ["list_id"], "inner")
-        .where(F.col("last_at") >= F.col("since"))
-        .select("list_id", "first_at")
-    )
-    starts = touched.union(outdated).groupBy("list_id").agg(F.min("since").alias("since"))
-    redone = fetching.failure_bursts(
-        lookup(all_failures, starts, ["list_id"], "inner").where(F.col("tried_at") >= F.col("since"))
-    )
-    both = redone.withColumn(REMOVED, F.lit(False)).unionByName(
-        outdated.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True
-    )
-    return first_per_key(both, ["list_id", "first_at"], [REMOVED])
+    outdated = from_then_on(bursts, "last_at", touched).select("list_id", "first_at")
+    widened = touched.union(outdated).groupBy("list_id").agg(F.min("since").alias("since"))
+    redone = fetching.failure_bursts(from_then_on(all_failures, "tried_at", widened)).withColumn(REMOVED, F.lit(False))
+    changes = redone.unionByName(outdated.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+    return first_per_key(changes, ["list_id", "first_at"], [REMOVED])
 
 
 def detect_failure_bursts(fetch_responses: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
@@ -63,14 +56,10 @@ def detect_failure_bursts(fetch_responses: DataFrame, output: str, *, interval:
     failed = fetching.response_verdict(F.length("html")) != fetching.GOOD
     failures = fetch_responses.where(failed).select("response_id", "list_id", "url", "tried_at")
     log = BatchLog(spark, f"{output}/failures", failures.schema)
-    schema = StructType.fromDDL(
-        "list_id BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ, n_failures BIGINT, n_urls BIGINT"
-    )
-    table = KeyedTable(spark, f"{output}/table", ["list_id", "first_at"], schema)
+    table = KeyedTable(spark, f"{output}/table", ["list_id", "first_at"], StructType.fromDDL(BURSTS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_burst_changes(log.append(batch, batch_id), log.read(), table.read()), batch_id)
+        new_failures = log.append(batch, batch_id)
+        table.upsert(_burst_changes(new_failures, log.read(), table.read()), batch_id)
 
-    return RunningStream(
-        start(first_deliveries(failures), output, unless_written(table, write_batch), interval), table.read
-    )
+    return start(first_deliveries(failures), write_batch, [log, table], output, interval)

@@ -1,4 +1,4 @@
-"""Starting streams, and writing their batches so that a replay after a stop changes nothing.
+"""Starting streams so that a batch replayed after a stop changes nothing.
 
 Rows may arrive days late and must still count, so no stream has a watermark. State is instead kept small, one
 aggregated row per key, and in RocksDB rather than on the executors' heaps.
@@ -12,12 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from docketry.errors import OccupiedOutput
-from docketry.operators.groups import computed_once
+from docketry.sources.batch_log import BatchLog
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import exists, finished_at, write_table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,15 +28,15 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class RunningStream:
-    """A started stream, and a function that reads the table it keeps as that stands now."""
+    """A started stream and the table that it keeps."""
 
     query: StreamingQuery
-    read: Callable[[], DataFrame]
+    table: KeyedTable | BatchLog
 
     def finish(self) -> DataFrame:
         """Wait until the stream has ended, and read its table."""
         self.query.awaitTermination()
-        return self.read()
+        return self.table.read()
 
 
 @contextmanager
@@ -56,88 +54,35 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def start(
-    stream: DataFrame, output: str, write_batch: Callable[[DataFrame, int], None], interval: str | None
-) -> StreamingQuery:
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], object],
+    tables: Sequence[KeyedTable | BatchLog],
+    output: str,
+    interval: str | None,
+) -> RunningStream:
     """Start or resume a stream whose progress is saved in the output folder.
 
-    It looks for new files at the given interval, such as "5 minutes"; without one it catches up and ends.
+    ``write_batch`` writes to the tables in the order given, under the batch's number; the last is the stream's result.
+    The stream looks for new files at the interval, such as "5 minutes". Without one it catches up and ends.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
-    with _state_settings(stream.sparkSession):
-        return writer.trigger(**trigger).foreachBatch(write_batch).start()
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """The batch, computed only once while it is written to several outputs."""
-    # An aggregate's batch may claim a sort order by columns that it no longer has, on which Spark's cache fails.
-    rows = computed_once(batch).persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _consume(batch: DataFrame) -> None:
-    """Run a replayed batch without writing it. Spark saves a batch's state only when all its rows have been read."""
-    batch.write.format("noop").mode("append").save()
-
-
-def unless_written(
-    table: KeyedTable, write_batch: Callable[[DataFrame, int], None]
-) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch writer whose last step updates the table, so that it passes over batches the table already has."""
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        written = table.version()
-        if written is None or written < batch_id:
+        written = [table.version() for table in tables]
+        if any(version is not None and version > batch_id for version in written):
+            raise OccupiedOutput(f"The tables in {output} are ahead of the saved progress. Use a new output folder.")
+        if batch_id in written:
+            # A table passes over a batch that it has, but Spark saves a batch's state only when it has been read.
+            batch.write.format("noop").mode("append").save()
+        if written[-1] != batch_id:
             write_batch(batch, batch_id)
-        elif written == batch_id:
-            _consume(batch)
-        else:
-            raise OccupiedOutput(f"{table.path} is ahead of the stream's saved progress. Use a new output folder.")
-
-    return write_once
-
 
-def keep_by_key(
-    updates: DataFrame,
-    keys: Sequence[str],
-    output: str,
-    interval: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> RunningStream:
-    """Keep the table ``table`` in the output folder equal to a streaming aggregate, writing only changed keys."""
-    table = KeyedTable(updates.sparkSession, f"{output}/table", keys, updates.schema)
-    write_batch = unless_written(table, lambda batch, batch_id: table.upsert(prepare(batch), batch_id))
-    return RunningStream(start(updates, output, write_batch, interval), table.read)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """A plain Parquet table to which each batch is appended once, as the partition ``batch=<id>``."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's rows unless they are there already, and return them as written."""
-        path = f"{self.path}/batch={batch_id}"
-        if finished_at(self.spark, path) is None:
-            write_table(rows, path)
-        else:
-            _consume(rows)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        paths = [self.path] if exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.schema).parquet(*paths).drop("batch")
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
+    with _state_settings(stream.sparkSession):
+        return RunningStream(writer.trigger(**trigger).foreachBatch(write_once).start(), tables[-1])
 
 
-def aggregate_noting_new(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def aggregate_noting_new(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """A streaming aggregation with ``is_new``, true in the batch in which a key first arrives."""
     arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
     return arrivals.agg(*aggregates, (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"))
@@ -146,13 +91,3 @@ def aggregate_noting_new(stream: DataFrame, keys: Sequence[str], *aggregates: Co
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row once. Unlike ``dropDuplicates``, this merges the copies of a row before they are shuffled."""
     return aggregate_noting_new(stream, stream.columns).where("is_new").drop("is_new")
-
-
-def added_counts(table: KeyedTable, increments: DataFrame) -> DataFrame:
-    """The table's rows for the keys in ``increments``, with the increments added to their columns."""
-    stored = table.read().select(increments.columns)
-    both = stored.withColumn("_touched", F.lit(False)).unionByName(increments.withColumn("_touched", F.lit(True)))
-    sums = (F.sum(name).alias(name) for name in stored.columns if name not in table.keys)
-    return (
-        both.groupBy(*table.keys).agg(*sums, F.bool_or("_touched").alias("_touched")).where("_touched").drop("_touched")
-    )

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketry.errors import MissingInput
-from docketry.plans.exporting import scan_csv_files
 from docketry.sources import files
+from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.keyed_table import REMOVED, KeyedTable
 from docketry.sources.storage import materialize
 from tests.support import assert_same_rows, settings

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.queries import streams_sql
 from docketry.schema import FIELDS
+from docketry.sources.keyed_table import KeyedTable
 from docketry.sources.tables import load, read_stream
 from docketry.streaming import case_table, collection, fetch_monitor
 from tests import brute_force
@@ -85,7 +86,8 @@ def test_case_upsert_and_its_quarantine(spark, run_roughly, awkward_dir, tmp_pat
 
 def test_win_rates(run_roughly, awkward_dir):
     assert_same_rows(
-        run_roughly("case_rows", case_table.track_win_rates), run_sql(streams_sql.STREAM_WIN_RATES, awkward_dir)
+        run_roughly("case_rows", case_table.track_win_rates).drop("score_sum"),
+        run_sql(streams_sql.STREAM_WIN_RATES, awkward_dir),
     )
 
 
@@ -117,3 +119,31 @@ def test_a_late_failure_joins_two_bursts_or_completes_one(spark, tmp_path):
     assert deliver(0, 60, 120, 180, 300, 310, 320, 1000, 1060) == [(0, 180, 4), (300, 320, 3)]
     assert deliver(1120) == [(0, 180, 4), (300, 320, 3), (1000, 1120, 3)]
     assert deliver(240) == [(0, 320, 8), (1000, 1120, 3)]
+
+
+@pytest.mark.parametrize(
+    "table, stream, sql",
+    [
+        ("preview_rows", case_table.upsert_cases, streams_sql.STREAM_CASE_UPSERT),
+        ("case_rows", case_table.track_win_rates, streams_sql.STREAM_WIN_RATES),
+        ("fetch_responses", fetch_monitor.detect_failure_bursts, streams_sql.STREAM_FAILURE_BURSTS),
+    ],
+    ids=["case upsert", "win rates", "failure bursts"],
+)
+def test_a_stop_between_two_outputs_of_one_batch(spark, awkward_dir, tmp_path, monkeypatch, table, stream, sql):
+    rows, upsert = read_rows(awkward_dir, table), KeyedTable.upsert
+    for number in range(2):
+        write_rows(tmp_path / "in", table, rows[number::2], f"delivery{number}")
+
+    def run():
+        return stream(read_stream(spark, f"{tmp_path}/in", table, files_per_batch=1), f"{tmp_path}/out").finish()
+
+    def dying_before_the_last_output(self, changes, version):
+        if self.path.endswith("/table") and version == 1:
+            raise InterruptedError("stopped between two outputs")
+        return upsert(self, changes, version)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped between"):
+        patched.setattr(KeyedTable, "upsert", dying_before_the_last_output)
+        run()
+    assert_same_rows(run().drop("score_sum"), run_sql(sql, awkward_dir))
