@@ -1,7 +1,9 @@
 """Fetch, parse, export and analysis in a row, each stage reading what the one before wrote."""
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,55 +14,53 @@ from docketry.jobs.common import JobResult
 from docketry.jobs.export import export_cases
 from docketry.jobs.fetch import land_pages, page_store
 from docketry.jobs.parse import parse_pages
-from docketry.plans.reports import REPORTS
 from docketry.schema import FIELDS, PREVIEW_COLUMNS, SEARCH_PAGE, STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv
-from docketry.sources.storage import exists, finished_at
+from docketry.sources.storage import exists, is_finished, read_note, write_note
 
-# The stages in order, each with the outputs that show it finished. Outputs in one tuple are written side by side.
-STAGES = {
-    "fetch": [("fetch/outcomes", "fetch/list_verdicts"), ("fetch/counters",)],
-    "parse": [("preview_csv", "preview_json")],
-    "export": [("cases",)],
-    "analysis": [tuple(f"reports/{name}" for name in REPORTS), ("reports/overview",)],
-}
+# The stages in order, each with its main output.
+STAGES = {"fetch": "fetch/outcomes", "parse": "preview_csv", "export": "cases", "analysis": "reports/overview"}
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """The folder in which the stages leave their outputs."""
+    """The folder in which the stages leave their outputs, and a record of those that have finished."""
 
     spark: SparkSession
     path: str
     term: str = STUDIED_TERM
 
-    def unfinished(self, stages: list[str]) -> list[str]:
-        """The stages from the first one on whose outputs are incomplete, or older than what they were made from."""
-        newest = 0
-        for place, stage in enumerate(stages):
-            for outputs in STAGES[stage]:
-                times = [finished_at(self.spark, f"{self.path}/{output}") for output in outputs]
-                if None in times or min(times) < newest:
-                    return stages[place:]
-                newest = max(times)
-        return []
+    def progress(self) -> dict[str, dict]:
+        """The settings and figures of each finished stage whose output is still there."""
+        try:
+            recorded = json.loads(read_note(self.spark, f"{self.path}/progress.json"))
+        except ValueError:
+            # The record is absent or was cut off. Every stage can safely run again.
+            return {}
+        return {stage: record for stage, record in recorded.items() if self.has_output(stage)}
+
+    def save_progress(self, progress: dict[str, dict]) -> None:
+        """Replace the record of finished stages."""
+        write_note(self.spark, f"{self.path}/progress.json", json.dumps(progress, indent=2))
+
+    def has_output(self, stage: str) -> bool:
+        """Whether the stage's main output has been written completely."""
+        return is_finished(self.spark, f"{self.path}/{STAGES[stage]}")
 
     def output_of(self, stage: str) -> DataFrame:
         """A finished stage's main table: outcomes, preview, cases or the overview of all reports."""
-        if stage == "parse":
-            return read_text_csv(self.spark, f"{self.path}/preview_csv", headers(PREVIEW_COLUMNS, self.term))
-        if stage == "export":
-            columns = (*FIELDS, "source_file", "doc_title", "exported_at")
-            return read_text_csv(self.spark, f"{self.path}/cases", headers(columns, self.term))
-        return self.spark.read.parquet(f"{self.path}/{'fetch/outcomes' if stage == 'fetch' else 'reports/overview'}")
+        path = f"{self.path}/{STAGES[stage]}"
+        csv_columns = {"parse": PREVIEW_COLUMNS, "export": (*FIELDS, "source_file", "doc_title", "exported_at")}
+        if stage in csv_columns:
+            return read_text_csv(self.spark, path, headers(csv_columns[stage], self.term))
+        return self.spark.read.parquet(path)
 
     def cases_with_origin(self) -> DataFrame:
         """The case table with ``fetched``: whether a file was landed by this workspace's fetch stage."""
         stored = page_store(self.spark, f"{self.path}/fetch").read()
         origins = stored.select("source_file", F.col("response_id").isNotNull().alias("fetched"))
-        return (
-            self.output_of("export").join(origins, "source_file").select(*FIELDS, "source_file", "doc_title", "fetched")
-        )
+        cases = self.output_of("export").drop("exported_at")
+        return cases.join(origins, "source_file").select(*cases.columns, "fetched")
 
 
 def run_stages(
@@ -80,41 +80,51 @@ def run_stages(
 ) -> JobResult:
     """Run the stages fetch, parse, export and analysis in a workspace folder, up to the stage ``stop``.
 
-    Without ``start``, finished stages are reused and the run resumes at the first unfinished one. With it, that stage
-    and all later ones are redone. A workspace that has never been given lists starts by parsing ``pages``.
+    Stages that have finished with the same settings are reused, so a run resumes where it stopped. ``start`` redoes a
+    stage and those after it, as is needed when its input has grown. Without lists, a run begins by parsing ``pages``.
     """
     folder, names = Workspace(spark, workspace, term), list(STAGES)
     if stop not in names or start not in (None, *names[: names.index(stop) + 1]):
         raise BadSetting(f"start and stop must be among {', '.join(names)}, in that order.")
-    fetches = bool(lists) or "fetch" in (start, stop) or exists(spark, f"{workspace}/fetch")
+    fetched, preview, cases = f"{workspace}/fetch", f"{workspace}/preview_csv", f"{workspace}/cases"
+    fetches = bool(lists) or "fetch" in (start, stop) or exists(spark, fetched)
+    to_parse = page_store(spark, fetched).path if fetches else pages
+    jobs = {
+        "fetch": partial(
+            _fetch, lists=lists, responses=responses, output=fetched, pages=pages, tries=tries, base_url=base_url
+        ),
+        "parse": partial(_parse, pages=to_parse, workspace=workspace, provinces=provinces, term=term),
+        "export": partial(
+            export_cases, preview=preview, output=cases, run_time=run_time, keep_file_names=True, term=term
+        ),
+        "analysis": partial(analyze_cases, cases=cases, output=f"{workspace}/reports", term=term),
+    }
     stages = names[0 if fetches else 1 : names.index(stop) + 1]
-    if start is None:
-        to_run = folder.unfinished(stages)
-    else:
-        earlier, to_run = stages[: stages.index(start)], stages[stages.index(start) :]
-        if folder.unfinished(earlier[-1:]):
-            raise MissingInput(f"The {start} stage has no input in {workspace}: run the {earlier[-1]} stage first.")
-
-    def fetch() -> JobResult:
-        if not (lists and responses and exists(spark, lists)):
-            raise MissingInput("The fetch stage needs list files and their responses: run the list job first.")
-        return land_pages(spark, lists, responses, f"{workspace}/fetch", pages=pages, tries=tries, base_url=base_url)
-
-    def parse() -> JobResult:
-        source = page_store(spark, f"{workspace}/fetch").path if fetches else pages
-        if not (source and exists(spark, source)):
-            raise MissingInput("The parse stage has no pages: run the fetch stage first, or name pages saved by hand.")
-        outputs = f"{workspace}/preview_csv", f"{workspace}/preview_json"
-        return parse_pages(spark, source, *outputs, provinces=provinces, term=term)
-
-    def export() -> JobResult:
-        preview, cases = f"{workspace}/preview_csv", f"{workspace}/cases"
-        return export_cases(spark, preview, cases, run_time=run_time, keep_file_names=True, term=term)
-
-    def analysis() -> JobResult:
-        return analyze_cases(spark, f"{workspace}/cases", f"{workspace}/reports", term=term)
-
-    jobs = {"fetch": fetch, "parse": parse, "export": export, "analysis": analysis}
-    results = {stage: jobs[stage]() for stage in to_run}
-    figures = {stage: results[stage].figures if stage in results else "reused" for stage in stages}
-    return JobResult(folder.output_of(stop), figures, any(result.failed for result in results.values()))
+    taken_as_given = stages[: stages.index(start)] if start else []
+    progress, figures = folder.progress(), dict.fromkeys(stages, "reused")
+    if taken_as_given and taken_as_given[-1] not in progress:
+        raise MissingInput(f"The {start} stage has no input in {workspace}: run the {taken_as_given[-1]} stage first.")
+
+    for stage in stages[len(taken_as_given) :]:
+        settings = {name: str(value) for name, value in jobs[stage].keywords.items() if value is not None}
+        if stage != start and stage in progress and settings.items() <= progress[stage]["settings"].items():
+            continue
+        progress = {name: record for name, record in progress.items() if names.index(name) < names.index(stage)}
+        folder.save_progress(progress)
+        result = jobs[stage](spark)
+        figures[stage] = result.figures
+        progress[stage] = {"settings": settings, "figures": result.figures, "failed": result.failed}
+        folder.save_progress(progress)
+    return JobResult(folder.output_of(stop), figures, any(record["failed"] for record in progress.values()))
+
+
+def _fetch(spark: SparkSession, lists: str | None, responses: str | None, **options) -> JobResult:
+    if not (lists and responses and exists(spark, lists)):
+        raise MissingInput("The fetch stage needs list files and their responses: run the list job first.")
+    return land_pages(spark, lists, responses, **options)
+
+
+def _parse(spark: SparkSession, pages: str | None, workspace: str, **options) -> JobResult:
+    if not (pages and exists(spark, pages)):
+        raise MissingInput("The parse stage has no pages: run the fetch stage first, or name pages saved by hand.")
+    return parse_pages(spark, pages, f"{workspace}/preview_csv", f"{workspace}/preview_json", **options)

@@ -27,6 +27,7 @@ def _wordings(decisions: DataFrame, term: str) -> DataFrame:
     before = F.regexp_extract(F.left("passage", lead), r"[^。\n]*\z", 0)
     after = F.regexp_extract(F.substr("passage", lead + len(term) + 1), r"\A[^。\n]*", 0)
     wording = F.trim(F.regexp_replace(F.concat_ws(" ", before, after), f"[^{HAN}]+", " "))
+    sentence = F.concat(before, F.lit(term), after).alias("sentence")
     return (
         concordance(decisions, term)
         .groupBy(wording.alias("wording"))
@@ -34,9 +35,7 @@ def _wordings(decisions: DataFrame, term: str) -> DataFrame:
             F.count("*").alias("n_passages"),
             F.count_if(F.col("stance") == "upheld").alias("n_upheld"),
             F.count_if(F.col("stance") == "denied").alias("n_denied"),
-            F.min(
-                F.struct("doc_id", "mention_no", F.concat(before, F.lit(term), after).alias("sentence"), "passage")
-            ).alias("first"),
+            F.min(F.struct("doc_id", "mention_no", sentence, "passage")).alias("first"),
         )
     )
 

@@ -72,3 +72,12 @@ def with_best_term(rows: DataFrame, text: str, dictionary: DataFrame, name: str)
         return rows.withColumn(name, first_contained(F.col(text), few))
     rows = materialize(rows)
     return lookup(rows, best_entries(rows, text, dictionary).select(text, F.col("term").alias(name)), [text])
+
+
+def with_membership(rows: DataFrame, text: str, dictionary: DataFrame, name: str) -> DataFrame:
+    """Add whether each row's text, which must not be null, is as a whole a ``term`` of the dictionary."""
+    few = _terms_if_few(dictionary)
+    if few is not None:
+        return rows.withColumn(name, F.col(text).isin(few))
+    terms = dictionary.select(F.col("term").alias(text), F.lit(True).alias(name)).distinct()
+    return lookup(rows, terms, [text]).fillna(False, [name])

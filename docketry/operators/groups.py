@@ -19,6 +19,11 @@ def hash_first(*keys: Column | str) -> list:
     return [F.xxhash64(*keys).alias(KEY_HASH), *keys]
 
 
+def newest_first(time: str) -> Column:
+    """A sort key that ascends as the time descends, to combine with ascending keys in one struct."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01'") - F.col(time)
+
+
 def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*hash_first(*keys)).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))

@@ -77,9 +77,8 @@ class _Page:
             return self.first_inside(0, selector.lower())
         for element, written in enumerate(self.attributes):
             if written and name in written:
-                if name in (
-                    self.attribute(element, "class").split() if kind == "." else [self.attribute(element, "id")]
-                ):
+                names = self.attribute(element, "class").split() if kind == "." else [self.attribute(element, "id")]
+                if name in names:
                     return element
         return None
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from docketry.functions.case_numbers import comparable_case_number
 from docketry.functions.cells import category, is_missing, present, to_money, to_number, win_score
 from docketry.functions.text import first_rule, or_blank, trim
-from docketry.operators.dictionary import best_entries
-from docketry.operators.groups import KEY_HASH, first_per_key, hash_first, last_per_key, lookup
+from docketry.operators.dictionary import best_entries, with_membership
+from docketry.operators.groups import KEY_HASH, first_per_key, hash_first, last_per_key, newest_first
 from docketry.operators.ordered import OrderedGroups, following, group_sum, previous, sum_before
 from docketry.plans.exporting import clean_cells, parse_failed
 from docketry.schema import FIELDS, LAWYER, LAY_AGENT, LOST, NO, NO_AGENT, PARTLY_WON, UNDETERMINED, WON, YES
@@ -60,10 +60,9 @@ def latest_parses(preview: DataFrame, columns: Sequence[str] = CELLS) -> DataFra
 
 def current_cases(cases: DataFrame) -> DataFrame:
     """The newest row of each case, over all files and spellings of its number, or else of each file."""
-    key = F.coalesce(comparable_case_number(F.col("case_no")), F.concat(F.lit("file:"), "source_file"))
+    key = F.coalesce(comparable_case_number(F.col("case_no")), F.concat_ws(":", F.lit("file"), "source_file"))
     rows = cases.select(key.alias("case_key"), *FIELDS, "source_file", "doc_title", "exported_at")
-    age = F.expr("TIMESTAMP_NTZ'1970-01-01'") - F.col("exported_at")
-    newest = F.min_by(F.struct(*rows.columns[1:]), F.struct(age, "source_file"))
+    newest = F.min_by(F.struct(*rows.columns[1:]), F.struct(newest_first("exported_at"), "source_file"))
     # Counted apart, so that only the names take the second shuffle that a distinct count needs.
     by_case = rows.groupBy(*hash_first("case_key"))
     files = by_case.agg(F.count_distinct("source_file").alias("n_files"))
@@ -150,15 +149,11 @@ def with_failing_fields(cases: DataFrame, provinces: DataFrame) -> DataFrame:
     checked = (*VALID_PATTERNS, *VALID_LABELS, "province")
     once = first_per_key(cases, ["source_file", "exported_at"], ["exported_at"])
     rows = once.withColumns({f"_{name}": trim(name) for name in checked})
-    rows = lookup(
-        rows,
-        provinces.select(F.col("province").alias("_province"), F.lit(True).alias("_known")).distinct(),
-        ["_province"],
-    )
+    rows = with_membership(rows, "_province", provinces.withColumnRenamed("province", "term"), "_is_province")
     valid = (
         {name: F.col(f"_{name}").rlike(rf"\A(?:{pattern})\z") for name, pattern in VALID_PATTERNS.items()}
         | {name: F.col(f"_{name}").isin(*labels) for name, labels in VALID_LABELS.items()}
-        | {"province": F.col("_known").isNotNull()}
+        | {"province": F.col("_is_province")}
     )
     names = (F.when(is_missing(F.col(f"_{name}")) | valid[name], "").otherwise(name) for name in checked)
     return rows.select(*cases.columns, F.array_remove(F.array(*names), "").alias("failing_fields"))

@@ -1,6 +1,6 @@
 """Comparisons of causes, provinces, courts and months in the case table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.functions.case_numbers import comparable_case_number
@@ -17,11 +17,11 @@ from docketry.sources.storage import materialize
 FACTORS = ("defendant_absent", "term_efficacy", "plaintiff_agent", "public_notice")
 
 
-def _categories(*names: str):
+def _categories(*names: str) -> list[Column]:
     return [category(F.col(name)).alias(name) for name in names]
 
 
-def _score():
+def _score() -> Column:
     return win_score(F.col("outcome")).alias("win_score")
 
 
@@ -52,7 +52,7 @@ def top_causes_by_province(cases: DataFrame, limit: int = 10) -> DataFrame:
 
 def win_rate_by_factor(cases: DataFrame) -> DataFrame:
     """The win rate for each value of each of the ``FACTORS``, and its ``lift`` over the rate of all scored rows."""
-    spellings = cases.select(*FACTORS, _score()).groupBy(*FACTORS).agg(*score_counts()[1:]).where(F.col("n_scored") > 0)
+    spellings = cases.select(*FACTORS, _score()).groupBy(*FACTORS).agg(*score_counts()).where(F.col("n_scored") > 0)
     win_rate = F.sum("score_sum") / F.sum("n_scored")
     return (
         spellings.unpivot(["n_scored", "score_sum"], list(FACTORS), "factor", "cell")

@@ -50,12 +50,10 @@ def case_key() -> Column:
 
 def keyed_entries(listing: DataFrame, site: str = SITE) -> DataFrame:
     """Place, fields and ``dedupe_key`` of each scraped row. Rows without a case key repeat only if all fields do."""
-    key = case_key()
     # The leading space keeps this apart from all case keys, which are trimmed.
     all_fields = F.concat(F.lit(" "), F.to_json(F.array(*LIST_FIELDS)))
-    return with_list_fields(listing, site).select(
-        *PLACE, *LIST_FIELDS, F.coalesce(non_blank(key), all_fields).alias("dedupe_key")
-    )
+    dedupe_key = F.coalesce(non_blank(case_key()), all_fields).alias("dedupe_key")
+    return with_list_fields(listing, site).select(*PLACE, *LIST_FIELDS, dedupe_key)
 
 
 def within_page_limit(listing: DataFrame, crawls: DataFrame | None = None, max_pages: int | None = None) -> DataFrame:
@@ -72,9 +70,8 @@ def within_page_limit(listing: DataFrame, crawls: DataFrame | None = None, max_p
 
 
 def _first_sightings(listing: DataFrame, site: str) -> DataFrame:
-    return first_per_key(
-        keyed_entries(listing, site), ["crawl_id", "dedupe_key"], ["page_no", "pos"]
-    ).drop("dedupe_key")
+    entries = keyed_entries(listing, site)
+    return first_per_key(entries, ["crawl_id", "dedupe_key"], ["page_no", "pos"]).drop("dedupe_key")
 
 
 def consolidate(listing: DataFrame, site: str = SITE) -> DataFrame:

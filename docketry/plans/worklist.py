@@ -8,7 +8,7 @@ from docketry.functions.case_numbers import comparable_case_number
 from docketry.functions.json_arrays import array_elements, is_json, is_object
 from docketry.functions.text import first_rule, non_blank, or_blank, trim
 from docketry.functions.urls import landing_name, resolve_url
-from docketry.operators.groups import computed_once, lookup
+from docketry.operators.groups import computed_once, lookup, newest_first
 from docketry.plans.pages import inventory, is_complete, page_parts, with_size
 from docketry.schema import LIST_MEMBERS, SEARCH_PAGE
 
@@ -121,10 +121,9 @@ def reconcile(lists: DataFrame, pages: DataFrame, base_url: str = SEARCH_PAGE) -
 def refetched(lists: DataFrame, pages: DataFrame, base_url: str = SEARCH_PAGE) -> DataFrame:
     """Addresses that have landed under several file names, with the newest file and the bytes of the others."""
     files = lookup(_targets(lists, base_url).distinct(), inventory(pages).where("complete"), ["source_file"], "inner")
-    age = F.expr("TIMESTAMP_NTZ'1970-01-01'") - F.col("landed_at")
     copies = files.groupBy("url").agg(
         F.count("*").alias("n_files"),
-        F.min(F.struct(age.alias("age"), "source_file", "n_bytes")).alias("newest"),
+        F.min(F.struct(newest_first("landed_at"), "source_file", "n_bytes")).alias("newest"),
         F.sum("n_bytes").alias("n_bytes"),
     )
     return copies.where(F.col("n_files") > 1).select(

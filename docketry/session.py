@@ -22,6 +22,8 @@ def session_builder(app_name: str = "docketry") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Beyond 2000 partitions Spark reports only average block sizes, which would hide a frequent key from it.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         # The JVM does not compile longer methods, which wide projections reach when Spark fuses a whole stage.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.session.timeZone", "UTC")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from docketry.sources.storage import exists, finished_at, finished_folders, write_table
+from docketry.sources.storage import exists, finished_folders, is_finished, write_table
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class BatchLog:
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Write a batch's rows unless they are there already, and return them as written."""
         path = f"{self.path}/batch={number}"
-        if finished_at(self.spark, path) is None:
+        if not is_finished(self.spark, path):
             write_table(rows.select(self.schema.names), path)
         return self.spark.read.schema(self.schema).parquet(path)
 

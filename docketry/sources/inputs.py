@@ -11,7 +11,7 @@ from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.files import read_csv, read_packed_lists
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import file_format, finished_at, matching_names, require, require_unicode_names
+from docketry.sources.storage import file_format, is_finished, matching_names, require, require_unicode_names
 from docketry.sources.tables import read_table, spread
 
 
@@ -58,7 +58,7 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
     require(spark, path, "list files")
     if file_format(spark, path) == "parquet":
         return read_table(spark, path, "list_files").withColumn("list_path", F.lit(None).cast("string"))
-    if file_format(spark, path) == "json" and finished_at(spark, path) is not None:
+    if file_format(spark, path) == "json" and is_finished(spark, path):
         return read_packed_lists(spark, path).select(
             F.col("crawl_id").alias("list_id"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
@@ -98,7 +98,7 @@ def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDI
         if "content" in rows.columns:
             return scan_csv_files(rows.select("content"), known)
         return _known_columns_as_text(rows, known)
-    if finished_at(spark, path) is not None:
+    if is_finished(spark, path):
         return _known_columns_as_text(read_csv(spark, path), known)
     return scan_csv_files(spark.read.text(path, wholetext=True).toDF("content"), known)
 

@@ -3,6 +3,7 @@
 import codecs
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
@@ -46,10 +47,25 @@ def matching_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def finished_at(spark: SparkSession, path: str) -> int | None:
-    """When a write to this folder was completed, in epoch milliseconds; None if none was."""
-    file_system, marker = _locate(spark, f"{path}/{_SUCCESS_MARKER}")
-    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; '' if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has completed a write to this folder."""
+    return exists(spark, f"{path}/{_SUCCESS_MARKER}")
 
 
 def finished_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
@@ -95,7 +111,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier run's output at the path. It refuses a path that holds anything else."""
     file_system, location = _locate(rows.sparkSession, path)
-    if file_system.exists(location) and finished_at(rows.sparkSession, path) is None:
+    if file_system.exists(location) and not is_finished(rows.sparkSession, path):
         for entry in file_system.listStatus(location):
             name = entry.getPath().getName()
             if not (name.startswith(("part-", "_", ".")) or "=" in name):

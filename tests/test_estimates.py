@@ -22,9 +22,8 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
         slack = 0.01 * len(rates) + 1
         for name, share in estimates.RATE_QUANTILES.items():
             assert row[name] in rates
-            assert bisect_left(
-                rates, row[name]
-            ) + 1 - slack <= share * len(rates) <= bisect_right(rates, row[name]) + slack
+            first, last = bisect_left(rates, row[name]) + 1, bisect_right(rates, row[name])
+            assert first - slack <= share * len(rates) <= last + slack
 
 
 def test_growth_is_within_five_percent(spark, data_dir):
@@ -67,6 +66,5 @@ def test_repeat_plaintiffs_are_counted_exactly(spark, data_dir):
 def test_a_plaintiff_on_the_threshold_is_found_among_many_rare_ones(spark):
     names = ["常" if n % 200 == 0 else "少" if n % 250 == 1 else str(n) for n in range(20_000)]
     rows = [{"doc_title": f"{name}公司;某"} for name in names]
-    assert dict(
-        estimates.repeat_plaintiffs(frame(spark, "case_rows", rows).repartition(7)).collect()
-    ) == {"常公司": 100}
+    found = estimates.repeat_plaintiffs(frame(spark, "case_rows", rows).repartition(7))
+    assert dict(found.collect()) == {"常公司": 100}

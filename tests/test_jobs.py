@@ -104,10 +104,8 @@ def test_broken_list_files_are_set_aside_and_the_rest_planned(spark, tmp_path, c
         (folder / name).write_text(text, "utf-8")
 
     assert lists.check_lists(spark, str(folder), f"{tmp_path}/check").figures == {"n_files": 3, "n_unusable": 2}
-    set_aside = spark.read.parquet(f"{tmp_path}/check/set_aside").collect()
-    assert {
-        (row.list_id, row.verdict, row.content) for row in set_aside
-    } == {(2, "malformed", ""), (3, "not_array", "{}")}
+    set_aside = spark.read.parquet(f"{tmp_path}/check/set_aside").select("list_id", "verdict", "content").collect()
+    assert sorted(map(tuple, set_aside)) == [(2, "malformed", ""), (3, "not_array", "{}")]
 
     plan = fetch.plan_fetch(
         spark, str(folder), f"{tmp_path}/no pages yet", f"{tmp_path}/plan", base_url="http://h.example/d/i"
@@ -275,6 +273,7 @@ def test_stages_resume_where_they_stopped(spark, tiny_dir, tmp_path, monkeypatch
     assert run("stopped") == []
     assert run("stopped", start="parse", stop="parse") == ["parse"]
     assert run("stopped", stop="export") == ["export"]
+    assert run("stopped", stop="export", run_time=NOON) == ["export"]
 
     straight, stopped = (
         workflow.Workspace(spark, f"{tmp_path}/{name}").cases_with_origin() for name in ("straight", "stopped")

@@ -194,6 +194,5 @@ def test_similar_decisions_are_about_the_same_kind_of_dispute(spark, sample_dir)
     assert all(own["body"] != other["body"] for own, other in pairs)
     causes = [row["cause"] for row in decisions.values()]
     by_chance = statistics.mean(causes.count(cause) / len(causes) for cause in causes)
-    assert statistics.mean(
-        own["cause"] == other["cause"] for own, other in pairs if own["doc_id"] % 2 == 0
-    ) > 4 * by_chance
+    agreement = statistics.mean(own["cause"] == other["cause"] for own, other in pairs if own["doc_id"] % 2 == 0)
+    assert agreement > 4 * by_chance
