@@ -15,8 +15,9 @@ from docketry.errors import UsageError
 from docketry.jobs import analysis, case_table, export, fetch, lists, parse, search, training, workflow
 from docketry.queries import catalog
 from docketry.session import session_builder
+from docketry.sources.arrivals import follow_html_files, follow_table
 from docketry.sources.storage import write_table
-from docketry.sources.tables import read_stream, read_table
+from docketry.sources.tables import read_table
 from docketry.streaming import case_table as case_streams
 from docketry.streaming import collection, fetch_monitor
 
@@ -88,11 +89,14 @@ def _run_job(spark: SparkSession, job: Callable, arguments: dict) -> int:
 
 
 def _run_stream(spark: SparkSession, stream: Callable, arguments: dict) -> int:
-    followed, *fixed = (
-        name for name, each in inspect.signature(stream).parameters.items() if DataFrame in _types(each)
-    )
+    parameters = inspect.signature(stream).parameters
+    followed, *fixed = (name for name in parameters if DataFrame in _types(parameters[name]))
+    path, files_per_batch = arguments[followed], arguments.pop("files_per_batch")
     tables = {name: read_table(spark, arguments[name], name) for name in fixed if arguments[name]}
-    tables[followed] = read_stream(spark, arguments[followed], followed, arguments.pop("files_per_batch"))
+    if arguments.pop("html_files", False):
+        tables[followed] = follow_html_files(spark, path, files_per_batch)
+    else:
+        tables[followed] = follow_table(spark, path, followed, files_per_batch)
     stream(**arguments | tables).query.awaitTermination()
     return 0
 
@@ -115,6 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
     for stream in STREAMS:
         command = _add_command(commands, f"stream_{stream.__name__}", stream, _run_stream)
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        if stream is collection.extract_pages:
+            command.add_argument("--html-files", action="store_true", help="follow a folder of HTML files, not a table")
 
     queries = catalog()
     query = commands.add_parser(

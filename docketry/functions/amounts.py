@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from docketry.functions.text import first_match, first_rule, keyword_window, or_blank
 
-# A positive number. The look-ahead demands a digit other than zero, which passes over "0元" and a bare "，元".
-# The look-behind and the possessive quantifiers keep the search linear on long runs of digits.
+# A number is [\d，,]+\.?\d* with ASCII or full-width digits. The look-ahead demands a digit other than zero, which
+# passes over "0元" and a bare "，元". The look-behind and the possessive quantifiers keep long runs of digits linear.
 _NUMBER = (
     r"(?=[0-9０-９，,])(?<![0-9０-９，,])(?=[0０，,]*+\.?[0０]*+[1-9１-９])"
     r"[0-9０-９，,]++(?:\.[0-9０-９]*+)?+"

@@ -31,7 +31,7 @@ def comparable_case_number(cell: Column) -> Column:
 
 def distinct_case_numbers(text: Column) -> Column:
     """The different case numbers in the text, with wide brackets, in order of first appearance."""
-    return F.array_distinct(F.regexp_extract_all(with_wide_brackets(text), F.lit(IN_TEXT), 0))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(IN_TEXT), 0), with_wide_brackets))
 
 
 def appealed_case_number(text: Column) -> Column:

@@ -36,8 +36,9 @@ RULE_OUTCOMES = (LOST, LOST, WON, PARTLY_WON, LOST, UNDETERMINED)
 FILING_DATE = r"(?U)立案日期[：:]\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 JUDGMENT_DATE = r"(?U)(?:裁判日期|判决日期)[：:]\s*([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
-# What may stand ahead of a word for it to be said of the defendant: their name, within the same clause.
-OF_DEFENDANT = "被告[^。;；]{0,50}?"
+# The defendant named within one clause of the words for staying away, and of that for appearing.
+DEFENDANT_AWAY = "被告[^。;；]{0,50}(缺席|未到庭)"
+DEFENDANT_PRESENT = "被告[^。;；]{0,50}到庭"
 
 # The passage around a mention of the studied term, and the words that show the court's stance in it.
 PASSAGE_BEFORE, PASSAGE_LENGTH = 30, 80
@@ -101,12 +102,9 @@ def trial_days(body: Column) -> Column:
 
 def defendant_absent(body: Column) -> Column:
     """Whether the defendant stayed away. Signs of absence outrank signs of presence."""
-
-    def said_of_defendant(*words: str) -> Column:
-        return contains_any(body, words) & body.rlike(f"{OF_DEFENDANT}(?:{'|'.join(words)})")
-
-    away = body.contains("缺席判决") | said_of_defendant("缺席", "未到庭")
-    appeared = body.contains("未缺席") | said_of_defendant("到庭")
+    # The plain searches spare most texts the costlier patterns.
+    away = body.contains("缺席判决") | (contains_any(body, ("缺席", "未到庭")) & body.rlike(DEFENDANT_AWAY))
+    appeared = body.contains("未缺席") | (body.contains("到庭") & body.rlike(DEFENDANT_PRESENT))
     return first_rule([(away, YES), (appeared, NO)], UNDETERMINED)
 
 

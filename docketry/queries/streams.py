@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.sources.arrivals import follow_table
 from docketry.sources.storage import scratch_path
-from docketry.sources.tables import load, read_stream, table_path
+from docketry.sources.tables import load, table_path
 from docketry.streaming import case_table, collection, fetch_monitor
 
 
 def _follow(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, name), name)
+    return follow_table(spark, table_path(data_dir, name), name)
 
 
 def stream_list_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ def session_builder(app_name: str = "docketry") -> SparkSession.Builder:
         .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         # The JVM does not compile longer methods, which wide projections reach when Spark fuses a whole stage.
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # Streams and iterations run the same plans again and again; the default cache is too small to hold their code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

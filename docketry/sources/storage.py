@@ -4,6 +4,7 @@ import codecs
 import tempfile
 import uuid
 from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
@@ -109,11 +110,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier run's output at the path. It refuses a path that holds anything else."""
-    file_system, location = _locate(rows.sparkSession, path)
-    if file_system.exists(location) and not is_finished(rows.sparkSession, path):
-        for entry in file_system.listStatus(location):
-            name = entry.getPath().getName()
+    """A writer that replaces an earlier run's output at the path. It refuses the rows' own input, and other files."""
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        folder = file_system.makeQualified(location).toUri().getPath() + "/"
+        if any(unquote(urlsplit(uri).path).startswith(folder) for uri in rows.inputFiles()):
+            raise OccupiedOutput(f"{path} is an input of this job. Choose another path for its output.")
+        for name in () if is_finished(spark, path) else matching_names(spark, path, "*"):
             if not (name.startswith(("part-", "_", ".")) or "=" in name):
                 raise OccupiedOutput(f"{path} is not an earlier output: it holds {name}. Choose another path.")
     return rows.write.mode("overwrite").options(**_MARK_SUCCESS)

@@ -29,14 +29,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
-def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files that arrive at the path, with the schema of the named table."""
-    require(spark, path, f"table {name}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses a path that names a single file, but takes a pattern that matches it.
-    folder, slash, last = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{last}}}")

@@ -247,10 +247,19 @@ def test_a_missing_input_is_named(spark, tmp_path, job):
 
 @pytest.mark.parametrize("job", [export.export_cases, case_table.write_current_cases, lists.build_master_list])
 def test_an_output_never_replaces_other_files(spark, tmp_path, job):
-    source = write_rows(tmp_path, "case_rows", [])
-    with pytest.raises(FileExistsError, match="case_rows.parquet"):
+    source, bystander = write_rows(tmp_path, "case_rows", []), write_rows(tmp_path / "out", "provinces", [])
+    with pytest.raises(FileExistsError, match="holds provinces.parquet"):
+        job(spark, source, f"{tmp_path}/out")
+    with pytest.raises(FileExistsError, match="is an input"):
         job(spark, source, str(tmp_path))
-    assert Path(source).exists()
+    assert Path(source).exists() and Path(bystander).exists()
+
+
+def test_an_output_never_replaces_the_input(spark, tmp_path):
+    write_rows(tmp_path / "案 件", "case_rows", [{"source_file": "a", "exported_at": NOON}], "part-0")
+    with pytest.raises(FileExistsError, match="is an input"):
+        case_table.write_current_cases(spark, f"{tmp_path}/案 件", f"{tmp_path}/案 件/")
+    assert len(parts(tmp_path / "案 件")) == 1
 
 
 def test_stages_resume_where_they_stopped(spark, tiny_dir, tmp_path, monkeypatch):

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from docketry.queries import streams_sql
 from docketry.schema import FIELDS
+from docketry.sources.arrivals import follow_table
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.tables import load, read_stream
+from docketry.sources.tables import load
 from docketry.streaming import case_table, collection, fetch_monitor
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, settings, write_rows
@@ -42,7 +43,7 @@ def run_roughly(spark, awkward_dir, tmp_path, monkeypatch):
         def deliver_and_run(*numbers):
             for number in numbers:
                 write_rows(tmp_path / "in", table, rows[number::4], f"delivery{number}")
-            return start(read_stream(spark, f"{tmp_path}/in", table, files_per_batch=1), f"{tmp_path}/out").finish()
+            return start(follow_table(spark, f"{tmp_path}/in", table, files_per_batch=1), f"{tmp_path}/out").finish()
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped before"):
             patched.setattr(DataStreamWriter, "foreachBatch", dying_after_second_batch)
@@ -110,7 +111,7 @@ def test_a_late_failure_joins_two_bursts_or_completes_one(spark, tmp_path):
             for n in seconds
         ]
         write_rows(tmp_path / "in", "fetch_responses", rows, f"from{seconds[0]}")
-        responses = read_stream(spark, f"{tmp_path}/in", "fetch_responses")
+        responses = follow_table(spark, f"{tmp_path}/in", "fetch_responses")
         bursts = rows_of(fetch_monitor.detect_failure_bursts(responses, f"{tmp_path}/out").finish())
         return sorted(
             ((row["first_at"] - noon).seconds, (row["last_at"] - noon).seconds, row["n_failures"]) for row in bursts
@@ -136,7 +137,7 @@ def test_a_stop_between_two_outputs_of_one_batch(spark, awkward_dir, tmp_path, m
         write_rows(tmp_path / "in", table, rows[number::2], f"delivery{number}")
 
     def run():
-        return stream(read_stream(spark, f"{tmp_path}/in", table, files_per_batch=1), f"{tmp_path}/out").finish()
+        return stream(follow_table(spark, f"{tmp_path}/in", table, files_per_batch=1), f"{tmp_path}/out").finish()
 
     def dying_before_the_last_output(self, changes, version):
         if self.path.endswith("/table") and version == 1:
