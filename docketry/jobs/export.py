@@ -9,6 +9,7 @@ from docketry.plans.exporting import clean_preview, stamp
 from docketry.schema import STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv, write_csv
 from docketry.sources.inputs import read_case_cells
+from docketry.sources.tables import append_run
 
 
 def export_cases(
@@ -16,6 +17,7 @@ def export_cases(
     preview: str,
     output: str,
     *,
+    append_to: str | None = None,
     run_time: datetime | None = None,
     keep_snippet: bool = False,
     keep_file_names: bool = False,
@@ -26,11 +28,14 @@ def export_cases(
 
     ``run_time`` defaults to now. ``keep_snippet`` keeps the evidence for the claimed sum, and ``keep_file_names``
     exempts ``source_file`` from cleaning, so that it still matches the page store. Rows are in no particular order
-    unless ``sort_by_file`` is set.
+    unless ``sort_by_file`` is set. ``append_to`` names a table of ``case_rows`` that also gets the rows.
     """
+    run_time = run_time or datetime.now()
     cells = read_case_cells(spark, preview, "preview (run the parse job first)", term)
-    cases = stamp(clean_preview(cells, keep_snippet, keep_file_names), run_time or datetime.now())
+    cases = stamp(clean_preview(cells, keep_snippet, keep_file_names), run_time)
     names = headers(tuple(cases.columns), term)
     write_csv(cases.orderBy("source_file") if sort_by_file else cases, output, names)
     written = read_text_csv(spark, output, names)
+    if append_to:
+        append_run(written.drop("raw_amount_snippet"), append_to, "exported_at", run_time)
     return JobResult(written, {"n_cases": written.count()})

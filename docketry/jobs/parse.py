@@ -1,5 +1,7 @@
 """Jobs that extract the 13 fields, from HTML pages or from plain texts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv, read_text_json, write_csv, write_json
 from docketry.sources.inputs import read_pages, read_provinces
 from docketry.sources.storage import materialize_measured
-from docketry.sources.tables import read_table, spread
+from docketry.sources.tables import append_run, read_table, spread
 
 
 def write_preview(
@@ -41,13 +43,14 @@ def parse_pages(
     csv_output: str,
     json_output: str,
     *,
+    append_to: str | None = None,
     provinces: str | None = None,
     term: str = STUDIED_TERM,
 ) -> JobResult:
     """Turn landed HTML pages into the preview table, written as CSV and as JSON.
 
     ``pages`` is a folder of HTML files, a page table or a page store. A page that cannot be read gets a blank row
-    with a ``parse_error``.
+    with a ``parse_error``. ``append_to`` names a table of ``preview_rows`` that also gets the rows, with the time.
     """
     files = read_pages(spark, pages, for_parsing=True).select("source_file", "content")
     parsed = page_plans.parse_pages(files, read_provinces(spark, provinces), term)
@@ -55,6 +58,8 @@ def parse_pages(
     if not figures["n_pages"]:
         raise MissingInput(f"There is no HTML file in {pages}.")
     write_preview(preview, csv_output, json_output, term, sort_csv=True)
+    if append_to:
+        append_run(preview, append_to, "parsed_at", datetime.now())
     written = read_text_csv(spark, csv_output, headers(PREVIEW_COLUMNS, term))
     return JobResult(written.withColumn("parse_error", non_blank("parse_error")), figures)
 

@@ -44,7 +44,9 @@ def _train(training: DataFrame, classifier: Estimator) -> PipelineModel | None:
 
 def _fit(labelled: DataFrame, classifier: Estimator) -> Fitted:
     rows = with_held_out(labelled)
-    model = _train(without_reposts(training_rows(rows)), classifier)
+    training = training_rows(rows)
+    ids = materialize(training.select("doc_id", F.xxhash64("body", "label").alias("text_id")))
+    model = _train(without_reposts(training, ids), classifier)
     predicted = model.transform(rows) if model else rows.withColumn("predicted", F.lit(None).cast("string"))
     accuracy = F.col("predicted").eqNullSafe(F.col("label"))
     return Fitted(model, predicted.select("doc_id", "label", "held_out", "predicted"), {"accuracy": accuracy})

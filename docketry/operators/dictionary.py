@@ -1,7 +1,9 @@
 """Finding a dictionary's terms in texts, without pairing every text with every term in a join."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,56 @@ def _terms_if_few(terms: DataFrame) -> list[str] | None:
     return found if len(found) <= most else None
 
 
+def _inline_search(terms: Sequence[str]) -> Callable[[Column], Column]:
+    def hits(text: Column) -> Column:
+        contained = F.filter(F.lit(list(terms)).cast("array<string>"), lambda term: text.contains(term))
+        return F.transform(contained, lambda term: F.struct(term.alias("term"), F.instr(text, term).alias("first_at")))
+
+    return hits
+
+
+def _automaton_search(terms: DataFrame) -> Callable[[Column], Column]:
+    """One pass over each text with an Aho-Corasick automaton, for terms whose total size has been checked."""
+    words = set(terms.toArrow()["term"].to_pylist())
+    automaton, in_every_text = ahocorasick.Automaton(), dict.fromkeys(words & {""}, 1)
+    for word in words - {""}:
+        automaton.add_word(word, word)
+    automaton.make_automaton()
+    shared = terms.sparkSession.sparkContext.broadcast(automaton)
+
+    def first_positions(text: str) -> list[dict]:
+        found = dict(in_every_text)
+        for last, word in shared.value.iter(text):
+            found.setdefault(word, last - len(word) + 2)
+        return [{"term": word, "first_at": position} for word, position in found.items()]
+
+    @F.arrow_udf("array<struct<term: string, first_at: int>>")
+    def hits(texts: pa.Array) -> pa.Array:
+        found = [None if text is None else first_positions(text) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.struct([("term", pa.string()), ("first_at", pa.int32())])))
+
+    return hits
+
+
 class TermFinder:
     """Finds distinct literal terms, given in the column ``term``, in texts. The empty term is in every text.
 
-    A few terms are compiled into the plan. For more, each text is cut into its substrings of the terms' lengths and
-    these are joined to the terms by equality, so the work grows with the texts and not with the dictionary.
+    A few terms are compiled into the plan, and a dictionary of bounded size is broadcast as an automaton. Beyond that,
+    and for ``short_texts`` such as names, each text is cut into its substrings of the terms' lengths, which are joined
+    to the terms by equality. So the work grows with the texts and not with the dictionary.
     """
 
-    def __init__(self, terms: DataFrame):
-        self._few = _terms_if_few(terms)
-        if self._few is None:
-            lengths = F.collect_set(F.length("term"))
-            self._terms, measured = materialize_measured(terms.select("term"), lengths=lengths)
-            self._lengths = measured["lengths"]
+    def __init__(self, terms: DataFrame, short_texts: bool = False):
+        few = _terms_if_few(terms)
+        self._search = None if few is None else _inline_search(few)
+        if few is None:
+            length = F.length("term")
+            self._terms, sizes = materialize_measured(
+                terms.select("term"), each=F.collect_set(length), total=F.sum(length)
+            )
+            self._lengths = sizes["each"]
+            if not short_texts and sizes["total"] <= limit(terms.sparkSession, "spark.docketry.maxBroadcastChars"):
+                self._search = _automaton_search(self._terms)
 
     def find(self, rows: DataFrame, text: str) -> DataFrame:
         """One row per input row and term in its text, with ``term`` and its position ``first_at`` in place of the text.
@@ -42,18 +81,13 @@ class TermFinder:
         The other columns must tell the rows apart.
         """
         others = [name for name in rows.columns if name != text]
-        if self._few is not None:
-            contained = F.filter(F.lit(self._few).cast("array<string>"), lambda term: F.col(text).contains(term))
-            hits = F.transform(
-                contained, lambda term: F.struct(term.alias("term"), F.instr(text, term).alias("first_at"))
-            )
-            return rows.select(*others, F.inline(hits))
+        if self._search is not None:
+            return rows.select(*others, F.inline(self._search(F.col(text))))
 
         empty = F.array(F.left(text, F.lit(0)))
         by_length = F.array(*(character_grams(text, length) if length else empty for length in self._lengths))
-        substrings = rows.select(*others, F.explode(by_length).alias("_grams")).select(
-            *others, F.posexplode("_grams").alias("_offset", "term")
-        )
+        grams = rows.select(*others, F.explode(by_length).alias("_grams"))
+        substrings = grams.select(*others, F.posexplode("_grams").alias("_offset", "term"))
         hits = lookup(substrings, self._terms, ["term"], "left_semi")
         return hits.groupBy(*others, "term").agg((F.min("_offset") + 1).alias("first_at"))
 
@@ -61,7 +95,8 @@ class TermFinder:
 def best_entries(texts: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
     """For each distinct text that holds a term, the entry with the lowest ``priority`` whose ``term`` occurs in it."""
     entries = first_per_key(dictionary, ["term"], ["priority"])
-    hits = TermFinder(entries).find(texts.select(text, F.col(text).alias("_text")).distinct(), "_text")
+    names = texts.select(text, F.col(text).alias("_text")).distinct()
+    hits = TermFinder(entries, short_texts=True).find(names, "_text")
     return first_per_key(lookup(hits.drop("first_at"), entries, ["term"], "inner"), [text], ["priority"])
 
 

@@ -1,11 +1,13 @@
 """Graph algorithms as repeated joins. Each pass is written to shared storage, so a lost executor repeats only that."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docketry.operators.groups import lookup
+from docketry.session import limit
 from docketry.sources.storage import materialize, materialize_measured
 
 # Links may be replaced by two-step paths if those are no more than twice as many, or no more than this.
@@ -16,35 +18,36 @@ def _union(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _if_large(written: DataFrame, n_rows: float) -> DataFrame | None:
+    """The table, unless it is too small for any key to need salting."""
+    return written if n_rows > limit(written.sparkSession, "spark.docketry.maxGroupRows") else None
+
+
+def connected_components(edges: DataFrame, rank: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(source, target)`` with one node of its ``component``.
 
-    Every pass merges each node into its closed neighbourhood's node of least hash, and finished components drop out
-    (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). Passes grow with the logarithm of the longest chain.
+    Every pass merges each node into its closed neighbourhood's node of least rank, and finished components drop out
+    (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). Passes grow with the logarithm of the longest chain,
+    provided that ``rank`` is random along it. Ranking likely hubs first saves passes.
     """
-    merges = []
-    while True:
-        ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "source", "target")
-        ranked = [F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("id")) for end in ("source", "target")]
-        merged = materialize(ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
-        merges.append(merged)
-        for end in ("source", "target"):
-            edges = lookup(edges, merged.withColumnRenamed("node", end), [end], "inner")
+    ends, merges = ("source", "target"), []
+    least_end = F.least(*(F.struct(rank(F.col(end)).alias("rank"), F.col(end).alias("id")) for end in ends))
+    edges = materialize(edges.distinct())
+    while (n_edges := edges.count()) or not merges:
+        touching = edges.select(F.explode(F.array(*ends)).alias("node"), *ends)
+        merged = materialize(touching.groupBy("node").agg(F.min(least_end)["id"].alias("component")))
+        merges.append((merged, _if_large(merged, n_edges)))
+        sized_by = _if_large(edges, n_edges)
+        for end in ends:
+            edges = lookup(edges, merged.withColumnRenamed("node", end), [end], "inner", sized_by)
             edges = edges.drop(end).withColumnRenamed("component", end)
         between = edges.where(F.col("source") != F.col("target"))
-        undirected = between.select(
-            F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-        )
-        edges, measured = materialize_measured(undirected.distinct(), n_edges=F.count("*"))
-        if not measured["n_edges"]:
-            break
+        edges = materialize(between.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(merged, later, ["component"]).select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+    labels, _ = merges.pop()
+    for merged, sized_by in reversed(merges):
+        relabelled = lookup(merged, labels.toDF("component", "final"), ["component"], sized_by=sized_by)
+        labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -71,7 +74,8 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "arrived").alias("next")
         )
         finished.append(state.where("arrived"))
-        state = lookup(state.where(~F.col("arrived")), ahead, ["ancestor"], "inner").select(
+        under_way = state.where(~F.col("arrived"))
+        state = lookup(under_way, ahead, ["ancestor"], "inner", _if_large(under_way, measured["n_nodes"])).select(
             "node", "parent", "next.ancestor", (F.col("depth") + F.col("next.depth")).alias("depth"), "next.arrived"
         )
     return _union(state, *finished).select(
@@ -95,7 +99,7 @@ def page_rank(
     are at most ``max_paths`` it squares M, which doubles the terms summed. Otherwise it adds a single term.
     """
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    links = materialize(lookup(edges, degrees, ["source"], "inner"))
+    links = materialize(lookup(edges, degrees, ["source"], "inner", sized_by=edges))
     # One table holds the links and, in rows without a source, the weight that is moving (``share``) or has settled at
     # each target. Throughout, the series equals 1 + settled + (I + links + links² + ...)·moving.
     moving = links.groupBy("target").agg(F.sum("share").alias("share"), F.lit(0.0).alias("settled"))
@@ -108,7 +112,7 @@ def page_rank(
     while sizes.moving_on > allowed_error * (1 - decay):
         links, moving = table.where(is_link), table.where(~is_link)
         if sizes.n_paths <= max_paths:
-            parts, decay = [moving, _one_link_further(table, links)], decay**2
+            parts, decay = [moving, _one_link_further(table, links, _if_large(links, sizes.n_links))], decay**2
         else:
             settled = moving.withColumns({"settled": F.col("settled") + F.col("share"), "share": F.lit(0.0)})
             # A node that has run dry never receives weight again, so its links can go.
@@ -146,7 +150,7 @@ def _flow_sizes(table: DataFrame) -> Row:
     return ends.groupBy("node").agg(*at_node).agg(*overall).collect()[0]
 
 
-def _one_link_further(paths: DataFrame, links: DataFrame) -> DataFrame:
-    onward = links.select(F.col("source").alias("via"), "target", F.col("share").alias("onward"))
-    joined = paths.withColumnRenamed("target", "via").join(onward, "via")
-    return joined.select("source", "target", (F.col("share") * F.col("onward")).alias("share"))
+def _one_link_further(paths: DataFrame, links: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    onward = links.select("source", "target", "share").toDF("target", "beyond", "onward")
+    joined = lookup(paths, onward, ["target"], "inner", sized_by)
+    return joined.select("source", F.col("beyond").alias("target"), (F.col("share") * F.col("onward")).alias("share"))

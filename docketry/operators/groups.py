@@ -5,9 +5,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY_HASH = "_key_hash"
+from docketry.session import limit
 
-_TOP_K_SALTS = 256
+KEY_HASH, _SALT = "_key_hash", "_salt"
+
+# Only this many of the most frequent keys are split. Any other then holds under a thousandth of the rows.
+_MAX_FREQUENT_KEYS = 1000
+
+# Frequencies are estimated from a sample in which a key at the size limit has about this many rows.
+_SAMPLED_ROWS_AT_LIMIT = 100
+
+_SALTS_PER_PARTITION, _TOP_K_SALTS = 4, 256
 
 
 def hash_first(*keys: Column | str) -> list:
@@ -56,14 +64,35 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return keep_first(rows, *keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, among which a key may be very frequent, to a table that holds each key once.
+def frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys with more rows than one task should get, estimated from a sample of the key columns."""
+    max_rows = limit(rows.sparkSession, "spark.docketry.maxGroupRows")
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    largest = sizes.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count")).limit(_MAX_FREQUENT_KEYS)
+    return [key.hash for key in largest.collect()]
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Join rows, among which a key may be very frequent, to a table with one or a few rows for such a key.
+
+    ``sized_by`` is a table that is cheap to scan and whose keys are about as frequent as the rows'. Its frequent keys
+    are salted: their rows are dealt out over all tasks, each of which gets a copy of the table's rows for them.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a shuffle, which a
-    table just grouped by the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own.
+    Without it, adaptive execution splits oversized partitions. It does so only if both sides come straight from a
+    shuffle, which a table just grouped by the same keys does not; joining on the keys' hash as well sees to that.
     """
     left, right = (side.withColumn(KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    return left.join(right, [KEY_HASH, *keys], how).drop(KEY_HASH)
+    on = [KEY_HASH, *keys]
+    if sized_by is not None and (frequent := frequent_key_hashes(sized_by, keys)):
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = F.when(F.col(KEY_HASH).isin(frequent), _SALTS_PER_PARTITION * n_partitions).otherwise(1)
+        left = left.withColumn(_SALT, F.pmod(F.hash(*rows.columns), n_salts))
+        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        on.append(_SALT)
+    return left.join(right, on, how).drop(KEY_HASH, _SALT)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

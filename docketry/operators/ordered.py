@@ -13,18 +13,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docketry.operators.groups import KEY_HASH
+from docketry.operators.groups import KEY_HASH, frequent_key_hashes
 from docketry.session import limit
 from docketry.sources.storage import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
 
-# Only this many of the largest groups are sliced. Any other then holds under a thousandth of the rows.
-_MAX_SLICED_GROUPS = 1000
-
-# Group sizes are estimated from a sample in which a group at the size limit has about this many rows.
-_SAMPLED_ROWS_AT_LIMIT = 100
-
 
 class Measure(NamedTuple):
     """A value computed along a group's order, and how its results for slices add up."""
@@ -63,25 +57,17 @@ def following(value: Column) -> Measure:
     return Measure(value, lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)
 
 
-def _large_group_hashes(rows: DataFrame, keys: Sequence[str], max_rows: int) -> list[int]:
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(F.struct(*keys)).alias("hash")).count()
-    largest = sizes.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count")).limit(_MAX_SLICED_GROUPS)
-    return [group.hash for group in largest.collect()]
-
-
 def _split_by_size(
     rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of the small groups and those of the large ones; None where there are known to be none."""
-    max_rows = limit(rows.sparkSession, "spark.docketry.maxGroupRows")
     if sized_by is None:
         rows = sized_by = materialize(rows)
-        if rows.count() <= max_rows:
+        if rows.count() <= limit(rows.sparkSession, "spark.docketry.maxGroupRows"):
             return rows, None
     if not keys:
         return None, rows
-    if hashes := _large_group_hashes(sized_by, keys, max_rows):
+    if hashes := frequent_key_hashes(sized_by, keys):
         is_large = F.col(KEY_HASH).isin(hashes)
         return rows.where(~is_large), rows.where(is_large)
     return rows, None
@@ -114,7 +100,8 @@ class OrderedGroups:
         are materialized so that sizing the groups does not compute them twice. With ``drop_copies``, rows that tie
         in the order are copies and count once; for small groups that costs no shuffle of its own.
         """
-        rows = rows.withColumn(_GROUP, F.struct(*keys) if keys else F.lit(0)).withColumn(KEY_HASH, F.xxhash64(_GROUP))
+        group = keys or [F.lit(0)]
+        rows = rows.withColumns({_GROUP: F.struct(*group), KEY_HASH: F.xxhash64(*group)})
         whole, large = _split_by_size(rows, keys, sized_by)
         if whole is not None and drop_copies:
             place = F.struct(*order)

@@ -37,8 +37,9 @@ def appealed_decisions(decisions: DataFrame) -> DataFrame:
     )
     parent = F.coalesce(F.nullif("least", "doc_id"), F.nullif("second", "doc_id"))
     is_appeal = F.col("appealed").isNotNull()
-    appeals = lookup(numbers.where(is_appeal), holders, ["appealed"]).select("doc_id", parent.alias("parent_id"))
-    return appeals.unionByName(numbers.where(~is_appeal).select("doc_id"), allowMissingColumns=True)
+    appeals = numbers.where(is_appeal)
+    parents = lookup(appeals, holders, ["appealed"], sized_by=appeals).select("doc_id", parent.alias("parent_id"))
+    return parents.unionByName(numbers.where(~is_appeal).select("doc_id"), allowMissingColumns=True)
 
 
 def appeal_chains(decisions: DataFrame) -> DataFrame:

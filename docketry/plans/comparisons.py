@@ -104,8 +104,10 @@ def monthly_win_trend(cases: DataFrame, listing: DataFrame) -> DataFrame:
     The case table has no dates, so they are taken from the result lists. The window spans one row per month.
     """
     files = latest_exports(cases, comparable_case_number(F.col("case_no")).alias("case_no"), _score())
-    dated = lookup(files, judgment_dates(listing), ["case_no"], "inner")
-    months = dated.groupBy(F.trunc("judge_date", "month").alias("month_start")).agg(*score_counts())
+    dated = files.groupBy("case_no").agg(*score_counts()).join(judgment_dates(listing), "case_no")
+    months = dated.groupBy(F.trunc("judge_date", "month").alias("month_start")).agg(
+        *(F.sum(name).alias(name) for name in ("n_cases", "n_scored", "score_sum"))
+    )
     last_year = Window.orderBy(F.year("month_start") * 12 + F.month("month_start")).rangeBetween(-11, 0)
     return months.select(
         "month_start",

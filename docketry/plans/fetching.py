@@ -77,7 +77,7 @@ def settle(worklist: DataFrame, responses: DataFrame, tries: int = 3, skip_exist
     if skip_existing:
         tried = materialize(tried)
         landings = tried.where(pending & F.col("success.complete")).groupBy("source_file")
-        tried = lookup(tried, landings.agg(F.min(place).alias("first_landing")), ["source_file"])
+        tried = lookup(tried, landings.agg(F.min(place).alias("first_landing")), ["source_file"], sized_by=tried)
         landed_earlier = F.col("first_landing") < place
 
     rules = [(~pending, F.col("status")), (landed_earlier, SKIPPED), (F.col("success").isNotNull(), FETCHED)]
@@ -126,9 +126,8 @@ def failure_bursts(failures: DataFrame) -> DataFrame:
     since_year_one = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'0001-01-01'"), tried_at)
     slotted = failures.withColumn("slot", F.floor(since_year_one / BURST_GAP_SECONDS))
     in_time = Window.partitionBy("list_id").orderBy("slot")
-    follows_pause = F.min(tried_at) - F.lag(F.max(tried_at)).over(in_time) > F.make_dt_interval(
-        secs=F.lit(BURST_GAP_SECONDS)
-    )
+    longest_gap = F.make_dt_interval(secs=F.lit(BURST_GAP_SECONDS))
+    follows_pause = F.min(tried_at) - F.lag(F.max(tried_at)).over(in_time) > longest_gap
     slots = slotted.groupBy("list_id", "slot").agg(follows_pause.alias("follows_pause"))
     numbered = slots.select("list_id", "slot", F.count_if("follows_pause").over(in_time).alias("burst_no"))
     bursts = lookup(slotted, numbered, ["list_id", "slot"], "inner").groupBy("list_id", "burst_no").agg(

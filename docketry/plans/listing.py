@@ -166,8 +166,11 @@ def identity_groups(listing: DataFrame) -> DataFrame:
     rows = computed_once(with_list_fields(listing).select(number.alias("number"), token.alias("token")))
     # An identifier without a partner is paired with itself.
     pairs = rows.select(F.coalesce("number", "token").alias("source"), F.coalesce("token", "number").alias("target"))
-    members = materialize(connected_components(materialize(pairs.dropna().distinct())))
+    # Most groups are one number with its tokens, which merge in a single pass if numbers rank first.
+    members = materialize(
+        connected_components(pairs.dropna(), lambda node: F.struct(node.startswith("doc:"), F.xxhash64(node)))
+    )
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["component"], "inner").select(
+    return lookup(members, groups, ["component"], "inner", sized_by=members).select(
         F.col("node").alias("identifier"), "group_id", "group_size"
     )

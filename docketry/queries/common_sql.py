@@ -11,10 +11,12 @@ MISSING = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-na
 
 
 def trim(text: str) -> str:
+    """The text without Unicode white space at its ends, '' for null."""
     return rf"regexp_replace(coalesce({text}, ''), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
 
 
 def category(cell: str) -> str:
+    """The cell as a group label."""
     return f"CASE WHEN coalesce({cell}, '') IN {MISSING} THEN '(空)' ELSE {cell} END"
 
 
@@ -27,19 +29,23 @@ def cleaned(*columns: str) -> str:
 
 
 def number(cell: str) -> str:
+    """The cell as a double if it is a finite ASCII decimal."""
     digits = rf"regexp_extract({cell}, '^[\t-\r ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\t-\r ]*$', 1)"
     return f"CASE WHEN isfinite(try_cast({digits} AS DOUBLE)) THEN try_cast({digits} AS DOUBLE) END"
 
 
 def money(cell: str) -> str:
+    """Like ``number``, allowing commas."""
     return number(f"replace({cell}, ',', '')")
 
 
 def wide(case_no: str) -> str:
+    """The case number with full-width brackets."""
     return f"translate({case_no}, '()', '（）')"
 
 
 def score(outcome: str = "outcome") -> str:
+    """The win score of a definite outcome."""
     return f"(CASE {trim(outcome)} WHEN '原告胜诉' THEN 1 WHEN '部分胜诉' THEN 0.5 WHEN '败诉' THEN 0 END)::DOUBLE"
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import SparkSession
 
 # Size limits at which an operator changes its method. Results never depend on them.
 LIMITS = {
-    # Rows of one ordered group that a single task may sort; larger groups are cut into ranges.
+    # Rows of one key that a single task may get; a key with more is cut into ranges or salted.
     "spark.docketry.maxGroupRows": 100_000,
-    # Dictionary entries that are compiled into the plan; larger dictionaries are joined.
+    # Dictionary entries that are compiled into the plan.
     "spark.docketry.maxInlineTerms": 200,
+    # Characters of a larger dictionary that may be broadcast, as an automaton of some 50 MB; beyond, it is joined.
+    "spark.docketry.maxBroadcastChars": 1_000_000,
 }
 
 

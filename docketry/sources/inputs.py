@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.errors import MissingInput
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.files import read_csv, read_packed_lists
@@ -100,6 +101,9 @@ def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDI
         return _known_columns_as_text(rows, known)
     if is_finished(spark, path):
         return _known_columns_as_text(read_csv(spark, path), known)
+    if not file_format(spark, path):
+        raise MissingInput(f"Cannot find the {what} in {path}.")
+    require_unicode_names(spark, path)
     return scan_csv_files(spark.read.text(path, wholetext=True).toDF("content"), known)
 
 

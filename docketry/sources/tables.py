@@ -1,6 +1,9 @@
 """The collection's Parquet tables, read with their declared schemas."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.schema import TABLE_SCHEMAS
 from docketry.sources.storage import require
@@ -22,6 +25,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
+def append_run(rows: DataFrame, path: str, time_column: str, run_time: datetime) -> None:
+    """Add one run's rows, stamped with its time, to the table that collects those of all runs."""
+    stamp = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    rows.withColumn(time_column, stamp).write.mode("append").parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table that has too few splits, ahead of costly work on each row.
 

@@ -1,4 +1,4 @@
-"""The estimates stay within their errors of the exact figures."""
+"""The estimates stay within their errors of the exact figures. Names built here are made up."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter

@@ -187,6 +187,23 @@ def test_a_folder_of_pages_becomes_csv_and_json(spark, tmp_path):
     assert_same_rows([json.loads(line) for line in lines], [hidden, *rows])
 
 
+def test_appended_runs_feed_the_jobs_that_maintain_the_case_table(spark, tmp_path):
+    parses, exports = f"{tmp_path}/preview_rows.parquet", f"{tmp_path}/case_rows.parquet"
+    for hour, page in enumerate([PAGE, PAGE.replace("250元", "500元")]):
+        pages = write_rows(tmp_path, "raw_pages", [{"source_file": "a.html", "content": page.encode()}], f"pages{hour}")
+        parse.parse_pages(spark, pages, f"{tmp_path}/csv", f"{tmp_path}/json", append_to=parses)
+        export.export_cases(
+            spark, f"{tmp_path}/csv", f"{tmp_path}/cases", run_time=NOON.replace(hour=hour), append_to=exports
+        )
+
+    versions = case_table.write_case_history(spark, exports, f"{tmp_path}/history").rows.orderBy("version_no").collect()
+    assert [(row.valid_from.hour, row.support_rate) for row in versions] == [(0, "0.25"), (1, "0.50")]
+    (merged,) = case_table.upsert_cases(spark, parses, f"{tmp_path}/merged").rows.collect()
+    assert (merged.support_rate, merged.merge_action) == ("0.50", "inserted")
+    reports = analysis.analyze_cases(spark, f"{tmp_path}/merged/cases", f"{tmp_path}/reports").rows
+    assert reports.where("label = '中位数'").first().figure == 0.5
+
+
 def test_parsing_a_folder_without_html_fails_and_writes_nothing(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     with pytest.raises(MissingInput, match="no HTML file"):
@@ -207,15 +224,16 @@ def test_a_locale_that_would_hide_chinese_file_names_is_refused(spark, tmp_path)
 def test_loose_csv_files_with_their_own_headers_are_exported(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_bytes('案由,案号,raw_标的片段\r\n" 甲\r\n乙 ",nan,证据\r\n'.encode("utf-8-sig"))
-    (tmp_path / "in/b.csv").write_bytes("案号,备注\n None,x\n\n".encode())
+    (tmp_path / "in/b.csv").write_bytes("案号,备注,source_file\n None,x,z\n\n".encode())
 
     export.export_cases(spark, f"{tmp_path}/in", f"{tmp_path}/out", keep_snippet=True)
     assert {row["raw_标的片段"] for row in csv_rows(tmp_path / "out")} == {"证据", ""}
-    assert export.export_cases(spark, f"{tmp_path}/in", f"{tmp_path}/out", run_time=NOON).figures == {"n_cases": 2}
+    result = export.export_cases(spark, f"{tmp_path}/in", f"{tmp_path}/out", run_time=NOON, sort_by_file=True)
+    assert result.figures == {"n_cases": 2}
 
     rows = csv_rows(tmp_path / "out")
     assert list(rows[0]) == [*headers(FIELDS).values(), "source_file", "文书标题", "导出时间"]
-    assert {(row["案号"], row["案由"]) for row in rows} == {("", "甲\r\n乙"), ("None", "")}
+    assert [(row["案号"], row["案由"]) for row in rows] == [("", "甲\r\n乙"), ("None", "")]
     assert {row["导出时间"] for row in rows} == {"2026-07-01 12:00:00"}
 
 
@@ -245,6 +263,12 @@ def test_a_missing_input_is_named(spark, tmp_path, job):
         job(spark, f"{tmp_path}/nowhere", f"{tmp_path}/out")
 
 
+def test_a_preview_that_was_never_finished_is_missing(spark, tmp_path):
+    (tmp_path / "preview/_temporary").mkdir(parents=True)
+    with pytest.raises(MissingInput, match="run the parse job first"):
+        export.export_cases(spark, f"{tmp_path}/preview", f"{tmp_path}/out")
+
+
 @pytest.mark.parametrize("job", [export.export_cases, case_table.write_current_cases, lists.build_master_list])
 def test_an_output_never_replaces_other_files(spark, tmp_path, job):
     source, bystander = write_rows(tmp_path, "case_rows", []), write_rows(tmp_path / "out", "provinces", [])

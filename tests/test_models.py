@@ -196,3 +196,17 @@ def test_similar_decisions_are_about_the_same_kind_of_dispute(spark, sample_dir)
     by_chance = statistics.mean(causes.count(cause) / len(causes) for cause in causes)
     agreement = statistics.mean(own["cause"] == other["cause"] for own, other in pairs if own["doc_id"] % 2 == 0)
     assert agreement > 4 * by_chance
+
+
+def test_a_text_reposted_many_times_sways_nothing(spark, tiny_dir):
+    decisions = load(spark, tiny_dir, "decision_texts")
+    original = decisions.where("doc_id % 5 > 0 AND cause LIKE '%纠纷' AND body LIKE '%岚契电子签%'").first().asDict()
+    reposts = frame(spark, "decision_texts", [original | {"doc_id": 100_001 + 5 * n} for n in range(40)])
+
+    def predicted(texts):
+        return dict(text_labels.fit_causes(texts).predictions.select("doc_id", "predicted").collect())
+
+    assert predicted(decisions).items() <= predicted(decisions.unionByName(reposts)).items()
+    matches = grouped(rows_of(similar.similar_decisions(decisions.unionByName(reposts))), "doc_id")
+    assert matches[100_001] and all(row["similar_id"] < 100_000 for rows in matches.values() for row in rows)
+    assert_same_rows(matches[100_001], [row | {"doc_id": 100_001} for row in matches[original["doc_id"]]])

@@ -13,7 +13,7 @@ from docketry.operators.groups import computed_once, lookup, top_per_key
 from docketry.operators.ordered import OrderedGroups, following, group_sum, previous, sum_before
 from docketry.operators.quantiles import quantile, rank_values
 from tests import brute_force
-from tests.support import assert_same_rows, executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, rows_of, settings
 
 
 @pytest.fixture(params=["small", "large"])
@@ -91,16 +91,35 @@ def test_lookup_splits_a_frequent_key_where_a_plain_join_does_not(spark):
         assert "skew=true" in executed_plan(lookup(rows, table, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_lookup_gives_the_same_rows_in_even_tasks(spark, how):
+    rows = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id")))
+    table = spark.range(5000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    unaided = {
+        "spark.docketry.maxGroupRows": "500",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, unaided):
+        joined = lookup(rows, table, ["key"], how, sized_by=rows)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert_same_rows(joined, rows_of(rows.join(table, "key", how)))
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_filter_does_not_repeat_what_is_computed_once(spark):
     digests = computed_once(spark.range(5).select(F.sha2(F.col("id").cast("string"), 256).alias("digest")))
     assert executed_plan(digests.where("digest > '5' and digest < 'e'")).count("sha2") == 1
 
 
-def test_terms_are_found_wherever_they_first_occur(spark, either_path):
+@pytest.mark.parametrize("inline, broadcast", [(200, 0), (2, 1000), (2, 0)], ids=["inline", "automaton", "join"])
+def test_terms_are_found_wherever_they_first_occur(spark, inline, broadcast):
     draw = random.Random(3)
     texts = [None, "", *("".join(draw.choices("ab?😀\n", k=draw.randrange(12))) for _ in range(80))]
     terms = {"", *("".join(draw.choices("ab?😀\n", k=draw.randint(1, 4))) for _ in range(40))}
-    finder = TermFinder(spark.createDataFrame([(term,) for term in terms], "term string"))
+    limits = {"spark.docketry.maxInlineTerms": str(inline), "spark.docketry.maxBroadcastChars": str(broadcast)}
+    with settings(spark, limits):
+        finder = TermFinder(spark.createDataFrame([(term,) for term in terms], "term string"))
     expected = [
         {"id": n, "term": term, "first_at": text.index(term) + 1}
         for n, text in enumerate(texts)
