@@ -1,7 +1,7 @@
 """Paths on the cluster's shared storage, and scratch tables that cut a plan's lineage."""
 
 import codecs
-import tempfile
+import itertools
 import uuid
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
@@ -89,24 +89,53 @@ def file_format(spark: SparkSession, path: str) -> str:
     return ""
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise BadSetting("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="docketry-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+
+
+class Scratch:
+    """A new folder under ``spark.checkpoint.dir`` for intermediate tables.
+
+    The folder goes at the end of a ``with`` block, so whatever outlives the block must not read from it. Used without
+    one, it goes when the application ends. A local session without the setting uses its warehouse folder.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder, self._numbers = f"{_shared_folder(spark)}/docketry-{uuid.uuid4().hex}", itertools.count()
+        self._file_system, self._location = _locate(spark, self._folder)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def path(self, label: str = "rows") -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{next(self._numbers)}-{label}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write the rows into the folder and return the written table."""
+        return write_table(rows, self.path())
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in a new folder under ``spark.checkpoint.dir``. That new folder goes when the application ends."""
-    folder = f"{_shared_folder(spark)}/docketry-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return f"{folder}/{label}"
+    """An unused path in a new ``Scratch`` folder, which goes when the application ends."""
+    return Scratch(spark).path(label)
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
