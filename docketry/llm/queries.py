@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.llm import byte_bpe, substring_dedup
+from docketry.llm import byte_bpe, decontamination, html_text, jaccard_join, language_id, ppm, substring_dedup, toxicity
+from docketry.llm.event_scores import score_texts
 from docketry.llm.exact_dedup import DigestIndex
+from docketry.llm.pii import find_personal_data
+from docketry.llm.pii_labelers import BASE_PATTERNS
 from docketry.sources.storage import require, scratch_path, size_in_bytes
 from docketry.sources.tables import table_path
 
@@ -43,12 +46,74 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return DigestIndex(spark, scratch_path(spark, "digests")).add(load(spark, data_dir, "documents"), "documents")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links among those that share 80% of their five-word shingles."""
+    return jaccard_join.near_duplicates(load(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from four fifths of the labels."""
+    docs, fold = load(spark, data_dir, "documents"), held_out(5, 0)
+    model = toxicity.train_toxicity_model(docs, load(spark, data_dir, "labels").where(~fold))
+    return toxicity.score_toxicity(docs, model).select("doc_id", fold, "score", "predicted", "margin")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
     return byte_bpe.round_trip(load(spark, data_dir, "documents")).select("doc_id", "n_tokens", *token_digests())
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, verbatim or with other numbers, names and units, and which."""
+    docs = load(spark, data_dir, "documents")
+    flagged = decontamination.flag_leaks(docs, decontamination.find_leaks(docs, load(spark, data_dir, "benchmark")))
+    return flagged.select("doc_id", "contaminated", "item_ids", "coverage", "reparameterised")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under byte PPM and a word-unigram baseline, learned from six sevenths."""
+    docs, fold = load(spark, data_dir, "documents"), held_out(7, 2)
+    training = docs.where(~fold)
+    unigrams, train_tokens = ppm.train_unigrams(training)
+    return score_texts(docs, {"base": unigrams, "ppm": ppm.train_ppm(training)}).select(
+        "doc_id",
+        fold,
+        F.col("base.n_events").alias("n_tokens"),
+        F.col("base.n_seen").alias("n_known"),
+        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
+        F.col("base.log10_p").alias("base_score"),
+        F.col("ppm.log10_p").alias("score"),
+        (F.col("ppm.log10_p") / F.log10(F.lit(0.5)) / F.col("ppm.n_events")).alias("bits_per_byte"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each web page, with its paragraphs, lists and tables laid out."""
+    return html_text.extract_text(load(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, learned from three quarters of the documents."""
+    docs, fold = load(spark, data_dir, "documents"), held_out(4, 2)
+    model = language_id.train_language_model(docs.where(~fold))
+    return language_id.identify_languages(docs, model).select("doc_id", fold, "lang_pred", "score")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 20-word windows seen earlier, with a digest of what is left."""
     cut = substring_dedup.remove_repeats(load(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the base patterns find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base_digest = F.sha2(listed(F.filter("pii", lambda span: span.base)), 256).alias("base_sha256")
+    found = find_personal_data(load(spark, data_dir, "documents"))
+    return found.select("doc_id", *map(count, BASE_PATTERNS), base_digest, listed(F.col("pii")).alias("spans"))
