@@ -85,9 +85,12 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns)
 
 
-def _per_class(value: Column, name: str) -> list[Column]:
-    in_class = (F.col("toxic") == (label == "toxic") for label in _CLASSES)
-    return [F.sum(F.when(own, value).otherwise(0)).alias(f"{name}_{label}") for own, label in zip(in_class, _CLASSES)]
+def _per_class(**values: Column) -> list[Column]:
+    return [
+        F.sum(F.when(F.col("toxic") == (label == "toxic"), value).otherwise(0)).alias(f"{name}_{label}")
+        for name, value in values.items()
+        for label in _CLASSES
+    ]
 
 
 def _both(table: pd.DataFrame, name: str) -> np.ndarray:
@@ -96,7 +99,7 @@ def _both(table: pd.DataFrame, name: str) -> np.ndarray:
 
 def _listed(expressions: DataFrame, min_count: int) -> pd.DataFrame:
     """The expressions that are not rare, in a fixed order."""
-    common = expressions.where(F.col("count_ordinary") + F.col("count_toxic") >= min_count)
+    common = expressions.where(F.col("settings_ordinary") + F.col("settings_toxic") >= min_count)
     if common.count() > MAX_EXPRESSIONS:
         raise BadSetting("The toxicity model would be too large to broadcast. Lower max_per_class or raise min_count.")
     return common.toArrow().sort_by([(name, "ascending") for name in common.columns[:2]]).to_pandas()
@@ -105,10 +108,10 @@ def _listed(expressions: DataFrame, min_count: int) -> pd.DataFrame:
 def _distinctive(table: pd.DataFrame, n_docs: np.ndarray) -> np.ndarray:
     """Which expressions differ between the classes by a likelihood-ratio test, allowing for the number tested.
 
-    The evidence is the lesser of an expression's documents and its different left neighbours, so that neither one
-    repetitive text nor many copies of a text make it significant.
+    The evidence is the lesser of an expression's documents and its ``settings``, the different trigrams that it is
+    seen in, so that neither one repetitive text nor many near copies of a text make it significant.
     """
-    evidence = np.minimum(_both(table, "count"), _both(table, "docs"))
+    evidence = np.minimum(_both(table, "settings"), _both(table, "docs"))
     expected = evidence.sum(axis=1, keepdims=True) * n_docs / n_docs.sum()
     log_ratio = (evidence * np.log(np.maximum(evidence, 1e-9) / expected)).sum(axis=1)
     rates = evidence / n_docs
@@ -132,7 +135,6 @@ def _estimate(words: pd.DataFrame, bigrams: pd.DataFrame, totals: pd.DataFrame,
 
     # A shared bigram leans to a class as far as its last word does. Rare bigrams leave all their weight to the backoff.
     index = pd.Index(words["word"])
-    bigrams = bigrams[index.get_indexer(bigrams["context"]) >= 0]
     context, word = index.get_indexer(bigrams["context"]), index.get_indexer(bigrams["word"])
     counts = class_counts(bigrams, _both(totals, "bigrams"), (word_p / shared_p)[word])
     weight = np.repeat(np.append(words["following"], 1.0)[:, None], 2, axis=1)
@@ -158,12 +160,15 @@ def _fit_models(sample: DataFrame, n_docs: np.ndarray, min_count: int) -> ClassM
             )
         )
         count, one = F.col("count"), F.lit(1)
-        bigrams = pairs.groupBy("context", "word").agg(*_per_class(count, "count"), *_per_class(F.col("docs"), "docs"))
-        following = pairs.groupBy(F.col("context").alias("word")).agg(F.sum(count).alias("following"))
-        words = pairs.groupBy("word").agg(*_per_class(one, "count"), *_per_class(F.col("word_docs"), "docs"))
-        totals = pairs.agg(*_per_class(one, "words"), *_per_class(count, "bigrams")).toArrow().to_pandas()
-        tables = (scratch.table(table) for table in (words.join(following, "word"), bigrams))
-        return _estimate(*(_listed(table, min_count) for table in tables), totals, n_docs)
+        bigrams = pairs.groupBy("context", "word").agg(*_per_class(count=count, settings=count, docs=F.col("docs")))
+        roles = pairs.select("*", F.posexplode(F.array("context", "word")).alias("ends", "token"))
+        ends, begins = F.col("ends"), 1 - F.col("ends")
+        words = roles.groupBy(F.col("token").alias("word")).agg(
+            *_per_class(count=ends, settings=count, docs=ends * F.col("word_docs")),
+            F.sum(begins * count).alias("following"),
+        )
+        totals = pairs.agg(*_per_class(words=one, bigrams=count)).toArrow().to_pandas()
+        return _estimate(*(_listed(scratch.table(table), min_count) for table in (words, bigrams)), totals, n_docs)
 
 
 def token_probabilities(models: ClassModels, indexes: tuple[pd.Index, pd.Index], tokens: np.ndarray) -> np.ndarray:
@@ -186,11 +191,15 @@ def _margin(text: Column, models: ClassModels) -> Column:
     return margin(text)
 
 
+def _class_sizes(rows: DataFrame) -> np.ndarray:
+    return np.array(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_per_class: int = 5000,
-    min_count: int = 3,
+    min_count: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -198,28 +207,27 @@ def train_toxicity_model(
     """Learn both models from the whole texts of the documents that ``labels`` marks with 1 (toxic) or 0.
 
     ``max_per_class`` bounds the labelled documents of each class that are learned from; they are drawn by the hash of
-    their id, and the scores are weighted back to the classes' true shares. Expressions with fewer than ``min_count``
-    different left neighbours count as rare.
+    their id, and the scores are weighted back to the classes' true shares. Expressions seen in fewer than ``min_count``
+    different trigrams count as rare.
 
-    Labels with a null id or value are ignored, a document labelled both ways is toxic, and of texts that share an id
-    one is learned from. Unless both classes have a document, every text gets the share of toxic labels as its score,
-    counting one more toxic and two more ordinary ones.
+    Labels with a null id or value are ignored, a document labelled both ways is toxic, copies count once, and of texts
+    that share an id one is learned from. Unless both classes have a document, every text gets the share of toxic labels
+    as its score, counting one more toxic and two more ordinary ones.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic")).dropna()
     with workspace(docs.sparkSession) as scratch:
         known = scratch.table(marks.groupBy("id").agg(F.max("toxic").alias("toxic")).join(texts, "id", "left_semi"))
-        sizes = dict(known.groupBy("toxic").count().collect())
-        n_labelled = np.array([sizes.get(False, 0), sizes.get(True, 0)])
+        n_labelled = _class_sizes(known)
         if not n_labelled.all():
             nothing, even = np.zeros(0, np.int64), np.ones((1, 2))
-            odds = (n_labelled[1] + 1) / (n_labelled[0] + 2)
-            return ToxicityModel(ClassModels(nothing, even, even, nothing, 0 * even), 0.0, 1.0, float(np.log(odds)), 0.0)
+            log_odds = float(np.log((n_labelled[1] + 1) / (n_labelled[0] + 2)))
+            return ToxicityModel(ClassModels(nothing, even, even, nothing, 0 * even), 0.0, 1.0, log_odds, 0.0)
 
-        drawn = (known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id")).limit(max_per_class) for toxic in sizes)
+        drawn = (known.where(side).orderBy(F.xxhash64("id")).limit(max_per_class) for side in ("toxic", "NOT toxic"))
         chosen = texts.join(F.broadcast(DataFrame.union(*drawn)), "id")
-        sample = scratch.table(chosen.groupBy("id", "toxic").agg(F.max("text").alias("text")).drop("id"))
-        n_docs = np.minimum(n_labelled, max_per_class)
+        sample = scratch.table(chosen.groupBy("id", "toxic").agg(F.max("text").alias("text")).drop("id").distinct())
+        n_docs = _class_sizes(sample)
         models = _fit_models(sample, n_docs, min_count)
         margins, toxic = np.array(sorted(sample.select(_margin(F.col("text"), models), "toxic").collect())).T
 
