@@ -6,6 +6,8 @@ A candidate is a row of ``kind``, ``value``, ``valid``, and the lower-cased text
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docketry.llm.decontamination import COMMON_OPENERS
+
 # Each base kind is searched for on its own. Possessive repeats and the look at the character before keep the search
 # linear, and off the stack, on long runs; the matches are those of the plain patterns.
 BASE_PATTERNS = {
@@ -15,19 +17,25 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# Words that introduce a name, and so are not part of it.
-_SALUTATIONS = "Mr Mrs Ms Miss Dr Prof Dear Hi Hello Contact Call Ask Thanks Herr Frau Monsieur Madame Señor Señora".split()
+# Words that introduce a name. Like those that merely open a sentence, they are not part of it.
+_SALUTATIONS = "mr mrs ms miss dr prof dear hi hello contact call ask thanks herr frau monsieur madame señor".split()
+_NOT_NAMES = "|".join(map(str.capitalize, _SALUTATIONS + COMMON_OPENERS))
+
 _STREET_WORDS = "Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln Drive Court Place Square Way Terrace".split()
 _PROPER = r"\p{Lu}\p{Ll}++"
 
+# How the access keys of well-known services begin.
+_KEY_PREFIXES = "AKIA|AIza|gh[pos]_|[sp]k_(?:live|test)_|xox[abp]-"
+_LETTERS_AND_DIGITS = "(?=[A-Za-z_-]{0,64}+[0-9])(?=[0-9_-]{0,64}+[A-Za-z])"
+
 # Further kinds are only candidates, for the classifier to decide. They are searched for together; the first wins.
 FURTHER_PATTERNS = {
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "localphone": r"(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}",
     "birthdate": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}",
     "address": rf"[0-9]{{1,5}}(?:\x20{_PROPER}){{2,4}}",
-    "secret": r"(?=[A-Za-z_-]{0,64}+[0-9])(?=[0-9_-]{0,64}+[A-Za-z])[A-Za-z0-9][A-Za-z0-9_-]{7,}+",
-    "name": rf"(?=\p{{Lu}})(?!(?:{'|'.join(_SALUTATIONS)})\b){_PROPER}(?:\x20{_PROPER}){{1,2}}",
+    "secret": rf"(?:(?={_KEY_PREFIXES})|{_LETTERS_AND_DIGITS})[A-Za-z0-9][A-Za-z0-9_-]{{7,}}+",
+    "name": rf"(?={_PROPER}\x20\p{{Lu}})(?!(?:{_NOT_NAMES})\b){_PROPER}(?:\x20{_PROPER}){{1,2}}",
 }
 FURTHER_PATTERN = rf"(?<![\p{{L}}0-9_-])(?:{'|'.join(FURTHER_PATTERNS.values())})(?![\p{{L}}0-9])"
 
@@ -63,7 +71,7 @@ _CUES = {
     "birthdate": "born|dob|birthday|date of birth|geboren|née? le|nacid[oa]",
     "address": "address|lives? at|ship to|resides? at",
     "secret": "password|passwd|pwd|token|secret|api[ _-]?key|access[ _-]?key|bearer",
-    "name": "|".join([*map(str.lower, _SALUTATIONS), "name", "signed", "regards", "sincerely", "patient"]),
+    "name": "|".join([*_SALUTATIONS, "name", "signed", "regards", "sincerely", "patient"]),
 }
 _IMPERSONAL_CUES = "version|release|build|commit|checksum|sha|md5|isbn|order|invoice|part|serial|sku|model|published"
 
@@ -108,7 +116,7 @@ def labelers() -> dict[str, Column]:
     mixed = F.regexp_count(value, F.lit("[A-Za-z][0-9]")) >= 3
     return {
         "regex_check": _vote(F.col("valid") | ~malformed, ~F.col("valid") | malformed),
-        "regex_key_prefix": _vote(is_secret & value.rlike("^(?:AKIA|ASIA|AIza|gh[pos]_|[sp]k[_-]|xox[abp]-).{12}")),
+        "regex_key_prefix": _vote(is_secret & value.rlike(f"^(?:{_KEY_PREFIXES}).{{12}}")),
         "regex_random_looking": _vote(is_secret & mixed & (F.length(value) >= 16)),
         "regex_placeholder": _vote(impersonal=value.rlike("(?i)x{4}|0{6}|1234567|123-45-|your_|changeme|lorem")),
         "gazetteer_given_name": _vote(is_name & F.get(words, 0).isin(GIVEN_NAMES)),
