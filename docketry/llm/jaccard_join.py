@@ -1,7 +1,7 @@
 """A self-join of documents by the Jaccard similarity of their word n-grams, and the classes of near duplicates.
 
-Documents with the same shingles are collapsed first. An LSH forest proposes candidates among the distinct sets, which
-are packed into blocks of bounded size, neighbours together. Two blocks that hold a candidate pair make a tile, and a
+Documents with the same shingles are collapsed first. An LSH forest proposes candidates among the distinct sets, whose
+neighbourhoods are cut into blocks of bounded size. Two blocks that may hold a candidate pair make a tile, and a
 task verifies a tile exactly. Each pair lies in one tile, which reports a count and one spanning link per set, so pairs
 never become rows. A group of n different near copies still takes n² comparisons, spread evenly over the tiles.
 """
@@ -66,27 +66,37 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, forest: F
     return sketched.select("row_key", F.monotonically_increasing_id().alias("row_no"), "sketch.*")
 
 
-def _tiles(sets: DataFrame, nodes: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Rows of a set, its ``block``, and an ``other`` block (or the same) that holds a candidate for it."""
-    searched = nodes.groupBy("node").agg(F.max("crowd").alias("hub"), F.bool_or("searches").alias("searched"))
-    # Near copies agree on the largest node within two steps of them, which therefore serves as their neighbourhood.
-    members = scratch.table(
-        lookup(nodes, searched.where("searched"), ["node"], "inner", sized_by=nodes)
-        .groupBy("set_id")
-        .agg(F.max("hub")["node"].alias("hub"), F.collect_list(F.struct("node", "searches")).alias("nodes"))
-        .join(sets.select("set_id", "row_key", "copies", "size"), "set_id")
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """For each set with a candidate, its ``neighbourhood``, and those of its ``nodes`` that any set searches.
+
+    Near copies agree on the largest node that they reach by two searches. Sets that search nothing are kept apart from
+    those that do, since they need not be compared with each other.
+    """
+    hubs = nodes.where("searches").groupBy("node").agg(F.max("crowd").alias("hub"))
+    return lookup(nodes, hubs, ["node"], "inner", sized_by=nodes).groupBy("set_id").agg(
+        F.xxhash64(F.max(F.struct("searches", "hub"))).alias("neighbourhood"),
+        F.collect_list(F.struct("node", "searches")).alias("nodes"),
     )
+
+
+def _tiles(sets: DataFrame, nodes: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """Rows of a set, its ``block``, and each ``other`` block of the neighbourhoods that hold a candidate for it."""
+    described = ["set_id", "row_key", "copies"]
+    members = scratch.table(_neighbourhoods(nodes).join(sets.select(*described, "size"), "set_id"))
     n_blocks = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("n_blocks")
-    block = F.xxhash64("hub", F.pmod(F.xxhash64("row_key"), "n_blocks")).alias("block")
-    placed = lookup(members, members.groupBy("hub").agg(n_blocks), ["hub"], "inner", sized_by=members)
-    placed = scratch.table(placed.select("set_id", "row_key", "copies", block, F.inline("nodes")))
+    sized = lookup(members, members.groupBy("neighbourhood").agg(n_blocks), ["neighbourhood"], "inner", members)
+    block = F.xxhash64("neighbourhood", F.pmod(F.xxhash64("row_key"), "n_blocks")).alias("block")
+    placed = scratch.table(sized.select("*", block)).select("*", F.inline("nodes"))
 
-    # A set that searches a node meets all its blocks; any other member meets only the blocks that search it.
-    present = placed.groupBy("node", F.col("block").alias("other")).agg(F.bool_or("searches").alias("searched"))
+    # A set that searches a node meets all its members; any other member meets only those that search it.
+    present = placed.groupBy("node", "neighbourhood", "n_blocks").agg(F.bool_or("searches").alias("searched"))
     met_by = F.when(F.col("searched"), F.lit([True, False])).otherwise(F.lit([True]))
-    others = present.select("node", "other", F.explode(met_by).alias("searches"))
-    met = lookup(placed, others, ["node", "searches"], "inner", sized_by=placed)
-    return met.select("set_id", "row_key", "copies", "block", "other").distinct()
+    meeting = placed.select(*described, "block", "node", "searches")
+    met = lookup(meeting, present.withColumn("searches", F.explode(met_by)), ["node", "searches"], "inner", meeting)
+    visits = met.select(*described, "block", "neighbourhood", "n_blocks").distinct()
+    return visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
+        *described, "block", F.xxhash64("neighbourhood", "part").alias("other")
+    )
 
 
 def overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -96,7 +96,7 @@ def shared_nodes(sets: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame
     """For a written table of ``set_id`` and ``paths``, the trie nodes that each set shares with others.
 
     Returns ``set_id``, ``node``, ``searches`` (whether the set must be compared with the node's other members) and
-    ``crowd``, the size and number of the set's largest node.
+    ``crowd``, the size and number of the largest node that the set searches, if any.
     """
     levels = range(len(forest.spare_trees))
     ancestors = (F.col("path").bitwiseAND(-1 << _cut_bits(level)) + level for level in levels)
@@ -111,10 +111,11 @@ def shared_nodes(sets: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame
     sized = lookup(members, sizes, ["node"], "inner", sized_by=members)
     per_set = sized.groupBy("set_id").agg(F.array(*map(largest_first, levels)).alias("nodes"))
     needed = (F.slice(F.col("nodes")[level], forest.spare_trees[level] + 1, forest.n_trees) for level in levels)
-    cheapest = F.array_min(F.array(*(F.struct(_total_size(nodes), nodes["node"].alias("nodes")) for nodes in needed)))
-    chosen = per_set.select("set_id", F.flatten("nodes").alias("nodes"), cheapest["nodes"].alias("searched"))
-    return (
-        chosen.withColumn("crowd", F.array_max("nodes"))
-        .withColumn("node", F.explode("nodes.node"))
-        .select("set_id", "node", F.array_contains("searched", F.col("node")).alias("searches"), "crowd")
+    cheapest = F.array_min(F.array(*(F.struct(_total_size(nodes), nodes.alias("nodes")) for nodes in needed)))
+    chosen = per_set.select("set_id", "nodes", cheapest["nodes"].alias("searched"))
+    return chosen.withColumn("shared", F.explode(F.flatten("nodes"))).select(
+        "set_id",
+        "shared.node",
+        F.array_contains("searched", F.col("shared")).alias("searches"),
+        F.get("searched", 0).alias("crowd"),
     )
