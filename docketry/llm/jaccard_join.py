@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.lsh_forest import Forest, plan_forest, shared_nodes
-from docketry.llm.rows import first_row, pick_rows, row_key, text_of
+from docketry.llm.rows import concerned, first_row, pick_rows, row_key, text_of
 from docketry.llm.tables import workspace
 from docketry.llm.words import hash_windows, hash_words, in_slices, mix, offsets_of, split_words, sum_groups, words_left
 from docketry.operators.graph import connected_components
@@ -176,8 +176,9 @@ def _join(
         described = (f"first.{name}" for name in ("row_key", "set_id", "size", "paths"))
         sets = scratch.table(grouped.select(*digest, "copies", *described))
 
-        tiles = _tiles(sets, scratch.table(shared_nodes(sets, forest, scratch)), block_shingles, scratch)
-        texts = docs.select(row_key(id_col, text_col), text_of(text_col).alias("text"))
+        nodes = scratch.table(shared_nodes(sets, forest, scratch))
+        tiles = scratch.table(_tiles(sets, nodes, block_shingles, scratch))
+        texts, _ = concerned(docs.select(row_key(id_col, text_col), text_of(text_col).alias("text")), tiles)
         classes = _classes(sets, scratch.table(_verified(tiles, texts, width, threshold)), scratch)
 
         leader = F.coalesce("leader", "row_key")
@@ -220,5 +221,5 @@ def near_duplicates(
     forest = plan_forest(threshold, recall, n_trees)
     judged = _join(docs, id_col, text_col, shingle_words, threshold, forest, block_shingles)
     if kept_rows:
-        return pick_rows(docs, row_key(id_col, text_col), judged.where("kept"), text_col)
+        return pick_rows(docs, row_key(id_col, text_col), judged, text_col)
     return judged.select(F.col("row_key.id").alias(id_col), "class_id", "class_size", "n_links", "kept")

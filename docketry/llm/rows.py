@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.operators.bloom import split_by_presence
 from docketry.operators.groups import lookup
 
 
@@ -16,7 +17,9 @@ def text_of(column: str) -> Column:
 def row_key(id_col: str, text_col: str) -> Column:
     """The column ``row_key``, by which results find their rows again. Unlike the id, it tells apart texts that share
     an id or have none."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("row_key")
+    # Declared nullable like a key read from Parquet; Spark would otherwise cast it for a join, and shuffle once more.
+    fields = {"id": F.col(id_col), "text_hash": F.xxhash64(text_col)}
+    return F.struct(*(F.when(part.isNotNull(), part).alias(name) for name, part in fields.items())).alias("row_key")
 
 
 def first_row(key: str = "row_key") -> Column:
@@ -46,15 +49,22 @@ def with_results(docs: DataFrame, key: Column, results: DataFrame, **columns: Co
     return joined.select(*kept, *(column.alias(name) for name, column in columns.items()))
 
 
+def concerned(keyed: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``row_key`` may be in a written table, and those whose is not."""
+    return split_by_presence(keyed, table, F.xxhash64("row_key"), table.count())
+
+
 def drop_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``row_key`` is not among the unwanted ones."""
-    keyed = docs.select(key, F.struct("*").alias("row"))
-    return lookup(keyed, unwanted.select("row_key"), ["row_key"], "left_anti").select("row.*")
+    """The rows whose ``row_key`` is not in the written table. Few but the unwanted ones are shuffled."""
+    doubtful, clear = concerned(docs.select(key, F.struct("*").alias("row")), unwanted)
+    return clear.union(lookup(doubtful, unwanted.select("row_key"), ["row_key"], "left_anti")).select("row.*")
 
 
-def pick_rows(docs: DataFrame, key: Column, wanted: DataFrame, text_col: str) -> DataFrame:
-    """One row for each wanted ``row_key``. Of several, it is the first by the values of the other columns."""
-    order = F.to_json(F.col("row").dropFields(text_col))
-    keyed = docs.select(key, F.struct("*").alias("row"))
-    distinct = keyed.groupBy("row_key").agg(F.min_by("row", order).alias("row"))
-    return distinct.join(wanted.select("row_key"), "row_key", "left_semi").select("row.*")
+def pick_rows(docs: DataFrame, key: Column, verdicts: DataFrame, text_col: str) -> DataFrame:
+    """The rows that a written table with a ``row_key`` for every row marks as ``kept``. Few but the others are shuffled.
+
+    Of several rows with a kept key, the first by the values of the other columns stays.
+    """
+    doubtful, clear = concerned(docs.select(key, F.struct("*").alias("row")), verdicts.where("NOT kept"))
+    distinct = doubtful.groupBy("row_key").agg(F.min_by("row", F.to_json(F.col("row").dropFields(text_col))))
+    return clear.union(distinct.join(verdicts.where("kept"), "row_key", "left_semi")).select("row.*")

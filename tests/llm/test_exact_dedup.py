@@ -9,7 +9,7 @@ from docketry.errors import BadSetting
 from docketry.llm import queries, queries_sql
 from docketry.llm.exact_dedup import DigestIndex
 from tests.llm.corpus import documents, sql_on_documents, tuples, with_clashing_columns
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, exchanges, executed_plan
 
 VERDICT = "doc_id", "keep_id", "group_size", "kept"
 
@@ -41,6 +41,12 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     assert len(re.findall(r"[-:] Exchange ", plan)) == 1
 
 
+def test_keeping_rows_shuffles_their_texts_once(spark, tmp_path):
+    docs = spark.range(99).selectExpr("id AS doc_id", "string(id % 50) AS text")
+    kept = DigestIndex(spark, str(tmp_path)).keep_new(docs, "first")
+    assert sum(any("text:string" in kind for kind in each.types) for each in exchanges(kept)) == 1
+
+
 def test_odd_rows(spark, tmp_path):
     long_text = "word \n" * 500_000
     rows = [(1, None), (2, ""), (3, " "), (4, "x"), (4, "x"), (4, "y"), (None, "x"), (None, "z"), (5, long_text)]
