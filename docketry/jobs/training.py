@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docketry.jobs.common import JobResult, concurrently
 from docketry.models.claim_amounts import fit_claim_amounts
 from docketry.models.common import Fitted
+from docketry.models.phrases import PhraseClassifier
 from docketry.models.text_labels import fit_causes, fit_outcomes
 from docketry.models.trial_days import HOLD_OUT_FROM, fit_trial_days
 from docketry.sources.storage import write_measured
@@ -30,7 +31,9 @@ def _save(spark: SparkSession, fitted: Fitted, output: str) -> JobResult:
         return JobResult(predictions, figures)
 
     def save_model() -> None:
-        if fitted.model is not None:
+        if isinstance(fitted.model, PhraseClassifier):
+            fitted.model.save(f"{output}/model")
+        elif fitted.model is not None:
             fitted.model.write().overwrite().save(f"{output}/model")
 
     return concurrently(spark, save_predictions, save_model)[0]

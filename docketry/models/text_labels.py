@@ -1,67 +1,33 @@
 """Learning a decision's outcome or cause from its text.
 
-A decision is mostly boilerplate, in which the few telling words drown. So the classifiers see only the phrases most
-typical of each label. A saved model is a plain ``PipelineModel`` that adds ``predicted`` to any rows with a ``body``.
+A decision is mostly boilerplate, in which the few telling words drown. So only the phrases that go significantly with
+a label count for it. Load a saved model with ``PhraseClassifier.load``.
 """
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.text import HAN, gram_pattern
 from docketry.models.common import Fitted, stated_cause, training_rows, with_held_out, without_reposts
-from docketry.models.phrases import PHRASE_LENGTH, typical_phrases
-from docketry.operators.groups import top_per_key
+from docketry.models.phrases import PhraseClassifier
 from docketry.plans.review import latest_labels
 from docketry.sources.storage import materialize
 
-# The size of a model: how many labels it tells apart, most frequent first, and how many phrases it keeps for each.
-MODEL_LABELS, PHRASES_PER_LABEL = 1000, 20
 
-
-def _train(training: DataFrame, classifier: Estimator) -> PipelineModel | None:
-    frequent = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MODEL_LABELS)
-    labels = [row.label for row in frequent.collect()]
-    if not labels:
-        return None
-
-    grams = f"regexp_extract_all(coalesce(body, ''), r'{gram_pattern(PHRASE_LENGTH, HAN)}', 1)"
-    splitter = SQLTransformer(statement=f"SELECT *, {grams} AS phrases FROM __THIS__")
-    examples = splitter.transform(training).select("label", F.array_distinct("phrases").alias("phrases"))
-    best = top_per_key(typical_phrases(examples), ["label"], [F.desc("z"), "phrase"], PHRASES_PER_LABEL, "place")
-    vocabulary = sorted({row.phrase for row in best.where(F.col("label").isin(labels)).collect()})
-
-    # A vocabulary must not be empty. No text holds the empty phrase.
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "phrases", "features", binary=True)
-    indexer = StringIndexerModel.from_labels(labels, "label", "label_no", handleInvalid="skip")
-    vectors = indexer.transform(vectorizer.transform(examples)).select("label_no", "features")
-    fitted = (classifier if len(labels) > 1 else NaiveBayes()).setLabelCol("label_no").fit(materialize(vectors))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([splitter, vectorizer, fitted, namer])
-
-
-def _fit(labelled: DataFrame, classifier: Estimator) -> Fitted:
+def _fit(labelled: DataFrame) -> Fitted:
     rows = with_held_out(labelled)
     training = training_rows(rows)
     ids = materialize(training.select("doc_id", F.xxhash64("body", "label").alias("text_id")))
-    model = _train(without_reposts(training, ids), classifier)
-    predicted = model.transform(rows) if model else rows.withColumn("predicted", F.lit(None).cast("string"))
-    accuracy = F.col("predicted").eqNullSafe(F.col("label"))
-    return Fitted(model, predicted.select("doc_id", "label", "held_out", "predicted"), {"accuracy": accuracy})
+    model = PhraseClassifier.fit(without_reposts(training, ids))
+    predictions = model.predict(rows).select("doc_id", "label", "held_out", "predicted")
+    return Fitted(model, predictions, {"accuracy": F.col("predicted").eqNullSafe(F.col("label"))})
 
 
 def fit_outcomes(decisions: DataFrame, reviews: DataFrame) -> Fitted:
     """Learn the outcome from the decisions labelled by hand, and predict it for all."""
     labels = materialize(latest_labels(reviews, "outcome"))
-    labelled = decisions.select("doc_id", "body").join(labels, "doc_id", "left")
-    return _fit(labelled, LogisticRegression(regParam=0.005, standardization=False, maxIter=30, tol=1e-4))
+    return _fit(decisions.select("doc_id", "body").join(labels, "doc_id", "left"))
 
 
 def fit_causes(decisions: DataFrame) -> Fitted:
-    """Learn the cause from the decisions that state one, and predict it for all.
-
-    There are hundreds of causes, which naive Bayes learns in a single pass.
-    """
-    return _fit(decisions.select("doc_id", "body", stated_cause().alias("label")), NaiveBayes(smoothing=0.1))
+    """Learn the cause from the decisions that state one, and predict it for all."""
+    return _fit(decisions.select("doc_id", "body", stated_cause().alias("label")))

@@ -1,10 +1,12 @@
 """The models on held-out rows, and the exploring tools against plain versions. Texts built here are made up."""
 
 import json
+import math
 import random
 import re
 import statistics
-from datetime import date, datetime
+from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from docketry.jobs import training
 from docketry.models import claim_amounts, similar, text_labels, themes, trial_days, win_factors
+from docketry.models.phrases import PhraseClassifier
+from docketry.operators.neighbours import nearest_neighbours
 from docketry.queries import common_sql, decisions_sql, models
 from docketry.sources.tables import load
 from tests.brute_force import grouped
@@ -42,7 +46,7 @@ def test_outcome_model(spark, sample_dir, tmp_path):
     accuracy = statistics.mean(row["predicted"] == row["label"] for row in rows if row["held_out"])
     assert accuracy >= 0.8 and _reported(tmp_path)["accuracy"] == pytest.approx(accuracy)
 
-    later = PipelineModel.load(f"{tmp_path}/model").transform(load(spark, sample_dir, "decision_texts"))
+    later = PhraseClassifier.load(spark, f"{tmp_path}/model").predict(load(spark, sample_dir, "decision_texts"))
     assert dict(later.select("doc_id", "predicted").collect()) == {row["doc_id"]: row["predicted"] for row in rows}
 
 
@@ -57,6 +61,15 @@ def test_cause_model_ignores_held_out_labels(spark, sample_dir):
     assert dict(again.select("doc_id", "predicted").collect()) == {row["doc_id"]: row["predicted"] for row in rows}
 
 
+def test_every_one_of_many_causes_is_learned(spark):
+    def decision(n):
+        own_phrase = chr(0x5000 + n // 5) + chr(0x6000 + n // 5)
+        return {"doc_id": n, "cause": f"纠纷{n // 5}", "body": f"本院认为，{own_phrase}，属实。"}
+
+    predictions = text_labels.fit_causes(frame(spark, "decision_texts", map(decision, range(5500)))).predictions
+    assert predictions.where("predicted = label").count() == 5500
+
+
 @pytest.mark.parametrize("labels", [[], ["败诉"], ["败诉", "胜", ""]])
 def test_outcomes_with_next_to_nothing_to_learn_from(spark, labels):
     decisions = frame(spark, "decision_texts", [{"doc_id": n, "body": [None, "", "正文"][n % 3]} for n in range(1, 7)])
@@ -162,24 +175,50 @@ def test_themes_account_for_every_mention(spark, data_dir):
     assert sum(sizes.values()) == len(run_sql(decisions_sql.TERM_CONCORDANCE, data_dir))
 
 
-def test_most_similar_equals_comparing_all_pairs(spark):
+def _cosine(left: dict, right: dict) -> float:
+    squares = [sum(weight**2 for weight in vector.values()) for vector in (left, right)]
+    return sum(left[key] * right[key] for key in left.keys() & right.keys()) / math.sqrt(max(math.prod(squares), 1))
+
+
+def test_crowded_cells_are_split_without_losing_a_neighbour(spark):
     draw = random.Random(4)
-    weights = {fact: draw.randint(1, 4) for fact in "abcdefghij"}
-    items = [
-        (n, n % 4 > 0, date(2024, 1, draw.randint(1, 3)), sorted(draw.sample(list(weights.items()), draw.randrange(6))))
-        for n in range(90)
-    ]
-    items += [(n, True, date(2024, 1, 1), items[1][3]) for n in range(90, 135)]
+    vectors = [{key: draw.randint(1, 3) for key in draw.sample(range(-6, 6), draw.randrange(5))} for _ in range(90)]
+    vectors += [vectors[1]] * 45
     expected = []
-    for doc_id, wanted, _, facts in items:
-        rivals = [(sum(w for _, w in set(facts) & set(theirs)), day, n) for n, _, day, theirs in items if n != doc_id]
-        best = [rival for rival in sorted(rivals, reverse=True)[:3] if wanted and rival[0]]
-        for rank_no, (shared, _, other) in enumerate(best, start=1):
-            similarity = shared / sum(weight for _, weight in facts)
-            expected.append({"doc_id": doc_id, "rank_no": rank_no, "similar_id": other, "similarity": similarity})
-
-    schema = "doc_id long, wanted boolean, recency date, facts array<struct<fact string, weight long>>"
-    assert_same_rows(similar.most_similar(spark.createDataFrame(items, schema), 3).drop("shared_facts"), expected)
+    for n in range(0, len(vectors), 2):
+        rivals = sorted((-_cosine(vectors[n], other), m) for m, other in enumerate(vectors) if m != n)
+        best = [(rank_no, -negated, m) for rank_no, (negated, m) in enumerate(rivals[:3], start=1) if negated]
+        expected += [{"id": n, "other_id": m, "similarity": cosine, "rank_no": rank_no} for rank_no, cosine, m in best]
+
+    rows = [(n, n % 2 == 0, list(vector.items())) for n, vector in enumerate(vectors)]
+    items = spark.createDataFrame(rows, "id long, wanted boolean, vector array<struct<feature int, weight int>>")
+    assert_same_rows(nearest_neighbours(items, 3, n_probes=99, tile_rows=16), expected)
+
+
+def test_similar_decisions_have_the_recall_of_comparing_all(spark, sample_dir):
+    originals = {row["body"]: row["doc_id"] for row in read_rows(sample_dir, "decision_texts")[::-1] if row["body"]}
+    phrases = {doc_id: set(re.findall("(?=([一-鿿]{2}))", body)) for body, doc_id in originals.items()}
+    counts = Counter(phrase for own in phrases.values() for phrase in own)
+    vectors = {n: {phrase: math.log((len(phrases) + 1) / counts[phrase]) for phrase in own} for n, own in phrases.items()}
+
+    found, recalled = grouped(rows_of(models.similar_decisions(spark, sample_dir)), "doc_id"), []
+    for doc_id in (doc_id for body, doc_id in originals.items() if "岚契电子签" in body):
+        fifth_best = sorted(_cosine(vectors[doc_id], other) for n, other in vectors.items() if n != doc_id)[-5]
+        recalled.append(sum(row["similarity"] >= fifth_best - 0.001 for row in found[doc_id]) / 5)
+    assert statistics.mean(recalled) >= 0.9
+
+
+def test_a_near_copy_ranks_first_by_its_late_sentences_alone(spark, tiny_dir):
+    decisions = load(spark, tiny_dir, "decision_texts")
+    first, second = decisions.where("body LIKE '%岚契电子签%' AND length(body) < 900").orderBy("doc_id").take(2)
+    story = "律师代理" + "。".join("".join(chr(0x9A00 + 20 * line + n) for n in range(20)) for line in range(6))
+    planted = [
+        {"doc_id": 100_001, "cause": "甲纠纷", "body": first.body + story},
+        {"doc_id": 100_002, "cause": "乙纠纷", "body": second.body + story},
+    ]
+    others = decisions.where(~F.col("body").isin(first.body, second.body))
+    matches = similar.similar_decisions(others.unionByName(frame(spark, "decision_texts", planted)))
+    assert matches.where("doc_id = 100001 AND rank_no = 1").first().similar_id == 100_002
 
 
 def test_similar_decisions_are_about_the_same_kind_of_dispute(spark, sample_dir):
