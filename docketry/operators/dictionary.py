@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.text import character_grams, first_rule
+from docketry.operators.bloom import probably_in
 from docketry.operators.groups import first_per_key, lookup
 from docketry.session import limit
 from docketry.sources.storage import materialize, materialize_measured
@@ -59,8 +60,8 @@ class TermFinder:
     """Finds distinct literal terms, given in the column ``term``, in texts. The empty term is in every text.
 
     A few terms are compiled into the plan, and a dictionary of bounded size is broadcast as an automaton. Beyond that,
-    and for ``short_texts`` such as names, each text is cut into its substrings of the terms' lengths, which are joined
-    to the terms by equality. So the work grows with the texts and not with the dictionary.
+    and for ``short_texts`` such as names, each text is cut into its substrings of the terms' lengths. A Bloom filter
+    drops nearly all of them on the spot, so that only about as many as there are hits are joined to the terms.
     """
 
     def __init__(self, terms: DataFrame, short_texts: bool = False):
@@ -69,9 +70,9 @@ class TermFinder:
         if few is None:
             length = F.length("term")
             self._terms, sizes = materialize_measured(
-                terms.select("term"), each=F.collect_set(length), total=F.sum(length)
+                terms.select("term"), each=F.collect_set(length), total=F.sum(length), n_terms=F.count("*")
             )
-            self._lengths = sizes["each"]
+            self._lengths, self._n_terms = sizes["each"], sizes["n_terms"]
             if not short_texts and sizes["total"] <= limit(terms.sparkSession, "spark.docketry.maxBroadcastChars"):
                 self._search = _automaton_search(self._terms)
 
@@ -88,7 +89,8 @@ class TermFinder:
         by_length = F.array(*(character_grams(text, length) if length else empty for length in self._lengths))
         grams = rows.select(*others, F.explode(by_length).alias("_grams"))
         substrings = grams.select(*others, F.posexplode("_grams").alias("_offset", "term"))
-        hits = lookup(substrings, self._terms, ["term"], "left_semi")
+        likely = probably_in(substrings, self._terms, F.xxhash64("term"), self._n_terms)
+        hits = lookup(likely, self._terms, ["term"], "left_semi")
         return hits.groupBy(*others, "term").agg((F.min("_offset") + 1).alias("first_at"))
 
 
@@ -106,7 +108,8 @@ def with_best_term(rows: DataFrame, text: str, dictionary: DataFrame, name: str)
     if few is not None:
         return rows.withColumn(name, first_contained(F.col(text), few))
     rows = materialize(rows)
-    return lookup(rows, best_entries(rows, text, dictionary).select(text, F.col("term").alias(name)), [text])
+    best = best_entries(rows, text, dictionary).select(text, F.col("term").alias(name))
+    return lookup(rows, best, [text], sized_by=rows)
 
 
 def with_membership(rows: DataFrame, text: str, dictionary: DataFrame, name: str) -> DataFrame:

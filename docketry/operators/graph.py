@@ -1,4 +1,7 @@
-"""Graph algorithms as repeated joins. Each pass is written to shared storage, so a lost executor repeats only that."""
+"""Graph algorithms as repeated joins. Each pass is written to shared storage, so a lost executor repeats only that.
+
+The passes are removed as soon as the result has been written.
+"""
 
 from collections.abc import Callable
 from functools import reduce
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docketry.operators.groups import lookup
 from docketry.session import limit
-from docketry.sources.storage import materialize, materialize_measured
+from docketry.sources.storage import Scratch, materialize, write_measured
 
 # Links may be replaced by two-step paths if those are no more than twice as many, or no more than this.
 _AFFORDABLE_PATHS = 1_000_000
@@ -30,19 +33,24 @@ def connected_components(edges: DataFrame, rank: Callable[[Column], Column] = F.
     (local contraction; Łącki, Mirrokni and Włodarczyk, 2018). Passes grow with the logarithm of the longest chain,
     provided that ``rank`` is random along it. Ranking likely hubs first saves passes.
     """
+    with Scratch(edges.sparkSession) as passes:
+        return materialize(_contract(edges, rank, passes))
+
+
+def _contract(edges: DataFrame, rank: Callable[[Column], Column], passes: Scratch) -> DataFrame:
     ends, merges = ("source", "target"), []
     least_end = F.least(*(F.struct(rank(F.col(end)).alias("rank"), F.col(end).alias("id")) for end in ends))
-    edges = materialize(edges.distinct())
+    edges = passes.table(edges.distinct())
     while (n_edges := edges.count()) or not merges:
         touching = edges.select(F.explode(F.array(*ends)).alias("node"), *ends)
-        merged = materialize(touching.groupBy("node").agg(F.min(least_end)["id"].alias("component")))
+        merged = passes.table(touching.groupBy("node").agg(F.min(least_end)["id"].alias("component")))
         merges.append((merged, _if_large(merged, n_edges)))
         sized_by = _if_large(edges, n_edges)
         for end in ends:
             edges = lookup(edges, merged.withColumnRenamed("node", end), [end], "inner", sized_by)
             edges = edges.drop(end).withColumnRenamed("component", end)
         between = edges.where(F.col("source") != F.col("target"))
-        edges = materialize(between.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
+        edges = passes.table(between.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
 
     labels, _ = merges.pop()
     for merged, sized_by in reversed(merges):
@@ -57,6 +65,11 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
     Each pass lets the unfinished nodes jump to their ancestor's ancestor, doubling the distance covered. If a pass
     finishes none, no root lies ahead of those that are left.
     """
+    with Scratch(nodes.sparkSession) as passes:
+        return materialize(_jump(nodes, passes))
+
+
+def _jump(nodes: DataFrame, passes: Scratch) -> DataFrame:
     is_root = F.col("parent").isNull()
     state = nodes.select(
         "node",
@@ -67,7 +80,7 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        state, measured = materialize_measured(state, n_nodes=F.count("*"), n_arrived=F.count_if("arrived"))
+        state, measured = write_measured(state, passes.path(), n_nodes=F.count("*"), n_arrived=F.count_if("arrived"))
         if measured["n_arrived"] in (0, measured["n_nodes"]):
             break
         ahead = _union(state, *finished).select(
@@ -98,8 +111,15 @@ def page_rank(
     Citations rarely form long paths, so M² tends to be smaller than M. Each pass counts the two-step paths; if they
     are at most ``max_paths`` it squares M, which doubles the terms summed. Otherwise it adds a single term.
     """
+    with Scratch(nodes.sparkSession) as passes:
+        return materialize(_sum_series(nodes, edges, damping, tolerance, max_paths, passes))
+
+
+def _sum_series(
+    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float, max_paths: int | None, passes: Scratch
+) -> DataFrame:
     degrees = edges.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    links = materialize(lookup(edges, degrees, ["source"], "inner", sized_by=edges))
+    links = passes.table(lookup(edges, degrees, ["source"], "inner", sized_by=edges))
     # One table holds the links and, in rows without a source, the weight that is moving (``share``) or has settled at
     # each target. Throughout, the series equals 1 + settled + (I + links + links² + ...)·moving.
     moving = links.groupBy("target").agg(F.sum("share").alias("share"), F.lit(0.0).alias("settled"))
@@ -118,7 +138,7 @@ def page_rank(
             # A node that has run dry never receives weight again, so its links can go.
             senders = moving.where(F.col("share") > 0).select(F.col("target").alias("source"))
             parts = [settled, _one_link_further(moving, links), lookup(links, senders, ["source"], "left_semi")]
-        table = materialize(_union(*parts).groupBy("source", "target").agg(*_totals(share="share", settled="settled")))
+        table = passes.table(_union(*parts).groupBy("source", "target").agg(*_totals(share="share", settled="settled")))
         sizes = _flow_sizes(table)
 
     received = table.where(~is_link).withColumnRenamed("target", "node")
