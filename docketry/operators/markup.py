@@ -39,6 +39,15 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
+
+
+def decode_entities(text: str) -> str:
+    """Replace character references by their characters, and those beyond Unicode by U+FFFD."""
+    if "&" not in text:
+        return text
+    # Python refuses to convert thousands of digits; eight are out of range already.
+    return unescape(_LONG_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))
 
 
 class _Page:
@@ -90,12 +99,12 @@ class _Page:
 
     def text(self, element: int | None, separator: str = "") -> str:
         pieces = () if element is None else self.texts[element : self.ends[element]]
-        return separator.join(filter(None, [unescape(piece).strip(WHITE_SPACE) for piece in pieces if piece]))
+        return separator.join(filter(None, [decode_entities(piece).strip(WHITE_SPACE) for piece in pieces if piece]))
 
 
 def _cause_in_table(page: _Page) -> str:
     """Older layouts give the cause in the table cell after the one that holds nothing but its label."""
-    labels = [page.owners[place] for place, text in enumerate(page.texts) if CAUSE_LABEL.search(unescape(text))]
+    labels = [owner for owner, text in zip(page.owners, page.texts) if CAUSE_LABEL.search(decode_entities(text))]
     n_children = Counter(owner for owner, text in zip(page.owners, page.texts) if text)
     n_children.update(owner for owner, tag in zip(page.owners, page.tags[1:]) if tag[0] != "/")
     for element in labels:
