@@ -10,6 +10,9 @@ from docketry.functions.text import keyword_window, non_blank, or_blank, trim
 IN_TEXT = r"(?U)[（(]\d{4}[）)][^。\n]{0,40}?号"
 IN_RESULT_ROW = r"(?U)[（(]\d{4}[）)][^\n]*?号"
 
+# The year, the court's code with the kind of proceeding, and the serial number.
+_PARTS = r"(?s)\A.*?（([0-9]{4})）(\p{L}[\p{L}0-9]*?[\p{L}&&[^第号]])第?0*([0-9]++)(?![\p{L}&&[^号]]).*"
+
 # An appeal names the contested decision within this many code points of this word.
 APPEAL_KEYWORD, APPEAL_WINDOW = "不服", 80
 
@@ -29,6 +32,12 @@ def comparable_case_number(cell: Column) -> Column:
     return with_wide_brackets(present(trim(cell)))
 
 
+def case_identity(cell: Column) -> Column:
+    """The parts that identify the case in a cell, whatever spaces or junk surround them; null if it shows none."""
+    number = F.regexp_replace(with_wide_brackets(cell), r"(?U)\s", "")
+    return F.when(number.rlike(_PARTS), F.regexp_replace(number, _PARTS, "$1 $2 $3"))
+
+
 def distinct_case_numbers(text: Column) -> Column:
     """The different case numbers in the text, with wide brackets, in order of first appearance."""
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(IN_TEXT), 0), with_wide_brackets))

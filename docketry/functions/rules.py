@@ -90,14 +90,19 @@ def outcome(body: Column) -> Column:
     return outcome_of_rule(outcome_rule_no(body))
 
 
-def trial_days(body: Column) -> Column:
-    """Days from filing to judgment, negative if so written; null unless both dates are given and possible."""
+def _labelled_date(body: Column, pattern: str) -> Column:
+    # Spark accepts a year 0000, which the calendar does not have.
+    return non_blank(F.regexp_replace(F.regexp_extract(body, pattern, 1), "^0000.*", "")).try_cast("date")
+
 
-    def date(pattern: str) -> Column:
-        # Spark accepts a year 0000, which the calendar does not have.
-        return non_blank(F.regexp_replace(F.regexp_extract(body, pattern, 1), "^0000.*", "")).try_cast("date")
+def judgment_date(body: Column) -> Column:
+    """The day of judgment; null unless it is given and possible."""
+    return _labelled_date(body, JUDGMENT_DATE)
 
-    return F.datediff(date(JUDGMENT_DATE), date(FILING_DATE))
+
+def trial_days(body: Column) -> Column:
+    """Days from filing to judgment, negative if so written; null unless both dates are given and possible."""
+    return F.datediff(judgment_date(body), _labelled_date(body, FILING_DATE))
 
 
 def defendant_absent(body: Column) -> Column:

@@ -21,6 +21,8 @@ HAN = r"[\x{4E00}-\x{9FFF}]"
 
 _BLOCK = 256
 
+_GLOB_SYNTAX = {"**/": "(?:.*/)?", "*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
+
 
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; null becomes ''."""
@@ -140,3 +142,15 @@ def gram_pattern(size: int, characters: str = ".") -> str:
 def character_grams(text: Column | str, size: int, characters: str = ".") -> Column:
     """All overlapping runs of ``size`` code points, in order, that match the character class ``characters``."""
     return F.regexp_extract_all(text, F.lit(gram_pattern(size, characters)), 1)
+
+
+def matches_glob(path: Column, pattern: str) -> Column:
+    """Whether a relative path matches a pattern with ``*``, ``?``, ``[abc]``, ``{a,b}`` and ``**/`` for any folders."""
+    parts, depth = [], 0
+    for token in re.findall(r"(?s)\*\*/|\[[^]]+]|.", pattern):
+        depth += (token == "{") - (token == "}")
+        if token.startswith("[") and len(token) > 1:
+            parts.append(token.replace("[!", "[^/", 1))
+        else:
+            parts.append("|" if token == "," and depth else _GLOB_SYNTAX.get(token, re.escape(token)))
+    return path.rlike(rf"(?s)\A{''.join(parts)}\z")

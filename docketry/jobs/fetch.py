@@ -25,8 +25,7 @@ def page_store(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/pages", ["source_file"], schema)
 
 
-def _report_verdicts(files: DataFrame, path: str) -> tuple[DataFrame, dict]:
-    verdicts = worklist.with_verdict(files).select("list_id", "list_path", "verdict").distinct()
+def _report_verdicts(verdicts: DataFrame, path: str) -> tuple[DataFrame, dict]:
     verdicts, figures = write_measured(verdicts, path, n_unusable_lists=F.count_if(F.col("verdict") != worklist.USABLE))
     if figures["n_unusable_lists"]:
         log.warning("%d list files are not JSON arrays and were passed over; see %s", figures["n_unusable_lists"], path)
@@ -49,15 +48,15 @@ def plan_fetch(
     Replaces three tables in the output folder: ``entries`` with every status, ``worklist`` with the pending entries,
     and ``list_verdicts``.
     """
-    files = read_lists(spark, lists)
+    wanted, verdicts = worklist.entries_and_verdicts(read_lists(spark, lists), base_url, max_items)
     landed = read_pages(spark, pages) if skip_existing and exists(spark, pages) else None
-    planned = worklist.worklist(worklist.wanted_entries(files, base_url, max_items), landed)
+    planned = worklist.worklist(wanted, landed)
     statuses = (worklist.PENDING, worklist.SKIPPED, worklist.NO_LINK)
     counts = {f"n_{status}": F.count_if(F.col("status") == status) for status in statuses}
     (entries, figures), (_, list_figures) = concurrently(
         spark,
         lambda: write_measured(planned, f"{output}/entries", **counts),
-        lambda: _report_verdicts(files, f"{output}/list_verdicts"),
+        lambda: _report_verdicts(verdicts, f"{output}/list_verdicts"),
     )
     write_table(entries.where(F.col("status") == worklist.PENDING).drop("status"), f"{output}/worklist")
     return JobResult(entries.drop("list_title"), figures | list_figures)
@@ -84,25 +83,29 @@ def land_pages(
     base_url: str = SEARCH_PAGE,
     max_items: int | None = None,
     skip_existing: bool = True,
+    across_lists: bool = False,
 ) -> JobResult:
     """Settle the lists against recorded responses: land good pages, refuse short ones and log failures.
 
     The output folder holds the page store ``pages``, which starts as a copy of the given pages; ``failure_log``, to
     which address and title of each failed entry are appended; and the tables ``outcomes``, ``list_verdicts`` and
     ``counters``. A rerun skips what has landed. The run counts as failed if an entry is bad or a list unusable.
+    With ``across_lists``, an entry may use the responses to its address that were recorded for any list.
     """
     files, recorded = read_lists(spark, lists), read_table(spark, responses, "fetch_responses")
     store = page_store(spark, output)
+    (entries, verdicts), _ = concurrently(
+        spark,
+        lambda: worklist.entries_and_verdicts(files, base_url, max_items),
+        lambda: pages and _copy_into_store(store, read_pages(spark, pages)),
+    )
 
     def settle() -> DataFrame:
-        if pages:
-            _copy_into_store(store, read_pages(spark, pages))
-        entries = worklist.wanted_entries(files, base_url, max_items)
         planned = worklist.worklist(entries, store.read() if skip_existing else None)
-        return write_table(fetching.settle(planned, recorded, tries, skip_existing), f"{output}/outcomes")
+        return write_table(fetching.settle(planned, recorded, tries, skip_existing, across_lists), f"{output}/outcomes")
 
     outcomes, (verdicts, list_figures) = concurrently(
-        spark, settle, lambda: _report_verdicts(files, f"{output}/list_verdicts")
+        spark, settle, lambda: _report_verdicts(verdicts, f"{output}/list_verdicts")
     )
     failures = outcomes.where(F.col("status") == fetching.FAILED).select("url", "list_title")
     concurrently(

@@ -49,7 +49,8 @@ def check_lists(spark: SparkSession, lists: str, output: str) -> JobResult:
     """
     files = read_lists(spark, lists)
     unusable = F.col("verdict") != worklist.USABLE
-    checked = worklist.check_lists(files).select("list_id", "verdict", "n_elements", "n_objects", "n_no_link")
+    totals = (F.sum(name).cast("int").alias(name) for name in ("n_elements", "n_objects", "n_no_link"))
+    checked = worklist.check_lists(files).groupBy("list_id", "verdict").agg(*totals)
     verdicts, figures = write_measured(
         checked, f"{output}/verdicts", n_files=F.count("*"), n_unusable=F.count_if(unusable)
     )

@@ -9,13 +9,14 @@ from docketry.functions.case_numbers import comparable_case_number
 from docketry.functions.cells import category, is_missing, present, to_money, to_number, win_score
 from docketry.functions.text import first_rule, or_blank, trim
 from docketry.operators.dictionary import best_entries, with_membership
-from docketry.operators.groups import KEY_HASH, first_per_key, hash_first, last_per_key, newest_first
+from docketry.operators.groups import first_per_key, hash_first, last_per_key, newest_first
 from docketry.operators.ordered import OrderedGroups, following, group_sum, previous, sum_before
 from docketry.plans.exporting import clean_cells, parse_failed
-from docketry.schema import FIELDS, LAWYER, LAY_AGENT, LOST, NO, NO_AGENT, PARTLY_WON, UNDETERMINED, WON, YES
+from docketry.schema import FIELDS, LAWYER, LAY_AGENT, NO, NO_AGENT, OUTCOMES, UNDETERMINED, YES
 from docketry.sources.storage import materialize
 
 CELLS = (*FIELDS, "doc_title")
+CASE_COLUMNS = (*FIELDS, "source_file", "doc_title", "exported_at")
 
 # The values that the parser can produce, as patterns for the whole cell or as lists.
 _POSITIVE_AMOUNT = r"(?=[0.]*[1-9])[0-9]+(\.[0-9]+)?"
@@ -26,7 +27,7 @@ VALID_PATTERNS = {
     "trial_days": "-?[0-9]+",
 }
 VALID_LABELS = {
-    "outcome": (WON, PARTLY_WON, LOST, UNDETERMINED),
+    "outcome": OUTCOMES,
     "defendant_absent": (YES, NO, UNDETERMINED),
     "term_efficacy": (YES, NO),
     "plaintiff_agent": (LAWYER, LAY_AGENT, NO_AGENT, UNDETERMINED),
@@ -58,15 +59,15 @@ def latest_parses(preview: DataFrame, columns: Sequence[str] = CELLS) -> DataFra
     return clean_cells(last_per_key(good, ["source_file"], ["parsed_at"]), columns)
 
 
-def current_cases(cases: DataFrame) -> DataFrame:
-    """The newest row of each case, over all files and spellings of its number, or else of each file."""
+def current_cases(cases: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> DataFrame:
+    """The given columns of each case's newest row, over all files and spellings of its number, or else of each file."""
     key = F.coalesce(comparable_case_number(F.col("case_no")), F.concat_ws(":", F.lit("file"), "source_file"))
-    rows = cases.select(key.alias("case_key"), *FIELDS, "source_file", "doc_title", "exported_at")
-    newest = F.min_by(F.struct(*rows.columns[1:]), F.struct(newest_first("exported_at"), "source_file"))
-    # Counted apart, so that only the names take the second shuffle that a distinct count needs.
-    by_case = rows.groupBy(*hash_first("case_key"))
-    files = by_case.agg(F.count_distinct("source_file").alias("n_files"))
-    return by_case.agg(newest.alias("row")).join(files, [KEY_HASH, "case_key"]).select("case_key", "row.*", "n_files")
+    per_file = cases.withColumn("case_key", key).groupBy(*hash_first("case_key", "source_file")).agg(
+        F.max_by(F.struct(*columns), F.struct("exported_at")).alias("row"), F.max("exported_at").alias("exported_at")
+    )
+    newest = F.min_by("row", F.struct(newest_first("exported_at"), "source_file")).alias("row")
+    per_case = per_file.groupBy(*hash_first("case_key")).agg(newest, F.count("*").alias("n_files"))
+    return per_case.select("case_key", "row.*", "n_files")
 
 
 def history(cases: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from docketry.functions.case_numbers import (
 from docketry.functions.cells import win_score
 from docketry.functions.text import non_blank, trim
 from docketry.operators.graph import follow_to_roots, page_rank
-from docketry.operators.groups import computed_once, lookup, top_per_key
+from docketry.operators.groups import computed_once, first_per_key, lookup, top_per_key
 from docketry.schema import BLANK_CATEGORY
 from docketry.sources.storage import materialize
 
@@ -51,14 +51,22 @@ def appeal_chains(decisions: DataFrame) -> DataFrame:
 def appeal_rates(decisions: DataFrame) -> DataFrame:
     """Per court, how many of its decisions were appealed, and in how many of those an appeal ended differently.
 
-    Outcomes are compared only where the rules settle both.
+    Texts that give the same case number as their own are reposts, of which only that with the least id counts. A
+    decision has changed if any appeal ended differently. Outcomes are compared only where the rules settle both.
     """
-    court = F.coalesce(non_blank(trim("court")), F.lit(BLANK_CATEGORY)).alias("court")
-    rulings = materialize(decisions.select("doc_id", court, win_score(rules.outcome(F.col("body"))).alias("score")))
-    appeals = appealed_decisions(decisions).dropna().join(rulings, "doc_id").groupBy(F.col("parent_id").alias("doc_id"))
+    body, own = F.col("body"), F.col("own")
+    posts = decisions.select(
+        F.coalesce(with_wide_brackets(non_blank(first_case_number(body))), F.col("doc_id").cast("string")).alias("own"),
+        with_wide_brackets(appealed_case_number(body)).alias("appealed"),
+        F.coalesce(non_blank(trim("court")), F.lit(BLANK_CATEGORY)).alias("court"),
+        win_score(rules.outcome(body)).alias("score"),
+        "doc_id",
+    )
+    rulings = materialize(first_per_key(posts, ["own"], ["doc_id"]))
+    appeals = rulings.where(F.col("appealed") != own).groupBy(F.col("appealed").alias("own"))
     ended = appeals.agg(F.count("*").alias("n_appeals"), F.min("score").alias("worst"), F.max("score").alias("best"))
     changed = (F.col("worst") != F.col("score")) | (F.col("best") != F.col("score"))
-    courts = rulings.join(ended, "doc_id", "left").groupBy("court").agg(
+    courts = rulings.join(ended, "own", "left").groupBy("court").agg(
         F.count("*").alias("n_decisions"),
         F.count("n_appeals").alias("n_appealed"),
         F.count(changed).alias("n_compared"),

@@ -3,6 +3,8 @@
 Pages are measured at the scan. Only those measures are shuffled until the pages to be saved are known.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,24 +57,28 @@ def retry_backlog(responses: DataFrame) -> DataFrame:
     return addresses.where(~F.col("ever_good")).drop("ever_good")
 
 
-def _attempts(responses: DataFrame, tries: int) -> DataFrame:
-    """Per list and address, how many of the allowed tries were made and the first good one among them."""
+def _attempts(responses: DataFrame, tries: int, address: Sequence[str]) -> DataFrame:
+    """Per address, how many of the allowed tries were made and the first good one among them."""
     good = response_verdict(F.length("html")) == GOOD
     complete = is_complete(F.octet_length("html"))
-    measured = responses.select(*_ADDRESS, *_TRY_ORDER, good.alias("good"), complete.alias("complete")).distinct()
+    measured = responses.select(*address, *_TRY_ORDER, good.alias("good"), complete.alias("complete")).distinct()
     success = F.when(F.col("good"), F.struct("try_no", "response_id", "complete"))
-    allowed = top_per_key(measured, _ADDRESS, _TRY_ORDER, max(1, tries), "try_no")
-    return allowed.groupBy(*_ADDRESS).agg(F.max("try_no").alias("n_tries"), F.min(success).alias("success"))
+    allowed = top_per_key(measured, address, _TRY_ORDER, max(1, tries), "try_no")
+    return allowed.groupBy(*address).agg(F.max("try_no").alias("n_tries"), F.min(success).alias("success"))
 
 
-def settle(worklist: DataFrame, responses: DataFrame, tries: int = 3, skip_existing: bool = True) -> DataFrame:
+def settle(
+    worklist: DataFrame, responses: DataFrame, tries: int = 3, skip_existing: bool = True, across_lists: bool = False
+) -> DataFrame:
     """Turn each pending entry into fetched, failed or skipped, as if the lists were worked through one by one.
 
     That order matters in one way only: once a complete page has been fetched for a file name, later entries with the
-    name are skipped. So all entries are tried at once, and the first success per name cancels those after it.
+    name are skipped. So all entries are tried at once, and the first success per name cancels those after it. An entry
+    sees the responses recorded for its own list, or for all with ``across_lists``.
     """
-    pending, place = F.col("status") == PENDING, F.struct(*_SETTLING_ORDER)
-    tried = lookup(worklist, _attempts(responses, tries), _ADDRESS)
+    pending, place, has_link = F.col("status") == PENDING, F.struct(*_SETTLING_ORDER), F.isnotnull("url")
+    address = ("url",) if across_lists else _ADDRESS
+    tried = lookup(worklist.where(has_link), _attempts(responses, tries, address), address)
     landed_earlier = F.lit(False)
     if skip_existing:
         tried = materialize(tried)
@@ -82,7 +88,8 @@ def settle(worklist: DataFrame, responses: DataFrame, tries: int = 3, skip_exist
 
     rules = [(~pending, F.col("status")), (landed_earlier, SKIPPED), (F.col("success").isNotNull(), FETCHED)]
     fetched, failed = F.col("status") == FETCHED, F.col("status") == FAILED
-    return tried.withColumn("status", first_rule(rules, FAILED)).select(
+    everything = tried.unionByName(worklist.where(~has_link), allowMissingColumns=True)
+    return everything.withColumn("status", first_rule(rules, FAILED)).select(
         *worklist.columns,
         F.coalesce(F.when(fetched, F.col("success.try_no")), F.when(failed, F.col("n_tries")), F.lit(0)).alias("tries"),
         F.when(fetched, F.col("success.response_id")).alias("response_id"),
@@ -90,15 +97,19 @@ def settle(worklist: DataFrame, responses: DataFrame, tries: int = 3, skip_exist
 
 
 def fetched_pages(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
-    """The pages to save after ``settle``: for each file name, that of the last entry fetched."""
+    """The pages to save after ``settle``: for each file name, that of the last entry fetched.
+
+    Bodies are shuffled once, by ``response_id``. If few are wanted, Spark drops the others before that.
+    """
     fetched = outcomes.where(F.col("status") == FETCHED).select("source_file", "response_id", *_SETTLING_ORDER)
-    names = last_per_key(fetched, ["source_file"], _SETTLING_ORDER)
+    names = materialize(last_per_key(fetched, ["source_file"], _SETTLING_ORDER).drop(*_SETTLING_ORDER))
     bodies = (
         responses.where(response_verdict(F.length("html")) == GOOD)
         .select("response_id", F.col("html").cast("binary").alias("content"), F.col("tried_at").alias("landed_at"))
         .dropDuplicates(["response_id"])
+        .join(names, "response_id", "left_semi")
     )
-    return lookup(names, bodies, ["response_id"], "inner").select("source_file", "content", "landed_at", "response_id")
+    return bodies.join(names, "response_id").select("source_file", "content", "landed_at", "response_id")
 
 
 def run_counters(verdicts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.case_numbers import first_case_number
-from docketry.functions.rules import claim_snippet
-from docketry.functions.text import count_occurrences, non_blank
+from docketry.functions.case_numbers import first_case_number, with_wide_brackets
+from docketry.functions.rules import claim_snippet, judgment_date
+from docketry.functions.text import count_occurrences, first_rule, matches_glob, non_blank
+from docketry.operators.groups import hash_first, newest_first
 from docketry.operators.markup import CONTAINERS, WHOLE_DOCUMENT, read_markup
 from docketry.plans.extraction import with_numbers_as_text, with_province, with_rule_fields
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM
@@ -15,10 +16,16 @@ from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM
 # A saved file of at most this many bytes is a stub, such as an access check, and is fetched again.
 STUB_BYTES = 500
 
+# The files that the parser reads unless told otherwise, and all that may hold a page, such as those saved by hand.
+HTML_FILES, ALL_PAGE_FILES = "*.html", "**/*.[hH][tT][mM]{,[lL]}"
 
-def is_parsable(source_file: Column) -> Column:
-    """Whether the parser reads the file: it has the suffix .html and lies directly in the page folder."""
-    return source_file.endswith(".html") & ~source_file.contains("/")
+# The containers of all layouts that have been seen, in the order in which they are tried.
+ALL_CONTAINERS = (".PDF_box", "#content", "#Content", ".detail", "body")
+
+
+def is_parsable(source_file: Column, pattern: str = HTML_FILES) -> Column:
+    """Whether the parser reads the file: by default, if it ends in .html and lies directly in the page folder."""
+    return matches_glob(source_file, pattern)
 
 
 def is_complete(n_bytes: Column) -> Column:
@@ -37,10 +44,10 @@ def inventory(pages: DataFrame) -> DataFrame:
     return with_size(pages).withColumns(flags).drop("content")
 
 
-def _decoded(pages: DataFrame) -> DataFrame:
+def _decoded(pages: DataFrame, pattern: str = HTML_FILES) -> DataFrame:
     text = F.make_valid_utf8(F.col("content").cast("string"))
     html = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    return pages.where(is_parsable(F.col("source_file"))).withColumn("html", html).drop("content")
+    return pages.where(is_parsable(F.col("source_file"), pattern)).withColumn("html", html).drop("content")
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
@@ -53,9 +60,9 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _read(pages: DataFrame, containers: Sequence[str]) -> DataFrame:
+def _read(pages: DataFrame, containers: Sequence[str], pattern: str = HTML_FILES) -> DataFrame:
     case_no = F.coalesce(non_blank("marked_case_no"), first_case_number(F.col("main_text")))
-    return read_markup(_decoded(pages), containers).withColumn("case_no", case_no).drop("marked_case_no")
+    return read_markup(_decoded(pages, pattern), containers).withColumn("case_no", case_no).drop("marked_case_no")
 
 
 def page_parts(pages: DataFrame, containers: Sequence[str] = CONTAINERS) -> DataFrame:
@@ -71,9 +78,10 @@ def parse_pages(
     provinces: DataFrame | None = None,
     term: str = STUDIED_TERM,
     containers: Sequence[str] = CONTAINERS,
+    pattern: str = HTML_FILES,
 ) -> DataFrame:
     """The preview table, all text, with any further columns of ``pages``. An unreadable file keeps a blank row."""
-    parts = _read(pages, containers).withColumnRenamed("main_text", "body")
+    parts = _read(pages, containers, pattern).withColumnRenamed("main_text", "body")
     fields = with_rule_fields(parts, term).withColumn("raw_amount_snippet", claim_snippet(F.col("body"))).drop("body")
     cells = with_province(with_numbers_as_text(fields), provinces)
     readable = F.col("parse_error").isNull()
@@ -83,6 +91,32 @@ def parse_pages(
     return blanked.select(*PREVIEW_COLUMNS, *further)
 
 
+def page_decisions(
+    pages: DataFrame, containers: Sequence[str] = ALL_CONTAINERS, pattern: str = ALL_PAGE_FILES
+) -> DataFrame:
+    """Every matching file as a decision text, with the ``reason`` why it is of no use: unreadable or no_case_number."""
+    rules = [(F.isnotnull("parse_error"), "unreadable"), (F.col("case_no") == "", "no_case_number")]
+    return _read(pages.select("source_file", "content", "landed_at"), containers, pattern).select(
+        with_wide_brackets(F.col("case_no")).alias("case_no"),
+        "source_file",
+        "cause",
+        "court",
+        "doc_title",
+        judgment_date(F.col("main_text")).alias("judge_date"),
+        F.col("main_text").alias("body"),
+        "landed_at",
+        first_rule(rules).alias("reason"),
+    )
+
+
+def one_text_per_case(texts: DataFrame) -> DataFrame:
+    """Of each case's usable ``page_decisions`` the longest, then the newest, then the least name, with ``n_files``."""
+    order = F.struct(-F.length("body"), newest_first("landed_at"), "source_file")
+    row = F.struct(*texts.drop("landed_at", "reason").columns)
+    cases = texts.where(F.isnull("reason")).groupBy(*hash_first("case_no"))
+    return cases.agg(F.min_by(row, order).alias("row"), F.count("*").alias("n_files")).select("row.*", "n_files")
+
+
 def layout_drift(pages: DataFrame, containers: Sequence[str] = CONTAINERS) -> DataFrame:
     """Per week of landing, how many pages used each container and lacked each piece of metadata.
 

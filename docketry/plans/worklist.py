@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from docketry.functions.case_numbers import comparable_case_number
+from docketry.functions.case_numbers import case_identity, comparable_case_number
 from docketry.functions.json_arrays import array_elements, is_json, is_object
 from docketry.functions.text import first_rule, non_blank, or_blank, trim
 from docketry.functions.urls import landing_name, resolve_url
 from docketry.operators.groups import computed_once, lookup, newest_first
 from docketry.plans.pages import inventory, is_complete, page_parts, with_size
 from docketry.schema import LIST_MEMBERS, SEARCH_PAGE
+from docketry.sources.storage import materialize
 
 PENDING, SKIPPED, NO_LINK = "pending", "skipped", "no_link"
 USABLE = "ok"
@@ -23,11 +24,6 @@ def _verdict(content: Column, elements: Column) -> Column:
     return first_rule(rules, "malformed")
 
 
-def with_verdict(lists: DataFrame) -> DataFrame:
-    """Add each list file's ``verdict``: ok, absent, malformed or not_array."""
-    return lists.withColumn("verdict", _verdict(F.col("content"), array_elements(F.col("content"))))
-
-
 def check_lists(lists: DataFrame) -> DataFrame:
     """Add each file's ``verdict`` and, if it is usable, its numbers of elements, objects and objects without a link."""
 
@@ -48,22 +44,34 @@ def check_lists(lists: DataFrame) -> DataFrame:
     )
 
 
+def _elements(lists: DataFrame, item_limit: Column | None, judged: bool = False) -> DataFrame:
+    """Each wanted object's ``list_index`` and five fields, after a row for the file's ``verdict``, if ``judged``."""
+    first_index = F.col("first_index") if "first_index" in lists.columns else F.lit(1)
+    limit = F.lit(0) if item_limit is None else F.coalesce(item_limit, F.lit(0))
+    parsed = lists.withColumn("_elements", array_elements(F.col("content")))
+    elements = F.col("_elements")
+    verdict = _verdict(F.col("content"), elements) if judged else F.lit("")
+    verdict_first = F.array_prepend(F.coalesce(elements, F.array()), verdict)
+    rows = parsed.select("*", F.posexplode(verdict_first).alias("_offset", "_element"))
+    element, is_verdict, index = F.col("_element"), F.col("_offset") == 0, F.col("list_index")
+    wanted = rows.withColumn("list_index", first_index + F.col("_offset") - 1).where(
+        is_verdict | is_object(element) & ((limit <= 0) | (index <= limit))
+    )
+    # One file may hold a large share of all entries, so they are dealt out before the work on each begins.
+    entry = F.from_json(F.when(~is_verdict, element), _ENTRY)
+    entries = wanted.repartition("list_id", "list_index").withColumn("_entry", entry)
+    fields = (or_blank(F.col("_entry")[member]).alias(name) for name, member in LIST_MEMBERS.items())
+    about_file = (name for name in ("written_at", "list_path") if name in lists.columns)
+    return entries.select("list_id", "list_index", *fields, *about_file, F.when(is_verdict, element).alias("verdict"))
+
+
 def list_entries(lists: DataFrame, item_limit: Column | None = None) -> DataFrame:
     """One row per object in each list file's array, with its position ``list_index`` and the five fields.
 
     Other elements keep their positions but give no row, and files that are no JSON array give none at all. Entries
     beyond a positive ``item_limit`` are left out. A list may come in several rows, each with its ``first_index``.
     """
-    first_index = F.col("first_index") if "first_index" in lists.columns else F.lit(1)
-    limit = F.lit(0) if item_limit is None else F.coalesce(item_limit, F.lit(0))
-    elements = lists.select("*", F.posexplode(array_elements(F.col("content"))).alias("_offset", "_element"))
-    wanted = elements.withColumn("list_index", first_index + F.col("_offset")).where(
-        is_object(F.col("_element")) & ((limit <= 0) | (F.col("list_index") <= limit))
-    )
-    # One file may hold a large share of all entries, so they are dealt out before the work on each begins.
-    entries = wanted.repartition("list_id", "list_index").withColumn("_entry", F.from_json("_element", _ENTRY))
-    fields = (or_blank(F.col("_entry")[member]).alias(name) for name, member in LIST_MEMBERS.items())
-    return computed_once(entries.select("list_id", "list_index", *fields, "written_at"))
+    return computed_once(_elements(lists, item_limit).where(F.col("verdict").isNull()).drop("verdict", "list_path"))
 
 
 def with_url(entries: DataFrame, base_url: str = SEARCH_PAGE) -> DataFrame:
@@ -79,9 +87,24 @@ def with_target(entries: DataFrame, base_url: str = SEARCH_PAGE) -> DataFrame:
     return computed_once(with_url(entries, base_url).withColumn("source_file", name))
 
 
+def _item_limit(max_items: int | None) -> Column:
+    return F.col("max_items") if max_items is None else F.lit(max_items)
+
+
 def wanted_entries(lists: DataFrame, base_url: str = SEARCH_PAGE, max_items: int | None = None) -> DataFrame:
     """The entries within the item limit, with their targets. ``max_items`` overrides each list's own limit."""
-    return with_target(list_entries(lists, F.col("max_items") if max_items is None else F.lit(max_items)), base_url)
+    return with_target(list_entries(lists, _item_limit(max_items)), base_url)
+
+
+def entries_and_verdicts(
+    lists: DataFrame, base_url: str = SEARCH_PAGE, max_items: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """From one parse of each list, its ``wanted_entries`` and its ``verdict``: ok, absent, malformed or not_array."""
+    rows = with_target(computed_once(_elements(lists, _item_limit(max_items), judged=True)), base_url)
+    written = materialize(rows.drop("case_no", "court", "judge_date", "link", "written_at"))
+    is_entry = F.col("verdict").isNull()
+    verdicts = written.where(~is_entry).drop("list_index", "url", "source_file", "list_title").distinct()
+    return written.where(is_entry), verdicts
 
 
 def landed_files(pages: DataFrame) -> DataFrame:
@@ -90,14 +113,13 @@ def landed_files(pages: DataFrame) -> DataFrame:
 
 
 def worklist(entries: DataFrame, pages: DataFrame | None) -> DataFrame:
-    """Give each of ``wanted_entries`` its ``status``: no_link, skipped if its file is among ``pages``, or pending."""
-    entries = entries.select("list_id", "list_index", "url", "source_file", "list_title")
+    """Give each of the written entries its ``status``: no_link, skipped if its file is among ``pages``, or pending."""
+    entries, has_link = entries.select("list_id", "list_index", "url", "source_file", "list_title"), F.isnotnull("url")
     if pages is None:
-        checked = entries.withColumn("landed", F.lit(False))
-    else:
-        checked = lookup(entries, landed_files(pages).withColumn("landed", F.lit(True)), ["source_file"])
-    status = first_rule([(F.col("url").isNull(), NO_LINK), (F.col("landed"), SKIPPED)], PENDING)
-    return checked.select(*entries.columns, status.alias("status"))
+        return entries.withColumn("status", first_rule([(has_link, PENDING)], NO_LINK))
+    linked, skipped = entries.where(has_link), landed_files(pages).withColumn("status", F.lit(SKIPPED))
+    checked = lookup(linked, skipped, ["source_file"], sized_by=linked).fillna(PENDING, ["status"])
+    return entries.where(~has_link).withColumn("status", F.lit(NO_LINK)).unionByName(checked)
 
 
 def _targets(lists: DataFrame, base_url: str) -> DataFrame:
@@ -138,7 +160,8 @@ def wrong_pages(lists: DataFrame, pages: DataFrame, base_url: str = SEARCH_PAGE)
     """The entries whose page counts as landed, and so is never fetched again, although it is the wrong one.
 
     The ``problem`` is no_decision for a page with neither case number nor court, such as a long access check, and
-    other_case for one whose case number is not the entry's.
+    other_case for one whose case number has another year, court, kind or serial number than the entry's. Where the two
+    differ in any other way, the page may well be right: that is a mangled_number, to be mended in the list.
     """
     landed = with_size(pages).where(is_complete(F.col("n_bytes"))).select("source_file", "content")
     shown = page_parts(landed).select(
@@ -147,8 +170,14 @@ def wrong_pages(lists: DataFrame, pages: DataFrame, base_url: str = SEARCH_PAGE)
     entries = with_target(list_entries(lists), base_url).select(
         "list_id", "list_index", "url", "source_file", "case_no"
     )
-    differs = comparable_case_number(F.col("case_no")) != comparable_case_number(F.col("page_case_no"))
-    problem = first_rule([(F.col("is_blank"), "no_decision"), (differs, "other_case")])
+    listed, found = F.col("case_no"), F.col("page_case_no")
+    problem = first_rule(
+        [
+            (F.col("is_blank"), "no_decision"),
+            (case_identity(listed) != case_identity(found), "other_case"),
+            (comparable_case_number(listed) != comparable_case_number(found), "mangled_number"),
+        ]
+    )
     judged = lookup(entries, shown, ["source_file"], "inner").select(
         *entries.columns, "page_case_no", problem.alias("problem")
     )

@@ -178,6 +178,7 @@ WITH rulings AS (
     SELECT doc_id, coalesce(nullif({trim("court")}, ''), '(空)') AS court, {score()} AS score, {wide("case_no")} AS own,
         regexp_extract(regexp_extract({wide("body")}, '(?s)不服.{{0,78}}'), '{_CASE_NUMBER}') AS appealed
     FROM decision_texts JOIN ({EXTRACT_CASE_NUMBER}) USING (doc_id) JOIN ({OUTCOME_LABEL}) USING (doc_id)
+    QUALIFY own = '' OR doc_id = min(doc_id) OVER (PARTITION BY own)
 ),
 appeals AS (
     SELECT min(earlier.doc_id) AS doc_id, appeal.score AS on_appeal

@@ -48,10 +48,10 @@ def detail_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each list's closing counts of good and bad entries, and its exit code."""
-    lists = load(spark, data_dir, "list_files")
-    planned = worklist.worklist(worklist.wanted_entries(lists), load(spark, data_dir, "raw_pages"))
+    entries, verdicts = worklist.entries_and_verdicts(load(spark, data_dir, "list_files"))
+    planned = worklist.worklist(entries, load(spark, data_dir, "raw_pages"))
     outcomes = fetching.settle(planned.drop("list_title"), load(spark, data_dir, "fetch_responses"))
-    return fetching.run_counters(worklist.with_verdict(lists), outcomes)
+    return fetching.run_counters(verdicts, outcomes)
 
 
 def response_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +75,5 @@ def refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wrong_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The list entries whose landed page holds no decision, or that of another case."""
+    """The list entries whose landed page holds no decision or that of another case, and mangled case numbers."""
     return worklist.wrong_pages(load(spark, data_dir, "list_files"), spread(load(spark, data_dir, "raw_pages")))

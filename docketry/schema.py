@@ -9,6 +9,7 @@ SEARCH_PAGE = "https://decisions.example/site/docs/search/index.html"
 
 # Labels used in the case table and its reports.
 WON, PARTLY_WON, LOST, UNDETERMINED = "原告胜诉", "部分胜诉", "败诉", "无法判断"
+OUTCOMES = WON, PARTLY_WON, LOST, UNDETERMINED
 YES, NO = "是", "否"
 LAWYER, LAY_AGENT, NO_AGENT = "律师", "公民代理", "无"
 BLANK_CATEGORY = "(空)"
@@ -38,6 +39,7 @@ FURTHER_HEADERS = {
     "raw_amount_snippet": "raw_标的片段",
     "parse_error": "parse_error",
     "exported_at": "导出时间",
+    "crawl_id": "crawl_id",
 }
 
 # The five fields of a list entry, with their member names in list files.

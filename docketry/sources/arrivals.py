@@ -1,37 +1,23 @@
 """Following files as they arrive, for the streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from docketry.schema import TABLE_SCHEMAS
-from docketry.sources.storage import require, require_unicode_names
-
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
-
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark ignores a file that turns up with a time more than a week before the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+from docketry.sources.storage import require
 
 
 def follow_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive at the path, with the schema of the named table."""
     require(spark, path, f"table {name}")
+    # By default Spark ignores a file that turns up with a time more than a week before the newest.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a path that names a single file, but takes a pattern that matches it.
     folder, slash, last = path.rstrip("/").rpartition("/")
-    pattern = "{" + last.replace(",", r"\,") + "}"
-    return _reader(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(folder + slash + pattern)
+    return reader.parquet(folder + slash + "{" + last.replace(",", r"\,") + "}")
 
 
-def follow_html_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that are saved into a folder, as rows of the page table. Spark passes over empty ones."""
-    require(spark, path, "page folder")
-    require_unicode_names(spark, path)
-    files = _reader(spark, _BINARY_FILES, files_per_batch).load(path, "binaryFile", pathGlobFilter="*.html")
-    return files.select(
-        F.substring_index("path", "/", -1).alias("source_file"),
-        "content",
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-    )
+def ticks(spark: SparkSession) -> DataFrame:
+    """One row per trigger, for streams that look for their new input themselves."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

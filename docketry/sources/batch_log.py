@@ -1,8 +1,11 @@
-"""A table that grows by numbered batches."""
+"""Tables that only grow: by numbered batches, or by days."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.sources.storage import exists, finished_folders, is_finished, write_table
@@ -32,3 +35,23 @@ class BatchLog:
         """The rows of all batches."""
         paths = [self.path] if exists(self.spark, self.path) else []
         return self.spark.read.schema(self.schema).parquet(*paths).drop("batch")
+
+
+@dataclass(frozen=True)
+class DayLog:
+    """A Parquet table of distinct rows, partitioned by the day of their ``time``, of which single days can be read."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    time: str
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows. Adding them again, as a replayed batch does, changes nothing that ``read`` returns."""
+        dated = rows.withColumn("day", F.to_date(self.time)).hint("rebalance", "day")
+        dated.write.mode("append").partitionBy("day").parquet(self.path)
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """The rows of these days. Other days are not even listed."""
+        folders = [folder for day in days if exists(self.spark, folder := f"{self.path}/day={day}")]
+        return self.spark.read.schema(self.schema).parquet(*folders).distinct()

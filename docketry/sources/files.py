@@ -17,6 +17,8 @@ from docketry.sources.storage import replacing
 RECORDS_PER_CSV_FILE = 250_000
 ENTRIES_PER_ARRAY = 10_000
 
+_LIST_ARRAYS = "crawl_id BIGINT, first_index INT, entries STRING"
+
 _CSV_DIALECT = {"encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 _CSV_WRITING = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_READING = {"header": True, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
@@ -85,21 +87,27 @@ def write_packed_lists(entries: DataFrame, path: str, entries_per_array: int = E
 
 def read_packed_lists(spark: SparkSession, path: str) -> DataFrame:
     """The lines of ``write_packed_lists``, with each array as JSON text in ``entries``."""
-    return spark.read.schema("crawl_id BIGINT, first_index INT, entries STRING").json(path, mode="FAILFAST")
+    return spark.read.schema(_LIST_ARRAYS).json(path, mode="FAILFAST")
 
 
 def write_list_files(entries: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_ARRAY) -> None:
     """Replace the lists at the path, a folder per crawl, whose file is a JSON array of its entries in order.
 
-    A long list continues in further files, each an array of its own. The arrays are written line by line.
+    A long list continues in further arrays. Each lies in a folder named for its ``first_index``, and is written line by
+    line.
     """
     index = F.col("list_index")
-    opening = F.when((index - 1) % entries_per_file == 0, "[").otherwise(" ")
+    opening = F.when(index == F.col("first_index"), "[").otherwise(" ")
     closing = F.when((index % entries_per_file == 0) | (index == F.col("n_entries")), "]").otherwise(",")
     lines = (
-        entries.repartitionByRange("crawl_id", F.floor((index - 1) / entries_per_file))
-        .sortWithinPartitions("crawl_id", index)
-        .select("crawl_id", F.concat(opening, F.to_json(_list_entry()), closing).alias("line"))
+        entries.withColumn("first_index", index - (index - 1) % entries_per_file)
+        .repartition("crawl_id", "first_index")
+        .sortWithinPartitions("crawl_id", "first_index", index)
+        .select("crawl_id", "first_index", F.concat(opening, F.to_json(_list_entry()), closing).alias("line"))
     )
-    writer = replacing(lines, path).partitionBy("crawl_id")
-    writer.options(maxRecordsPerFile=entries_per_file, partitionOverwriteMode="static").text(path)
+    replacing(lines, path).partitionBy("crawl_id", "first_index").options(partitionOverwriteMode="static").text(path)
+
+
+def read_list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of ``write_list_files``, in the columns of ``read_packed_lists``."""
+    return spark.read.schema(_LIST_ARRAYS).text(path, wholetext=True)

@@ -1,79 +1,65 @@
 """The jobs' inputs, which may be Parquet tables, another job's output or loose files."""
 
-from collections.abc import Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.errors import MissingInput
+from docketry.operators.ordered import number_rows
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.csv_contents import scan_csv_files
-from docketry.sources.files import read_csv, read_packed_lists
+from docketry.sources.files import read_csv, read_list_files, read_packed_lists
+from docketry.sources.folders import list_files, read_csv_files, with_content, without_hidden
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import file_format, is_finished, matching_names, require, require_unicode_names
+from docketry.sources.storage import file_format, is_finished, require
 from docketry.sources.tables import read_table, spread
 
 
-def _read_files(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
-    """One row per file, numbered in order of path, with null content if it cannot be read.
-
-    Spark's scan passes over empty and unreadable files, so its rows are matched against its listing.
-    """
-    require_unicode_names(spark, path)
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=recursive, ignoreCorruptFiles=True)
-    scan = reader.load(path).withColumn("uri", F.col("_metadata.file_path"))
-    uris = sorted((uri.replace(":///", ":/", 1) for uri in scan.inputFiles()), key=unquote)
-    listing = pa.table(
-        {
-            "uri": pa.array(uris, pa.string()),
-            "file_no": pa.array(range(1, len(uris) + 1), pa.int64()),
-            "file_name": pa.array([unquote(uri.rpartition("/")[2]) for uri in uris], pa.string()),
-        }
-    )
-    sizes = scan.select("uri", "length", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
-    files = spark.createDataFrame(listing).join(sizes, "uri", "left").join(scan.select("uri", "content"), "uri", "left")
-    content = F.when(F.col("length") > 0, F.col("content")).otherwise(F.lit(b""))
-    return files.select("uri", "file_no", "file_name", "modified_at", content.alias("content"))
+def as_pages(files: DataFrame, folder: str) -> DataFrame:
+    """Files that were listed in the folder as rows of the page table, with their size ``n_bytes``."""
+    landed_at = F.col("modified_at").alias("landed_at")
+    return with_content(files, folder).select("source_file", "content", landed_at, "n_bytes")
 
 
 def read_pages(spark: SparkSession, path: str, for_parsing: bool = False) -> DataFrame:
     """Pages as ``(source_file, content, landed_at)``, from a page table, a page store or a folder of files."""
     require(spark, path, "pages")
     store = KeyedTable(spark, path, ["source_file"])
-    if store.version() is not None:
+    if store.exists():
         return store.read()
     if file_format(spark, path) == "parquet":
         pages = read_table(spark, path, "raw_pages")
         return spread(pages) if for_parsing else pages
-    files = _read_files(spark, path, recursive=False)
-    pages = files.select(F.col("file_name").alias("source_file"), "content", F.col("modified_at").alias("landed_at"))
-    # Spark will not open a file whose name starts like this. Such a page is reported as unreadable, not left out.
-    hidden = pa.table({"source_file": pa.array(matching_names(spark, path, "[_.]*.html"), pa.string())})
-    return pages.unionByName(spark.createDataFrame(hidden), allowMissingColumns=True)
+    return as_pages(list_files(spark, path, recursive=True), path)
 
 
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Lists from their table, from the list job's output, or from loose JSON files, which ``list_path`` then names."""
+    """Lists from their table, from the list job's output, or from loose JSON files, which ``list_path`` then names.
+
+    The list job's lists keep their crawl's id, and may come in several rows. Loose files are numbered by name.
+    """
     require(spark, path, "list files")
-    if file_format(spark, path) == "parquet":
-        return read_table(spark, path, "list_files").withColumn("list_path", F.lit(None).cast("string"))
-    if file_format(spark, path) == "json" and is_finished(spark, path):
-        return read_packed_lists(spark, path).select(
+    no_path, suffix = F.lit(None).cast("string"), file_format(spark, path)
+    if suffix == "parquet":
+        return read_table(spark, path, "list_files").withColumn("list_path", no_path)
+    if is_finished(spark, path):
+        arrays = (read_packed_lists if suffix == "json" else read_list_files)(spark, path)
+        return arrays.select(
             F.col("crawl_id").alias("list_id"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
             F.lit(0).alias("max_items"),
             F.col("entries").alias("content"),
-            F.lit(None).cast("string").alias("list_path"),
+            no_path.alias("list_path"),
             "first_index",
         )
-    return _read_files(spark, path, recursive=True).select(
-        F.col("file_no").alias("list_id"),
+    files = number_rows(without_hidden(list_files(spark, path, recursive=True)), [], ["source_file"], "list_id")
+    return with_content(files, path).select(
+        "list_id",
         F.col("modified_at").alias("written_at"),
         F.lit(0).alias("max_items"),
         F.col("content").cast("string"),
-        F.col("uri").alias("list_path"),
+        F.col("file_path").alias("list_path"),
     )
 
 
@@ -83,16 +69,18 @@ def _known_columns_as_text(rows: DataFrame, known: Mapping[str, str]) -> DataFra
     return named.select("*", *absent).select(*(F.col(name).cast("string") for name in known))
 
 
-def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDIED_TERM) -> DataFrame:
-    """A preview or case table as the text columns ``PREVIEW_COLUMNS``, null where the input lacks one.
+def read_case_cells(
+    spark: SparkSession, path: str, what: str, term: str = STUDIED_TERM, further: Sequence[str] = ()
+) -> DataFrame:
+    """A preview or case table as the text columns ``PREVIEW_COLUMNS`` and ``further``, null where it lacks one.
 
     The path may hold a Parquet table of rows or of CSV file contents, a case table kept by key, a job's CSV output,
-    or loose CSV files. Each loose file may have its own header, and is read whole by one task.
+    or loose CSV files. Each loose file may have its own header.
     """
     require(spark, path, what)
-    known = headers(PREVIEW_COLUMNS, term)
+    known = headers((*PREVIEW_COLUMNS, *further), term)
     kept = KeyedTable(spark, path, ["source_file"])
-    if kept.version() is not None:
+    if kept.exists():
         return _known_columns_as_text(kept.read(), known)
     if file_format(spark, path) == "parquet":
         rows = spark.read.parquet(path)
@@ -103,8 +91,7 @@ def read_case_cells(spark: SparkSession, path: str, what: str, term: str = STUDI
         return _known_columns_as_text(read_csv(spark, path), known)
     if not file_format(spark, path):
         raise MissingInput(f"Cannot find the {what} in {path}.")
-    require_unicode_names(spark, path)
-    return scan_csv_files(spark.read.text(path, wholetext=True).toDF("content"), known)
+    return read_csv_files(spark, path, known)
 
 
 def read_provinces(spark: SparkSession, path: str | None) -> DataFrame | None:

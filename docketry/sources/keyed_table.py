@@ -1,8 +1,7 @@
 """A Parquet table that is updated by key, for clusters without a table format that offers MERGE."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from docketry.errors import MissingInput
 from docketry.operators.groups import last_per_key
-from docketry.sources.storage import finished_folders, write_table
+from docketry.sources.storage import file_format, finished_folders, size_in_bytes, write_table
 
 VERSION, REMOVED = "_version", "_removed"
 
+# The whole table is written anew only once its changes have grown to this share of its bytes.
+_REWRITE_AT = 0.25
+
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
@@ -24,8 +26,8 @@ class KeyedTable:
     """One row per key, kept as a full copy plus a folder of changed rows for each later update.
 
     An update writes only its own rows and counts once its folder is complete, so one that stops midway leaves the
-    table as it was. After ``max_changes`` updates a new full copy is written. Folders ahead of the newest full copy
-    are no longer read and may be expired. Keys must not be null.
+    table as it was. After ``max_changes`` updates the changes are merged into one folder, or, if they have become
+    large, into a new full copy. Folders that were merged are no longer read and may be expired. Keys must not be null.
     """
 
     spark: SparkSession
@@ -33,15 +35,15 @@ class KeyedTable:
     keys: Sequence[str]
     schema: StructType | None = None
     max_changes: int = 32
-    up_to_version: int | None = None
 
     def _current_folders(self) -> list[str]:
-        """The newest full copy, followed by the changes since."""
-        names = finished_folders(self.spark, self.path, "[0-9]*-{changes,full}")
-        if self.up_to_version is not None:
-            names = [name for name in names if _version_of(name) <= self.up_to_version]
-        start = max((place for place, name in enumerate(names) if name.endswith("full")), default=0)
-        return names[start:]
+        """The newest full copy, the newest merge of changes to it, and the changes since."""
+        names = finished_folders(self.spark, self.path, "[0-9]*-{changes,full,merged}")
+        full, merged = (
+            max((place for place, name in enumerate(names) if name.endswith(kind)), default=0)
+            for kind in ("full", "merged")
+        )
+        return names[full : full + 1] + names[max(merged, full + 1) :]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read
@@ -50,41 +52,28 @@ class KeyedTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows if folders else rows.limit(0)
 
+    def exists(self) -> bool:
+        """Whether the path holds such a table. Unlike ``version``, this does not list a folder of other files."""
+        return file_format(self.spark, self.path) in ("parquet", "") and self.version() is not None
+
     def version(self) -> int | None:
         """The number of the last completed update; None if the table has never been written."""
         folders = self._current_folders()
         return _version_of(folders[-1]) if folders else None
 
-    def read(self, only: DataFrame | None = None, with_version: bool = False) -> DataFrame:
-        """The current rows, or just those whose keys occur in ``only``.
-
-        ``with_version`` adds the number of the update that wrote each row.
-        """
+    def read(self, with_version: bool = False) -> DataFrame:
+        """The current rows. ``with_version`` adds the number of the update that wrote each."""
         folders, keys = self._current_folders(), list(self.keys)
         if not folders and self.schema is None:
             raise MissingInput(f"Nothing has been written to {self.path}.")
-
-        def scan(names: list[str]) -> DataFrame:
-            stored = self._scan(names)
-            return stored if only is None else stored.join(only, keys, "left_semi").select(stored.columns)
-
-        rows = scan(folders[:1])
+        rows = self._scan(folders[:1])
         if changed := folders[1:]:
-            changes = scan(changed)
+            changes = self._scan(changed)
             newest = last_per_key(changes, keys, [VERSION]) if len(changed) > 1 else changes
             rows = rows.join(changes, keys, "left_anti").select(rows.columns).unionByName(newest)
         rows = rows.where(~F.col(REMOVED)).drop(REMOVED)
         return rows if with_version else rows.drop(VERSION)
 
-    def as_of(self, version: int) -> Self:
-        """The table as it stood after that update, for reading."""
-        return replace(self, up_to_version=version)
-
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that one update inserted or replaced."""
-        own_folder = finished_folders(self.spark, self.path, f"{version:012d}-*")[:1]
-        return self._scan(own_folder).where(~F.col(REMOVED)).drop(REMOVED, VERSION)
-
     def plus(self, increments: DataFrame) -> DataFrame:
         """For each key in ``increments``, the sums of its stored and its new values, ready to be upserted."""
         stored = self.read().select(increments.columns).withColumn("_touched", F.lit(False))
@@ -106,10 +95,17 @@ class KeyedTable:
             return version
         numbered = rows.withColumn(VERSION, F.lit(version).cast("long"))
         self._write(numbered, version, "full" if last is None else "changes")
-        if len(self._current_folders()) > self.max_changes:
-            self._write(self.read(with_version=True), version, "full")
+        if len(folders := self._current_folders()) > self.max_changes:
+            self._compact(folders, version)
         return version
 
+    def _compact(self, folders: list[str], version: int) -> None:
+        full_bytes, *changed_bytes = (size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+        if sum(changed_bytes) >= _REWRITE_AT * full_bytes:
+            self._write(self.read(with_version=True), version, "full")
+        else:
+            self._write(last_per_key(self._scan(folders[1:]), self.keys, [VERSION]), version, "merged")
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))

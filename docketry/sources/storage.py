@@ -1,12 +1,12 @@
 """Paths on the cluster's shared storage, and scratch tables that cut a plan's lineage."""
 
-import codecs
 import itertools
 import uuid
 from contextlib import closing
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from docketry.errors import BadSetting, MissingInput, OccupiedOutput
 
@@ -33,12 +33,11 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInput(f"Cannot find the {what} at {path}.")
 
 
-def require_unicode_names(spark: SparkSession, path: str) -> None:
-    """Fail if listing the path would silently leave out files with Chinese names, as Java does in an ASCII locale."""
-    file_system, _ = _locate(spark, path)
-    encoding = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-    if file_system.getScheme() == "file" and codecs.lookup(encoding).name == "ascii":
-        raise BadSetting(f"Cannot list {path} in an ASCII locale. Start Spark with LC_ALL=C.UTF-8.")
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a percent-encoded URI that means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
 
 
 def matching_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
@@ -95,6 +94,19 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or under the path is added, removed or written. No file is opened."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    status, summary = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    changes = status.getModificationTime()
+    if status.isDirectory():
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        changes = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return f"{summary.getFileCount()} files, {summary.getLength()} bytes, {changes}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -1,14 +1,17 @@
 """Streams that keep the case table and its win rates current."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from docketry.functions.cells import category, win_score
 from docketry.operators.groups import computed_once, hash_first
-from docketry.plans.cases import CELLS, latest_exports
+from docketry.plans.cases import CELLS
 from docketry.plans.exporting import clean_cells, parse_failed
-from docketry.plans.reports import score_counts
 from docketry.sources.batch_log import BatchLog
 from docketry.sources.keyed_table import REMOVED, KeyedTable
 from docketry.streaming.runner import RunningStream, aggregate_noting_new, start
@@ -38,23 +41,45 @@ def upsert_cases(preview_rows: DataFrame, output: str, *, interval: str | None =
     return start(newest, write_batch, [quarantine, table], output, interval)
 
 
+def _contribution_changes(case_rows: DataFrame) -> DataFrame:
+    """What each file's newest export adds to its province, and, negated, what the export before it had added.
+
+    The stream's state holds each file's last contribution, so a batch looks up only its own files.
+    """
+    contribution = "province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE"
+    score = win_score(F.col("outcome"))
+    exports = case_rows.select(
+        "source_file",
+        F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01'"), "exported_at").alias("time"),
+        category(F.col("province")).alias("province"),
+        score.isNotNull().cast("long").alias("n_scored"),
+        F.coalesce(score, F.lit(0.0)).alias("score_sum"),
+    )
+
+    def newest_in_task(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (part.sort_values("time").drop_duplicates("source_file", keep="last") for part in parts)
+
+    def replace(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest, known = max(tuple(row[1:]) for part in parts for row in part.to_numpy().tolist()), state.getOption
+        if known is None or newest[0] > known[0]:
+            state.update(newest)
+            signed = [(1, newest), (-1, known)] if known else [(1, newest)]
+            yield pd.DataFrame([(place, sign, sign * n, sign * total) for sign, (_, place, n, total) in signed])
+
+    by_file = exports.mapInPandas(newest_in_task, exports.schema).groupBy("source_file")
+    remembered = exports.drop("source_file").schema
+    return by_file.applyInPandasWithState(replace, contribution, remembered, "update", GroupStateTimeout.NoTimeout)
+
+
 def track_win_rates(case_rows: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
     """Keep counts and win rates per province in ``table``, over each file's newest export.
 
-    The table ``files`` remembers what each file contributes, which is taken back when it is exported again.
+    What a file contributes is taken back when it is exported again.
     """
-    province, score = category(F.col("province")).alias("province"), win_score(F.col("outcome")).alias("win_score")
-    newest = latest_exports(case_rows, province, score)
-    files = KeyedTable(case_rows.sparkSession, f"{output}/files", ["source_file"], newest.schema)
     table = KeyedTable(case_rows.sparkSession, f"{output}/table", ["province"], StructType.fromDDL(WIN_RATES))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        files.upsert(batch, batch_id)
-        changed = files.written_by(batch_id)
-        added = changed.groupBy("province").agg(*score_counts())
-        replaced = files.as_of(batch_id - 1).read(only=changed).groupBy("province").agg(*score_counts())
-        taken_back = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
         derived = {"win_rate": F.try_divide("score_sum", "n_scored"), REMOVED: F.col("n_cases") == 0}
-        table.upsert(table.plus(added.unionByName(taken_back)).withColumns(derived), batch_id)
+        table.upsert(table.plus(changes).withColumns(derived), batch_id)
 
-    return start(newest, write_batch, [files, table], output, interval)
+    return start(_contribution_changes(case_rows), write_batch, [table], output, interval)

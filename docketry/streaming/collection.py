@@ -1,6 +1,6 @@
 """Streams over what is being collected: result pages, list files, landed pages and newly published decisions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,9 +8,12 @@ from docketry.operators.groups import first_per_key
 from docketry.plans import listing, pages, search, worklist
 from docketry.plans.cases import CELLS
 from docketry.schema import SEARCH_PAGE, SITE, STUDIED_TERM, text_columns
+from docketry.sources import folders
+from docketry.sources.arrivals import ticks
 from docketry.sources.batch_log import BatchLog
+from docketry.sources.inputs import as_pages
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import materialize
+from docketry.sources.storage import Scratch, materialize, require
 from docketry.sources.tables import spread
 from docketry.streaming.runner import RunningStream, start
 
@@ -39,15 +42,15 @@ def queue_fetches(
     """Keep a queue with one row per listed page that had not landed when the stream started."""
     landed = materialize(worklist.landed_files(raw_pages))
     entries = worklist.wanted_entries(list_files, base_url).where(F.col("url").isNotNull())
-    wanted = entries.groupBy("source_file").agg(
+    wanted = entries.join(landed, "source_file", "left_anti").groupBy("source_file").agg(
         F.min("url").alias("url"), F.min("written_at").alias("first_listed_at"), F.count("*").alias("n_entries")
     )
     table = KeyedTable(list_files.sparkSession, f"{output}/table", ["source_file"], wanted.schema)
+    return start(wanted, table.upsert, [table], output, interval)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.join(landed, "source_file", "left_anti"), batch_id)
 
-    return start(wanted, write_batch, [table], output, interval)
+def _parsed(raw_pages: DataFrame, provinces: DataFrame | None, term: str) -> DataFrame:
+    return pages.parse_pages(raw_pages, provinces, term).withColumn("unreadable", F.col("parse_error").isNotNull())
 
 
 def extract_pages(
@@ -62,12 +65,34 @@ def extract_pages(
     table = BatchLog(raw_pages.sparkSession, f"{output}/table", StructType.fromDDL(PARSED_PAGES))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = pages.parse_pages(spread(batch), provinces, term)
-        table.append(parsed.withColumn("unreadable", F.col("parse_error").isNotNull()), batch_id)
+        table.append(_parsed(spread(batch), provinces, term), batch_id)
 
     return start(raw_pages, write_batch, [table], output, interval)
 
 
+def extract_saved_pages(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    *,
+    provinces: DataFrame | None = None,
+    term: str = STUDIED_TERM,
+    interval: str | None = None,
+) -> RunningStream:
+    """``extract_pages`` for a folder of HTML files, which are imported just as the batch jobs import them."""
+    require(spark, folder, "page folder")
+    table = BatchLog(spark, f"{output}/table", StructType.fromDDL(PARSED_PAGES))
+
+    def write_batch(_: DataFrame, batch_id: int) -> None:
+        files = folders.list_files(spark, folder).where(pages.is_parsable(F.col("source_file")))
+        with Scratch(spark) as scratch:
+            new = scratch.table(files.join(table.read(), "source_file", "left_anti"))
+            if not new.isEmpty():
+                table.append(_parsed(as_pages(new, folder), provinces, term), batch_id)
+
+    return start(ticks(spark), write_batch, [table], output, interval)
+
+
 def alert_on_keywords(
     decision_texts: DataFrame,
     crawl_runs: DataFrame,

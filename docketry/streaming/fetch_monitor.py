@@ -1,13 +1,14 @@
 """Streams that watch the fetch client's recorded responses for signs of trouble."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.operators.groups import first_per_key, lookup
 from docketry.plans import fetching
-from docketry.sources.batch_log import BatchLog
+from docketry.sources.batch_log import DayLog
 from docketry.sources.keyed_table import REMOVED, KeyedTable
+from docketry.sources.storage import Scratch
 from docketry.streaming.runner import RunningStream, first_deliveries, start
 
 HOURS = "hour_start TIMESTAMP_NTZ, n_tries BIGINT, n_good BIGINT, n_short BIGINT, n_no_page BIGINT"
@@ -31,18 +32,24 @@ def track_fetch_health(fetch_responses: DataFrame, output: str, *, interval: str
     return start(first_deliveries(judged), write_batch, [table], output, interval)
 
 
-def _burst_changes(new_failures: DataFrame, all_failures: DataFrame, bursts: DataFrame) -> DataFrame:
-    """The bursts from each list's earliest new failure on, and the removal of those that were merged into them."""
+def _burst_changes(new_failures: DataFrame, log: DayLog, bursts: DataFrame) -> DataFrame:
+    """The bursts around each list's new failures, and the removal of those that were merged into them."""
 
-    def from_then_on(rows: DataFrame, time: str, starts: DataFrame) -> DataFrame:
-        return lookup(rows, starts, ["list_id"], "inner").where(F.col(time) >= F.col("since"))
+    def overlapping(rows: DataFrame, first: str, last: str, stretches: DataFrame) -> DataFrame:
+        near = lookup(rows, stretches, ["list_id"], "inner")
+        return near.where((F.col(last) >= F.col("since")) & (F.col(first) <= F.col("until")))
 
-    # How far back a run of failures can begin that is too short to be stored, yet near enough to join a new one.
+    def per_list(rows: DataFrame, since: Column, until: Column) -> DataFrame:
+        return rows.groupBy("list_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+
+    # How far a run of failures can reach that is too short to be stored, yet near enough to join a new one.
     reach = F.make_dt_interval(secs=F.lit(fetching.BURST_GAP_SECONDS * (fetching.BURST_MIN_FAILURES - 1)))
-    touched = new_failures.groupBy("list_id").agg((F.min("tried_at") - reach).alias("since"))
-    outdated = from_then_on(bursts, "last_at", touched).select("list_id", "first_at")
-    widened = touched.union(outdated).groupBy("list_id").agg(F.min("since").alias("since"))
-    redone = fetching.failure_bursts(from_then_on(all_failures, "tried_at", widened)).withColumn(REMOVED, F.lit(False))
+    touched = per_list(new_failures, F.col("tried_at") - reach, F.col("tried_at") + reach)
+    outdated = overlapping(bursts, "first_at", "last_at", touched).select("list_id", "first_at", "last_at")
+    widened = per_list(touched.union(outdated), F.col("since"), F.col("until"))
+    days = widened.select(F.explode(F.sequence(F.to_date("since"), F.to_date("until")))).distinct().collect()
+    failures = overlapping(log.read(day for (day,) in days), "tried_at", "tried_at", widened)
+    redone = fetching.failure_bursts(failures).withColumn(REMOVED, F.lit(False))
     changes = redone.unionByName(outdated.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
     return first_per_key(changes, ["list_id", "first_at"], [REMOVED])
 
@@ -50,16 +57,17 @@ def _burst_changes(new_failures: DataFrame, all_failures: DataFrame, bursts: Dat
 def detect_failure_bursts(fetch_responses: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
     """Keep the bursts of failed tries per list in ``table``. A late failure may extend a burst or join two.
 
-    All failures are logged in ``failures``; a batch recomputes only the stretch of time that it can have changed.
+    All failures are logged by day in ``failures``; a batch reads only the days that it can have changed.
     """
     spark = fetch_responses.sparkSession
     failed = fetching.response_verdict(F.length("html")) != fetching.GOOD
     failures = fetch_responses.where(failed).select("response_id", "list_id", "url", "tried_at")
-    log = BatchLog(spark, f"{output}/failures", failures.schema)
+    log = DayLog(spark, f"{output}/failures", failures.schema, "tried_at")
     table = KeyedTable(spark, f"{output}/table", ["list_id", "first_at"], StructType.fromDDL(BURSTS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new_failures = log.append(batch, batch_id)
-        table.upsert(_burst_changes(new_failures, log.read(), table.read()), batch_id)
+        with Scratch(spark) as scratch:
+            log.append(new_failures := scratch.table(batch))
+            table.upsert(_burst_changes(new_failures, log, table.read()), batch_id)
 
-    return start(first_deliveries(failures), write_batch, [log, table], output, interval)
+    return start(first_deliveries(failures), write_batch, [table], output, interval)

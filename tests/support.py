@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -103,3 +104,28 @@ def executed_plan(result: DataFrame) -> str:
     """Run the query and describe the physical plan that it ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Exchange(NamedTuple):
+    columns: set[str]
+    types: set[str]
+    n_rows: int
+
+
+def exchanges(result: DataFrame) -> list[Exchange]:
+    """Run the query and describe each of its shuffles: the columns with their types, and the rows written."""
+    result.collect()
+    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.nodeName()
+        if name == "Exchange":
+            fields = node.schema().fields()
+            columns, types = {field.name() for field in fields}, {field.dataType().simpleString() for field in fields}
+            found.append(Exchange(columns, types, node.metrics().apply("shuffleRecordsWritten").value()))
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += (node.children().apply(place) for place in range(node.children().size()))
+    return found

@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from docketry.plans import cases, extraction, pages
+from docketry.operators.dictionary import TermFinder
+from docketry.plans import cases, extraction, fetching, pages, worklist
 from docketry.queries import catalog
+from docketry.sources.inputs import read_pages
 from docketry.sources.tables import load
-from tests.support import executed_plan, settings
+from tests.support import exchanges, executed_plan, settings
 
 
 def shuffles(plan: str) -> int:
@@ -31,6 +34,39 @@ def test_each_page_is_parsed_once_without_a_shuffle(spark, tiny_dir):
     assert plan.count("MapInArrow") == 1 and shuffles(plan) == 0
 
 
+def test_a_page_folder_shuffles_only_names_and_the_work_list_opens_no_file(spark, awkward_dir, tmp_path, as_if_large):
+    (tmp_path / "a.html").write_text("<p>a")
+    saved = read_pages(spark, str(tmp_path))
+    assert [each.columns for each in exchanges(pages.parse_pages(saved.select("source_file", "content")))] == [
+        {"source_file", "file_path"}
+    ]
+    entries, _ = worklist.entries_and_verdicts(load(spark, awkward_dir, "list_files"))
+    planned = worklist.worklist(entries, saved)
+    assert not re.search("read_files|from_json", executed_plan(planned))
+    (shuffled,) = (each.n_rows for each in exchanges(planned) if "url" in each.columns)
+    assert shuffled == entries.where("url IS NOT NULL").count() < entries.count()
+
+
+def test_landing_shuffles_the_bodies_once(spark, tiny_dir, as_if_large):
+    responses = load(spark, tiny_dir, "fetch_responses")
+    entries, _ = worklist.entries_and_verdicts(load(spark, tiny_dir, "list_files"))
+    fetched = fetching.fetched_pages(fetching.settle(worklist.worklist(entries, None), responses), responses)
+    assert sum("binary" in each.types for each in exchanges(fetched)) == 1
+
+
+def test_a_large_dictionary_shuffles_about_as_many_rows_as_it_has_hits(spark, as_if_large):
+    texts = spark.range(200).select("id", F.concat(F.repeat(F.md5(F.col("id").cast("string")), 50), F.lit("<7>")))
+    terms = spark.range(1000).select(F.format_string("<%d>", "id").alias("term"))
+    with settings(spark, {"spark.docketry.maxBroadcastChars": "10"}):
+        found = TermFinder(terms).find(texts.toDF("id", "text"), "text")
+    assert max(each.n_rows for each in exchanges(found) if "id" in each.columns) < 1000 and found.count() == 200
+
+
+def test_current_cases_take_one_scan_and_no_join(spark, tiny_dir):
+    plan = executed_plan(cases.current_cases(load(spark, tiny_dir, "case_rows")))
+    assert len(columns_read(plan)) == 1 and "Join" not in plan
+
+
 def test_the_whole_search_reaches_the_scan(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         pushed = executed_plan(catalog()["search_filter"](spark, tiny_dir)).partition("PushedFilters")[2]

@@ -122,6 +122,33 @@ def test_a_late_failure_joins_two_bursts_or_completes_one(spark, tmp_path):
     assert deliver(240) == [(0, 320, 8), (1000, 1120, 3)]
 
 
+def test_a_batch_leaves_the_failures_of_other_days_unread(spark, tmp_path):
+    def deliver(day):
+        tries = [
+            {"response_id": 10 * day + n, "list_id": 1, "url": "u", "tried_at": datetime(2026, 7, day, 12, 0, n)}
+            for n in range(3)
+        ]
+        write_rows(tmp_path / "in", "fetch_responses", tries, f"day{day}")
+        responses = follow_table(spark, f"{tmp_path}/in", "fetch_responses")
+        return fetch_monitor.detect_failure_bursts(responses, f"{tmp_path}/out").finish().count()
+
+    assert deliver(9) == 1
+    (logged,) = (tmp_path / "out/failures").rglob("part-*")
+    logged.write_text("spoiled for this test, so that reading it would fail")
+    assert deliver(5) == 2
+
+
+def test_a_file_is_taken_back_from_state_without_a_table_of_files(spark, tmp_path):
+    def deliver(hour, province):
+        row = {"source_file": "a", "exported_at": datetime(2026, 7, 1, hour), "province": province, "outcome": "败诉"}
+        write_rows(tmp_path / "in", "case_rows", [row], f"hour{hour}")
+        rates = case_table.track_win_rates(follow_table(spark, f"{tmp_path}/in", "case_rows"), f"{tmp_path}/out")
+        return dict(rates.finish().select("province", "n_cases").collect())
+
+    assert [deliver(2, "甲"), deliver(3, "乙"), deliver(1, "丙")] == [{"甲": 1}, {"乙": 1}, {"乙": 1}]
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"progress", "table"}
+
+
 @pytest.mark.parametrize(
     "table, stream, sql",
     [
