@@ -15,7 +15,7 @@ from docketry.errors import UsageError
 from docketry.jobs import analysis, case_table, export, fetch, lists, parse, search, training, workflow
 from docketry.queries import catalog
 from docketry.session import session_builder
-from docketry.sources.arrivals import follow_html_files, follow_table
+from docketry.sources.arrivals import follow_table
 from docketry.sources.storage import write_table
 from docketry.sources.tables import read_table
 from docketry.streaming import case_table as case_streams
@@ -30,6 +30,7 @@ JOBS = (
     fetch.land_pages,
     fetch.write_retry_backlog,
     parse.parse_pages,
+    parse.collect_decisions,
     parse.extract_decision_fields,
     export.export_cases,
     analysis.analyze_cases,
@@ -40,6 +41,8 @@ JOBS = (
     case_table.validate_cases,
     case_table.track_growth,
     case_table.write_review_queue,
+    case_table.merge_reviews,
+    case_table.release_cases,
     training.train_outcome_model,
     training.train_cause_model,
     training.train_claim_model,
@@ -77,6 +80,8 @@ def _add_command(commands, name: str, function: Callable, run: Callable) -> argp
             command.add_argument(parameter.name)
         else:
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _CONVERTERS.get(kind)}
+            if typing.get_origin(parameter.annotation) is Sequence:
+                reading["nargs"] = "+"
             shown = None if parameter.default is None else "default: %(default)s"
             command.add_argument(option, default=parameter.default, help=shown, **reading)
     return command
@@ -91,13 +96,13 @@ def _run_job(spark: SparkSession, job: Callable, arguments: dict) -> int:
 def _run_stream(spark: SparkSession, stream: Callable, arguments: dict) -> int:
     parameters = inspect.signature(stream).parameters
     followed, *fixed = (name for name in parameters if DataFrame in _types(parameters[name]))
-    path, files_per_batch = arguments[followed], arguments.pop("files_per_batch")
-    tables = {name: read_table(spark, arguments[name], name) for name in fixed if arguments[name]}
+    path, files_per_batch = arguments.pop(followed), arguments.pop("files_per_batch")
+    arguments |= {name: read_table(spark, arguments[name], name) for name in fixed if arguments[name]}
     if arguments.pop("html_files", False):
-        tables[followed] = follow_html_files(spark, path, files_per_batch)
+        running = collection.extract_saved_pages(spark, path, **arguments)
     else:
-        tables[followed] = follow_table(spark, path, followed, files_per_batch)
-    stream(**arguments | tables).query.awaitTermination()
+        running = stream(follow_table(spark, path, followed, files_per_batch), **arguments)
+    running.query.awaitTermination()
     return 0
 
 

@@ -6,24 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.jobs.common import JobResult, concurrently, publish
-from docketry.plans.reports import REPORTS, all_tallies, overview_rows
+from docketry.plans.reports import BAR_CHARTS, REPORTS, all_tallies, overview_rows, with_bar_numbers
 from docketry.schema import STUDIED_TERM
 from docketry.sources.files import read_csv, write_csv
 from docketry.sources.inputs import read_case_cells
 
 
-def analyze_cases(spark: SparkSession, cases: str, output: str, *, term: str = STUDIED_TERM) -> JobResult:
+def analyze_cases(
+    spark: SparkSession,
+    cases: str,
+    output: str,
+    *,
+    per_crawl: bool = False,
+    number_bars: bool = False,
+    term: str = STUDIED_TERM,
+) -> JobResult:
     """Write the statistics of a case table or case CSV: one CSV table per report, and all as the table ``overview``.
 
-    All cells are read as text, and absent columns count as blank.
+    All cells are read as text, and absent columns count as blank. ``per_crawl`` reports on each ``crawl_id``
+    separately. ``number_bars`` adds the ascending order in which the counts by cause and by province are charted.
     """
-    tallies = all_tallies(read_case_cells(spark, cases, "case table (run the export job first)", term))
+    by = ("crawl_id",) if per_crawl else ()
+    cells = read_case_cells(spark, cases, "case table (run the export job first)", term, by)
+    tallies = all_tallies(cells.withColumns({name: F.col(name).try_cast("long") for name in by}), by)
 
     def write_report(name: str) -> DataFrame:
         report, path = REPORTS[name], f"{output}/{name}"
-        rows = report.derive(tallies[report.dimension], report.dimension)
-        write_csv(rows.orderBy(*map(F.expr, report.order)) if report.order else rows, path)
-        return overview_rows(name, read_csv(spark, path, rows.schema))
+        rows = report.derive(tallies[report.dimension], report.dimension, by)
+        if number_bars and name in BAR_CHARTS:
+            rows = with_bar_numbers(rows, report.dimension, by)
+        headed = rows.orderBy(*by, *map(F.expr, report.order)).withColumnsRenamed(report.headers)
+        write_csv(headed, path)
+        return overview_rows(name, read_csv(spark, path, headed.schema).toDF(*rows.columns), by)
 
     written = concurrently(spark, *(partial(write_report, name) for name in REPORTS))
-    return publish(reduce(DataFrame.unionByName, written), f"{output}/overview")
+    overview = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)
+    return publish(overview, f"{output}/overview")

@@ -6,13 +6,15 @@ from pyspark.sql.types import StructType
 
 from docketry.jobs.common import JobResult, concurrently, publish
 from docketry.plans import cases as case_plans
-from docketry.plans import estimates, review
+from docketry.plans import corrections, estimates, release, review
 from docketry.plans.exporting import parse_failed
-from docketry.schema import text_columns
+from docketry.plans.extraction import decision_fields
+from docketry.schema import STUDIED_TERM, text_columns
 from docketry.sources.files import write_csv
+from docketry.sources.inputs import read_case_cells, read_provinces
 from docketry.sources.keyed_table import VERSION, KeyedTable
-from docketry.sources.storage import materialize_measured, write_table
-from docketry.sources.tables import read_table
+from docketry.sources.storage import Scratch, materialize_measured, write_table
+from docketry.sources.tables import read_table, spread
 
 
 def merged_cases(spark: SparkSession, output: str) -> KeyedTable:
@@ -94,3 +96,47 @@ def write_review_queue(spark: SparkSession, preview_rows: str, output: str) -> J
     queue, figures = materialize_measured(queue, n_queued=F.count("*"))
     write_csv(queue, output)
     return JobResult(queue, figures)
+
+
+def merge_reviews(
+    spark: SparkSession,
+    decisions: str,
+    reviews: str,
+    output: str,
+    *,
+    provinces: str | None = None,
+    term: str = STUDIED_TERM,
+) -> JobResult:
+    """Put the outcomes and sums noted by hand in place of the extracted ones, and flag conflicting reviews.
+
+    Replaces three tables in the output folder: ``cases`` with all 13 fields, ``changes`` with the old and new value of
+    each changed cell, and ``set_aside`` with the reviews of unknown decisions or with a value that cannot be used.
+    """
+    texts, labels = read_table(spark, decisions, "decision_texts"), read_table(spark, reviews, "review_labels")
+    fields = decision_fields(spread(texts), read_provinces(spark, provinces), term)
+    with Scratch(spark) as scratch:
+        corrected = scratch.table(corrections.corrected_fields(fields, labels))
+        cases, changes, set_aside = concurrently(
+            spark,
+            lambda: publish(corrected.drop("extracted"), f"{output}/cases"),
+            lambda: publish(corrections.changed_cells(corrected), f"{output}/changes"),
+            lambda: publish(corrections.unusable_reviews(labels, texts), f"{output}/set_aside"),
+        )
+    outputs = {"n_cases": cases, "n_changes": changes, "n_set_aside": set_aside}
+    return JobResult(cases.rows, {name: result.figures["n_rows"] for name, result in outputs.items()})
+
+
+def release_cases(spark: SparkSession, cases: str, output: str, *, k: int = 5, term: str = STUDIED_TERM) -> JobResult:
+    """Write a case table or case CSV as a CSV for sharing, in which every row looks like at least ``k`` cases.
+
+    Case numbers, courts, files, titles and exact sums are left out, and rare provinces and causes are blanked. The
+    figures count the cases at each level of blanking, and those withheld.
+    """
+    cells = read_case_cells(spark, cases, "case table (run the export job first)", term, ["exported_at"])
+    rows = cells.withColumn("exported_at", F.col("exported_at").try_cast("timestamp_ntz"))
+    level = F.col("level")
+    counts = {f"n_level_{number}": F.count_if(level == number) for number in range(len(release.HIDDEN_IN_TURN) + 1)}
+    counts["n_withheld"] = F.count_if(level.isNull())
+    judged, figures = materialize_measured(release.generalised_cases(rows, k), **counts)
+    write_csv(released := judged.where(level.isNotNull()), output)
+    return JobResult(released, figures)

@@ -3,9 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from docketry.jobs.common import JobResult
+from docketry.operators.groups import lookup
 from docketry.plans.exporting import clean_preview, stamp
+from docketry.plans.fetching import FETCHED, SKIPPED
 from docketry.schema import STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv, write_csv
 from docketry.sources.inputs import read_case_cells
@@ -22,6 +25,7 @@ def export_cases(
     keep_snippet: bool = False,
     keep_file_names: bool = False,
     sort_by_file: bool = False,
+    outcomes: str | None = None,
     term: str = STUDIED_TERM,
 ) -> JobResult:
     """Complete and order the preview's columns, clean every cell, stamp the time and write the case table as CSV.
@@ -29,12 +33,21 @@ def export_cases(
     ``run_time`` defaults to now. ``keep_snippet`` keeps the evidence for the claimed sum, and ``keep_file_names``
     exempts ``source_file`` from cleaning, so that it still matches the page store. Rows are in no particular order
     unless ``sort_by_file`` is set. ``append_to`` names a table of ``case_rows`` that also gets the rows.
+
+    Given the fetch job's table of ``outcomes``, every list gets the rows of the files that landed for it, under its id
+    as ``crawl_id``.
     """
     run_time = run_time or datetime.now()
     cells = read_case_cells(spark, preview, "preview (run the parse job first)", term)
     cases = stamp(clean_preview(cells, keep_snippet, keep_file_names), run_time)
+    order = ["source_file"]
+    if outcomes:
+        landed = spark.read.parquet(outcomes).where(F.col("status").isin(FETCHED, SKIPPED))
+        listed = landed.select(F.col("list_id").alias("crawl_id"), "source_file").distinct()
+        cases = lookup(listed, cases, order, "inner", sized_by=landed).select("crawl_id", *cases.columns)
+        order.insert(0, "crawl_id")
     names = headers(tuple(cases.columns), term)
-    write_csv(cases.orderBy("source_file") if sort_by_file else cases, output, names)
+    write_csv(cases.orderBy(*order) if sort_by_file else cases, output, names)
     written = read_text_csv(spark, output, names)
     if append_to:
         append_run(written.drop("raw_amount_snippet"), append_to, "exported_at", run_time)

@@ -1,5 +1,6 @@
 """Jobs that extract the 13 fields, from HTML pages or from plain texts."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from docketry.errors import MissingInput
 from docketry.functions.text import non_blank
 from docketry.jobs.common import JobResult, concurrently, publish
+from docketry.operators.markup import CONTAINERS
 from docketry.plans import extraction
 from docketry.plans import pages as page_plans
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv, read_text_json, write_csv, write_json
 from docketry.sources.inputs import read_pages, read_provinces
-from docketry.sources.storage import materialize_measured
+from docketry.sources.storage import Scratch, materialize_measured, write_measured
 from docketry.sources.tables import append_run, read_table, spread
 
 
@@ -44,6 +46,8 @@ def parse_pages(
     json_output: str,
     *,
     append_to: str | None = None,
+    pattern: str = page_plans.HTML_FILES,
+    containers: Sequence[str] = CONTAINERS,
     provinces: str | None = None,
     term: str = STUDIED_TERM,
 ) -> JobResult:
@@ -51,9 +55,10 @@ def parse_pages(
 
     ``pages`` is a folder of HTML files, a page table or a page store. A page that cannot be read gets a blank row
     with a ``parse_error``. ``append_to`` names a table of ``preview_rows`` that also gets the rows, with the time.
+    ``pattern`` picks the files, and ``containers`` are the places tried for the text, as ".class", "#id" or tag.
     """
     files = read_pages(spark, pages, for_parsing=True).select("source_file", "content")
-    parsed = page_plans.parse_pages(files, read_provinces(spark, provinces), term)
+    parsed = page_plans.parse_pages(files, read_provinces(spark, provinces), term, containers, pattern)
     preview, figures = materialize_measured(parsed, n_pages=F.count("*"), n_errors=F.count("parse_error"))
     if not figures["n_pages"]:
         raise MissingInput(f"There is no HTML file in {pages}.")
@@ -64,6 +69,28 @@ def parse_pages(
     return JobResult(written.withColumn("parse_error", non_blank("parse_error")), figures)
 
 
+def collect_decisions(
+    spark: SparkSession,
+    pages: str,
+    output: str,
+    *,
+    pattern: str = page_plans.ALL_PAGE_FILES,
+    containers: Sequence[str] = page_plans.ALL_CONTAINERS,
+) -> JobResult:
+    """Turn landed and hand-saved pages into a collection of decision texts, one per case, for the text queries.
+
+    Replaces the tables ``decisions`` and ``left_out`` in the output folder. The latter lists every other file that
+    matches the pattern, with its reason: unreadable, no_case_number or further_copy.
+    """
+    files = read_pages(spark, pages, for_parsing=True)
+    with Scratch(spark) as scratch:
+        texts = scratch.table(page_plans.page_decisions(files, containers, pattern))
+        best, figures = write_measured(page_plans.one_text_per_case(texts), f"{output}/decisions", n_cases=F.count("*"))
+        others = texts.select("source_file", "case_no", "reason").join(best, "source_file", "left_anti")
+        left_out = publish(others.fillna("further_copy", ["reason"]), f"{output}/left_out")
+    return JobResult(best, figures | {"n_left_out": left_out.figures["n_rows"]})
+
+
 def extract_decision_fields(
     spark: SparkSession, decisions: str, output: str, *, provinces: str | None = None, term: str = STUDIED_TERM
 ) -> JobResult:

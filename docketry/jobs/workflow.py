@@ -1,6 +1,7 @@
-"""Fetch, parse, export and analysis in a row, each stage reading what the one before wrote."""
+"""The jobs in a row, from scraped rows or lists to the reports, each stage reading what the one before wrote."""
 
 import json
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -13,13 +14,26 @@ from docketry.jobs.analysis import analyze_cases
 from docketry.jobs.common import JobResult
 from docketry.jobs.export import export_cases
 from docketry.jobs.fetch import land_pages, page_store
+from docketry.jobs.lists import consolidate_lists
 from docketry.jobs.parse import parse_pages
-from docketry.schema import FIELDS, PREVIEW_COLUMNS, SEARCH_PAGE, STUDIED_TERM, headers
-from docketry.sources.files import read_text_csv
-from docketry.sources.storage import exists, is_finished, read_note, write_note
+from docketry.plans.pages import HTML_FILES
+from docketry.schema import FIELDS, FURTHER_HEADERS, SEARCH_PAGE, STUDIED_TERM, headers
+from docketry.sources.files import read_csv
+from docketry.sources.storage import exists, fingerprint, is_finished, read_note, write_note
+
+log = logging.getLogger(__name__)
 
 # The stages in order, each with its main output.
-STAGES = {"fetch": "fetch/outcomes", "parse": "preview_csv", "export": "cases", "analysis": "reports/overview"}
+STAGES = {
+    "lists": "lists/entries",
+    "fetch": "fetch/outcomes",
+    "parse": "preview_csv",
+    "export": "cases",
+    "analysis": "reports/overview",
+}
+
+# The settings that name a stage's inputs.
+_INPUTS = ("listing_rows", "crawl_runs", "lists", "responses", "pages", "provinces")
 
 
 @dataclass(frozen=True)
@@ -48,11 +62,11 @@ class Workspace:
         return is_finished(self.spark, f"{self.path}/{STAGES[stage]}")
 
     def output_of(self, stage: str) -> DataFrame:
-        """A finished stage's main table: outcomes, preview, cases or the overview of all reports."""
+        """A finished stage's main table: entries, outcomes, preview, cases or the overview of all reports."""
         path = f"{self.path}/{STAGES[stage]}"
-        csv_columns = {"parse": PREVIEW_COLUMNS, "export": (*FIELDS, "source_file", "doc_title", "exported_at")}
-        if stage in csv_columns:
-            return read_text_csv(self.spark, path, headers(csv_columns[stage], self.term))
+        if stage in ("parse", "export"):
+            names = {header: name for name, header in headers((*FIELDS, *FURTHER_HEADERS), self.term).items()}
+            return read_csv(self.spark, path).withColumnsRenamed(names)
         return self.spark.read.parquet(path)
 
     def cases_with_origin(self) -> DataFrame:
@@ -62,60 +76,128 @@ class Workspace:
         cases = self.output_of("export").drop("exported_at")
         return cases.join(origins, "source_file").select(*cases.columns, "fetched")
 
+    def settings_of(self, job: partial) -> dict[str, str]:
+        """What a stage's result depends on: its options, and the state of its inputs from outside the workspace."""
+        settings = {name: str(value) for name, value in job.keywords.items() if value is not None}
+        outside = [name for name in _INPUTS if name in settings and not settings[name].startswith(self._own_inputs)]
+        return settings | {f"state of {name}": fingerprint(self.spark, settings[name]) for name in outside}
+
+    @property
+    def _own_inputs(self) -> tuple[str, ...]:
+        return f"{self.path}/lists/lists", f"{self.path}/fetch/pages"
+
+    def run(self, jobs: dict[str, partial], redo: str | None) -> dict[str, dict]:
+        """Run the stage ``redo``, those unfinished or outdated, and all after them. Returns their figures."""
+        progress, figures, names = self.progress(), {}, list(STAGES)
+        for stage, job in jobs.items():
+            settings = self.settings_of(job)
+            if stage != redo and stage in progress:
+                if settings == progress[stage]["settings"]:
+                    continue
+                changed = sorted({name for name, _ in settings.items() ^ progress[stage]["settings"].items()})
+                log.info("Redoing the %s stage, as these have changed: %s", stage, ", ".join(changed))
+            progress = {name: record for name, record in progress.items() if names.index(name) < names.index(stage)}
+            self.save_progress(progress)
+            result = job(self.spark)
+            figures[stage] = result.figures
+            progress[stage] = {"settings": settings, "figures": result.figures, "failed": result.failed}
+            self.save_progress(progress)
+        return figures
+
 
 def run_stages(
     spark: SparkSession,
     workspace: str,
     *,
     pages: str | None = None,
+    listing_rows: str | None = None,
+    crawl_runs: str | None = None,
     lists: str | None = None,
     responses: str | None = None,
     provinces: str | None = None,
     start: str | None = None,
     stop: str = "analysis",
+    per_crawl: bool = False,
     tries: int = 3,
     base_url: str = SEARCH_PAGE,
+    max_items: int | None = None,
+    skip_existing: bool = True,
+    pattern: str = HTML_FILES,
+    keep_snippet: bool = False,
+    sort_by_file: bool = True,
     run_time: datetime | None = None,
     term: str = STUDIED_TERM,
 ) -> JobResult:
-    """Run the stages fetch, parse, export and analysis in a workspace folder, up to the stage ``stop``.
+    """Run the stages lists, fetch, parse, export and analysis in a workspace folder, up to the stage ``stop``.
 
-    Stages that have finished with the same settings are reused, so a run resumes where it stopped. ``start`` redoes a
-    stage and those after it, as is needed when its input has grown. Without lists, a run begins by parsing ``pages``.
+    A run begins with scraped ``listing_rows``, else with ``lists``, else by parsing ``pages``. A finished stage is
+    reused only if its settings and its input are unchanged, so a run resumes where it stopped. ``start`` redoes a stage
+    and those after it, and takes those before it as they are. ``per_crawl`` gives each list its own cases and reports.
     """
     folder, names = Workspace(spark, workspace, term), list(STAGES)
     if stop not in names or start not in (None, *names[: names.index(stop) + 1]):
         raise BadSetting(f"start and stop must be among {', '.join(names)}, in that order.")
-    fetched, preview, cases = f"{workspace}/fetch", f"{workspace}/preview_csv", f"{workspace}/cases"
-    fetches = bool(lists) or "fetch" in (start, stop) or exists(spark, fetched)
-    to_parse = page_store(spark, fetched).path if fetches else pages
+    listed, fetched, preview, cases = (f"{workspace}/{name}" for name in ("lists", "fetch", "preview_csv", "cases"))
+    scrapes = bool(listing_rows) or "lists" in (start, stop) or not lists and folder.has_output("lists")
+    fetches = scrapes or bool(lists) or "fetch" in (start, stop) or exists(spark, fetched)
+    if per_crawl and not fetches or scrapes and lists:
+        raise BadSetting("Give either listing_rows or lists; per_crawl needs one of them.")
     jobs = {
+        "lists": partial(_consolidate, listing_rows=listing_rows, crawl_runs=crawl_runs, output=listed),
         "fetch": partial(
-            _fetch, lists=lists, responses=responses, output=fetched, pages=pages, tries=tries, base_url=base_url
+            _fetch,
+            lists=f"{listed}/lists" if scrapes else lists,
+            responses=responses,
+            pages=pages,
+            output=fetched,
+            tries=tries,
+            base_url=base_url,
+            max_items=max_items,
+            skip_existing=skip_existing,
+            # Lists that are made here are not those under whose ids the responses were recorded.
+            across_lists=scrapes,
+        ),
+        "parse": partial(
+            _parse,
+            pages=page_store(spark, fetched).path if fetches else pages,
+            workspace=workspace,
+            pattern=pattern,
+            provinces=provinces,
+            term=term,
         ),
-        "parse": partial(_parse, pages=to_parse, workspace=workspace, provinces=provinces, term=term),
         "export": partial(
-            export_cases, preview=preview, output=cases, run_time=run_time, keep_file_names=True, term=term
+            export_cases,
+            preview=preview,
+            output=cases,
+            outcomes=f"{fetched}/outcomes" if per_crawl else None,
+            run_time=run_time,
+            keep_snippet=keep_snippet,
+            keep_file_names=True,
+            sort_by_file=sort_by_file,
+            term=term,
+        ),
+        "analysis": partial(
+            analyze_cases, cases=cases, output=f"{workspace}/reports", per_crawl=per_crawl, number_bars=True, term=term
         ),
-        "analysis": partial(analyze_cases, cases=cases, output=f"{workspace}/reports", term=term),
     }
-    stages = names[0 if fetches else 1 : names.index(stop) + 1]
-    taken_as_given = stages[: stages.index(start)] if start else []
-    progress, figures = folder.progress(), dict.fromkeys(stages, "reused")
+    stages = names[2 - fetches - scrapes : names.index(stop) + 1]
+    progress = folder.progress()
+    unasked = {"lists": not listing_rows, "fetch": not (listing_rows or lists or responses or pages)}
+    taken_as_given = [stage for stage in stages if unasked.get(stage) and stage in progress]
+    if start:
+        taken_as_given = stages[: stages.index(start)]
     if taken_as_given and taken_as_given[-1] not in progress:
         raise MissingInput(f"The {start} stage has no input in {workspace}: run the {taken_as_given[-1]} stage first.")
 
-    for stage in stages[len(taken_as_given) :]:
-        settings = {name: str(value) for name, value in jobs[stage].keywords.items() if value is not None}
-        if stage != start and stage in progress and settings.items() <= progress[stage]["settings"].items():
-            continue
-        progress = {name: record for name, record in progress.items() if names.index(name) < names.index(stage)}
-        folder.save_progress(progress)
-        result = jobs[stage](spark)
-        figures[stage] = result.figures
-        progress[stage] = {"settings": settings, "figures": result.figures, "failed": result.failed}
-        folder.save_progress(progress)
-    return JobResult(folder.output_of(stop), figures, any(record["failed"] for record in progress.values()))
+    figures = folder.run({stage: jobs[stage] for stage in stages if stage not in taken_as_given}, redo=start)
+    failed = any(record["failed"] for record in folder.progress().values())
+    return JobResult(folder.output_of(stop), dict.fromkeys(stages, "reused") | figures, failed)
+
+
+def _consolidate(spark: SparkSession, listing_rows: str | None, **options) -> JobResult:
+    if not listing_rows:
+        raise MissingInput("The lists stage needs the scraped listing_rows.")
+    return consolidate_lists(spark, listing_rows, **options)
 
 
 def _fetch(spark: SparkSession, lists: str | None, responses: str | None, **options) -> JobResult:

@@ -20,16 +20,17 @@ def with_province(rows: DataFrame, provinces: DataFrame | None = None) -> DataFr
     return rows.withColumn("province", or_blank("province"))
 
 
+def with_support_rate(rows: DataFrame) -> DataFrame:
+    """Add the sum awarded over the sum claimed, with two decimals, as ``rate_text`` and ``support_rate``."""
+    spelt = rows.withColumn("rate_text", rate_text(F.col("judgment_amount"), F.col("claim_amount")))
+    return spelt.withColumn("support_rate", non_blank("rate_text").try_cast("double"))
+
+
 def with_amounts(decisions: DataFrame) -> DataFrame:
-    """Add the sums claimed and awarded, and their quotient with two decimals as ``rate_text`` and ``support_rate``."""
+    """Add the sums claimed and awarded, and their quotient as ``with_support_rate`` does."""
     body = F.col("body")
-    return (
-        decisions.withColumns(
-            {"claim_amount": rules.claim_amount(body), "judgment_amount": rules.judgment_amount(body)}
-        )
-        .withColumn("rate_text", rate_text(F.col("judgment_amount"), F.col("claim_amount")))
-        .withColumn("support_rate", non_blank("rate_text").try_cast("double"))
-    )
+    sums = {"claim_amount": rules.claim_amount(body), "judgment_amount": rules.judgment_amount(body)}
+    return with_support_rate(decisions.withColumns(sums))
 
 
 def with_term_verdict(decisions: DataFrame, term: str = STUDIED_TERM) -> DataFrame:

@@ -1,18 +1,20 @@
 """The eight standard reports on a case table. Every row counts, repeats too.
 
 Each report is derived from a tally: the case table counted by one dimension. All tallies can be taken in one scan.
+Given the columns ``by``, every function reports on each of their groups separately.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions.cells import CLAIM_SEGMENTS, category, claim_segment_no, to_money, to_number, win_score
+from docketry.operators.groups import lookup, top_per_key
 from docketry.operators.ordered import number_rows
 from docketry.operators.quantiles import quantile, rank_values
-from docketry.sources.storage import materialize, materialize_measured
+from docketry.sources.storage import materialize
 
 DIMENSIONS = ("cause", "province", "outcome", "segment_no", "support_rate")
 
@@ -20,8 +22,9 @@ DIMENSIONS = ("cause", "province", "outcome", "segment_no", "support_rate")
 HISTOGRAM_RANGE, HISTOGRAM_BINS = (0.0, 2.0), 15
 
 
-def _by_dimensions(cases: DataFrame) -> DataFrame:
+def _by_dimensions(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cases.withColumn("claim", to_money(F.col("claim_amount"))).select(
+        *by,
         *(category(F.col(name)).alias(name) for name in ("cause", "province", "outcome")),
         claim_segment_no(F.col("claim")).alias("segment_no"),
         to_number(F.col("support_rate")).alias("support_rate"),
@@ -43,42 +46,51 @@ def tally(cases: DataFrame, dimension: str) -> DataFrame:
     return _by_dimensions(cases).groupBy(dimension).agg(*score_counts())
 
 
-def all_tallies(cases: DataFrame) -> dict[str, DataFrame]:
+def all_tallies(cases: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The ``tally`` of every dimension, from a single scan of the case table."""
-    grouped = _by_dimensions(cases).groupingSets([[name] for name in DIMENSIONS], *DIMENSIONS)
+    grouped = _by_dimensions(cases, by).groupingSets([[*by, name] for name in DIMENSIONS], *by, *DIMENSIONS)
     dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
     tallies = materialize(grouped.agg(dimension.alias("dimension"), *score_counts()))
     return {
-        name: tallies.where(F.col("dimension") == name).select(name, "n_cases", "n_scored", "score_sum")
+        name: tallies.where(F.col("dimension") == name).select(*by, name, "n_cases", "n_scored", "score_sum")
         for name in DIMENSIONS
     }
 
 
-def top_counts(counts: DataFrame, dimension: str, limit: int = 10) -> DataFrame:
+def top_counts(counts: DataFrame, dimension: str, by: Sequence[str] = (), limit: int = 10) -> DataFrame:
     """The most frequent values with their ``rank_no``. Ties go to the lesser value."""
-    order = (F.desc("n_cases"), dimension)
-    top = counts.select(dimension, "n_cases").orderBy(*order).limit(limit)
+    order, counts = (F.desc("n_cases"), dimension), counts.select(*by, dimension, "n_cases")
+    if by:
+        return top_per_key(counts, by, order, limit, "rank_no")
+    top = counts.orderBy(*order).limit(limit)
     ranked = top.agg(F.sort_array(F.collect_list(F.struct(-F.col("n_cases"), dimension, "n_cases"))).alias("top"))
     return ranked.select(F.posexplode("top")).select(
         f"col.{dimension}", "col.n_cases", (F.col("pos") + 1).alias("rank_no")
     )
 
 
-def ranked_counts(counts: DataFrame, dimension: str) -> DataFrame:
+def ranked_counts(counts: DataFrame, dimension: str, by: Sequence[str] = ()) -> DataFrame:
     """All values with their ``rank_no`` by frequency. Ties go to the lesser value."""
-    descending = counts.select(dimension, "n_cases", (-F.col("n_cases")).alias("negated"))
-    ranked = number_rows(descending, [], ["negated", dimension], "rank_no")
-    return ranked.select(dimension, "n_cases", F.col("rank_no").cast("int"))
+    descending = counts.select(*by, dimension, "n_cases", (-F.col("n_cases")).alias("negated"))
+    ranked = number_rows(descending, by, ["negated", dimension], "rank_no")
+    return ranked.select(*by, dimension, "n_cases", F.col("rank_no").cast("int"))
 
 
-def shares(counts: DataFrame, dimension: str) -> DataFrame:
+def with_bar_numbers(counts: DataFrame, dimension: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``bar_no``, the place in a bar chart: the rarest value first, and of equally rare ones the lesser."""
+    numbered = number_rows(counts, by, ["n_cases", dimension], "bar_no")
+    return numbered.select(*counts.columns, F.col("bar_no").cast("int"))
+
+
+def shares(counts: DataFrame, dimension: str, by: Sequence[str] = ()) -> DataFrame:
     """Each value's percentage of all cases with one decimal, exact halves going up."""
-    total = counts.agg(F.sum("n_cases")).scalar()
-    tenths = F.call_function("div", F.col("n_cases") * 2000 + total, total * 2)
-    return counts.select(dimension, "n_cases", (tenths / 10).alias("share_pct"))
+    totals = counts.groupBy(*by).agg(F.sum("n_cases").alias("total"))
+    counts = lookup(counts, totals, by, "inner") if by else counts.withColumn("total", totals.scalar())
+    tenths = F.expr("(n_cases * 2000 + total) div (total * 2)")
+    return counts.select(*by, dimension, "n_cases", (tenths / 10).alias("share_pct"))
 
 
-def per_segment(rows: DataFrame, **values: Column) -> DataFrame:
+def per_segment(rows: DataFrame, by: Sequence[str] = (), **values: Column) -> DataFrame:
     """Sum each of the values by ``segment_no``, with a row for every band of the claimed sum, empty ones too."""
 
     def band(number: int, label: str) -> Column:
@@ -87,23 +99,23 @@ def per_segment(rows: DataFrame, **values: Column) -> DataFrame:
         return F.struct(F.lit(number).alias("segment_no"), F.lit(label).alias("segment"), *sums)
 
     bands = F.array(*(band(number, label) for number, label in enumerate(CLAIM_SEGMENTS, start=1)))
-    return rows.agg(bands.alias("bands")).select(F.inline("bands"))
+    return rows.groupBy(*by).agg(bands.alias("bands")).select(*by, F.inline("bands"))
 
 
-def segment_counts(counts: DataFrame, dimension: str = "segment_no") -> DataFrame:
+def segment_counts(counts: DataFrame, dimension: str = "segment_no", by: Sequence[str] = ()) -> DataFrame:
     """The number of cases in each band of the claimed sum."""
-    return per_segment(counts.withColumnRenamed(dimension, "segment_no"), n_cases=F.col("n_cases"))
+    return per_segment(counts.withColumnRenamed(dimension, "segment_no"), by, n_cases=F.col("n_cases"))
 
 
-def win_rates(counts: DataFrame, dimension: str) -> DataFrame:
+def win_rates(counts: DataFrame, dimension: str, by: Sequence[str] = ()) -> DataFrame:
     """Per value, the cases with a definite outcome and their mean win score with four decimals, halves to even."""
     mean = F.col("score_sum") / F.col("n_scored")
     return counts.where(F.col("n_scored") > 0).select(
-        dimension, F.col("n_scored").alias("n_cases"), (F.rint(mean * 10_000) / 10_000).alias("win_rate")
+        *by, dimension, F.col("n_scored").alias("n_cases"), (F.rint(mean * 10_000) / 10_000).alias("win_rate")
     )
 
 
-def summary(counts: DataFrame, dimension: str) -> DataFrame:
+def summary(counts: DataFrame, dimension: str, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, exact median, least and greatest of a numeric dimension, as five labelled rows."""
     value, n_cases = F.col(dimension), F.when(F.col(dimension).isNotNull(), F.col("n_cases"))
     figures = {
@@ -114,73 +126,73 @@ def summary(counts: DataFrame, dimension: str) -> DataFrame:
         "最大": F.max(value),
     }
     rows = F.array(*(F.struct(F.lit(name).alias("metric"), figure.alias("figure")) for name, figure in figures.items()))
-    ranked = rank_values(counts.select(dimension, "n_cases"), [], dimension, "n_cases")
-    return ranked.agg(rows.alias("rows")).select(F.inline("rows"))
+    ranked = rank_values(counts.select(*by, dimension, "n_cases"), by, dimension, "n_cases")
+    return ranked.groupBy(*by).agg(rows.alias("rows")).select(*by, F.inline("rows"))
 
 
-def _bin_edges(least: float, greatest: float, n_bins: int) -> list[float]:
-    if least == greatest:
-        least, greatest = least - 0.5, greatest + 0.5
-    width = (greatest - least) / n_bins
-    return [least + number * width for number in range(n_bins)] + [greatest]
+def _bin_edges(least: Column, greatest: Column, n_bins: Column) -> Column:
+    margin = F.when(least == greatest, 0.5).otherwise(0.0)
+    low, high = least - margin, greatest + margin
+    lower_edges = F.transform(F.sequence(F.lit(0), n_bins - 1), lambda number: low + number * ((high - low) / n_bins))
+    return F.array_append(lower_edges, high)
 
 
-def histogram(counts: DataFrame, dimension: str) -> DataFrame:
+def histogram(counts: DataFrame, dimension: str, by: Sequence[str] = ()) -> DataFrame:
     """Bins of equal width over the clipped values; the last includes its upper edge. Under two values give none."""
     low, high = HISTOGRAM_RANGE
-    clipped = F.when(F.col(dimension).isNotNull(), F.least(F.greatest(dimension, F.lit(low)), F.lit(high)))
-    value = F.col("value")
-    values, extent = materialize_measured(
-        counts.select(clipped.alias("value"), "n_cases"),
-        least=F.min(value),
-        greatest=F.max(value),
-        n_values=F.coalesce(F.sum(F.when(value.isNotNull(), F.col("n_cases"))), F.lit(0)),
+    value = F.least(F.greatest(dimension, F.lit(low)), F.lit(high)).alias("value")
+    values = counts.where(F.isnotnull(dimension)).select(*by, value, "n_cases")
+    extents = values.groupBy(*by).agg(
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.least(F.coalesce(F.sum("n_cases"), F.lit(0)), F.lit(HISTOGRAM_BINS)).alias("n_bins"),
+    )
+    axes = extents.where("n_bins > 1").select(*by, _bin_edges(*map(F.col, extents.columns[-3:])).alias("edges"))
+    placed = lookup(values, axes, by, "inner") if by else values.withColumn("edges", axes.scalar())
+
+    edges, n_bins = F.col("edges"), F.array_size("edges") - 1
+    bin_no = F.least(F.array_size(F.filter(edges, lambda edge: edge <= F.col("value"))), n_bins)
+    inside = (F.when(F.col("bin_no") == number + 1, F.col("n_cases")).otherwise(0) for number in range(HISTOGRAM_BINS))
+    counted = placed.withColumn("bin_no", bin_no).groupBy(*by, edges).agg(F.array(*map(F.sum, inside)).alias("sizes"))
+    return counted.select(*by, edges, F.posexplode(F.slice("sizes", 1, n_bins)).alias("place", "n_cases")).select(
+        *by,
+        (F.col("place") + 1).alias("bin_no"),
+        edges[F.col("place")].alias("lower_edge"),
+        edges[F.col("place") + 1].alias("upper_edge"),
+        "n_cases",
     )
-    if extent["n_values"] < 2:
-        return counts.sparkSession.createDataFrame(
-            [], "bin_no INT, lower_edge DOUBLE, upper_edge DOUBLE, n_cases BIGINT"
-        )
-
-    n_bins = min(HISTOGRAM_BINS, extent["n_values"])
-    edges = _bin_edges(extent["least"], extent["greatest"], n_bins)
-
-    def counted(bin_no: int) -> Column:
-        lower, upper = edges[bin_no - 1 : bin_no + 1]
-        inside = value.between(lower, upper) if bin_no == n_bins else (value >= lower) & (value < upper)
-        return F.struct(
-            F.lit(bin_no).alias("bin_no"),
-            F.lit(lower).alias("lower_edge"),
-            F.lit(upper).alias("upper_edge"),
-            F.sum(F.when(inside, F.col("n_cases")).otherwise(0)).alias("n_cases"),
-        )
-
-    return values.agg(F.array(*map(counted, range(1, n_bins + 1))).alias("bins")).select(F.inline("bins"))
 
 
 class Report(NamedTuple):
-    """How a report is derived from a tally, its order, and the columns that stand for it in the overview.
-
-    ``order`` holds SQL expressions. Reports without one are unfolded from a single row and are in order already.
-    """
+    """How a report is derived from a tally, its order in SQL, its headers, and its columns in the overview."""
 
     dimension: str
-    derive: Callable[[DataFrame, str], DataFrame]
+    derive: Callable[..., DataFrame]
     order: tuple[str, ...]
+    headers: Mapping[str, str]
     label: str
     figure: str | None = None
 
 
+_COUNTS = {"cause": "案由", "province": "所在省份", "outcome": "是否胜诉", "n_cases": "件数"}
+_WIN_RATES = _COUNTS | {"n_cases": "条数", "win_rate": "胜诉率均值"}
+_SUMMARY = {"metric": "指标", "figure": "值"}
+_BY_METRIC = ("find_in_set(metric, '有效条数,均值,中位数,最小,最大')",)
+
 REPORTS = {
-    "cause_top10": Report("cause", top_counts, (), "cause"),
-    "province_counts": Report("province", ranked_counts, ("rank_no",), "province"),
-    "claim_segments": Report("segment_no", segment_counts, (), "segment"),
-    "outcome_share": Report("outcome", shares, ("-n_cases", "outcome"), "outcome", "share_pct"),
-    "win_rate_by_cause": Report("cause", win_rates, ("cause",), "cause", "win_rate"),
-    "win_rate_by_province": Report("province", win_rates, ("province",), "province", "win_rate"),
-    "support_rate_summary": Report("support_rate", summary, (), "metric", "figure"),
-    "support_rate_histogram": Report("support_rate", histogram, (), "bin_no", "lower_edge"),
+    "cause_top10": Report("cause", top_counts, ("rank_no",), _COUNTS, "cause"),
+    "province_counts": Report("province", ranked_counts, ("rank_no",), _COUNTS, "province"),
+    "claim_segments": Report("segment_no", segment_counts, ("segment_no",), _COUNTS, "segment"),
+    "outcome_share": Report("outcome", shares, ("-n_cases", "outcome"), _COUNTS, "outcome", "share_pct"),
+    "win_rate_by_cause": Report("cause", win_rates, ("cause",), _WIN_RATES, "cause", "win_rate"),
+    "win_rate_by_province": Report("province", win_rates, ("province",), _WIN_RATES, "province", "win_rate"),
+    "support_rate_summary": Report("support_rate", summary, _BY_METRIC, _SUMMARY, "metric", "figure"),
+    "support_rate_histogram": Report("support_rate", histogram, ("bin_no",), _COUNTS, "bin_no", "lower_edge"),
 }
 
+# The reports that are drawn as horizontal bars.
+BAR_CHARTS = ("cause_top10", "province_counts")
+
 
 def single_report(cases: DataFrame, name: str) -> DataFrame:
     """One of the ``REPORTS``, reading only the columns that it needs."""
@@ -188,12 +200,14 @@ def single_report(cases: DataFrame, name: str) -> DataFrame:
     return report.derive(tally(cases, report.dimension), report.dimension)
 
 
-def overview_rows(name: str, rows: DataFrame) -> DataFrame:
-    """A report's rows in the shape that all share: ``(report, label, n_cases, figure)``."""
+def overview_rows(name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A report's rows in the shape that all share: ``(report, label, n_cases, figure)``, and ``bar_no`` if it has one."""
     report = REPORTS[name]
     return rows.select(
+        *by,
         F.lit(name).alias("report"),
         F.col(report.label).cast("string").alias("label"),
         (F.col("n_cases") if "n_cases" in rows.columns else F.lit(None)).cast("long").alias("n_cases"),
         (F.col(report.figure) if report.figure else F.lit(None)).cast("double").alias("figure"),
+        *({"bar_no"} & set(rows.columns)),
     )

@@ -80,3 +80,8 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provinces for courts whose name holds none, by the places in their names."""
     return cases.province_repairs(load(spark, data_dir, "case_rows"), load(spark, data_dir, "place_names"))
+
+
+def case_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cases as they may be shared: sums in bands, and no combination that fewer than five cases have."""
+    return case_table.release_cases(spark, table_path(data_dir, "case_rows"), scratch_path(spark, "release")).rows

@@ -111,3 +111,19 @@ FROM (
 ) LEFT JOIN place_names ON contains(court, place)
 GROUP BY court, n_rows
 """
+
+CASE_RELEASE_JOB = f"""
+WITH cases AS (
+    SELECT {category("cause")} AS cause, {category("province")} AS province,
+        CASE WHEN claim >= 5e5 THEN '50万+' WHEN claim >= 1e5 THEN '10–50万' WHEN claim >= 5e4 THEN '5–10万'
+            WHEN claim >= 1e4 THEN '1–5万' WHEN claim >= 0 THEN '0–1万' ELSE '(空)' END AS segment,
+        if({trim("outcome")} IN ('原告胜诉', '部分胜诉', '败诉', '无法判断'), {trim("outcome")}, '(空)') AS outcome,
+        if({trim("term_efficacy")} IN ('是', '否'), {trim("term_efficacy")}, '(空)') AS term_efficacy
+    FROM (SELECT *, {money("claim_amount")} AS claim FROM ({CASE_LATEST}))
+),
+once AS (SELECT *, count(*) OVER (PARTITION BY cause, province, segment) >= 5 AS at_0 FROM cases),
+twice AS (SELECT *, at_0 OR count(*) OVER (PARTITION BY cause, segment, at_0) >= 5 AS at_1 FROM once)
+SELECT if(at_1, cause, NULL) AS cause, if(at_0, province, NULL) AS province, segment, outcome, term_efficacy,
+    2 - at_0::INT - at_1::INT AS level
+FROM twice QUALIFY at_1 OR count(*) OVER (PARTITION BY segment, at_1) >= 5
+"""

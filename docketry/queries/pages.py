@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.jobs.parse import parse_pages
+from docketry.jobs.parse import collect_decisions, parse_pages
 from docketry.jobs.workflow import Workspace, run_stages
 from docketry.plans import pages
 from docketry.sources.storage import scratch_path
@@ -58,4 +58,17 @@ def lists_to_cases_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run parse, export and analysis: the rows of all eight reports on the landed pages."""
     landed, provinces = table_path(data_dir, "raw_pages"), table_path(data_dir, "provinces")
-    return run_stages(spark, scratch_path(spark, "workspace"), pages=landed, provinces=provinces).rows
+    return run_stages(spark, scratch_path(spark, "workspace"), pages=landed, provinces=provinces).rows.drop("bar_no")
+
+
+def crawl_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage from the scraped rows on: the rows of all eight reports for each crawl's own cases."""
+    tables = {"responses": "fetch_responses", "pages": "raw_pages"}
+    tables |= {name: name for name in ("listing_rows", "crawl_runs", "provinces")}
+    inputs = {parameter: table_path(data_dir, name) for parameter, name in tables.items()}
+    return run_stages(spark, scratch_path(spark, "workspace"), per_crawl=True, **inputs).rows
+
+
+def pages_to_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decision text per case, from all landed and hand-saved pages."""
+    return collect_decisions(spark, table_path(data_dir, "raw_pages"), scratch_path(spark, "collection")).rows

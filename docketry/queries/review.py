@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docketry.jobs.case_table import write_review_queue
-from docketry.plans import review
+from docketry.jobs.case_table import merge_reviews, write_review_queue
+from docketry.plans import corrections, review
 from docketry.sources.storage import scratch_path
 from docketry.sources.tables import load, table_path
 
@@ -36,3 +36,22 @@ def claim_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phrases that would settle the outcome where the rules cannot."""
     return review.phrase_candidates(load(spark, data_dir, "decision_texts"), load(spark, data_dir, "review_labels"))
+
+
+def review_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decision's outcome and sums after the corrections made by hand, and whether its reviews conflict."""
+    texts, labels, provinces = (table_path(data_dir, name) for name in ("decision_texts", "review_labels", "provinces"))
+    merged = merge_reviews(spark, texts, labels, scratch_path(spark, "corrected"), provinces=provinces).rows
+    sums = "claim_amount", "judgment_amount", "support_rate"
+    return merged.select("doc_id", "outcome", *sums, *corrections.REVIEW_IDS.values(), "disputed")
+
+
+def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the labels given to one decision agree beyond chance, which bounds how well any rule can match them."""
+    return corrections.agreement(load(spark, data_dir, "review_labels"))
+
+
+def rule_bias_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each outcome's share by the rules, beside its true share as estimated from the labels given by hand."""
+    decisions, reviews = load(spark, data_dir, "decision_texts"), load(spark, data_dir, "review_labels")
+    return corrections.outcome_estimates(decisions, reviews)

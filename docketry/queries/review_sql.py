@@ -1,7 +1,7 @@
 """The queries for checking the rules by hand, stated in DuckDB SQL."""
 
 from docketry.queries.common_sql import LATEST_EXPORTS, category, money, number, trim
-from docketry.queries.decisions_sql import CLAIM_KEYWORDS, OUTCOME_LABEL, amount_in_windows
+from docketry.queries.decisions_sql import CLAIM_KEYWORDS, DECISION_FIELDS_JOB, OUTCOME_LABEL, amount_in_windows
 
 _LABELS = """(
     SELECT doc_id, last(outcome ORDER BY reviewed_at, review_id) AS label
@@ -58,3 +58,56 @@ SELECT phrase, label AS outcome, (sum(count(*)) OVER (PARTITION BY phrase))::BIG
 FROM held WHERE regexp_full_match(phrase, '[\x{{4E00}}-\x{{9FFF}}]{{4}}') GROUP BY phrase, label
 QUALIFY label IN ('原告胜诉', '部分胜诉', '败诉') AND n_agree >= 5 AND 5 * n_agree >= 4 * n_decisions
 """
+
+_OUTCOMES = "['原告胜诉', '部分胜诉', '败诉', '无法判断']"
+
+
+def _last_usable(field: str, usable: str) -> str:
+    return f"""(
+    SELECT doc_id, last({field} ORDER BY reviewed_at, review_id) AS label,
+        last(review_id ORDER BY reviewed_at, review_id) AS taken, count(DISTINCT {field}) > 1 AS differs
+    FROM review_labels WHERE {usable} GROUP BY doc_id
+    )"""
+
+
+_USABLE_OUTCOMES = _last_usable("outcome", f"outcome IN {_OUTCOMES}")
+
+REVIEW_MERGE_JOB = f"""
+SELECT *, printf('%.2f', judgment_amount / claim_amount)::DOUBLE AS support_rate FROM (
+    SELECT doc_id, coalesce(outcomes.label, outcome) AS outcome, coalesce(sums.label, claim_amount) AS claim_amount,
+        judgment_amount, outcomes.taken AS outcome_review_id, sums.taken AS claim_review_id,
+        coalesce(outcomes.differs OR sums.differs, false) AS disputed
+    FROM ({DECISION_FIELDS_JOB}) LEFT JOIN {_USABLE_OUTCOMES} outcomes USING (doc_id)
+        LEFT JOIN {_last_usable("claim_amount", "isfinite(claim_amount) AND claim_amount > 0")} sums USING (doc_id)
+)
+"""
+
+REVIEW_AGREEMENT = """
+WITH given AS (
+    SELECT 'outcome' AS field_name, doc_id, outcome AS value FROM review_labels WHERE outcome IS NOT NULL
+    UNION ALL SELECT 'claim_amount', doc_id, claim_amount::VARCHAR FROM review_labels WHERE isfinite(claim_amount)
+),
+compared AS (SELECT *, count(*) OVER (PARTITION BY field_name, doc_id) AS m FROM given QUALIFY m > 1),
+pairs AS (
+    SELECT field_name, a.doc_id, a.m, a.doc_id = b.doc_id AS within, a.value <> b.value AS differs
+    FROM compared a JOIN compared b USING (field_name)
+)
+SELECT field_name, count(DISTINCT doc_id) AS n_decisions, sqrt(count(doc_id))::BIGINT AS n_reviews,
+    n_decisions - count(DISTINCT doc_id) FILTER (within AND differs) AS n_unanimous,
+    1 - sum((within AND differs)::INT / (m - 1)) * (n_reviews - 1) / nullif(count(*) FILTER (differs), 0) AS alpha
+FROM (VALUES ('outcome'), ('claim_amount')) fields (field_name) LEFT JOIN pairs USING (field_name) GROUP BY field_name
+"""
+
+RULE_BIAS_ESTIMATE = f"""
+WITH outcomes AS (SELECT unnest({_OUTCOMES}) AS outcome),
+strata AS (
+    SELECT outcomes.outcome, (ruled.outcome = outcomes.outcome)::INT AS by_rule, count(*) AS size, count(label) AS m,
+        size / (SELECT count(*) FROM decision_texts) AS weight,
+        coalesce(avg((label = outcomes.outcome)::INT), by_rule) AS p
+    FROM outcomes, ({OUTCOME_LABEL}) ruled LEFT JOIN {_USABLE_OUTCOMES} USING (doc_id)
+    GROUP BY outcomes.outcome, ruled.outcome, rule_no
+)
+SELECT outcome, sum(weight * by_rule) AS rule_share, sum(weight * p) AS estimated_share,
+    sqrt(sum(weight * weight * (1 - m / size) * p * (1 - p) / (m - 1)) FILTER (m > 1)) AS std_error
+FROM outcomes LEFT JOIN strata USING (outcome) GROUP BY outcome
+"""

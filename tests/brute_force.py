@@ -109,7 +109,9 @@ def fetch_queue(entries: list[dict]) -> list[dict]:
     ]
 
 
-def land(lists: list[dict], pages: list[dict], responses: list[dict]) -> tuple[list[dict], dict[str, bytes | None]]:
+def land(
+    lists: list[dict], pages: list[dict], responses: list[dict], across_lists: bool = False
+) -> tuple[list[dict], dict[str, bytes | None]]:
     """Each entry's outcome, and the page store at the end."""
     store = {page["source_file"]: page["content"] for page in pages}
     recorded = sorted(
@@ -117,7 +119,7 @@ def land(lists: list[dict], pages: list[dict], responses: list[dict]) -> tuple[l
     )
     outcomes = [entry | {"tries": 0, "response_id": None} for entry in worklist(lists, pages)]
     for entry in (entry for entry in outcomes if entry["status"] == "pending"):
-        tries = [row for row in recorded if row[2:4] == (entry["list_id"], entry["url"])][:3]
+        tries = [row for row in recorded if row[3] == entry["url"] and (across_lists or row[2] == entry["list_id"])][:3]
         good = [row for row in tries if len(row[4]) >= 500]
         if len(store.get(entry["source_file"]) or b"") > 500:
             entry.update(status="skipped")
@@ -190,7 +192,7 @@ def _sole_text(node) -> str:
     return _sole_text(node.firstChild) if len(node.childNodes) == 1 else ""
 
 
-def page_parts(html: str) -> dict:
+def page_parts(html: str, containers: str = ".PDF_box #content body") -> dict:
     root = _DocumentBuilder(html).path[0]
     marked = defaultdict(list, document=[root])
     for element in root.getElementsByTagName("*"):
@@ -201,7 +203,7 @@ def page_parts(html: str) -> dict:
     def first_text(elements: list, separator: str = "") -> str:
         return separator.join(_pieces(elements[0])) if elements else ""
 
-    container = next(mark for mark in (".PDF_box", "#content", "body", "document") if marked[mark])
+    container = next(mark for mark in (*containers.split(), "document") if marked[mark])
     main_text = first_text(marked[container], "\n")
     cause_cells = [
         cell

@@ -7,11 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from docketry.errors import BadSetting, MissingInput
+from docketry.errors import MissingInput
 from docketry.jobs import analysis, case_table, export, fetch, lists, parse, workflow
 from docketry.plans.listing import consolidate
 from docketry.plans.reports import REPORTS
-from docketry.plans.worklist import list_entries
+from docketry.plans.worklist import list_entries, wanted_entries
 from docketry.schema import FIELDS, LIST_MEMBERS, PREVIEW_COLUMNS, headers
 from docketry.sources.files import write_list_files, write_packed_lists
 from docketry.sources.inputs import read_lists
@@ -86,15 +86,23 @@ def test_a_rerun_replaces_the_lists(spark, tmp_path):
 
 
 def test_a_long_list_continues_in_further_arrays(spark, tmp_path, as_if_large):
-    entries = consolidate(frame(spark, "listing_rows", [scraped(1, n // 5, n % 5, n) for n in range(50)]))
+    entries = consolidate(frame(spark, "listing_rows", [scraped(7, n // 5, n % 5, n) for n in range(50)]))
     write_list_files(entries, str(tmp_path / "lists"), entries_per_file=4)
-    arrays = [json.loads(part.read_bytes()) for part in parts(tmp_path / "lists/crawl_id=1")]
+    folders = [tmp_path / f"lists/crawl_id=7/first_index={index}" for index in range(1, 51, 4)]
+    arrays = [json.loads(part.read_bytes()) for folder in folders for part in parts(folder)]
     assert [len(array) for array in arrays] == [4] * 12 + [2]
     assert [entry["案号"] for array in arrays for entry in array] == [f"（2025）测{n}号" for n in range(50)]
 
     write_packed_lists(entries, str(tmp_path / "packed"), entries_per_array=4)
-    read_back = list_entries(read_lists(spark, str(tmp_path / "packed"))).select("list_index", *LIST_MEMBERS)
-    assert_same_rows(read_back, rows_of(entries.select(read_back.columns)))
+    planned = []
+    for form in ("lists", "packed"):
+        files = read_lists(spark, str(tmp_path / form))
+        read_back = list_entries(files).select("list_index", *LIST_MEMBERS)
+        assert_same_rows(read_back, rows_of(entries.select(read_back.columns)))
+        planned.append(sorted(wanted_entries(files, max_items=6).select("list_id", "list_index", "source_file").collect()))
+    assert planned[0] == planned[1] == [(7, n + 1, f"（2025）测{n}号.html") for n in range(6)]
+    checked = lists.check_lists(spark, f"{tmp_path}/lists", f"{tmp_path}/check").rows
+    assert checked.collect() == [(7, "ok", 50, 50, 0)]
 
 
 def test_broken_list_files_are_set_aside_and_the_rest_planned(spark, tmp_path, caplog):
@@ -172,21 +180,48 @@ def test_a_folder_of_pages_becomes_csv_and_json(spark, tmp_path):
     for _ in range(2):
         result = parse.parse_pages(spark, str(folder), f"{tmp_path}/csv", f"{tmp_path}/json", term="甲签")
 
-    assert result.figures == {"n_pages": 5, "n_errors": 2}
+    assert result.figures == {"n_pages": 5, "n_errors": 0}
     assert all(part.read_bytes().startswith(b"\xef\xbb\xbf") for part in parts(tmp_path / "csv"))
     hidden, *rows = csv_rows(tmp_path / "csv")
-    assert hidden["source_file"] == "_hidden.html" and hidden["parse_error"]
+    assert hidden == rows[0] | {"source_file": "_hidden.html"}
     assert list(rows[0]) == list(headers(PREVIEW_COLUMNS, "甲签").values())
     assert [row["source_file"] for row in rows] == ["b.html", "empty.html", "hostile.html", "另存 (1) #2 100%+[x].html"]
     expected = "（2025）测01民初7号,借款纠纷,1000,250,0.25,部分胜诉,青海省海南州法院,海南,,无法判断,是,无法判断,否"
     assert ",".join(list(rows[0].values())[:13]) == expected
     assert (rows[1]["是否胜诉"], rows[1]["parse_error"]) == ("无法判断", "")
-    assert rows[2]["是否胜诉"] == "" and rows[2]["parse_error"]
+    assert (rows[2]["是否胜诉"], rows[2]["parse_error"]) == ("无法判断", "")
     lines = [line for part in parts(tmp_path / "json") for line in part.read_text("utf-8").splitlines()]
     assert "案号" in lines[0]
     assert_same_rows([json.loads(line) for line in lines], [hidden, *rows])
 
 
+def test_an_unreadable_page_gives_an_error_row_and_options_pick_files_and_containers(spark, tmp_path):
+    contents = {"a.htm": None, "sub/b.htm": "诉请1元<main>诉请2元</main>".encode(), "c.html": b""}
+    pages = write_rows(tmp_path, "raw_pages", [{"source_file": name, "content": data} for name, data in contents.items()])
+    outputs = f"{tmp_path}/csv", f"{tmp_path}/json"
+    result = parse.parse_pages(spark, pages, *outputs, pattern="**/*.htm", containers=["main"])
+    assert result.figures == {"n_pages": 2, "n_errors": 1}
+    rows = [(row["诉请标的额"], row["是否胜诉"], bool(row["parse_error"])) for row in csv_rows(tmp_path / "csv")]
+    assert rows == [("", "", True), ("2", "无法判断", False)]
+
+
+def test_a_collection_is_the_same_from_a_folder_and_from_a_table(spark, tmp_path):
+    longer = PAGE.replace("（2025）", "(2025)").replace("</p></div>", "裁判日期：2025-03-04</p></div>")
+    contents = {"a.html": PAGE, "old/_b.HTM": longer, "empty.html": "", "c.txt": PAGE}
+    (tmp_path / "saved/old").mkdir(parents=True)
+    for name, text in contents.items():
+        (tmp_path / "saved" / name).write_text(text, "utf-8")
+    rows = [{"source_file": name, "content": text.encode(), "landed_at": NOON} for name, text in contents.items()]
+    table = write_rows(tmp_path, "raw_pages", [*rows, {"source_file": "lost.html"}])
+
+    for pages, unreadable in ((f"{tmp_path}/saved", {}), (table, {"lost.html": "unreadable"})):
+        (case,) = parse.collect_decisions(spark, pages, f"{tmp_path}/out").rows.collect()
+        assert (case.case_no, case.source_file, case.n_files) == ("（2025）测01民初7号", "old/_b.HTM", 2)
+        assert str(case.judge_date) == "2025-03-04"
+        left_out = spark.read.parquet(f"{tmp_path}/out/left_out").select("source_file", "reason")
+        assert dict(left_out.collect()) == {"a.html": "further_copy", "empty.html": "no_case_number"} | unreadable
+
+
 def test_appended_runs_feed_the_jobs_that_maintain_the_case_table(spark, tmp_path):
     parses, exports = f"{tmp_path}/preview_rows.parquet", f"{tmp_path}/case_rows.parquet"
     for hour, page in enumerate([PAGE, PAGE.replace("250元", "500元")]):
@@ -211,16 +246,6 @@ def test_parsing_a_folder_without_html_fails_and_writes_nothing(spark, tmp_path)
     assert not (tmp_path / "csv").exists()
 
 
-def test_a_locale_that_would_hide_chinese_file_names_is_refused(spark, tmp_path):
-    properties = spark._jvm.java.lang.System
-    before = properties.setProperty("sun.jnu.encoding", "ANSI_X3.4-1968")
-    try:
-        with pytest.raises(BadSetting, match="LC_ALL"):
-            parse.parse_pages(spark, str(tmp_path), f"{tmp_path}/csv", f"{tmp_path}/json")
-    finally:
-        properties.setProperty("sun.jnu.encoding", before)
-
-
 def test_loose_csv_files_with_their_own_headers_are_exported(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_bytes('案由,案号,raw_标的片段\r\n" 甲\r\n乙 ",nan,证据\r\n'.encode("utf-8-sig"))
@@ -252,7 +277,14 @@ def test_reports_are_written_in_order_and_empty_ones_with_a_header(spark, tmp_pa
     ]
     for name in ("win_rate_by_cause", "support_rate_histogram"):
         assert written[name] == []
-        assert "n_cases" in parts(tmp_path / "out" / name)[0].read_text("utf-8")
+        assert len(parts(tmp_path / "out" / name)) == 1
+    headed = {name: parts(tmp_path / "out" / name)[0].read_text("utf-8-sig").splitlines()[0] for name in REPORTS}
+    assert headed["cause_top10"] == "案由,件数,rank_no" and headed["win_rate_by_cause"] == "案由,条数,胜诉率均值"
+    assert headed["support_rate_summary"] == "指标,值" and headed["support_rate_histogram"].endswith("件数")
+
+    overview = analysis.analyze_cases(spark, f"{tmp_path}/cases.csv", f"{tmp_path}/out", number_bars=True).rows
+    bars = overview.where("report = 'province_counts'").orderBy("bar_no")
+    assert [row.label for row in bars.collect()] == ["(空)", "丙", "乙", "甲"]
 
 
 @pytest.mark.parametrize(
@@ -315,6 +347,47 @@ def test_stages_resume_where_they_stopped(spark, tiny_dir, tmp_path, monkeypatch
     assert_same_rows(stopped, rows_of(straight))
 
 
+def test_a_dropped_setting_or_a_changed_input_redoes_the_stage(spark, tmp_path):
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved/b.html").write_text(PAGE, "utf-8")
+    provinces = write_rows(tmp_path, "provinces", [{"priority": 1, "province": "青海"}])
+
+    def run(**options):
+        result = workflow.run_stages(spark, f"{tmp_path}/work", pages=f"{tmp_path}/saved", stop="parse", **options)
+        return result.figures["parse"] != "reused", sorted(result.rows.select("province", "claim_amount").collect())
+
+    assert run(provinces=provinces) == (True, [("青海", "1000")])
+    assert run(provinces=provinces) == (False, [("青海", "1000")])
+    assert run() == (True, [("海南", "1000")])
+    (tmp_path / "saved/b.html").write_text(PAGE.replace("1,000", "2,000"), "utf-8")
+    assert run() == (True, [("海南", "2000")])
+    (tmp_path / "saved/_a.html").touch()
+    assert run() == (True, [("", ""), ("海南", "2000")])
+
+
+def test_stages_get_the_item_limit_and_the_switches(spark, tmp_path):
+    rows = [scraped(crawl_id, 1, pos, serial) for crawl_id in (10, 9) for pos, serial in enumerate((2, 1, 3))]
+    tries = [
+        {"response_id": n, "list_id": 0, "url": f"https://decisions.example/{n}", "tried_at": NOON, "html": PAGE}
+        for n in (1, 2, 3)
+    ]
+    stale = [{"source_file": "（2025）测1号.html", "content": b"x" * 600, "landed_at": NOON}]
+    inputs = {
+        "listing_rows": write_rows(tmp_path, "listing_rows", rows),
+        "responses": write_rows(tmp_path, "fetch_responses", tries),
+        "pages": write_rows(tmp_path, "raw_pages", stale),
+    }
+    options = {"per_crawl": True, "keep_snippet": True, "stop": "export"}
+    workflow.run_stages(spark, f"{tmp_path}/work", max_items=2, skip_existing=False, **inputs, **options)
+
+    cases = csv_rows(tmp_path / "work/cases")
+    assert [(row["crawl_id"], row["source_file"]) for row in cases] == [
+        (crawl_id, f"（2025）测{serial}号.html") for crawl_id in ("9", "10") for serial in (1, 2)
+    ]
+    assert all(row["raw_标的片段"].startswith("诉讼请求") for row in cases)
+    assert set(workflow.run_stages(spark, f"{tmp_path}/work", **options).figures.values()) == {"reused"}
+
+
 @pytest.mark.parametrize("start, needed", [("parse", "fetch"), ("export", "parse"), ("analysis", "export")])
 def test_a_stage_without_input_names_the_one_to_run_first(spark, tmp_path, start, needed):
     with pytest.raises(MissingInput, match=f"run the {needed} stage first"):
