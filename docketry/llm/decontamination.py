@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates, in which such tokens are typed slots, and joined on hashed windows of the
 templates. The windows that line an item up with one place in a document must then fill its slots consistently: what is
-one person or quantity in the item is one in the document. Only built-in Spark functions are used.
+one person or quantity in the item is one in the document. A Bloom filter of the items' windows stops nearly all of
+the documents' windows before the join, so texts are not shuffled. Only built-in Spark functions are used.
 """
 
 from functools import reduce
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm.rows import drop_rows, row_key, text_of, with_results
 from docketry.llm.tables import workspace
+from docketry.operators.bloom import probably_in
 from docketry.operators.groups import lookup
 from docketry.sources.storage import materialize
 
@@ -47,9 +49,6 @@ MIN_ITEM_TOKENS = 5
 
 _WINDOWS_PER_STRETCH = 128
 
-# The filter that is sent to every task has at most this many 64-bit words, whatever the benchmark's size.
-_MAX_FILTER_WORDS = 1 << 22
-
 
 def _template_code(token: Column, word: Column) -> Column:
     capitalised = (token != word) & (token != F.upper(token)) & ~word.isin(COMMON_OPENERS)
@@ -112,20 +111,10 @@ def _document_windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     return windows.withColumn("hash", F.when(telling, F.xxhash64(template)).otherwise(F.xxhash64(words)))
 
 
-def _likely_in(windows: DataFrame, index: DataFrame, n_hashes: int) -> DataFrame:
-    """The windows that pass a Bloom filter of the index's hashes. The others are dropped where they are made."""
-    n_words = min(1 << n_hashes.bit_length(), _MAX_FILTER_WORDS)
-    word = F.col("hash").bitwiseAND(n_words - 1).alias("filter_word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (32, 40, 48, 56)))
-    bloom = index.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
-    probed = windows.select("*", word).join(F.broadcast(bloom), "filter_word")
-    return probed.where(F.bitwise_not("filter_bits").bitwiseAND(bits) == 0)
-
-
 def _alignments(hits: DataFrame) -> DataFrame:
     """For each place of an item in a document, the item's tokens that are ``covered`` and how its slots are filled."""
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    tokens = hits.select("key", "item", "item_tokens", "item_start", offset, F.posexplode(F.arrays_zip("slots", "words")))
+    tokens = hits.select("*", offset, F.posexplode(F.arrays_zip("slots", "words")))
     aligned = tokens.groupBy("key", "item", "item_tokens", "offset").agg(
         F.sort_array(F.collect_set(F.col("item_start") + F.col("pos"))).alias("covered"),
         F.collect_set(F.when(F.col("col.slots").isNotNull(), F.col("col"))).alias("fillings"),
@@ -166,7 +155,7 @@ def find_leaks(
         index = scratch.table(_item_windows(items, item_id_col, item_text_col, window))
         n_hashes, widths = index.agg(F.count("*"), F.collect_set("width")).first()
         windows = _document_windows(_templates(docs, row_key(id_col, text_col), text_of(text_col)), widths or [window])
-        candidates = _likely_in(windows, index, n_hashes).select(
+        candidates = probably_in(windows, index, F.col("hash"), n_hashes).select(
             "key",
             "hash",
             "width",

@@ -1,7 +1,8 @@
 """A forgiving HTML tree builder, with the end tags and table parts that the HTML standard lets a page leave out."""
 
 import re
-from html import unescape
+
+from docketry.operators.markup import decode_entities
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -47,7 +48,6 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
-_LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 
 
 class Element:
@@ -59,13 +59,6 @@ class Element:
         self.tag, self.attributes, self.children = tag, attributes or {}, []
 
 
-def _decoded(text: str) -> str:
-    if "&" not in text:
-        return text
-    # Python refuses to convert thousands of digits; eight are already beyond Unicode.
-    return unescape(_LONG_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))
-
-
 class _Builder:
     def __init__(self):
         self.open = [Element("body")]
@@ -149,7 +142,7 @@ def parse(html: str) -> tuple[Element, list[str]]:
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
-            builder.add(_decoded(html[position : markup.start()]))
+            builder.add(decode_entities(html[position : markup.start()]))
         position = markup.end()
         closing, tag, inside = markup.groups()
         if not tag or (tag := tag.lower()) in ("html", "head", "body"):
@@ -162,8 +155,9 @@ def parse(html: str) -> tuple[Element, list[str]]:
         builder.start(element, inside.endswith("/"))
         if tag in _RAW_TEXT and builder.open[-1] is element:
             start, position = position, _RAW_TEXT[tag].search(html, position).start()
-            element.children.append(_decoded(html[start:position]) if tag == "textarea" else html[start:position])
+            raw = html[start:position]
+            element.children.append(decode_entities(raw) if tag == "textarea" else raw)
             if tag == "style" and element.attributes.get("media", "all") in ("all", "screen"):
                 sheets += element.children
-    builder.add(_decoded(html[position:]))
+    builder.add(decode_entities(html[position:]))
     return builder.open[0], sheets
