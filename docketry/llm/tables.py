@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.sources.storage import Scratch
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark frees a pass's shuffle files as soon as it is written, and hands texts to Python in small batches.
+_PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -19,14 +23,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch tables that last for the block. Meanwhile Spark frees a pass's shuffle files as soon as it is written."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Scratch tables that last for the block, and settings that keep the passes run in it small on disk and in memory."""
+    before = {name: spark.conf.get(name) for name in _PASS_SETTINGS}
     try:
+        for name, value in _PASS_SETTINGS.items():
+            spark.conf.set(name, value)
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
