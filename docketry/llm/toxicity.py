@@ -2,7 +2,7 @@
 
 Most of a toxic text is ordinary language. Two models with counts of their own would differ by chance on every rare
 word, and that noise would drown the few words that matter. Both therefore back off to the same pooled counts: an
-expression keeps its class's own count only where the classes differ significantly, and rare ones leave their weight to
+expression keeps its class's own count only as far as the classes evidently differ, and rare ones leave their weight to
 the shared lower order. A text's margin is the difference of its two log-likelihoods per token.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.errors import BadSetting
-from docketry.llm.logistic import fit_logistic
+from docketry.llm.logistic import fit_logistic, sigmoid
 from docketry.llm.rows import text_of, with_fields
 from docketry.llm.tables import workspace
 from docketry.llm.words import ALPHANUMERIC, hash_words, in_slices, mix, split_words, sum_groups
@@ -105,17 +105,17 @@ def _listed(expressions: DataFrame, min_count: int) -> pd.DataFrame:
     return common.toArrow().sort_by([(name, "ascending") for name in common.columns[:2]]).to_pandas()
 
 
-def _distinctive(table: pd.DataFrame, n_docs: np.ndarray) -> np.ndarray:
-    """Which expressions differ between the classes by a likelihood-ratio test, allowing for the number tested.
+def _distinctiveness(table: pd.DataFrame, n_docs: np.ndarray) -> np.ndarray:
+    """The probability that each expression differs between the classes, where only a few are expected to.
 
     The evidence is the lesser of an expression's documents and its ``settings``, the different trigrams that it is
-    seen in, so that neither one repetitive text nor many near copies of a text make it significant.
+    seen in, so that neither one repetitive text nor many near copies of a text make it stand out.
     """
     evidence = np.minimum(_both(table, "settings"), _both(table, "docs"))
     expected = evidence.sum(axis=1, keepdims=True) * n_docs / n_docs.sum()
     log_ratio = (evidence * np.log(np.maximum(evidence, 1e-9) / expected)).sum(axis=1)
     rates = evidence / n_docs
-    return (log_ratio > np.log(len(table) + 1)) & (rates.max(axis=1) >= _LEAST_CONTRAST * rates.min(axis=1))
+    return sigmoid(log_ratio - np.log(len(table) + 1)) * (rates.max(axis=1) >= _LEAST_CONTRAST * rates.min(axis=1))
 
 
 def _estimate(words: pd.DataFrame, bigrams: pd.DataFrame, totals: pd.DataFrame, n_docs: np.ndarray) -> ClassModels:
@@ -124,7 +124,7 @@ def _estimate(words: pd.DataFrame, bigrams: pd.DataFrame, totals: pd.DataFrame,
     def class_counts(table: pd.DataFrame, total: np.ndarray, tilt: np.ndarray | float) -> np.ndarray:
         own = _both(table, "count")
         scaled, shared = own * total.sum() / total, own.sum(axis=1, keepdims=True) * tilt
-        return np.where(_distinctive(table, n_docs)[:, None], scaled, shared)
+        return shared + _distinctiveness(table, n_docs)[:, None] * (scaled - shared)
 
     # Rare and unknown words are one last entry. What the discount takes goes to the pooled distribution.
     word_totals, pooled = _both(totals, "words"), _both(words, "count").sum(axis=1)
