@@ -40,12 +40,13 @@ def _sample(docs: DataFrame, max_examples: int, text_col: str, lang_col: str) ->
 
     Rows are drawn by the hash of their text, so the sample does not depend on how the table is partitioned.
     """
-    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text")).dropna()
+    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
+    labelled = labelled.dropna(subset="lang")
     sizes = labelled.groupBy("lang").count()
     quota = max_examples / max(sizes.count(), 1)
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    # Only the largest languages need thinning out before the join, and those are no more than the examples.
+    # Only the largest languages need thinning out, and no more of them than there are examples are broadcast.
     largest = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(max_examples))
     drawn = labelled.join(largest, "lang", "left").withColumn("place", draw * F.coalesce("count", F.lit(1)))
     excerpt = F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
