@@ -26,7 +26,7 @@ def generalised_cases(cases: DataFrame, k: int = 5) -> DataFrame:
     Cases whose traits fewer share lose their province, and then their cause, and are grouped again among themselves.
     The level is null for those that must still be withheld.
     """
-    band = F.element_at(F.lit(list(CLAIM_SEGMENTS)), claim_segment_no(to_money(F.col("claim_amount"))))
+    band = F.get(F.lit(list(CLAIM_SEGMENTS)), claim_segment_no(to_money(F.col("claim_amount"))) - 1)
     rows = materialize(
         current_cases(cases, ["cause", "province", "claim_amount", *_FINDINGS]).select(
             *(category(F.col(name)).alias(name) for name in ("cause", "province")),

@@ -48,7 +48,7 @@ class DayLog:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. Adding them again, as a replayed batch does, changes nothing that ``read`` returns."""
-        dated = rows.withColumn("day", F.to_date(self.time)).hint("rebalance", "day")
+        dated = rows.repartitionByRange(self.time, F.hash(*rows.columns)).withColumn("day", F.to_date(self.time))
         dated.write.mode("append").partitionBy("day").parquet(self.path)
 
     def read(self, days: Iterable[date]) -> DataFrame:

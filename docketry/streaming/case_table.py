@@ -46,7 +46,7 @@ def _contribution_changes(case_rows: DataFrame) -> DataFrame:
 
     The stream's state holds each file's last contribution, so a batch looks up only its own files.
     """
-    contribution = "province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE"
+    contribution = StructType.fromDDL("province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE")
     score = win_score(F.col("outcome"))
     exports = case_rows.select(
         "source_file",
@@ -64,7 +64,8 @@ def _contribution_changes(case_rows: DataFrame) -> DataFrame:
         if known is None or newest[0] > known[0]:
             state.update(newest)
             signed = [(1, newest), (-1, known)] if known else [(1, newest)]
-            yield pd.DataFrame([(place, sign, sign * n, sign * total) for sign, (_, place, n, total) in signed])
+            rows = [(province, sign, sign * n, sign * total) for sign, (_, province, n, total) in signed]
+            yield pd.DataFrame(rows, columns=contribution.names)
 
     by_file = exports.mapInPandas(newest_in_task, exports.schema).groupBy("source_file")
     remembered = exports.drop("source_file").schema

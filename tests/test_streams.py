@@ -133,8 +133,8 @@ def test_a_batch_leaves_the_failures_of_other_days_unread(spark, tmp_path):
         return fetch_monitor.detect_failure_bursts(responses, f"{tmp_path}/out").finish().count()
 
     assert deliver(9) == 1
-    (logged,) = (tmp_path / "out/failures").rglob("part-*")
-    logged.write_text("spoiled for this test, so that reading it would fail")
+    for logged in (tmp_path / "out/failures/day=2026-07-09").iterdir():
+        logged.write_text("spoiled for this test, so that reading it would fail")
     assert deliver(5) == 2
 
 
