@@ -44,8 +44,8 @@ KINDS = [*BASE_PATTERNS, *FURTHER_PATTERNS]
 # Common given and family names in English, German, French and Spanish.
 GIVEN_NAMES = """
     alice ana andrea andrew anna anne barbara carlos carmen charles claire daniel david elizabeth emily emma hans helen
-    james jane javier jean jennifer john josé joseph juan julia karen klaus laura linda lisa lucía luis maria maría marie
-    mark mary michael miguel paul peter petra pierre richard robert sarah sophie stefan susan thomas ursula william
+    james jane javier jean jennifer john josé joseph juan julia karen klaus laura linda lisa lucía luis maria maría
+    marie mark mary michael miguel paul peter petra pierre richard robert sarah sophie stefan susan thomas william
 """.split()
 FAMILY_NAMES = """
     anderson becker bernard brown clark davis dubois durand fernández fischer garcia garcía gonzález hoffmann jackson

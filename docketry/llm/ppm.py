@@ -106,4 +106,5 @@ def train_unigrams(docs: DataFrame, text_col: str = "text") -> tuple[EventModel,
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total = n_tokens + n_distinct + 1
     seen = counts.withColumn("log_p", F.log10((F.col("count") + 1) / total))
-    return EventModel(_words_and_end, seen, lambda keys: keys.withColumn("log_p", F.lit(math.log10(1 / total)))), n_tokens
+    unseen = F.lit(math.log10(1 / total))
+    return EventModel(_words_and_end, seen, lambda keys: keys.withColumn("log_p", unseen)), n_tokens

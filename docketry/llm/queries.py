@@ -117,3 +117,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base_digest = F.sha2(listed(F.filter("pii", lambda span: span.base)), 256).alias("base_sha256")
     found = find_personal_data(load(spark, data_dir, "documents"))
     return found.select("doc_id", *map(count, BASE_PATTERNS), base_digest, listed(F.col("pii")).alias("spans"))
+
+
+QUERIES = (
+    exact_duplicates,
+    near_duplicates,
+    toxicity_scores,
+    token_round_trip,
+    benchmark_leaks,
+    text_likelihoods,
+    page_texts,
+    document_languages,
+    repeated_passages,
+    personal_data,
+)

@@ -14,11 +14,9 @@ WINDOW copies AS (PARTITION BY text_sha256)
 
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+starts AS (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM texts),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([lower(coalesce(array_to_string(words[i : i + 4], ' '), '')) FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
-    FROM texts
+    SELECT DISTINCT doc_id, lower(coalesce(array_to_string(words[start : start + 4], ' '), '')) AS shingle FROM starts
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
@@ -49,7 +47,9 @@ starts AS (
     SELECT *, place + 19 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
     FROM windows
 ),
-judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM starts)
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM starts
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id

@@ -61,9 +61,9 @@ def drop_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
 
 
 def pick_rows(docs: DataFrame, key: Column, verdicts: DataFrame, text_col: str) -> DataFrame:
-    """The rows that a written table with a ``row_key`` for every row marks as ``kept``. Few but the others are shuffled.
+    """The rows that a written table with a ``row_key`` for every row marks as ``kept``.
 
-    Of several rows with a kept key, the first by the values of the other columns stays.
+    Few but the others are shuffled. Of several rows with a kept key, the first by its other columns' values stays.
     """
     doubtful, clear = concerned(docs.select(key, F.struct("*").alias("row")), verdicts.where("NOT kept"))
     distinct = doubtful.groupBy("row_key").agg(F.min_by("row", F.to_json(F.col("row").dropFields(text_col))))

@@ -23,7 +23,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch tables that last for the block, and settings that keep the passes run in it small on disk and in memory."""
+    """Scratch tables that last for the block, and settings that keep its passes small on disk and in memory."""
     before = {name: spark.conf.get(name) for name in _PASS_SETTINGS}
     try:
         for name, value in _PASS_SETTINGS.items():

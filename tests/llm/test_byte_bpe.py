@@ -47,11 +47,13 @@ def test_query_equals_tiktoken(spark, sample_dir, encode_whole):
             "decoded_sha256": hashlib.sha256(row["text"].encode()).hexdigest(),
         }
 
-    assert_same_rows(queries.token_round_trip(spark, sample_dir), list(map(expected, read_rows(sample_dir, "documents"))))
+    docs = read_rows(sample_dir, "documents")
+    assert_same_rows(queries.token_round_trip(spark, sample_dir), list(map(expected, docs)))
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    texts = [None, "", "", "<|endoftext|>", " " * 1_200_000 + "x", "long text " * 200_000, "中文，" * 50_000, "-" * 1_200_000]
+    texts = [None, "", "", "<|endoftext|>", " " * 1_200_000 + "x", "-" * 1_200_000]
+    texts += ["long text " * 200_000, "中文，" * 50_000]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     for result in (byte_bpe.decode(byte_bpe.encode(docs)), byte_bpe.round_trip(docs)):
         assert result.where("decoded = binary(coalesce(text, '')) AND (n_tokens = 0) = (decoded = '')").count() == 8

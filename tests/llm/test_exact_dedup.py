@@ -48,7 +48,7 @@ def test_keeping_rows_shuffles_their_texts_once(spark, tmp_path):
 
 
 def test_odd_rows(spark, tmp_path):
-    long_text = "word \n" * 500_000
+    long_text = "word \n" * 500_000 + " " * 1_000_000
     rows = [(1, None), (2, ""), (3, " "), (4, "x"), (4, "x"), (4, "y"), (None, "x"), (None, "z"), (5, long_text)]
     docs, index = with_clashing_columns(documents(spark, rows)), DigestIndex(spark, str(tmp_path))
     judged = index.add(docs, "odd")

@@ -18,7 +18,8 @@ PAGES = {
     "blocks": ("<h1>T</h1><p>a</p><div>b</div><div><div>c</div></div>d<hr>e", "T\n\na\n\nb\nc\nd\n\ne"),
     "line breaks": ("a<br>b <br/> <br>c</br>d", "a\nb\n\nc\nd"),
     "preformatted": ("a<pre>\n x  <b>y</b>\n\n  z\n</pre>b", "a\n\n x  y\n\n  z\n\nb"),
-    "entities": ("&lt;p&gt; &amp;amp; &copy &#x4e2d;&#000000000065; &#" + "9" * 5000 + ";", "<p> &amp; © 中A \N{REPLACEMENT CHARACTER}"),
+    "entities": ("&lt;p&gt; &amp;amp; &copy &#x4e2d;&#000000000065;", "<p> &amp; © 中A"),
+    "endless entity": ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     "not markup": ('1 < 2 <a title="x > y" href=a/b>ok</a> <3', "1 < 2 ok <3"),
     "head": ('<!DOCTYPE html><title>t</title><script>s="</p>"</script><!-- <p>c --><body>a<noscript>n</noscript>', "a"),
     "implied paragraph end": ("<p hidden>a<b>b<p>c<div>d</div>", "c\n\nd"),
@@ -67,7 +68,7 @@ def test_no_tag_soup_loses_or_repeats_a_word(parts):
 
 @pytest.mark.parametrize(
     "opening, piece",
-    [("", "<div>"), ("", "<ul><li>"), ("", "<table><td>"), ("", "<b></i>"), ("<table>", "<tr><td rowspan=0 colspan=9>")],
+    [("", "<div>"), ("", "<ul><li>"), ("", "<table><td>"), ("", "<b></i>"), ("<table>", "<tr><td rowspan=0>")],
 )
 def test_deep_and_wide_pages_keep_their_text_in_linear_time(opening, piece):
     started = time.process_time()

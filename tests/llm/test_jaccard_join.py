@@ -33,7 +33,8 @@ def edited(draw: random.Random, text: str, n_edits: int) -> str:
 
 
 def test_query_equals_sql(spark, sample_dir):
-    assert_same_rows(queries.near_duplicates(spark, sample_dir), sql_on_documents(queries_sql.NEAR_DUPLICATES, sample_dir))
+    result = queries.near_duplicates(spark, sample_dir)
+    assert_same_rows(result, sql_on_documents(queries_sql.NEAR_DUPLICATES, sample_dir))
 
 
 def test_no_link_is_lost_when_a_large_group_spans_many_tiles(spark):

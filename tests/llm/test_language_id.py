@@ -43,7 +43,8 @@ def test_gradients_equal_finite_differences():
 def test_padding_changes_no_label():
     weights, codes = byte_gru.initial_weights(4, 3, np.random.default_rng(0)), np.arange(97, 107)[:, None]
     padded = np.vstack([codes, np.full((5, 1), byte_gru.PAD)])
-    assert byte_gru.label_positions(weights, padded)[:10] == pytest.approx(byte_gru.label_positions(weights, codes), abs=1e-6)
+    expected = byte_gru.label_positions(weights, codes)
+    assert byte_gru.label_positions(weights, padded)[:10] == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_mixed_text_is_shared_out_over_its_whole_length(spark, model):

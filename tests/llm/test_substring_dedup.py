@@ -55,8 +55,9 @@ def test_repeats_across_many_blocks(spark, texts, width):
 def test_doubling_goes_on_until_no_candidate_survives(spark, texts):
     expected = dict.fromkeys(range(len(texts)), 0)
     for width in (5, 10, 20, 40, 80, 160):
-        counts = Counter(window for text in texts for window in windows(words_of(text), width))
-        repeats = (n for n, text in enumerate(texts) if any(counts[each] > 1 for each in windows(words_of(text), width)))
+        held = [windows(words_of(text), width) for text in texts]
+        counts = Counter(window for own in held for window in own)
+        repeats = (n for n, own in enumerate(held) if any(counts[window] > 1 for window in own))
         expected |= dict.fromkeys(repeats, width)
     lengths = substring_dedup.repeat_lengths(documents(spark, enumerate(texts)), block_bytes=9000)
     assert dict(lengths.collect()) == expected and max(expected.values()) == 80
