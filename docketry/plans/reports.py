@@ -201,7 +201,7 @@ def single_report(cases: DataFrame, name: str) -> DataFrame:
 
 
 def overview_rows(name: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A report's rows in the shape that all share: ``(report, label, n_cases, figure)``, and ``bar_no`` if it has one."""
+    """A report's rows in the shape that all share: ``(report, label, n_cases, figure)``, and any ``bar_no``."""
     report = REPORTS[name]
     return rows.select(
         *by,

@@ -99,7 +99,8 @@ def test_a_long_list_continues_in_further_arrays(spark, tmp_path, as_if_large):
         files = read_lists(spark, str(tmp_path / form))
         read_back = list_entries(files).select("list_index", *LIST_MEMBERS)
         assert_same_rows(read_back, rows_of(entries.select(read_back.columns)))
-        planned.append(sorted(wanted_entries(files, max_items=6).select("list_id", "list_index", "source_file").collect()))
+        wanted = wanted_entries(files, max_items=6)
+        planned.append(sorted(wanted.select("list_id", "list_index", "source_file").collect()))
     assert planned[0] == planned[1] == [(7, n + 1, f"（2025）测{n}号.html") for n in range(6)]
     checked = lists.check_lists(spark, f"{tmp_path}/lists", f"{tmp_path}/check").rows
     assert checked.collect() == [(7, "ok", 50, 50, 0)]
@@ -197,8 +198,8 @@ def test_a_folder_of_pages_becomes_csv_and_json(spark, tmp_path):
 
 def test_an_unreadable_page_gives_an_error_row_and_options_pick_files_and_containers(spark, tmp_path):
     contents = {"a.htm": None, "sub/b.htm": "诉请1元<main>诉请2元</main>".encode(), "c.html": b""}
-    pages = write_rows(tmp_path, "raw_pages", [{"source_file": name, "content": data} for name, data in contents.items()])
-    outputs = f"{tmp_path}/csv", f"{tmp_path}/json"
+    files = [{"source_file": name, "content": data} for name, data in contents.items()]
+    pages, outputs = write_rows(tmp_path, "raw_pages", files), (f"{tmp_path}/csv", f"{tmp_path}/json")
     result = parse.parse_pages(spark, pages, *outputs, pattern="**/*.htm", containers=["main"])
     assert result.figures == {"n_pages": 2, "n_errors": 1}
     rows = [(row["诉请标的额"], row["是否胜诉"], bool(row["parse_error"])) for row in csv_rows(tmp_path / "csv")]

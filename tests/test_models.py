@@ -199,7 +199,8 @@ def test_similar_decisions_have_the_recall_of_comparing_all(spark, sample_dir):
     originals = {row["body"]: row["doc_id"] for row in read_rows(sample_dir, "decision_texts")[::-1] if row["body"]}
     phrases = {doc_id: set(re.findall("(?=([一-鿿]{2}))", body)) for body, doc_id in originals.items()}
     counts = Counter(phrase for own in phrases.values() for phrase in own)
-    vectors = {n: {phrase: math.log((len(phrases) + 1) / counts[phrase]) for phrase in own} for n, own in phrases.items()}
+    rarity = {phrase: math.log((len(phrases) + 1) / count) for phrase, count in counts.items()}
+    vectors = {doc_id: {phrase: rarity[phrase] for phrase in own} for doc_id, own in phrases.items()}
 
     found, recalled = grouped(rows_of(models.similar_decisions(spark, sample_dir)), "doc_id"), []
     for doc_id in (doc_id for body, doc_id in originals.items() if "岚契电子签" in body):

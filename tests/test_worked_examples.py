@@ -212,7 +212,10 @@ def test_review_agreement(run):
     outcomes = [(1, WON), (1, WON), (1, LOST), (2, WON), (2, WON), (2, LOST), (3, OPEN), (3, None)]
     sums = [0.0, -0.0, float("nan"), 5.0, float("inf"), None, None, None]
     labels = reviews(*((doc_id, at(0), outcome, amount) for (doc_id, outcome), amount in zip(outcomes, sums)))
-    assert run("review_agreement", review_labels=labels) == {("outcome", 2, 6, 0, -0.25), ("claim_amount", 1, 2, 1, None)}
+    assert run("review_agreement", review_labels=labels) == {
+        ("outcome", 2, 6, 0, -0.25),
+        ("claim_amount", 1, 2, 1, None),
+    }
 
 
 def test_rule_bias_estimate(run):
