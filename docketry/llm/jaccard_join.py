@@ -203,16 +203,15 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
-    kept_rows: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of ``shingle_words`` consecutive words have at least the threshold's similarity.
 
     Words are separated by ASCII white space and lower-cased. Every link is verified on the whole texts. A link right
     at the threshold is found with the chance ``recall``, and a closer one with far more.
 
-    Returns one row per input row: the id, ``class_id`` (the smallest id among the documents connected to it),
-    ``class_size``, ``n_links`` (the other rows linked to it directly, copies included) and ``kept``, true for the one
-    row that stays of each class. With ``kept_rows``, it returns those input rows instead, with all their columns.
+    Returns a written table with one row per input row: the id, ``class_id`` (the smallest id among the documents
+    connected to it), ``class_size``, ``n_links`` (the other rows linked to it directly, copies included), ``kept``
+    (true for the one row that stays of each class) and the ``row_key`` that ``drop_near_duplicates`` needs.
 
     A text shorter than a shingle is linked only to texts of the same words; null counts as empty. Null ids rank last,
     the text's hash breaks ties of ids, and of repeated rows exactly one is kept. An empty table gives no rows. Other
@@ -220,6 +219,11 @@ def near_duplicates(
     """
     forest = plan_forest(threshold, recall, n_trees)
     judged = _join(docs, id_col, text_col, shingle_words, threshold, forest, block_shingles)
-    if kept_rows:
-        return pick_rows(docs, row_key(id_col, text_col), judged, text_col)
-    return judged.select(F.col("row_key.id").alias(id_col), "class_id", "class_size", "n_links", "kept")
+    return judged.select(F.col("row_key.id").alias(id_col), "*")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, classes: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Given the documents' ``near_duplicates``, the one row that stays of each class, with all its columns."""
+    return pick_rows(docs, row_key(id_col, text_col), classes, text_col)

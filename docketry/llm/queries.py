@@ -48,7 +48,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links among those that share 80% of their five-word shingles."""
-    return jaccard_join.near_duplicates(load(spark, data_dir, "documents"))
+    return jaccard_join.near_duplicates(load(spark, data_dir, "documents")).drop("row_key")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
