@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.llm import byte_bpe, decontamination, jaccard_join, language_id
 from docketry.llm.exact_dedup import DigestIndex
-from docketry.llm.queries import held_out, load, token_digests
+from docketry.llm.queries import load, token_digests
 from docketry.sources.storage import Scratch, materialize, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the documents' languages, and drop texts that are null, have no letter, or are not half in one of them."""
-    return language_id.keep_identified(docs, language_id.train_language_model(docs.where(~held_out(4, 2))))
+    return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each class of near duplicates."""
-    return jaccard_join.near_duplicates(docs, kept_rows=True)
+    return jaccard_join.drop_near_duplicates(docs, jaccard_join.near_duplicates(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
