@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from docketry.llm.lsh_forest import Forest, plan_forest, shared_nodes
 from docketry.llm.rows import concerned, first_row, pick_rows, row_key, text_of
 from docketry.llm.tables import workspace
-from docketry.llm.words import hash_windows, hash_words, in_slices, mix, offsets_of, split_words, sum_groups, words_left
+from docketry.llm.words import (
+    hash_windows,
+    hash_words,
+    in_slices,
+    mix,
+    offsets_of,
+    split_words,
+    sum_groups,
+    window_starts,
+)
 from docketry.operators.graph import connected_components
 from docketry.operators.groups import lookup
 from docketry.sources.storage import Scratch, materialize
@@ -40,7 +49,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.zeros(padded[-1], np.uint64)
     hashes[np.arange(len(words.starts)) + np.repeat((padded - words.offsets)[:-1], sizes)] = hash_words(words)
 
-    shingles = hash_windows(hashes, width)[words_left(padded) >= width]
+    shingles = hash_windows(hashes, width)[window_starts(padded, width)]
     offsets = offsets_of(np.diff(padded) - width + 1)
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
         shingles[start:end].sort()

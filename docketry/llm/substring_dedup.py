@@ -25,6 +25,7 @@ from docketry.errors import BadSetting
 from docketry.llm.rows import text_of
 from docketry.llm.tables import BucketedTable, shuffle_partitions, workspace
 from docketry.llm.words import (
+    Words,
     hash_windows,
     hash_words,
     in_slices,
@@ -32,7 +33,7 @@ from docketry.llm.words import (
     offsets_of,
     split_words,
     sum_groups,
-    words_left,
+    window_starts,
 )
 from docketry.sources.storage import materialize, scratch_path
 
@@ -58,6 +59,11 @@ class Level(NamedTuple):
     ordered: bool = False
 
 
+def _duplicated(values: np.ndarray, first_too: bool = False) -> np.ndarray:
+    """Which values have occurred before; with ``first_too``, also those that occur again."""
+    return pd.Series(values, copy=False).duplicated(False if first_too else "first").to_numpy(copy=True)
+
+
 class _Block:
     """The documents of one block in their order, and the hashes of their words."""
 
@@ -66,19 +72,15 @@ class _Block:
         hashes, sizes = zip(*((hash_words(words), np.diff(words.offsets)) for words in self.words()))
         self.hashes, self.offsets = np.concatenate(hashes), offsets_of(np.concatenate(sizes))
 
-    def words(self) -> Iterator:
+    def words(self) -> Iterator[Words]:
         return map(split_words, in_slices(self.rows["text"].chunks))
 
-    def fits(self, width: int) -> np.ndarray:
-        """For every word, whether a window of this width starts at it."""
-        return words_left(self.offsets) >= width
-
     def marked(self, level: Level, answers: pa.Table) -> np.ndarray:
         """For every word, whether the window that starts at it repeats, within the block or as the shards answered."""
         elsewhere = _unpack(answers.filter(pc.equal(answers["width"], level.width))["fingerprints"], level.dtype)
-        marks = self.fits(level.width)
+        marks = window_starts(self.offsets, level.width)
         windows = np.concatenate([elsewhere, hash_windows(self.hashes, level.width)[marks].astype(level.dtype)])
-        marks[marks] = pd.Index(windows).duplicated("first" if level.ordered else False)[len(elsewhere) :]
+        marks[marks] = _duplicated(windows, first_too=not level.ordered)[len(elsewhere) :]
         return marks
 
 
@@ -93,13 +95,13 @@ def _unpack(packs: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 def _ask(level: Level, previous: Level | None, n_shards: int, block: _Block, answers: pa.Table) -> pa.Table:
     """A block's distinct candidate windows by shard; for an ordered level, with the first document that has each."""
-    candidates = block.fits(level.width)
+    candidates = window_starts(block.offsets, level.width)
     if previous:
         halves = block.marked(previous, answers)
         candidates &= halves & np.roll(halves, previous.width - level.width)
     fingerprints = hash_windows(block.hashes, level.width)
     starts = np.flatnonzero(candidates)
-    starts = starts[~pd.Index(fingerprints[starts]).duplicated()]
+    starts = starts[~_duplicated(fingerprints[starts])]
 
     shards = (hash_windows(block.hashes, level.width, seed=1)[starts] % n_shards).astype(np.min_scalar_type(n_shards))
     starts, sizes = starts[np.argsort(shards, kind="stable")], np.bincount(shards)
@@ -119,12 +121,12 @@ def _answer(level: Level, requests: pa.Table) -> pa.Table:
     """For each request to a shard, the windows that another block has too; for an ordered level, has earlier."""
     requests = requests.sort_by("block")
     fingerprints = _unpack(requests["fingerprints"], level.dtype)
-    shared = pd.Index(fingerprints).duplicated(keep=False)
+    shared = _duplicated(fingerprints, first_too=True)
     if level.ordered:
         rivals = np.flatnonzero(shared)
         ids, ties = _unpack(requests["ids"], np.int64)[rivals], _unpack(requests["ties"], np.int32)[rivals]
         rivals = rivals[np.lexsort([ties, ids])]
-        shared[rivals] = pd.Index(fingerprints[rivals]).duplicated()
+        shared[rivals] = _duplicated(fingerprints[rivals])
     asked = offsets_of(pc.binary_length(requests["fingerprints"]).to_numpy() // fingerprints.itemsize)
     packs = _pack(fingerprints[shared], offsets_of(sum_groups(shared, asked)))
     width = np.full(len(requests), level.width, np.int32)

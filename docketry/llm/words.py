@@ -14,6 +14,8 @@ ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 # Text that is worked on at once. The arrays made from it stay near the processor's caches.
 SLICE_BYTES = 1 << 20
 
+_WINDOWS_AT_ONCE = 1 << 15
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -114,14 +116,22 @@ def hash_windows(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
         joined[:-distance] += right[distance:]
         return joined
 
-    windows, covered = hashes, 1
-    for digit in f"{width:b}"[1:]:
-        windows, covered = followed_by(windows, windows, covered), 2 * covered
-        if digit == "1":
-            windows, covered = followed_by(windows, hashes, covered), covered + 1
-    return mix(windows)
-
-
-def words_left(offsets: np.ndarray) -> np.ndarray:
-    """For every word, the number of words from it to the end of its text."""
-    return np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
+    def hash_run(run: np.ndarray) -> np.ndarray:
+        windows, covered = run, 1
+        for digit in f"{width:b}"[1:]:
+            windows, covered = followed_by(windows, windows, covered), 2 * covered
+            if digit == "1":
+                windows, covered = followed_by(windows, run, covered), covered + 1
+        return mix(windows)
+
+    result, step = np.empty_like(hashes), max(_WINDOWS_AT_ONCE, width)
+    for start in range(0, len(hashes), step):
+        result[start : start + step] = hash_run(hashes[start : start + step + width - 1])[:step]
+    return result
+
+
+def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:
+    """For every word, whether its text goes on long enough for a window to start at it."""
+    sizes = np.diff(offsets)
+    too_late = np.minimum(sizes, width - 1)
+    return np.tile([True, False], len(sizes)).repeat(np.column_stack([sizes - too_late, too_late]).ravel())

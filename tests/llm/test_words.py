@@ -30,6 +30,11 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(symbols, width):
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
 
 
+def test_a_window_has_the_same_hash_anywhere_in_a_long_text():
+    hashes = words.hash_windows(np.tile(np.arange(1, 8, dtype=np.uint64), 20_000), 20)
+    assert (hashes[7:-20] == hashes[:-27]).all()
+
+
 def test_slices_keep_every_text_whole_and_in_order():
     texts = ["", "a" * 3 * words.SLICE_BYTES, "b", *["c" * 300_000] * 9, ""]
     slices = list(words.in_slices([pa.array(texts), pa.array([], pa.string())]))
