@@ -1,9 +1,13 @@
 """A self-join of documents by the Jaccard similarity of their word n-grams, and the classes of near duplicates.
 
 Documents with the same shingles are collapsed first. An LSH forest proposes candidates among the distinct sets, whose
-neighbourhoods are cut into blocks of bounded size. Two blocks that may hold a candidate pair make a tile, and a
-task verifies a tile exactly. Each pair lies in one tile, which reports a count and one spanning link per set, so pairs
-never become rows. A group of n different near copies still takes n² comparisons, spread evenly over the tiles.
+neighbourhoods are cut into blocks of bounded size. Two blocks that may hold a candidate pair make a tile, and a task
+verifies a tile exactly. Each pair lies in one tile, which reports a count and one spanning link per set, so pairs never
+become rows.
+
+Jaccard distance is a metric, so all sets within half the allowed distance of one pivot are linked to each other. Such
+a clique, for instance a page in millions of variants, is verified against its pivot alone. Only a large group that is
+spread out more widely takes n² comparisons, evenly over the tiles.
 """
 
 from collections.abc import Iterator
@@ -11,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.lsh_forest import Forest, plan_forest, shared_nodes
@@ -35,7 +39,11 @@ from docketry.sources.storage import Scratch, materialize
 BLOCK_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 512
 
+# If this share of a node's members search it, the others are compared with so many that they may as well join them.
+_BINDING_SHARE = 0.25
+
 _SHINGLES_PER_PRODUCT = 1024
+_DIGEST = ["digest_high", "digest_low"]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,44 +76,81 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, forest: F
             digests = (sum_groups(hashes.view(np.int64), offsets) for hashes in (shingles, mix(shingles)))
             paths = forest.paths(shingles, offsets)
             lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * forest.n_trees, paths.ravel())
-            names = ["digest_high", "digest_low", "size", "paths"]
-            yield pa.StructArray.from_arrays([*digests, np.diff(offsets), lists], names)
+            yield pa.StructArray.from_arrays([*digests, np.diff(offsets), lists], [*_DIGEST, "size", "paths"])
 
     sketched = docs.select(row_key(id_col, text_col), sketch(text_of(text_col)).alias("sketch"))
     return sketched.select("row_key", F.monotonically_increasing_id().alias("row_no"), "sketch.*")
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One row per set with its number of ``copies``, numbered and represented by its first row."""
+    first = F.min(F.struct(F.isnull("row_key.id"), "row_key", F.col("row_no").alias("set_id"), "size", "paths"))
+    grouped = sketches.groupBy(*_DIGEST).agg(first.alias("first"), F.count("*").alias("copies"))
+    return grouped.select(*_DIGEST, "copies", *(f"first.{name}" for name in ("row_key", "set_id", "size", "paths")))
+
+
+def _neighbourhoods(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """For each set with a candidate, its ``neighbourhood``, and those of its ``nodes`` that any set searches.
 
-    Near copies agree on the largest node that they reach by two searches. Sets that search nothing are kept apart from
-    those that do, since they need not be compared with each other.
+    The largest searched node spreads from searchers to members, twice, after which near copies agree on it. Sets that
+    merely lie in a node which few search, as with shared boilerplate, are kept apart: they need not meet each other.
     """
-    hubs = nodes.where("searches").groupBy("node").agg(F.max("crowd").alias("hub"))
-    return lookup(nodes, hubs, ["node"], "inner", sized_by=nodes).groupBy("set_id").agg(
-        F.xxhash64(F.max(F.struct("searches", "hub"))).alias("neighbourhood"),
-        F.collect_list(F.struct("node", "searches")).alias("nodes"),
-    )
+    searches = F.col("searches")
+    for _ in range(2):
+        hubs = nodes.groupBy("node").agg(
+            F.max(F.when(searches, F.col("crowd"))).alias("hub"), F.avg(searches.cast("int")).alias("share")
+        )
+        home = F.max(F.struct(searches | (F.col("share") >= _BINDING_SHARE), "hub")).alias("home")
+        reached = lookup(nodes, hubs.where("share > 0"), ["node"], "inner", sized_by=nodes).groupBy("set_id")
+        homes = scratch.table(reached.agg(home, F.collect_list(F.struct("node", searches)).alias("nodes")))
+        nodes = homes.select("set_id", F.col("home.hub").alias("crowd"), F.inline("nodes"))
+    return homes.select("set_id", F.xxhash64("home").alias("neighbourhood"), "nodes")
 
 
-def _tiles(sets: DataFrame, nodes: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Rows of a set, its ``block``, and each ``other`` block of the neighbourhoods that hold a candidate for it."""
-    described = ["set_id", "row_key", "copies"]
-    members = scratch.table(_neighbourhoods(nodes).join(sets.select(*described, "size"), "set_id"))
-    n_blocks = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("n_blocks")
-    sized = lookup(members, members.groupBy("neighbourhood").agg(n_blocks), ["neighbourhood"], "inner", members)
-    block = F.xxhash64("neighbourhood", F.pmod(F.xxhash64("row_key"), "n_blocks")).alias("block")
-    placed = scratch.table(sized.select("*", block)).select("*", F.inline("nodes"))
+def _n_blocks(block_shingles: int) -> Column:
+    return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("n_blocks")
+
+
+def _with_cliques(members: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
+    """In each neighbourhood of several blocks, make the sets around a central one a ``clique`` of their own."""
+
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
+        def sets(column: pa.Array) -> Iterator[np.ndarray]:
+            for shingles, offsets in (shingle_sets(some, width) for some in in_slices([column])):
+                yield from np.split(shingles, offsets[1:-1])
 
+        sizes = ((len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in zip(sets(texts), sets(others)))
+        return pa.array([common / (both - common) for common, both in sizes], pa.float64())
+
+    central = F.max_by("set_id", F.struct(F.size("nodes"), "row_key")).alias("set_id")
+    crowded = members.groupBy("neighbourhood").agg(_n_blocks(block_shingles), central).where("n_blocks > 1")
+    pivots = members.join(crowded, "set_id", "left_semi").select("neighbourhood", F.col("text").alias("pivot"))
+    compared = lookup(members.select("set_id", "neighbourhood", "text"), pivots, ["neighbourhood"], "inner", members)
+    close = compared.where(similarity("text", "pivot") >= (1 + threshold) / 2)
+    marked = members.join(close.select("set_id", F.lit(True).alias("clique")), "set_id", "left").fillna(False, "clique")
+    return marked.withColumn("neighbourhood", F.xxhash64("neighbourhood", "clique")).drop("text")
+
+
+def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Add each set's ``block``, and its neighbourhood's ``n_blocks``, ``n_documents`` and least set, the ``anchor``."""
+    totals = _n_blocks(block_shingles), F.sum("copies").alias("n_documents"), F.min("set_id").alias("anchor")
+    sized = lookup(members, members.groupBy("neighbourhood").agg(*totals), ["neighbourhood"], "inner", members)
+    return sized.withColumn("block", F.xxhash64("neighbourhood", F.pmod(F.xxhash64("row_key"), "n_blocks")))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Rows of a set, its ``block``, and each ``other`` block of the neighbourhoods that hold a candidate for it."""
+    placed = members.select("*", F.inline("nodes"))
     # A set that searches a node meets all its members; any other member meets only those that search it.
     present = placed.groupBy("node", "neighbourhood", "n_blocks").agg(F.bool_or("searches").alias("searched"))
     met_by = F.when(F.col("searched"), F.lit([True, False])).otherwise(F.lit([True]))
-    meeting = placed.select(*described, "block", "node", "searches")
+    settled = F.when(F.col("clique"), F.col("neighbourhood")).alias("settled")
+    meeting = placed.select("set_id", "block", settled, "node", "searches")
     met = lookup(meeting, present.withColumn("searches", F.explode(met_by)), ["node", "searches"], "inner", meeting)
-    visits = met.select(*described, "block", "neighbourhood", "n_blocks").distinct()
-    return visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        *described, "block", F.xxhash64("neighbourhood", "part").alias("other")
-    )
+    visits = met.where("settled IS DISTINCT FROM neighbourhood").select("set_id", "block", "neighbourhood", "n_blocks")
+    parts = visits.distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return parts.select("set_id", "block", F.xxhash64("neighbourhood", "part").alias("other"))
 
 
 def overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -143,7 +188,7 @@ def _least_reachable(linked: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _verified(tiles: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+def _verified(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
     """For each set with links in a tile, the documents that it is linked to there, and an ``anchor`` in its class."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -157,9 +202,17 @@ def _verified(tiles: DataFrame, texts: DataFrame, width: int, threshold: float)
         links = {"set_id": set_ids, "n_links": linked @ copies, "anchor": set_ids[_least_reachable(linked)]}
         return pa.table(links).filter(linked.any(axis=1))
 
-    filled = tiles.join(texts.dropDuplicates(["row_key"]), "row_key").drop("row_key")
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return filled.withColumns(ends).groupBy(*ends).applyInArrow(verify, "set_id BIGINT, n_links BIGINT, anchor BIGINT")
+    return tiles.withColumns(ends).groupBy(*ends).applyInArrow(verify, "set_id BIGINT, n_links BIGINT, anchor BIGINT")
+
+
+def _links(members: DataFrame, width: int, threshold: float, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """Rows as from ``_verified``, for all tiles and cliques of a written table of candidate sets with their texts."""
+    marked = scratch.table(_with_cliques(members, width, threshold, block_shingles))
+    placed = scratch.table(_in_blocks(marked, block_shingles))
+    tiles = _tiles(placed).join(members.select("set_id", "copies", "text"), "set_id")
+    in_cliques = placed.where("clique AND n_documents > copies").selectExpr("set_id", "n_documents - copies", "anchor")
+    return _verified(tiles, width, threshold).union(in_cliques)
 
 
 def _classes(sets: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -176,29 +229,25 @@ def _classes(sets: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
 def _join(
     docs: DataFrame, id_col: str, text_col: str, width: int, threshold: float, forest: Forest, block_shingles: int
 ) -> DataFrame:
-    digest = ["digest_high", "digest_low"]
     with workspace(docs.sparkSession) as scratch:
         sketches = scratch.table(_sketches(docs, id_col, text_col, width, forest))
-        # A set is numbered and represented by its first row.
-        first = F.min(F.struct(F.isnull("row_key.id"), "row_key", F.col("row_no").alias("set_id"), "size", "paths"))
-        grouped = sketches.groupBy(*digest).agg(first.alias("first"), F.count("*").alias("copies"))
-        described = (f"first.{name}" for name in ("row_key", "set_id", "size", "paths"))
-        sets = scratch.table(grouped.select(*digest, "copies", *described))
-
+        sets = scratch.table(_distinct_sets(sketches))
         nodes = scratch.table(shared_nodes(sets, forest, scratch))
-        tiles = scratch.table(_tiles(sets, nodes, block_shingles, scratch))
-        texts, _ = concerned(docs.select(row_key(id_col, text_col), text_of(text_col).alias("text")), tiles)
-        classes = _classes(sets, scratch.table(_verified(tiles, texts, width, threshold)), scratch)
+        described = sets.select("set_id", "row_key", "copies", "size")
+        candidates = scratch.table(_neighbourhoods(nodes, scratch).join(described, "set_id"))
+        texts, _ = concerned(docs.select(row_key(id_col, text_col), text_of(text_col).alias("text")), candidates)
+        members = scratch.table(candidates.join(texts.dropDuplicates(["row_key"]), "row_key"))
+        classes = _classes(sets, scratch.table(_links(members, width, threshold, block_shingles, scratch)), scratch)
 
         leader = F.coalesce("leader", "row_key")
         per_set = sets.join(classes, "set_id", "left").select(
-            *digest,
+            *_DIGEST,
             leader["id"].alias("class_id"),
             F.coalesce("class_size", "copies").alias("class_size"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.when(leader == F.col("row_key"), F.col("set_id")).alias("kept_row"),
         )
-        rows = lookup(sketches.drop("size", "paths"), per_set, digest, "inner", sized_by=sketches)
+        rows = lookup(sketches.drop("size", "paths"), per_set, _DIGEST, "inner", sized_by=sketches)
         kept = F.col("row_no").eqNullSafe(F.col("kept_row")).alias("kept")
         return materialize(rows.select("row_key", "class_id", "class_size", "n_links", kept))
 

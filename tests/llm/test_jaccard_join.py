@@ -51,6 +51,20 @@ def test_no_link_is_lost_when_a_large_group_spans_many_tiles(spark):
     assert tuples(result, *VERDICT) == all_pairs(texts)
 
 
+def test_variants_of_one_page_are_not_compared_in_pairs(spark, monkeypatch):
+    page, tiles, n_tiled = prose(random.Random(3), 150), jaccard_join._tiles, []
+
+    def counting(members):
+        n_tiled.append(tiles(members).count())
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    docs = documents(spark, [(n, f"{page} visitor {n}") for n in range(2000)])
+    result = jaccard_join.near_duplicates(docs, block_shingles=8000)
+    assert tuples(result, *VERDICT) == sorted(((n, 0, 2000, 1999, n == 0) for n in range(2000)), key=repr)
+    assert n_tiled == [0]
+
+
 def test_prefixes_match_as_often_as_the_recall_assumes():
     forest, random_bits = lsh_forest.plan_forest(0.8, 0.9999, 40), np.random.default_rng(0)
     shingles = random_bits.integers(2**64, size=(3000, 100), dtype=np.uint64)
