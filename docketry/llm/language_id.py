@@ -32,7 +32,8 @@ class LanguageModel(NamedTuple):
 
 
 def _padded(text: bytes) -> bytes:
-    return text.lower() + bytes([byte_gru.PAD]) * (-len(text) % SEGMENT_BYTES)
+    """The text with A-Z in lower case, filled up to one or more whole segments."""
+    return text.lower() + bytes([byte_gru.PAD]) * (-len(text) % SEGMENT_BYTES if text else SEGMENT_BYTES)
 
 
 def _sample(docs: DataFrame, max_examples: int, text_col: str, lang_col: str) -> list[tuple[str, str]]:
@@ -100,19 +101,33 @@ def train_language_model(
     return LanguageModel(list(pools), byte_gru.fit(weights, batches, n_updates, _LEARNING_RATE))
 
 
-def _pooled(weights: byte_gru.Weights, texts: pa.Array) -> np.ndarray:
-    """For each text, the mean probability of each language over the bytes of its letters."""
-    padded = [_padded(text) for text in texts.cast(pa.binary()).to_pylist()]
+def _labelled(weights: byte_gru.Weights, padded: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All segments of the texts in order, a batch at a time, with the probabilities at each position."""
     segments = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, SEGMENT_BYTES)
-    votes = np.zeros((len(segments), len(weights.bias)))
     for start in range(0, len(segments), _PREDICTION_BATCH):
         codes = np.ascontiguousarray(segments[start : start + _PREDICTION_BATCH].T)
-        probabilities = byte_gru.label_positions(weights, codes)
-        votes[start : start + _PREDICTION_BATCH] = np.einsum("slb,sb->lb", probabilities, _VOTES.take(codes)).T
-    totals = sum_groups(votes, offsets_of([len(text) // SEGMENT_BYTES for text in padded]), np.float64)
+        yield codes, byte_gru.label_positions(weights, codes)
+
+
+def _pooled(weights: byte_gru.Weights, texts: pa.Array) -> np.ndarray:
+    """For each text, the mean probability of each language over the bytes of its letters."""
+    padded = [_padded(text) for text in texts.cast(pa.binary()).to_pylist()]
+    votes = [np.einsum("slb,sb->lb", labels, _VOTES.take(codes)).T for codes, labels in _labelled(weights, padded)]
+    totals = sum_groups(np.concatenate(votes), offsets_of([len(text) // SEGMENT_BYTES for text in padded]), np.float64)
     return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
 
+def _runs(model: LanguageModel, texts: pa.Array) -> Iterator[list[tuple[str, int, int]]]:
+    """For each text, the runs of characters whose first bytes have the same most likely language."""
+    padded = [_padded(text) for text in texts.cast(pa.binary()).to_pylist()]
+    best = np.concatenate([labels.argmax(axis=1).T.ravel() for _, labels in _labelled(model.weights, padded)])
+    for text, labels in zip(padded, np.split(best, np.cumsum([len(text) for text in padded]))):
+        codes = np.frombuffer(text, np.uint8)
+        labels = labels[(codes >> 6 != 2) & (codes != byte_gru.PAD)]
+        starts = np.flatnonzero(np.diff(labels, prepend=-1)).tolist()
+        yield [(model.languages[labels[start]], start, end) for start, end in zip(starts, [*starts[1:], len(labels)])]
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred``, its probability ``score`` and ``lang_scores``, for a text that is not null."""
 
@@ -142,6 +157,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     return with_fields(docs, language_of(text_of(text_col), model))
 
 
+def label_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Add ``lang_spans``, the labels before pooling: each stretch's ``lang``, ``start`` and ``end`` in code points.
+
+    A null or empty text has no spans, nor has any text under a model without languages.
+    """
+
+    @F.arrow_udf("ARRAY<STRUCT<lang: STRING, start: BIGINT, end: BIGINT>>")
+    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+        for texts in in_slices(batches):
+            yield pa.array(_runs(model, texts) if model.languages else [[]] * len(texts), kind)
+
+    return docs.withColumn("lang_spans", spans(text_of(text_col)))
+
+
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows, with their own columns, that have a letter and a language with at least ``min_score``.
 

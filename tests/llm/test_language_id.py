@@ -54,6 +54,15 @@ def test_a_mixed_text_is_shared_out_over_its_whole_length(spark, model):
     assert row.lang_pred == "bb" and row.lang_scores == pytest.approx([0.25, 0.75, 0], abs=0.05)
 
 
+def test_every_position_is_labelled(spark, model):
+    first, second = text_in("cc", 30), text_in("bb", 30)
+    labelled = language_id.label_spans(documents(spark, [(1, f"{first} {second}"), (2, None)]), model)
+    spans, none = (row.lang_spans for row in labelled.orderBy("doc_id").collect())
+    found = [span.lang for span in spans for _ in range(span.start, span.end)]
+    expected = ["cc"] * len(first) + ["bb"] * (1 + len(second))
+    assert none == [] and statistics.mean(a == b for a, b in zip(found, expected, strict=True)) >= 0.95
+
+
 def test_odd_rows(spark, model):
     babble = " ".join(text_in(language, 60) for language in SYLLABLES)
     rows = [(1, None), (2, ""), (3, "12 — 34 €"), (None, text_in("cc", 5)), *[(4, text_in("aa", 5).upper())] * 2]
