@@ -19,7 +19,8 @@ from docketry.jobs.parse import parse_pages
 from docketry.plans.pages import HTML_FILES
 from docketry.schema import FIELDS, FURTHER_HEADERS, SEARCH_PAGE, STUDIED_TERM, headers
 from docketry.sources.files import read_csv
-from docketry.sources.storage import exists, fingerprint, is_finished, read_note, write_note
+from docketry.sources.inputs import fingerprint
+from docketry.sources.storage import exists, is_finished, read_note, write_note
 
 log = logging.getLogger(__name__)
 
@@ -79,13 +80,10 @@ class Workspace:
     def settings_of(self, job: partial) -> dict[str, str]:
         """What a stage's result depends on: its options, and the state of its inputs from outside the workspace."""
         settings = {name: str(value) for name, value in job.keywords.items() if value is not None}
-        outside = [name for name in _INPUTS if name in settings and not settings[name].startswith(self._own_inputs)]
+        made_here = None, f"{self.path}/lists/lists", f"{self.path}/fetch/pages"
+        outside = [name for name in _INPUTS if settings.get(name) not in made_here]
         return settings | {f"state of {name}": fingerprint(self.spark, settings[name]) for name in outside}
 
-    @property
-    def _own_inputs(self) -> tuple[str, ...]:
-        return f"{self.path}/lists/lists", f"{self.path}/fetch/pages"
-
     def run(self, jobs: dict[str, partial], redo: str | None) -> dict[str, dict]:
         """Run the stage ``redo``, those unfinished or outdated, and all after them. Returns their figures."""
         progress, figures, names = self.progress(), {}, list(STAGES)

@@ -12,7 +12,7 @@ from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.files import read_csv, read_list_files, read_packed_lists
 from docketry.sources.folders import list_files, read_csv_files, with_content, without_hidden
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import file_format, is_finished, require
+from docketry.sources.storage import exists, file_format, is_finished, require
 from docketry.sources.tables import read_table, spread
 
 
@@ -97,3 +97,14 @@ def read_case_cells(
 def read_provinces(spark: SparkSession, path: str | None) -> DataFrame | None:
     """The province dictionary at the path; None, which selects the built-in one, without a path."""
     return read_table(spark, path, "provinces") if path else None
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or under the path is added, removed or written. No file is opened."""
+    if not exists(spark, path):
+        return "absent"
+    if file_format(spark, path) == "parquet":
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("content")
+    else:
+        files = list_files(spark, path, recursive=True)
+    return "{} files, hash {}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())

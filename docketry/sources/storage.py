@@ -6,7 +6,6 @@ from contextlib import closing
 from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from docketry.errors import BadSetting, MissingInput, OccupiedOutput
 
@@ -94,19 +93,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file at or under the path is added, removed or written. No file is opened."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return ""
-    status, summary = file_system.getFileStatus(location), file_system.getContentSummary(location)
-    changes = status.getModificationTime()
-    if status.isDirectory():
-        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-        changes = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return f"{summary.getFileCount()} files, {summary.getLength()} bytes, {changes}"
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -47,10 +47,10 @@ def _contribution_changes(case_rows: DataFrame) -> DataFrame:
     The stream's state holds each file's last contribution, so a batch looks up only its own files.
     """
     contribution = StructType.fromDDL("province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE")
-    score = win_score(F.col("outcome"))
+    score, origin = win_score(F.col("outcome")), F.expr("TIMESTAMP_NTZ'0001-01-01'")
     exports = case_rows.select(
         "source_file",
-        F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01'"), "exported_at").alias("time"),
+        F.timestamp_diff("MICROSECOND", origin, F.coalesce("exported_at", origin)).alias("time"),
         category(F.col("province")).alias("province"),
         score.isNotNull().cast("long").alias("n_scored"),
         F.coalesce(score, F.lit(0.0)).alias("score_sum"),
