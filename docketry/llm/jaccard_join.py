@@ -1,71 +1,30 @@
 """A self-join of documents by the Jaccard similarity of their word n-grams, and the classes of near duplicates.
 
-Documents with the same shingles are collapsed first. An LSH forest proposes candidates among the distinct sets, whose
-neighbourhoods are cut into blocks of bounded size. Two blocks that may hold a candidate pair make a tile, and a task
-verifies a tile exactly. Each pair lies in one tile, which reports a count and one spanning link per set, so pairs never
-become rows.
-
-Jaccard distance is a metric, so all sets within half the allowed distance of one pivot are linked to each other. Such
-a clique, for instance a page in millions of variants, is verified against its pivot alone. Only a large group that is
-spread out more widely takes n² comparisons, evenly over the tiles.
+Documents with the same shingles are collapsed first, so that any number of copies costs as much as one. An LSH forest
+proposes candidates among the distinct sets (``lsh_forest``), which are verified exactly (``jaccard_links``). The
+classes are the connected components of the links.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.llm.jaccard_links import BLOCK_SHINGLES, find_links, neighbourhoods
 from docketry.llm.lsh_forest import Forest, plan_forest, shared_nodes
 from docketry.llm.rows import concerned, first_row, pick_rows, row_key, text_of
+from docketry.llm.shingles import shingle_sets
 from docketry.llm.tables import workspace
-from docketry.llm.words import (
-    hash_windows,
-    hash_words,
-    in_slices,
-    mix,
-    offsets_of,
-    split_words,
-    sum_groups,
-    window_starts,
-)
+from docketry.llm.words import in_slices, mix, sum_groups
 from docketry.operators.graph import connected_components
 from docketry.operators.groups import lookup
 from docketry.sources.storage import Scratch, materialize
 
-# Shingles per block. A set counts as 512 at least, which also bounds the sets per block.
-BLOCK_SHINGLES = 1 << 18
-_LEAST_WEIGHT = 512
-
-# If this share of a node's members search it, the others are compared with so many that they may as well join them.
-_BINDING_SHARE = 0.25
-
-_SHINGLES_PER_PRODUCT = 1024
 _DIGEST = ["digest_high", "digest_low"]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 64-bit hashes of each text's lower-cased word n-grams, and the offsets of the sets.
-
-    A text of fewer than ``width`` words, or of none, is one shingle.
-    """
-    words = split_words(pc.utf8_lower(texts))
-    sizes = np.diff(words.offsets)
-    padded = offsets_of(np.maximum(sizes, width))
-    hashes = np.zeros(padded[-1], np.uint64)
-    hashes[np.arange(len(words.starts)) + np.repeat((padded - words.offsets)[:-1], sizes)] = hash_words(words)
-
-    shingles = hash_windows(hashes, width)[window_starts(padded, width)]
-    offsets = offsets_of(np.diff(padded) - width + 1)
-    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        shingles[start:end].sort()
-    distinct = shingles != np.roll(shingles, 1)
-    distinct[offsets[:-1]] = True
-    return shingles[distinct], offsets_of(sum_groups(distinct, offsets))
-
-
 def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int, forest: Forest) -> DataFrame:
     """For each row, a 128-bit digest and the size of its shingle set, and the set's paths in the forest."""
 
@@ -89,132 +48,6 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return grouped.select(*_DIGEST, "copies", *(f"first.{name}" for name in ("row_key", "set_id", "size", "paths")))
 
 
-def _neighbourhoods(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each set with a candidate, its ``neighbourhood``, and those of its ``nodes`` that any set searches.
-
-    The largest searched node spreads from searchers to members, twice, after which near copies agree on it. Sets that
-    merely lie in a node which few search, as with shared boilerplate, are kept apart: they need not meet each other.
-    """
-    searches = F.col("searches")
-    for _ in range(2):
-        hubs = nodes.groupBy("node").agg(
-            F.max(F.when(searches, F.col("crowd"))).alias("hub"), F.avg(searches.cast("int")).alias("share")
-        )
-        home = F.max(F.struct(searches | (F.col("share") >= _BINDING_SHARE), "hub")).alias("home")
-        reached = lookup(nodes, hubs.where("share > 0"), ["node"], "inner", sized_by=nodes).groupBy("set_id")
-        homes = scratch.table(reached.agg(home, F.collect_list(F.struct("node", searches)).alias("nodes")))
-        nodes = homes.select("set_id", F.col("home.hub").alias("crowd"), F.inline("nodes"))
-    return homes.select("set_id", F.xxhash64("home").alias("neighbourhood"), "nodes")
-
-
-def _n_blocks(block_shingles: int) -> Column:
-    return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("n_blocks")
-
-
-def _with_cliques(members: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
-    """In each neighbourhood of several blocks, make the sets around a central one a ``clique`` of their own."""
-
-    @F.arrow_udf("double")
-    def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
-        def sets(column: pa.Array) -> Iterator[np.ndarray]:
-            for shingles, offsets in (shingle_sets(some, width) for some in in_slices([column])):
-                yield from np.split(shingles, offsets[1:-1])
-
-        sizes = ((len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in zip(sets(texts), sets(others)))
-        return pa.array([common / (both - common) for common, both in sizes], pa.float64())
-
-    central = F.max_by("set_id", F.struct(F.size("nodes"), "row_key")).alias("set_id")
-    crowded = members.groupBy("neighbourhood").agg(_n_blocks(block_shingles), central).where("n_blocks > 1")
-    pivots = members.join(crowded, "set_id", "left_semi").select("neighbourhood", F.col("text").alias("pivot"))
-    compared = lookup(members.select("set_id", "neighbourhood", "text"), pivots, ["neighbourhood"], "inner", members)
-    close = compared.where(similarity("text", "pivot") >= (1 + threshold) / 2)
-    marked = members.join(close.select("set_id", F.lit(True).alias("clique")), "set_id", "left").fillna(False, "clique")
-    return marked.withColumn("neighbourhood", F.xxhash64("neighbourhood", "clique")).drop("text")
-
-
-def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Add each set's ``block``, and its neighbourhood's ``n_blocks``, ``n_documents`` and least set, the ``anchor``."""
-    totals = _n_blocks(block_shingles), F.sum("copies").alias("n_documents"), F.min("set_id").alias("anchor")
-    sized = lookup(members, members.groupBy("neighbourhood").agg(*totals), ["neighbourhood"], "inner", members)
-    return sized.withColumn("block", F.xxhash64("neighbourhood", F.pmod(F.xxhash64("row_key"), "n_blocks")))
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Rows of a set, its ``block``, and each ``other`` block of the neighbourhoods that hold a candidate for it."""
-    placed = members.select("*", F.inline("nodes"))
-    # A set that searches a node meets all its members; any other member meets only those that search it.
-    present = placed.groupBy("node", "neighbourhood", "n_blocks").agg(F.bool_or("searches").alias("searched"))
-    met_by = F.when(F.col("searched"), F.lit([True, False])).otherwise(F.lit([True]))
-    settled = F.when(F.col("clique"), F.col("neighbourhood")).alias("settled")
-    meeting = placed.select("set_id", "block", settled, "node", "searches")
-    met = lookup(meeting, present.withColumn("searches", F.explode(met_by)), ["node", "searches"], "inner", meeting)
-    visits = met.where("settled IS DISTINCT FROM neighbourhood").select("set_id", "block", "neighbourhood", "n_blocks")
-    parts = visits.distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    return parts.select("set_id", "block", F.xxhash64("neighbourhood", "part").alias("other"))
-
-
-def overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The matrix of the numbers of shingles that two different sets have in common.
-
-    Shared shingles become the columns of a 0/1 matrix, ordered by their first owner. It is multiplied by itself a
-    strip of columns at a time, over only the sets that the strip touches.
-    """
-    n_sets, order = len(offsets) - 1, np.argsort(shingles, kind="stable")
-    owners, ordered = np.repeat(np.arange(n_sets), np.diff(offsets))[order], shingles[order]
-    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    n_owners = np.diff(firsts, append=len(ordered))
-    shared = np.flatnonzero(n_owners > 1)
-    shared = shared[np.argsort(owners[firsts[shared]])]
-
-    common = np.zeros((n_sets, n_sets))
-    for start in range(0, len(shared), _SHINGLES_PER_PRODUCT):
-        strip = shared[start : start + _SHINGLES_PER_PRODUCT]
-        columns = np.repeat(np.arange(len(strip)), n_owners[strip])
-        entries = (firsts[strip] - offsets_of(n_owners[strip])[:-1])[columns] + np.arange(len(columns))
-        touched, rows = np.unique(owners[entries], return_inverse=True)
-        matrix = np.zeros((len(touched), len(strip)), np.float32)
-        matrix[rows, columns] = 1
-        common[np.ix_(touched, touched)] += matrix @ matrix.T
-    return common
-
-
-def _least_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric adjacency matrix, the first row of its component."""
-    (sources, targets), labels = np.nonzero(linked), np.arange(len(linked))
-    while (labels[sources] != labels[targets]).any():
-        np.minimum.at(labels, labels[sources], labels[targets])
-        while (labels != labels[labels]).any():
-            labels = labels[labels]
-    return labels
-
-
-def _verified(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
-    """For each set with links in a tile, the documents that it is linked to there, and an ``anchor`` in its class."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("set_id")
-        set_ids, copies, blocks = (tile[name].to_numpy() for name in ("set_id", "copies", "block"))
-        shingles, offsets = shingle_sets(tile["text"].combine_chunks(), width)
-        common, sizes = overlaps(shingles, offsets), np.diff(offsets)
-        linked = common / (sizes[:, None] + sizes - common) >= threshold
-        linked &= tile["other"].to_numpy()[:, None] == blocks
-        np.fill_diagonal(linked, False)
-        links = {"set_id": set_ids, "n_links": linked @ copies, "anchor": set_ids[_least_reachable(linked)]}
-        return pa.table(links).filter(linked.any(axis=1))
-
-    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return tiles.withColumns(ends).groupBy(*ends).applyInArrow(verify, "set_id BIGINT, n_links BIGINT, anchor BIGINT")
-
-
-def _links(members: DataFrame, width: int, threshold: float, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """Rows as from ``_verified``, for all tiles and cliques of a written table of candidate sets with their texts."""
-    marked = scratch.table(_with_cliques(members, width, threshold, block_shingles))
-    placed = scratch.table(_in_blocks(marked, block_shingles))
-    tiles = _tiles(placed).join(members.select("set_id", "copies", "text"), "set_id")
-    in_cliques = placed.where("clique AND n_documents > copies").selectExpr("set_id", "n_documents - copies", "anchor")
-    return _verified(tiles, width, threshold).union(in_cliques)
-
-
 def _classes(sets: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each set with links, their number, and the size and first row of its class."""
     edges = links.where("set_id != anchor").select(F.col("set_id").alias("source"), F.col("anchor").alias("target"))
@@ -234,10 +67,11 @@ def _join(
         sets = scratch.table(_distinct_sets(sketches))
         nodes = scratch.table(shared_nodes(sets, forest, scratch))
         described = sets.select("set_id", "row_key", "copies", "size")
-        candidates = scratch.table(_neighbourhoods(nodes, scratch).join(described, "set_id"))
+        candidates = scratch.table(neighbourhoods(nodes, scratch).join(described, "set_id"))
         texts, _ = concerned(docs.select(row_key(id_col, text_col), text_of(text_col).alias("text")), candidates)
         members = scratch.table(candidates.join(texts.dropDuplicates(["row_key"]), "row_key"))
-        classes = _classes(sets, scratch.table(_links(members, width, threshold, block_shingles, scratch)), scratch)
+        links = scratch.table(find_links(members, width, threshold, block_shingles, scratch))
+        classes = _classes(sets, links, scratch)
 
         leader = F.coalesce("leader", "row_key")
         per_set = sets.join(classes, "set_id", "left").select(

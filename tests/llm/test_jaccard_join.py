@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from docketry.errors import BadSetting
-from docketry.llm import jaccard_join, lsh_forest, queries, queries_sql
+from docketry.llm import jaccard_join, jaccard_links, lsh_forest, queries, queries_sql
 from docketry.sources.storage import Scratch
 from tests.brute_force import components
 from tests.llm.corpus import documents, prose, sql_on_documents, tuples, with_clashing_columns, words_of
@@ -51,14 +51,16 @@ def test_no_link_is_lost_when_a_large_group_spans_many_tiles(spark):
     assert tuples(result, *VERDICT) == all_pairs(texts)
 
 
-def test_variants_of_one_page_are_not_compared_in_pairs(spark, monkeypatch):
-    page, tiles, n_tiled = prose(random.Random(3), 150), jaccard_join._tiles, []
+@pytest.fixture
+def n_tiled(monkeypatch) -> list[int]:
+    """The number of rows that each join sends to tiles."""
+    tiles, counts = jaccard_links._tiles, []
+    monkeypatch.setattr(jaccard_links, "_tiles", lambda sets: counts.append(tiles(sets).count()) or tiles(sets))
+    return counts
 
-    def counting(members):
-        n_tiled.append(tiles(members).count())
-        return tiles(members)
 
-    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+def test_variants_of_one_page_are_not_compared_in_pairs(spark, n_tiled):
+    page = prose(random.Random(3), 150)
     docs = documents(spark, [(n, f"{page} visitor {n}") for n in range(2000)])
     result = jaccard_join.near_duplicates(docs, block_shingles=8000)
     assert tuples(result, *VERDICT) == sorted(((n, 0, 2000, 1999, n == 0) for n in range(2000)), key=repr)
