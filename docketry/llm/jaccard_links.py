@@ -4,9 +4,10 @@ Candidates are grouped into neighbourhoods, which are cut into blocks of bounded
 candidate pair make a tile, and a task verifies a tile on the whole texts. Each pair lies in one tile, which reports a
 count and one spanning link per set.
 
-Jaccard distance is a metric, so all sets within half the allowed distance of one pivot are linked to each other. Such
-a clique, for instance a page in millions of variants, is verified against its pivot alone. Only a large group that is
-spread out more widely takes n² comparisons, evenly over the tiles.
+Two exact shortcuts keep the usual crowds out of the tiles. A set with too many shingles of its own can have no link,
+however much boilerplate it shares. And as Jaccard distance is a metric, all sets within half the allowed distance of
+one pivot are linked to each other, so a page in millions of variants is verified against that pivot alone. Only a
+large group that lies between the two takes n² comparisons, evenly over the tiles.
 """
 
 from collections.abc import Iterator
@@ -47,6 +48,21 @@ def neighbourhoods(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return homes.select("set_id", F.xxhash64("home").alias("neighbourhood"), "nodes")
 
 
+def _able_to_link(members: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The sets of whose shingles at least the threshold's share occurs in some other candidate."""
+
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            shingles, offsets = shingle_sets(texts, width)
+            yield pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+    held = members.select("set_id", F.explode(shingles_of("text")).alias("shingle"))
+    sole = held.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1")
+    counted = members.join(sole.groupBy("set_id").agg(F.count("*").alias("n_own")), "set_id", "left")
+    return counted.where((F.col("size") - F.zeroifnull("n_own")) / F.col("size") >= threshold).drop("n_own")
+
+
 def _n_blocks(block_shingles: int) -> Column:
     return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("n_blocks")
 
@@ -127,6 +143,7 @@ def find_links(members: DataFrame, width: int, threshold: float, block_shingles:
     Returns rows of ``set_id``, ``n_links`` and ``anchor``. A set's counts add up to the other sets' documents that it
     is linked to, and the edges to the anchors span each class.
     """
+    members = scratch.table(_able_to_link(members, width, threshold))
     marked = scratch.table(_with_cliques(members, width, threshold, block_shingles))
     placed = scratch.table(_in_blocks(marked, block_shingles))
     tiles = _tiles(placed).join(members.select("set_id", "copies", "text"), "set_id")

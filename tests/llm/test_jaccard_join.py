@@ -59,11 +59,13 @@ def n_tiled(monkeypatch) -> list[int]:
     return counts
 
 
-def test_variants_of_one_page_are_not_compared_in_pairs(spark, n_tiled):
-    page = prose(random.Random(3), 150)
-    docs = documents(spark, [(n, f"{page} visitor {n}") for n in range(2000)])
-    result = jaccard_join.near_duplicates(docs, block_shingles=8000)
-    assert tuples(result, *VERDICT) == sorted(((n, 0, 2000, 1999, n == 0) for n in range(2000)), key=repr)
+def test_variants_of_a_page_and_texts_around_a_long_passage_are_not_compared_in_pairs(spark, n_tiled):
+    draw = random.Random(3)
+    page, passage = prose(draw, 150), prose(draw, 100)
+    texts = [*(f"{page} visitor {n}" for n in range(1000)), *(f"{passage} {prose(draw, 40)}" for _ in range(1000))]
+    result = jaccard_join.near_duplicates(documents(spark, enumerate(texts)), block_shingles=8000)
+    expected = [(n, 0, 1000, 999, n == 0) if n < 1000 else (n, n, 1, 0, True) for n in range(2000)]
+    assert tuples(result, *VERDICT) == sorted(expected, key=repr)
     assert n_tiled == [0]
 
 
