@@ -10,6 +10,7 @@ one pivot are linked to each other, so a page in millions of variants is verifie
 large group that lies between the two takes n² comparisons, evenly over the tiles.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.shingles import overlaps, shingle_sets
+from docketry.llm.tables import shuffle_partitions
 from docketry.llm.words import in_slices
 from docketry.operators.groups import lookup
 from docketry.sources.storage import Scratch
@@ -26,6 +28,9 @@ from docketry.sources.storage import Scratch
 BLOCK_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 512
 
+# A large neighbourhood is cut finer still, until it has a tile for every partition or this few sets in a block.
+_FEW_SETS = 64
+
 # If this share of a node's members search it, the others are compared with so many that they may as well join them.
 _BINDING_SHARE = 0.25
 
@@ -90,7 +95,10 @@ def _with_cliques(members: DataFrame, width: int, threshold: float, block_shingl
 
 def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """Add each set's ``block``, and its neighbourhood's ``n_blocks``, ``n_documents`` and least set, the ``anchor``."""
-    totals = _n_blocks(block_shingles), F.sum("copies").alias("n_documents"), F.min("set_id").alias("anchor")
+    for_all_partitions = math.isqrt(2 * shuffle_partitions(members.sparkSession))
+    to_spread = F.least(F.ceil(F.count("*") / _FEW_SETS), F.lit(for_all_partitions))
+    n_blocks = F.greatest(_n_blocks(block_shingles), to_spread).alias("n_blocks")
+    totals = n_blocks, F.sum("copies").alias("n_documents"), F.min("set_id").alias("anchor")
     sized = lookup(members, members.groupBy("neighbourhood").agg(*totals), ["neighbourhood"], "inner", members)
     return sized.withColumn("block", F.xxhash64("neighbourhood", F.pmod(F.xxhash64("row_key"), "n_blocks")))
 
