@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.rows import text_of
-from docketry.llm.tables import workspace
+from docketry.llm.tables import use_small_batches
 from docketry.llm.words import in_slices, offsets_of, sum_groups
 from docketry.operators.groups import lookup
 from docketry.sources.storage import materialize
@@ -128,8 +128,8 @@ def score_texts(
     least = {name: _least_local_count(model.seen, max_local_events) for name, model in models.items()}
     text = text_of(text_col)
     local = (_local_scorer(model, least[name])(text).alias(name) for name, model in models.items())
-    with workspace(docs.sparkSession):
-        rows = materialize(docs.select(id_col, *local).withColumn("row_no", F.monotonically_increasing_id()))
+    use_small_batches(docs.sparkSession)
+    rows = materialize(docs.select(id_col, *local).withColumn("row_no", F.monotonically_increasing_id()))
 
     joined = rows.withColumns({name: F.col(name).withField("rare", F.lit(0)) for name in models})
     for name, model in models.items():

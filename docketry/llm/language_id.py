@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docketry.llm import byte_gru
 from docketry.llm.rows import text_of, with_fields
+from docketry.llm.tables import use_small_batches
 from docketry.llm.words import in_slices, offsets_of, sum_groups
 
 UNDETERMINED = "und"
@@ -169,7 +170,7 @@ def label_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
         for texts in in_slices(batches):
             yield pa.array(_runs(model, texts) if model.languages else [[]] * len(texts), kind)
 
-    return docs.withColumn("lang_spans", spans(text_of(text_col)))
+    return with_fields(docs, F.struct(spans(text_of(text_col)).alias("lang_spans")))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -180,4 +181,5 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     text = text_of(text_col)
     if not model.languages:
         return docs.where(text.rlike(r"\p{L}"))
+    use_small_batches(docs.sparkSession)
     return docs.where(language_of(text, model)["score"] >= max(min_score, np.finfo(float).tiny.item()))

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketry.llm.tables import use_small_batches
 from docketry.operators.bloom import split_by_presence
 from docketry.operators.groups import lookup
 
@@ -33,7 +34,8 @@ def _others(docs: DataFrame, replaced: Iterable[str]) -> list[str]:
 
 
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a struct, computed once per row, as columns. They replace columns of the same names."""
+    """Add the fields of a struct, computed once per row in Python. They replace columns of the same names."""
+    use_small_batches(docs.sparkSession)
     added = F.inline(F.array(fields))
     kept = _others(docs, docs.select(added).columns)
     return docs.select(*("`" + name.replace("`", "``") + "`" for name in kept), added)

@@ -9,11 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.sources.storage import Scratch
 
-# Spark frees a pass's shuffle files as soon as it is written, and hands texts to Python in small batches.
-_PASS_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
-}
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -21,18 +18,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 3 MB at a time, unless the session has chosen a size.
+
+    Spark's 64 MB exist in several copies on either side, outside the memory that it manages.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch tables that last for the block, and settings that keep its passes small on disk and in memory."""
-    before = {name: spark.conf.get(name) for name in _PASS_SETTINGS}
+    """Scratch tables that last for the block. Meanwhile Spark frees a pass's shuffle files as soon as it is written."""
+    use_small_batches(spark)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        for name, value in _PASS_SETTINGS.items():
-            spark.conf.set(name, value)
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @dataclass(frozen=True)
