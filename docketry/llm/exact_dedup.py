@@ -60,7 +60,8 @@ class DigestIndex:
 
     def keep_new(self, docs: DataFrame, batch: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Index the batch like ``add``, and return the rows that are kept, with all their columns."""
-        return pick_rows(docs, row_key(id_col, text_col), self._judge(docs, batch, id_col, text_col), text_col)
+        verdicts = materialize(self._judge(docs, batch, id_col, text_col).select("row_key", "kept"))
+        return pick_rows(docs, row_key(id_col, text_col), verdicts, text_col)
 
     def _judge(self, docs: DataFrame, batch: str, id_col: str, text_col: str) -> DataFrame:
         rank = F.struct(F.isnull(id_col), F.col(id_col).cast("bigint").alias("id"), F.monotonically_increasing_id())
