@@ -93,6 +93,16 @@ def test_list_preview(run):
     }
 
 
+def test_case_latest(run):
+    spellings = [("c", 2, number(1)), ("b", 2, " (2025)测01民初1号"), ("a", 1, number(1)), ("a", 0, number(1))]
+    cases = [case(name, hour, case_no=no) for name, hour, no in [*spellings, ("a", 3, "N/A"), ("d", 0, None)] * 2]
+    assert run("case_latest", "case_key case_no source_file exported_at n_files", case_rows=cases) == {
+        (number(1), " (2025)测01民初1号", "b", at(2), 3),
+        ("file:a", "N/A", "a", at(3), 1),
+        ("file:d", None, "d", at(0), 1),
+    }
+
+
 def test_reparse_diff(run):
     stored = [case("a", 1, cause="旧", court="甲", outcome="nan", province="京"), case("a", 0, cause="新"), case("b")]
     parsed = [
