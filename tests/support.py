@@ -55,11 +55,11 @@ def rows_of(result: DataFrame) -> list[dict]:
 def run_sql(sql: str, data_dir: str | None = None, **tables: Iterable[dict]) -> list[dict]:
     """Run DuckDB SQL on a folder's tables, or on the given rows in their place."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            if name in tables:
-                database.register(name, arrow_table(name, tables[name]))
-            elif data_dir:
-                database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet") if data_dir else ():
+            if path.stem not in tables:
+                database.read_parquet(str(path)).create_view(path.stem)
+        for name, rows in tables.items():
+            database.register(name, arrow_table(name, rows))
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
