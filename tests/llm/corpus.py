@@ -5,7 +5,6 @@ import re
 import zlib
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +42,3 @@ def fold_of(doc_id: int, n_folds: int) -> int:
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns of all rows, in an order that does not depend on the run."""
     return sorted(map(tuple, result.select(*columns).collect()), key=repr)
-
-
-def sql_on_documents(sql: str, data_dir: str) -> list[dict]:
-    with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        result = database.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]

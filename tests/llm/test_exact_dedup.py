@@ -8,15 +8,15 @@ import pytest
 from docketry.errors import BadSetting
 from docketry.llm import queries, queries_sql
 from docketry.llm.exact_dedup import DigestIndex
-from tests.llm.corpus import documents, sql_on_documents, tuples, with_clashing_columns
-from tests.support import assert_same_rows, exchanges, executed_plan
+from tests.llm.corpus import documents, tuples, with_clashing_columns
+from tests.support import assert_same_rows, exchanges, executed_plan, run_sql
 
 VERDICT = "doc_id", "keep_id", "group_size", "kept"
 
 
 def test_query_equals_sql(spark, sample_dir):
     result = queries.exact_duplicates(spark, sample_dir)
-    assert_same_rows(result, sql_on_documents(queries_sql.EXACT_DUPLICATES, sample_dir))
+    assert_same_rows(result, run_sql(queries_sql.EXACT_DUPLICATES, sample_dir))
 
 
 def test_later_batches_are_judged_against_the_stored_index(spark, tmp_path):

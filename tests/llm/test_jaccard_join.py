@@ -10,8 +10,8 @@ from docketry.errors import BadSetting
 from docketry.llm import jaccard_join, jaccard_links, lsh_forest, queries, queries_sql
 from docketry.sources.storage import Scratch
 from tests.brute_force import components
-from tests.llm.corpus import documents, prose, sql_on_documents, tuples, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.llm.corpus import documents, prose, tuples, with_clashing_columns, words_of
+from tests.support import assert_same_rows, run_sql
 
 VERDICT = "doc_id", "class_id", "class_size", "n_links", "kept"
 
@@ -34,7 +34,7 @@ def edited(draw: random.Random, text: str, n_edits: int) -> str:
 
 def test_query_equals_sql(spark, sample_dir):
     result = queries.near_duplicates(spark, sample_dir)
-    assert_same_rows(result, sql_on_documents(queries_sql.NEAR_DUPLICATES, sample_dir))
+    assert_same_rows(result, run_sql(queries_sql.NEAR_DUPLICATES, sample_dir))
 
 
 def test_no_link_is_lost_when_a_large_group_spans_many_tiles(spark):

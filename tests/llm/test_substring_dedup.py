@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from docketry.llm import queries, queries_sql, substring_dedup
-from tests.llm.corpus import documents, prose, sql_on_documents, tuples, with_clashing_columns, words_of
-from tests.support import assert_same_rows, executed_plan
+from tests.llm.corpus import documents, prose, tuples, with_clashing_columns, words_of
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 
 def windows(words: list[str], width: int) -> list[tuple]:
@@ -43,7 +43,7 @@ def texts() -> list[str]:
 
 def test_query_equals_sql(spark, sample_dir):
     result = queries.repeated_passages(spark, sample_dir)
-    assert_same_rows(result, sql_on_documents(queries_sql.REPEATED_PASSAGES, sample_dir))
+    assert_same_rows(result, run_sql(queries_sql.REPEATED_PASSAGES, sample_dir))
 
 
 @pytest.mark.parametrize("width", [1, 20, 37])
