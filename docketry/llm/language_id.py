@@ -110,12 +110,15 @@ def _labelled(weights: byte_gru.Weights, padded: list[bytes]) -> Iterator[tuple[
         yield codes, byte_gru.label_positions(weights, codes)
 
 
-def _pooled(weights: byte_gru.Weights, texts: pa.Array) -> np.ndarray:
-    """For each text, the mean probability of each language over the bytes of its letters."""
+def _pooled(weights: byte_gru.Weights, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the mean probability over its letters' bytes of each language, and of each segment's best one."""
     padded = [_padded(text) for text in texts.cast(pa.binary()).to_pylist()]
     votes = [np.einsum("slb,sb->lb", labels, _VOTES.take(codes)).T for codes, labels in _labelled(weights, padded)]
-    totals = sum_groups(np.concatenate(votes), offsets_of([len(text) // SEGMENT_BYTES for text in padded]), np.float64)
-    return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+    votes, offsets = np.concatenate(votes), offsets_of([len(text) // SEGMENT_BYTES for text in padded])
+    totals, best = (sum_groups(values, offsets, np.float64) for values in (votes, votes.max(axis=1)))
+    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    n_votes = np.where(has_letter, np.maximum(totals.sum(axis=1), 1e-9), np.inf)
+    return totals / n_votes[:, None], best / n_votes
 
 
 def _runs(model: LanguageModel, texts: pa.Array) -> Iterator[list[tuple[str, int, int]]]:
@@ -130,30 +133,32 @@ def _runs(model: LanguageModel, texts: pa.Array) -> Iterator[list[tuple[str, int
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred``, its probability ``score`` and ``lang_scores``, for a text that is not null."""
+    """A struct of the columns that ``identify_languages`` adds, for a text that is not null."""
 
-    @F.arrow_udf("lang_pred STRING, score DOUBLE, lang_scores ARRAY<DOUBLE>")
+    @F.arrow_udf("lang_pred STRING, score DOUBLE, lang_scores ARRAY<DOUBLE>, segment_score DOUBLE")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, n_languages = pa.array([UNDETERMINED, *model.languages]), len(model.languages)
         for texts in in_slices(batches):
-            scores = np.zeros((len(texts), 1 + n_languages))
+            scores, by_segment = np.zeros((len(texts), 1 + n_languages)), np.zeros(len(texts))
             if n_languages:
-                has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-                scores[:, 1:] = _pooled(model.weights, texts) * has_letter[:, None]
+                scores[:, 1:], by_segment = _pooled(model.weights, texts)
             lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * n_languages, scores[:, 1:].ravel())
-            fields = [names.take(scores.argmax(axis=1)), scores.max(axis=1), lists]
-            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "lang_scores"])
+            fields = [names.take(scores.argmax(axis=1)), scores.max(axis=1), lists, by_segment]
+            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "lang_scores", "segment_score"])
 
     return predict(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and ``lang_scores`` in the order of ``model.languages``.
+    """Add ``lang_pred``, its ``score``, ``lang_scores`` in the order of ``model.languages``, and ``segment_score``.
 
     The network labels every byte, and the probabilities of the letters are averaged, so that a mixed text's scores
-    follow its languages' shares. Ties go to the first language. A text that is null or has no letter, and any text
-    under a model without languages, is ``und`` with scores of 0. Columns of those names are replaced. Every row is
-    judged on its own, so repeated rows and empty tables need no rule.
+    follow its languages' shares. For ``segment_score`` each segment counts with its own best language: it stays high
+    where a text quotes another language, and is low only where the network recognises none. Scores lie from 0 to 1.
+
+    Ties go to the first language. A text that is null or has no letter, and any text under a model without languages,
+    is ``und`` with scores of 0. Columns of those names are replaced. Every row is judged on its own, so repeated rows
+    and empty tables need no rule.
     """
     return with_fields(docs, language_of(text_of(text_col), model))
 
@@ -173,13 +178,17 @@ def label_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
     return with_fields(docs, F.struct(spans(text_of(text_col)).alias("lang_spans")))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text", mixed: bool = False
+) -> DataFrame:
     """The rows, with their own columns, that have a letter and a language with at least ``min_score``.
 
-    A model without languages has no ground to reject a text, so then only those without a letter go.
+    With ``mixed``, the language may change within a text, so that translations and long quotations stay. A model
+    without languages has no ground to reject a text, so then only those without a letter go.
     """
     text = text_of(text_col)
     if not model.languages:
         return docs.where(text.rlike(r"\p{L}"))
     use_small_batches(docs.sparkSession)
-    return docs.where(language_of(text, model)["score"] >= max(min_score, np.finfo(float).tiny.item()))
+    score = language_of(text, model)["segment_score" if mixed else "score"]
+    return docs.where(score >= max(min_score, np.finfo(float).tiny.item()))

@@ -76,6 +76,17 @@ def test_odd_rows(spark, model):
     assert language_id.identify_languages(docs.limit(0), model).isEmpty()
 
 
+def test_a_translation_can_be_kept_while_a_jumble_of_languages_goes(spark, model):
+    translation = "\n".join(text_in(language, 200) for language in SYLLABLES)
+    jumble = "abcdefabcdef cbafedcbafed жиможи " * 200
+    docs = with_clashing_columns(documents(spark, [(1, translation), (2, jumble), (3, None), (4, "12 — 34 €")]))
+    scores = dict(tuples(language_id.identify_languages(docs, model), "doc_id", "segment_score"))
+    assert scores[1] > 0.9 and scores[3] == scores[4] == 0
+    kept = language_id.keep_identified(docs, model, mixed=True)
+    assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(1,)]
+    assert language_id.keep_identified(docs, model).isEmpty()
+
+
 def test_a_model_without_examples_rejects_only_texts_without_letters(spark):
     docs = documents(spark, [(1, "word"), (2, "42")]).withColumn("lang", F.lit(None))
     model = language_id.train_language_model(docs)
