@@ -13,8 +13,11 @@ from docketry.sources.storage import Scratch, materialize, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the documents' languages, and drop texts that are null, have no letter, or are not half in one of them."""
-    return language_id.keep_identified(docs, language_id.train_language_model(docs))
+    """Learn the documents' languages, and drop texts that are null, have no letter, or are recognised as none of them.
+
+    A text whose passages are in different known languages stays.
+    """
+    return language_id.keep_identified(docs, language_id.train_language_model(docs), mixed=True)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
