@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketry.llm.html_style import StyleSheets
 from docketry.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse
 from docketry.llm.rows import text_of, with_fields
 from docketry.llm.words import in_slices
@@ -29,22 +30,9 @@ _MAX_COLUMN_WIDTH, _MAX_COLUMNS = 60, 50
 _CELL_SEPARATOR = " | "
 
 _SPACE_RUN = re.compile("  +")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 
-
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The declarations that bear on layout, by selector. Rules inside conditions, such as ``@media``, are left out."""
-    rules, depth, selectors = {}, 0, ""
-    parts = re.split("([{}])", _CSS_COMMENT.sub("", "\n".join(sheets)))
-    for before, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{" and depth == 0:
-            selectors = before.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and (declared := _DECLARATION.findall(before.lower())):
-            for selector in selectors.split(","):
-                rules.setdefault(selector.strip(), {}).update(declared)
-        depth = max(depth + (1 if brace == "{" else -1), 0)
-    return rules
+# Roman numerals by value.
+_ROMAN = dict(zip([1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1], "m cm d cd c xc l xl x ix v iv i".split()))
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -52,6 +40,20 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(value) if re.fullmatch("-?[0-9]{1,9}", value) else default
 
 
+def _counter(number: int, kind: str) -> str:
+    """An item's number in letters or Roman numerals, if its list's ``type`` asks for them and they can spell it."""
+    spelt = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            spelt = chr(ord("a") + letter) + spelt
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for value, numeral in _ROMAN.items():
+            times, number = divmod(number, value)
+            spelt += numeral * times
+    return (spelt.upper() if kind.isupper() else spelt) or str(number)
+
+
 def display_width(text: str) -> int:
     """The columns that a text takes in a fixed-width font."""
     if text.isascii():
@@ -132,24 +134,26 @@ def _aligned(rows: list[list[tuple[Element, str]]]) -> list[str]:
 
 class _Renderer:
     def __init__(self, sheets: list[str]):
-        self._rules = _style_rules(sheets)
+        self._sheets = StyleSheets(sheets)
+
+    def page(self, body: Element) -> str:
+        """The text of a page. Its body is always shown: pages hide it only until their scripts have run."""
+        return self.content(body, {"path": self._sheets.path_to(body, self._sheets.path_to(Element("html"), ()))})
 
-    def _style(self, element: Element) -> dict[str, str]:
-        """The element's own declarations: from its tag, from simple selectors in order of weight, and inline."""
+    def _style(self, element: Element, inherited: dict) -> dict:
+        """The element's style, with its ``path`` for selectors to match. All but ``display`` is inherited."""
         tag, attributes = element.tag, element.attributes
         if tag in _UNSHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             return {"display": "none"}
-        style = {"white-space": "pre"} if tag in _PREFORMATTED else {}
-        if self._rules:
-            names = [*(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id')}"]
-            for selector in (tag, *(prefix + name for name in names for prefix in ("", tag))):
-                style.update(self._rules.get(selector, ()))
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+        style = {**inherited, "display": "", "path": self._sheets.path_to(element, inherited["path"])}
+        if tag in _PREFORMATTED:
+            style["white-space"] = "pre"
+        if style["path"] or "style" in attributes:
+            style.update(self._sheets.declared(style["path"], attributes.get("style", "")))
         return style
 
     def _shown(self, parent: Element, inherited: dict) -> Iterator[tuple[Element | str, dict]]:
-        """The children that are displayed, each with its style. All but ``display`` is inherited."""
+        """The children that are displayed, each with its style."""
         children = parent.children
         if parent.tag == "details" and "open" not in parent.attributes:
             children = [child for child in children if not isinstance(child, str) and child.tag == "summary"]
@@ -157,7 +161,7 @@ class _Renderer:
             if isinstance(child, str):
                 if inherited.get("visibility") not in ("hidden", "collapse"):
                     yield child, inherited
-            elif (style := {**inherited, "display": "", **self._style(child)})["display"] != "none":
+            elif (style := self._style(child, inherited))["display"] != "none":
                 yield child, style
 
     def _parts(self, parent: Element, style: dict, tags) -> list[tuple[Element, dict]]:
@@ -178,7 +182,7 @@ class _Renderer:
                 (flow.verbatim if style.get("white-space", "").startswith("pre") else flow.words)(child)
             elif child.tag == "li" and numbered:
                 number = _number(child, "value", number)
-                self._place(flow, child, style, f"{number}. ")
+                self._place(flow, child, style, _counter(number, parent.attributes.get("type", "1")) + ". ")
                 number += step
             else:
                 self._place(flow, child, style, "- " if child.tag == "li" else "  " * (child.tag in _INDENTED))
@@ -219,7 +223,7 @@ class _Renderer:
 def render(html: str) -> str:
     """All text that a browser would show for the page."""
     root, sheets = parse(html)
-    return _Renderer(sheets).content(root, {})
+    return _Renderer(sheets).page(root)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -227,7 +231,7 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     White space collapses as in a browser. Paragraphs and headings are set off by empty lines, list items get bullets or
     numbers and are indented, and table cells are aligned in columns. Scripts, comments, the head, and whatever the
-    ``hidden`` attribute, inline styles or simple style rules hide are left out; menus and footers are visible and stay.
+    ``hidden`` attribute, inline styles or style sheets hide are left out; menus and footers are visible and stay.
 
     Broken markup is mended, never refused. A null or empty page has the empty text. Every row is rendered on its own,
     so repeated rows and empty tables need no rule.

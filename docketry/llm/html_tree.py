@@ -145,13 +145,16 @@ def parse(html: str) -> tuple[Element, list[str]]:
             builder.add(decode_entities(html[position : markup.start()]))
         position = markup.end()
         closing, tag, inside = markup.groups()
-        if not tag or (tag := tag.lower()) in ("html", "head", "body"):
+        if not tag or (tag := tag.lower()) in ("html", "head") or closing and tag == "body":
             continue
         if closing:
             builder.end(tag)
             continue
         pairs = reversed(_ATTRIBUTE.findall(inside)) if inside else ()
         element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
+        if tag == "body":
+            builder.open[0].attributes = element.attributes | builder.open[0].attributes
+            continue
         builder.start(element, inside.endswith("/"))
         if tag in _RAW_TEXT and builder.open[-1] is element:
             start, position = position, _RAW_TEXT[tag].search(html, position).start()

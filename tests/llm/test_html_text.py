@@ -32,6 +32,25 @@ PAGES = {
         '<u class="w x">1</u><b id=y>2</b><i id=y>3</i><s>4</s>',
         "3\n4",
     ),
+    "the more specific rule wins": (
+        "<style>.tab.active{display:block} .tab{display:none}</style><p class=tab>a<p class='active tab'>b",
+        "b",
+    ),
+    "the later rule wins": ("<style>.a{display:none} .b{display:inline}</style><i class='b a'>x</i>", "x"),
+    "important rules win": (
+        "<style>i{display:none !important} #k{display:inline}</style>a<i id=k style='display:block'>b</i>",
+        "a",
+    ),
+    "ancestors and parents": (
+        "<style>NAV u, .x>b i, body.home s{display:none} nav:hover u{display:inline}</style><body class=home>"
+        "<nav><b><u>1</u></b></nav><u>2</u><q class=x><b><b><i>3</i></b></b><u><b><i>4</i></b></u></q><s>5</s>",
+        "24",
+    ),
+    "a body that waits for scripts": ("<style>body{display:none}</style><body hidden>a</body>b", "ab"),
+    "letters and numerals": (
+        "<ol type=a start=26><li>x<li>y<ol type=I start=0><li>p<li value=1994>q</ol></ol>",
+        "z. x\naa. y\n    0. p\n    MCMXCIV. q",
+    ),
     "details": ("<details><summary>s</summary>a</details><details open>b</details>", "s\nb"),
     "foreign": ("<svg><title/><desc>d</desc><text>t</text></svg> a", "t a"),
     "lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>f", "- a\n  9. b\n  10. c\n      d\n- e\n\nf"),
