@@ -130,3 +130,25 @@ def find_personal_data(
     ordered = F.sort_array(F.collect_list(F.struct(F.array_position(F.lit(KINDS), F.col("kind")), span)))["span"]
     per_row = spans.groupBy("row_key").agg(ordered.alias("pii"))
     return with_results(docs, row_key(id_col, text_col), per_row, pii=F.coalesce("pii", F.array()))
+
+
+def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
+    """Given the rows of ``find_personal_data``, replace each span in the text by its kind, such as ``[EMAIL]``.
+
+    Spans that overlap become one placeholder, that of the first and longest. A text without spans stays as it is, null
+    included. The offsets in ``pii`` go on referring to the original text. Nothing is shuffled.
+    """
+    text = text_of(text_col)
+
+    def up_to_placeholder(done: Column, span: Column) -> Column:
+        gap = F.substring(text, (done + 1).cast("int"), (span.start - done).cast("int"))
+        return F.when(span.start >= done, F.concat(gap, F.lit("["), F.upper(span.kind), F.lit("]")))
+
+    def in_text_order(span: Column) -> Column:
+        return F.struct(span.start.alias("start"), (-span.end).alias("longest_first"), span.kind.alias("kind"))
+
+    # With starts and ends each sorted on their own, text is uncovered exactly between one end and the next start.
+    spans, ends = F.sort_array(F.transform("pii", in_text_order)), F.sort_array(F.col("pii")["end"])
+    pieces = F.zip_with(F.array_prepend(ends, F.lit(0).cast("bigint")), spans, up_to_placeholder)
+    redacted = F.concat(F.array_join(pieces, ""), F.substr(text, (F.array_max(ends) + 1).cast("int")))
+    return found.withColumn(text_col, F.when(F.size("pii") > 0, redacted).otherwise(F.col(text_col)))
