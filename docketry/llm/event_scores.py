@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.rows import text_of
@@ -77,26 +77,36 @@ def _least_local_count(seen: DataFrame, max_events: int) -> int:
     return 1
 
 
-def _local_scorer(model: EventModel, least_count: int):
-    """A function of the text that scores its frequent events and lists the others."""
-    frequent = model.seen.where(F.col("count") >= least_count).select("key", "log_p").toArrow()
-    shipped = model.seen.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
-    events = model.events
+def _score_frequent(events: Events, index: pd.Index, log_ps: np.ndarray, texts: pa.Array) -> pa.Array:
+    """For each text, its number of events, the log-probability of those in the index, and the keys of the others."""
+    n_events, log_p, n_rare, rare = 0, 0.0, 0, []
+    for keys, offsets in events(texts):
+        places = index.get_indexer(keys)
+        n_events += np.diff(offsets)
+        log_p += sum_groups(log_ps[places], offsets, np.float64)
+        missing = np.flatnonzero(places < 0)
+        n_rare += np.diff(np.searchsorted(missing, offsets))
+        rare.append(keys[missing])
+    lists = pa.ListArray.from_arrays(offsets_of(n_rare), np.concatenate(rare))
+    return pa.StructArray.from_arrays([n_events, log_p, lists], ["n_events", "log_p", "rare"])
 
-    @F.arrow_udf("n_events BIGINT, log_p DOUBLE, rare ARRAY<BIGINT>")
+
+def _local_scorer(spark: SparkSession, models: dict[str, EventModel], least_counts: dict[str, int]) -> Callable:
+    """A function of the text that scores its frequent events under each model, and lists the others.
+
+    It is one function for all models, as Spark would start a Python process for each and send the texts to every one.
+    """
+    names, tables = list(models), []
+    for name, model in models.items():
+        frequent = model.seen.where(F.col("count") >= least_counts[name]).select("key", "log_p").toArrow()
+        tables.append((frequent["key"].to_numpy(), np.append(frequent["log_p"].to_numpy(), 0.0)))
+    shipped, events = spark.sparkContext.broadcast(tables), [model.events for model in models.values()]
+
+    @F.arrow_udf(", ".join(f"`{name}` STRUCT<n_events: BIGINT, log_p: DOUBLE, rare: ARRAY<BIGINT>>" for name in names))
     def score_frequent(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, log_ps = pd.Index(shipped.value[0]), np.append(shipped.value[1], 0.0)
+        local = [(each, pd.Index(keys), log_ps) for each, (keys, log_ps) in zip(events, shipped.value)]
         for texts in in_slices(batches):
-            n_events, log_p, n_rare, rare = 0, 0.0, 0, []
-            for keys, offsets in events(texts):
-                places = index.get_indexer(keys)
-                n_events += np.diff(offsets)
-                log_p += sum_groups(log_ps[places], offsets, np.float64)
-                missing = np.flatnonzero(places < 0)
-                n_rare += np.diff(np.searchsorted(missing, offsets))
-                rare.append(keys[missing])
-            lists = pa.ListArray.from_arrays(offsets_of(n_rare), np.concatenate(rare))
-            yield pa.StructArray.from_arrays([n_events, log_p, lists], ["n_events", "log_p", "rare"])
+            yield pa.StructArray.from_arrays([_score_frequent(*model, texts) for model in local], names)
 
     return score_frequent
 
@@ -126,10 +136,10 @@ def score_texts(
     read.
     """
     least = {name: _least_local_count(model.seen, max_local_events) for name, model in models.items()}
-    text = text_of(text_col)
-    local = (_local_scorer(model, least[name])(text).alias(name) for name, model in models.items())
+    local = _local_scorer(docs.sparkSession, models, least)(text_of(text_col))
     use_small_batches(docs.sparkSession)
-    rows = materialize(docs.select(id_col, *local).withColumn("row_no", F.monotonically_increasing_id()))
+    scored = docs.select(id_col, F.inline(F.array(local)))
+    rows = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
 
     joined = rows.withColumns({name: F.col(name).withField("rare", F.lit(0)) for name in models})
     for name, model in models.items():
