@@ -74,19 +74,27 @@ def frequent_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sized_by: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
+    frequent: Sequence[int] = (),
 ) -> DataFrame:
     """Join rows, among which a key may be very frequent, to a table with one or a few rows for such a key.
 
     ``sized_by`` is a table that is cheap to scan and whose keys are about as frequent as the rows'. Its frequent keys
     are salted: their rows are dealt out over all tasks, each of which gets a copy of the table's rows for them.
+    Several joins can share one sample by passing its ``frequent_key_hashes`` as ``frequent`` instead.
 
-    Without it, adaptive execution splits oversized partitions. It does so only if both sides come straight from a
+    With neither, adaptive execution splits oversized partitions. It does so only if both sides come straight from a
     shuffle, which a table just grouped by the same keys does not; joining on the keys' hash as well sees to that.
     """
     left, right = (side.withColumn(KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
     on = [KEY_HASH, *keys]
-    if sized_by is not None and (frequent := frequent_key_hashes(sized_by, keys)):
+    if sized_by is not None:
+        frequent = frequent_key_hashes(sized_by, keys)
+    if frequent:
         n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_salts = F.when(F.col(KEY_HASH).isin(frequent), _SALTS_PER_PARTITION * n_partitions).otherwise(1)
         left = left.withColumn(_SALT, F.pmod(F.hash(*rows.columns), n_salts))
