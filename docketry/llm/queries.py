@@ -8,6 +8,7 @@ from docketry.llm.event_scores import score_texts
 from docketry.llm.exact_dedup import DigestIndex
 from docketry.llm.pii import find_personal_data
 from docketry.llm.pii_labelers import BASE_PATTERNS
+from docketry.llm.sharding import assign_shards, record_bytes
 from docketry.sources.storage import require, scratch_path, size_in_bytes
 from docketry.sources.tables import table_path
 
@@ -16,8 +17,11 @@ TABLE_SCHEMAS = {
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
 
+N_SHARDS = 40
+
 # Spark cuts a table into no smaller splits than this, so a small table would leave cores idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -119,6 +123,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, BASE_PATTERNS), base_digest, listed(F.col("pii")).alias("spans"))
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot among 40 shards of nearly equal bytes, in the order of the ids."""
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    records = load(spark, data_dir, "documents").select("doc_id", record_bytes().alias("size"), checksum)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(records, N_SHARDS, F.col("size")).select(*records.columns, law, "shard", "slot", grown_shard)
+
+
 QUERIES = (
     exact_duplicates,
     near_duplicates,
@@ -130,4 +142,5 @@ QUERIES = (
     document_languages,
     repeated_passages,
     personal_data,
+    balanced_shards,
 )

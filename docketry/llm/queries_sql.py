@@ -54,3 +54,14 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+# Without the texts' CRC-32, which DuckDB lacks.
+BALANCED_SHARDS = """
+WITH sized AS (SELECT doc_id, coalesce(strlen(text), 0) + 16 AS size FROM documents),
+cut AS (
+    SELECT *, (2 * sum(size) OVER (ORDER BY doc_id) - size) * 40 // (2 * sum(size) OVER ()) AS shard FROM sized
+)
+SELECT doc_id, size, 'bytes' AS law, shard::INT AS shard,
+    row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot, NULL::INT AS grown_shard
+FROM cut
+"""

@@ -28,7 +28,8 @@ def first_row(key: str = "row_key") -> Column:
     return F.min(F.struct(F.col(key)["id"].isNull().alias("anonymous"), F.col(key).alias("key")))["key"]
 
 
-def _others(docs: DataFrame, replaced: Iterable[str]) -> list[str]:
+def other_columns(docs: DataFrame, replaced: Iterable[str]) -> list[str]:
+    """The columns whose names do not clash with the given ones, in any case."""
     taken = {name.lower() for name in replaced}
     return [name for name in docs.columns if name.lower() not in taken]
 
@@ -37,7 +38,7 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct, computed once per row in Python. They replace columns of the same names."""
     use_small_batches(docs.sparkSession)
     added = F.inline(F.array(fields))
-    kept = _others(docs, docs.select(added).columns)
+    kept = other_columns(docs, docs.select(added).columns)
     return docs.select(*("`" + name.replace("`", "``") + "`" for name in kept), added)
 
 
@@ -47,7 +48,7 @@ def with_results(docs: DataFrame, key: Column, results: DataFrame, **columns: Co
     ``results`` has at most one row per ``row_key``. The new columns replace those of the same names.
     """
     joined = lookup(docs.select(key, F.struct("*").alias("row")), results, ["row_key"])
-    kept = (F.col("row")[name].alias(name) for name in _others(docs, columns))
+    kept = (F.col("row")[name].alias(name) for name in other_columns(docs, columns))
     return joined.select(*kept, *(column.alias(name) for name, column in columns.items()))
 
 
