@@ -2,12 +2,11 @@
 
 Both sides are reduced to templates, in which such tokens are typed slots, and joined on hashed windows of the
 templates. The windows that line an item up with one place in a document must then fill its slots consistently: what is
-one person or quantity in the item is one in the document. A Bloom filter of the items' windows stops nearly all of
-the documents' windows before the join, so texts are not shuffled. Only built-in Spark functions are used.
+one person or quantity in the item is one in the document. Where slots have other values, enough words must remain to
+make the template a rare one. A Bloom filter of the items' windows stops nearly all of the documents' windows before the
+join, so texts are not shuffled. Only built-in Spark functions are used.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +43,6 @@ _TOKEN = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+|[{_UNSPACED}%\p{{Sc}}]|[0-9]+
 # In a template, a word is its hash and a slot is one of these.
 _SLOTS = _NUMBER, _NAME, _UNIT = 1, 2, 3
 
-# An item with fewer tokens says too little to be recognised.
-MIN_ITEM_TOKENS = 5
-
 _WINDOWS_PER_STRETCH = 128
 
 
@@ -69,11 +65,15 @@ def _templates(rows: DataFrame, key: Column, text: Column) -> DataFrame:
 
 def _item_windows(items: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """Every window of every item under three hashes: of its template, of its very words, and of its template with the
-    names left in, for copies that lost their capitals."""
+    names left in, for copies that lost their capitals.
+
+    A short item takes the largest power of two that fits as its width, so that documents are cut in few ways.
+    """
     templates = _templates(items, row_key(id_col, text_col), text_of(text_col)).dropDuplicates(["key"])
-    sized = templates.withColumns({"item_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
-    starts = F.explode(F.sequence(F.lit(1), F.col("item_tokens") - F.col("width") + 1))
-    windows = sized.where(F.col("item_tokens") >= min(MIN_ITEM_TOKENS, window)).withColumn("item_start", starts)
+    n_tokens = F.size("words")
+    width = F.when(n_tokens >= window, window).otherwise(F.pow(2, F.length(F.bin(n_tokens)) - 1).cast("int"))
+    sized = templates.where(n_tokens > 0).withColumns({"item_tokens": n_tokens, "width": width})
+    windows = sized.withColumn("item_start", F.explode(F.sequence(F.lit(1), n_tokens - F.col("width") + 1)))
 
     words, template = (F.slice(name, F.col("item_start"), F.col("width")) for name in ("words", "template"))
     named = F.zip_with(template, words, lambda code, word: F.when(code == _NAME, F.xxhash64(word)).otherwise(code))
@@ -83,13 +83,14 @@ def _item_windows(items: DataFrame, id_col: str, text_col: str, window: int) ->
         "item_start",
         "width",
         F.zip_with(template, words, lambda code, word: F.when(code.isin(*_SLOTS), word)).alias("slots"),
+        F.zip_with(template, words, lambda code, word: F.when(code != _NUMBER, word)).alias("anchors"),
         F.explode(F.array_distinct(F.array(*map(F.xxhash64, (template, words, named))))).alias("hash"),
     )
 
 
 def _document_windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``hash`` of every window of the given widths. A window that is mostly slots would fit too many texts as a
-    template, so it is hashed by its words.
+    """The ``hash`` of the template of every window of the given widths. What looks like a name may be an ordinary word
+    in the item, so a window with one gets a second row with the hash of its words.
 
     Texts are first cut into overlapping stretches, so that no window carries its whole document along.
     """
@@ -106,18 +107,20 @@ def _document_windows(templates: DataFrame, widths: list[int]) -> DataFrame:
     windows = windows.withColumn("start", F.explode(F.sequence(F.lit(1), n_windows)))
 
     words, template = (F.slice(name, F.col("start"), F.col("width")) for name in ("words", "template"))
-    n_literal = F.size(reduce(F.array_remove, _SLOTS, template))
-    telling = 2 * n_literal >= F.col("width")
-    return windows.withColumn("hash", F.when(telling, F.xxhash64(template)).otherwise(F.xxhash64(words)))
+    hashes = F.array(F.xxhash64(template), F.when(F.array_contains(template, _NAME), F.xxhash64(words)))
+    return windows.withColumn("hash", F.explode(hashes)).where(F.isnotnull("hash"))
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """For each place of an item in a document, the item's tokens that are ``covered`` and how its slots are filled."""
+    """For each place of an item in a document: the item's tokens that are ``covered``, how its slots are filled, and
+    the number of different words, numbers apart, that both have in common there."""
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    tokens = hits.select("*", offset, F.posexplode(F.arrays_zip("slots", "words")))
+    tokens = hits.select("*", offset, F.posexplode(F.arrays_zip("slots", "words", "anchors")))
+    slot, word, anchor = (F.col("col")[name] for name in ("slots", "words", "anchors"))
     aligned = tokens.groupBy("key", "item", "item_tokens", "offset").agg(
         F.sort_array(F.collect_set(F.col("item_start") + F.col("pos"))).alias("covered"),
-        F.collect_set(F.when(F.col("col.slots").isNotNull(), F.col("col"))).alias("fillings"),
+        F.collect_set(F.when(slot.isNotNull(), F.col("col").dropFields("anchors"))).alias("fillings"),
+        F.size(F.collect_set(F.when(anchor == word, word))).alias("n_anchors"),
     )
     n_values = F.least(*(F.size(F.array_distinct(F.col("fillings")[side])) for side in ("slots", "words")))
     return aligned.withColumns(
@@ -135,6 +138,7 @@ def find_leaks(
     min_tokens: int = 13,
     min_coverage: float = 0.7,
     min_consistency: float = 0.8,
+    min_anchors: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -143,13 +147,14 @@ def find_leaks(
     """A written table of the documents that hold a benchmark item, one row for each document and item.
 
     Case, punctuation and spacing are ignored. A place counts if its slots' values correspond nearly one to one: the
-    distinct values on either side are at least ``min_consistency`` of the distinct pairs. An item has leaked if such
-    places cover ``min_tokens`` of its tokens, or the share ``min_coverage`` of them. An item shorter than ``window``
-    must appear whole; one that is null or has under five tokens is never found.
+    distinct values on either side are at least ``min_consistency`` of the distinct pairs. If a slot has another value,
+    the place must also share ``min_anchors`` different words other than numbers with the item; a bare row of numbers or
+    names would fit any table. An item has leaked if such places cover ``min_tokens`` of its tokens, or the share
+    ``min_coverage`` of them. One that is shorter than ``window``, down to a single token, must appear whole.
 
     The columns are ``row_key``, ``item_id``, ``coverage`` and ``reparameterised`` (a slot has another value). Pass the
-    table to ``flag_leaks`` or ``drop_leaks``. A null text holds nothing, repeated rows on either side count once, and
-    an empty table on either side gives no rows.
+    table to ``flag_leaks`` or ``drop_leaks``. Texts of any length are searched whole. A null or empty text on either
+    side matches nothing, repeated rows count once, and an empty table on either side gives no rows.
     """
     with workspace(docs.sparkSession) as scratch:
         index = scratch.table(_item_windows(items, item_id_col, item_text_col, window))
@@ -162,9 +167,12 @@ def find_leaks(
             (F.col("skipped") + F.col("start")).alias("start"),
             F.slice("words", F.col("start"), F.col("width")).alias("words"),
         )
-        places = _alignments(lookup(candidates, index, ["hash", "width"], "inner"))
+        candidates = scratch.table(candidates)
+        places = _alignments(lookup(candidates, index, ["hash", "width"], "inner", sized_by=candidates))
         found = (
             places.where(F.col("consistency") >= min_consistency)
+            .where(~F.col("changed") | (F.col("n_anchors") >= min_anchors))
+            .where((F.col("item_tokens") >= window) | (F.size("covered") == F.col("item_tokens")))
             .groupBy(F.col("key").alias("row_key"), "item", "item_tokens")
             .agg(
                 F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),

@@ -38,7 +38,9 @@ def test_variants_of_an_item(spark):
         (re.sub(r"\d+", "3", SUM), [], False),
         ("What do honey bees eat?", [2], False),
         ("what do honey bees drink", [], False),
-        ("too short", [], False),
+        ("Too short!", [3], False),
+        ("too long", [], False),
+        ("do honey bees eat", [], False),
     ]
     draw = random.Random(0)
     texts = [f"{prose(draw, draw.randint(100, 130))} {text} {prose(draw, 9)}" for text, _, _ in cases]
@@ -47,6 +49,77 @@ def test_variants_of_an_item(spark):
     assert found == [(bool(item_ids), item_ids, changed) for _, item_ids, changed in cases]
 
 
+def test_questions_that_are_mostly_slots(spark):
+    items = [
+        "John Smith drives 60 miles in 2 hours. Mary Jones drives 90 miles in 3 hours. Who is faster?",
+        "Convert 12 miles 300 yards into kilometers and meters.",
+        "Who wrote Moby Dick?",
+        "What is 15% of 80 dollars?",
+    ]
+    cases = {
+        "Omar Reyes drives 75 km in 4 minutes. Ada King drives 110 km in 5 minutes. Who is faster?": [0],
+        "Convert 7 miles 45 yards into kilometers and meters.": [1],
+        "Convert 3 pounds 9 ounces into kilograms and grams.": [1],
+        "Who wrote Moby Dick?": [2],
+        "who wrote moby dick": [2],
+        "What is 35% of 120 euros?": [3],
+        "the man who wrote Oliver Twist": [],
+        "Omar Reyes 75 km 4 minutes Ada King 110 km 5 minutes": [],
+        "Total " + " ".join(map(str, range(100, 140))): [],
+    }
+    docs = documents(spark, [(n, f"some words before. {text} and some after") for n, text in enumerate(cases)])
+    assert tuples(flagged(docs, benchmark(spark, *items, SUM)), "doc_id", "item_ids") == list(enumerate(cases.values()))
+
+
+def holds_item(text: str, item: str) -> bool:
+    """Lay the item against every place of the text, both of plain words, numbers, capitalised names and units."""
+
+    def template(tokens, names=True):
+        def slot(token):
+            if token.isdigit() or token in decontamination.UNITS:
+                return token.isdigit()
+            return "<name>" if names and token.istitle() else token.lower()
+
+        return list(map(slot, tokens))
+
+    words, wanted, covered = text.split(), item.split(), set()
+    width = max(size for size in (1, 2, 4, 8) if size <= len(wanted))
+    for offset in range(-len(wanted), len(words)):
+        places = set()
+        for start in range(max(-offset, 0), len(wanted) - width + 1):
+            window, own = template(words[start + offset : start + offset + width]), wanted[start : start + width]
+            if window in (template(own), template(own, names=False)):
+                places.update(range(start, start + width))
+        pairs = {(wanted[place], words[place + offset]) for place in places}
+        fillings = {(old, new) for old, new in pairs if template([old]) != [old]}
+        consistent = min(len({pair[side] for pair in fillings}) for side in (0, 1)) >= 0.8 * len(fillings)
+        anchored = sum(old == new and not old.isdigit() for old, new in pairs) >= 3 or all(a == b for a, b in pairs)
+        if consistent and anchored and (len(wanted) >= 8 or len(places) == len(wanted)):
+            covered |= places
+    return len(covered) >= 13 or len(covered) / len(wanted) >= 0.7
+
+
+def test_templates_equal_trying_every_place(spark):
+    draw = random.Random(0)
+    kinds = [prose(draw, 12).split(), "Ann Bob Eva Raj Zoë".split(), "1 7 12 40 365".split(), "km kg hours".split()]
+    kind_of = {token: kind for kind in kinds for token in kind}
+
+    def tokens(n_tokens):
+        return [draw.choice(kind) for kind in draw.choices(kinds, [3, 1, 2, 1], k=n_tokens)]
+
+    def varied(item):
+        share, part = draw.choice([0, 0.2, 0.6]), item[draw.choice([0, 0, 1, 4]) :]
+        return [draw.choice(kind_of[old]) if old not in kinds[0] and draw.random() < share else old for old in part]
+
+    items = [tokens(n_tokens) for n_tokens in (2, 3, 5, 7, 8, 9, 12, 16, 25)]
+    texts = [" ".join(tokens(draw.randrange(5)) + varied(draw.choice(items)) + tokens(3)) for _ in range(300)]
+    items = list(map(" ".join, items))
+    expected = [[n for n, item in enumerate(items) if holds_item(text, item)] for text in texts]
+    found = flagged(documents(spark, enumerate(texts)), benchmark(spark, *items)).orderBy("doc_id").collect()
+    assert [row.item_ids for row in found] == expected
+    assert 50 < sum(row.contaminated for row in found) < 250 and sum(row.reparameterised for row in found) > 15
+
+
 def test_query_equals_searching_for_each_item(spark, sample_dir):
     def plain(text):
         return " ".join(["", *re.findall(r"[^\W_]+", text.lower()), ""])
