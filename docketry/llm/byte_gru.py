@@ -1,6 +1,7 @@
 """A bidirectional gated recurrent network that labels every byte of a sequence, in NumPy.
 
-Sequences are the columns of a ``(steps, batch)`` array of bytes, filled up with ``PAD``.
+Training reads short sequences, the columns of a ``(steps, batch)`` array of bytes. Prediction reads a stream of any
+length, in which ``PAD`` separates the texts, and carries both directions' states from one end of a text to the other.
 """
 
 from collections.abc import Iterable, Iterator
@@ -8,9 +9,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-# This byte never occurs in UTF-8. It holds the update gate shut, so that the state passes over it unchanged.
+# This byte never occurs in UTF-8. It shuts both gates, which puts the state back to zero.
 PAD = 255
 
+# A stream is read in lanes side by side, whose states are compared after every block of steps.
+_LANE_BYTES, _BLOCK_BYTES = 2048, 64
+
+# States that are this close count as one; single precision rounds them about as much.
+_SAME_STATE = 1e-5
+
+# Positions times labels that are held at once.
+_MAX_LOGITS = 1 << 23
+
 _RESET, _UPDATE, _CANDIDATE = range(3)
 _DIRECTIONS = slice(None), slice(None, None, -1)
 
@@ -35,16 +45,16 @@ def initial_weights(n_hidden: int, n_labels: int, random: np.random.Generator) -
     """Small random weights."""
     embedding = random.normal(0, 0.1, (2, 3, 256, n_hidden))
     embedding[:, _UPDATE] += 1
-    embedding[:, _UPDATE, PAD] = 1e4
+    embedding[:, :_CANDIDATE, PAD], embedding[:, _CANDIDATE, PAD] = -1e4, 0
     recurrent = random.normal(0, n_hidden**-0.5, (2, 3, n_hidden, n_hidden))
     output = random.normal(0, n_hidden**-0.5, (2, n_labels, n_hidden))
     return Weights(*(array.astype(np.float32) for array in (embedding, recurrent, output, np.zeros((n_labels, 1)))))
 
 
-def _read(weights: Weights, direction: int, codes: np.ndarray) -> Iterator[_Step]:
+def _read(weights: Weights, direction: int, codes: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+    """One direction's steps over bytes that are given in its reading order."""
     embedding, recurrent = weights.embedding[direction], weights.recurrent[direction]
-    state = np.zeros((codes.shape[1], recurrent.shape[-1]), recurrent.dtype)
-    for step_codes in codes[_DIRECTIONS[direction]]:
+    for step_codes in codes:
         gates, recalled = embedding.take(step_codes, axis=1), state @ recurrent
         # The logistic function by way of tanh, which NumPy computes fastest and which cannot overflow.
         switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
@@ -60,20 +70,59 @@ def _read(weights: Weights, direction: int, codes: np.ndarray) -> Iterator[_Step
         yield _Step(before, gates, recalled[_CANDIDATE], state)
 
 
-def _probabilities(weights: Weights, codes: np.ndarray, readings: list[Iterable[_Step]]) -> np.ndarray:
-    logits = np.tile(weights.bias, (len(codes), 1, codes.shape[1]))
-    for order, output, steps in zip(_DIRECTIONS, weights.output, readings):
-        for at_step, step in zip(logits[order], steps):
-            at_step += output @ step.state.T
-    logits -= logits.max(axis=1, keepdims=True)
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Turn logits into probabilities in place. Labels are the last axis but one."""
+    logits -= logits.max(axis=-2, keepdims=True)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
+    logits /= logits.sum(axis=-2, keepdims=True)
     return logits
 
 
-def label_positions(weights: Weights, codes: np.ndarray) -> np.ndarray:
-    """The ``(steps, labels, batch)`` probabilities of each label at each position."""
-    return _probabilities(weights, codes, [_read(weights, direction, codes) for direction in range(2)])
+def _scan(weights: Weights, direction: int, stream: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One direction's share of the ``(labels, positions)`` logits, and its last state, given its first.
+
+    One step at a time would leave NumPy idle. So all lanes are read at once from a guessed state. A lane is then read
+    again from the state in which the one before it really ends, until it falls in with its earlier reading. That
+    takes as long as the network remembers, and is repeated until no lane's start has moved.
+    """
+    order, output = _DIRECTIONS[direction], weights.output[direction]
+    blocks = stream[order].reshape(-1, _LANE_BYTES // _BLOCK_BYTES, _BLOCK_BYTES).transpose(1, 2, 0)
+    n_lanes = blocks.shape[-1]
+    logits = np.empty((*blocks.shape[:2], len(output), n_lanes), output.dtype)
+    states = np.full((len(blocks) + 1, n_lanes, len(first)), np.inf, output.dtype)
+    states[0], lanes = first, np.arange(n_lanes)
+    while len(lanes):
+        for number, block in enumerate(blocks):
+            shares = np.empty((_BLOCK_BYTES, len(output), len(lanes)), output.dtype)
+            for share, step in zip(shares, _read(weights, direction, block[:, lanes], states[number, lanes])):
+                np.matmul(output, step.state.T, out=share)
+            logits[number][..., lanes if len(lanes) < n_lanes else slice(None)] = shares
+            moved = np.abs(step.state - states[number + 1, lanes]).max(axis=1) > _SAME_STATE
+            lanes = lanes[moved]
+            if not len(lanes):
+                break
+            states[number + 1, lanes] = step.state[moved]
+        lanes = 1 + np.flatnonzero(np.abs(states[-1, :-1] - states[0, 1:]).max(axis=1) > _SAME_STATE)
+        states[0, lanes] = states[-1, lanes - 1]
+    return logits.transpose(2, 3, 0, 1).reshape(len(output), -1)[:, order], states[-1, -1]
+
+
+def label_stream(weights: Weights, codes: np.ndarray, max_logits: int = _MAX_LOGITS) -> Iterator[np.ndarray]:
+    """The ``(labels, positions)`` probabilities of consecutive chunks of a stream of bytes.
+
+    They are those of one unbroken pass in each direction. Memory is bounded by the chunk, not by the stream.
+    """
+    chunk_bytes = max(max_logits // len(weights.bias) // _LANE_BYTES, 1) * _LANE_BYTES
+    stream = np.pad(codes, (0, -len(codes) % _LANE_BYTES), constant_values=PAD)
+    starts, from_left = range(0, len(stream), chunk_bytes), np.zeros(weights.recurrent.shape[-1])
+    from_right = [from_left]
+    for start in reversed(starts[1:]):
+        from_right.append(_scan(weights, 1, stream[start : start + chunk_bytes], from_right[-1])[1].copy())
+    for start in starts:
+        logits, from_left = _scan(weights, 0, stream[start : start + chunk_bytes], from_left)
+        logits += _scan(weights, 1, stream[start : start + chunk_bytes], from_right.pop())[0]
+        logits += weights.bias
+        yield _softmax(logits)[:, : len(codes) - start]
 
 
 def _back_through_time(steps: list[_Step], from_output: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -98,8 +147,11 @@ def _back_through_time(steps: list[_Step], from_output: np.ndarray, recurrent: n
 
 def loss_and_gradients(weights: Weights, codes: np.ndarray, labels: np.ndarray) -> tuple[float, Weights]:
     """The mean cross-entropy over all positions but the padding, given a label for each, and its gradients."""
-    readings = [list(_read(weights, direction, codes)) for direction in range(2)]
-    probabilities = _probabilities(weights, codes, readings)
+    blank = np.zeros((codes.shape[1], weights.recurrent.shape[-1]), weights.recurrent.dtype)
+    readings = [list(_read(weights, direction, codes[order], blank)) for direction, order in enumerate(_DIRECTIONS)]
+    states = [np.stack([step.state for step in steps]) for steps in readings]
+    shares = (output @ read[order].swapaxes(1, 2) for output, read, order in zip(weights.output, states, _DIRECTIONS))
+    probabilities = _softmax(sum(shares) + weights.bias)
     share = ((codes != PAD) / np.count_nonzero(codes != PAD)).astype(probabilities.dtype)[:, None]
     truth = labels[:, None] == np.arange(len(weights.bias))[:, None]
     loss = -(share * truth * np.log(np.maximum(probabilities, 1e-30))).sum()
@@ -107,9 +159,9 @@ def loss_and_gradients(weights: Weights, codes: np.ndarray, labels: np.ndarray)
 
     gradients = Weights(*map(np.zeros_like, weights))
     gradients.bias[:, 0] = by_logits.sum(axis=(0, 2))
-    used = np.flatnonzero(np.bincount(codes.ravel()))
+    used = np.flatnonzero(np.bincount(codes.ravel())[:PAD])
     for direction, (order, steps) in enumerate(zip(_DIRECTIONS, readings)):
-        gradients.output[direction] = (by_logits[order] @ np.stack([step.state for step in steps])).sum(axis=0)
+        gradients.output[direction] = (by_logits[order] @ states[direction]).sum(axis=0)
         from_output = by_logits[order].swapaxes(1, 2) @ weights.output[direction]
         by_inputs, gradients.recurrent[direction] = _back_through_time(steps, from_output, weights.recurrent[direction])
         occurs = (used[:, None] == codes[order].ravel()).astype(by_inputs.dtype)

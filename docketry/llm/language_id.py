@@ -1,5 +1,11 @@
-"""Language identification with a bidirectional GRU over bytes. Prediction reads whole texts and shuffles nothing."""
+"""Language identification with a bidirectional GRU over bytes. Prediction reads whole texts and shuffles nothing.
 
+Beside the languages of its examples, the network learns a label for none of them. It is taught by the same examples in
+disguise, so that an unknown language or mere junk gets low scores, rather than those of the nearest known language.
+"""
+
+import itertools
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,124 +18,148 @@ from pyspark.sql import functions as F
 from docketry.llm import byte_gru
 from docketry.llm.rows import text_of, with_fields
 from docketry.llm.tables import use_small_batches
-from docketry.llm.words import in_slices, offsets_of, sum_groups
+from docketry.llm.words import framed_bytes, in_slices, offsets_of, sum_groups
+from docketry.operators.groups import top_per_key
 
 UNDETERMINED = "und"
 
-# The network reads a text in segments of this many bytes, in training as in prediction.
+# The stretch of a text that has one best language, for ``segment_score``.
 SEGMENT_BYTES = 128
 
-_EXCERPT_CHARS, _TRAINING_BATCH, _PREDICTION_BATCH, _LEARNING_RATE = 512, 64, 1024, 0.03
+# Training shuffles the texts in pieces of some characters, and unrolls the network over a window of bytes at a time.
+_PIECE_CHARS, _WINDOW_BYTES, _TRAINING_BATCH, _LEARNING_RATE = 200, 128, 96, 0.03
+
+# How much likelier a text is taken to be in a given known language than in none. Training shows both equally often.
+_KNOWN_ODDS = 5
+
+_VOWELS = frozenset("aeiouy")
+
+# The code points from Greek to Hangul, among which a made-up alphabet is placed.
+_SCRIPTS = 0x370, 0xD000
 
 # The bytes whose labels are pooled: a-z, and all that make up characters beyond ASCII.
 _VOTES = np.array([chr(byte).islower() if byte < 128 else byte != byte_gru.PAD for byte in range(256)], np.float32)
 
+_PAD = bytes([byte_gru.PAD])
+
 
 class LanguageModel(NamedTuple):
-    """The learned languages in alphabetical order, and the network that tells them apart, if there are any."""
+    """The learned languages in alphabetical order, and the network that tells them apart, if there are any.
+
+    The network's last label stands for none of them.
+    """
 
     languages: list[str]
     weights: byte_gru.Weights | None
 
 
-def _padded(text: bytes) -> bytes:
-    """The text with A-Z in lower case, filled up to one or more whole segments."""
-    return text.lower() + bytes([byte_gru.PAD]) * (-len(text) % SEGMENT_BYTES if text else SEGMENT_BYTES)
-
-
 def _sample(docs: DataFrame, max_examples: int, text_col: str, lang_col: str) -> list[tuple[str, str]]:
-    """Up to ``max_examples`` excerpts from anywhere in the texts, shared equally among the languages.
+    """Up to ``max_examples`` different whole texts that have a letter, taken from the languages in turn.
 
     Rows are drawn by the hash of their text, so the sample does not depend on how the table is partitioned.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
-    labelled = labelled.dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count()
-    quota = max_examples / max(sizes.count(), 1)
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    # Only the largest languages need thinning out, and no more of them than there are examples are broadcast.
-    largest = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(max_examples))
-    drawn = labelled.join(largest, "lang", "left").withColumn("place", draw * F.coalesce("count", F.lit(1)))
-    excerpt = F.substring("text", start, _EXCERPT_CHARS).alias("excerpt")
-    excerpts = drawn.where(F.col("place") < 2 * quota).select("place", "lang", excerpt)
-    usable = excerpts.where(F.col("excerpt").rlike(r"\p{L}")).distinct()
-    return [(row.lang, row.excerpt) for row in usable.orderBy(*usable.columns).limit(max_examples).collect()]
-
-
-def _training_batches(pools: list[list[bytes]], random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless batches of random segments, with all languages equally likely. Half of the segments change language
-    midway, which teaches the network to label positions rather than segments."""
-
-    def piece(length: int) -> tuple[bytes, int]:
-        label = random.integers(len(pools))
-        excerpt = pools[label][random.integers(len(pools[label]))]
-        start = random.integers(max(len(excerpt) - length, 0) + 1)
-        return excerpt[start : start + length], label
-
-    while True:
-        segments, labels = [], np.zeros((SEGMENT_BYTES, _TRAINING_BATCH), np.int64)
-        for column in range(_TRAINING_BATCH):
-            head, labels[:, column] = piece(random.integers(1, SEGMENT_BYTES) if column % 2 else SEGMENT_BYTES)
-            tail, labels[len(head) :, column] = piece(SEGMENT_BYTES - len(head) if column % 2 else 0)
-            segments.append(_padded(head + tail))
-        yield np.frombuffer(b"".join(segments), np.uint8).reshape(-1, SEGMENT_BYTES).T, labels
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
+    ranked = top_per_key(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples, "place")
+    drawn = usable.join(F.broadcast(ranked.orderBy("place", "lang").limit(max_examples)), ["lang", "draw"])
+    return sorted(map(tuple, drawn.select("lang", "text").distinct().collect()))
+
+
+def _disguised(piece: str, random: np.random.Generator) -> str:
+    """The piece in no known language: with other vowels and consonants, any other letters, or in another script."""
+    letters, way = sorted({*filter(str.isalpha, piece.lower()), *string.ascii_lowercase}), random.integers(4)
+    if way == 0:
+        first = int(np.exp(random.uniform(*np.log(_SCRIPTS))))
+        others = [chr(first + step) for step in random.permutation(len(letters))]
+    else:
+        others = random.permutation(letters).tolist()
+    if way > 1:
+        letters, others = (sorted(side, key=_VOWELS.__contains__) for side in (letters, others))
+    return piece.lower().translate(str.maketrans(dict(zip(letters, others))))
+
+
+def _epoch(pools: list[list[str]], random: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Batches of bytes and labels that hold every piece of every language, the rarer languages' more than once.
+
+    Pieces follow one another at random, which teaches the network to label positions rather than windows.
+    """
+    batch_bytes = _WINDOW_BYTES * _TRAINING_BATCH
+    share = max(sum(map(len, pools)) // len(pools), _TRAINING_BATCH)
+    pieces = [
+        (piece, label)
+        for label, pool in enumerate(pools)
+        for piece in itertools.islice(itertools.cycle(pool), max(len(pool), share))
+    ]
+    pieces += [(_disguised(pieces[number][0], random), len(pools)) for number in random.choice(len(pieces), share)]
+    random.shuffle(pieces)
+    parts = [piece.encode().lower() + _PAD * (len(piece) < _PIECE_CHARS) for piece, _ in pieces]
+    codes = np.frombuffer(b"".join(parts), np.uint8)
+    labels = np.repeat(np.array([label for _, label in pieces], np.int16), list(map(len, parts)))
+    shape = -(-len(codes) // batch_bytes), _TRAINING_BATCH, _WINDOW_BYTES
+    return list(zip(*(np.resize(values, shape).swapaxes(1, 2) for values in (codes, labels))))
 
 
 def train_language_model(
     docs: DataFrame,
-    max_examples: int = 8000,
+    max_examples: int = 800,
     n_hidden: int = 16,
-    n_updates: int = 150,
+    min_updates: int = 150,
     text_col: str = "text",
     lang_col: str = "lang",
     seed: int = 0,
 ) -> LanguageModel:
-    """Train the network by backpropagation through time on rows whose language is known.
+    """Train the network by truncated backpropagation through time on rows whose language is known.
 
-    ``max_examples`` bounds the rows that are learned from; each gives an excerpt of 512 characters. Rows with a null
-    language or without a letter teach nothing, and copies count once. Without any row, the model knows no language.
-    Raise ``n_hidden`` and ``n_updates`` for more than a dozen languages.
+    ``max_examples`` bounds the rows that are learned from. Every byte of their texts is trained on, and a small sample
+    is gone through again until there have been ``min_updates`` updates. Rows with a null language or without a letter
+    teach nothing, and copies count once. Without any row, the model knows no language. Raise ``max_examples`` and
+    ``n_hidden`` for more than a dozen languages.
     """
-    pools: dict[str, list[bytes]] = {}
-    for language, excerpt in sorted(_sample(docs, max_examples, text_col, lang_col)):
-        pools.setdefault(language, []).append(excerpt.encode())
+    pools: dict[str, list[str]] = {}
+    for language, text in _sample(docs, max_examples, text_col, lang_col):
+        pools.setdefault(language, []).extend(text[at : at + _PIECE_CHARS] for at in range(0, len(text), _PIECE_CHARS))
     if not pools:
         return LanguageModel([], None)
-    random = np.random.default_rng(seed)
-    weights = byte_gru.initial_weights(n_hidden, len(pools), random)
-    batches = _training_batches(list(pools.values()), random)
-    return LanguageModel(list(pools), byte_gru.fit(weights, batches, n_updates, _LEARNING_RATE))
+    random, batches = np.random.default_rng(seed), []
+    while len(batches) < max(min_updates, 1):
+        batches += _epoch(list(pools.values()), random)
+    weights = byte_gru.initial_weights(n_hidden, len(pools) + 1, random)
+    weights = byte_gru.fit(weights, batches, len(batches), _LEARNING_RATE)
+    weights.bias[-1] -= np.log(_KNOWN_ODDS)
+    return LanguageModel(list(pools), weights)
 
 
-def _labelled(weights: byte_gru.Weights, padded: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All segments of the texts in order, a batch at a time, with the probabilities at each position."""
-    segments = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, SEGMENT_BYTES)
-    for start in range(0, len(segments), _PREDICTION_BATCH):
-        codes = np.ascontiguousarray(segments[start : start + _PREDICTION_BATCH].T)
-        yield codes, byte_gru.label_positions(weights, codes)
+def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes, with A-Z in lower case and ``PAD`` after each text, and the texts' offsets."""
+    data, offsets = framed_bytes(texts, after=_PAD)
+    return np.frombuffer(data.lower(), np.uint8), offsets
 
 
 def _pooled(weights: byte_gru.Weights, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the mean probability over its letters' bytes of each language, and of each segment's best one."""
-    padded = [_padded(text) for text in texts.cast(pa.binary()).to_pylist()]
-    votes = [np.einsum("slb,sb->lb", labels, _VOTES.take(codes)).T for codes, labels in _labelled(weights, padded)]
-    votes, offsets = np.concatenate(votes), offsets_of([len(text) // SEGMENT_BYTES for text in padded])
-    totals, best = (sum_groups(values, offsets, np.float64) for values in (votes, votes.max(axis=1)))
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    n_votes = np.where(has_letter, np.maximum(totals.sum(axis=1), 1e-9), np.inf)
-    return totals / n_votes[:, None], best / n_votes
+    codes, offsets = _stream(texts)
+    segments = [np.arange(start, end, SEGMENT_BYTES) for start, end in itertools.pairwise(offsets)]
+    bounds, votes, done = np.concatenate([*segments, offsets[-1:]]), 0, 0
+    for labels in byte_gru.label_stream(weights, codes):
+        labels *= _VOTES.take(codes[done : done + labels.shape[1]])
+        votes += sum_groups(labels.T, np.clip(bounds - done, 0, labels.shape[1]), np.float32)
+        done += labels.shape[1]
+    per_text = offsets_of(list(map(len, segments)))
+    totals, best = (sum_groups(values, per_text, np.float64) for values in (votes, votes[:, :-1].max(axis=1)))
+    n_votes = np.maximum(totals.sum(axis=1), 1e-9)
+    return totals[:, :-1] / n_votes[:, None], best / n_votes
 
 
 def _runs(model: LanguageModel, texts: pa.Array) -> Iterator[list[tuple[str, int, int]]]:
-    """For each text, the runs of characters whose first bytes have the same most likely language."""
-    padded = [_padded(text) for text in texts.cast(pa.binary()).to_pylist()]
-    best = np.concatenate([labels.argmax(axis=1).T.ravel() for _, labels in _labelled(model.weights, padded)])
-    for text, labels in zip(padded, np.split(best, np.cumsum([len(text) for text in padded]))):
-        codes = np.frombuffer(text, np.uint8)
-        labels = labels[(codes >> 6 != 2) & (codes != byte_gru.PAD)]
+    """For each text, the runs of characters whose first bytes have the same most likely label."""
+    (codes, offsets), names = _stream(texts), [*model.languages, UNDETERMINED]
+    chunks = byte_gru.label_stream(model.weights, codes)
+    best = np.concatenate([labels.argmax(axis=0).astype(np.int16) for labels in chunks])
+    opens_character = (codes >> 6 != 2) & (codes != byte_gru.PAD)
+    for first, last in itertools.pairwise(offsets):
+        labels = best[first:last][opens_character[first:last]]
         starts = np.flatnonzero(np.diff(labels, prepend=-1)).tolist()
-        yield [(model.languages[labels[start]], start, end) for start, end in zip(starts, [*starts[1:], len(labels)])]
+        yield [(names[labels[start]], start, end) for start, end in zip(starts, [*starts[1:], len(labels)])]
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -139,11 +169,14 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names, n_languages = pa.array([UNDETERMINED, *model.languages]), len(model.languages)
         for texts in in_slices(batches):
-            scores, by_segment = np.zeros((len(texts), 1 + n_languages)), np.zeros(len(texts))
+            scores, by_segment, best = np.zeros((len(texts), 0)), np.zeros(len(texts)), np.zeros(len(texts), int)
             if n_languages:
-                scores[:, 1:], by_segment = _pooled(model.weights, texts)
-            lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * n_languages, scores[:, 1:].ravel())
-            fields = [names.take(scores.argmax(axis=1)), scores.max(axis=1), lists, by_segment]
+                scores, by_segment = _pooled(model.weights, texts)
+                no_letter = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+                best = 1 + scores.argmax(axis=1)
+                scores[no_letter] = by_segment[no_letter] = best[no_letter] = 0
+            lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * n_languages, scores.ravel())
+            fields = [names.take(best), scores.max(axis=1, initial=0), lists, by_segment]
             yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "lang_scores", "segment_score"])
 
     return predict(text)
@@ -153,8 +186,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Add ``lang_pred``, its ``score``, ``lang_scores`` in the order of ``model.languages``, and ``segment_score``.
 
     The network labels every byte, and the probabilities of the letters are averaged, so that a mixed text's scores
-    follow its languages' shares. For ``segment_score`` each segment counts with its own best language: it stays high
-    where a text quotes another language, and is low only where the network recognises none. Scores lie from 0 to 1.
+    follow its languages' shares. What they leave of 1 is the share in no known language. For ``segment_score`` each
+    segment counts with its own best language: it stays high where a text quotes another language, and is low only
+    where the network recognises none. Scores lie from 0 to 1. A text of any length is read as one sequence.
 
     Ties go to the first language. A text that is null or has no letter, and any text under a model without languages,
     is ``und`` with scores of 0. Columns of those names are replaced. Every row is judged on its own, so repeated rows
@@ -166,7 +200,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 def label_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_spans``, the labels before pooling: each stretch's ``lang``, ``start`` and ``end`` in code points.
 
-    A null or empty text has no spans, nor has any text under a model without languages.
+    A stretch in no known language is ``und``. A null or empty text has no spans, nor has any text under a model without
+    languages, and one of any length is read as one sequence. A column of that name is replaced. Every row is labelled
+    on its own, so repeated rows and empty tables need no rule.
     """
 
     @F.arrow_udf("ARRAY<STRUCT<lang: STRING, start: BIGINT, end: BIGINT>>")
@@ -181,10 +217,11 @@ def label_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_col: str = "text", mixed: bool = False
 ) -> DataFrame:
-    """The rows, with their own columns, that have a letter and a language with at least ``min_score``.
+    """The rows, with their own columns, that have a letter and a known language with at least ``min_score``.
 
-    With ``mixed``, the language may change within a text, so that translations and long quotations stay. A model
-    without languages has no ground to reject a text, so then only those without a letter go.
+    Texts in other languages or scripts go, and so does junk. With ``mixed``, the language may change within a text, so
+    that translations and long quotations stay. A model without languages has no ground to reject a text, so then only
+    those without a letter go.
     """
     text = text_of(text_col)
     if not model.languages:

@@ -24,7 +24,7 @@ def model(spark):
     rows = [(text_in(language, 40, n), language) for n in range(30) for language in SYLLABLES]
     rows += [(None, "dd"), ("123", "dd"), ("unlabelled", None), rows[0]]
     docs = with_clashing_columns(spark.createDataFrame(rows, "text string, lang string"))
-    return language_id.train_language_model(docs, n_updates=60)
+    return language_id.train_language_model(docs, min_updates=60)
 
 
 def test_gradients_equal_finite_differences():
@@ -35,16 +35,69 @@ def test_gradients_equal_finite_differences():
     _, gradients = byte_gru.loss_and_gradients(weights, codes, labels)
     for name, gradient in gradients._asdict().items():
         nudge = 1e-6 * draw.normal(size=gradient.shape)
+        if name == "embedding":
+            # The entries of the byte that resets the state are constants.
+            nudge[:, :, byte_gru.PAD] = 0
         up, down = (weights._replace(**{name: getattr(weights, name) + sign * nudge}) for sign in (1, -1))
         change = byte_gru.loss_and_gradients(up, codes, labels)[0] - byte_gru.loss_and_gradients(down, codes, labels)[0]
         assert change / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
-def test_padding_changes_no_label():
-    weights, codes = byte_gru.initial_weights(4, 3, np.random.default_rng(0)), np.arange(97, 107)[:, None]
-    padded = np.vstack([codes, np.full((5, 1), byte_gru.PAD)])
-    expected = byte_gru.label_positions(weights, codes)
-    assert byte_gru.label_positions(weights, padded)[:10] == pytest.approx(expected, abs=1e-6)
+def plain_labels(weights: byte_gru.Weights, text: bytes) -> np.ndarray:
+    """Each byte's probabilities from one unbroken pass in each direction, in double precision."""
+    logits = np.tile(weights.bias.T.astype(float), (len(text), 1))
+    for direction, places in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(weights.recurrent.shape[-1])
+        for place in places:
+            given, recalled = weights.embedding[direction, :, text[place]], state @ weights.recurrent[direction]
+            reset, update = (np.tanh(given[:2] + recalled[:2]) + 1) / 2
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            logits[place] += weights.output[direction] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("reluctance", [0, 3])
+def test_lanes_and_chunks_equal_one_unbroken_pass(reluctance):
+    draw = np.random.default_rng(0)
+    weights = byte_gru.initial_weights(4, 3, draw)
+    # The more reluctant update gate remembers for thousands of steps, across several lanes.
+    weights.embedding[:, 1, : byte_gru.PAD] += reluctance
+    texts = [bytes(draw.integers(97, 123, length).tolist()) for length in (1, 15_000, 300, 2047, 5000)]
+    stream = np.frombuffer(bytes([byte_gru.PAD]).join(texts), np.uint8)
+    labels = np.hstack(list(byte_gru.label_stream(weights, stream, max_logits=20_000))).T[stream != byte_gru.PAD]
+    assert np.abs(labels - np.vstack([plain_labels(weights, text) for text in texts])).max() < 1e-4
+
+
+def test_scores_equal_pooling_a_plain_pass(spark, model):
+    texts = [f"{text_in('cc', 300)} 42! {text_in('aa', 500).upper()}", "ab", text_in("bb", 3)]
+    identified = language_id.identify_languages(documents(spark, enumerate(texts), 1), model)
+    for text, (_, scores) in zip(texts, tuples(identified, "doc_id", "lang_scores"), strict=True):
+        codes = text.encode().lower()
+        is_letter = [code > 127 or chr(code).isalpha() for code in codes]
+        assert scores == pytest.approx(plain_labels(model.weights, codes)[is_letter].mean(axis=0)[:-1], abs=1e-4)
+
+
+def test_a_text_whose_letters_come_last_is_learned_from(spark):
+    rows = [("12 34 " * 500 + text_in("cc", 20), "cc"), (text_in("aa", 20), "aa")]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "text string, lang string"), min_updates=30)
+    docs = documents(spark, [(1, text_in("aa", 9, seed=1)), (2, text_in("cc", 9, seed=1))])
+    assert tuples(language_id.identify_languages(docs, model), "doc_id", "lang_pred") == [(1, "aa"), (2, "cc")]
+
+
+def test_unknown_languages_and_junk_are_rejected(spark, sample_dir):
+    known = queries.load(spark, sample_dir, "documents")
+    model = language_id.train_language_model(known)
+    unknown = [
+        "هذا نص باللغة العربية وهو طويل بما فيه الكفاية",
+        "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa kirkkaasti järven yllä.",
+        "Это русский текст, который достаточно длинный для проверки",
+        "这是一个中文句子，用来测试语言识别。",
+        "asdkjh qwlekj zxcmnb poiuyt lkjhgf mnbvcx qweasd",
+    ]
+    docs = documents(spark, enumerate(unknown))
+    assert language_id.keep_identified(docs, model, mixed=True).isEmpty()
+    assert language_id.keep_identified(known, model, mixed=True).count() >= 0.995 * known.count()
+    assert {lang for (lang,) in tuples(language_id.identify_languages(docs, model), "lang_pred")} <= {*model.languages}
 
 
 def test_a_mixed_text_is_shared_out_over_its_whole_length(spark, model):
@@ -63,6 +116,15 @@ def test_every_position_is_labelled(spark, model):
     assert none == [] and statistics.mean(a == b for a, b in zip(found, expected, strict=True)) >= 0.95
 
 
+def test_spans_of_odd_rows(spark, model):
+    long_text = text_in("cc", 20_000)
+    docs = documents(spark, [(1, ""), (2, "жимо"), (2, "жимо"), (None, long_text)]).withColumn("lang_spans", F.lit(0))
+    labelled = language_id.label_spans(with_clashing_columns(docs), model)
+    ends = tuples(labelled, "doc_id", F.array_max("lang_spans.end"))
+    assert ends == [(1, None), (2, 4), (2, 4), (None, len(long_text))]
+    assert language_id.label_spans(docs.limit(0), model).isEmpty()
+
+
 def test_odd_rows(spark, model):
     babble = " ".join(text_in(language, 60) for language in SYLLABLES)
     rows = [(1, None), (2, ""), (3, "12 — 34 €"), (None, text_in("cc", 5)), *[(4, text_in("aa", 5).upper())] * 2]
