@@ -23,20 +23,20 @@ _NAME = re.compile(r"\*|[.#]?[\w-]+")
 _INLINE = (1, 0, 0, 0, 0)
 
 
-class _Rule(NamedTuple):
-    """``above`` lists the ancestors asked for from the inside out, each with whether it must be the direct parent."""
+class _Step(NamedTuple):
+    """One element of a selector. The next step is ``direct`` if it must be a child; the last one has ``declared``."""
 
-    subject: Names
-    above: list[tuple[Names, bool]]
+    names: Names
+    direct: bool
     rank: tuple[int, ...]
-    declared: list[tuple[str, str, str]]
+    declared: list[tuple[str, str, str]] | None
 
-    def matches(self, path: tuple[Names, ...]) -> bool:
-        depths = [len(path) - 1] if self.subject <= path[-1] else []
-        for names, direct in self.above:
-            reachable = [depth - 1 for depth in depths if depth] if direct else range(max(depths, default=0))
-            depths = [depth for depth in reachable if names <= path[depth]]
-        return bool(depths)
+
+class Awaited(NamedTuple):
+    """The steps of selectors that an element's ancestors have led up to, for any descendant and for children only."""
+
+    anywhere: frozenset[int] = frozenset()
+    directly: tuple[int, ...] = ()
 
 
 def names_of(element: Element) -> Names:
@@ -57,37 +57,48 @@ def _selectors(sheets: list[str]) -> Iterator[tuple[str, list[tuple[str, str, st
         depth = max(depth + (1 if brace == "{" else -1), 0)
 
 
-def _rule(selector: str, place: int, declared: list[tuple[str, str, str]]) -> _Rule:
-    steps = [
+def _steps(selector: str, place: int, declared: list[tuple[str, str, str]]) -> list[_Step]:
+    parts = [
         (frozenset(name if name[0] in ".#" else name.lower() for name in _NAME.findall(step)), bool(direct))
-        for step, direct in reversed(_STEP.findall(selector))
+        for step, direct in _STEP.findall(selector)
     ]
-    kinds = [name[0] for names, _ in steps for name in names if name != "*"]
-    return _Rule(steps[0][0], steps[1:], (0, kinds.count("#"), kinds.count("."), len(kinds), place), declared)
+    kinds = [name[0] for names, _ in parts for name in names if name != "*"]
+    rank = 0, kinds.count("#"), kinds.count("."), len(kinds), place
+    return [*(_Step(*part, rank, None) for part in parts[:-1]), _Step(*parts[-1], rank, declared)]
 
 
 class StyleSheets:
-    """A page's rules, filed under the most telling name of the element that each is about."""
+    """A page's rules. Selectors are matched step by step on the way down the tree, so depth costs nothing extra."""
 
     def __init__(self, sheets: list[str]):
-        self._rules: dict[str, list[_Rule]] = {}
+        self._steps: list[_Step] = []
+        self._first_steps: dict[str, list[int]] = {}
         for place, (selector, declared) in enumerate(_selectors(sheets)):
             if _SELECTOR.fullmatch(selector):
-                rule = _rule(selector, place, declared)
-                telling = max(rule.subject, key=lambda name: (name[0] == "#", name[0] == ".", name))
-                self._rules.setdefault(telling, []).append(rule)
-
-    def path_to(self, element: Element, parents: tuple[Names, ...]) -> tuple[Names, ...]:
-        """The names of the element's ancestors, then its own. A page without rules needs none."""
-        return (*parents, names_of(element)) if self._rules else ()
-
-    def declared(self, path: tuple[Names, ...], inline: str) -> dict[str, str]:
-        """The values that win for the last element of the path, given its ``style`` attribute."""
-        candidates = (rule for names in path[-1:] for name in names for rule in self._rules.get(name, ()))
-        blocks = [(rule.rank, rule.declared) for rule in candidates if rule.matches(path)]
+                steps = _steps(selector, place, declared)
+                telling = max(steps[0].names, key=lambda name: (name[0] == "#", name[0] == ".", name))
+                self._first_steps.setdefault(telling, []).append(len(self._steps))
+                self._steps += steps
+
+    def enter(self, element: Element, awaited: Awaited) -> tuple[dict[str, str], Awaited]:
+        """The values that win for the element, and what is awaited of those inside it."""
+        inline = element.attributes.get("style", "")
+        if not (self._steps or inline):
+            return {}, awaited
+        names, anywhere, directly = names_of(element), awaited.anywhere, []
+        blocks = [(_INLINE, _DECLARATION.findall(inline.lower()))]
+        openings = (number for name in names for number in self._first_steps.get(name, ()))
+        for number in (*awaited.anywhere, *awaited.directly, *openings):
+            if (step := self._steps[number]).names <= names:
+                if step.declared:
+                    blocks.append((step.rank, step.declared))
+                elif step.direct:
+                    directly.append(number + 1)
+                elif number + 1 not in anywhere:
+                    anywhere |= {number + 1}
         ranked = sorted(
             (bool(important), rank, place, name, value)
-            for rank, declared in [*blocks, (_INLINE, _DECLARATION.findall(inline.lower()))]
+            for rank, declared in blocks
             for place, (name, value, important) in enumerate(declared)
         )
-        return {name: value for *_, name, value in ranked}
+        return {name: value for *_, name, value in ranked}, Awaited(anywhere, tuple(directly))

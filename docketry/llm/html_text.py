@@ -2,13 +2,14 @@
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.html_style import StyleSheets
+from docketry.llm.html_style import Awaited, StyleSheets
 from docketry.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse
 from docketry.llm.rows import text_of, with_fields
 from docketry.llm.words import in_slices
@@ -25,11 +26,17 @@ _SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre ta
 _LINES = BLOCKS | frozenset("caption legend optgroup option".split())
 _INDENTED = frozenset("blockquote dd".split())
 
-# Wider cells stick out of their column, and wider tables are not aligned, so padding cannot dwarf the text.
-_MAX_COLUMN_WIDTH, _MAX_COLUMNS = 60, 50
+# The spaces that one page may be laid out with. They can grow with the square of its size, beyond what a row can hold.
+MAX_PADDING = 50_000_000
+
+# The HTML standard reads a larger colspan as this.
+_WIDEST_SPAN = 1000
 _CELL_SEPARATOR = " | "
 
-_SPACE_RUN = re.compile("  +")
+_SPACE_RUN, _LINE_START = re.compile("  +"), re.compile("\n(?!\n)")
+
+# Laying out an element yields the layouts of those inside it, to be finished before it goes on.
+_Layout = Iterator["_Layout"]
 
 # Roman numerals by value.
 _ROMAN = dict(zip([1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1], "m cm d cd c xc l xl x ix v iv i".split()))
@@ -61,95 +68,144 @@ def display_width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 1 + (unicodedata.east_asian_width(c) in "WF") for c in text)
 
 
+class _Padding:
+    """What is left of a page's spaces."""
+
+    def __init__(self, n_spaces: int):
+        self._left = n_spaces
+
+    def take(self, n_spaces: int) -> bool:
+        if enough := n_spaces <= self._left:
+            self._left -= n_spaces
+        return enough
+
+
 class _Flow:
-    """Text under construction. Spaces and line breaks are owed until more text follows, so that they collapse."""
+    """Text under construction. Spaces, line breaks and list markers are owed until text follows, so they collapse."""
 
-    def __init__(self):
+    def __init__(self, padding: _Padding):
         self._parts, self._breaks, self._space = [], 0, False
+        self._padding, self._margin, self._markers = padding, 0, []
 
     def separate(self, n_breaks: int) -> None:
-        self._breaks = max(self._breaks, n_breaks)
+        if not self._markers:
+            self._breaks = max(self._breaks, n_breaks)
 
-    def line_break(self) -> None:
-        self._breaks += 1
+    def line_break(self, n_breaks: int = 1) -> None:
+        self.separate(self._breaks + n_breaks)
+
+    def indent(self, marker: str) -> None:
+        """Begin a block whose first line has the marker, and whose other lines hang under its end."""
+        self._markers.append(marker)
+        self._margin += len(marker)
+
+    def unindent(self, marker: str) -> None:
+        self._margin -= len(marker)
+        if self._markers:
+            self._markers.pop()
+        else:
+            self._breaks = 0
+
+    def _write(self, text: str) -> None:
+        if self._parts:
+            self._parts.append("\n" * self._breaks or " " * self._space)
+        if self._markers or self._breaks and self._margin:
+            markers = "".join(self._markers)
+            self._parts.append(markers.rjust(self._margin) if self._padding.take(self._margin) else markers)
+            self._markers.clear()
+        self._parts.append(text)
+        self._breaks, self._space = 0, False
 
     def verbatim(self, text: str) -> None:
-        if text:
-            if self._parts:
-                self._parts.append("\n" * self._breaks or " " * self._space)
-            self._parts.append(text)
-            self._breaks, self._space = 0, False
+        rest = text.lstrip("\n")
+        self.line_break(len(text) - len(rest))
+        if lines := rest.rstrip("\n"):
+            hangs = self._margin and self._padding.take(self._margin * lines.count("\n"))
+            self._write(_LINE_START.sub("\n" + " " * self._margin, lines) if hangs else lines)
+            self.line_break(len(rest) - len(lines))
 
     def words(self, text: str) -> None:
         text = text.replace("\n", " ").replace("\t", " ").replace("\f", " ")
         if "  " in text:
             text = _SPACE_RUN.sub(" ", text)
         self._space |= text.startswith(" ")
-        self.verbatim(text.strip(" "))
+        if inner := text.strip(" "):
+            self._write(inner)
         self._space |= text.endswith(" ")
 
     def text(self) -> str:
-        return "".join(self._parts).strip("\n")
+        return "".join(self._parts)
 
 
-def _hanging(marker: str, text: str) -> str:
-    first, *rest = text.split("\n")
-    return "\n".join([marker + first, *(line and " " * len(marker) + line for line in rest)]) if text else ""
-
-
-def _aligned(rows: list[list[tuple[Element, str]]]) -> list[str]:
-    """The lines of a table, with every cell under the columns that it spans."""
-    placed, taken_until = [], [0] * _MAX_COLUMNS
+def _placed(rows: list[list[tuple[Element, str]]]) -> Iterator[list[tuple[int, int, list[str]]]]:
+    """Each row's cells as their first column, the column after their last, and their lines."""
+    taken, freed_after = bytearray(), defaultdict(list)
     for row_no, row in enumerate(rows):
-        column, cells = 0, []
+        end, cells = 0, []
         for cell, text in row:
-            while column < _MAX_COLUMNS and taken_until[column] > row_no:
-                column += 1
-            if column == _MAX_COLUMNS:
-                return [_CELL_SEPARATOR.join(text for _, text in unaligned) for unaligned in rows]
-            end = min(column + max(_number(cell, "colspan", 1), 1), _MAX_COLUMNS)
-            taken_until[column:end] = [row_no + (_number(cell, "rowspan", 1) or len(rows))] * (end - column)
+            column = free if (free := taken.find(0, end)) >= 0 else max(end, len(taken))
+            end = column + min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
             cells.append((column, end, text.split("\n")))
-            column = end
-        placed.append(cells)
+            if (n_rows := _number(cell, "rowspan", 1) or len(rows)) > 1:
+                taken += bytes(max(end - len(taken), 0))
+                taken[column:end] = b"\1" * (end - column)
+                freed_after[row_no + n_rows - 1].append((column, end))
+        for column, end in freed_after.pop(row_no, ()):
+            taken[column:end] = bytes(end - column)
+        yield cells
 
+
+def _aligned(rows: list[list[tuple[Element, str]]], padding: _Padding) -> list[str]:
+    """The lines of a table, with every cell under the columns that it spans."""
     # A column begins where the widest cell that ends before it leaves room.
-    begins = [0] * (_MAX_COLUMNS + 1)
+    placed, begins = list(filter(None, _placed(rows))), defaultdict(int)
     for column, end, lines in sorted((cell for cells in placed for cell in cells), key=lambda cell: cell[1]):
-        width = min(max(map(display_width, lines)), _MAX_COLUMN_WIDTH)
-        begins[end] = max(begins[end], begins[column] + width + len(_CELL_SEPARATOR))
+        begins[end] = max(begins[end], begins[column] + max(map(display_width, lines)) + len(_CELL_SEPARATOR))
+    heights = [max(len(lines) for _, _, lines in cells) for cells in placed]
+    if not padding.take(sum(height * begins[cells[-1][0]] for cells, height in zip(placed, heights))):
+        return [_CELL_SEPARATOR.join(text for _, text in row) for row in rows]
 
     output = []
-    for cells in placed:
-        for line_no in range(max((len(lines) for _, _, lines in cells), default=0)):
-            line, used = "", 0
+    for cells, height in zip(placed, heights):
+        for line_no in range(height):
+            parts, used = [], 0
             for column, _, lines in cells:
                 gap = _CELL_SEPARATOR.rjust(begins[column] - used) if column else ""
                 text = lines[line_no] if line_no < len(lines) else ""
-                line, used = line + gap + text, used + len(gap) + display_width(text)
-            if line.strip(_CELL_SEPARATOR):
+                parts += gap, text
+                used += len(gap) + display_width(text)
+            if (line := "".join(parts)).strip(_CELL_SEPARATOR):
                 output.append(line.rstrip())
     return output
 
 
 class _Renderer:
-    def __init__(self, sheets: list[str]):
-        self._sheets = StyleSheets(sheets)
+    def __init__(self, sheets: list[str], max_padding: int):
+        self._sheets, self._padding = StyleSheets(sheets), _Padding(max_padding)
 
     def page(self, body: Element) -> str:
         """The text of a page. Its body is always shown: pages hide it only until their scripts have run."""
-        return self.content(body, {"path": self._sheets.path_to(body, self._sheets.path_to(Element("html"), ()))})
+        _, awaited = self._sheets.enter(body, self._sheets.enter(Element("html"), Awaited())[1])
+        flow = _Flow(self._padding)
+        # With a stack of its own, the walk goes as deep as the page does.
+        unfinished = [self._fill(flow, body, {"awaited": awaited})]
+        while unfinished:
+            if inner := next(unfinished[-1], None):
+                unfinished.append(inner)
+            else:
+                unfinished.pop()
+        return flow.text()
 
     def _style(self, element: Element, inherited: dict) -> dict:
-        """The element's style, with its ``path`` for selectors to match. All but ``display`` is inherited."""
+        """The element's style, with the selectors' steps that are ``awaited``. All but ``display`` is inherited."""
         tag, attributes = element.tag, element.attributes
         if tag in _UNSHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
             return {"display": "none"}
-        style = {**inherited, "display": "", "path": self._sheets.path_to(element, inherited["path"])}
+        declared, awaited = self._sheets.enter(element, inherited["awaited"])
+        style = {**inherited, "display": "", "awaited": awaited}
         if tag in _PREFORMATTED:
             style["white-space"] = "pre"
-        if style["path"] or "style" in attributes:
-            style.update(self._sheets.declared(style["path"], attributes.get("style", "")))
+        style.update(declared)
         return style
 
     def _shown(self, parent: Element, inherited: dict) -> Iterator[tuple[Element | str, dict]]:
@@ -167,72 +223,77 @@ class _Renderer:
     def _parts(self, parent: Element, style: dict, tags) -> list[tuple[Element, dict]]:
         return [part for part in self._shown(parent, style) if not isinstance(part[0], str) and part[0].tag in tags]
 
-    def content(self, element: Element, style: dict) -> str:
-        """The text of the element's children."""
-        flow = _Flow()
-        self._fill(flow, element, style)
-        return flow.text()
-
-    def _fill(self, flow: _Flow, parent: Element, inherited: dict) -> None:
+    def _fill(self, flow: _Flow, parent: Element, inherited: dict) -> _Layout:
         step = -1 if "reversed" in parent.attributes else 1
         numbered = parent.tag == "ol"
         number = numbered and _number(parent, "start", len(self._parts(parent, inherited, ("li",))) if step < 0 else 1)
         for child, style in self._shown(parent, inherited):
             if isinstance(child, str):
                 (flow.verbatim if style.get("white-space", "").startswith("pre") else flow.words)(child)
+            elif child.tag == "br":
+                flow.line_break()
+            elif _is_inline(child.tag, style["display"]):
+                yield self._fill(flow, child, style)
             elif child.tag == "li" and numbered:
                 number = _number(child, "value", number)
-                self._place(flow, child, style, _counter(number, parent.attributes.get("type", "1")) + ". ")
+                yield self._block(flow, child, style, _counter(number, parent.attributes.get("type", "1")) + ". ")
                 number += step
             else:
-                self._place(flow, child, style, "- " if child.tag == "li" else "  " * (child.tag in _INDENTED))
-
-    def _place(self, flow: _Flow, element: Element, style: dict, marker: str) -> None:
-        tag, display = element.tag, style["display"]
-        if tag == "br":
-            return flow.line_break()
-        if display.startswith(("inline", "contents")) and tag != "table" or not display and tag not in _LINES:
-            return self._fill(flow, element, style)
+                yield self._block(flow, child, style, "- " if child.tag == "li" else "  " * (child.tag in _INDENTED))
+
+    def _block(self, flow: _Flow, element: Element, style: dict, marker: str) -> _Layout:
+        tag = element.tag
         n_breaks = 2 if tag in _SPACED and not (tag in LISTS and "in-list" in style) else 1
         if tag in LISTS:
             style["in-list"] = "yes"
         flow.separate(n_breaks)
         if tag == "table":
-            flow.verbatim(self._table(element, style))
+            yield self._table(flow, element, style)
         elif marker or tag in _PREFORMATTED:
-            flow.verbatim(_hanging(marker, self.content(element, style)))
+            flow.indent(marker)
+            yield self._fill(flow, element, style)
+            flow.unindent(marker)
         else:
-            self._fill(flow, element, style)
+            yield self._fill(flow, element, style)
         flow.separate(n_breaks)
 
-    def _table(self, table: Element, style: dict) -> str:
-        captions = [self.content(*caption) for caption in self._parts(table, style, ("caption",))]
+    def _table(self, flow: _Flow, table: Element, style: dict) -> _Layout:
         groups = [group for tag in ("thead", "tbody", "tfoot") for group in self._parts(table, style, (tag,))]
-        rows = [
-            [(cell, self.content(cell, cell_style)) for cell, cell_style in self._parts(*row, CELLS)]
-            for group in groups
-            for row in self._parts(*group, ("tr",))
-        ]
-        texts = [text for row in rows for _, text in row]
+        grid = [self._parts(*row, CELLS) for group in groups for row in self._parts(*group, ("tr",))]
+        rows = []
+        for boxes in self._parts(table, style, ("caption",)), *grid:
+            rows.append([])
+            for box, box_style in boxes:
+                yield self._fill(content := _Flow(self._padding), box, box_style)
+                rows[-1].append((box, content.text()))
+        captions, texts = [text for _, text in rows.pop(0)], [text for row in rows for _, text in row]
         # Cells with several paragraphs lay out the page rather than data, and read better one after the other.
         if any("\n\n" in text for text in texts):
-            return "\n\n".join(filter(None, captions + texts))
-        return "\n".join(filter(None, captions + _aligned(rows)))
+            flow.verbatim("\n\n".join(filter(None, captions + texts)))
+        else:
+            flow.verbatim("\n".join(filter(None, captions + _aligned(rows, self._padding))))
+
 
+def _is_inline(tag: str, display: str) -> bool:
+    return display.startswith(("inline", "contents")) and tag != "table" or not display and tag not in _LINES
 
-def render(html: str) -> str:
+
+def render(html: str, max_padding: int = MAX_PADDING) -> str:
     """All text that a browser would show for the page."""
     root, sheets = parse(html)
-    return _Renderer(sheets).page(root)
+    return _Renderer(sheets, max_padding).page(root)
 
 
-def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, html_col: str = "html", max_padding: int = MAX_PADDING) -> DataFrame:
     """Add ``text``, all visible text of each page, replacing a column of that name.
 
     White space collapses as in a browser. Paragraphs and headings are set off by empty lines, list items get bullets or
     numbers and are indented, and table cells are aligned in columns. Scripts, comments, the head, and whatever the
     ``hidden`` attribute, inline styles or style sheets hide are left out; menus and footers are visible and stay.
 
+    Pages may have any length and depth, and tables any width. A layout that would take more than ``max_padding`` spaces
+    could not be held as one value: such a page keeps all its text and lines, and only goes without further spaces.
+
     Broken markup is mended, never refused. A null or empty page has the empty text. Every row is rendered on its own,
     so repeated rows and empty tables need no rule.
     """
@@ -240,6 +301,6 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     @F.arrow_udf("string")
     def rendered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sources in in_slices(batches):
-            yield pa.array(map(render, sources.to_pylist()), pa.string())
+            yield pa.array((render(source, max_padding) for source in sources.to_pylist()), pa.string())
 
     return with_fields(pages, F.struct(rendered(text_of(html_col)).alias("text")))

@@ -1,6 +1,7 @@
 """A forgiving HTML tree builder, with the end tags and table parts that the HTML standard lets a page leave out."""
 
 import re
+from collections import defaultdict
 
 from docketry.operators.markup import decode_entities
 
@@ -22,6 +23,9 @@ _RAW_TEXT = {
     for tag in "iframe noembed noframes noscript script style textarea title xmp".split()
 }
 
+# Only within these does a tag close itself with a slash.
+_FOREIGN = "svg", "math"
+
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "tr"}
 _SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
@@ -38,9 +42,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, _SCOPE | {"ruby"})),
 }
 
-# As in browsers, elements nested deeper than a limit become siblings.
-MAX_DEPTH = 120
-
 # A tag, comment or declaration. Each alternative succeeds once begun, so matching takes linear time on any input.
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
@@ -59,34 +60,62 @@ class Element:
         self.tag, self.attributes, self.children = tag, attributes or {}, []
 
 
+# Holds the place of an element that has ended while others inside it are still open.
+_ENDED = Element("")
+
+
 class _Builder:
+    """The stack of open elements. It is indexed by tag, so that no step takes longer on a deeply nested page."""
+
     def __init__(self):
         self.open = [Element("body")]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
+
+    def _innermost(self, tags) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
     def _find(self, tags, scope) -> int:
         """The depth of the innermost open element with one of the tags, within the scope; 0 if there is none."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
-                return depth
-            if tag in scope:
-                break
-        return 0
+        depth = self._innermost(tags)
+        return 0 if 0 < depth < len(self.open) - 1 and self._innermost(scope) > depth else depth
+
+    def _enter(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self.open))
+        if element.tag not in BLOCKS:
+            self._inline_depths.append(len(self.open))
+        self.open.append(element)
+
+    def _leave(self, depth: int) -> None:
+        """End the element at the depth and all inside it."""
+        while len(self.open) > depth or self.open[-1] is _ENDED:
+            if (element := self.open.pop()) is not _ENDED:
+                self._depths[element.tag].pop()
+                if element.tag not in BLOCKS:
+                    self._inline_depths.pop()
+
+    def _leave_inline(self, depth: int) -> None:
+        """End the inline element at the depth. The blocks that were opened inside it go on."""
+        while self._inline_depths and self._inline_depths[-1] >= depth:
+            inner = self._inline_depths.pop()
+            self._depths[self.open[inner].tag].pop()
+            self.open[inner] = _ENDED
+        self._leave(len(self.open))
 
     def _close(self, tags, scope) -> bool:
         if depth := self._find(tags, scope):
-            del self.open[depth:]
+            self._leave(depth)
         return depth > 0
 
     def _push(self, element: Element) -> None:
         self.open[-1].children.append(element)
-        self.open.append(element)
+        self._enter(element)
 
     def add(self, node: Element | str) -> None:
         """Append to the current element. What stands in a table outside its cells is shown ahead of it."""
         parent = self.open[-1]
         if parent.tag in _TABLE_FRAME:
-            siblings = self.open[self._find(("table",), ()) - 1].children
+            siblings = self.open[self._innermost(("table",)) - 1].children
             siblings.insert(len(siblings) - 1, node)
         else:
             parent.children.append(node)
@@ -98,9 +127,9 @@ class _Builder:
         ancestors = ("tbody", "tr") if element.tag in CELLS else ("tbody",) if element.tag == "tr" else ()
         for depth, tag in enumerate(ancestors, table + 1):
             if depth >= len(self.open) or self.open[depth].tag not in (ROW_GROUPS if tag == "tbody" else (tag,)):
-                del self.open[depth:]
+                self._leave(depth)
                 self._push(Element(tag))
-        del self.open[table + 1 + len(ancestors) :]
+        self._leave(table + 1 + len(ancestors))
         self._push(element)
 
     def start(self, element: Element, self_closing: bool) -> None:
@@ -112,17 +141,14 @@ class _Builder:
         if tag in BLOCKS:
             self._close(("p",), _SCOPE)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-            self.open.pop()
-        del self.open[MAX_DEPTH:]
+            self._leave(len(self.open) - 1)
         self.add(element)
-        if tag not in VOID:
-            self.open.append(element)
-            if self_closing and self._find(("svg", "math"), ()):
-                self.open.pop()
+        if tag not in VOID and not (self_closing and (tag in _FOREIGN or self._innermost(_FOREIGN))):
+            self._enter(element)
 
     def end(self, tag: str) -> None:
         if self.open[-1].tag == tag:
-            self.open.pop()
+            self._leave(len(self.open) - 1)
         elif tag in _TABLE_PARTS or tag == "table":
             self._close((tag,), ("table", "template"))
         elif tag in BLOCKS or tag in _SCOPE:
@@ -132,8 +158,7 @@ class _Builder:
         elif tag == "br":
             self.add(Element(tag))
         elif depth := self._find((tag,), _SCOPE):
-            # An inline element ends, but the blocks that were opened inside it go on.
-            self.open[depth:] = [element for element in self.open[depth:] if element.tag in BLOCKS]
+            self._leave_inline(depth)
 
 
 def parse(html: str) -> tuple[Element, list[str]]:

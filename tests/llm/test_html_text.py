@@ -95,6 +95,49 @@ def test_deep_and_wide_pages_keep_their_text_in_linear_time(opening, piece):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<ul><li>", "<table><td>"])
+def test_hidden_text_stays_hidden_at_any_depth(opening):
+    hidden = "<div hidden><p><b>no</b></p></div><span class=x><i>no</i></span>"
+    assert render(f"<style>main .x i{{display:none}}</style><main>{opening * 3000}{hidden}yes").lstrip("- ") == "yes"
+
+
+def test_tables_of_any_width_line_up():
+    rows = [["w" * 70, *map(str, range(200))], ["x"] * 201]
+    first, second = render("<table>" + "".join("<tr><td>" + "<td>".join(row) for row in rows)).split("\n")
+    bars = [[place for place, character in enumerate(line) if character == "|"] for line in (first, second)]
+    assert bars[0] == bars[1] and len(bars[0]) == 200
+
+
+def test_a_page_that_runs_out_of_padding_loses_only_spaces():
+    page = PAGES["lists"][0] + PAGES["table"][0]
+    assert render(page, max_padding=0) != render(page)
+    assert render(page, max_padding=0).replace(" ", "") == render(page).replace(" ", "")
+
+
+STYLES = ["", "", "hidden", "class=a", "class=b", "style=visibility:hidden", "style=visibility:visible"]
+ELEMENTS = st.sampled_from(["div", "span"]), st.sampled_from(STYLES)
+TREES = st.recursive(st.integers(0, 99), lambda inner: st.tuples(*ELEMENTS, st.lists(inner)))
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(TREES)
+def test_visibility_equals_a_plain_walk(tree):
+    def markup(node):
+        if isinstance(node, int):
+            return f" {node} "
+        return f"<{node[0]} {node[1]}>{''.join(map(markup, node[2]))}</{node[0]}>"
+
+    def shown(node, above):
+        if isinstance(node, int):
+            return [str(node)] * ([style for style in above if "visibility" in style][-1:] != [STYLES[-2]])
+        tag, style, children = node
+        if style == "hidden" or tag == "div" and "class=a" in above or tag == "span" and above[-1:] == ["class=b"]:
+            return []
+        return [word for child in children for word in shown(child, [*above, style])]
+
+    assert render("<style>.a div, .b > span {display: none}</style>" + markup(tree)).split() == shown(tree, [])
+
+
 def test_query_keeps_exactly_the_visible_characters(spark, sample_dir):
     def letters(text):
         return re.sub(r"[\s-]", "", text)
