@@ -9,6 +9,7 @@ from docketry.llm.logistic import sigmoid
 
 # Every labeler starts out as if it had been right in 8 of 10 votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8, 10
+PRIOR_RELIABILITY = _PRIOR_RIGHT / _PRIOR_VOTES
 
 # A labeler is taken to be no worse than chance, and never to be infallible.
 _LEAST, _MOST = 0.5, 0.995
@@ -24,7 +25,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, max_passes: in
     # A lone vote can neither be confirmed nor contradicted.
     compared = np.count_nonzero(votes, axis=1) > 1
     votes, counts = votes[compared], counts[compared]
-    reliabilities = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
+    reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(max_passes):
         positive = posteriors(votes, reliabilities)
         n_right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)

@@ -8,17 +8,22 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """The coefficients for targets from 0 to 1, by Newton's method. Include a column of ones for an intercept."""
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, weights: np.ndarray, prior: np.ndarray | float = 0.0, ridge: float = 0.1
+) -> np.ndarray:
+    """The coefficients for targets from 0 to 1, by Newton's method. Include a column of ones for an intercept.
+
+    They are shrunk towards ``prior``, which a feature keeps if no example has it.
+    """
 
     def loss(coefficients: np.ndarray) -> float:
-        logits = features @ coefficients
-        return weights @ (np.logaddexp(0, logits) - targets * logits) + ridge / 2 * coefficients @ coefficients
+        logits, shift = features @ coefficients, coefficients - prior
+        return weights @ (np.logaddexp(0, logits) - targets * logits) + ridge / 2 * shift @ shift
 
     best = np.zeros(features.shape[1])
     for _ in range(100):
         predicted = sigmoid(features @ best)
-        slope = features.T @ (weights * (predicted - targets)) + ridge * best
+        slope = features.T @ (weights * (predicted - targets)) + ridge * (best - prior)
         curvature = (features.T * (weights * predicted * (1 - predicted))) @ features + ridge * np.eye(len(best))
         step = np.linalg.solve(curvature, slope)
         while loss(best - step) > loss(best):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketry.llm import pii_labelers
-from docketry.llm.label_model import estimate_reliabilities, posteriors
+from docketry.llm.label_model import PRIOR_RELIABILITY, estimate_reliabilities, posteriors
 from docketry.llm.logistic import fit_logistic
 from docketry.llm.pii_labelers import BASE_PATTERNS, FURTHER_PATTERN, FURTHER_PATTERNS, KINDS
 from docketry.llm.rows import row_key, text_of, with_results
@@ -89,7 +89,11 @@ def _features() -> dict[str, Column]:
 
 
 def train_span_model(candidates: DataFrame) -> SpanModel:
-    """Learn from all candidates, without hand labels. Without any, labelers keep their prior and weights are zero."""
+    """Learn from all candidates, without hand labels.
+
+    A labeler that never votes on them keeps its prior reliability and the weight that goes with it, so the model still
+    heeds it on other documents.
+    """
     features, labelers = _features(), list(pii_labelers.labelers())
     patterns = candidates.groupBy(*(feature.alias(name) for name, feature in features.items())).count()
     table = np.array(sorted(patterns.collect()), float).reshape(-1, len(features) + 1)
@@ -97,7 +101,9 @@ def train_span_model(candidates: DataFrame) -> SpanModel:
     votes = values[:, -len(labelers) :]
     reliabilities = estimate_reliabilities(votes, counts)
     soft_labels = np.where(votes.any(axis=1), posteriors(votes, reliabilities), _UNSUPPORTED)
-    weights = fit_logistic(values, soft_labels, counts)
+    believed = dict.fromkeys(labelers, PRIOR_RELIABILITY) | {"no_votes": _UNSUPPORTED}
+    prior = np.array([believed.get(name, 0.5) for name in features])
+    weights = fit_logistic(values, soft_labels, counts, np.log(prior / (1 - prior)))
     return SpanModel(dict(zip(labelers, reliabilities.tolist())), dict(zip(features, weights.tolist())))
 
 
@@ -115,8 +121,9 @@ def find_personal_data(
     check; they always stay, and those that fail never do. The classifier, trained on these very documents unless a
     ``model`` is given, adds spans of the further kinds from ``min_probability``, unless a base span contains them.
 
-    A null or empty text has no spans. Repeated rows get the same spans and count once in training; rows that only share
-    an id are searched separately. An empty table gives no rows. A column named ``pii`` is replaced.
+    A null or empty text has no spans, and one of any length is searched whole, in linear time. Repeated rows get the
+    same spans and count once in training; rows that only share an id are searched separately. An empty table gives no
+    rows. A column named ``pii`` is replaced.
     """
     candidates = find_candidates(docs, id_col, text_col)
     weights = (model or train_span_model(candidates)).weights
