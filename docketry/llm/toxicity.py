@@ -4,56 +4,61 @@ Most of a toxic text is ordinary language. Two models with counts of their own w
 word, and that noise would drown the few words that matter. Both therefore back off to the same pooled counts: an
 expression keeps its class's own count only as far as the classes evidently differ, and rare ones leave their weight to
 the shared lower order. A text's margin is the difference of its two log-likelihoods per token.
+
+The models are estimated in Spark and stay tables. What does not fit into a task is joined, as for any event model.
 """
 
-from collections.abc import Iterator
+import json
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketry.errors import BadSetting
-from docketry.llm.logistic import fit_logistic, sigmoid
-from docketry.llm.rows import text_of, with_fields
+from docketry.llm.event_scores import MAX_LOCAL_EVENTS, EventModel, score_texts
+from docketry.llm.logistic import fit_logistic
+from docketry.llm.rows import text_of, with_fields, with_results
 from docketry.llm.tables import workspace
 from docketry.llm.words import ALPHANUMERIC, hash_words, in_slices, mix, split_words, sum_groups
+from docketry.operators.groups import lookup
+from docketry.sources.storage import Scratch, materialize, read_note, write_note, write_table
 
 DISCOUNT = 0.75
 
-# The expressions of one order that may be sent to every task, at up to 40 bytes each.
-MAX_EXPRESSIONS = 3_000_000
-
 # The token before the first word and after the last.
 _BOUNDARY = 0
 
 # An expression keeps its own counts only if it is at least this many times as common in one class as in the other.
 _LEAST_CONTRAST = 2.0
 
-_CLASSES = "ordinary", "toxic"
-
 
 class ClassModels(NamedTuple):
-    """Both models in backoff form. Values have a column per class, and a last row for what is not listed."""
+    """Both models in backoff form, as tables whose values are arrays of the ordinary and the toxic one.
+
+    ``words`` has each listed ``word``, its probability ``p`` and its ``backoff`` weight as a context. ``bigrams`` has
+    the probability ``own_p`` that a ``word`` has after a ``context`` beyond backing off. Any other word has ``rare_p``.
+    """
 
-    words: np.ndarray
-    word_p: np.ndarray
-    backoff: np.ndarray
-    bigrams: np.ndarray
-    bigram_p: np.ndarray
+    words: DataFrame
+    bigrams: DataFrame
+    rare_p: list[float]
 
 
 class ToxicityModel(NamedTuple):
-    """The models, and the logistic curve in ``asinh((margin - centre) / spread)`` that turns a margin into a score."""
+    """A text's margin is ``rare_margin`` plus the ``log_p`` of its ``expressions`` per token. A logistic curve in
+    ``asinh((margin - centre) / spread)`` turns it into a score."""
 
-    models: ClassModels
-    centre: float
-    spread: float
-    intercept: float
-    slope: float
+    expressions: DataFrame
+    rare_margin: float
+    centre: float = 0.0
+    spread: float = 1.0
+    intercept: float = 0.0
+    slope: float = 0.0
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +69,13 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left.view(np.uint64)).view(np.int64) + right
+    return mix(~left.view(np.uint64)).view(np.int64) + right
+
+
+def _expressions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Two events for each token: its word, and its bigram."""
+    tokens, offsets = _tokens(texts)
+    yield np.column_stack([tokens, _pair_keys(np.roll(tokens, 1), tokens)]).ravel(), 2 * offsets
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,114 +96,171 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns)
 
 
+def _both(value: Callable[[int], Column]) -> Column:
+    """An array of the value for the ordinary class, 0, and the toxic class, 1."""
+    return F.array(value(0), value(1))
+
+
 def _per_class(**values: Column) -> list[Column]:
-    return [
-        F.sum(F.when(F.col("toxic") == (label == "toxic"), value).otherwise(0)).alias(f"{name}_{label}")
-        for name, value in values.items()
-        for label in _CLASSES
-    ]
+    def sums(value: Column) -> Column:
+        return _both(lambda label: F.sum(F.when(F.col("toxic") == bool(label), value).otherwise(0)))
+
+    return [sums(value).alias(name) for name, value in values.items()]
 
 
-def _both(table: pd.DataFrame, name: str) -> np.ndarray:
-    return table[[f"{name}_{label}" for label in _CLASSES]].to_numpy(float)
+def _pooled(name: str) -> Column:
+    return F.col(name)[0] + F.col(name)[1]
 
 
-def _listed(expressions: DataFrame, min_count: int) -> pd.DataFrame:
-    """The expressions that are not rare, in a fixed order."""
-    common = expressions.where(F.col("settings_ordinary") + F.col("settings_toxic") >= min_count)
-    if common.count() > MAX_EXPRESSIONS:
-        raise BadSetting("The toxicity model would be too large to broadcast. Lower max_per_class or raise min_count.")
-    return common.toArrow().sort_by([(name, "ascending") for name in common.columns[:2]]).to_pandas()
+def _discounted(count: Column) -> Column:
+    return F.greatest(count - DISCOUNT, F.lit(0.0))
 
 
-def _distinctiveness(table: pd.DataFrame, n_docs: np.ndarray) -> np.ndarray:
-    """The probability that each expression differs between the classes, where only a few are expected to.
+def _distinctiveness(n_listed: int, n_docs: list[int]) -> Column:
+    """The probability that an expression differs between the classes, where only a few are expected to.
 
     The evidence is the lesser of an expression's documents and its ``settings``, the different trigrams that it is
     seen in, so that neither one repetitive text nor many near copies of a text make it stand out.
     """
-    evidence = np.minimum(_both(table, "settings"), _both(table, "docs"))
-    expected = evidence.sum(axis=1, keepdims=True) * n_docs / n_docs.sum()
-    log_ratio = (evidence * np.log(np.maximum(evidence, 1e-9) / expected)).sum(axis=1)
-    rates = evidence / n_docs
-    return sigmoid(log_ratio - np.log(len(table) + 1)) * (rates.max(axis=1) >= _LEAST_CONTRAST * rates.min(axis=1))
+    evidence = [F.least(F.col("settings")[label], F.col("docs")[label]) for label in range(2)]
+    rates, mean_rate = [seen / n for seen, n in zip(evidence, n_docs)], sum(evidence) / sum(n_docs)
+    log_ratio = sum(seen * F.zeroifnull(F.ln(rate / mean_rate)) for seen, rate in zip(evidence, rates))
+    contrasts = F.greatest(*rates) >= _LEAST_CONTRAST * F.least(*rates)
+    return F.when(contrasts, 1 / (1 + (n_listed + 1) * F.exp(-log_ratio))).otherwise(0.0)
 
 
-def _estimate(words: pd.DataFrame, bigrams: pd.DataFrame, totals: pd.DataFrame, n_docs: np.ndarray) -> ClassModels:
-    """Interpolated Kneser-Ney estimates from continuation counts, with both classes on the scale of the pooled ones."""
+def _class_counts(distinctiveness: Column, totals: list[int], tilt: Column) -> Column:
+    """Each class's count on the scale of the pooled ones: between its own, and its ``tilt`` times the pooled count."""
 
-    def class_counts(table: pd.DataFrame, total: np.ndarray, tilt: np.ndarray | float) -> np.ndarray:
-        own = _both(table, "count")
-        scaled, shared = own * total.sum() / total, own.sum(axis=1, keepdims=True) * tilt
-        return shared + _distinctiveness(table, n_docs)[:, None] * (scaled - shared)
+    def count(label: int) -> Column:
+        scaled, shared = F.col("count")[label] * (sum(totals) / totals[label]), _pooled("count") * tilt[label]
+        return shared + distinctiveness * (scaled - shared)
 
-    # Rare and unknown words are one last entry. What the discount takes goes to the pooled distribution.
-    word_totals, pooled = _both(totals, "words"), _both(words, "count").sum(axis=1)
-    pooled = np.append(pooled, word_totals.sum() - pooled.sum() + 1)
-    counts = np.vstack([class_counts(words, word_totals, 1.0), [pooled[-1]] * 2])
-    own_p, shared_p = np.maximum(counts - DISCOUNT, 0) / counts.sum(axis=0), (pooled / pooled.sum())[:, None]
-    word_p = own_p + (1 - own_p.sum(axis=0)) * shared_p
+    return _both(count)
 
-    # A shared bigram leans to a class as far as its last word does. Rare bigrams leave all their weight to the backoff.
-    index = pd.Index(words["word"])
-    context, word = index.get_indexer(bigrams["context"]), index.get_indexer(bigrams["word"])
-    counts = class_counts(bigrams, _both(totals, "bigrams"), (word_p / shared_p)[word])
-    weight = np.repeat(np.append(words["following"], 1.0)[:, None], 2, axis=1)
-    np.add.at(weight, context, counts - _both(bigrams, "count").sum(axis=1, keepdims=True))
-    bigram_p = np.maximum(counts - DISCOUNT, 0) / np.maximum(weight[context], 1)
-    backoff = np.ones_like(word_p)
-    np.subtract.at(backoff, context, bigram_p)
-    keys = _pair_keys(bigrams["context"].to_numpy(), bigrams["word"].to_numpy())
-    return ClassModels(index.to_numpy(), word_p, backoff, keys, np.vstack([bigram_p, [0, 0]]))
-
-
-def _fit_models(sample: DataFrame, n_docs: np.ndarray, min_count: int) -> ClassModels:
-    """Count in Spark how many different words precede each bigram and each word, and estimate the models."""
+
+def _word_model(listed: DataFrame, totals: list[int], n_docs: list[int]) -> tuple[DataFrame, list[float]]:
+    """Add each word's ``p`` from continuation counts, and its ``tilt`` against the pooled one; also give ``rare_p``.
+
+    Rare and unknown words are one entry. What the discount takes goes to the pooled distribution.
+    """
+    counts = _class_counts(_distinctiveness(listed.count(), n_docs), totals, F.lit([1.0, 1.0]))
+    words, own = listed.withColumn("own", counts), F.col("own")
+    n_listed, sums, kept = words.agg(
+        F.zeroifnull(F.sum(_pooled("count"))),
+        _both(lambda label: F.zeroifnull(F.sum(own[label]))),
+        _both(lambda label: F.zeroifnull(F.sum(_discounted(own[label])))),
+    ).first()
+    n_all = sum(totals) + 1
+    n_rare = n_all - n_listed
+    sums = [total + n_rare for total in sums]
+    spare = [1 - (part + n_rare - DISCOUNT) / total for part, total in zip(kept, sums)]
+
+    shared_p = _pooled("count") / n_all
+    words = words.withColumn("p", _both(lambda label: _discounted(own[label]) / sums[label] + spare[label] * shared_p))
+    rare_p = [(n_rare - DISCOUNT) / total + left * n_rare / n_all for total, left in zip(sums, spare)]
+    return words.withColumn("tilt", _both(lambda label: F.col("p")[label] / shared_p)), rare_p
+
+
+def estimate_models(sample: DataFrame, min_count: int, scratch: Scratch) -> ClassModels:
+    """Interpolated Kneser-Ney models of the ``text`` of a table with ``toxic`` and other rows, in scratch tables.
+
+    They rest on continuation counts: how many different words precede each bigram and each word.
+    """
     schema = "toxic BOOLEAN, before INT, context BIGINT, word BIGINT, new_word BOOLEAN, new_bigram BOOLEAN"
-    with workspace(sample.sparkSession) as scratch:
-        pairs = scratch.table(
-            sample.mapInArrow(_occurrences, schema)
-            .groupBy("toxic", "context", "word")
-            .agg(
-                F.count_distinct("before").alias("count"),
-                F.count_if("new_bigram").alias("docs"),
-                F.count_if("new_word").alias("word_docs"),
-            )
+    pairs = scratch.table(
+        sample.mapInArrow(_occurrences, schema)
+        .groupBy("toxic", "context", "word")
+        .agg(
+            F.count_distinct("before").alias("count"),
+            F.count_if("new_bigram").alias("docs"),
+            F.count_if("new_word").alias("word_docs"),
         )
-        count, one = F.col("count"), F.lit(1)
-        bigrams = pairs.groupBy("context", "word").agg(*_per_class(count=count, settings=count, docs=F.col("docs")))
-        roles = pairs.select("*", F.posexplode(F.array("context", "word")).alias("ends", "token"))
-        ends, begins = F.col("ends"), 1 - F.col("ends")
-        words = roles.groupBy(F.col("token").alias("word")).agg(
-            *_per_class(count=ends, settings=count, docs=ends * F.col("word_docs")),
-            F.sum(begins * count).alias("following"),
-        )
-        totals = pairs.agg(*_per_class(words=one, bigrams=count)).toArrow().to_pandas()
-        return _estimate(*(_listed(scratch.table(table), min_count) for table in (words, bigrams)), totals, n_docs)
+    )
+    count, own, is_listed, n_docs = F.col("count"), F.col("own"), _pooled("settings") >= min_count, _class_sizes(sample)
+    word_totals, bigram_totals = pairs.agg(*_per_class(words=F.lit(1), bigrams=count)).first()
+
+    roles = pairs.select("*", F.posexplode(F.array("context", "word")).alias("ends", "token"))
+    ends, begins = F.col("ends"), 1 - F.col("ends")
+    words = roles.groupBy(F.col("token").alias("word")).agg(
+        *_per_class(count=ends, settings=count, docs=ends * F.col("word_docs")),
+        F.sum(begins * count).alias("following"),
+    )
+    words, rare_p = _word_model(scratch.table(words.where(is_listed)), word_totals, n_docs)
+    words = scratch.table(words.select("word", _pooled("settings").alias("count"), "following", "p", "tilt"))
+
+    # A shared bigram leans to a class as far as its last word does. Rare bigrams leave all their weight to the backoff.
+    bigrams = pairs.groupBy("context", "word").agg(*_per_class(count=count, settings=count, docs=F.col("docs")))
+    bigrams = scratch.table(bigrams.where(is_listed))
+    counts = _class_counts(_distinctiveness(bigrams.count(), n_docs), bigram_totals, F.col("tilt"))
+    tilted = lookup(bigrams, words.select("word", "tilt"), ["word"], "inner")
+    bigrams = scratch.table(tilted.select("context", "word", _pooled("count").alias("count"), counts.alias("own")))
+    contexts = bigrams.groupBy(F.col("context").alias("word")).agg(
+        _both(lambda label: F.sum(own[label] - count)).alias("surplus"),
+        _both(lambda label: F.sum(_discounted(own[label]))).alias("kept"),
+    )
+    weight = _both(lambda label: F.greatest(F.col("following") + F.zeroifnull(F.col("surplus")[label]), F.lit(1.0)))
+    backoff = _both(lambda label: 1 - F.zeroifnull(F.col("kept")[label]) / weight[label])
+    words = scratch.table(words.join(contexts, "word", "left").withColumns({"weight": weight, "backoff": backoff}))
+    weighted = lookup(bigrams, words.select(F.col("word").alias("context"), "weight"), ["context"], "inner")
+    own_p = _both(lambda label: _discounted(own[label]) / F.col("weight")[label]).alias("own_p")
+    words, bigrams = words.select("word", count, "p", "backoff"), weighted.select("context", "word", count, own_p)
+    return ClassModels(words, bigrams, rare_p)
+
+
+def _log_ratios(models: ClassModels) -> tuple[DataFrame, float]:
+    """The toxic less the ordinary log-likelihood of a text, as a sum over its words and bigrams.
+
+    A word brings its own ratio and that of backing off after it, and a listed bigram what it adds to backing off.
+    Words are measured against a rare one, whose ratio is returned too, so that whatever is not listed adds nothing.
+    """
+
+    @F.arrow_udf("bigint")
+    def pair_key(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(_pair_keys(left.to_numpy(), right.to_numpy()))
+
+    def log_ratio(value: Callable[[int], Column]) -> Column:
+        return F.ln(value(1) / value(0))
+
+    def backed_off(label: int) -> Column:
+        return F.col("backoff")[label] * F.col("p")[label]
+
+    rare_margin = math.log(models.rare_p[1] / models.rare_p[0])
+    bigrams = lookup(models.bigrams, models.words.select("word", "p"), ["word"], "inner")
+    bigrams = lookup(bigrams, models.words.select(F.col("word").alias("context"), "backoff"), ["context"], "inner")
+    gain = log_ratio(lambda label: 1 + F.col("own_p")[label] / backed_off(label))
+    words = models.words.select("word", "count", log_ratio(backed_off) - rare_margin)
+    both = words.union(bigrams.select(pair_key("context", "word"), "count", gain))
+    return materialize(both.toDF("key", "count", "log_p")), rare_margin
 
 
-def token_probabilities(models: ClassModels, indexes: tuple[pd.Index, pd.Index], tokens: np.ndarray) -> np.ndarray:
-    """Each token's probability after the one before it, under the ordinary and the toxic model."""
-    words = indexes[0].get_indexer(tokens)
-    bigrams = indexes[1].get_indexer(_pair_keys(np.roll(tokens, 1), tokens))
-    backed_off = models.backoff.take(np.roll(words, 1), axis=0) * models.word_p.take(words, axis=0)
-    return models.bigram_p.take(bigrams, axis=0) + backed_off
+def _with_margin(
+    docs: DataFrame, model: ToxicityModel, text_col: str, max_local_events: int, columns: Callable[[Column], dict]
+) -> DataFrame:
+    """Add the columns that a function makes of each text's margin."""
+    if model.expressions.count() > max_local_events:
+        events = EventModel(_expressions, model.expressions, lambda keys: keys.withColumn("log_p", F.lit(0.0)))
+        key = F.sha2(text_of(text_col), 256).alias("row_key")
+        sums = score_texts(docs.select(key, text_col), {"sum": events}, "row_key", text_col, max_local_events)
+        margin = model.rare_margin + 2 * F.col("sum.log10_p") / F.col("sum.n_events")
+        return with_results(docs, key, sums.dropDuplicates(["row_key"]), **columns(margin))
 
+    listed = model.expressions.select("key", "log_p").toArrow()
+    shipped = docs.sparkSession.sparkContext.broadcast((listed["key"].to_numpy(), np.append(listed["log_p"], 0.0)))
 
-def _margin(text: Column, models: ClassModels) -> Column:
     @F.arrow_udf("double")
-    def margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        indexes = pd.Index(models.words), pd.Index(models.bigrams)
+    def mean_log_ratio(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, log_ratios = pd.Index(shipped.value[0]), shipped.value[1]
         for texts in in_slices(batches):
-            tokens, offsets = _tokens(texts)
-            ordinary, toxic = token_probabilities(models, indexes, tokens).T
-            yield pa.array(sum_groups(np.log(toxic / ordinary), offsets, np.float64) / np.diff(offsets))
+            for keys, offsets in _expressions(texts):
+                yield pa.array(sum_groups(log_ratios[index.get_indexer(keys)], offsets, np.float64) / np.diff(offsets))
 
-    return margin(text)
+    added = columns(model.rare_margin + 2 * mean_log_ratio(text_of(text_col)))
+    return with_fields(docs, F.struct(*(column.alias(name) for name, column in added.items())))
 
 
-def _class_sizes(rows: DataFrame) -> np.ndarray:
-    return np.array(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
+def _class_sizes(rows: DataFrame) -> list[int]:
+    return list(rows.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
 
 
 def train_toxicity_model(
@@ -203,12 +271,13 @@ def train_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
+    max_local_events: int = MAX_LOCAL_EVENTS,
 ) -> ToxicityModel:
     """Learn both models from the whole texts of the documents that ``labels`` marks with 1 (toxic) or 0.
 
     ``max_per_class`` bounds the labelled documents of each class that are learned from; they are drawn by the hash of
     their id, and the scores are weighted back to the classes' true shares. Expressions seen in fewer than ``min_count``
-    different trigrams count as rare.
+    different trigrams count as rare. The model may have any size, and does not depend on ``max_local_events``.
 
     Labels with a null id or value are ignored, a document labelled both ways is toxic, copies count once, and of texts
     that share an id one is learned from. Unless both classes have a document, every text gets the share of toxic labels
@@ -219,34 +288,51 @@ def train_toxicity_model(
     with workspace(docs.sparkSession) as scratch:
         known = scratch.table(marks.groupBy("id").agg(F.max("toxic").alias("toxic")).join(texts, "id", "left_semi"))
         n_labelled = _class_sizes(known)
-        if not n_labelled.all():
-            nothing, even = np.zeros(0, np.int64), np.ones((1, 2))
-            log_odds = float(np.log((n_labelled[1] + 1) / (n_labelled[0] + 2)))
-            return ToxicityModel(ClassModels(nothing, even, even, nothing, 0 * even), 0.0, 1.0, log_odds, 0.0)
+        if not all(n_labelled):
+            nothing = docs.sparkSession.range(0).selectExpr("id AS key", "id AS count", "0D AS log_p")
+            return ToxicityModel(nothing, 0.0, intercept=math.log((n_labelled[1] + 1) / (n_labelled[0] + 2)))
 
         drawn = (known.where(side).orderBy(F.xxhash64("id")).limit(max_per_class) for side in ("toxic", "NOT toxic"))
         chosen = texts.join(F.broadcast(DataFrame.union(*drawn)), "id")
         sample = scratch.table(chosen.groupBy("id", "toxic").agg(F.max("text").alias("text")).drop("id").distinct())
-        n_docs = _class_sizes(sample)
-        models = _fit_models(sample, n_docs, min_count)
-        margins, toxic = np.array(sorted(sample.select(_margin(F.col("text"), models), "toxic").collect())).T
+        model = ToxicityModel(*_log_ratios(estimate_models(sample, min_count, scratch)))
+        judged = _with_margin(sample, model, "text", max_local_events, lambda margin: {"margin": margin})
+        margins, toxic = np.array(sorted(judged.select("margin", "toxic").collect())).T
 
     # Ordinary texts crowd around one margin and toxic ones spread far above it, hence the scale that compresses tails.
     centre = np.median(margins[toxic == 0])
     spread = max(np.median(np.abs(margins[toxic == 0] - centre)), 1e-3)
     features = np.column_stack([np.ones_like(margins), np.arcsinh((margins - centre) / spread)])
-    shares = n_labelled / n_docs
+    shares = n_labelled / np.bincount(toxic.astype(int))
     intercept, slope = fit_logistic(features, toxic, (shares / shares.mean())[toxic.astype(int)])
-    return ToxicityModel(models, *map(float, (centre, spread, intercept, slope)))
+    return ToxicityModel(*model[:2], *map(float, (centre, spread, intercept, slope)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", max_local_events: int = MAX_LOCAL_EVENTS
+) -> DataFrame:
     """Add ``score`` (the probability that the text is toxic), ``predicted`` (1 from a score of 0.5) and ``margin``.
 
-    Whole texts are scored, and nothing is shuffled. A null or empty text is scored by its end mark alone. Columns of
-    those names are replaced. Every row is scored on its own, so repeated rows and empty tables need no rule.
+    Whole texts of any length are scored. A model of up to ``max_local_events`` expressions is sent to every task, and
+    nothing is shuffled; of a larger one the rarer expressions are joined, with the same scores.
+
+    A null or empty text is scored by its end mark alone. Columns of those names are replaced. Every row is scored on
+    its own, so repeated rows and empty tables need no rule.
     """
-    margin = _margin(text_of(text_col), model.models)
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * F.asinh((margin - model.centre) / model.spread)))
-    predicted = (score >= 0.5).cast("int")
-    return with_fields(docs, F.struct(score.alias("score"), predicted.alias("predicted"), margin.alias("margin")))
+
+    def columns(margin: Column) -> dict[str, Column]:
+        score = 1 / (1 + F.exp(-model.intercept - model.slope * F.asinh((margin - model.centre) / model.spread)))
+        return {"score": score, "predicted": (score >= 0.5).cast("int"), "margin": margin}
+
+    return _with_margin(docs, model, text_col, max_local_events, columns)
+
+
+def save_model(model: ToxicityModel, path: str) -> None:
+    """Keep a model beyond the session, as a Parquet table with a note of its other figures."""
+    write_table(model.expressions, path)
+    write_note(model.expressions.sparkSession, f"{path}/_curve.json", json.dumps(model[1:]))
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that ``save_model`` wrote."""
+    return ToxicityModel(spark.read.parquet(path), *json.loads(read_note(spark, f"{path}/_curve.json")))

@@ -1,6 +1,10 @@
 """Toxicity scores on held-out rows. The texts built here, and the insults in them, are made up."""
 
+import itertools
+import math
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -42,14 +46,83 @@ def test_toxic_words_and_phrases_are_found_in_new_texts(spark, model):
     assert dict(tuples(scored, "doc_id", "predicted")) == {n: int(n % 4 == 0) for n, _ in rows}
 
 
-def test_both_models_are_probability_distributions(model):
-    models = model.models
-    indexes, vocabulary = (pd.Index(models.words), pd.Index(models.bigrams)), np.append(models.words, 12345)
-    assert len(models.bigrams) > 100
-    for context in [*models.words[np.argsort(models.backoff[:-1, 1])[:20]], 12345]:
-        tokens = np.column_stack([np.full_like(vocabulary, context), vocabulary]).ravel()
-        following = toxicity.token_probabilities(models, indexes, tokens)[1::2]
-        assert following.min() > 0 and following.sum(axis=0) == pytest.approx([1, 1])
+def tokens_of(text: str) -> list[str]:
+    return ["", "", *re.findall("[a-z0-9]+", text.lower()), ""]
+
+
+def plain_models(texts: list[tuple[str, int]], min_count: int = 4, discount: float = 0.75):
+    """The listed words, and a function that gives a word's ordinary and toxic probability after another."""
+    preceding, documents_with = defaultdict(lambda: [set(), set()]), defaultdict(lambda: [set(), set()])
+    for text, label in texts:
+        tokens = tokens_of(text)
+        for before, context, word in zip(tokens, tokens[1:], tokens[2:]):
+            preceding[context, word][label].add(before)
+            for expression in word, (context, word):
+                documents_with[expression][label].add(text)
+    n_docs = np.bincount([label for _, label in texts])
+    pairs = {pair: np.array(list(map(len, seen))) for pair, seen in preceding.items()}
+    continuations, settings, following = (defaultdict(int) for _ in range(3))
+    for (context, word), count in pairs.items():
+        continuations[word] += count > 0
+        following[context] += count.sum()
+        for token in context, word:
+            settings[token] += count
+
+    def class_counts(counts: dict, settings: dict, tilt) -> dict:
+        listed, totals = [key for key in counts if settings[key].sum() >= min_count], sum(counts.values())
+        blended = {}
+        for key in listed:
+            evidence = np.minimum(settings[key], list(map(len, documents_with[key])))
+            rates, shared = evidence / n_docs, counts[key].sum() * tilt(key)
+            log_odds = sum(n * math.log(rate * n_docs.sum() / evidence.sum()) for n, rate in zip(evidence, rates) if n)
+            differs = (rates.max() >= 2 * rates.min()) / (1 + (len(listed) + 1) * math.exp(-log_odds))
+            blended[key] = (1 - differs) * shared + differs * counts[key] * totals.sum() / totals
+        return blended
+
+    words = class_counts(continuations, settings, lambda _: 1)
+    pooled = {word: continuations[word].sum() for word in words}
+    pooled[None] = sum(continuations.values()).sum() + 1 - sum(pooled.values())
+    words[None] = np.full(2, pooled[None])
+    own = {word: np.maximum(count - discount, 0) / sum(words.values()) for word, count in words.items()}
+    shared_p = {word: count / sum(pooled.values()) for word, count in pooled.items()}
+    lower = {word: own[word] + (1 - sum(own.values())) * shared_p[word] for word in words}
+    after = defaultdict(dict)
+    for (context, word), count in class_counts(pairs, pairs, lambda pair: lower[pair[1]] / shared_p[pair[1]]).items():
+        after[context][word] = count
+
+    def probabilities(context: str, word: str | None) -> np.ndarray:
+        seen = after[context]
+        weight = np.maximum(following[context] + sum(seen[other] - pairs[context, other].sum() for other in seen), 1)
+        kept = {other: np.maximum(count - discount, 0) / weight for other, count in seen.items()}
+        return kept.get(word, 0) + (1 - sum(kept.values())) * lower.get(word, lower[None])
+
+    return list(words), probabilities
+
+
+@pytest.mark.parametrize("max_local_events", [50, 10**6])
+def test_margins_equal_plain_kneser_ney_however_little_is_broadcast(spark, max_local_events):
+    draw = random.Random(3)
+    rows = [(n, made_up(draw, n)) for n in range(120)]
+    words, probabilities = plain_models([(text, int(n % 4 == 0)) for n, text in rows[:100]])
+    for context in "wet", "you", "kaka", "unheard":
+        assert sum(probabilities(context, word) for word in words) == pytest.approx([1, 1])
+
+    def margin(text: str | None) -> float:
+        pairs = itertools.pairwise(tokens_of(text or "")[1:])
+        return np.mean([np.diff(np.log(probabilities(*pair))) for pair in pairs])
+
+    rows += [(200, None), (201, "never seen before"), rows[0]]
+    docs = with_clashing_columns(documents(spark, rows))
+    marks = labels(spark, ((n, int(n % 4 == 0)) for n in range(100)))
+    model = toxicity.train_toxicity_model(docs, marks, max_local_events=max_local_events)
+    scored = sorted(tuples(toxicity.score_toxicity(docs, model, max_local_events=max_local_events), "doc_id", "margin"))
+    assert [value for _, value in scored] == pytest.approx([margin(text) for _, text in sorted(rows)], abs=1e-9)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    toxicity.save_model(model, str(tmp_path / "model"))
+    docs, loaded = documents(spark, [(1, "you grumblewort")]), toxicity.load_model(spark, str(tmp_path / "model"))
+    assert toxicity.score_toxicity(docs, loaded).collect() == toxicity.score_toxicity(docs, model).collect()
 
 
 def test_odd_rows(spark, model):
