@@ -108,7 +108,9 @@ def encode(docs: DataFrame, rank_file: str | None = None, text_col: str = "text"
 def decode(rows: DataFrame, rank_file: str | None = None, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the raw bytes of an array of ids. Cast it to a string where the ids cover whole characters.
 
-    A null array gives no bytes. The result is null if the array holds a null or an id that the rank file lacks.
+    A null array gives no bytes. The result is null if the array holds a null or an id that the rank file lacks. A
+    column of that name is replaced. Every row is decoded on its own, whatever its length, so repeated rows and empty
+    tables need no rule.
     """
     ranks = read_ranks(rank_file)
 

@@ -51,8 +51,8 @@ class DigestIndex:
         this text), ``kept`` and ``text_sha256``. A text of an earlier batch wins; within a batch, the smallest id.
         Adding a batch again under its name changes nothing and gives the same result, so a failed run can be repeated.
 
-        A null text equals the empty one. A null id ranks last. Of repeated rows, exactly one is kept. An empty batch
-        gives no rows. Other columns are not read.
+        A text of any length is digested whole, and a null one equals the empty one. A null id ranks last. Of repeated
+        rows, exactly one is kept. An empty batch gives no rows. Other columns are not read.
         """
         return self._judge(docs, batch, id_col, text_col).select(
             F.col("row_key.id").alias(id_col), "keep_id", "group_size", "kept", "text_sha256"

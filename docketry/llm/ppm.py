@@ -100,7 +100,11 @@ def _words_and_end(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def train_unigrams(docs: DataFrame, text_col: str = "text") -> tuple[EventModel, int]:
-    """An add-one model of all words and end marks, told apart by 64-bit hashes, and the number of tokens counted."""
+    """An add-one model of all words and end marks, told apart by 64-bit hashes, and the number of tokens counted.
+
+    Texts of any length count whole, a null or empty one as its end mark alone, and repeated rows each time. After an
+    empty table every token is unseen. Other columns are not read.
+    """
     with workspace(docs.sparkSession):
         counts = count_events(docs, _words_and_end, text_col)
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()

@@ -195,7 +195,7 @@ def remove_repeats(
     Returns one row per input row: the id, ``n_words``, ``n_removed`` and ``kept_text``, the remaining words joined by
     single spaces. A null text has no words, and one shorter than a window loses none. Null ids come last, and texts
     that share an id are ordered by their hash; of repeated rows, one counts as the earliest. An empty table gives no
-    rows. Other columns are not read.
+    rows. Other columns are not read. A text of any length is judged whole; its block grows to hold it.
     """
     if window < 1:
         raise BadSetting("A window needs at least one word.")

@@ -57,7 +57,7 @@ def test_odd_rows_make_the_round_trip(spark):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     for result in (byte_bpe.decode(byte_bpe.encode(docs)), byte_bpe.round_trip(docs)):
         assert result.where("decoded = binary(coalesce(text, '')) AND (n_tokens = 0) = (decoded = '')").count() == 8
-    assert byte_bpe.encode(docs.limit(0)).isEmpty()
+    assert byte_bpe.decode(byte_bpe.encode(docs.limit(0))).isEmpty()
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, encode_whole):

@@ -1,7 +1,9 @@
 """The digest index, over one batch and over several."""
 
 import hashlib
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -19,6 +21,16 @@ def test_query_equals_sql(spark, sample_dir):
     assert_same_rows(result, run_sql(queries_sql.EXACT_DUPLICATES, sample_dir))
 
 
+def test_verdicts_equal_grouping_the_normalised_texts(spark, tmp_path):
+    draw, groups = random.Random(0), defaultdict(list)
+    rows = [(n, "".join(draw.choices("aA \t\n\r\v\f\xa0", k=draw.randrange(5))) or None) for n in range(1000)]
+    for doc_id, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    expected = [(n, copies[0], len(copies), n == copies[0]) for copies in groups.values() for n in copies]
+    verdicts = DigestIndex(spark, str(tmp_path)).add(documents(spark, rows), "all")
+    assert sorted(tuples(verdicts, *VERDICT)) == sorted(expected)
+
+
 def test_later_batches_are_judged_against_the_stored_index(spark, tmp_path):
     path = f"{tmp_path}/it's an index"
     DigestIndex(spark, path, n_buckets=4).add(documents(spark, [(7, "a b"), (8, "c")]), "monday")

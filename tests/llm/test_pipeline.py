@@ -16,19 +16,20 @@ def texts(spark, tmp_path) -> dict:
     draw = random.Random(0)
     item, clean = prose(draw, 20), [prose(draw, 100) for _ in range(6)]
     planted = {10: None, 11: "1 2 3", 20: clean[0].replace(" ", "\n"), 30: f"{clean[1]} more", 40: f"See: {item}!"}
+    planted |= {12: "", 13: "Это текст на языке, которого модель не знает"}
     spark.createDataFrame([(1, item)], TABLE_SCHEMAS["benchmark"]).write.parquet(f"{tmp_path}/benchmark.parquet")
     return dict(zip([0, 1, 2, 3, 4, None], clean)) | planted
 
 
 def table(spark, rows):
-    filled = [(doc_id, text, "xx" if doc_id else None, None, None) for doc_id, text in rows]
+    filled = [(doc_id, text, "xx" if doc_id and doc_id != 13 else None, None, None) for doc_id, text in rows]
     return spark.createDataFrame(filled, TABLE_SCHEMAS["documents"])
 
 
 def test_each_stage_drops_its_own_cases(spark, tmp_path, texts):
     docs = with_clashing_columns(table(spark, [*texts.items(), (2, texts[2])]))
     columns, left = docs.columns, [*texts, 2]
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [[10, 11], [2, 20], [30], [40]]):
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [[10, 11, 12, 13], [2, 20], [30], [40]]):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         for doc_id in dropped:
             left.remove(doc_id)
@@ -40,6 +41,21 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path, texts):
     assert dict(tuples(encoded, "doc_id", "decoded_sha256")) == expected
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [3]),
+        ("exact_dedup", [1, 3]),
+        ("near_dedup", [1, 3]),
+        ("decontamination", [1, 2, 3]),
+        ("byte_bpe", [1, 2, 3]),
+    ],
+)
+def test_a_stage_takes_null_empty_and_very_long_texts(spark, tmp_path, texts, name, kept):
+    docs = table(spark, [(1, None), (2, ""), (3, prose(random.Random(1), 150_000))])
+    assert tuples(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)), "doc_id") == [(n,) for n in kept]
+
+
 def test_an_empty_table_passes_through(spark, tmp_path, texts):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
