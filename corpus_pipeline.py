@@ -1,7 +1,8 @@
 """From raw documents to token ids: keep what has a language, drop copies and benchmark leaks, and encode the rest.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-rows of their input unchanged, with all their columns. An empty table passes through every stage.
+rows of their input unchanged, with all their columns. Every stage reads texts of any length whole, and an empty table
+passes through it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from docketry.sources.storage import Scratch, materialize, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the documents' languages, and drop texts that are null, have no letter, or are recognised as none of them.
+    """Learn the documents' languages, and drop texts that are null, have no letter, or are in none of them.
 
     A text whose passages are in different known languages stays.
     """
@@ -21,22 +22,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of the texts that differ only in their white space."""
+    """Keep one row, that with the smallest id, of the texts that differ only in their white space.
+
+    Null and empty texts are copies of one another.
+    """
     return DigestIndex(spark, scratch_path(spark, "digests")).keep_new(docs, "documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each class of near duplicates."""
+    """Keep one row, that with the smallest id, of each class of near duplicates.
+
+    Null texts and those without a word are one class.
+    """
     return jaccard_join.drop_near_duplicates(docs, jaccard_join.near_duplicates(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark."""
+    """Drop the documents that hold an item of the data folder's benchmark. Null and empty texts stay."""
     return decontamination.drop_leaks(docs, decontamination.find_leaks(docs, load(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text into packed token ids, with digests of the ids and of what they decode to."""
+    """Encode each text into packed token ids, with digests of the ids and of what they decode to.
+
+    A null or empty text keeps its row, with no tokens.
+    """
     return byte_bpe.round_trip(docs).select("doc_id", "n_tokens", *token_digests(), "packed_ids")
 
 
