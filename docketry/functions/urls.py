@@ -31,7 +31,8 @@ def _without_dot_segments(path: Column) -> Column:
 def resolve_url(link: Column, base_url: str) -> Column:
     """The absolute address of a link on the page ``base_url``, by RFC 3986, with nothing encoded or decoded.
 
-    A link that starts with ``http`` or has a scheme of its own stands as it is.
+    A link that starts with ``http`` or has a scheme of its own stands as it is, and ``//host`` only takes the base's
+    scheme. In a relative path each run of slashes counts as one.
     """
     base = urlsplit(base_url)
     if not (base.scheme and base.netloc):
@@ -40,16 +41,14 @@ def resolve_url(link: Column, base_url: str) -> Column:
     folder = base.path.rpartition("/")[0] + "/"
 
     def part(number: int) -> Column:
-        return F.regexp_extract(link, r"(?s)\A(//[^/?#]*)?([^?#]*)(.*)", number)
+        return F.regexp_extract(link, r"(?s)\A([^?#]*)(.*)", number)
 
-    own_host, path, query_and_fragment = part(1), part(2), part(3)
-    merged = F.concat(
-        F.when(link.startswith("//"), F.concat(F.lit(f"{base.scheme}:"), own_host)).otherwise(origin),
-        _without_dot_segments(F.concat(F.when(link.startswith("/"), "").otherwise(folder), path)),
-        query_and_fragment,
-    )
+    path, query_and_fragment = part(1), part(2)
+    absolute = F.when(link.startswith("/"), path).otherwise(F.regexp_replace(F.concat(F.lit(folder), path), "//+", "/"))
+    merged = F.concat(F.lit(origin), _without_dot_segments(absolute), query_and_fragment)
     rules = [
         (link.rlike(r"\A(?:http|[A-Za-z][A-Za-z0-9+.-]*:)"), link),
+        (link.startswith("//"), F.concat(F.lit(f"{base.scheme}:"), link)),
         (link.startswith("?"), F.concat(F.lit(origin + base.path), link)),
         (link.startswith("#") | (link == ""), F.concat(F.lit(base_url.partition("#")[0]), link)),
     ]

@@ -30,10 +30,11 @@ PARTS = ("container", "main_text", "marked_case_no", "cause", "court", "doc_titl
 _NO_TAG = "!"
 _EMPTY_TAGS = frozenset([_NO_TAG, *"area base br col embed hr img input link meta param source track wbr".split()])
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# What follows a tag's name, up to ``>`` or ``/>``. A slash that ends an unquoted value belongs to the value.
+_TAG_REST = r"""(?:[^>=/]++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (?P<hidden>script|style)(?=[\s/>]){_TAG_REST}.*?(?:</(?P=hidden)\s*>|\Z)
-            | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_TAG_REST})>?
+    rf"""<(?: (?P<hidden>script|style)(?=[\s/>]){_TAG_REST}(?!/>).*?(?:</(?P=hidden)\s*>|\Z)
+            | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_TAG_REST})(?P<self_closing>/)?>?
             | !--.*?(?:-->|\Z)
             | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -58,18 +59,18 @@ class _Page:
 
     def __init__(self, html: str):
         parts = _MARKUP.split(html)
-        self.texts, self.attributes = parts[::4], [None, *parts[3::4]]
-        self.tags = tags = [WHOLE_DOCUMENT, *(tag.lower() if tag else _NO_TAG for tag in parts[2::4])]
+        self.texts, self.attributes = parts[::5], [None, *parts[3::5]]
+        self.tags = tags = [WHOLE_DOCUMENT, *(tag.lower() if tag else _NO_TAG for tag in parts[2::5])]
         self.owners, self.ends = owners, ends = [0] * len(tags), [len(tags)] * len(tags)
         current, n_open = 0, defaultdict(int)
-        for place, tag in enumerate(tags[1:], start=1):
+        for place, (tag, self_closing) in enumerate(zip(tags[1:], parts[4::5]), start=1):
             if tag[0] == "/":
                 # An end tag closes the nearest open element of its name and all inside it; a stray one, nothing.
                 name, closed = tag[1:], None
                 while closed != name and n_open[name]:
                     closed, ends[current], current = tags[current], place, owners[current - 1]
                     n_open[closed] -= 1
-            elif tag in _EMPTY_TAGS:
+            elif self_closing or tag in _EMPTY_TAGS:
                 ends[place] = place
             else:
                 n_open[tag] += 1

@@ -51,13 +51,14 @@ HTML_PIECES = [
     *['<div id="aydiv">', '<b class="PDF_title">', '<H4 class="clearfix2">', "<span>审理法院：</span>"],
     *['<h4 class="clearfix"><span>审理<b>法院</b></span>', "<a href='#'>海南省甲县人民法院</a>", '<img alt="a>b">'],
     *["<!-- <p>全额支持 -->", "<script>if (a<b) x='</div>'</script>", "<style>p>b{}</STYLE>", "<!DOCTYPE html>"],
-    *["&amp;lt;", "&#38468;", "&nbsp;", " a < b ", "\r\n", "nan", " None", "（2024）测01民初7号"],
+    *["<div/>", "<td />", "<body/>", '<div class="PDF_box"/>', '<span id="ahdiv"/>', '<script src="x"/>'],
+    *["<a href=/x/>", "&amp;lt;", "&#38468;", "&nbsp;", " a < b ", "\r\n", "nan", " None", "（2024）测01民初7号"],
 ]
 
 LINKS = [
     *"../view/i.html?docId=a+b ../view/i.html?docId=%E6%96%87%zz% ./v.html?x=1&docId=&docId=c#top v/1.html".split(),
     *"?docId=d ? #docId=e //mirror.example/a/../b //mirror.example".split(),
-    *"/a/./b/.. ../../../../../x/./y/../z . .. a//b".split(),
+    *"/a/./b/.. ../../../../../x/./y/../z . .. a//b// a//../b /a//b".split(),
     *"httpdocs/1.html HTTP://Host/a/../b javascript:void(0) x?docid=f x?mydocId=g&docId=h=i x?next=../a ...".split(),
     *[" ../view/i.html?docId=a+b\N{IDEOGRAPHIC SPACE}", "𠮷/../文?docId=😀", "", " ", None],
 ]

@@ -42,15 +42,17 @@ def list_verdict(content: str | None) -> tuple[str, list]:
 
 
 def resolve(link: str) -> str:
-    """RFC 3986, section 5.2, against the default search page, rewriting the path until no dot segment is left."""
+    """A link on the default search page, rewriting its path until no dot segment is left."""
     scheme, host, path, rest = re.fullmatch(r"(?s)([A-Za-z][\w+.-]*:)?(//[^/?#]*)?([^?#]*)(.*)", link).groups()
     if scheme or link.startswith("http"):
         return link
-    if host is None and not path.startswith("/"):
-        path = "/site/docs/search/" + (path or "index.html")
+    if host is not None:
+        return f"https:{link}"
+    if not path.startswith("/"):
+        path = "/site/docs/search/" + re.sub("/+", "/", path or "index.html")
     while dots := re.search(r"/\.(?=/|$)|(/[^/]*)?/\.\.(?=/|$)", path):
         path = path[: dots.start()] + (path[dots.end() :] or "/")
-    return f"https:{host or '//decisions.example'}{path}{rest}"
+    return f"https://decisions.example{path}{rest}"
 
 
 def _file_name(entry: dict) -> str:
