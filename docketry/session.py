@@ -10,6 +10,14 @@ LIMITS = {
     "spark.docketry.maxInlineTerms": 200,
     # Characters of a larger dictionary that may be broadcast, as an automaton of some 50 MB; beyond, it is joined.
     "spark.docketry.maxBroadcastChars": 1_000_000,
+    # Files of one folder that a single task looks up; a folder with more is shared among several.
+    "spark.docketry.maxNamesPerTask": 20_000,
+    # Bytes of a loose CSV or JSON file that are read in one go.
+    "spark.docketry.rangeBytes": 8 << 20,
+    # Bytes that a bucket of a keyed table is sized for.
+    "spark.docketry.bucketBytes": 128 << 20,
+    # Decisions in one file of a search index.
+    "spark.docketry.textsPerShelf": 32_768,
 }
 
 
@@ -18,6 +26,11 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(LIMITS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session has been sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def session_builder(app_name: str = "docketry") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and parallelism are left to the deployment."""
     return (

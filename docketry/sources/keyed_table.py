@@ -1,21 +1,31 @@
-"""A Parquet table that is updated by key, for clusters without a table format that offers MERGE."""
+"""A Parquet table that is updated and looked up by key, for clusters without a table format that offers MERGE."""
 
-from collections.abc import Sequence
+import json
+import math
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.errors import MissingInput
 from docketry.operators.groups import last_per_key
-from docketry.sources.storage import file_format, finished_folders, size_in_bytes, write_table
+from docketry.session import limit, shuffle_partitions
+from docketry.sources import storage
 
-VERSION, REMOVED = "_version", "_removed"
+VERSION, REMOVED, STORED = "_version", "_removed", "_stored"
 
 # The whole table is written anew only once its changes have grown to this share of its bytes.
 _REWRITE_AT = 0.25
 
+# It is also written anew if its buckets have turned out this many times too large.
+_OVERSIZED = 8
+
+_BUCKET_IN_FILE_NAME = r"_([0-9]+)\."
+
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
@@ -25,8 +35,11 @@ def _version_of(folder: str) -> int:
 class KeyedTable:
     """One row per key, kept as a full copy plus a folder of changed rows for each later update.
 
+    The full copy is bucketed by the keys' hash and sorted by the keys. So reading it never shuffles it, since the
+    changed keys travel to its buckets instead, and looking up a few keys opens only a few files.
+
     An update writes only its own rows and counts once its folder is complete, so one that stops midway leaves the
-    table as it was. After ``max_changes`` updates the changes are merged into one folder, or, if they have become
+    table as it was. After ``max_changes`` updates the changes are merged into one folder, and once they have become
     large, into a new full copy. Folders that were merged are no longer read and may be expired. Keys must not be null.
     """
 
@@ -36,25 +49,9 @@ class KeyedTable:
     schema: StructType | None = None
     max_changes: int = 32
 
-    def _current_folders(self) -> list[str]:
-        """The newest full copy, the newest merge of changes to it, and the changes since."""
-        names = finished_folders(self.spark, self.path, "[0-9]*-{changes,full,merged}")
-        full, merged = (
-            max((place for place, name in enumerate(names) if name.endswith(kind)), default=0)
-            for kind in ("full", "merged")
-        )
-        return names[full : full + 1] + names[max(merged, full + 1) :]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(StructType(list(self.schema)).add(VERSION, "long").add(REMOVED, "boolean"))
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows if folders else rows.limit(0)
-
     def exists(self) -> bool:
         """Whether the path holds such a table. Unlike ``version``, this does not list a folder of other files."""
-        return file_format(self.spark, self.path) in ("parquet", "") and self.version() is not None
+        return storage.file_format(self.spark, self.path) in ("parquet", "") and self.version() is not None
 
     def version(self) -> int | None:
         """The number of the last completed update; None if the table has never been written."""
@@ -63,17 +60,44 @@ class KeyedTable:
 
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows. ``with_version`` adds the number of the update that wrote each."""
-        folders, keys = self._current_folders(), list(self.keys)
-        if not folders and self.schema is None:
-            raise MissingInput(f"Nothing has been written to {self.path}.")
-        rows = self._scan(folders[:1])
-        if changed := folders[1:]:
-            changes = self._scan(changed)
-            newest = last_per_key(changes, keys, [VERSION]) if len(changed) > 1 else changes
-            rows = rows.join(changes, keys, "left_anti").select(rows.columns).unionByName(newest)
-        rows = rows.where(~F.col(REMOVED)).drop(REMOVED)
+        rows = self._current_rows(self._current_folders())
         return rows if with_version else rows.drop(VERSION)
 
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys of a written table, which may hold a key any number of times.
+
+        Only the buckets of these keys are opened. Within those and the changes, Parquet skips what lies outside the
+        values of the first key column.
+        """
+        folders = self._current_folders()
+        if not folders:
+            return self.read()
+        n_buckets, schema = self._layout(folders[0])
+        keys = wanted.select(*(F.col(key).cast(schema[key].dataType) for key in self.keys)).dropna()
+        first, first_type = F.col(self.keys[0]), schema[self.keys[0]].dataType
+        buckets, n_values, *bounds = keys.agg(
+            F.array_join(F.collect_set(F.pmod(F.hash(*self.keys), F.lit(n_buckets))), ","),
+            F.approx_count_distinct(first),
+            *(extreme(first).cast("string") for extreme in (F.min, F.max)),
+        ).first()
+        is_near = first.between(*(F.lit(bound).cast(first_type) for bound in bounds))
+        if n_values <= limit(self.spark, "spark.docketry.maxInlineTerms"):
+            values = keys.select(first.cast("string")).distinct().collect()
+            is_near = first.isin(*(F.lit(value).cast(first_type) for (value,) in values))
+        bucket = f"int(regexp_extract(_metadata.file_name, r'{_BUCKET_IN_FILE_NAME}'))"
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows.where(is_near).join(keys.distinct(), list(self.keys), "left_semi")
+
+        return self._current_rows(folders, F.expr(f"{bucket} IN ({buckets or -1})"), matching).drop(VERSION)
+
+    def with_stored(self, rows: DataFrame, scratch: storage.Scratch) -> DataFrame:
+        """Add to rows that hold each key once the struct ``STORED``: the table's row for the key, or null."""
+        if self.version() is None:
+            return rows.withColumn(STORED, F.lit(None).cast(self.read().schema))
+        rows = scratch.table(rows)
+        return rows.join(self.find(rows).select(*self.keys, F.struct("*").alias(STORED)), list(self.keys), "left")
+
     def plus(self, increments: DataFrame) -> DataFrame:
         """For each key in ``increments``, the sums of its stored and its new values, ready to be upserted."""
         stored = self.read().select(increments.columns).withColumn("_touched", F.lit(False))
@@ -93,20 +117,98 @@ class KeyedTable:
             version = 0 if last is None else last + 1
         elif last is not None and version <= last:
             return version
-        numbered = rows.withColumn(VERSION, F.lit(version).cast("long"))
-        self._write(numbered, version, "full" if last is None else "changes")
-        if len(folders := self._current_folders()) > self.max_changes:
-            self._compact(folders, version)
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        columns = rows.drop(REMOVED).schema if self.schema is None else self.schema
+        values = (F.col(column.name).cast(column.dataType) for column in columns)
+        numbered = rows.select(*values, F.lit(version).cast("long").alias(VERSION), removed.alias(REMOVED))
+        if last is None:
+            self._write_full(numbered, version, n_bytes=0)
+        else:
+            storage.write_table(numbered, self._folder(version, "changes"))
+        self._compact_if_due(version)
         return version
 
-    def _compact(self, folders: list[str], version: int) -> None:
-        full_bytes, *changed_bytes = (size_in_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
-        if sum(changed_bytes) >= _REWRITE_AT * full_bytes:
-            self._write(self.read(with_version=True), version, "full")
-        else:
-            self._write(last_per_key(self._scan(folders[1:]), self.keys, [VERSION]), version, "merged")
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self.path}/{version:012d}-{kind}"
+
+    def _current_folders(self) -> list[str]:
+        """The newest full copy, the newest merge of changes to it, and the changes since."""
+        names = storage.finished_folders(self.spark, self.path, "[0-9]*-{changes,full-*,merged}")
+        full, merged = (
+            max((place for place, name in enumerate(names) if kind in name), default=0) for kind in ("full", "merged")
+        )
+        return names[full : full + 1] + names[max(merged, full + 1) :]
+
+    def _layout(self, full_copy: str) -> tuple[int, StructType]:
+        """A full copy's number of buckets, and the columns of all files."""
+        columns = json.loads(storage.read_note(self.spark, f"{self.path}/_schema.json"))
+        return int(full_copy.rpartition("-")[2]), StructType.fromJson(columns)
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """Spark learns of buckets only through its catalog, so a folder is entered there while a plan is made.
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        write_table(rows, f"{self.path}/{version:012d}-{kind}")
+        The entry is an external table: dropping it leaves the files, which need no metastore.
+        """
+        name = f"docketry_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _scan_full(self, full_copy: str) -> DataFrame:
+        (n_buckets, schema), keys = self._layout(full_copy), ", ".join(f"`{key}`" for key in self.keys)
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
+                f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n_buckets} BUCKETS LOCATION :folder",
+                args={"folder": storage.qualified(self.spark, f"{self.path}/{full_copy}")},
+            )
+            return self.spark.table(name)
+
+    def _current_rows(
+        self,
+        folders: list[str],
+        in_buckets: Column | str = "true",
+        matching: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        if not folders and self.schema is None:
+            raise MissingInput(f"Nothing has been written to {self.path}.")
+        if not folders:
+            return self.spark.read.schema(StructType(list(self.schema)).add(VERSION, "long")).parquet().limit(0)
+        full, changed, keys = self._scan_full(folders[0]), folders[1:], list(self.keys)
+        rows = matching(full.where(in_buckets))
+        if changed:
+            changes = self.spark.read.schema(full.schema).parquet(*(f"{self.path}/{folder}" for folder in changed))
+            newest = last_per_key(matching(changes), keys, [VERSION]) if len(changed) > 1 else matching(changes)
+            # Rewriting keeps the changes to a fraction of each bucket, so their keys can be hashed in its task.
+            rows = rows.join(changes.select(keys).hint("shuffle_hash"), keys, "left_anti").unionByName(newest)
+        return rows.select(full.columns).where(~F.col(REMOVED)).drop(REMOVED)
+
+    def _buckets_for(self, n_bytes: int) -> int:
+        needed = math.ceil(n_bytes / limit(self.spark, "spark.docketry.bucketBytes"))
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(max(needed, shuffle_partitions(self.spark)), allowed)
+
+    def _write_full(self, rows: DataFrame, version: int, n_bytes: int) -> None:
+        n_buckets = self._buckets_for(n_bytes)
+        folder = storage.qualified(self.spark, self._folder(version, f"full-{n_buckets:06d}"))
+        if not self._current_folders():
+            # A table without rows has no file to tell its columns.
+            storage.write_note(self.spark, f"{self.path}/_schema.json", rows.schema.toNullable().json())
+        writer = storage.replacing(rows.repartition(n_buckets, *self.keys), folder)
+        with self._catalog_name() as name:
+            writer.bucketBy(n_buckets, *self.keys).sortBy(*self.keys).saveAsTable(name, "parquet", path=folder)
+
+    def _compact_if_due(self, version: int) -> None:
+        full, *changed = folders = self._current_folders()
+        full_bytes, *changed_bytes = (storage.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders)
+        n_buckets, schema = self._layout(full)
+        too_many, bucket_bytes = len(folders) > self.max_changes, limit(self.spark, "spark.docketry.bucketBytes")
+        outgrown = sum(changed_bytes) >= max(_REWRITE_AT * full_bytes, 0 if too_many else bucket_bytes)
+        if outgrown or self._buckets_for(full_bytes // _OVERSIZED) > max(n_buckets, shuffle_partitions(self.spark)):
+            rows = self.read(with_version=True).withColumn(REMOVED, F.lit(False))
+            self._write_full(rows, version, full_bytes + sum(changed_bytes))
+        elif too_many:
+            changes = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in changed))
+            storage.write_table(last_per_key(changes, self.keys, [VERSION]), self._folder(version, "merged"))

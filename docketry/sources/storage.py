@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from docketry.errors import BadSetting, MissingInput, OccupiedOutput
 
-_SUCCESS_MARKER = "_SUCCESS"
+SUCCESS_MARKER = "_SUCCESS"
 
 # Finished outputs are recognised by their marker, so it is requested even where a cluster switches it off.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -32,6 +32,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInput(f"Cannot find the {what} at {path}.")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its file system, for the catalog, which would place a relative one in the warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as a percent-encoded URI that means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -64,12 +70,12 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether Spark has completed a write to this folder."""
-    return exists(spark, f"{path}/{_SUCCESS_MARKER}")
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def finished_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """The sorted names of the completely written folders under the path that match a glob pattern."""
-    file_system, markers = _locate(spark, f"{path}/{pattern}/{_SUCCESS_MARKER}")
+    file_system, markers = _locate(spark, f"{path}/{pattern}/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
 
 
@@ -136,14 +142,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return Scratch(spark).path(label)
 
 
+def refuse_input(rows: DataFrame, path: str) -> None:
+    """Fail if the rows are read from the path, which is about to be replaced."""
+    file_system, location = _locate(rows.sparkSession, path)
+    folder = file_system.makeQualified(location).toUri().getPath() + "/"
+    if any(unquote(urlsplit(uri).path).startswith(folder) for uri in rows.inputFiles()):
+        raise OccupiedOutput(f"{path} is an input of this job. Choose another path for its output.")
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier run's output at the path. It refuses the rows' own input, and other files."""
     spark = rows.sparkSession
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        folder = file_system.makeQualified(location).toUri().getPath() + "/"
-        if any(unquote(urlsplit(uri).path).startswith(folder) for uri in rows.inputFiles()):
-            raise OccupiedOutput(f"{path} is an input of this job. Choose another path for its output.")
+        refuse_input(rows, path)
         for name in () if is_finished(spark, path) else matching_names(spark, path, "*"):
             if not (name.startswith(("part-", "_", ".")) or "=" in name):
                 raise OccupiedOutput(f"{path} is not an earlier output: it holds {name}. Choose another path.")

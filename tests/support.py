@@ -112,20 +112,36 @@ class Exchange(NamedTuple):
     n_rows: int
 
 
-def exchanges(result: DataFrame) -> list[Exchange]:
-    """Run the query and describe each of its shuffles: the columns with their types, and the rows written."""
+class Scan(NamedTuple):
+    n_files: int
+    n_rows: int
+
+
+def _executed_nodes(result: DataFrame) -> Iterator:
+    result = result.select("*")
     result.collect()
-    found, pending = [], [result._jdf.queryExecution().executedPlan()]
+    pending = [result._jdf.queryExecution().executedPlan()]
     while pending:
-        node = pending.pop()
-        name = node.nodeName()
-        if name == "Exchange":
-            fields = node.schema().fields()
-            columns, types = {field.name() for field in fields}, {field.dataType().simpleString() for field in fields}
-            found.append(Exchange(columns, types, node.metrics().apply("shuffleRecordsWritten").value()))
-        if name == "AdaptiveSparkPlan":
+        yield (node := pending.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
             pending.append(node.executedPlan())
-        elif name.endswith("QueryStage"):
+        elif node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         pending += (node.children().apply(place) for place in range(node.children().size()))
+
+
+def exchanges(result: DataFrame) -> list[Exchange]:
+    """Run the query and describe each of its shuffles: the columns with their types, and the rows written."""
+    found = []
+    for node in (node for node in _executed_nodes(result) if node.nodeName() == "Exchange"):
+        fields = node.schema().fields()
+        columns, types = {field.name() for field in fields}, {field.dataType().simpleString() for field in fields}
+        found.append(Exchange(columns, types, node.metrics().apply("shuffleRecordsWritten").value()))
     return found
+
+
+def scanned(result: DataFrame, in_path: str) -> Scan:
+    """Run the query and add up the files and rows that it read from folders with this text in their path."""
+    scans = (node for node in _executed_nodes(result) if node.nodeName().startswith("Scan parquet"))
+    metrics = [scan.metrics() for scan in scans if in_path in scan.relation().location().rootPaths().toString()]
+    return Scan(*(sum(each.apply(name).value() for each in metrics) for name in ("numFiles", "numOutputRows")))
