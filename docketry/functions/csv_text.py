@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# A quote has its special meaning only at the start of a cell.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+# A quote has its special meaning only at the start of a cell. One that is never closed takes in the rest.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 
@@ -16,12 +17,12 @@ def csv_records(content: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def csv_cells(record: Column) -> Column:
-    """A record's cells as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+def _unquote(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, rf'(?s)"({_INSIDE_QUOTES})"?+(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
-def unquote(cell: Column) -> Column:
-    """The value of one of ``csv_cells``."""
-    inner = F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+def csv_cells(record: Column) -> Column:
+    """The values of a record's cells. What follows a closing quote is kept as it is written."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))

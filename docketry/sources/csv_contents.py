@@ -1,35 +1,45 @@
-"""Reading CSV files that each have their own header, which Spark's CSV reader cannot do."""
+"""Reading CSV records whose files each have their own header, which Spark's CSV reader cannot do."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.csv_text import csv_cells, csv_records, unquote
+from docketry.functions.csv_text import csv_cells, csv_records
 from docketry.functions.text import or_blank
 from docketry.operators.groups import computed_once
 
 
+def header_places(header: Column, headers: Mapping[str, str]) -> Column:
+    """Where each of the wanted header names first stands in a file's header record, from 1; 0 if it does not."""
+    wanted = F.lit(list(headers.values()))
+
+    def places(names: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
+
+    return F.transform(F.array(csv_cells(header)), places)[0]
+
+
+def pick_cells(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Replace each ``_record`` and the ``_places`` from its file's ``header_places`` by the wanted columns."""
+    others = rows.drop("_record", "_places").columns
+    cells = computed_once(rows.select(*others, "_places", csv_cells(F.col("_record")).alias("_cells")))
+    picked = F.transform("_places", lambda place: F.when(place > 0, or_blank(F.get("_cells", place - 1))))
+    columns = (F.col("_picked")[number].alias(name) for number, name in enumerate(headers))
+    return cells.withColumn("_picked", picked).select(*others, *columns)
+
+
 def scan_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per record of the CSV texts in ``content``, each text having its own header.
 
     ``headers`` maps the wanted columns to their header names. A column is null where a file's header lacks it.
     """
-    others = [name for name in files.columns if name != "content"]
-    records = F.col("_records")
-    split = files.select(*others, csv_records(F.col("content")).alias("_records"))
-    with_header = split.withColumn("_header", F.transform(csv_cells(F.get(records, 0)), unquote))
-    places = F.transform(F.lit(list(headers.values())), lambda header: F.array_position("_header", header).cast("int"))
-    body = F.slice(records, 2, F.size(records))
+    others, records = files.drop("content").columns, F.col("_records")
     rows = (
-        with_header.withColumn("_places", places)
-        .select(*others, "_places", F.posexplode(body).alias("_offset", "_record"))
+        files.select(*others, csv_records(F.col("content")).alias("_records"))
+        .withColumn("_places", header_places(F.get(records, 0), headers))
+        .select(*others, "_places", F.posexplode(F.slice(records, 2, F.size(records))).alias("_offset", "_record"))
         # One file may hold a large share of all records, so they are dealt out before the work on each begins.
         .repartition("_offset", "_record")
     )
-    cells = computed_once(
-        rows.select(*others, "_places", F.transform(csv_cells(F.col("_record")), unquote).alias("_cells"))
-    )
-    picked = F.transform("_places", lambda place: F.when(place > 0, or_blank(F.get("_cells", place - 1))))
-    columns = (F.col("_picked")[number].alias(name) for number, name in enumerate(headers))
-    return cells.withColumn("_picked", picked).select(*others, *columns)
+    return pick_cells(rows.drop("_offset"), headers)

@@ -1,61 +1,127 @@
 """Importing loose files. They are listed and opened on the executors, and only their names are shuffled.
 
-Spark's own file scan passes over empty files and those whose name starts with ``_`` or ``.``, and either may be a
-page. So the files are reached through PyArrow, which knows local and mounted folders, HDFS, S3, GCS and Azure.
+Spark's own file scan lists a folder on the driver, and passes over empty files and those whose name starts with ``_``
+or ``.``; either may be a page. So the files are reached through PyArrow, which knows local and mounted folders, HDFS,
+S3, GCS and Azure.
 """
 
-import csv
-import io
 import itertools
+import math
+import os
 import sys
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from docketry.schema import text_columns
-from docketry.sources.storage import full_uri
+from docketry.session import limit, shuffle_partitions
+from docketry.sources.storage import Scratch, full_uri, write_measured
 
-_LISTING = "source_file STRING, file_path STRING, n_bytes BIGINT, modified_micros BIGINT"
-_ROWS_PER_BATCH, _FILES_PER_BATCH = 5000, 50
+_FOUND = "source_file STRING, file_path STRING, n_bytes BIGINT, modified_micros BIGINT, share INT, n_shares INT"
+_NAMES_PER_BATCH, _FILES_PER_BATCH = 5000, 50
 
+# Every share of a folder skims all of its names. That is about a hundred times cheaper than looking a file up.
+_MAX_SHARES = 100
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*some))), schema)
 
+class _Entry(NamedTuple):
+    """A file, or with ``n_shares`` a folder that is still to be listed: its names whose checksum leaves ``share``."""
 
-def _walk(uri: str, recursive: bool) -> Iterator[tuple]:
-    store, root = _connect(uri)
-    pending = [(store.get_file_info(root), "")]
-    while pending:
-        entry, name = pending.pop()
-        if entry.is_file:
-            yield name or entry.base_name, entry.path, entry.size, entry.mtime_ns // 1000
-        elif entry.type == fs.FileType.Directory and (recursive or not name):
-            inside = store.get_file_info(fs.FileSelector(entry.path))
-            pending += ((child, f"{name}/{child.base_name}".lstrip("/")) for child in inside)
+    name: str
+    path: str
+    n_bytes: int | None = None
+    modified_micros: int | None = None
+    share: int = 0
+    n_shares: int | None = None
 
 
-def list_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
-    """The file at the path, or all in the folder: ``source_file`` within it, ``file_path``, ``n_bytes`` and
-    ``modified_at``. No file is opened."""
-    uri = full_uri(spark, path)
-    schema = pa.schema({"source_file": "string", "file_path": "string", "n_bytes": "int64", "modified_micros": "int64"})
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of one of Spark's URIs, and the path within it."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _in_batches(_walk(uri, recursive), schema)
 
-    files = spark.range(1, numPartitions=1).mapInArrow(listing, _LISTING)
-    modified_at = F.timestamp_micros("modified_micros").cast("timestamp_ntz")
-    return files.withColumn("modified_at", modified_at).drop("modified_micros")
+def _entry(name: str, info: fs.FileInfo) -> _Entry:
+    if info.is_file:
+        return _Entry(name, info.path, info.size, info.mtime_ns // 1000)
+    return _Entry(name, info.path, n_shares=1)
+
+
+def _as_utf8(name: str) -> str:
+    return os.fsencode(name).decode(errors="backslashreplace")
+
+
+def _in_mounted_folder(folder: _Entry, max_names: int) -> Iterator[_Entry]:
+    """The entries of a folder's share, as a stream; or, if it has more than one task should look up, its shares."""
+    if folder.n_shares == 1:
+        with os.scandir(folder.path) as children:
+            n_shares = min(math.ceil(sum(1 for _ in children) / max_names), _MAX_SHARES)
+        if n_shares > 1:
+            yield from (folder._replace(share=share, n_shares=n_shares) for share in range(n_shares))
+            return
+    with os.scandir(folder.path) as children:
+        for child in children:
+            if zlib.crc32(os.fsencode(child.name)) % folder.n_shares != folder.share:
+                continue
+            name, path = f"{folder.name}/{_as_utf8(child.name)}".lstrip("/"), _as_utf8(child.path)
+            # A file may be deleted between being named and being looked up.
+            with suppress(FileNotFoundError):
+                if child.is_dir(follow_symlinks=False):
+                    yield _Entry(name, path, n_shares=1)
+                elif child.is_file():
+                    yield _Entry(name, path, child.stat().st_size, child.stat().st_mtime_ns // 1000)
+
+
+def _visit(store: fs.FileSystem, folder: _Entry, max_names: int) -> Iterator[_Entry]:
+    info = store.get_file_info(folder.path)
+    if info.is_file:
+        yield _entry(folder.name or info.base_name, info)
+    elif info.type == fs.FileType.Directory and isinstance(store, fs.LocalFileSystem):
+        yield from _in_mounted_folder(folder, max_names)
+    elif info.type == fs.FileType.Directory:
+        # Remote stores answer with sizes and times, which leaves nothing to share out.
+        for child in store.get_file_info(fs.FileSelector(folder.path)):
+            yield _entry(f"{folder.name}/{child.base_name}".lstrip("/"), child)
+
+
+def list_files(spark: SparkSession, path: str, recursive: bool = False, scratch: Scratch | None = None) -> DataFrame:
+    """A written table of the file at the path, or of all in the folder: ``source_file`` within it, ``file_path``,
+    ``n_bytes`` and ``modified_at``. No file is opened.
+
+    The tree is listed level by level, with each level's folders dealt out to tasks. A crowded mounted folder is shared
+    among several, none of which holds its names. Links to folders are not followed. A name that is not UTF-8 is
+    listed with its bad bytes escaped, and its file counts as unreadable.
+    """
+    uri, max_names = full_uri(spark, path), limit(spark, "spark.docketry.maxNamesPerTask")
+    schema = StructType.fromDDL(_FOUND)
+    arrow_schema = to_arrow_schema(schema)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = connect(uri)
+        wanted = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        folders = (_Entry(name, at or root, share=share, n_shares=n_shares) for name, at, share, n_shares in wanted)
+        found = (entry for folder in folders for entry in _visit(store, folder, max_names))
+        kept = (entry for entry in found if recursive or not (entry.n_shares and entry.name))
+        while some := list(itertools.islice(kept, _NAMES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), arrow_schema)
+
+    scratch, levels, n_pending = scratch or Scratch(spark), [], 1
+    pending = spark.sql("SELECT '' AS source_file, '' AS file_path, 0 AS share, 1 AS n_shares")
+    while n_pending:
+        shared = pending.repartition(min(n_pending, shuffle_partitions(spark))) if n_pending > 1 else pending
+        level, counts = write_measured(shared.mapInArrow(list_folders, schema), scratch.path(), n=F.count("n_shares"))
+        pending, n_pending = level.where(F.isnotnull("n_shares")).select(pending.columns), counts["n"]
+        levels.append(level.where(F.isnull("n_shares")))
+    modified_at = F.timestamp_micros("modified_micros").cast("timestamp_ntz").alias("modified_at")
+    return reduce(DataFrame.union, levels).select("source_file", "file_path", "n_bytes", modified_at)
 
 
 def without_hidden(files: DataFrame) -> DataFrame:
@@ -63,9 +129,9 @@ def without_hidden(files: DataFrame) -> DataFrame:
     return files.where(~F.col("source_file").rlike("(^|/)[_.]"))
 
 
-def _dealt_out(files: DataFrame) -> DataFrame:
-    # Names are small, so Spark would merge their partitions unless it is given a number.
-    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_path")
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Give every task a share of the files. Names are small, so Spark would otherwise merge their partitions."""
+    return files.repartition(shuffle_partitions(files.sparkSession))
 
 
 def with_content(files: DataFrame, path: str) -> DataFrame:
@@ -74,7 +140,7 @@ def with_content(files: DataFrame, path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        store, _ = _connect(uri)
+        store, _ = connect(uri)
 
         def content(file_path: str) -> bytes | None:
             try:
@@ -87,30 +153,7 @@ def with_content(files: DataFrame, path: str) -> DataFrame:
             for start in range(0, len(paths), _FILES_PER_BATCH):
                 yield pa.array(map(content, paths[start : start + _FILES_PER_BATCH].to_pylist()), pa.binary())
 
-    return _dealt_out(files).withColumn("content", read_files("file_path"))
-
-
-def read_csv_files(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """The records of CSV files that each have their own header, read one by one, so that a file may have any size.
-
-    ``headers`` maps the wanted columns to their header names. A column is null where a file's header lacks it.
-    """
-    uri, schema = full_uri(spark, path), pa.schema(dict.fromkeys(headers, "string"))
-
-    def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = _connect(uri)
-        csv.field_size_limit(sys.maxsize)
-        for file_path in itertools.chain.from_iterable(batch[0].to_pylist() for batch in batches):
-            with io.TextIOWrapper(store.open_input_stream(file_path), "utf-8-sig", "replace", newline="") as lines:
-                records = filter(None, csv.reader(lines))
-                header = next(records, [])
-                places = [header.index(name) if name in header else None for name in headers.values()]
-                padded = (cells + [""] * (len(header) - len(cells)) for cells in records)
-                rows = ([None if place is None else cells[place] for place in places] for cells in padded)
-                yield from _in_batches(rows, schema)
-
-    files = _dealt_out(without_hidden(list_files(spark, path)).select("file_path"))
-    return files.mapInArrow(read_records, text_columns(*headers))
+    return dealt_out(files).withColumn("content", read_files("file_path"))
 
 
 # The helpers travel with each task, so executors do not need this package installed.

@@ -6,38 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.errors import MissingInput
+from docketry.operators.bloom import probably_in
 from docketry.operators.ordered import number_rows
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.files import read_csv, read_list_files, read_packed_lists
-from docketry.sources.folders import list_files, read_csv_files, with_content, without_hidden
+from docketry.sources.folders import list_files, with_content, without_hidden
 from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import exists, file_format, is_finished, require
+from docketry.sources.loose_csv import read_csv_files
+from docketry.sources.loose_json import read_json_arrays
+from docketry.sources.storage import Scratch, exists, file_format, is_finished, require
 from docketry.sources.tables import read_table, spread
 
 
 def as_pages(files: DataFrame, folder: str) -> DataFrame:
-    """Files that were listed in the folder as rows of the page table, with their size ``n_bytes``."""
+    """Files that were listed in the folder as rows of the page table, with their ``n_bytes`` and ``file_path``."""
     landed_at = F.col("modified_at").alias("landed_at")
-    return with_content(files, folder).select("source_file", "content", landed_at, "n_bytes")
+    return with_content(files, folder).select("source_file", "content", landed_at, "n_bytes", "file_path")
 
 
-def read_pages(spark: SparkSession, path: str, for_parsing: bool = False) -> DataFrame:
-    """Pages as ``(source_file, content, landed_at)``, from a page table, a page store or a folder of files."""
+def read_pages(spark: SparkSession, path: str, for_parsing: bool = False, needed: DataFrame | None = None) -> DataFrame:
+    """Pages as ``(source_file, content, landed_at)``, from a page table, a page store or a folder of files.
+
+    A store gives only the pages that a written table of ``needed`` ones names.
+    """
     require(spark, path, "pages")
     store = KeyedTable(spark, path, ["source_file"])
     if store.exists():
-        return store.read()
+        return store.read() if needed is None else store.find(needed)
     if file_format(spark, path) == "parquet":
         pages = read_table(spark, path, "raw_pages")
         return spread(pages) if for_parsing else pages
     return as_pages(list_files(spark, path, recursive=True), path)
 
 
+def reread_pages(spark: SparkSession, path: str, files: DataFrame, n_files: int) -> DataFrame:
+    """The pages that a written table of manifest rows names. The others are neither listed again nor shuffled."""
+    if KeyedTable(spark, path, ["source_file"]).exists():
+        return read_pages(spark, path, needed=files)
+    if file_format(spark, path) != "parquet":
+        return as_pages(files, path)
+    likely = probably_in(read_pages(spark, path), files, F.xxhash64("source_file"), n_files)
+    return likely.join(files, "source_file", "left_semi")
+
+
 def read_lists(spark: SparkSession, path: str) -> DataFrame:
     """Lists from their table, from the list job's output, or from loose JSON files, which ``list_path`` then names.
 
-    The list job's lists keep their crawl's id, and may come in several rows. Loose files are numbered by name.
+    The list job's lists keep their crawl's id, and loose files are numbered by name. A long list of either kind comes
+    in several rows, each with the ``first_index`` of its entries.
     """
     require(spark, path, "list files")
     no_path, suffix = F.lit(None).cast("string"), file_format(spark, path)
@@ -54,12 +71,13 @@ def read_lists(spark: SparkSession, path: str) -> DataFrame:
             "first_index",
         )
     files = number_rows(without_hidden(list_files(spark, path, recursive=True)), [], ["source_file"], "list_id")
-    return with_content(files, path).select(
+    return read_json_arrays(files, path).select(
         "list_id",
         F.col("modified_at").alias("written_at"),
         F.lit(0).alias("max_items"),
-        F.col("content").cast("string"),
+        "content",
         F.col("file_path").alias("list_path"),
+        "first_index",
     )
 
 
@@ -103,8 +121,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file at or under the path is added, removed or written. No file is opened."""
     if not exists(spark, path):
         return "absent"
-    if file_format(spark, path) == "parquet":
-        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("content")
-    else:
-        files = list_files(spark, path, recursive=True)
-    return "{} files, hash {}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
+    with Scratch(spark) as scratch:
+        if file_format(spark, path) == "parquet":
+            files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).drop("content")
+        else:
+            files = list_files(spark, path, recursive=True, scratch=scratch)
+        return "{} files, hash {}".format(*files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())

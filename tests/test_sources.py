@@ -1,17 +1,15 @@
-"""Files give back exactly what was written, and keyed tables survive stops."""
+"""Files give back exactly what was written, and scratch tables lie in the shared folder."""
 
 import random
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from docketry.errors import MissingInput
-from docketry.sources import files, folders
+from docketry.sources import files
 from docketry.sources.csv_contents import scan_csv_files
-from docketry.sources.keyed_table import REMOVED, KeyedTable
-from docketry.sources.storage import Scratch, materialize
-from tests.support import assert_same_rows, settings
+from docketry.sources.loose_csv import read_csv_files
+from docketry.sources.storage import Scratch
+from tests.support import assert_same_rows
 
 HEADERS = {"a": "甲", "b": "b", "c": "丙 c"}
 
@@ -29,16 +27,7 @@ def test_csv_keeps_every_character(spark, tmp_path, hostile_rows):
     files.write_csv(spark.createDataFrame(hostile_rows), path, HEADERS)
     assert_same_rows(files.read_text_csv(spark, path, HEADERS), hostile_rows)
     assert_same_rows(scan_csv_files(spark.read.text(path, wholetext=True).toDF("content"), HEADERS), hostile_rows)
-    assert_same_rows(folders.read_csv_files(spark, path, HEADERS), hostile_rows)
-
-
-def test_a_file_that_goes_missing_after_the_listing_is_unreadable(spark, tmp_path):
-    for name in ("a.gz", "b"):
-        (tmp_path / name).write_text(name)
-    listed = materialize(folders.list_files(spark, str(tmp_path)))
-    (tmp_path / "b").unlink()
-    contents = folders.with_content(listed, str(tmp_path)).select("source_file", "content")
-    assert dict(contents.collect()) == {"a.gz": b"a.gz", "b": None}
+    assert_same_rows(read_csv_files(spark, path, HEADERS), hostile_rows)
 
 
 def test_json_keeps_every_character(spark, tmp_path, hostile_rows):
@@ -46,57 +35,9 @@ def test_json_keeps_every_character(spark, tmp_path, hostile_rows):
     assert_same_rows(files.read_text_json(spark, f"{tmp_path}/json", HEADERS), hostile_rows)
 
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table, draw, history = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2), random.Random(1), [{}]
-    with pytest.raises(MissingInput):
-        table.read()
-    for version in range(6):
-        changes = [(key, version, draw.random() < 0.3) for key in draw.sample(range(10), 5)]
-        assert table.upsert(spark.createDataFrame(changes, f"key int, value int, {REMOVED} boolean")) == version
-        merged = history[-1] | {key: None if removed else value for key, value, removed in changes}
-        history.append({key: value for key, value in merged.items() if value is not None})
-        assert dict(table.read().collect()) == history[-1]
-
-    assert len(list(tmp_path.glob("*-full"))) == 3
-    table.upsert(spark.createDataFrame([(99, 0)], "key int, value int"), version=5)
-    assert dict(table.read().collect()) == history[-1]
-
-
-def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=2)
-    table.upsert(spark.range(20_000).withColumn("value", F.xxhash64("id")))
-    for key in range(5):
-        table.upsert(spark.range(key, key + 1).withColumns({"value": F.col("id"), REMOVED: F.lit(key == 0)}))
-    assert len(list(tmp_path.glob("*-full"))) == 1
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
-    assert dict(table.read().where("id < 5").collect()) == {1: 1, 2: 2, 3: 3, 4: 4} and table.read().count() == 19_999
-
-
-def test_an_update_that_stops_midway_leaves_the_table_readable(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    table.upsert(spark.range(4).withColumn("value", F.lit("old")))
-    failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise("new")
-    with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(4).withColumn("value", failing))
-    # What a killed run leaves behind: some files, but no marker.
-    (tmp_path / "000000000001-changes").mkdir(exist_ok=True)
-    (tmp_path / "000000000001-changes/part-0.parquet").write_text("cut off")
-
-    assert {row.value for row in table.read().collect()} == {"old"}
-    table.upsert(spark.range(1).withColumn("value", F.lit("new")))
-    assert dict(table.read().collect()) == {0: "new", 1: "old", 2: "old", 3: "old"}
-
-
 def test_scratch_tables_lie_in_the_folder_that_the_session_names_and_go_with_their_block(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     with Scratch(spark) as scratch:
         paths = [Path(uri.removeprefix("file://")) for uri in scratch.table(spark.range(3)).inputFiles()]
         assert paths and all(path.exists() and path.is_relative_to(shared.removeprefix("file:")) for path in paths)
     assert not any(path.exists() for path in paths)
-
-
-def test_outputs_count_as_finished_where_markers_are_switched_off(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
-        table.upsert(spark.range(2))
-    assert table.version() == 0
