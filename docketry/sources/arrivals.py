@@ -16,8 +16,3 @@ def follow_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     # The file source refuses a path that names a single file, but takes a pattern that matches it.
     folder, slash, last = path.rstrip("/").rpartition("/")
     return reader.parquet(folder + slash + "{" + last.replace(",", r"\,") + "}")
-
-
-def ticks(spark: SparkSession) -> DataFrame:
-    """One row per trigger, for streams that look for their new input themselves."""
-    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()

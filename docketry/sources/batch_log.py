@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from docketry.sources.storage import exists, finished_folders, is_finished, write_table
 
+BATCH = "batch"
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -19,22 +21,30 @@ class BatchLog:
     path: str
     schema: StructType
 
+    def numbers(self) -> list[int]:
+        """The numbers of the completed batches, ascending."""
+        return sorted(int(name.partition("=")[2]) for name in finished_folders(self.spark, self.path, f"{BATCH}=*"))
+
     def version(self) -> int | None:
         """The number of the last completed batch; None if there is none."""
-        folders = finished_folders(self.spark, self.path, "batch=*")
-        return max((int(folder.removeprefix("batch=")) for folder in folders), default=None)
+        return max(self.numbers(), default=None)
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Write a batch's rows unless they are there already, and return them as written."""
-        path = f"{self.path}/batch={number}"
+        path = f"{self.path}/{BATCH}={number}"
         if not is_finished(self.spark, path):
             write_table(rows.select(self.schema.names), path)
         return self.spark.read.schema(self.schema).parquet(path)
 
+    def batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of these batches, each with its number as ``BATCH``. Other batches are not even listed."""
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(BATCH, "long"))
+        folders = [f"{self.path}/{BATCH}={number}" for number in numbers]
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet().limit(0)
+
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        paths = [self.path] if exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.schema).parquet(*paths).drop("batch")
+        """The rows of all completed batches."""
+        return self.batches(self.numbers()).drop(BATCH)
 
 
 @dataclass(frozen=True)

@@ -1,19 +1,16 @@
 """Streams that keep the case table and its win rates current."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from docketry.functions.cells import category, win_score
-from docketry.operators.groups import computed_once, hash_first
+from docketry.operators.groups import computed_once, hash_first, last_per_key
 from docketry.plans.cases import CELLS
 from docketry.plans.exporting import clean_cells, parse_failed
 from docketry.sources.batch_log import BatchLog
-from docketry.sources.keyed_table import REMOVED, KeyedTable
+from docketry.sources.keyed_table import REMOVED, STORED, KeyedTable
+from docketry.sources.storage import Scratch
 from docketry.streaming.runner import RunningStream, aggregate_noting_new, start
 
 WIN_RATES = "province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE, win_rate DOUBLE"
@@ -41,46 +38,34 @@ def upsert_cases(preview_rows: DataFrame, output: str, *, interval: str | None =
     return start(newest, write_batch, [quarantine, table], output, interval)
 
 
-def _contribution_changes(case_rows: DataFrame) -> DataFrame:
-    """What each file's newest export adds to its province, and, negated, what the export before it had added.
-
-    The stream's state holds each file's last contribution, so a batch looks up only its own files.
-    """
-    contribution = StructType.fromDDL("province STRING, n_cases BIGINT, n_scored BIGINT, score_sum DOUBLE")
-    score, origin = win_score(F.col("outcome")), F.expr("TIMESTAMP_NTZ'0001-01-01'")
-    exports = case_rows.select(
-        "source_file",
-        F.timestamp_diff("MICROSECOND", origin, F.coalesce("exported_at", origin)).alias("time"),
-        category(F.col("province")).alias("province"),
-        score.isNotNull().cast("long").alias("n_scored"),
-        F.coalesce(score, F.lit(0.0)).alias("score_sum"),
-    )
-
-    def newest_in_task(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (part.sort_values("time").drop_duplicates("source_file", keep="last") for part in parts)
-
-    def replace(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest, known = max(tuple(row[1:]) for part in parts for row in part.to_numpy().tolist()), state.getOption
-        if known is None or newest[0] > known[0]:
-            state.update(newest)
-            signed = [(1, newest), (-1, known)] if known else [(1, newest)]
-            rows = [(province, sign, sign * n, sign * total) for sign, (_, province, n, total) in signed]
-            yield pd.DataFrame(rows, columns=contribution.names)
-
-    by_file = exports.mapInPandas(newest_in_task, exports.schema).groupBy("source_file")
-    remembered = exports.drop("source_file").schema
-    return by_file.applyInPandasWithState(replace, contribution, remembered, "update", GroupStateTimeout.NoTimeout)
+def _signed(export: Column, sign: int) -> Column:
+    """What a file's export adds to its province, or takes back from it."""
+    amounts = {"n_cases": F.lit(1), "n_scored": F.isnotnull(export["score"]).cast("int")}
+    counts = ((sign * amount).cast("long").alias(name) for name, amount in amounts.items())
+    score_sum = (sign * F.zeroifnull(export["score"])).alias("score_sum")
+    return F.struct(export["province"].alias("province"), *counts, score_sum)
 
 
 def track_win_rates(case_rows: DataFrame, output: str, *, interval: str | None = None) -> RunningStream:
     """Keep counts and win rates per province in ``table``, over each file's newest export.
 
-    What a file contributes is taken back when it is exported again.
+    What a file contributes is kept in ``files``, where a batch looks up its own, and is taken back when the file is
+    exported again.
     """
-    table = KeyedTable(case_rows.sparkSession, f"{output}/table", ["province"], StructType.fromDDL(WIN_RATES))
+    spark, score = case_rows.sparkSession, win_score(F.col("outcome")).alias("score")
+    exports = case_rows.select("source_file", "exported_at", category(F.col("province")).alias("province"), score)
+    files = KeyedTable(spark, f"{output}/files", ["source_file"], exports.schema)
+    table = KeyedTable(spark, f"{output}/table", ["province"], StructType.fromDDL(WIN_RATES))
+    derived = {"win_rate": F.try_divide("score_sum", "n_scored"), REMOVED: F.col("n_cases") == 0}
+    is_newer = F.isnull(STORED) | (F.col("exported_at") > F.col(STORED)["exported_at"])
+    changes = F.array(_signed(F.struct("province", "score"), 1), _signed(F.col(STORED), -1))
 
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        derived = {"win_rate": F.try_divide("score_sum", "n_scored"), REMOVED: F.col("n_cases") == 0}
-        table.upsert(table.plus(changes).withColumns(derived), batch_id)
-
-    return start(_contribution_changes(case_rows), write_batch, [table], output, interval)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            newest = last_per_key(batch, ["source_file"], ["exported_at"])
+            newer = scratch.table(files.with_stored(newest, scratch).where(is_newer))
+            # The totals come first: a replayed batch can work them out only while the earlier exports are stored.
+            table.upsert(table.plus(newer.select(F.inline(changes)).dropna()).withColumns(derived), batch_id)
+            files.upsert(newer, batch_id)
+
+    return start(exports, write_batch, [files, table], output, interval)

@@ -9,26 +9,37 @@ from docketry.plans import listing, pages, search, worklist
 from docketry.plans.cases import CELLS
 from docketry.schema import SEARCH_PAGE, SITE, STUDIED_TERM, text_columns
 from docketry.sources import folders
-from docketry.sources.arrivals import ticks
 from docketry.sources.batch_log import BatchLog
 from docketry.sources.inputs import as_pages
-from docketry.sources.keyed_table import KeyedTable
-from docketry.sources.storage import Scratch, materialize, require
+from docketry.sources.keyed_table import STORED, KeyedTable
+from docketry.sources.manifest import Manifest
+from docketry.sources.storage import Scratch, require, scratch_path
 from docketry.sources.tables import spread
-from docketry.streaming.runner import RunningStream, start
+from docketry.streaming.runner import RunningStream, repeat_beside, start
 
 PARSED_PAGES = f"source_file STRING, landed_at TIMESTAMP_NTZ, {text_columns(*CELLS)}, unreadable BOOLEAN"
+QUEUE = "source_file STRING, url STRING, first_listed_at TIMESTAMP_NTZ, n_entries BIGINT"
 ALERTS = "doc_id BIGINT, keyword STRING, first_at INT, published_at TIMESTAMP_NTZ"
 
 
 def consolidate_lists(
     listing_rows: DataFrame, output: str, *, site: str = SITE, interval: str | None = None
 ) -> RunningStream:
-    """Keep each crawl's first row per case, by page and position. A late row displaces one placed after it."""
-    keys = ["crawl_id", "dedupe_key"]
-    firsts = first_per_key(listing.keyed_entries(listing_rows, site), keys, ["page_no", "pos"])
-    table = KeyedTable(listing_rows.sparkSession, f"{output}/table", keys, firsts.schema)
-    return start(firsts, table.upsert, [table], output, interval)
+    """Keep each crawl's first row per case, by page and position. A late row displaces one placed after it.
+
+    The stream has no state that could grow. A batch looks its keys up in the table, which is sorted by crawl, so that
+    the rows of crawls that have ended are not read, however late one of them may be needed again.
+    """
+    spark, entries = listing_rows.sparkSession, listing.keyed_entries(listing_rows, site)
+    keys, place = ["crawl_id", "dedupe_key"], ["page_no", "pos"]
+    table = KeyedTable(spark, f"{output}/table", keys, entries.schema)
+    comes_first = F.isnull(STORED) | (F.struct(*place) < F.struct(*(f"{STORED}.{name}" for name in place)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            table.upsert(table.with_stored(first_per_key(batch, keys, place), scratch).where(comes_first), batch_id)
+
+    return start(entries, write_batch, [table], output, interval)
 
 
 def queue_fetches(
@@ -40,13 +51,22 @@ def queue_fetches(
     interval: str | None = None,
 ) -> RunningStream:
     """Keep a queue with one row per listed page that had not landed when the stream started."""
-    landed = materialize(worklist.landed_files(raw_pages))
-    entries = worklist.wanted_entries(list_files, base_url).where(F.col("url").isNotNull())
-    wanted = entries.join(landed, "source_file", "left_anti").groupBy("source_file").agg(
-        F.min("url").alias("url"), F.min("written_at").alias("first_listed_at"), F.count("*").alias("n_entries")
-    )
-    table = KeyedTable(list_files.sparkSession, f"{output}/table", ["source_file"], wanted.schema)
-    return start(wanted, table.upsert, [table], output, interval)
+    spark, key = list_files.sparkSession, ["source_file"]
+    landed = KeyedTable(spark, scratch_path(spark, "landed"), key)
+    landed.upsert(worklist.landed_files(raw_pages))
+    table = KeyedTable(spark, f"{output}/table", key, StructType.fromDDL(QUEUE))
+    merged = {name: F.least(name, f"{STORED}.{name}") for name in ("url", "first_listed_at")}
+    merged["n_entries"] = F.col("n_entries") + F.zeroifnull(f"{STORED}.n_entries")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        names = worklist.wanted_entries(batch, base_url).where(F.isnotnull("url")).groupBy(key).agg(
+            F.min("url").alias("url"), F.min("written_at").alias("first_listed_at"), F.count("*").alias("n_entries")
+        )
+        with Scratch(spark) as scratch:
+            wanted = landed.with_stored(names, scratch).where(F.isnull(STORED)).drop(STORED)
+            table.upsert(table.with_stored(wanted, scratch).withColumns(merged), batch_id)
+
+    return start(list_files, write_batch, [table], output, interval)
 
 
 def _parsed(raw_pages: DataFrame, provinces: DataFrame | None, term: str) -> DataFrame:
@@ -79,18 +99,31 @@ def extract_saved_pages(
     term: str = STUDIED_TERM,
     interval: str | None = None,
 ) -> RunningStream:
-    """``extract_pages`` for a folder of HTML files, which are imported just as the batch jobs import them."""
+    """``extract_pages`` for a folder of HTML files, which are imported just as the batch jobs import them.
+
+    The folder is listed at the start and at every interval, and its new files become a version of the ``manifest``.
+    The stream's offsets count these versions, so a batch opens its own files and reads nothing else.
+    """
     require(spark, folder, "page folder")
+    manifest = Manifest(spark, f"{output}/manifest")
     table = BatchLog(spark, f"{output}/table", StructType.fromDDL(PARSED_PAGES))
 
-    def write_batch(_: DataFrame, batch_id: int) -> None:
-        files = folders.list_files(spark, folder).where(pages.is_parsable(F.col("source_file")))
+    def note_new_files() -> None:
         with Scratch(spark) as scratch:
-            new = scratch.table(files.join(table.read(), "source_file", "left_anti"))
-            if not new.isEmpty():
-                table.append(_parsed(as_pages(new, folder), provinces, term), batch_id)
-
-    return start(ticks(spark), write_batch, [table], output, interval)
+            files = folders.list_files(spark, folder, scratch=scratch)
+            manifest.add_new(files.where(pages.is_parsable(F.col("source_file"))))
+
+    def write_batch(files: DataFrame, batch_id: int) -> None:
+        table.append(_parsed(as_pages(files, folder), provinces, term), batch_id)
+
+    if not interval and manifest.version() is not None:
+        # Spark catches up with a Python source in a single batch, and replaying a stopped one would count as that.
+        start(manifest.follow(), write_batch, [table], output, None).query.awaitTermination()
+    note_new_files()
+    running = start(manifest.follow(), write_batch, [table], output, interval)
+    if interval:
+        repeat_beside(spark, running.query, note_new_files, interval)
+    return running
 
 
 def alert_on_keywords(

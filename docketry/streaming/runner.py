@@ -1,14 +1,17 @@
 """Starting streams so that a batch replayed after a stop changes nothing.
 
-Rows may arrive days late and must still count, so no stream has a watermark. State is instead kept small, one
-aggregated row per key, and in RocksDB rather than on the executors' heaps.
+Rows may arrive days late and must still count, so no stream has a watermark. A stream either keeps no state and
+looks its batch's keys up in its own table, or keeps one aggregated row per key in RocksDB, off the executors' heaps.
 """
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,8 @@ from docketry.errors import OccupiedOutput
 from docketry.sources.batch_log import BatchLog
 from docketry.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,7 +67,7 @@ def start(
 ) -> RunningStream:
     """Start or resume a stream whose progress is saved in the output folder.
 
-    ``write_batch`` writes to the tables in the order given, under the batch's number; the last is the stream's result.
+    ``write_batch`` writes to each of the tables under the batch's number; the last is the stream's result.
     The stream looks for new files at the interval, such as "5 minutes". Without one it catches up and ends.
     """
 
@@ -73,7 +78,7 @@ def start(
         if batch_id in written:
             # A table passes over a batch that it has, but Spark saves a batch's state only when it has been read.
             batch.write.format("noop").mode("append").save()
-        if written[-1] != batch_id:
+        if any(version != batch_id for version in written):
             write_batch(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -82,6 +87,22 @@ def start(
         return RunningStream(writer.trigger(**trigger).foreachBatch(write_once).start(), tables[-1])
 
 
+def repeat_beside(spark: SparkSession, query: StreamingQuery, step: Callable[[], None], interval: str) -> None:
+    """Run a step that feeds a stream at every interval, while the stream lasts. One that fails is tried again then."""
+    pause = spark.sql(f"SELECT INTERVAL '{interval}'").first()[0].total_seconds()
+
+    def repeat() -> None:
+        time.sleep(pause)
+        while query.isActive:
+            try:
+                step()
+            except Exception:
+                log.exception("Looking for new input failed; trying again in %s", interval)
+            time.sleep(pause)
+
+    threading.Thread(target=inheritable_thread_target(spark)(repeat), daemon=True).start()
+
+
 def aggregate_noting_new(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """A streaming aggregation with ``is_new``, true in the batch in which a key first arrives."""
     arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)

@@ -14,7 +14,7 @@ from docketry.sources.keyed_table import KeyedTable
 from docketry.sources.tables import load
 from docketry.streaming import case_table, collection, fetch_monitor
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql, settings, write_rows
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, scanned, settings, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -138,7 +138,7 @@ def test_a_batch_leaves_the_failures_of_other_days_unread(spark, tmp_path):
     assert deliver(5) == 2
 
 
-def test_a_file_is_taken_back_from_state_without_a_table_of_files(spark, tmp_path):
+def test_a_newer_export_takes_a_file_back_and_a_late_older_one_does_not(spark, tmp_path):
     def deliver(hour, province):
         row = {"source_file": "a", "exported_at": datetime(2026, 7, 1, hour), "province": province, "outcome": "败诉"}
         write_rows(tmp_path / "in", "case_rows", [row], f"hour{hour}")
@@ -146,19 +146,45 @@ def test_a_file_is_taken_back_from_state_without_a_table_of_files(spark, tmp_pat
         return dict(rates.finish().select("province", "n_cases").collect())
 
     assert [deliver(2, "甲"), deliver(3, "乙"), deliver(1, "丙")] == [{"甲": 1}, {"乙": 1}, {"乙": 1}]
-    assert {path.name for path in (tmp_path / "out").iterdir()} == {"progress", "table"}
+
+
+def test_lists_keep_no_state_and_read_only_their_crawls_yet_a_very_late_row_counts(spark, tmp_path, monkeypatch):
+    def row(crawl_id, pos, serial):
+        place = {"crawl_id": crawl_id, "page_no": 1, "pos": pos, "scraped_at": datetime(2026, 7, 1 + crawl_id)}
+        return place | {"cells": [f"（2025）测{serial}号"]}
+
+    rows_read, find = [], KeyedTable.find
+
+    def measuring(table, wanted):
+        rows_read.append(scanned(found := find(table, wanted), "/table/").n_rows)
+        return found
+
+    def run():
+        rows = follow_table(spark, f"{tmp_path}/in", "listing_rows", files_per_batch=1)
+        running = collection.consolidate_lists(rows, f"{tmp_path}/out")
+        kept = running.finish()
+        assert not any(batch.stateOperators for batch in running.query.recentProgress)
+        return kept
+
+    monkeypatch.setattr(KeyedTable, "find", measuring)
+    for crawl_id in range(5):
+        write_rows(tmp_path / "in", "listing_rows", [row(crawl_id, n + 10, n) for n in range(50)], f"crawl{crawl_id}")
+    assert run().count() == 250
+    write_rows(tmp_path / "in", "listing_rows", [row(0, 1, 7), row(0, 99, 8)], "late")
+    assert sorted(row.pos for row in run().where("crawl_id = 0").collect()) == [1, *range(10, 17), *range(18, 60)]
+    assert rows_read[:4] == [0] * 4 and rows_read[4] <= 50
 
 
 @pytest.mark.parametrize(
-    "table, stream, sql",
+    "table, stream, last, sql",
     [
-        ("preview_rows", case_table.upsert_cases, streams_sql.STREAM_CASE_UPSERT),
-        ("case_rows", case_table.track_win_rates, streams_sql.STREAM_WIN_RATES),
-        ("fetch_responses", fetch_monitor.detect_failure_bursts, streams_sql.STREAM_FAILURE_BURSTS),
+        ("preview_rows", case_table.upsert_cases, "/table", streams_sql.STREAM_CASE_UPSERT),
+        ("case_rows", case_table.track_win_rates, "/files", streams_sql.STREAM_WIN_RATES),
+        ("fetch_responses", fetch_monitor.detect_failure_bursts, "/table", streams_sql.STREAM_FAILURE_BURSTS),
     ],
     ids=["case upsert", "win rates", "failure bursts"],
 )
-def test_a_stop_between_two_outputs_of_one_batch(spark, awkward_dir, tmp_path, monkeypatch, table, stream, sql):
+def test_a_stop_between_two_outputs_of_one_batch(spark, awkward_dir, tmp_path, monkeypatch, table, stream, last, sql):
     rows, upsert = read_rows(awkward_dir, table), KeyedTable.upsert
     for number in range(2):
         write_rows(tmp_path / "in", table, rows[number::2], f"delivery{number}")
@@ -167,7 +193,7 @@ def test_a_stop_between_two_outputs_of_one_batch(spark, awkward_dir, tmp_path, m
         return stream(follow_table(spark, f"{tmp_path}/in", table, files_per_batch=1), f"{tmp_path}/out").finish()
 
     def dying_before_the_last_output(self, changes, version):
-        if self.path.endswith("/table") and version == 1:
+        if self.path.endswith(last) and version == 1:
             raise InterruptedError("stopped between two outputs")
         return upsert(self, changes, version)
 
