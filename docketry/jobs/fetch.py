@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docketry.jobs.common import JobResult, concurrently
+from docketry.operators.bloom import probably_in
 from docketry.plans import fetching, worklist
-from docketry.plans.pages import inventory, with_size
+from docketry.plans.pages import inventory, with_digest, with_size
 from docketry.schema import SEARCH_PAGE, TABLE_SCHEMAS
 from docketry.sources.files import write_tab_separated
 from docketry.sources.inputs import read_lists, read_pages
-from docketry.sources.keyed_table import KeyedTable
+from docketry.sources.keyed_table import REMOVED, KeyedTable
 from docketry.sources.storage import exists, materialize, materialize_measured, write_measured, write_table
 from docketry.sources.tables import read_table
 
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def page_store(spark: SparkSession, output: str) -> KeyedTable:
     """The pages that ``land_pages`` keeps in an output folder. ``response_id`` is null for those it did not fetch."""
-    schema = StructType.fromDDL(f"{TABLE_SCHEMAS['raw_pages']}, n_bytes BIGINT, response_id BIGINT")
+    schema = StructType.fromDDL(f"{TABLE_SCHEMAS['raw_pages']}, n_bytes BIGINT, digest STRING, response_id BIGINT")
     return KeyedTable(spark, f"{output}/pages", ["source_file"], schema)
 
 
@@ -49,7 +50,7 @@ def plan_fetch(
     and ``list_verdicts``.
     """
     wanted, verdicts = worklist.entries_and_verdicts(read_lists(spark, lists), base_url, max_items)
-    landed = read_pages(spark, pages) if skip_existing and exists(spark, pages) else None
+    landed = read_pages(spark, pages, needed=wanted) if skip_existing and exists(spark, pages) else None
     planned = worklist.worklist(wanted, landed)
     statuses = (worklist.PENDING, worklist.SKIPPED, worklist.NO_LINK)
     counts = {f"n_{status}": F.count_if(F.col("status") == status) for status in statuses}
@@ -62,14 +63,25 @@ def plan_fetch(
     return JobResult(entries.drop("list_title"), figures | list_figures)
 
 
-def _copy_into_store(store: KeyedTable, pages: DataFrame) -> None:
-    """Copy the pages that the store lacks, and those that are complete where it has only a stub."""
-    if store.version() is not None:
-        stored = inventory(store.read()).select("source_file", F.col("complete").alias("stored_complete"))
-        compared = inventory(pages).select("source_file", "complete").join(stored, "source_file", "left")
-        wanted = compared.where(F.col("stored_complete").isNull() | (F.col("complete") & ~F.col("stored_complete")))
-        pages = pages.join(materialize(wanted.select("source_file")), "source_file", "left_semi")
-    store.upsert(with_size(pages).withColumn("response_id", F.lit(None).cast("long")))
+def _copy_into_store(store: KeyedTable, pages: DataFrame, mirror: bool) -> None:
+    """Copy the pages that the store lacks or holds an outdated copy of, and complete ones where it fetched a stub."""
+    copies = with_digest(with_size(pages)).withColumns({"response_id": F.lit(None).cast("long"), REMOVED: F.lit(False)})
+    if store.version() is None:
+        store.upsert(copies)
+        return
+    given, stored, facts = F.col("given"), F.col("stored"), F.struct("digest", "landed_at", "complete", "response_id")
+    known = inventory(store.read()).select("source_file", facts.alias("stored"))
+    compared = inventory(copies).select("source_file", facts.alias("given")).join(known, "source_file", "full")
+    not_fetched = stored["response_id"].isNull()
+    prevails = not_fetched | given["complete"] & (~stored["complete"] | F.lit(mirror))
+    is_due = F.when(given.isNull(), not_fetched & F.lit(mirror)).otherwise(prevails & ~given.eqNullSafe(stored))
+    due, counts = materialize_measured(
+        compared.where(is_due).select("source_file", given.isNull().alias(REMOVED)), n_due=F.count("*")
+    )
+    if counts["n_due"]:
+        likely = probably_in(copies, due, F.xxhash64("source_file"), counts["n_due"])
+        changed = likely.join(due, "source_file", "left_semi")
+        store.upsert(changed.unionByName(due.where(REMOVED), allowMissingColumns=True))
 
 
 def land_pages(
@@ -84,6 +96,7 @@ def land_pages(
     max_items: int | None = None,
     skip_existing: bool = True,
     across_lists: bool = False,
+    mirror_pages: bool = False,
 ) -> JobResult:
     """Settle the lists against recorded responses: land good pages, refuse short ones and log failures.
 
@@ -91,17 +104,20 @@ def land_pages(
     which address and title of each failed entry are appended; and the tables ``outcomes``, ``list_verdicts`` and
     ``counters``. A rerun skips what has landed. The run counts as failed if an entry is bad or a list unusable.
     With ``across_lists``, an entry may use the responses to its address that were recorded for any list.
+
+    Given pages that were edited since they were copied are copied again. With ``mirror_pages``, copies of pages that
+    have been deleted leave the store, and a complete given page replaces a fetched one, as it would in a new store.
     """
     files, recorded = read_lists(spark, lists), read_table(spark, responses, "fetch_responses")
     store = page_store(spark, output)
     (entries, verdicts), _ = concurrently(
         spark,
         lambda: worklist.entries_and_verdicts(files, base_url, max_items),
-        lambda: pages and _copy_into_store(store, read_pages(spark, pages)),
+        lambda: pages and _copy_into_store(store, read_pages(spark, pages), mirror_pages),
     )
 
     def settle() -> DataFrame:
-        planned = worklist.worklist(entries, store.read() if skip_existing else None)
+        planned = worklist.worklist(entries, store.find(entries) if skip_existing else None)
         return write_table(fetching.settle(planned, recorded, tries, skip_existing, across_lists), f"{output}/outcomes")
 
     outcomes, (verdicts, list_figures) = concurrently(
@@ -110,7 +126,7 @@ def land_pages(
     failures = outcomes.where(F.col("status") == fetching.FAILED).select("url", "list_title")
     concurrently(
         spark,
-        lambda: store.upsert(with_size(fetching.fetched_pages(outcomes, recorded))),
+        lambda: store.upsert(with_digest(with_size(fetching.fetched_pages(outcomes, recorded)))),
         lambda: write_tab_separated(failures, f"{output}/failure_log", append=True),
     )
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_ok", "n_bad")}

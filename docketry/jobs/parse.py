@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from docketry.errors import MissingInput
 from docketry.functions.text import non_blank
 from docketry.jobs.common import JobResult, concurrently, publish
+from docketry.jobs.refresh import parsed_pages, refresh_pages
 from docketry.operators.markup import CONTAINERS
-from docketry.plans import extraction
+from docketry.plans import disputes, extraction
 from docketry.plans import pages as page_plans
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, headers
 from docketry.sources.files import read_text_csv, read_text_json, write_csv, write_json
 from docketry.sources.inputs import read_pages, read_provinces
-from docketry.sources.storage import Scratch, materialize_measured, write_measured
+from docketry.sources.storage import Scratch, materialize, write_measured
 from docketry.sources.tables import append_run, read_table, spread
 
 
@@ -45,6 +46,8 @@ def parse_pages(
     csv_output: str,
     json_output: str,
     *,
+    state: str | None = None,
+    afresh: bool = False,
     append_to: str | None = None,
     pattern: str = page_plans.HTML_FILES,
     containers: Sequence[str] = CONTAINERS,
@@ -56,10 +59,17 @@ def parse_pages(
     ``pages`` is a folder of HTML files, a page table or a page store. A page that cannot be read gets a blank row
     with a ``parse_error``. ``append_to`` names a table of ``preview_rows`` that also gets the rows, with the time.
     ``pattern`` picks the files, and ``containers`` are the places tried for the text, as ".class", "#id" or tag.
+    With a ``state`` folder, a rerun parses only new and changed pages, unless ``afresh``; see ``refresh_pages``.
     """
-    files = read_pages(spark, pages, for_parsing=True).select("source_file", "content")
-    parsed = page_plans.parse_pages(files, read_provinces(spark, provinces), term, containers, pattern)
-    preview, figures = materialize_measured(parsed, n_pages=F.count("*"), n_errors=F.count("parse_error"))
+    if state:
+        options = {"pattern": pattern, "containers": containers, "provinces": provinces, "term": term}
+        figures = refresh_pages(spark, pages, state, afresh=afresh, **options).figures
+        preview = parsed_pages(spark, state).read().select(*PREVIEW_COLUMNS)
+    else:
+        files = read_pages(spark, pages, for_parsing=True).select("source_file", "content")
+        parsed = page_plans.parse_pages(files, read_provinces(spark, provinces), term, containers, pattern)
+        figures, preview = {}, materialize(parsed)
+    figures |= preview.agg(F.count("*").alias("n_pages"), F.count("parse_error").alias("n_errors")).first().asDict()
     if not figures["n_pages"]:
         raise MissingInput(f"There is no HTML file in {pages}.")
     write_preview(preview, csv_output, json_output, term, sort_csv=True)
@@ -97,3 +107,21 @@ def extract_decision_fields(
     """Extract the 13 fields, typed, from decisions that are already plain text, and write them as a table."""
     texts = spread(read_table(spark, decisions, "decision_texts"))
     return publish(extraction.decision_fields(texts, read_provinces(spark, provinces), term), output)
+
+
+def build_dispute_table(spark: SparkSession, decisions: str, output: str, *, provinces: str | None = None) -> JobResult:
+    """Fold each dispute's decisions, reposts and appeals into one row with its first and its final outcome.
+
+    Replaces two tables in the output folder: ``disputes``, and ``members``, which gives every decision its dispute or
+    the reason why it has none: no_text, or a circle of appeals.
+    """
+    texts = spread(read_table(spark, decisions, "decision_texts"))
+    with Scratch(spark) as scratch:
+        facts = scratch.table(disputes.decision_facts(texts, read_provinces(spark, provinces)))
+        originals = scratch.table(disputes.placed_originals(facts))
+        table, members = concurrently(
+            spark,
+            lambda: publish(disputes.dispute_table(originals), f"{output}/disputes"),
+            lambda: publish(disputes.dispute_members(facts, originals), f"{output}/members"),
+        )
+    return JobResult(table.rows, {"n_disputes": table.figures["n_rows"], "n_decisions": members.figures["n_rows"]})

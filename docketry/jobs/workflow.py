@@ -79,7 +79,7 @@ class Workspace:
 
     def settings_of(self, job: partial) -> dict[str, str]:
         """What a stage's result depends on: its options, and the state of its inputs from outside the workspace."""
-        settings = {name: str(value) for name, value in job.keywords.items() if value is not None}
+        settings = {name: str(value) for name, value in job.keywords.items() if value is not None and name != "afresh"}
         made_here = None, f"{self.path}/lists/lists", f"{self.path}/fetch/pages"
         outside = [name for name in _INPUTS if settings.get(name) not in made_here]
         return settings | {f"state of {name}": fingerprint(self.spark, settings[name]) for name in outside}
@@ -129,8 +129,9 @@ def run_stages(
     """Run the stages lists, fetch, parse, export and analysis in a workspace folder, up to the stage ``stop``.
 
     A run begins with scraped ``listing_rows``, else with ``lists``, else by parsing ``pages``. A finished stage is
-    reused only if its settings and its input are unchanged, so a run resumes where it stopped. ``start`` redoes a stage
-    and those after it, and takes those before it as they are. ``per_crawl`` gives each list its own cases and reports.
+    reused only if its settings and its input are unchanged, so a run resumes where it stopped, and of the pages only
+    new and edited ones are parsed again. ``start`` redoes a stage and those after it in full, and takes those before it
+    as they are. ``per_crawl`` gives each list its own cases and reports.
     """
     folder, names = Workspace(spark, workspace, term), list(STAGES)
     if stop not in names or start not in (None, *names[: names.index(stop) + 1]):
@@ -154,11 +155,13 @@ def run_stages(
             skip_existing=skip_existing,
             # Lists that are made here are not those under whose ids the responses were recorded.
             across_lists=scrapes,
+            mirror_pages=True,
         ),
         "parse": partial(
             _parse,
             pages=page_store(spark, fetched).path if fetches else pages,
             workspace=workspace,
+            afresh=start in names[: names.index("parse") + 1],
             pattern=pattern,
             provinces=provinces,
             term=term,
@@ -207,4 +210,5 @@ def _fetch(spark: SparkSession, lists: str | None, responses: str | None, **opti
 def _parse(spark: SparkSession, pages: str | None, workspace: str, **options) -> JobResult:
     if not (pages and exists(spark, pages)):
         raise MissingInput("The parse stage has no pages: run the fetch stage first, or name pages saved by hand.")
-    return parse_pages(spark, pages, f"{workspace}/preview_csv", f"{workspace}/preview_json", **options)
+    outputs = f"{workspace}/preview_csv", f"{workspace}/preview_json"
+    return parse_pages(spark, pages, *outputs, state=f"{workspace}/parse_state", **options)

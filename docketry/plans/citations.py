@@ -1,6 +1,6 @@
 """Links between decisions: appeals and citations, both found by the case numbers in their texts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.functions import rules
@@ -18,19 +18,17 @@ from docketry.schema import BLANK_CATEGORY
 from docketry.sources.storage import materialize
 
 
-def appealed_decisions(decisions: DataFrame) -> DataFrame:
-    """Each decision's ``parent_id``: the one it appeals against, or null.
+def linking_numbers(body: Column) -> tuple[Column, Column]:
+    """A decision's ``own`` case number and the ``appealed`` one, each in one spelling or null."""
+    own, appealed = non_blank(first_case_number(body)), appealed_case_number(body)
+    return with_wide_brackets(own).alias("own"), with_wide_brackets(appealed).alias("appealed")
+
+
+def parents_by_number(numbers: DataFrame) -> DataFrame:
+    """From a written table of ``linking_numbers``, each decision's ``parent_id``: the one it appeals against, or null.
 
     Of several decisions with the appealed number, that is the one with the least id other than its own.
     """
-    body = F.col("body")
-    numbers = materialize(
-        decisions.select(
-            "doc_id",
-            with_wide_brackets(non_blank(first_case_number(body))).alias("own"),
-            with_wide_brackets(appealed_case_number(body)).alias("appealed"),
-        )
-    )
     two_least = top_per_key(numbers.select("own", "doc_id").dropna(), ["own"], ["doc_id"], 2, "place")
     holders = two_least.groupBy(F.col("own").alias("appealed")).agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("second")
@@ -44,7 +42,8 @@ def appealed_decisions(decisions: DataFrame) -> DataFrame:
 
 def appeal_chains(decisions: DataFrame) -> DataFrame:
     """Each decision's ``parent_id``, and the ``root_id`` and ``depth`` of that chain, null if it runs into a circle."""
-    nodes = appealed_decisions(decisions).toDF("node", "parent")
+    numbers = materialize(decisions.select("doc_id", *linking_numbers(F.col("body"))))
+    nodes = parents_by_number(numbers).toDF("node", "parent")
     return follow_to_roots(nodes).toDF("doc_id", "parent_id", "root_id", "depth")
 
 

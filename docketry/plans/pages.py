@@ -38,6 +38,11 @@ def with_size(pages: DataFrame) -> DataFrame:
     return pages if "n_bytes" in pages.columns else pages.withColumn("n_bytes", F.octet_length("content").cast("long"))
 
 
+def with_digest(pages: DataFrame) -> DataFrame:
+    """Add the ``digest`` of each readable content, unless the pages come from a store that keeps it."""
+    return pages if "digest" in pages.columns else pages.withColumn("digest", F.sha2("content", 256))
+
+
 def inventory(pages: DataFrame) -> DataFrame:
     """Replace each file's content by its size, whether it counts as landed and whether the parser will read it."""
     flags = {"complete": is_complete(F.col("n_bytes")), "parsable": is_parsable(F.col("source_file"))}
