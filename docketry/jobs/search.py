@@ -1,14 +1,34 @@
-"""The search job: picking the decisions to study out of the collection."""
+"""The search jobs: picking the decisions to study out of the collection, and keeping an index for doing so."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docketry.errors import BadSetting
 from docketry.jobs.common import JobResult, publish
-from docketry.plans.search import DEFAULT_SEARCH, Search, find
+from docketry.plans.search import DEFAULT_SEARCH, Search, find, verified_hits
+from docketry.sources.search_index import SearchIndex
+from docketry.sources.storage import require
 from docketry.sources.tables import read_table
 
 
+def _keyword_table(spark: SparkSession, keywords: Sequence[str]) -> DataFrame:
+    return spark.range(1).select(F.explode(F.lit(list(keywords)).cast("array<string>")).alias("keyword"))
+
+
+def _searched(spark: SparkSession, decisions: str, search: Search) -> DataFrame:
+    """All decisions of a table; of an index, only those that the search may find."""
+    index = SearchIndex(spark, decisions)
+    if not index.exists():
+        return read_table(spark, decisions, "decision_texts")
+    if not search.keyword:
+        return index.decisions()
+    days = () if search.simple_search else (search.date_start, search.date_end)
+    return index.candidates(_keyword_table(spark, [search.keyword]), *days).drop("keyword")
+
+
 def search_decisions(
     spark: SparkSession,
     decisions: str,
@@ -23,7 +43,57 @@ def search_decisions(
 ) -> JobResult:
     """Write the decisions that a search finds as a table of their own, which the other jobs on decisions take.
 
-    A simple search applies only the keyword. Both ends of the range of judgment dates are included.
+    ``decisions`` is their table or a search index, which gives the same rows without reading every text. A simple
+    search applies only the keyword. Both ends of the range of judgment dates are included.
     """
     search = Search(keyword, simple_search, case_type, doc_type, date_start, date_end)
-    return publish(find(read_table(spark, decisions, "decision_texts"), search), output)
+    return publish(find(_searched(spark, decisions, search), search), output)
+
+
+def build_search_index(
+    spark: SparkSession, decisions: str, index: str, *, published_before: date | None = None
+) -> JobResult:
+    """Index decisions for searches by any keyword and range of dates, in place of what the index held.
+
+    ``decisions`` may be the index itself, which merges all of its additions into one.
+    """
+    texts = _searched(spark, decisions, Search(keyword=""))
+    if published_before:
+        texts = texts.where(F.col("published_at") < published_before)
+    indexed = SearchIndex(spark, index).build(texts)
+    return JobResult(indexed, {"n_indexed": indexed.count()})
+
+
+def extend_search_index(
+    spark: SparkSession, decisions: str, index: str, *, published_from: date | None = None
+) -> JobResult:
+    """Add the decisions that a search index lacks. Until they are all in, searches see the index as it was."""
+    texts = read_table(spark, decisions, "decision_texts")
+    if published_from:
+        texts = texts.where(F.col("published_at") >= published_from)
+    indexed = SearchIndex(spark, index).add(texts)
+    return JobResult(indexed, {"n_indexed": indexed.count()})
+
+
+def search_keywords(
+    spark: SparkSession,
+    index: str,
+    output: str,
+    *,
+    keywords: Sequence[str] = (),
+    keyword_table: str | None = None,
+    date_start: date | None = None,
+    date_end: date | None = None,
+) -> JobResult:
+    """Search an index for any number of keywords, and write per keyword and decision its first place and its count.
+
+    The keywords are literal text, given directly or in the column ``keyword`` of a Parquet table. Both ends of the
+    range of judgment dates are included; a decision without a date is found only if neither end is given.
+    """
+    if not (keywords or keyword_table):
+        raise BadSetting("Give keywords or a keyword_table.")
+    wanted = _keyword_table(spark, keywords)
+    if keyword_table:
+        require(spark, keyword_table, "table of keywords")
+        wanted = wanted.union(spark.read.parquet(keyword_table).select("keyword"))
+    return publish(verified_hits(SearchIndex(spark, index).candidates(wanted, date_start, date_end)), output)

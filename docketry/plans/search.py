@@ -48,6 +48,15 @@ def keyword_hits(decisions: DataFrame, keyword: str = STUDIED_TERM) -> DataFrame
     )
 
 
+def verified_hits(candidates: DataFrame) -> DataFrame:
+    """Of decisions that are each paired with a ``keyword``, those that hold it, as in ``keyword_hits``."""
+    body, keyword = F.col("body"), F.col("keyword")
+    n_hits = ((F.octet_length(body) - F.octet_length(F.replace(body, keyword))) / F.octet_length(keyword)).cast("int")
+    return candidates.where(body.contains(keyword)).select(
+        keyword, "doc_id", "judge_date", F.position(keyword, body).alias("first_at"), n_hits.alias("n_hits")
+    )
+
+
 def saved_searches(crawls: DataFrame, defaults: Search = DEFAULT_SEARCH) -> DataFrame:
     """Each crawl's settings, with the defaults in place of nulls."""
     return crawls.select(
