@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docketry.errors import UsageError
-from docketry.jobs import analysis, case_table, export, fetch, lists, parse, search, training, workflow
+from docketry.jobs import analysis, case_table, export, fetch, lists, parse, refresh, search, training, workflow
 from docketry.queries import catalog
 from docketry.session import session_builder
 from docketry.sources.arrivals import follow_table
@@ -23,6 +23,9 @@ from docketry.streaming import collection, fetch_monitor
 
 JOBS = (
     search.search_decisions,
+    search.build_search_index,
+    search.extend_search_index,
+    search.search_keywords,
     lists.consolidate_lists,
     lists.build_master_list,
     lists.check_lists,
@@ -30,8 +33,10 @@ JOBS = (
     fetch.land_pages,
     fetch.write_retry_backlog,
     parse.parse_pages,
+    refresh.refresh_pages,
     parse.collect_decisions,
     parse.extract_decision_fields,
+    parse.build_dispute_table,
     export.export_cases,
     analysis.analyze_cases,
     workflow.run_stages,
@@ -42,6 +47,7 @@ JOBS = (
     case_table.track_growth,
     case_table.write_review_queue,
     case_table.merge_reviews,
+    case_table.backfill_cases,
     case_table.release_cases,
     training.train_outcome_model,
     training.train_cause_model,

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docketry.functions.cells import present
-from docketry.functions.text import keyword_window, non_blank, or_blank, trim
+from docketry.functions.text import HAN, WHITE_SPACE, keyword_window, non_blank, or_blank, trim
 
 # A case number in running text, and the looser form in a result row, where it may span cells.
 IN_TEXT = r"(?U)[（(]\d{4}[）)][^。\n]{0,40}?号"
@@ -13,6 +13,16 @@ IN_RESULT_ROW = r"(?U)[（(]\d{4}[）)][^\n]*?号"
 # The year, the court's code with the kind of proceeding, and the serial number.
 _PARTS = r"(?s)\A.*?（([0-9]{4})）(\p{L}[\p{L}0-9]*?[\p{L}&&[^第号]])第?0*([0-9]++)(?![\p{L}&&[^号]]).*"
 
+# A well-formed number, and the names and types of its groups. The supreme court's code is the only longer one.
+_WELL_FORMED = rf"\A（([0-9]{{4}})）((?>最高法|{HAN})[0-9]*+)({HAN}++)([0-9]{{1,18}})号((?:之{HAN}++)?)\z"
+_PART_TYPES = {
+    "filing_year": "int",
+    "court_code": "string",
+    "procedure_mark": "string",
+    "serial_no": "bigint",
+    "suffix": "string",
+}
+
 # An appeal names the contested decision within this many code points of this word.
 APPEAL_KEYWORD, APPEAL_WINDOW = "不服", 80
 
@@ -38,6 +48,20 @@ def case_identity(cell: Column) -> Column:
     return F.when(number.rlike(_PARTS), F.regexp_replace(number, _PARTS, "$1 $2 $3"))
 
 
+def case_number_parts(case_no: Column) -> Column:
+    """A struct of the five parts of a number with wide brackets; they are null unless the whole is well-formed.
+
+    （2025）京01民终1151号之二 has 2025, 京01, 民终, 1151 and 之二. White space is ignored, and digits may be full-width.
+    """
+
+    def parts(number: Column) -> Column:
+        groups = enumerate(_PART_TYPES.items(), start=1)
+        found = (F.regexp_extract(number, _WELL_FORMED, group).cast(kind).alias(name) for group, (name, kind) in groups)
+        return F.when(number.rlike(_WELL_FORMED), F.struct(*found))
+
+    return F.transform(F.array(F.translate(case_no, "０１２３４５６７８９" + WHITE_SPACE, "0123456789")), parts)[0]
+
+
 def distinct_case_numbers(text: Column) -> Column:
     """The different case numbers in the text, with wide brackets, in order of first appearance."""
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(IN_TEXT), 0), with_wide_brackets))

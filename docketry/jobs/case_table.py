@@ -1,19 +1,20 @@
 """Jobs that maintain and check the case table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docketry.functions.rules import PROVINCES
 from docketry.jobs.common import JobResult, concurrently, publish
+from docketry.plans import backfill, corrections, estimates, release, review
 from docketry.plans import cases as case_plans
-from docketry.plans import corrections, estimates, release, review
 from docketry.plans.exporting import parse_failed
 from docketry.plans.extraction import decision_fields
 from docketry.schema import STUDIED_TERM, text_columns
 from docketry.sources.files import write_csv
 from docketry.sources.inputs import read_case_cells, read_provinces
 from docketry.sources.keyed_table import VERSION, KeyedTable
-from docketry.sources.storage import Scratch, materialize_measured, write_table
+from docketry.sources.storage import Scratch, materialize_measured, refuse_input, write_measured, write_table
 from docketry.sources.tables import read_table, spread
 
 
@@ -126,15 +127,52 @@ def merge_reviews(
     return JobResult(cases.rows, {name: result.figures["n_rows"] for name, result in outputs.items()})
 
 
+def _read_exports(spark: SparkSession, cases: str, term: str) -> DataFrame:
+    cells = read_case_cells(spark, cases, "case table (run the export job first)", term, ["exported_at"])
+    return cells.withColumn("exported_at", F.col("exported_at").try_cast("timestamp_ntz"))
+
+
+def backfill_cases(
+    spark: SparkSession,
+    cases: str,
+    listing_rows: str,
+    output: str,
+    *,
+    provinces: str | None = None,
+    place_names: str | None = None,
+    term: str = STUDIED_TERM,
+) -> JobResult:
+    """Fill the gaps in each case's cause, court and province from its other exports, its title and the result lists.
+
+    ``cases`` is a case table or case CSV. Replaces two tables in the output folder: ``cases``, with one row per case
+    and the source of each of the three values, which the analysis job takes, and ``filled``, with the old and the new
+    value of each filled cell. The figures tell per field how many gaps were filled and how many remain.
+    """
+    exports, scraped = _read_exports(spark, cases, term), read_table(spark, listing_rows, "listing_rows")
+    built_in = spark.range(1).select(F.posexplode(F.lit(list(PROVINCES))).alias("priority", "province"))
+    names = read_provinces(spark, provinces) if provinces else built_in
+    places = read_table(spark, place_names, "place_names") if place_names else None
+    counts = {f"n_{name}_filled": F.count_if(F.col(f"{name}_source") != backfill.OWN) for name in backfill.FILLED}
+    counts |= {f"n_{name}_unknown": F.count_if(F.isnull(name)) for name in backfill.FILLED}
+    with Scratch(spark) as scratch:
+        completed = backfill.backfilled_cases(exports, scraped, names, places, scratch)
+        completed, figures = write_measured(completed, scratch.path(), **counts)
+        refuse_input(exports, f"{output}/cases")
+        written, _ = concurrently(
+            spark,
+            lambda: write_table(completed.drop("were"), f"{output}/cases"),
+            lambda: write_table(backfill.filled_cells(completed), f"{output}/filled"),
+        )
+    return JobResult(written, figures)
+
+
 def release_cases(spark: SparkSession, cases: str, output: str, *, k: int = 5, term: str = STUDIED_TERM) -> JobResult:
     """Write a case table or case CSV as a CSV for sharing, in which every row looks like at least ``k`` cases.
 
     Case numbers, courts, files, titles and exact sums are left out, and rare provinces and causes are blanked. The
     figures count the cases at each level of blanking, and those withheld.
     """
-    cells = read_case_cells(spark, cases, "case table (run the export job first)", term, ["exported_at"])
-    rows = cells.withColumn("exported_at", F.col("exported_at").try_cast("timestamp_ntz"))
-    level = F.col("level")
+    rows, level = _read_exports(spark, cases, term), F.col("level")
     counts = {f"n_level_{number}": F.count_if(level == number) for number in range(len(release.HIDDEN_IN_TURN) + 1)}
     counts["n_withheld"] = F.count_if(level.isNull())
     judged, figures = materialize_measured(release.generalised_cases(rows, k), **counts)

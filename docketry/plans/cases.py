@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.functions.case_numbers import comparable_case_number
+from docketry.functions.case_numbers import case_number_parts, comparable_case_number
 from docketry.functions.cells import category, is_missing, present, to_money, to_number, win_score
 from docketry.functions.text import first_rule, or_blank, trim
 from docketry.operators.dictionary import best_entries, with_membership
@@ -59,10 +59,14 @@ def latest_parses(preview: DataFrame, columns: Sequence[str] = CELLS) -> DataFra
     return clean_cells(last_per_key(good, ["source_file"], ["parsed_at"]), columns)
 
 
+def case_key() -> Column:
+    """What identifies a row's case: its number in one spelling, or else its file."""
+    return F.coalesce(comparable_case_number(F.col("case_no")), F.concat_ws(":", F.lit("file"), "source_file"))
+
+
 def current_cases(cases: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> DataFrame:
     """The given columns of each case's newest row, over all files and spellings of its number, or else of each file."""
-    key = F.coalesce(comparable_case_number(F.col("case_no")), F.concat_ws(":", F.lit("file"), "source_file"))
-    per_file = cases.withColumn("case_key", key).groupBy(*hash_first("case_key", "source_file")).agg(
+    per_file = cases.withColumn("case_key", case_key()).groupBy(*hash_first("case_key", "source_file")).agg(
         F.max_by(F.struct(*columns), F.struct("exported_at")).alias("row"), F.max("exported_at").alias("exported_at")
     )
     newest = F.min_by("row", F.struct(newest_first("exported_at"), "source_file")).alias("row")
@@ -70,6 +74,12 @@ def current_cases(cases: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> Da
     return per_case.select("case_key", "row.*", "n_files")
 
 
+def number_parts(cases: DataFrame) -> DataFrame:
+    """Each distinct ``case_key`` with the ``case_number_parts``, which are null unless it is a well-formed number."""
+    keys = cases.select(case_key().alias("case_key")).distinct()
+    return keys.select("case_key", F.inline(F.array(case_number_parts(F.col("case_key")))))
+
+
 def history(cases: DataFrame) -> DataFrame:
     """One row per stretch of a file's exports in which its 13 fields stayed the same, with the time it was valid."""
     fields, one = F.col("fields"), F.lit(1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketry.jobs import case_table
 from docketry.jobs.export import export_cases
 from docketry.jobs.parse import read_preview, write_preview
-from docketry.plans import cases, exporting
+from docketry.plans import backfill, cases, exporting
 from docketry.schema import PREVIEW_COLUMNS, headers
 from docketry.sources.csv_contents import scan_csv_files
 from docketry.sources.storage import scratch_path
@@ -82,6 +82,19 @@ def province_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.province_repairs(load(spark, data_dir, "case_rows"), load(spark, data_dir, "place_names"))
 
 
+def case_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case's cause, court and province with their gaps filled, and the source of every value."""
+    tables = {name: table_path(data_dir, name) for name in ("listing_rows", "provinces", "place_names")}
+    exports, output = table_path(data_dir, "case_rows"), scratch_path(spark, "backfilled")
+    columns = (column for name in backfill.FILLED for column in (name, f"{name}_source"))
+    return case_table.backfill_cases(spark, exports, output=output, **tables).rows.select("case_key", *columns)
+
+
+def case_number_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case's number split into filing year, court code, kind of procedure, serial and suffix."""
+    return cases.number_parts(load(spark, data_dir, "case_rows"))
+
+
 def case_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cases as they may be shared: sums in bands, and no combination that fewer than five cases have."""
     return case_table.release_cases(spark, table_path(data_dir, "case_rows"), scratch_path(spark, "release")).rows

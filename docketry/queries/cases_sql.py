@@ -14,6 +14,7 @@ from docketry.queries.common_sql import (
     trim,
     wide,
 )
+from docketry.queries.lists_sql import NORMALIZED_ROWS
 
 
 def _cell_by_cell(table: str) -> str:
@@ -127,3 +128,62 @@ SELECT if(at_1, cause, NULL) AS cause, if(at_0, province, NULL) AS province, seg
     2 - at_0::INT - at_1::INT AS level
 FROM twice QUALIFY at_1 OR count(*) OVER (PARTITION BY segment, at_1) >= 5
 """
+
+
+def _value(cell: str) -> str:
+    return f"CASE WHEN {trim(cell)} NOT IN {MISSING} AND {trim(cell)} NOT IN ('NaT', '展开查看详情') THEN {trim(cell)} END"
+
+
+def _newest_value(name: str) -> str:
+    return f"""arg_min({name}, age) AS {name},
+        CASE min(age) FILTER ({name} NOT NULL) = 1 WHEN true THEN 'own' WHEN false THEN 'export' END AS {name}_source"""
+
+
+CASE_BACKFILL_JOB = f"""
+WITH cells AS (
+    SELECT if({trim("case_no")} IN {MISSING}, 'file:' || source_file, {wide(trim("case_no"))}) AS case_key, doc_title,
+        {_value("cause")} AS cause, {_value("court")} AS court, {_value("province")} AS province,
+        row_number() OVER (PARTITION BY case_key ORDER BY exported_at DESC, source_file) AS age
+    FROM case_rows
+), exported AS (
+    SELECT case_key, arg_min_null(doc_title, age) AS doc_title,
+        {_newest_value("cause")}, {_newest_value("court")}, {_newest_value("province")}
+    FROM cells GROUP BY case_key
+), listed AS (
+    SELECT {wide("case_no")} AS case_key, court AS listed_court FROM {NORMALIZED_ROWS} WHERE court LIKE '%法院'
+    GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY case_key ORDER BY count(*) DESC, listed_court) = 1
+), found AS (
+    SELECT *,
+        (
+            SELECT first(name ORDER BY length(name) DESC, name) FROM (SELECT DISTINCT cause AS name FROM cells)
+            WHERE contains(doc_title, name)
+        ) AS title_cause,
+        coalesce(
+            (SELECT arg_min(p.province, priority) FROM provinces p WHERE contains(any_court, p.province)),
+            (SELECT arg_min(p.province, priority) FROM place_names p WHERE contains(any_court, place))
+        ) AS court_province
+    FROM (SELECT *, coalesce(court, listed_court) AS any_court FROM exported LEFT JOIN listed USING (case_key))
+)
+SELECT case_key,
+    coalesce(cause, title_cause) AS cause,
+    coalesce(cause_source, if(title_cause NOT NULL, 'title', NULL)) AS cause_source,
+    any_court AS court, coalesce(court_source, if(any_court NOT NULL, 'list', NULL)) AS court_source,
+    coalesce(province, court_province) AS province,
+    coalesce(province_source, if(court_province NOT NULL, 'court', NULL)) AS province_source
+FROM found
+"""
+
+CASE_NUMBER_PARTS = rf"""
+SELECT case_key, parts.year::INT AS filing_year, parts.code AS court_code, parts.mark AS procedure_mark,
+    parts.serial::BIGINT AS serial_no, parts.suffix AS suffix
+FROM (
+    SELECT case_key,
+        regexp_replace(translate(case_key, '０１２３４５６７８９', '0123456789'), '[\t-\r\x85\pZ]', '', 'g') AS number,
+        regexp_extract(
+            number, '^（(\d{{4}})）((?:最高法|[一-鿿])\d*)([一-鿿]+)(\d{{1,18}})号((?:之[一-鿿]+)?)$',
+            ['year', 'code', 'mark', 'serial', 'suffix']
+        ) AS cut,
+        CASE WHEN cut['year'] <> '' AND (number[7:9] = '最高法') = (cut['code'] LIKE '最高法%') THEN cut END AS parts
+    FROM ({CASE_LATEST})
+)
+"""

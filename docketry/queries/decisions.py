@@ -1,15 +1,22 @@
 """Queries on the decisions' texts: search, the field rules one by one, the study of the term, and links."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.functions import amounts, rules
 from docketry.functions.case_numbers import first_case_number
-from docketry.jobs.parse import extract_decision_fields
+from docketry.jobs.common import concurrently
+from docketry.jobs.parse import build_dispute_table, extract_decision_fields
+from docketry.jobs.search import build_search_index, extend_search_index, search_keywords
 from docketry.plans import citations, extraction, search, study
-from docketry.sources.storage import scratch_path
+from docketry.sources.storage import Scratch, scratch_path, write_table
 from docketry.sources.tables import load, table_path
 
+# The ready-made index is built from what was published before this day, and then extended by the rest.
+INDEX_BUILT_ON = date(2026, 1, 1)
+
 
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "decision_texts")
@@ -39,6 +46,20 @@ def saved_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.saved_search_hits(load(spark, data_dir, "crawl_runs"), _decisions(spark, data_dir))
 
 
+def search_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and extend a search index, and search it for all crawl keywords and place names in the default dates."""
+    decisions, crawls = table_path(data_dir, "decision_texts"), load(spark, data_dir, "crawl_runs")
+    index, keywords, hits = map(Scratch(spark).path, ("index", "keywords", "hits"))
+    concurrently(
+        spark,
+        lambda: build_search_index(spark, decisions, index, published_before=INDEX_BUILT_ON),
+        lambda: write_table(crawls[["keyword"]].union(load(spark, data_dir, "place_names")[["place"]]), keywords),
+    )
+    extend_search_index(spark, decisions, index, published_from=INDEX_BUILT_ON)
+    days = {"date_start": search.DEFAULT_SEARCH.date_start, "date_end": search.DEFAULT_SEARCH.date_end}
+    return search_keywords(spark, index, hits, keyword_table=keywords, **days).rows
+
+
 def first_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first positive sum of money in each text, and how many the text holds."""
     body = F.col("body")
@@ -131,6 +152,12 @@ def appeal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.appeal_chains(_decisions(spark, data_dir))
 
 
+def dispute_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per dispute, over its decisions, reposts and appeals, with its first and its final outcome."""
+    decisions, provinces = table_path(data_dir, "decision_texts"), table_path(data_dir, "provinces")
+    return build_dispute_table(spark, decisions, scratch_path(spark, "disputes"), provinces=provinces).rows
+
+
 def appeal_rates_by_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per court, how often its decisions were appealed and how often an appeal changed the outcome."""
     return citations.appeal_rates(_decisions(spark, data_dir))

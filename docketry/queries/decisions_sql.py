@@ -48,6 +48,13 @@ SELECT doc_id, strpos(body, '岚契电子签')::INT AS first_at, (len(string_spl
 FROM decision_texts WHERE contains(body, '岚契电子签')
 """
 
+SEARCH_INDEX_JOB = """
+SELECT keyword, doc_id, judge_date, strpos(body, keyword)::INT AS first_at,
+    (len(string_split(body, keyword)) - 1)::INT AS n_hits
+FROM (SELECT keyword FROM crawl_runs UNION SELECT place FROM place_names) JOIN decision_texts ON contains(body, keyword)
+WHERE keyword <> '' AND judge_date BETWEEN DATE '2000-01-01' AND DATE '2026-03-28'
+"""
+
 SAVED_SEARCH_HITS = """
 SELECT crawl_id, count(doc_id) AS n_hits, max(judge_date) AS last_judged
 FROM crawl_runs c LEFT JOIN decision_texts d
@@ -191,3 +198,32 @@ SELECT court, count(DISTINCT rulings.doc_id) AS n_decisions, count(DISTINCT appe
     n_changed / nullif(n_compared, 0) AS changed_share
 FROM rulings LEFT JOIN appeals ON rulings.doc_id = appeals.doc_id GROUP BY court
 """
+
+DISPUTE_TABLE_JOB = rf"""
+WITH RECURSIVE originals AS (
+    SELECT min(doc_id) AS doc_id, count(*) - 1 AS n_reposts, arg_min_null(judge_date, doc_id) AS judge_date,
+        list_transform(
+            [body, if(contains(body, '不服'), substr(body, strpos(body, '不服'), 80), '')],
+            lambda text: nullif(regexp_extract({wide("text")}, '（\p{{Nd}}{{4}}）[^。\n]{{0,40}}?号'), '')
+        ) AS numbers
+    FROM decision_texts WHERE {trim("body")} <> '' GROUP BY body
+), parents AS (
+    SELECT child.doc_id, min(parent.doc_id) AS parent_id
+    FROM originals child LEFT JOIN originals parent
+        ON parent.numbers[1] = child.numbers[2] AND parent.doc_id <> child.doc_id
+    GROUP BY ALL
+), chains AS (
+    SELECT doc_id, doc_id AS root_id, 0 AS depth FROM parents WHERE parent_id IS NULL
+    UNION ALL SELECT parents.doc_id, root_id, depth + 1 FROM parents JOIN chains ON parent_id = chains.doc_id
+), members AS (
+    SELECT *, count(*) OVER dispute AS n_decisions, (sum(n_reposts) OVER dispute)::BIGINT AS all_reposts,
+        row_number() OVER (dispute ORDER BY depth DESC, judge_date DESC NULLS LAST, doc_id DESC) AS from_end
+    FROM chains JOIN originals USING (doc_id) JOIN ({DECISION_FIELDS_JOB}) USING (doc_id)
+    WINDOW dispute AS (PARTITION BY root_id)
+)
+SELECT a.root_id, z.doc_id AS final_id, a.n_decisions, a.all_reposts AS n_reposts, a.cause, a.province, a.claim_amount,
+    z.judgment_amount, a.outcome AS first_outcome, z.outcome AS final_outcome,
+    nullif(a.outcome, '无法判断') <> nullif(z.outcome, '无法判断') AS outcome_changed,
+    (z.judge_date - a.judge_date)::INT AS span_days
+FROM members a JOIN members z ON a.doc_id = z.root_id AND z.from_end = 1
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketry.jobs.fetch import land_pages, plan_fetch, write_retry_backlog
 from docketry.jobs.lists import check_lists
-from docketry.plans import fetching, pages, worklist
+from docketry.plans import fetching, pace, pages, worklist
 from docketry.sources.storage import scratch_path
 from docketry.sources.tables import load, spread, table_path
 
@@ -77,3 +77,8 @@ def refetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def wrong_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list entries whose landed page holds no decision or that of another case, and mangled case numbers."""
     return worklist.wrong_pages(load(spark, data_dir, "list_files"), spread(load(spark, data_dir, "raw_pages")))
+
+
+def fetch_pace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and day, the tries that came too soon or too often, and the busiest minute."""
+    return pace.pace_per_day(load(spark, data_dir, "fetch_responses"))
