@@ -12,6 +12,10 @@ import numpy as np
 # This byte never occurs in UTF-8. It shuts both gates, which puts the state back to zero.
 PAD = 255
 
+# The update gate keeps at most this share of the state. A unit that could keep all of it might never forget how a text
+# began, and the stretches of a long text could then only be read one after another.
+MOST_KEPT = 0.9
+
 # A stream is read in lanes side by side, whose states are compared after every block of steps.
 _LANE_BYTES, _BLOCK_BYTES = 2048, 64
 
@@ -54,6 +58,7 @@ def initial_weights(n_hidden: int, n_labels: int, random: np.random.Generator) -
 def _read(weights: Weights, direction: int, codes: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
     """One direction's steps over bytes that are given in its reading order."""
     embedding, recurrent = weights.embedding[direction], weights.recurrent[direction]
+    half_ranges = np.array([1, MOST_KEPT], embedding.dtype).reshape(2, 1, 1) / 2
     for step_codes in codes:
         gates, recalled = embedding.take(step_codes, axis=1), state @ recurrent
         # The logistic function by way of tanh, which NumPy computes fastest and which cannot overflow.
@@ -61,7 +66,7 @@ def _read(weights: Weights, direction: int, codes: np.ndarray, state: np.ndarray
         switches += recalled[:_CANDIDATE]
         np.tanh(switches, out=switches)
         switches += 1
-        switches *= 0.5
+        switches *= half_ranges
         candidate += gates[_RESET] * recalled[_CANDIDATE]
         np.tanh(candidate, out=candidate)
         before, state = state, state - candidate
@@ -132,7 +137,7 @@ def _back_through_time(steps: list[_Step], from_output: np.ndarray, recurrent: n
     # By how much each gate's input moves the state of its own step.
     by_candidate = (1 - update) * (1 - candidate**2)
     by_reset = by_candidate * recalled * 2 * reset * (1 - reset)
-    by_update = (before - candidate) * 2 * update * (1 - update)
+    by_update = (before - candidate) * 2 * update * (1 - update / MOST_KEPT)
     by_inputs = np.stack([by_reset, by_update, by_candidate], axis=1)
     by_recalled = np.stack([by_reset, by_update, by_candidate * reset], axis=1)
 

@@ -50,17 +50,18 @@ def plain_labels(weights: byte_gru.Weights, text: bytes) -> np.ndarray:
         state = np.zeros(weights.recurrent.shape[-1])
         for place in places:
             given, recalled = weights.embedding[direction, :, text[place]], state @ weights.recurrent[direction]
-            reset, update = (np.tanh(given[:2] + recalled[:2]) + 1) / 2
+            reset, update = (np.tanh(given[:2] + recalled[:2]) + 1) / 2 * [[1], [byte_gru.MOST_KEPT]]
             state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
             logits[place] += weights.output[direction] @ state
     return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("reluctance", [0, 3])
-def test_lanes_and_chunks_equal_one_unbroken_pass(reluctance):
+@pytest.mark.parametrize("reluctance, most_kept", [(0, byte_gru.MOST_KEPT), (3, byte_gru.MOST_KEPT), (3, 1)])
+def test_lanes_and_chunks_equal_one_unbroken_pass(monkeypatch, reluctance, most_kept):
+    monkeypatch.setattr(byte_gru, "MOST_KEPT", most_kept)
     draw = np.random.default_rng(0)
     weights = byte_gru.initial_weights(4, 3, draw)
-    # The more reluctant update gate remembers for thousands of steps, across several lanes.
+    # A reluctant update gate that may keep everything remembers for thousands of steps, across several lanes.
     weights.embedding[:, 1, : byte_gru.PAD] += reluctance
     texts = [bytes(draw.integers(97, 123, length).tolist()) for length in (1, 15_000, 300, 2047, 5000)]
     stream = np.frombuffer(bytes([byte_gru.PAD]).join(texts), np.uint8)
