@@ -84,7 +84,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _scan(weights: Weights, direction: int, stream: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One direction's share of the ``(labels, positions)`` logits, and its last state, given its first.
+    """One direction's share of the ``(steps, labels, lanes)`` logits, and its last state, given its first.
 
     One step at a time would leave NumPy idle. So all lanes are read at once from a guessed state. A lane is then read
     again from the state in which the one before it really ends, until it falls in with its earlier reading. That
@@ -98,8 +98,8 @@ def _scan(weights: Weights, direction: int, stream: np.ndarray, first: np.ndarra
     states[0], lanes = first, np.arange(n_lanes)
     while len(lanes):
         for number, block in enumerate(blocks):
-            shares = np.empty((_BLOCK_BYTES, len(output), len(lanes)), output.dtype)
-            for share, step in zip(shares, _read(weights, direction, block[:, lanes], states[number, lanes])):
+            shares, codes = np.empty((_BLOCK_BYTES, len(output), len(lanes)), output.dtype), block.take(lanes, axis=1)
+            for share, step in zip(shares, _read(weights, direction, codes, states[number, lanes])):
                 np.matmul(output, step.state.T, out=share)
             logits[number][..., lanes if len(lanes) < n_lanes else slice(None)] = shares
             moved = np.abs(step.state - states[number + 1, lanes]).max(axis=1) > _SAME_STATE
@@ -109,7 +109,7 @@ def _scan(weights: Weights, direction: int, stream: np.ndarray, first: np.ndarra
             states[number + 1, lanes] = step.state[moved]
         lanes = 1 + np.flatnonzero(np.abs(states[-1, :-1] - states[0, 1:]).max(axis=1) > _SAME_STATE)
         states[0, lanes] = states[-1, lanes - 1]
-    return logits.transpose(2, 3, 0, 1).reshape(len(output), -1)[:, order], states[-1, -1]
+    return logits.reshape(_LANE_BYTES, len(output), n_lanes)[order, :, order], states[-1, -1]
 
 
 def label_stream(weights: Weights, codes: np.ndarray, max_logits: int = _MAX_LOGITS) -> Iterator[np.ndarray]:
@@ -124,10 +124,13 @@ def label_stream(weights: Weights, codes: np.ndarray, max_logits: int = _MAX_LOG
     for start in reversed(starts[1:]):
         from_right.append(_scan(weights, 1, stream[start : start + chunk_bytes], from_right[-1])[1].copy())
     for start in starts:
-        logits, from_left = _scan(weights, 0, stream[start : start + chunk_bytes], from_left)
-        logits += _scan(weights, 1, stream[start : start + chunk_bytes], from_right.pop())[0]
-        logits += weights.bias
-        yield _softmax(logits)[:, : len(codes) - start]
+        forward, from_left = _scan(weights, 0, stream[start : start + chunk_bytes], from_left)
+        backward, _ = _scan(weights, 1, stream[start : start + chunk_bytes], from_right.pop())
+        labels = np.empty((*forward.shape[1:], _LANE_BYTES), forward.dtype)
+        # Lanes are put back in line a block at a time, while it is still in the processor's cache.
+        for steps in (slice(at, at + _BLOCK_BYTES) for at in range(0, _LANE_BYTES, _BLOCK_BYTES)):
+            labels[..., steps] = _softmax(forward[steps] + backward[steps] + weights.bias).transpose(1, 2, 0)
+        yield labels.reshape(len(labels), -1)[:, : len(codes) - start]
 
 
 def _back_through_time(steps: list[_Step], from_output: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, ...]:
