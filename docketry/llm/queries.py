@@ -8,7 +8,9 @@ from docketry.llm.event_scores import score_texts
 from docketry.llm.exact_dedup import DigestIndex
 from docketry.llm.pii import find_personal_data
 from docketry.llm.pii_labelers import BASE_PATTERNS
+from docketry.llm.prefix_trie import build_prefix_trie, with_last_turns
 from docketry.llm.sharding import assign_shards, record_bytes
+from docketry.llm.turn_repair import repair_conversations, repaired_turns
 from docketry.sources.storage import require, scratch_path, size_in_bytes
 from docketry.sources.tables import table_path
 
@@ -131,6 +133,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, N_SHARDS, F.col("size")).select(*records.columns, law, "shard", "slot", grown_shard)
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as a trie, with each shared opening stored once and what that saves."""
+    turns = load(spark, data_dir, "conversations")
+    return with_last_turns(build_prefix_trie(turns).nodes, turns)
+
+
+def mended_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations' turns after the cheapest edits that make user and assistant take turns."""
+    return repaired_turns(repair_conversations(load(spark, data_dir, "conversations")))
+
+
 QUERIES = (
     exact_duplicates,
     near_duplicates,
@@ -143,4 +156,6 @@ QUERIES = (
     repeated_passages,
     personal_data,
     balanced_shards,
+    conversation_trie,
+    mended_conversations,
 )

@@ -1,6 +1,9 @@
 """The command line writes a query's result, and reports a missing table through its exit code."""
 
+import re
+
 from docketry.llm.__main__ import main
+from tests.brute_force import grouped
 from tests.support import read_rows
 
 
@@ -9,6 +12,16 @@ def test_a_query_is_written_as_a_table(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/texts").count() == len(read_rows(tiny_dir, "pages"))
 
 
+def test_conversations_are_stored_as_a_trie_and_mended(spark, tiny_dir, tmp_path):
+    for query in ("conversation_trie", "mended_conversations"):
+        assert main([query, tiny_dir, f"{tmp_path}/{query}.parquet"]) == 0
+    nodes, turns = read_rows(tmp_path, "conversation_trie"), read_rows(tiny_dir, "conversations")
+    stored, said = (sum(len(row["text"] or "") for row in rows) for rows in (nodes, turns))
+    assert [root["saved_tokens"] for root in grouped(nodes, "depth")[0]] == [said - stored]
+    mended = grouped(sorted(read_rows(tmp_path, "mended_conversations"), key=lambda row: row["turn"]), "conv_id")
+    assert mended and all(re.fullmatch("s?(ua)+", "".join(row["role"][0] for row in own)) for own in mended.values())
+
+
 def test_a_missing_table_is_named(spark, tmp_path, capsys):
     assert main(["page_texts", str(tmp_path), f"{tmp_path}/texts"]) == 1
     assert "table pages" in capsys.readouterr().err
