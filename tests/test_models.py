@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docketry.jobs import training
 from docketry.models import claim_amounts, similar, text_labels, themes, trial_days, win_factors
 from docketry.models.phrases import PhraseClassifier
-from docketry.operators.neighbours import nearest_neighbours
+from docketry.operators.neighbours import file_in_cells, nearest_neighbours
 from docketry.queries import common_sql, decisions_sql, models
 from docketry.sources.tables import load
 from tests.brute_force import grouped
@@ -192,7 +192,27 @@ def test_crowded_cells_are_split_without_losing_a_neighbour(spark):
 
     rows = [(n, n % 2 == 0, list(vector.items())) for n, vector in enumerate(vectors)]
     items = spark.createDataFrame(rows, "id long, wanted boolean, vector array<struct<feature int, weight int>>")
-    assert_same_rows(nearest_neighbours(items, 3, n_probes=99, tile_rows=16), expected)
+    for n_probes in (99, None):
+        assert_same_rows(nearest_neighbours(items, 3, n_probes, tile_rows=16), expected)
+
+
+def test_ten_times_the_rows_need_no_more_comparisons_per_query(spark):
+    def items(n_rows):
+        def vector(n):
+            field, topic = (random.Random(seed).sample(range(-(10**6), 10**6), 20) for seed in (n // 300, -1 - n // 25))
+            return [(feature, 1) for feature in random.Random(n).sample(sorted({*field, *topic}), 30)]
+
+        rows = [(n, n % 20 == 0, vector(n)) for n in range(n_rows)]
+        return spark.createDataFrame(rows, "id long, wanted boolean, vector array<struct<feature int, weight int>>")
+
+    def comparisons_per_query(n_rows):
+        cells = grouped(rows_of(file_in_cells(items(n_rows), n_probes=4, fan_out=16)), "cell").values()
+        sides = (grouped(cell, "asks") for cell in cells)
+        return sum(len(side[True]) * len(side[False]) for side in sides) * 20 / n_rows
+
+    assert comparisons_per_query(6000) < 1.5 * comparisons_per_query(600)
+    found, best = (nearest_neighbours(items(6000), 5, n_probes, fan_out=16).collect() for n_probes in (4, None))
+    assert len({row[:2] for row in found} & {row[:2] for row in best}) >= 0.9 * len(best) == 0.9 * 1500
 
 
 def test_similar_decisions_have_the_recall_of_comparing_all(spark, sample_dir):
