@@ -172,7 +172,8 @@ def test_lists_keep_no_state_and_read_only_their_crawls_yet_a_very_late_row_coun
     assert run().count() == 250
     write_rows(tmp_path / "in", "listing_rows", [row(0, 1, 7), row(0, 99, 8)], "late")
     assert sorted(row.pos for row in run().where("crawl_id = 0").collect()) == [1, *range(10, 17), *range(18, 60)]
-    assert rows_read[:4] == [0] * 4 and rows_read[4] <= 50
+    # Only the late rows' crawl is read; if it lies among the changes, once for its keys and once for its rows.
+    assert rows_read in ([0, 0, 0, 0, 50], [0, 0, 0, 0, 100])
 
 
 @pytest.mark.parametrize(

@@ -2,11 +2,11 @@
 
 import hashlib
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from docketry.jobs import case_table
+from docketry.jobs import analysis, case_table, parse
 from docketry.queries import catalog
 from tests.support import write_rows
 
@@ -268,3 +268,171 @@ def test_a_release_hides_more_until_groups_are_large_enough(spark, tmp_path):
     assert result.figures == {"n_level_0": 2, "n_level_1": 2, "n_level_2": 2, "n_withheld": 1}
     written = [line for part in (tmp_path / "out").glob("part-*") for line in part.read_text("utf-8").splitlines()[1:]]
     assert sorted(written) == sorted(2 * ["借,京,0–1万,(空),(空),0", "借,,0–1万,(空),(空),1", ",,0–1万,(空),(空),2"])
+
+
+def response(response_id, url, seconds, list_id=1, html=None):
+    tried_at = datetime(2026, 7, 1, 23, 59) + timedelta(seconds=seconds)
+    return {"response_id": response_id, "list_id": list_id, "url": url, "tried_at": tried_at, "html": html}
+
+
+def test_response_quality(run):
+    tries = [response(3, "u", 0, html="😀" * 499), response(2, "u", 0), response(1, "u", 9, html="x" * 500)]
+    assert run("response_quality", fetch_responses=[*tries, tries[1], response(4, "u", 9, list_id=2, html="")]) == {
+        (2, 1, None, "no_page"), (3, 2, 499, "too_short"), (1, 3, 500, "good"), (4, 1, 0, "too_short")
+    }
+
+
+def test_fetch_pace_audit(run):
+    # The minute that ends at 60 s no longer holds the two tries at 0 s; that ending at 61 s holds four.
+    tries = [response(n, "http://a/x", seconds) for n, seconds in enumerate([0, 0, 1.5, 2.999999, 60])]
+    tries += [tries[0], response(5, "HTTPS://A?x", 61), response(6, "http:///x", 0), response(7, "a/http://a", 0)]
+    assert run("fetch_pace_audit", fetch_responses=tries) == {
+        ("a", date(2026, 7, 1), 4, 2, 1, 4, tries[3]["tried_at"]),
+        ("a", date(2026, 7, 2), 2, 1, 1, 4, datetime(2026, 7, 2, 0, 0, 1)),
+    }
+
+
+def test_case_number_parts(run):
+    nothing = (None,) * 5
+    parts = {
+        "（2025）岚01民终1151号之二": (2025, "岚01", "民终", 1151, "之二"),
+        "（２０１８）璟\N{IDEOGRAPHIC SPACE}民再０2号": (2018, "璟", "民再", 2, ""),
+        "（2020）最高法民申9号": (2020, "最高法", "民申", 9, ""),
+        "（2020）最高法9号": nothing,
+        number("9" * 19): nothing,
+        number(1) + "之": nothing,
+        number(1) + number(2): nothing,
+    }
+    rows = [case(n, case_no=case_no.replace("（", "(")) for n, case_no in enumerate(parts)]
+    expected = {(key, *values) for key, values in parts.items()} | {("file:a", *nothing)}
+    assert run("case_number_parts", case_rows=[*rows, rows[0], case("a")]) == expected
+
+
+def test_a_dispute_counts_once_and_every_decision_is_accounted_for(spark, tmp_path):
+    first = f"{number(1)}诉请100元。全部支持"
+    appeals = [f"{number(own)}不服{number(appealed)}。" for own, appealed in [(2, 1), (3, 1), (8, 9), (9, 8)]]
+    decisions = texts(first, first, appeals[0] + "部分支持，给付40元", *appeals[1:], " \N{IDEOGRAPHIC SPACE}", "撤诉")
+    for place, day in {0: 1, 1: 2, 2: 31}.items():
+        decisions[place] |= {"judge_date": date(2025, 1, day), "cause": f" 案由{place}", "court": "北京法院"}
+    result = parse.build_dispute_table(spark, write_rows(tmp_path, "decision_texts", decisions), f"{tmp_path}/out")
+
+    assert sorted(result.rows.collect()) == [
+        (1, 3, 3, 1, "案由0", "北京", 100.0, 40.0, WON, PARTLY, True, 30),
+        (8, 8, 1, 0, "", "", None, None, OPEN, OPEN, None, None),
+    ]
+    members = spark.read.parquet(f"{tmp_path}/out/members").orderBy("doc_id")
+    assert [row.root_id or row.reason for row in members.collect()] == [1, 1, 1, 1, "circle", "circle", "no_text", 8]
+
+
+def test_gaps_are_filled_in_order_and_logged(spark, tmp_path):
+    exports = [
+        case("a", 2, case_no=number(1), cause="NaT", court=" 乙县法院 ", doc_title="租赁纠纷"),
+        case("b", 1, case_no=number(1), cause="房屋租赁纠纷", court="丙法院"),
+        case("c", case_no=number(2), cause="展开查看详情", province="N/A", doc_title="甲;乙房屋租赁纠纷一审"),
+        case("d", cause="租赁纠纷"),
+    ]
+    courts = ["海南乙县法院", "丁法院", "海南乙县法院", "法院执行局", "法院执行局", "法院执行局"]
+    listed = [scraped(1, pos, number(2).replace("（", "("), court) for pos, court in enumerate(courts)]
+    inputs = write_rows(tmp_path, "case_rows", exports), write_rows(tmp_path, "listing_rows", listed + [listed[1]] * 3)
+    places = write_rows(tmp_path, "place_names", [{"priority": -5, "place": "乙县", "province": "青海"}])
+    result = case_table.backfill_cases(spark, *inputs, f"{tmp_path}/out", place_names=places)
+
+    assert set(spark.read.parquet(f"{tmp_path}/out/filled").collect()) == {
+        (number(1), "cause", "NaT", "房屋租赁纠纷", "export"),
+        (number(1), "province", None, "青海", "court"),
+        (number(2), "cause", "展开查看详情", "房屋租赁纠纷", "title"),
+        (number(2), "court", None, "海南乙县法院", "list"),
+        (number(2), "province", "N/A", "海南", "court"),
+    }
+    assert list(result.figures.values()) == [2, 1, 2, 0, 1, 1]
+    reports = analysis.analyze_cases(spark, f"{tmp_path}/out/cases", f"{tmp_path}/reports").rows
+    assert {row.label for row in reports.where("report = 'province_counts'").collect()} == {"青海", "海南", "(空)"}
+    with pytest.raises(FileExistsError, match="is an input"):
+        case_table.backfill_cases(spark, f"{tmp_path}/out/cases", inputs[1], f"{tmp_path}/out")
+
+
+def test_term_efficacy_trend(run):
+    dated = texts("岚契电子签有效", "岚契电子签无效", "有效", judge_date=date(2024, 1, 1), court="北京法院")
+    tables = {"decision_texts": [*dated, {"doc_id": 9}], "provinces": [{"priority": 1, "province": "北京"}]}
+    assert run("term_efficacy_trend", **tables) == {(2024, "北京", 3, 2, 1, 0.5), (0, "(空)", 1, 0, 0, None)}
+
+
+def test_term_outcome_study(run):
+    upheld = [f"岚契电子签有效。诉请100元。{ruling}" for ruling in ("全部支持，给付100元", "部分支持", "给付20元")]
+    found = texts(*upheld, "岚契电子签", "全部支持", case_type="民事案件", doc_type="判决书", judge_date=date(2024, 1, 1))
+    assert run("term_outcome_study", decision_texts=found) == {
+        ("(空)", "是", 3, 2, 0.75, 0.6), ("(空)", "否", 1, 0, None, None)
+    }
+
+
+def test_case_history(run):
+    exports = [case("a", hour, cause=cause, doc_title=str(hour)) for hour, cause in enumerate([None, "", "借", None])]
+    assert run("case_history", "version_no valid_from valid_to n_exports cause", case_rows=exports * 2) == {
+        (1, at(0), at(2), 2, ""), (2, at(2), at(3), 1, "借"), (3, at(3), None, 1, "")
+    }
+
+
+JUDGED = [
+    case(1, cause="借", province="京", outcome=WON, public_notice="是"),
+    case(2, cause="借", province="N/A", outcome=f" {PARTLY}", public_notice=" 是"),
+    case(3, cause="租", province="京", outcome=LOST),
+    case(4, cause="借", province="京", outcome=OPEN),
+]
+
+
+def test_field_completeness(run):
+    fields = run("field_completeness", "field_name n_rows n_missing n_undetermined known_share", case_rows=JUDGED)
+    assert len(fields) == 13
+    assert fields >= {("province", 4, 1, 0, 0.75), ("outcome", 4, 0, 1, 0.75), ("court", 4, 4, 0, 0.0)}
+
+
+def test_cause_province_cube(run):
+    assert run("cause_province_cube", case_rows=JUDGED) == {
+        ("pair", "借", "京", 2, 1, 1.0), ("pair", "借", "(空)", 1, 1, 0.5), ("pair", "租", "京", 1, 1, 0.0),
+        ("cause", "借", "", 3, 2, 0.75), ("cause", "租", "", 1, 1, 0.0),
+        ("province", "", "京", 3, 2, 0.5), ("province", "", "(空)", 1, 1, 0.5),
+        ("total", "", "", 4, 3, 0.5),
+    }
+
+
+def test_win_rate_by_factor(run):
+    blank = {(factor, "(空)", 3, 0.5, 1.0) for factor in ("defendant_absent", "term_efficacy", "plaintiff_agent")}
+    noticed = {("public_notice", "是", 2, 0.75, 1.5), ("public_notice", "(空)", 1, 0.0, 0.0)}
+    assert run("win_rate_by_factor", case_rows=JUDGED) == blank | noticed
+
+
+def test_top_causes_by_province(run):
+    rows = [case(n, cause=cause, province="京") for n, cause in enumerate("zzzzzzjihgfedcba")]
+    tied = {("京", cause, rank_no, 1, 0.0625) for rank_no, cause in enumerate("abcdefghi", start=2)}
+    assert run("top_causes_by_province", case_rows=rows) == {("京", "z", 1, 6, 0.375)} | tied
+
+
+def test_recovery_by_segment(run):
+    sums = [("a", 0, "5", "5"), ("a", 1, "10,000", "5e3"), ("b", 0, "40000", "70000"), ("c", 0, "7", "0")]
+    rows = [case(name, hour, claim_amount=claim, judgment_amount=award) for name, hour, claim, award in sums]
+    empty = {(segment, 0, 0.0, 0.0, None) for segment in ("0–1万", "5–10万", "10–50万", "50万+")}
+    assert run("recovery_by_segment", case_rows=rows) == {("1–5万", 2, 50000.0, 75000.0, 1.5)} | empty
+
+
+def test_trial_days_by_court(run):
+    rows = [case(n, 1, court="甲 ", trial_days=days) for n, days in enumerate(["10", " 020", "30", "100", "-5", "1.5"])]
+    outdated = case(0, 0, court="乙", trial_days="1")
+    assert run("trial_days_by_court", case_rows=[*rows, outdated]) == {("甲", 4, 40.0, 25.0, 79.0)}
+
+
+def test_rule_review_confusion(run):
+    labels = reviews((1, at(1), LOST), (1, at(1), WON), (1, at(2), None), (2, at(0), WON), (3, at(0), LOST))
+    assert run("rule_review_confusion", decision_texts=texts(*["全部支持"] * 4), review_labels=labels) == {
+        (3, WON, WON, 2, 0.666667), (3, LOST, WON, 1, 0.333333)
+    }
+
+
+def test_claim_unit_audit(run):
+    bodies = "诉讼请求：3万元及复印费20元", "诉请1.5万元", "诉请20元及3万元", "3万元"
+    assert run("claim_unit_audit", decision_texts=texts(*bodies)) == {(1, 20.0, 30000.0), (2, None, 15000.0)}
+
+
+def test_rule_phrase_candidates(run):
+    bodies = [*["不予采纳，不予采纳。本院认为"] * 6, "本院认为", "不予采纳，全部支持"]
+    labels = reviews(*((doc_id, at(0), LOST if doc_id <= 5 else WON) for doc_id in range(1, 9)))
+    assert run("rule_phrase_candidates", decision_texts=texts(*bodies), review_labels=labels) == {("不予采纳", LOST, 6, 5)}
