@@ -1,7 +1,8 @@
 """Loose CSV files of any size, each with its own header, read by many tasks in spite of quoted line breaks.
 
-Spark's reader gives such a file to a single task. Here tasks only find where records end, with array operations on
-their ranges of bytes; Spark splits the records into cells.
+Spark's reader gives such a file to a single task. Here tasks find where records end with array operations on their
+ranges of bytes, and Arrow parses each range. One that it refuses, for records of unequal length or bytes that are not
+UTF-8, is split into cells by Spark.
 """
 
 import codecs
@@ -10,11 +11,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import csv, fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketry.schema import text_columns
 from docketry.sources.byte_ranges import State, Syntax, cut_into_ranges, map_files, open_at, owned_texts, positions
 from docketry.sources.csv_contents import header_places, pick_cells
 from docketry.sources.folders import list_files, without_hidden
@@ -53,14 +55,38 @@ def _header(store: fs.FileSystem, file: dict) -> Iterator[list]:
                 return
 
 
-def _records(store: fs.FileSystem, span: dict) -> Iterator[list]:
-    """A range's records without their line ends, and without blank lines, as views of one buffer."""
+def _columns(text: bytes, places: list[int]) -> list[pa.Array]:
+    """The cells at these places, counted from 1, of records of equal length; nulls for the place 0."""
+    names = [f"f{place - 1}" if place else None for place in places]
+    types = dict.fromkeys(filter(None, names), pa.string())
+    table = csv.read_csv(
+        pa.BufferReader(b"\n" + text),
+        csv.ReadOptions(use_threads=False, block_size=len(text) + 1, autogenerate_column_names=True),
+        csv.ParseOptions(newlines_in_values=True),
+        csv.ConvertOptions(column_types=types, include_columns=list(types)),
+    )
+    return [table[name].combine_chunks() if name else pa.nulls(len(table), pa.string()) for name in names]
+
+
+def _records(text: bytes) -> pa.Array:
+    """The records without their line ends, and without blank lines, as views of one buffer."""
+    breaks = _scan(b"\n" + text, State())[0] - 1
+    data = np.delete(np.frombuffer(text, np.uint8), breaks)
+    offsets = np.unique(np.concatenate([[0], breaks - np.arange(len(breaks)), [len(data)]]))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _read_range(store: fs.FileSystem, span: dict) -> Iterator[list]:
+    """A range's records, each either as it is written or as its wanted cells."""
     for text, _ in owned_texts(store, span, CSV):
-        breaks = _scan(b"\n" + text, State())[0] - 1
-        data = np.delete(np.frombuffer(text, np.uint8), breaks)
-        offsets = np.unique(np.concatenate([[0], breaks - np.arange(len(breaks)), [len(data)]]))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        yield [pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())]
+        try:
+            columns = _columns(text, span["_places"])
+            records = pa.nulls(len(columns[0]), pa.binary())
+        except (pa.ArrowInvalid, pa.ArrowKeyError):
+            records = _records(text)
+            columns = [pa.nulls(len(records), pa.string())] * len(span["_places"])
+        yield [records, *columns]
 
 
 def read_csv_files(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
@@ -73,8 +99,12 @@ def read_csv_files(spark: SparkSession, path: str, headers: Mapping[str, str]) -
     files = without_hidden(list_files(spark, path)).select("file_path", "n_bytes")
     headed = map_files(files, path, _header, "header STRING, first_byte BIGINT")
     placed = headed.withColumn("_places", header_places(F.col("header"), headers)).drop("header")
-    records = map_files(cut_into_ranges(placed, path, CSV), path, _records, "_record BINARY", "_places")
-    return pick_cells(records.withColumn("_record", F.make_valid_utf8(F.col("_record").cast("string"))), headers)
+    parsed, record = [f"_parsed_{name}" for name in headers], F.col("_record")
+    columns = f"_record BINARY, {text_columns(*parsed)}"
+    rows = map_files(cut_into_ranges(placed, path, CSV), path, _read_range, columns, "_places").withColumns(
+        {"_record": F.make_valid_utf8(record.cast("string")), "_places": F.when(record.isNotNull(), F.col("_places"))}
+    )
+    return pick_cells(rows, headers).select(*(F.coalesce(own, name).alias(name) for own, name in zip(parsed, headers)))
 
 
 # The helpers travel with each task, so executors do not need this package installed.

@@ -5,7 +5,9 @@ import gzip
 import io
 import json
 import random
+from contextlib import suppress
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
@@ -53,6 +55,14 @@ def test_every_record_belongs_to_exactly_one_range(tmp_path_factory, text, size)
     assert records == plain_records(text)
 
 
+@examples(deadline=None, max_examples=2000)
+@given(st.lists(st.sampled_from([*CSV_PIECES, "NULL", "\0"]), max_size=12).map("".join))
+def test_whatever_arrow_accepts_it_reads_like_a_plain_reader(text):
+    with suppress(pa.ArrowInvalid):
+        columns = loose_csv._columns(f"a,b\nc,{text}".encode(), [1, 2])
+        assert list(map(list, zip(*(column.to_pylist() for column in columns)))) == plain_records(f"a,b\nc,{text}")
+
+
 @pytest.mark.parametrize("size", [1, 7, 100, 1 << 20])
 def test_csv_rows_equal_those_of_a_plain_reader_for_any_range_size(spark, tmp_path, size):
     draw = random.Random(size)
