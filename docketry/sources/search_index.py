@@ -18,7 +18,7 @@ from docketry.functions.text import character_grams
 from docketry.operators.bloom import probably_in
 from docketry.operators.groups import lookup
 from docketry.schema import TABLE_SCHEMAS
-from docketry.session import limit
+from docketry.session import limit, shuffle_partitions
 from docketry.sources.storage import finished_folders, materialize_measured, replacing, write_table
 
 _TEXTS = f"{TABLE_SCHEMAS['decision_texts']}, segment INT, row_no BIGINT"
@@ -135,7 +135,8 @@ class SearchIndex:
         number, order = max(self._segments(), default=-1) + 1, ["judge_date", "doc_id"]
         name, shelf_rows = f"{number:06d}", limit(self.spark, "spark.docketry.textsPerShelf")
         # The order is total, so a task that is run again numbers its rows alike.
-        in_order = decisions.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(order)
+        ranges = decisions.repartitionByRange(shuffle_partitions(self.spark), *order)
+        in_order = ranges.dropDuplicates(order).sortWithinPartitions(order)
         numbered = in_order.withColumns({"segment": F.lit(number), "row_no": F.monotonically_increasing_id()})
         shelved = numbered.withColumn("shelf", F.expr(f"row_no div {shelf_rows}"))
         folder = f"{self.path}/texts/{name}"

@@ -94,4 +94,4 @@ def test_a_stopped_addition_changes_nothing_and_a_rebuild_merges_the_segments(sp
     assert found() == [1]
     search.extend_search_index(spark, second, index)
     assert search.build_search_index(spark, index, index).figures == {"n_indexed": 2} and found() == [1, 2]
-    assert len(SearchIndex(spark, index).decisions().inputFiles()) == 1
+    assert all("/texts/000002/" in file for file in SearchIndex(spark, index).decisions().inputFiles())
