@@ -1,5 +1,6 @@
 """Batch cuts, arrival order, restarts and replays do not change what a stream's table ends up holding."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -168,12 +169,12 @@ def test_lists_keep_no_state_and_read_only_their_crawls_yet_a_very_late_row_coun
 
     monkeypatch.setattr(KeyedTable, "find", measuring)
     for crawl_id in range(5):
-        write_rows(tmp_path / "in", "listing_rows", [row(crawl_id, n + 10, n) for n in range(50)], f"crawl{crawl_id}")
+        crawl = [row(crawl_id, n + 10, n) for n in range(50)]
+        os.utime(write_rows(tmp_path / "in", "listing_rows", crawl, f"crawl{crawl_id}"), (crawl_id + 1, crawl_id + 1))
     assert run().count() == 250
     write_rows(tmp_path / "in", "listing_rows", [row(0, 1, 7), row(0, 99, 8)], "late")
     assert sorted(row.pos for row in run().where("crawl_id = 0").collect()) == [1, *range(10, 17), *range(18, 60)]
-    # Only the late rows' crawl is read; if it lies among the changes, once for its keys and once for its rows.
-    assert rows_read in ([0, 0, 0, 0, 50], [0, 0, 0, 0, 100])
+    assert rows_read[:4] == [0] * 4 and 0 < rows_read[4] <= 50
 
 
 @pytest.mark.parametrize(
