@@ -20,6 +20,7 @@ from docketry.llm.rows import text_of, with_fields
 from docketry.llm.tables import use_small_batches
 from docketry.llm.words import framed_bytes, in_slices, offsets_of, sum_groups
 from docketry.operators.groups import top_per_key
+from docketry.sources.storage import materialize
 
 UNDETERMINED = "und"
 
@@ -60,7 +61,11 @@ def _sample(docs: DataFrame, max_examples: int, text_col: str, lang_col: str) ->
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    ranked = top_per_key(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples, "place")
+    draws = materialize(usable.select("lang", "draw").distinct())
+    # Hashes spread evenly, so a common language's lowest lie in a known share of their range. Only that is ranked.
+    commonest = F.broadcast(draws.groupBy("lang").count().orderBy(F.desc("count")).limit(max_examples))
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.zeroifnull("count") <= 2 * max_examples + 100
+    ranked = top_per_key(draws.join(commonest, "lang", "left").where(is_low), ["lang"], ["draw"], max_examples, "place")
     drawn = usable.join(F.broadcast(ranked.orderBy("place", "lang").limit(max_examples)), ["lang", "draw"])
     return sorted(map(tuple, drawn.select("lang", "text").distinct().collect()))
 
