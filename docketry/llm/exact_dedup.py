@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from docketry.errors import BadSetting
 from docketry.llm.rows import pick_rows, row_key, text_of
-from docketry.llm.tables import BucketedTable, shuffle_partitions
+from docketry.llm.tables import BucketedTable
 from docketry.operators.groups import lookup
+from docketry.session import shuffle_partitions
 from docketry.sources.storage import materialize, read_note, write_note
 
 # Runs of ASCII white space, except those that are one space already.

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketry.llm.shingles import overlaps, shingle_sets
-from docketry.llm.tables import shuffle_partitions
 from docketry.llm.words import in_slices
 from docketry.operators.groups import lookup
+from docketry.session import shuffle_partitions
 from docketry.sources.storage import Scratch
 
 # Shingles per block. A set counts as 512 at least, which also bounds the sets per block.

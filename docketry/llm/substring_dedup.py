@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from docketry.errors import BadSetting
 from docketry.llm.rows import text_of
-from docketry.llm.tables import BucketedTable, shuffle_partitions, workspace
+from docketry.llm.tables import BucketedTable, workspace
 from docketry.llm.words import (
     Words,
     hash_windows,
@@ -35,6 +35,7 @@ from docketry.llm.words import (
     sum_groups,
     window_starts,
 )
+from docketry.session import shuffle_partitions
 from docketry.sources.storage import materialize, scratch_path
 
 # Text per block. A task needs about twenty times as much memory.

@@ -13,11 +13,6 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session has been sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def use_small_batches(spark: SparkSession) -> None:
     """Hand texts to Python 3 MB at a time, unless the session has chosen a size.
 
