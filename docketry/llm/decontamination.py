@@ -10,7 +10,7 @@ join, so texts are not shuffled. Only built-in Spark functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.rows import drop_rows, row_key, text_of, with_results
+from docketry.llm.rows import drop_rows, row_key, text_of, with_findings
 from docketry.llm.tables import workspace
 from docketry.operators.bloom import probably_in
 from docketry.operators.groups import lookup
@@ -188,13 +188,14 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id", text_c
     """Add to every row ``contaminated``, the sorted ``item_ids``, the best ``coverage`` and ``reparameterised``.
 
     Columns of those names are replaced. Repeated rows are flagged alike, and rows that only share an id separately.
+    Few texts but the contaminated ones are shuffled.
     """
     per_document = leaks.groupBy("row_key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("coverage").alias("coverage"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )
-    return with_results(
+    return with_findings(
         docs,
         row_key(id_col, text_col),
         per_document,

@@ -15,7 +15,7 @@ from docketry.llm import pii_labelers
 from docketry.llm.label_model import PRIOR_RELIABILITY, estimate_reliabilities, posteriors
 from docketry.llm.logistic import fit_logistic
 from docketry.llm.pii_labelers import BASE_PATTERNS, FURTHER_PATTERN, FURTHER_PATTERNS, KINDS
-from docketry.llm.rows import row_key, text_of, with_results
+from docketry.llm.rows import row_key, text_of, with_findings
 from docketry.sources.storage import materialize
 
 # Matches are cut out at this character. Where a text holds it, another that no pattern matches stands in.
@@ -123,7 +123,7 @@ def find_personal_data(
 
     A null or empty text has no spans, and one of any length is searched whole, in linear time. Repeated rows get the
     same spans and count once in training; rows that only share an id are searched separately. An empty table gives no
-    rows. A column named ``pii`` is replaced.
+    rows. A column named ``pii`` is replaced. Few texts but those with a span are shuffled.
     """
     candidates = find_candidates(docs, id_col, text_col)
     weights = (model or train_span_model(candidates)).weights
@@ -136,7 +136,7 @@ def find_personal_data(
     span = F.struct("kind", "start", "end", "base", "probability").alias("span")
     ordered = F.sort_array(F.collect_list(F.struct(F.array_position(F.lit(KINDS), F.col("kind")), span)))["span"]
     per_row = spans.groupBy("row_key").agg(ordered.alias("pii"))
-    return with_results(docs, row_key(id_col, text_col), per_row, pii=F.coalesce("pii", F.array()))
+    return with_findings(docs, row_key(id_col, text_col), per_row, pii=F.coalesce("pii", F.array()))
 
 
 def redact(found: DataFrame, text_col: str = "text") -> DataFrame:

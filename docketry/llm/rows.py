@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketry.llm.tables import use_small_batches
 from docketry.operators.bloom import split_by_presence
 from docketry.operators.groups import lookup
+from docketry.sources.storage import materialize
 
 
 def text_of(column: str) -> Column:
@@ -42,14 +43,17 @@ def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     return docs.select(*("`" + name.replace("`", "``") + "`" for name in kept), added)
 
 
+def _extended(docs: DataFrame, joined: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    kept = (F.col("row")[name].alias(name) for name in other_columns(docs, columns))
+    return joined.select(*kept, *(column.alias(name) for name, column in columns.items()))
+
+
 def with_results(docs: DataFrame, key: Column, results: DataFrame, **columns: Column) -> DataFrame:
     """Add columns computed from each row's result, or from nulls where it has none.
 
     ``results`` has at most one row per ``row_key``. The new columns replace those of the same names.
     """
-    joined = lookup(docs.select(key, F.struct("*").alias("row")), results, ["row_key"])
-    kept = (F.col("row")[name].alias(name) for name in other_columns(docs, columns))
-    return joined.select(*kept, *(column.alias(name) for name, column in columns.items()))
+    return _extended(docs, lookup(docs.select(key, F.struct("*").alias("row")), results, ["row_key"]), columns)
 
 
 def concerned(keyed: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,6 +61,14 @@ def concerned(keyed: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]
     return split_by_presence(keyed, table, F.xxhash64("row_key"), table.count())
 
 
+def with_findings(docs: DataFrame, key: Column, findings: DataFrame, **columns: Column) -> DataFrame:
+    """``with_results`` where most rows have none. Those pass the join by, so their texts are not shuffled."""
+    findings = materialize(findings)
+    doubtful, clear = concerned(docs.select(key, F.struct("*").alias("row")), findings)
+    joined = lookup(doubtful, findings, ["row_key"]).unionByName(clear, allowMissingColumns=True)
+    return _extended(docs, joined, columns)
+
+
 def drop_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``row_key`` is not in the written table. Few but the unwanted ones are shuffled."""
     doubtful, clear = concerned(docs.select(key, F.struct("*").alias("row")), unwanted)
