@@ -4,6 +4,7 @@ Training reads short sequences, the columns of a ``(steps, batch)`` array of byt
 length, in which ``PAD`` separates the texts, and carries both directions' states from one end of a text to the other.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -22,8 +23,10 @@ _LANE_BYTES, _BLOCK_BYTES = 2048, 64
 # States that are this close count as one; single precision rounds them about as much.
 _SAME_STATE = 1e-5
 
-# Positions times labels that are held at once.
-_MAX_LOGITS = 1 << 23
+# Positions times labels that are held at once, and the lanes of them that are handed out at once.
+_MAX_LOGITS, _LANES_AT_ONCE = 1 << 23, 16
+
+_CACHE_LINE_BYTES = 64
 
 _RESET, _UPDATE, _CANDIDATE = range(3)
 _DIRECTIONS = slice(None), slice(None, None, -1)
@@ -83,33 +86,77 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts with a cache line. In NumPy's own, every wide load and store may straddle two."""
+    n_bytes = math.prod(shape) * dtype.itemsize
+    memory = np.empty(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    return memory[start : start + n_bytes].view(dtype).reshape(shape)
+
+
+def _predict(weights: Weights, direction: int, codes: np.ndarray, first: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """``_read`` in place, keeping no step: put each one's share of the logits out, and return the last state."""
+    embedding, recurrent = weights.embedding[direction], weights.recurrent[direction].copy()
+    recurrent[_CANDIDATE] /= 2
+    output, (one, half_range) = weights.output[direction].T.copy(), np.array([1, MOST_KEPT / 2], first.dtype)
+    memory = _aligned((7, *first.shape), first.dtype)
+    gates, recalled, state = memory[:3], memory[3:6], memory[6]
+    reset, update, candidate = gates
+    switches, recalled_switches, recalled_candidate = gates[:_CANDIDATE], recalled[:_CANDIDATE], recalled[_CANDIDATE]
+    state[:] = first
+    for step_codes, share in zip(codes.astype(np.intp), out):
+        # Every byte has an entry, and in its default mode ``take`` would go through a buffer.
+        embedding.take(step_codes, axis=1, out=gates, mode="wrap")
+        np.matmul(state, recurrent, out=recalled)
+        switches += recalled_switches
+        np.tanh(switches, out=switches)
+        switches += one
+        reset *= recalled_candidate
+        candidate += reset
+        np.tanh(candidate, out=candidate)
+        state -= candidate
+        state *= half_range
+        state *= update
+        state += candidate
+        np.matmul(state, output, out=share)
+    return state
+
+
 def _scan(weights: Weights, direction: int, stream: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One direction's share of the ``(steps, labels, lanes)`` logits, and its last state, given its first.
+    """One direction's share of the ``(steps, lanes, labels)`` logits, and its last state, given its first.
 
     One step at a time would leave NumPy idle. So all lanes are read at once from a guessed state. A lane is then read
     again from the state in which the one before it really ends, until it falls in with its earlier reading. That
     takes as long as the network remembers, and is repeated until no lane's start has moved.
     """
-    order, output = _DIRECTIONS[direction], weights.output[direction]
+    order, n_labels, dtype = _DIRECTIONS[direction], len(weights.bias), weights.bias.dtype
     blocks = stream[order].reshape(-1, _LANE_BYTES // _BLOCK_BYTES, _BLOCK_BYTES).transpose(1, 2, 0)
     n_lanes = blocks.shape[-1]
-    logits = np.empty((*blocks.shape[:2], len(output), n_lanes), output.dtype)
-    states = np.full((len(blocks) + 1, n_lanes, len(first)), np.inf, output.dtype)
+    logits = np.empty((*blocks.shape, n_labels), dtype)
+    states = np.full((len(blocks) + 1, n_lanes, len(first)), np.inf, dtype)
     states[0], lanes = first, np.arange(n_lanes)
     while len(lanes):
         for number, block in enumerate(blocks):
-            shares, codes = np.empty((_BLOCK_BYTES, len(output), len(lanes)), output.dtype), block.take(lanes, axis=1)
-            for share, step in zip(shares, _read(weights, direction, codes, states[number, lanes])):
-                np.matmul(output, step.state.T, out=share)
-            logits[number][..., lanes if len(lanes) < n_lanes else slice(None)] = shares
-            moved = np.abs(step.state - states[number + 1, lanes]).max(axis=1) > _SAME_STATE
+            reads_all = len(lanes) == n_lanes
+            shares = logits[number] if reads_all else np.empty((_BLOCK_BYTES, len(lanes), n_labels), dtype)
+            state = _predict(weights, direction, block.take(lanes, axis=1), states[number, lanes], shares)
+            if not reads_all:
+                logits[number][:, lanes] = shares
+            moved = np.abs(state - states[number + 1, lanes]).max(axis=1) > _SAME_STATE
             lanes = lanes[moved]
             if not len(lanes):
                 break
-            states[number + 1, lanes] = step.state[moved]
+            states[number + 1, lanes] = state[moved]
         lanes = 1 + np.flatnonzero(np.abs(states[-1, :-1] - states[0, 1:]).max(axis=1) > _SAME_STATE)
         states[0, lanes] = states[-1, lanes - 1]
-    return logits.reshape(_LANE_BYTES, len(output), n_lanes)[order, :, order], states[-1, -1]
+    return logits.reshape(_LANE_BYTES, n_lanes, n_labels)[order, order], states[-1, -1]
+
+
+def _in_line(shares: np.ndarray, direction: int, lane: int) -> np.ndarray:
+    """The ``(labels, positions)`` logits of a few lanes. They are fetched in the order in which they were written."""
+    order = _DIRECTIONS[direction]
+    fetched = shares[:, lane : lane + _LANES_AT_ONCE][order, order].copy()
+    return fetched[order, order].T.reshape(shares.shape[-1], -1)
 
 
 def label_stream(weights: Weights, codes: np.ndarray, max_logits: int = _MAX_LOGITS) -> Iterator[np.ndarray]:
@@ -126,11 +173,10 @@ def label_stream(weights: Weights, codes: np.ndarray, max_logits: int = _MAX_LOG
     for start in starts:
         forward, from_left = _scan(weights, 0, stream[start : start + chunk_bytes], from_left)
         backward, _ = _scan(weights, 1, stream[start : start + chunk_bytes], from_right.pop())
-        labels = np.empty((*forward.shape[1:], _LANE_BYTES), forward.dtype)
-        # Lanes are put back in line a block at a time, while it is still in the processor's cache.
-        for steps in (slice(at, at + _BLOCK_BYTES) for at in range(0, _LANE_BYTES, _BLOCK_BYTES)):
-            labels[..., steps] = _softmax(forward[steps] + backward[steps] + weights.bias).transpose(1, 2, 0)
-        yield labels.reshape(len(labels), -1)[:, : len(codes) - start]
+        # Lanes are put back in line a few at a time, so that they are pooled while still in the processor's cache.
+        for lane in range(0, forward.shape[1], _LANES_AT_ONCE):
+            logits = _in_line(forward, 0, lane) + _in_line(backward, 1, lane) + weights.bias
+            yield _softmax(logits)[:, : len(codes) - start - lane * _LANE_BYTES]
 
 
 def _back_through_time(steps: list[_Step], from_output: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -144,11 +144,13 @@ def _pooled(weights: byte_gru.Weights, texts: pa.Array) -> tuple[np.ndarray, np.
     """For each text, the mean probability over its letters' bytes of each language, and of each segment's best one."""
     codes, offsets = _stream(texts)
     segments = [np.arange(start, end, SEGMENT_BYTES) for start, end in itertools.pairwise(offsets)]
-    bounds, votes, done = np.concatenate([*segments, offsets[-1:]]), 0, 0
+    bounds, end = np.concatenate([*segments, offsets[-1:]]), 0
+    votes = np.zeros((len(bounds) - 1, len(weights.bias)), np.float32)
     for labels in byte_gru.label_stream(weights, codes):
-        labels *= _VOTES.take(codes[done : done + labels.shape[1]])
-        votes += sum_groups(labels.T, np.clip(bounds - done, 0, labels.shape[1]), np.float32)
-        done += labels.shape[1]
+        start, end = end, end + labels.shape[1]
+        labels *= _VOTES.take(codes[start:end])
+        first, last = bounds.searchsorted(start, "right") - 1, bounds.searchsorted(end)
+        votes[first:last] += sum_groups(labels.T, bounds[first : last + 1].clip(start, end) - start, np.float32)
     per_text = offsets_of(list(map(len, segments)))
     totals, best = (sum_groups(values, per_text, np.float64) for values in (votes, votes[:, :-1].max(axis=1)))
     n_votes = np.maximum(totals.sum(axis=1), 1e-9)
