@@ -1,4 +1,4 @@
-"""The refresh job: keeping the parsed table up to date while pages are added, replaced and deleted."""
+"""Keeping the inventory and the parsed table up to date while pages are added, replaced and deleted."""
 
 import json
 from collections.abc import Sequence
@@ -11,13 +11,14 @@ from docketry.functions.text import first_rule
 from docketry.jobs.common import JobResult
 from docketry.operators.markup import CONTAINERS
 from docketry.plans.cases import CELLS
-from docketry.plans.pages import HTML_FILES, is_parsable, parse_pages, with_digest, with_size
+from docketry.plans.pages import HTML_FILES, inventory, is_parsable, parse_pages, with_digest, with_size
 from docketry.schema import PREVIEW_COLUMNS, STUDIED_TERM, text_columns
 from docketry.sources.batch_log import BatchLog
+from docketry.sources.folders import list_files
 from docketry.sources.inputs import fingerprint, read_pages, read_provinces, reread_pages
 from docketry.sources.keyed_table import REMOVED, STORED, KeyedTable
 from docketry.sources.manifest import Manifest
-from docketry.sources.storage import Scratch, read_note, write_measured, write_note
+from docketry.sources.storage import Scratch, read_note, require, write_measured, write_note
 
 # What a run does with a file. One is reparsed if its content is the same but the settings are not.
 KINDS = ADDED, CHANGED, REPARSED, GONE = "added", "changed", "reparsed", "removed"
@@ -26,6 +27,23 @@ UNCHANGED = "unchanged"
 _PARSED = (*PREVIEW_COLUMNS, "digest")
 
 
+def take_inventory(spark: SparkSession, folder: str, output: str) -> JobResult:
+    """Take stock of a page folder without opening a file: sizes, stubs, and what has changed since the last time.
+
+    Each run adds a version to the manifest ``inventory`` in the output folder. A file counts as changed if it is new or
+    has another size or time. The result tells of each file whether it counts as landed and whether the parser reads it.
+    """
+    require(spark, folder, "page folder")
+    manifest = Manifest(spark, f"{output}/inventory")
+    before, removed = manifest.version(), F.col("removed")
+    with Scratch(spark) as scratch:
+        manifest.record(list_files(spark, folder, recursive=True, scratch=scratch))
+    files = inventory(manifest.files()).select("source_file", "n_bytes", "complete", "parsable")
+    totals = files.agg(F.count("*").alias("n_files"), F.count_if(~F.col("complete")).alias("n_stubs"))
+    changes = manifest.changes(before).agg(F.count_if(~removed).alias("n_changed"), F.count_if(removed).alias("n_gone"))
+    return JobResult(files, totals.first().asDict() | changes.first().asDict())
+
+
 def parsed_pages(spark: SparkSession, state: str) -> KeyedTable:
     """The preview rows that ``refresh_pages`` keeps in a state folder, each with the ``digest`` of its page."""
     return KeyedTable(spark, f"{state}/parsed", ["source_file"], StructType.fromDDL(text_columns(*_PARSED)))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from docketry.operators.groups import last_per_key
 from docketry.sources.batch_log import BATCH, BatchLog
 from docketry.sources.folders import connect
+from docketry.sources.keyed_table import KeyedTable
 from docketry.sources.storage import SUCCESS_MARKER, full_uri
 
 _FILES = (
@@ -29,21 +30,32 @@ class Manifest:
 
     A version counts once it is completely written. Whoever remembers the last version that it has dealt with gets
     exactly the later changes, without looking at its own output. Facts that a listing does not give are null.
+
+    Every ``max_versions`` versions are also folded into a keyed table. So however long a folder has been followed, its
+    files are read from that table and the few versions since.
     """
 
     spark: SparkSession
     path: str
+    max_versions: int = 32
 
     @property
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.path, StructType.fromDDL(_FILES))
 
+    @property
+    def _folded(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/_folded", ["source_file"], self._log.schema)
+
     def version(self) -> int | None:
         """The number of the last version; None if there is none."""
         return self._log.version()
 
     def changes(self, after: int | None = None) -> DataFrame:
         """The newest row of each file that a version after the given one holds, ``removed`` ones too."""
+        if after is None and (last_folded := self._folded.version()) is not None:
+            recent = self.changes(last_folded)
+            return self._folded.read().join(recent, "source_file", "left_anti").unionByName(recent)
         numbers = [number for number in self._log.numbers() if after is None or number > after]
         rows = self._log.batches(numbers)
         return (last_per_key(rows, ["source_file"], [BATCH]) if len(numbers) > 1 else rows).drop(BATCH)
@@ -63,7 +75,7 @@ class Manifest:
 
     def add_new(self, files: DataFrame) -> None:
         """Add a version with those of a written table's files that the manifest has never held, if there are any."""
-        new = self._as_rows(files).join(self._log.read(), "source_file", "left_anti")
+        new = self._as_rows(files).join(self.changes(), "source_file", "left_anti")
         if not new.isEmpty():
             self._append(new)
 
@@ -80,6 +92,9 @@ class Manifest:
     def _append(self, rows: DataFrame) -> int:
         number = len(self._log.numbers())
         self._log.append(rows, number)
+        last_folded = self._folded.version()
+        if number - (-1 if last_folded is None else last_folded) >= self.max_versions:
+            self._folded.upsert(self.changes(last_folded), number)
         return number
 
 

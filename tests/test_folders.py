@@ -4,11 +4,13 @@ import os
 import random
 import time
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from docketry.jobs.refresh import take_inventory
 from docketry.sources import folders
 from docketry.sources.batch_log import BatchLog
 from docketry.sources.manifest import Manifest
@@ -68,6 +70,34 @@ def test_a_manifest_holds_only_differences_and_gives_those_after_any_version(spa
     assert changes(1) == [("b", "3", False), ("c", None, True)] and changes(2) == []
 
 
+def test_a_long_manifest_gives_its_files_without_reading_folded_versions(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path), max_versions=2)
+
+    def listing(**digests):
+        return spark.createDataFrame(pa.table({"source_file": list(digests), "digest": list(digests.values())}))
+
+    for digests in {"a": "1", "b": "1", "c": "1"}, {"a": "2", "c": "1"}, {"a": "3", "c": "1"}:
+        manifest.record(listing(**digests))
+    for part in tmp_path.glob("batch=[01]/part-*"):
+        part.write_text("spoiled for this test, so that reading it would fail")
+    assert dict(manifest.files().select("source_file", "digest").collect()) == {"a": "3", "c": "1"}
+
+    manifest.add_new(listing(b="9", c="9", d="4"))
+    assert [row.source_file for row in manifest.changes(2).collect()] == ["d"]
+    assert dict(manifest.changes().select("source_file", "digest").collect()) == dict(a="3", b=None, c="1", d="4")
+
+
+def test_an_inventory_counts_stubs_and_what_changed_since_the_last(spark, tmp_path):
+    folder, output = tmp_path / "saved", f"{tmp_path}/out"
+    save(folder, {"_a.html": "", "b.html": "x" * 501, "old/c.html": "x" * 500})
+    assert take_inventory(spark, str(folder), output).figures == dict(n_files=3, n_stubs=2, n_changed=3, n_gone=0)
+    save(folder, {"_a.html": "x" * 600})
+    (folder / "b.html").unlink()
+    again = take_inventory(spark, str(folder), output)
+    assert again.figures == dict(n_files=2, n_stubs=1, n_changed=1, n_gone=1)
+    assert sorted(again.rows.collect()) == [("_a.html", 600, True, True), ("old/c.html", 500, False, False)]
+
+
 def test_a_followed_folder_is_parsed_once_without_reading_earlier_output(spark, tmp_path, monkeypatch):
     folder, output, append = tmp_path / "saved", tmp_path / "out", BatchLog.append
 
