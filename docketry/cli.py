@@ -25,6 +25,7 @@ JOBS = (
     search.search_decisions,
     search.build_search_index,
     search.extend_search_index,
+    search.withdraw_decisions,
     search.search_keywords,
     lists.consolidate_lists,
     lists.build_master_list,
@@ -33,6 +34,7 @@ JOBS = (
     fetch.land_pages,
     fetch.write_retry_backlog,
     parse.parse_pages,
+    refresh.take_inventory,
     refresh.refresh_pages,
     parse.collect_decisions,
     parse.extract_decision_fields,

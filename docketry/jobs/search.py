@@ -75,6 +75,17 @@ def extend_search_index(
     return JobResult(indexed, {"n_indexed": indexed.count()})
 
 
+def withdraw_decisions(spark: SparkSession, withdrawn: str, index: str) -> JobResult:
+    """Take decisions that a court has withdrawn or corrected out of a search index, without indexing any other again.
+
+    ``withdrawn`` is a Parquet table with their ``doc_id``; ids that the index lacks are passed over. Extending the
+    index from a table that still holds such a decision, or holds its corrected text, brings it back.
+    """
+    require(spark, withdrawn, "table of withdrawn decisions")
+    taken_out = SearchIndex(spark, index).withdraw(spark.read.parquet(withdrawn))
+    return JobResult(taken_out, {"n_withdrawn": taken_out.count()})
+
+
 def search_keywords(
     spark: SparkSession,
     index: str,

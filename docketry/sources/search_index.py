@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docketry.errors import MissingInput
 from docketry.functions.text import character_grams
@@ -19,6 +20,7 @@ from docketry.operators.bloom import probably_in
 from docketry.operators.groups import lookup
 from docketry.schema import TABLE_SCHEMAS
 from docketry.session import limit, shuffle_partitions
+from docketry.sources.batch_log import BatchLog
 from docketry.sources.storage import finished_folders, materialize_measured, replacing, write_table
 
 _TEXTS = f"{TABLE_SCHEMAS['decision_texts']}, segment INT, row_no BIGINT"
@@ -81,9 +83,19 @@ class SearchIndex:
         known = self.decisions().where(F.col("doc_id").between(least, greatest))
         return self._write_segment(decisions.join(known, "doc_id", "left_anti"), "added")
 
+    def withdraw(self, decisions: DataFrame) -> DataFrame:
+        """Take the decisions with these ``doc_id`` values out of all searches, and return the ids that were indexed.
+
+        Only their row numbers are written down; no text is read. The texts stay in their segments, and are left out of
+        the next build. A withdrawn ``doc_id`` counts as new again, so a corrected text can be added under it.
+        """
+        log = self._withdrawals()
+        rows = self._current_texts().join(decisions.select("doc_id").distinct(), "doc_id", "left_semi")
+        return log.append(rows, len(log.numbers())).select("doc_id")
+
     def decisions(self) -> DataFrame:
         """All indexed decisions. They lie in order of date, so a filter on ``judge_date`` skips the others."""
-        return self._texts([f"{number:06d}" for number in self._required_segments()]).drop(*_ROW)
+        return self._current_texts().drop(*_ROW)
 
     def candidates(self, keywords: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """Each distinct ``keyword`` beside the decisions that may hold it: all that do, and few others.
@@ -108,7 +120,8 @@ class SearchIndex:
         first_row = F.col("block") * _BLOCK_ROWS
         block_rows = F.sequence(first_row, first_row + _BLOCK_ROWS - 1)
         row_nos = F.filter(block_rows, lambda row_no: _bit(row_no).bitwiseAND(F.col("bits")) != 0)
-        rows = common.where("n_found = n_grams AND bits != 0").withColumn("row_no", F.explode(row_nos))
+        with_all_grams = common.where("n_found = n_grams AND bits != 0")
+        rows = self._not_withdrawn(with_all_grams.withColumn("row_no", F.explode(row_nos)))
 
         # There are no more shelves than files, whose names the driver holds for any scan.
         shelves = F.collect_set(F.format_string("%06d/shelf=%d", "segment", "shelf"))
@@ -127,6 +140,18 @@ class SearchIndex:
             return segments
         raise MissingInput(f"There is no search index at {self.path}: build one first.")
 
+    def _withdrawals(self) -> BatchLog:
+        """The rows that were withdrawn since the last build."""
+        folder = f"{self.path}/withdrawn/{min(self._required_segments()):06d}"
+        return BatchLog(self.spark, folder, StructType.fromDDL("doc_id BIGINT, segment INT, row_no BIGINT"))
+
+    def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        log = self._withdrawals()
+        return rows if log.version() is None else rows.join(log.read(), _ROW, "left_anti")
+
+    def _current_texts(self) -> DataFrame:
+        return self._not_withdrawn(self._texts([f"{number:06d}" for number in self._required_segments()]))
+
     def _texts(self, folders: list[str]) -> DataFrame:
         paths = (f"{self.path}/texts/{folder}" for folder in folders)
         return self.spark.read.schema(_TEXTS).parquet(*paths, recursiveFileLookup=True)

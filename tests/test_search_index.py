@@ -95,3 +95,18 @@ def test_a_stopped_addition_changes_nothing_and_a_rebuild_merges_the_segments(sp
     search.extend_search_index(spark, second, index)
     assert search.build_search_index(spark, index, index).figures == {"n_indexed": 2} and found() == [1, 2]
     assert all("/texts/000002/" in file for file in SearchIndex(spark, index).decisions().inputFiles())
+
+
+def test_withdrawn_decisions_are_not_found_until_they_are_added_again(spark, tmp_path):
+    index = SearchIndex(spark, f"{tmp_path}/index")
+    decisions = [{"doc_id": n, "judge_date": None, "body": "甲乙" * n} for n in (1, 2, 3)]
+    corrected = decisions[1] | {"body": "丙甲"}
+    withdrawn = write_rows(tmp_path, "decision_texts", [{"doc_id": n} for n in (2, 2, 3, 9, None)])
+    index.build(frame(spark, "decision_texts", decisions))
+    assert [search.withdraw_decisions(spark, withdrawn, index.path).figures["n_withdrawn"] for _ in range(2)] == [2, 0]
+
+    current = [decisions[0], corrected]
+    assert index.add(frame(spark, "decision_texts", current)).count() == 1
+    assert_same_rows(verified_hits(candidates(index, ["甲", "甲乙"])), plain_hits(current, ["甲", "甲乙"]))
+    index.build(index.decisions())
+    assert_same_rows(index.decisions().select("doc_id", "judge_date", "body"), current)
