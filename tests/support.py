@@ -140,6 +140,12 @@ def exchanges(result: DataFrame) -> list[Exchange]:
     return found
 
 
+def broadcasts(result: DataFrame) -> list[set[str]]:
+    """Run the query and name the columns of each table that it broadcast."""
+    nodes = (node for node in _executed_nodes(result) if node.nodeName() == "BroadcastExchange")
+    return [set(node.schema().fieldNames()) for node in nodes]
+
+
 def scanned(result: DataFrame, in_path: str) -> Scan:
     """Run the query and add up the files and rows that it read from folders with this text in their path."""
     scans = (node for node in _executed_nodes(result) if node.nodeName().startswith("Scan parquet"))

@@ -5,6 +5,7 @@ import math
 import random
 import re
 import statistics
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -19,9 +20,10 @@ from docketry.models import claim_amounts, similar, text_labels, themes, trial_d
 from docketry.models.phrases import PhraseClassifier
 from docketry.operators.neighbours import file_in_cells, nearest_neighbours
 from docketry.queries import common_sql, decisions_sql, models
+from docketry.sources.storage import materialize
 from docketry.sources.tables import load
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, frame, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, broadcasts, frame, read_rows, rows_of, run_sql
 
 
 def _last_labels(data_dir, column):
@@ -215,6 +217,36 @@ def test_ten_times_the_rows_need_no_more_comparisons_per_query(spark):
     assert len({row[:2] for row in found} & {row[:2] for row in best}) >= 0.9 * len(best) == 0.9 * 1500
 
 
+def _written_vectors(spark, n_rows):
+    vector = "transform(sequence(0, 19), n -> named_struct('feature', hash(id DIV 10 + n), 'weight', 1))"
+    return materialize(spark.range(0, n_rows, 1, 2).selectExpr("id", "id % 20 = 0 AS wanted", f"{vector} AS vector"))
+
+
+def test_vectors_and_their_places_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    sent = []
+
+    def watched(rows):
+        sent.extend(broadcasts(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("docketry.operators.neighbours.materialize", watched)
+    assert watched(nearest_neighbours(_written_vectors(spark, 400), 3, fan_out=4)).count() == 60
+    assert not set().union(*sent) & {"id", "vector", "centres"}
+
+
+def test_centres_are_fitted_outside_the_drivers_memory(spark):
+    items = _written_vectors(spark, 2000)
+    file_in_cells(items, n_probes=4, fan_out=400)  # Modules that load on first use are not to count.
+    tracemalloc.start()
+    try:
+        filed = file_in_cells(items, n_probes=4, fan_out=400)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 << 20
+    assert filed.where("NOT asks").select("id").distinct().count() == 2000
+
+
 def test_similar_decisions_have_the_recall_of_comparing_all(spark, sample_dir):
     originals = {row["body"]: row["doc_id"] for row in read_rows(sample_dir, "decision_texts")[::-1] if row["body"]}
     phrases = {doc_id: set(re.findall("(?=([一-鿿]{2}))", body)) for body, doc_id in originals.items()}
