@@ -234,6 +234,19 @@ def test_vectors_and_their_places_are_not_broadcast_however_small_their_files(sp
     assert not set().union(*sent) & {"id", "vector", "centres"}
 
 
+def test_no_table_of_all_decisions_is_broadcast_to_find_similar_ones(spark, tiny_dir, monkeypatch):
+    sent = []
+
+    def watched(rows):
+        sent.extend(broadcasts(rows))
+        return materialize(rows)
+
+    for module in ("similar", "common"):
+        monkeypatch.setattr(f"docketry.models.{module}.materialize", watched)
+    assert watched(models.similar_decisions(spark, tiny_dir)).count() > 0
+    assert not set().union(*sent) & {"text_id", "similar_id", "vector"}
+
+
 def test_centres_are_fitted_outside_the_drivers_memory(spark):
     items = _written_vectors(spark, 2000)
     file_in_cells(items, n_probes=4, fan_out=400)  # Modules that load on first use are not to count.
