@@ -5,6 +5,8 @@ import tracemalloc
 import pyarrow as pa
 
 from docketry.operators.markup import read_markup
+from docketry.plans.pages import page_parts
+from tests.support import frame
 
 
 def _lines(number: int, n_lines: int) -> list[str]:
@@ -31,3 +33,28 @@ def test_ten_times_the_pages_in_a_batch_need_no_more_memory(spark, monkeypatch):
 
     few = peak_bytes(300)
     assert peak_bytes(3000) < 1.5 * few
+
+
+def test_main_texts_come_whole_from_a_worker_that_holds_few_at_a_time(spark, monkeypatch):
+    texts = {f"{n}.html": _lines(n, 400 if n == 700 else n % 10) for n in range(3000)}
+    files = [{"source_file": name, "content": _page(lines).encode()} for name, lines in texts.items()]
+    pages = frame(spark, "raw_pages", files).coalesce(1)
+    peak, map_in_arrow = spark.sparkContext.accumulator(0), type(pages).mapInArrow
+
+    def traced(rows, task, schema):
+        def run(batches):
+            received = list(batches)
+            list(task([received[0][:1]]))  # Modules that load on first use are not to count.
+            tracemalloc.start()
+            try:
+                yield from task(received)
+                peak.add(tracemalloc.get_traced_memory()[1])
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", traced)
+    found = page_parts(pages).select("source_file", "container", "main_text").collect()
+    assert sorted(found) == sorted((name, "PDF_box", "\n".join(lines)) for name, lines in texts.items())
+    assert 0 < peak.value < 4 << 20
