@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.tables import use_small_batches
+from docketry.session import use_small_batches
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
 

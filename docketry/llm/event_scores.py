@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketry.llm.rows import text_of
-from docketry.llm.tables import use_small_batches
 from docketry.llm.words import in_slices, offsets_of, sum_groups
 from docketry.operators.groups import lookup
+from docketry.session import use_small_batches
 from docketry.sources.storage import materialize
 
 # Events per model that are sent to every task, at 16 bytes each.

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from docketry.llm import byte_gru
 from docketry.llm.rows import text_of, with_fields
-from docketry.llm.tables import use_small_batches
 from docketry.llm.words import framed_bytes, in_slices, offsets_of, sum_groups
 from docketry.operators.groups import top_per_key
+from docketry.session import use_small_batches
 from docketry.sources.storage import materialize
 
 UNDETERMINED = "und"

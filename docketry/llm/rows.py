@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketry.llm.tables import use_small_batches
 from docketry.operators.bloom import split_by_presence
 from docketry.operators.groups import lookup
+from docketry.session import use_small_batches
 from docketry.sources.storage import materialize
 
 

@@ -7,19 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docketry.session import use_small_batches
 from docketry.sources.storage import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python 3 MB at a time, unless the session has chosen a size.
-
-    Spark's 64 MB exist in several copies on either side, outside the memory that it manages.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "3m")
 
 
 @contextmanager

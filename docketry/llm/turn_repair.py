@@ -19,10 +19,9 @@ from docketry.errors import BadSetting
 from docketry.llm.digests import with_running_digest
 from docketry.llm.rows import text_of
 from docketry.llm.survivors import Moves, Survivors, decode
-from docketry.llm.tables import use_small_batches
 from docketry.operators.groups import frequent_key_hashes, lookup
 from docketry.operators.ordered import OrderedGroups, following, number_rows, previous, sum_before
-from docketry.session import limit
+from docketry.session import limit, use_small_batches
 from docketry.sources.storage import materialize
 
 KEEP, REROLE, DELETE, INSERT = "KRDI"

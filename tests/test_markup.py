@@ -3,6 +3,7 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
 from docketry.operators.markup import read_markup
 from docketry.plans.pages import page_parts
@@ -58,3 +59,28 @@ def test_main_texts_come_whole_from_a_worker_that_holds_few_at_a_time(spark, mon
     found = page_parts(pages).select("source_file", "container", "main_text").collect()
     assert sorted(found) == sorted((name, "PDF_box", "\n".join(lines)) for name, lines in texts.items())
     assert 0 < peak.value < 4 << 20
+
+
+@pytest.mark.parametrize("chosen, batch_bytes", [(None, 3 << 20), ("1m", 1 << 20)])
+def test_pages_reach_a_worker_in_small_batches_and_none_is_cut(spark, monkeypatch, chosen, batch_bytes):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    texts = {f"{n}.html": _lines(n, 5000 if n == 700 else 5) for n in range(3000)}
+    files = [{"source_file": name, "content": _page(lines).encode()} for name, lines in texts.items()]
+    pages = frame(session, "raw_pages", files).coalesce(1)
+    peak, map_in_arrow = spark.sparkContext.accumulator(0), type(pages).mapInArrow
+
+    def traced(rows, task, schema):
+        def run(batches):
+            received = list(batches)
+            # The page that fills a batch may be of any size.
+            peak.add(max(batch["html"][:-1].nbytes for batch in received))
+            yield from task(received)
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", traced)
+    found = page_parts(pages).select("source_file", "main_text").collect()
+    assert sorted(found) == sorted((name, "\n".join(lines)) for name, lines in texts.items())
+    assert batch_bytes / 2 < peak.value <= batch_bytes
