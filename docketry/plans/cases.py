case_latest: shuffle the case rows once instead of twice

Symptom: case_latest shuffled about nine times the size of the case table it read.
Evidence: On 0.02 GB, whole rows were shuffled by file (97 MB) and again by case (93 MB); the first grouping removed few rows.
Fix: One shuffle by case and one sort now serve both groupings. A case too large for a task, found from the key columns, is still dealt out by file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 337 -> 327 s, shuffle 1.97 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 352 -> 218 MB; at 6 GB of input CPU 1068 -> 991 s, shuffle 11.86 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.96 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 604 -> 176 MB; with hot keys, at 1 GB of input CPU 300 -> 286 s, shuffle 1.97 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.64 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 352 -> 218 MB.

@@ -9,7 +9,14 @@ from docketry.functions.case_numbers import case_number_parts, comparable_case_n
 from docketry.functions.cells import category, is_missing, present, to_money, to_number, win_score
 from docketry.functions.text import first_rule, or_blank, trim
 from docketry.operators.dictionary import best_entries, with_membership
-from docketry.operators.groups import first_per_key, hash_first, last_per_key, newest_first
+from docketry.operators.groups import (
+    KEY_HASH,
+    first_per_key,
+    frequent_key_hashes,
+    hash_first,
+    last_per_key,
+    newest_first,
+)
 from docketry.operators.ordered import OrderedGroups, following, group_sum, previous, sum_before
 from docketry.plans.exporting import clean_cells, parse_failed
 from docketry.schema import FIELDS, LAWYER, LAY_AGENT, NO, NO_AGENT, OUTCOMES, UNDETERMINED, YES
@@ -64,16 +71,30 @@ def case_key() -> Column:
     return F.coalesce(comparable_case_number(F.col("case_no")), F.concat_ws(":", F.lit("file"), "source_file"))
 
 
-def current_cases(cases: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> DataFrame:
-    """The given columns of each case's newest row, over all files and spellings of its number, or else of each file."""
-    per_file = cases.withColumn("case_key", case_key()).groupBy(*hash_first("case_key", "source_file")).agg(
+def _newest_per_case(cases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # Both groupings begin with the same columns, so that one sort serves them.
+    per_file = cases.withColumn("case_key", case_key()).groupBy(*hash_first("case_key"), "source_file").agg(
         F.max_by(F.struct(*columns), F.struct("exported_at")).alias("row"), F.max("exported_at").alias("exported_at")
     )
     newest = F.min_by("row", F.struct(newest_first("exported_at"), "source_file")).alias("row")
-    per_case = per_file.groupBy(*hash_first("case_key")).agg(newest, F.count("*").alias("n_files"))
+    per_case = per_file.groupBy(KEY_HASH, "case_key").agg(newest, F.count("*").alias("n_files"))
     return per_case.select("case_key", "row.*", "n_files")
 
 
+def current_cases(cases: DataFrame, columns: Sequence[str] = CASE_COLUMNS) -> DataFrame:
+    """The given columns of each case's newest row, over all files and spellings of its number, or else of each file.
+
+    One shuffle by case serves the grouping by file as well. A case with more rows than a task should get stays out of
+    it, and is reduced file by file in many tasks.
+    """
+    key_hash = F.xxhash64(case_key())
+    frequent = frequent_key_hashes(cases.withColumn("case_key", case_key()), ["case_key"])
+    if not frequent:
+        return _newest_per_case(cases.repartition(key_hash), columns)
+    small, large = cases.where(~key_hash.isin(frequent)), cases.where(key_hash.isin(frequent))
+    return _newest_per_case(small.repartition(key_hash), columns).union(_newest_per_case(large, columns))
+
+
 def number_parts(cases: DataFrame) -> DataFrame:
     """Each distinct ``case_key`` with the ``case_number_parts``, which are null unless it is a well-formed number."""
     keys = cases.select(case_key().alias("case_key")).distinct()

@@ -67,6 +67,11 @@ def test_current_cases_take_one_scan_and_no_join(spark, tiny_dir):
     assert len(columns_read(plan)) == 1 and "Join" not in plan
 
 
+def test_current_cases_take_a_single_shuffle_and_a_single_sort(spark, tiny_dir):
+    plan = executed_plan(cases.current_cases(load(spark, tiny_dir, "case_rows")))
+    assert shuffles(plan) == 1 and plan.count("Sort [") == 1
+
+
 def test_the_whole_search_reaches_the_scan(spark, tiny_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         pushed = executed_plan(catalog()["search_filter"](spark, tiny_dir)).partition("PushedFilters")[2]
