@@ -1,11 +1,13 @@
 """The case table's plans on rows that are made up for the tests: with nulls, copies and very frequent keys."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from docketry.plans import cases
-from tests.support import exchanges, frame, settings
+from docketry.plans import cases, release
+from tests.support import broadcasts, exchanges, frame, settings
 
 
 def at(hour: int | None) -> datetime | None:
@@ -43,3 +45,34 @@ def test_a_large_case_is_dealt_out_by_file_and_no_row_is_shuffled_twice(spark, a
     one_per_task, by_file, by_case = sorted(each.n_rows for each in exchanges(current))
     assert one_per_task == 4 and by_file == 200 and by_case == 800
     assert current.where("n_files > 1").collect() == [("large", "0000", 200)] and current.count() == 801
+
+
+@pytest.mark.parametrize("max_rows", ["1", "3", "100000"])
+def test_a_release_keeps_one_row_per_case_with_nulls_and_copies(spark, max_rows):
+    cells = [
+        *7 * [{}],
+        *3 * [{"cause": "N/A", "province": "", "claim_amount": "-1", "outcome": " 败诉", "term_efficacy": "?"}],
+        *({"cause": "借", "province": name, "claim_amount": "10,000"} for name in ("京", None)),
+        *({"cause": name, "claim_amount": "0"} for name in ("借", None)),
+        {"claim_amount": "1e9"},
+    ]
+    rows = [exported(str(n) if n else None, 1, **each) for n, each in enumerate(cells)]
+    outdated = exported("1", 0, cause="借", claim_amount="1e9")
+    with settings(spark, {"spark.docketry.maxGroupRows": max_rows}):
+        judged = release.generalised_cases(frame(spark, "case_rows", [*rows, outdated, *rows]), k=2)
+    assert Counter(map(tuple, judged.collect())) == {
+        ("(空)", "(空)", "(空)", "(空)", "(空)", 0): 7,
+        ("(空)", "(空)", "(空)", "败诉", "(空)", 0): 3,
+        ("借", None, "1–5万", "(空)", "(空)", 1): 2,
+        (None, None, "0–1万", "(空)", "(空)", 2): 2,
+        (None, None, "50万+", "(空)", "(空)", None): 1,
+    }
+
+
+def test_a_release_shuffles_counts_and_shares_a_large_one_among_tasks(spark):
+    rows = frame(spark, "case_rows", [exported(str(n), cause="借") for n in range(1000)])
+    with settings(spark, {"spark.docketry.maxGroupRows": "100"}):
+        judged = release.generalised_cases(rows)
+    assert max(each.n_rows for each in exchanges(judged)) == 10
+    assert not any("cause" in columns for columns in broadcasts(judged))
+    assert [task["count"] for task in judged.groupBy(F.spark_partition_id()).count().collect()] == [100] * 10
