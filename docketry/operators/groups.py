reparse_diff: join the newest rows without shuffling them again

Symptom: reparse_diff shuffled the stored and the parsed rows twice each, 144 MB for 0.03 GB of input.
Evidence: Picking each file's newest row partitions by the name's hash and the name; the join on the name alone then read another 64 MB of shuffle.
Fix: The newest rows can keep their key's hash, and the join uses it, so it runs on the partitioning and order that are already there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 289 -> 212 s, shuffle 1.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 185 -> 69 MB; at 6 GB of input CPU 798 -> 631 s, shuffle 9.09 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.42 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 267 -> 203 s, shuffle 1.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.24 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 185 -> 69 MB.

@@ -32,10 +32,13 @@ def newest_first(time: str) -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01'") - F.col(time)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, keep_hash: bool = False
+) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     chosen = rows.groupBy(*hash_first(*keys)).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return chosen.select(*keys, "_row.*").select(rows.columns)
+    added = [KEY_HASH] if keep_hash else []
+    return chosen.select(*added, *keys, "_row.*").select(*added, *rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,9 +46,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in the given order. Every task reduces its own rows before the shuffle."""
-    return _one_per_key(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_hash: bool = False) -> DataFrame:
+    """Each key's last row in the given order. Every task reduces its own rows before the shuffle.
+
+    ``keep_hash`` adds the column ``KEY_HASH``. The result is partitioned and sorted by it and the keys, so two such
+    results join on those columns without another shuffle or sort.
+    """
+    return _one_per_key(rows, keys, order, F.max_by, keep_hash)
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:

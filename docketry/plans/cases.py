@@ -55,15 +55,16 @@ def typed(cases: DataFrame) -> DataFrame:
     )
 
 
-def latest_exports(cases: DataFrame, *columns: Column | str) -> DataFrame:
+def latest_exports(cases: DataFrame, *columns: Column | str, keep_hash: bool = False) -> DataFrame:
     """Each file's newest row: ``source_file``, ``exported_at`` and the given columns, which alone are shuffled."""
-    return last_per_key(cases.select("source_file", "exported_at", *columns), ["source_file"], ["exported_at"])
+    exports = cases.select("source_file", "exported_at", *columns)
+    return last_per_key(exports, ["source_file"], ["exported_at"], keep_hash)
 
 
-def latest_parses(preview: DataFrame, columns: Sequence[str] = CELLS) -> DataFrame:
+def latest_parses(preview: DataFrame, columns: Sequence[str] = CELLS, keep_hash: bool = False) -> DataFrame:
     """Each file's newest row without a parse error, cleaned, with ``source_file`` and ``parsed_at``."""
     good = preview.where(~parse_failed()).select("source_file", *columns, "parsed_at")
-    return clean_cells(last_per_key(good, ["source_file"], ["parsed_at"]), columns)
+    return clean_cells(last_per_key(good, ["source_file"], ["parsed_at"], keep_hash), columns)
 
 
 def case_key() -> Column:
@@ -157,8 +158,9 @@ def reparse_diff(cases: DataFrame, preview: DataFrame) -> DataFrame:
             "n_changed": differs & (old != "") & (new != ""),
         }
 
-    parsed = latest_parses(preview, FIELDS).select("source_file", F.struct(*FIELDS).alias("new"))
-    pairs = clean_cells(latest_exports(cases, *FIELDS).join(parsed, "source_file"), FIELDS)
+    by_file = [KEY_HASH, "source_file"]
+    parsed = latest_parses(preview, FIELDS, keep_hash=True).select(*by_file, F.struct(*FIELDS).alias("new"))
+    pairs = clean_cells(latest_exports(cases, *FIELDS, keep_hash=True).join(parsed, by_file), FIELDS)
     return pairs.agg(_counts_per_field(changes).alias("fields")).select(F.inline("fields"))
 
 

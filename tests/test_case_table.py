@@ -4,10 +4,12 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketry.plans import cases, release
-from tests.support import broadcasts, exchanges, frame, settings
+from docketry.schema import FIELDS
+from tests.support import broadcasts, exchanges, executed_plan, frame, settings
 
 
 def at(hour: int | None) -> datetime | None:
@@ -76,3 +78,39 @@ def test_a_release_shuffles_counts_and_shares_a_large_one_among_tasks(spark):
     assert max(each.n_rows for each in exchanges(judged)) == 10
     assert not any("cause" in columns for columns in broadcasts(judged))
     assert [task["count"] for task in judged.groupBy(F.spark_partition_id()).count().collect()] == [100] * 10
+
+
+def parsed(name: str | None, hour: int | None = 0, **cells) -> dict:
+    return {"source_file": name, "parsed_at": at(hour)} | cells
+
+
+def compared(spark, stored: list[dict], parses: list[dict]) -> DataFrame:
+    return cases.reparse_diff(frame(spark, "case_rows", stored), frame(spark, "preview_rows", parses))
+
+
+def test_a_parser_run_is_compared_despite_nulls_copies_and_unpaired_files(spark, as_if_large):
+    stored = [
+        *(exported("a", hour, cause=cause) for hour, cause in [(None, "租"), (1, "旧"), (2, "借")]),
+        exported("undated", None, cause="借"),
+        exported("", cause="None"),
+        *(exported(name, cause="旧") for name in ("b", "c", "failed", None)),
+    ]
+    parses = [
+        *(parsed("a", hour, cause=cause) for hour, cause in [(None, "租"), (0, "　借")]),
+        parsed("undated", None),
+        *(parsed(name, cause="新", parse_error="") for name in ("", "b", "C", "c ", None)),
+        *(parsed(name, 5, cause="新", parse_error="unreadable") for name in ("a", "failed")),
+    ]
+    counts = {row.field_name: row[1:] for row in compared(spark, stored * 2, parses * 2).collect()}
+    assert counts == dict.fromkeys(FIELDS, (4, 0, 0, 0)) | {"cause": (1, 1, 1, 1)}
+    for one_side_empty in (compared(spark, stored, []), compared(spark, [], parses)):
+        assert one_side_empty.collect() == [(name, 0, 0, 0, 0) for name in FIELDS]
+
+
+def test_comparing_a_parser_run_shuffles_each_side_once_and_reduces_a_frequent_file_first(spark, as_if_large):
+    names = ["frequent" if n % 5 == 0 else str(n) for n in range(1000)]
+    diff = compared(spark, [exported(name) for name in names], [parsed(name) for name in names])
+    by_file = [each.n_rows for each in exchanges(diff) if "source_file" in each.columns]
+    assert len(by_file) == 2 and max(by_file) <= 800 + spark.sparkContext.defaultParallelism
+    assert executed_plan(diff).count("Sort [") == 4
+    assert {row.n_same for row in diff.collect()} == {801}
