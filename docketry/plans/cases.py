reparse_diff: keep files that were not parsed out of the shuffle

Symptom: reparse_diff sorted and shuffled the whole case table, even for a parser run over a few of its files.
Evidence: On 0.03 GB, stored rows made 73 of the 81 MB shuffled: 444,692 rows for 15,948 pairs.
Fix: A Bloom filter of fixed size drops the other stored rows after the scan. It is skipped for runs over more than half of the files or more than two million.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 289 -> 212 s, shuffle 1.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.25 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 185 -> 69 MB; at 6 GB of input CPU 798 -> 631 s, shuffle 9.09 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.42 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 267 -> 203 s, shuffle 1.51 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.24 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 185 -> 69 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketry.functions.case_numbers import case_number_parts, comparable_case_number
 from docketry.functions.cells import category, is_missing, present, to_money, to_number, win_score
 from docketry.functions.text import first_rule, or_blank, trim
+from docketry.operators.bloom import probably_in
 from docketry.operators.dictionary import best_entries, with_membership
 from docketry.operators.groups import (
     KEY_HASH,
@@ -41,6 +42,12 @@ VALID_LABELS = {
     "public_notice": (YES, NO),
 }
 
+# The Bloom filter of a parser run is always sized for this many files, so that its broadcast stays at a few MB.
+_FILTER_SIZE = 100_000
+
+# With more files than this in it, that filter would let too many others pass.
+_MAX_FILES_IN_FILTER = 20 * _FILTER_SIZE
+
 
 def typed(cases: DataFrame) -> DataFrame:
     """Every row's cells as the values that the statistics use."""
@@ -145,6 +152,15 @@ def _counts_per_field(conditions: Callable[[str], dict[str, Column]]) -> Column:
     return F.array(*map(counts, FIELDS))
 
 
+def _probably_parsed(cases: DataFrame, preview: DataFrame) -> DataFrame:
+    """The stored rows whose file may have a good parse. A run over most of the files is not worth a filter."""
+    good = preview.where(~parse_failed())
+    n_parsed, n_stored = (rows.agg(F.approx_count_distinct("source_file")).first()[0] for rows in (good, cases))
+    if n_parsed > min(n_stored // 2, _MAX_FILES_IN_FILTER):
+        return cases
+    return probably_in(cases, good, F.xxhash64("source_file"), _FILTER_SIZE)
+
+
 def reparse_diff(cases: DataFrame, preview: DataFrame) -> DataFrame:
     """Per field, in how many stored files a parser run would leave, fill, empty or change the cell."""
 
@@ -160,7 +176,8 @@ def reparse_diff(cases: DataFrame, preview: DataFrame) -> DataFrame:
 
     by_file = [KEY_HASH, "source_file"]
     parsed = latest_parses(preview, FIELDS, keep_hash=True).select(*by_file, F.struct(*FIELDS).alias("new"))
-    pairs = clean_cells(latest_exports(cases, *FIELDS, keep_hash=True).join(parsed, by_file), FIELDS)
+    stored = latest_exports(_probably_parsed(cases, preview), *FIELDS, keep_hash=True)
+    pairs = clean_cells(stored.join(parsed, by_file), FIELDS)
     return pairs.agg(_counts_per_field(changes).alias("fields")).select(F.inline("fields"))
 
 

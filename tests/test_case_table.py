@@ -88,12 +88,14 @@ def compared(spark, stored: list[dict], parses: list[dict]) -> DataFrame:
     return cases.reparse_diff(frame(spark, "case_rows", stored), frame(spark, "preview_rows", parses))
 
 
-def test_a_parser_run_is_compared_despite_nulls_copies_and_unpaired_files(spark, as_if_large):
+@pytest.mark.parametrize("n_unparsed", [0, 100])
+def test_a_parser_run_is_compared_despite_nulls_copies_and_unpaired_files(spark, as_if_large, n_unparsed):
     stored = [
         *(exported("a", hour, cause=cause) for hour, cause in [(None, "租"), (1, "旧"), (2, "借")]),
         exported("undated", None, cause="借"),
         exported("", cause="None"),
         *(exported(name, cause="旧") for name in ("b", "c", "failed", None)),
+        *(exported(str(n)) for n in range(n_unparsed)),
     ]
     parses = [
         *(parsed("a", hour, cause=cause) for hour, cause in [(None, "租"), (0, "　借")]),
@@ -112,5 +114,27 @@ def test_comparing_a_parser_run_shuffles_each_side_once_and_reduces_a_frequent_f
     diff = compared(spark, [exported(name) for name in names], [parsed(name) for name in names])
     by_file = [each.n_rows for each in exchanges(diff) if "source_file" in each.columns]
     assert len(by_file) == 2 and max(by_file) <= 800 + spark.sparkContext.defaultParallelism
-    assert executed_plan(diff).count("Sort [") == 4
+    assert executed_plan(diff).count("Sort [") == 4 and not broadcasts(diff)
     assert {row.n_same for row in diff.collect()} == {801}
+
+
+def test_stored_files_that_were_not_parsed_stay_out_of_the_shuffle(spark, as_if_large):
+    parses = [parsed(str(n), parse_error="unreadable" if n >= 50 else None) for n in range(200)]
+    diff = compared(spark, [exported(str(n)) for n in range(1000)], parses)
+    assert max(each.n_rows for each in exchanges(diff)) < 60
+    assert {row.n_same for row in diff.collect()} == {50}
+
+
+def test_a_large_parser_run_is_compared_exactly_and_its_filter_does_not_grow(spark, as_if_large):
+    def numbered(table: str, row: dict, first: int, end: int) -> DataFrame:
+        names = spark.range(first, end, numPartitions=1).select(F.col("id").cast("string").alias("source_file"))
+        return names.crossJoin(F.broadcast(frame(spark, table, [row]).drop("source_file")))
+
+    stored = numbered("case_rows", exported(None), 299_000, 1_200_000)
+    diff = cases.reparse_diff(stored, numbered("preview_rows", parsed(None), 0, 300_000))
+    shuffled = exchanges(diff)
+    assert max(each.n_rows for each in shuffled if "source_file" not in each.columns) <= 1 << 17
+    # The filter lets a few of the 900,000 files pass that were not parsed, and the join drops them.
+    n_passed = min(each.n_rows for each in shuffled if "source_file" in each.columns)
+    assert 0 < (n_passed - 1000) / 900_000 < 0.01
+    assert {row.n_same for row in diff.collect()} == {1000}
